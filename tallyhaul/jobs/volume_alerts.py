@@ -1,0 +1,124 @@
+"""The volume alert job: a company report, the comparison intervals and ten period extracts."""
+
+from collections.abc import Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhaul import filesystem
+from tallyhaul.operators.periods import (
+    ALERTS,
+    STATUS_COLUMNS,
+    Run,
+    interval_row_counts,
+    rows_by_period,
+)
+from tallyhaul.operators.reports import attach_alert_status, company_report
+from tallyhaul.operators.roster import roster_entries, winning_reps
+from tallyhaul.sources import layouts
+from tallyhaul.sources.csv_files import write_csv_report
+from tallyhaul.sources.exports import read_input
+from tallyhaul.sources.lines import drop_path
+from tallyhaul.sources.tables import SHIPMENT_COLUMNS
+from tallyhaul.workspace import checkpoint
+
+# The headers that readers of the report, the intervals and the extracts expect.
+HEADERS = {
+    **layouts.SHIPMENTS.headers,
+    **{alert.column: alert.label for alert in ALERTS},
+    "shipment_count": "Bill of Lading",
+    "first_date": "First Date",
+    "last_date": "Last Date",
+    "total_charge": "Charge",
+    "first_mode": "Mode",
+    "last_week_num": "Week Num",
+    "overall_trend": "Overall Trend",
+    "volume_rank": "Rank",
+    "sales_rep": "Sales Rep",
+    "recent_start": "Recent Start Date",
+    "recent_end": "Recent End Date",
+    "previous_start": "Previous Start Date",
+    "previous_end": "Previous End Date",
+    "alert": "Alert",
+    "recent_rows": "Recent Rows",
+    "previous_rows": "Previous Rows",
+}
+
+
+def run_alert_job(
+    spark: SparkSession,
+    shipments: str,
+    rosters: str,
+    output_dir: str,
+    as_of: date,
+    *,
+    manual_assignments: str | None = None,
+    aliases: str | None = None,
+    rep_name_fixes: Mapping[str, str] | None = None,
+    report_only: bool = False,
+) -> DataFrame:
+    """Run all five alerts and return the company report as it was written.
+
+    Each input is a CSV file, a folder of them or a Parquet table. The job replaces
+    `company_alerts`, `date_intervals` and `period_extracts` in `output_dir`, and lists unreadable
+    CSV lines under `quarantine`.
+
+    Raises:
+        InputError: If an input is absent or lacks a required column. No report is touched then.
+    """
+
+    def read(path: str | None, layout: layouts.Layout) -> DataFrame | None:
+        return read_input(spark, path, layout, output_dir)[0] if path else None
+
+    rows = read(shipments, layouts.SHIPMENTS)
+    entries = roster_entries(
+        read(rosters, layouts.ROSTERS).select("source_order", "sales_rep", "company"),
+        read(manual_assignments, layouts.MANUAL_ASSIGNMENTS),
+        read(aliases, layouts.ALIASES),
+        rep_name_fixes,
+    )
+    report = checkpoint(company_report(rows, winning_reps(entries), as_of))
+    if not report_only:
+        write_date_intervals(rows, output_dir, as_of)
+        write_period_extracts(rows, report, output_dir, as_of)
+    return write_csv_report(report, f"{output_dir}/company_alerts", HEADERS, order_by=["company"])
+
+
+def run_alert_job_on_drop(
+    spark: SparkSession, drop: str, output_dir: str, as_of: date, **options
+) -> DataFrame:
+    """`run_alert_job` on the `shipments` and `rosters` folders of a raw drop."""
+    shipments = drop_path(spark, drop, layouts.SHIPMENTS.name)
+    rosters = drop_path(spark, drop, layouts.ROSTERS.name)
+    return run_alert_job(spark, shipments, rosters, output_dir, as_of, **options)
+
+
+def write_date_intervals(shipments: DataFrame, output_dir: str, as_of: date) -> DataFrame:
+    """Publish each alert's two date ranges, with the number of shipment rows in them."""
+    intervals = interval_row_counts(shipments, as_of)
+    shown = intervals.select(*(column for column in HEADERS if column in intervals.columns))
+    written = write_csv_report(shown, f"{output_dir}/date_intervals", HEADERS)
+    return written.select(*intervals.columns)
+
+
+def write_period_extracts(
+    shipments: DataFrame, statuses: DataFrame, output_dir: str, as_of: date
+) -> DataFrame:
+    """Publish the shipment rows behind every alert, one extract per alert and period."""
+    folder = f"{output_dir}/period_extracts"
+    labelled = attach_alert_status(shipments, statuses).select(
+        *SHIPMENT_COLUMNS,
+        "first_date",
+        "last_date",
+        F.lit(None).cast("string").alias("overall_trend"),
+        *STATUS_COLUMNS,
+    )
+    rows = rows_by_period(labelled, as_of)
+    written = write_csv_report(rows, folder, HEADERS, split_by=["alert", "period"])
+    for alert in ALERTS:
+        for period in alert.periods(Run.at(as_of).day):
+            extract = f"{folder}/alert={alert.label}/period={period}"
+            if not filesystem.exists(shipments.sparkSession, extract):
+                write_csv_report(labelled.limit(0), extract, HEADERS)
+    return written

@@ -1,0 +1,189 @@
+"""Volume alerts: paired t-tests of daily shipment counts between two periods.
+
+However many alerts and run dates are asked for, the plan is one scan and two shuffles. The first
+reduces shipments to one row per company and day, which also spreads the largest customer over the
+calendar. The second brings a company's days together to pair and sum them. Days without shipments
+add nothing to those sums, so no dense calendar is built.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhaul.functions.dates import Period, dated_before, ship_date
+from tallyhaul.functions.labels import NO_P_VALUE, NOT_ENOUGH_DATA, SIGNIFICANCE_LEVEL, alert_status
+from tallyhaul.functions.literals import literal_rows
+from tallyhaul.functions.numbers import volume_measures
+from tallyhaul.functions.significance import paired_t_from_sums, student_p_value
+from tallyhaul.operators.companies import company_lifespan, lifespan_measures
+from tallyhaul.operators.periods import ALERTS, REPORT_ORDER, Alert, Run, all_periods, in_any
+
+TOTALS = ("previous_count", "recent_count", "previous_charge", "recent_charge")
+VERDICT = ("t_stat", "p_value", "status")
+
+# What is summed per alert. The squared differences are those of the recent days with their
+# partners, plus the squares of the previous days that have no shipments to be paired with.
+_SUMS = {
+    "previous_count": "sum(IF({previous}, shipment_count, 0))",
+    "recent_count": "sum(IF({recent}, shipment_count, 0))",
+    "previous_charge": "coalesce(sum(total_charge) FILTER (WHERE {previous}), 0)",
+    "recent_charge": "coalesce(sum(total_charge) FILTER (WHERE {recent}), 0)",
+    "squares": """
+        sum(IF({recent}, ({partner} - bills) * ({partner} - bills), 0))
+        + (sum(IF({previous}, bills * bills, 0)) - sum(IF({recent}, {partner} * {partner}, 0)))
+    """,
+}
+
+
+def volume_alerts(
+    shipments: DataFrame,
+    as_of: date,
+    alerts: Sequence[Alert] = ALERTS,
+    keys: Sequence[str] = ("company",),
+    alpha: float = SIGNIFICANCE_LEVEL,
+) -> DataFrame:
+    """Test every company, or other non-null `keys`, for a change in volume.
+
+    Returns the keys, `alert`, `first_date`, `last_date`, the `TOTALS` and the `VERDICT`. The
+    difference is previous minus recent, so growth has a negative t. Pass a `datetime` as `as_of`
+    for a run whose bounds keep the time of day.
+    """
+    run = Run.at(as_of)
+    days = _paired_days(shipments, keys, all_periods(run.day, alerts), alerts)
+    return _test(days.withColumn("run_date", F.lit(run.day)), keys, alerts, run, alpha).drop(
+        "run_date"
+    )
+
+
+def alert_history(
+    shipments: DataFrame,
+    run_dates: Sequence[date],
+    alerts: Sequence[Alert] = ALERTS,
+    alpha: float = SIGNIFICANCE_LEVEL,
+) -> DataFrame:
+    """The rows of `volume_alerts` for each `run_date`, each run seeing only earlier shipments."""
+    run_dates = sorted(set(run_dates))
+    periods = [period for day in run_dates for period in all_periods(day, alerts)]
+    days = _paired_days(shipments.where(dated_before(run_dates[-1])), ["company"], periods, alerts)
+    seen = (
+        days.withColumn("first_day", F.to_date("first_date"))
+        .withColumn("run_date", F.explode(F.lit(run_dates)))
+        .where("first_day < run_date")
+    )
+    return _test(seen, ["company"], alerts, Run(run_dates[-1]), alpha)
+
+
+def company_statuses(
+    shipments: DataFrame, as_of: date, alerts: Sequence[Alert] = REPORT_ORDER
+) -> DataFrame:
+    """One row per company: its first and last date, and one status column per alert."""
+    statuses = [
+        F.max(F.when(F.col("alert") == alert.label, F.col("status"))).alias(alert.column)
+        for alert in alerts
+    ]
+    results = volume_alerts(shipments, as_of, alerts)
+    return results.groupBy("company", "first_date", "last_date").agg(*statuses)
+
+
+def history_eligibility(
+    shipments: DataFrame, as_of: date, alerts: Sequence[Alert] = ALERTS
+) -> DataFrame:
+    """Each company's first and last shipping day, and whether each gated alert will test it."""
+    run = Run.at(as_of)
+    gated = [alert for alert in alerts if alert.gated]
+    return (
+        company_lifespan(shipments)
+        .select("*", F.lit(run.day).alias("run_date"), _alert_rows(gated))
+        .selectExpr(
+            "company",
+            "alert",
+            "DATE(first_date) AS first_date",
+            "DATE(last_date) AS last_date",
+            f"{_has_history(run)} AS eligible",
+        )
+    )
+
+
+def _paired_days(
+    shipments: DataFrame, keys: Sequence[str], periods: Sequence[Period], alerts: Sequence[Alert]
+) -> DataFrame:
+    """Daily totals, each with the count of its partner day at every lag in use.
+
+    Days outside `periods` matter only for the lifespan, so they share one row without a date.
+    """
+    days = (
+        shipments.dropna(subset=list(keys))
+        .groupBy(*keys, F.when(in_any(periods), ship_date()).alias("ship_date"))
+        .agg(*volume_measures(), *lifespan_measures())
+        .selectExpr("*", "DOUBLE(shipment_count) AS bills", "unix_date(ship_date) AS day_number")
+    )
+    calendar = Window.partitionBy(*keys).orderBy("day_number")
+    partners = {
+        f"partner_{lag}": F.coalesce(
+            F.sum("bills").over(calendar.rangeBetween(-lag, -lag)), F.lit(0.0)
+        )
+        for lag in sorted({alert.lag for alert in alerts})
+    }
+    return days.withColumns(partners)
+
+
+def _test(
+    days: DataFrame, keys: Sequence[str], alerts: Sequence[Alert], run: Run, alpha: float
+) -> DataFrame:
+    """Sum the days of each key and run date, then give one row and verdict per alert."""
+    identity = ["run_date", *keys, "alert", "first_date", "last_date"]
+    sums = (
+        days.selectExpr("*", "datediff(run_date, ship_date) AS age")
+        .groupBy(*keys, "run_date")
+        .agg(
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            *(_sum_per_alert(name, alerts, run) for name in _SUMS),
+        )
+        .select("*", _alert_rows(alerts))
+        .selectExpr(
+            *identity,
+            *(f"{name}[place] AS {name}" for name in _SUMS),
+            "days",
+            "gated",
+            f"NOT gated OR {_has_history(run)} AS eligible",
+        )
+    )
+    t = paired_t_from_sums(F.col("days"), F.expr("previous_count - recent_count"), F.col("squares"))
+    untested = F.when(F.expr("gated AND eligible"), NO_P_VALUE).otherwise(NOT_ENOUGH_DATA)
+    status = alert_status(F.col("t_stat"), F.col("p_value"), untested, alpha)
+    return (
+        sums.withColumn("t_stat", F.when(F.col("eligible"), t))
+        .withColumn("p_value", student_p_value(F.col("t_stat"), F.expr("days - 1")))
+        .select(*identity, *TOTALS, "t_stat", "p_value", status.alias("status"))
+    )
+
+
+def _sum_per_alert(name: str, alerts: Sequence[Alert], run: Run) -> Column:
+    """One of the `_SUMS` as an array over the alerts, which Spark prunes if nobody reads it."""
+
+    def for_alert(alert: Alert) -> str:
+        days = alert.days - run.missed_days
+        return _SUMS[name].format(
+            recent=f"age > 0 AND age <= {days}",
+            previous=f"age > {alert.lag} AND age <= {alert.lag + days}",
+            partner=f"partner_{alert.lag}",
+        )
+
+    return F.expr(f"array({', '.join(map(for_alert, alerts))}) AS {name}")
+
+
+def _alert_rows(alerts: Sequence[Alert]) -> Column:
+    return literal_rows(
+        {"place": place, "alert": a.label, "days": a.days, "lag": a.lag, "gated": a.gated}
+        for place, a in enumerate(alerts)
+    )
+
+
+def _has_history(run: Run) -> str:
+    return f"""coalesce(
+        datediff(run_date, DATE(first_date)) >= days + lag
+        AND datediff(run_date, DATE(last_date)) <= {run.max_idle_days},
+        false)"""

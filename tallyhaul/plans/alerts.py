@@ -1,0 +1,126 @@
+"""The volume alerts, the reports that publish them, and the data behind them."""
+
+from datetime import date, datetime, time
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhaul.jobs import volume_alerts as job
+from tallyhaul.operators import activity, alerts, periods, reports
+from tallyhaul.operators.alerts import TOTALS, VERDICT
+from tallyhaul.plans.common import REP_NAME_FIXES, RUN_DATE, output_folder, present, read_shipments
+from tallyhaul.sources.tables import table_path
+
+DAYTIME_RUN = datetime.combine(RUN_DATE, time(9, 30))
+
+
+def company_alert_report(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """The whole alert job: per company its summary, five statuses, volume rank and sales rep."""
+    report = job.run_alert_job(
+        spark,
+        table_path(data_dir, "shipments"),
+        table_path(data_dir, "rosters"),
+        output_folder(spark, output_dir),
+        run_date,
+        manual_assignments=table_path(data_dir, "manual_assignments"),
+        aliases=table_path(data_dir, "company_aliases"),
+        rep_name_fixes=REP_NAME_FIXES,
+    )
+    return present(report)
+
+
+def volume_alert_results(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Totals, test and status for every company and each of the five alerts."""
+    results = alerts.volume_alerts(read_shipments(spark, data_dir), run_date)
+    return present(results.select("company", "alert", *TOTALS, *VERDICT))
+
+
+def alert_run_at_clock_time(
+    spark: SparkSession, data_dir: str, run_date: datetime = DAYTIME_RUN
+) -> DataFrame:
+    """The five alerts for a run started during the day, which misses each period's first day."""
+    return volume_alert_results(spark, data_dir, run_date)
+
+
+def _one_alert(spark: SparkSession, data_dir: str, run_date: date, alert: periods.Alert):
+    results = alerts.volume_alerts(read_shipments(spark, data_dir), run_date, [alert])
+    return present(results.select("company", *TOTALS, *VERDICT))
+
+
+def alert_monthly_yoy(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The last 30 days against the same 30 days a year earlier."""
+    return _one_alert(spark, data_dir, run_date, periods.MONTHLY_YOY)
+
+
+def alert_yoy(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The last 365 days against the 365 before."""
+    return _one_alert(spark, data_dir, run_date, periods.YOY)
+
+
+def alert_six_monthly(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The last 182 days against the 182 before."""
+    return _one_alert(spark, data_dir, run_date, periods.SIX_MONTHLY)
+
+
+def alert_three_monthly(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The last 90 days against the 90 before."""
+    return _one_alert(spark, data_dir, run_date, periods.THREE_MONTHLY)
+
+
+def alert_monthly(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The last 30 days against the 30 before, for new companies too."""
+    return _one_alert(spark, data_dir, run_date, periods.MONTHLY)
+
+
+def alert_monthly_by_mode(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The monthly alert per company and mode, to catch a lost line of business."""
+    keys = ["company", "mode"]
+    shipments = read_shipments(spark, data_dir)
+    results = alerts.volume_alerts(shipments, run_date, [periods.MONTHLY], keys)
+    return present(results.select(*keys, "previous_count", "recent_count", *VERDICT))
+
+
+def history_eligibility(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Whether each company's history qualifies it for each gated alert."""
+    return alerts.history_eligibility(read_shipments(spark, data_dir), run_date)
+
+
+def attach_alert_status(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every shipment row with its company's lifespan and statuses, as a feed for dashboards."""
+    shipments = read_shipments(spark, data_dir)
+    statuses = alerts.company_statuses(shipments, run_date)
+    return present(reports.attach_alert_status(shipments, statuses))
+
+
+def date_intervals_report(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Publish each alert's two date ranges and the number of shipment rows in them."""
+    shipments = read_shipments(spark, data_dir)
+    return job.write_date_intervals(shipments, output_folder(spark, output_dir), run_date)
+
+
+def export_period_extracts(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the shipment rows of both periods of every alert, so a status can be audited."""
+    shipments = read_shipments(spark, data_dir)
+    statuses = alerts.company_statuses(shipments, run_date)
+    folder = output_folder(spark, output_dir)
+    return present(job.write_period_extracts(shipments, statuses, folder, run_date))
+
+
+def fill_calendar_gaps(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every company's gap-free daily series over both periods of the three-monthly alert."""
+    shipments = read_shipments(spark, data_dir)
+    return present(activity.fill_calendar_gaps(shipments, periods.THREE_MONTHLY, run_date))
+
+
+def pair_periods(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The day-by-day pairs of counts behind the monthly year-over-year alert."""
+    return activity.pair_periods(read_shipments(spark, data_dir), periods.MONTHLY_YOY, run_date)
