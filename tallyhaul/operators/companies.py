@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.labels import volume_class
 from tallyhaul.functions.numbers import volume_measures
 from tallyhaul.operators.activity import daily_activity
+from tallyhaul.operators.joins import attach
 from tallyhaul.operators.periods import Run
 from tallyhaul.operators.quantiles import TERTILES, Distribution
 from tallyhaul.workspace import checkpoint
@@ -37,6 +38,11 @@ def company_lifespan(shipments: DataFrame) -> DataFrame:
     return shipments.where("company IS NOT NULL").groupBy("company").agg(*lifespan_measures())
 
 
+def with_lifespan(shipments: DataFrame) -> DataFrame:
+    """Add its company's `first_date` and `last_date` to every shipment row."""
+    return attach(shipments, company_lifespan(shipments), ["company"])
+
+
 def company_volume(shipments: DataFrame) -> DataFrame:
     """Each company's lifetime `shipment_count`."""
     totals = shipments.where("company IS NOT NULL").groupBy("company").agg(*volume_measures())

@@ -117,23 +117,45 @@ def comparison_windows(as_of: date, alerts: Sequence[Alert] = ALERTS) -> Column:
     )
 
 
-def rows_by_period(rows: DataFrame, as_of: date, alerts: Sequence[Alert] = ALERTS) -> DataFrame:
-    """Repeat each shipment row for every `alert` and `period` that it falls in."""
-    run = Run.at(as_of)
-    periods = literal_rows(
+def _period_rows(run: Run, alerts: Sequence[Alert]) -> Column:
+    return literal_rows(
         {"alert": alert.label, "period": name, "_start": run.counted(days).start, "_end": days.end}
         for alert in alerts
         for name, days in alert.periods(run.day).items()
     )
+
+
+def rows_by_period(rows: DataFrame, as_of: date, alerts: Sequence[Alert] = ALERTS) -> DataFrame:
+    """Repeat each shipment row for every `alert` and `period` that it falls in."""
+    run = Run.at(as_of)
     return (
         rows.where(in_any(all_periods(run.day, alerts)))
         .withColumn("_day", ship_date())
-        .select(periods, "*")
+        .select(_period_rows(run, alerts), "*")
         .where("_day BETWEEN _start AND _end")
         .drop("_day", "_start", "_end")
     )
 
 
+def period_calendar(
+    shipments: DataFrame, run_date: date, alerts: Sequence[Alert] = ALERTS
+) -> DataFrame:
+    """One row per alert, period and day, with the number of shipment rows on that day."""
+    calendar = (
+        shipments.sparkSession.range(1, numPartitions=1)
+        .select(_period_rows(Run(run_date), alerts))
+        .selectExpr("*", "posexplode(sequence(_start, _end)) AS (day_index, ship_date)")
+    )
+    counts = (
+        shipments.where(in_any(all_periods(run_date, alerts)))
+        .groupBy(ship_date().alias("ship_date"))
+        .count()
+    )
+    return calendar.join(counts, "ship_date", "left").selectExpr(
+        "alert", "period", "day_index", "ship_date", "coalesce(count, 0) AS shipment_rows"
+    )
+
+
 def interval_row_counts(
     shipments: DataFrame, as_of: date, alerts: Sequence[Alert] = ALERTS
 ) -> DataFrame:

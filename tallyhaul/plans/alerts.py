@@ -38,6 +38,12 @@ def volume_alert_results(
     return present(results.select("company", "alert", *TOTALS, *VERDICT))
 
 
+def period_totals(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every company's bills and charges in both periods of each alert, without the tests."""
+    results = alerts.volume_alerts(read_shipments(spark, data_dir), run_date)
+    return present(results.select("company", "alert", *TOTALS))
+
+
 def alert_run_at_clock_time(
     spark: SparkSession, data_dir: str, run_date: datetime = DAYTIME_RUN
 ) -> DataFrame:
@@ -115,6 +121,11 @@ def export_period_extracts(
     return present(job.write_period_extracts(shipments, statuses, folder, run_date))
 
 
+def period_calendar(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Every day of every compared period with its shipment rows, which exposes a lost export."""
+    return periods.period_calendar(read_shipments(spark, data_dir), run_date)
+
+
 def fill_calendar_gaps(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every company's gap-free daily series over both periods of the three-monthly alert."""
     shipments = read_shipments(spark, data_dir)

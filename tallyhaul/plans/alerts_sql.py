@@ -7,7 +7,12 @@ from tallyhaul.plans.common_sql import (
     paired_t,
     student_p,
 )
-from tallyhaul.plans.companies_sql import COMPANY_SUMMARY, DAILY_ACTIVITY, VOLUME_RANK
+from tallyhaul.plans.companies_sql import (
+    COMPANY_SUMMARY,
+    DAILY_ACTIVITY,
+    DISTINCT_COMPANIES,
+    VOLUME_RANK,
+)
 from tallyhaul.plans.roster_sql import ASSIGN_SALES_REP
 
 
@@ -72,6 +77,8 @@ def _one_alert(label: str) -> str:
 
 VOLUME_ALERT_RESULTS = f"SELECT company, alert, {_RESULT} FROM ({alert_tests()})"
 
+PERIOD_TOTALS = f"SELECT * EXCLUDE (t_stat, p_value, status) FROM ({VOLUME_ALERT_RESULTS})"
+
 ALERT_RUN_AT_CLOCK_TIME = f"""
     SELECT company, alert, {_RESULT}
     FROM ({alert_tests("SELECT TIMESTAMP '2023-10-01 09:30:00' AS as_of")})
@@ -136,20 +143,30 @@ DATE_INTERVALS_REPORT = f"""
     FROM ({_WINDOWS})
 """
 
-EXPORT_PERIOD_EXTRACTS = f"""
-    WITH periods(alert, period, first_day, last_day) AS (
+_PERIODS = f"""
+    periods(alert, period, first_day, last_day) AS (
         SELECT alert, 'recent', recent_start, recent_end FROM ({_WINDOWS})
         UNION ALL
         SELECT alert, 'previous', previous_start, previous_end FROM ({_WINDOWS}))
+"""
+
+PERIOD_CALENDAR = f"""
+    WITH {_PERIODS},
+    calendar AS (SELECT *, unnest(range(last_day - first_day + 1))::INT AS day_index FROM periods)
+    SELECT alert, period, day_index, first_day + day_index AS ship_date,
+           count(date_generated) AS shipment_rows
+    FROM calendar LEFT JOIN shipments ON date_generated::DATE = first_day + day_index GROUP BY ALL
+"""
+
+EXPORT_PERIOD_EXTRACTS = f"""
+    WITH {_PERIODS}
     SELECT alert, period, {SHIPMENT_COLUMNS}, first_date, last_date,
            NULL::VARCHAR AS overall_trend, {STATUS_COLUMNS}
     FROM ({ATTACH_ALERT_STATUS}) JOIN periods ON date_generated::DATE BETWEEN first_day AND last_day
 """
 
-_COMPANIES = "SELECT DISTINCT company FROM shipments WHERE company IS NOT NULL"
-
 FILL_CALENDAR_GAPS = f"""
-    WITH calendar AS (SELECT company, unnest(range(180))::INT AS k FROM ({_COMPANIES}))
+    WITH calendar AS (SELECT company, unnest(range(180))::INT AS k FROM ({DISTINCT_COMPANIES}))
     SELECT company, ship_date, CASE WHEN k < 90 THEN 'previous' ELSE 'recent' END AS period,
            k % 90 AS day_index, coalesce(shipment_count, 0) AS shipment_count,
            coalesce(total_charge, 0) AS total_charge
@@ -159,7 +176,7 @@ FILL_CALENDAR_GAPS = f"""
 
 PAIR_PERIODS = f"""
     WITH daily AS ({DAILY_ACTIVITY}),
-    calendar AS (SELECT company, unnest(range(30))::INT AS day_index FROM ({_COMPANIES}))
+    calendar AS (SELECT company, unnest(range(30))::INT AS day_index FROM ({DISTINCT_COMPANIES}))
     SELECT c.*, coalesce(p.shipment_count, 0) AS previous_count,
            coalesce(r.shipment_count, 0) AS recent_count, previous_count - recent_count AS difference
     FROM (SELECT *, DATE '2022-09-01' + day_index AS previous_date,

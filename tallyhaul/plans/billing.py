@@ -1,12 +1,30 @@
 """Checks on bills, charges and the quality of the exports."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.operators import bills, outliers
+from tallyhaul.operators.quantiles import group_quantiles
 from tallyhaul.plans.common import present, read_shipments
 from tallyhaul.sources.tables import read_table
 
 
+def charge_quantiles_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact quartiles and median of each mode's charges."""
+    shares = {"q1": Fraction(1, 4), "median": Fraction(1, 2), "q3": Fraction(3, 4)}
+    return present(group_quantiles(read_shipments(spark, data_dir), ["mode"], "charge", shares))
+
+
+def weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail rows whose weight is outside the fences of their mode, to find keying errors."""
+    weights = read_table(spark, data_dir, "shipment_details").select(
+        "mode", "company", "bill_of_lading", "total_weight"
+    )
+    found = outliers.group_outliers(weights, ["mode"], "total_weight")
+    return found.select(*weights.columns, "lower_fence", "upper_fence")
+
+
 def charge_outliers_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge quartiles and outliers within each company and mode, to find billing errors."""
     charges = read_shipments(spark, data_dir).select("company", "mode", "charge")

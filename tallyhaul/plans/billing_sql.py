@@ -1,5 +1,23 @@
 """SQL statements of the queries in `billing`."""
 
+CHARGE_QUANTILES_BY_MODE = """
+    SELECT mode, count(*) AS value_count, quantile_cont(charge::DOUBLE, 1 / 4) AS q1,
+           median(charge::DOUBLE) AS median, quantile_cont(charge::DOUBLE, 3 / 4) AS q3
+    FROM shipments WHERE mode IS NOT NULL AND charge IS NOT NULL GROUP BY mode
+"""
+
+WEIGHT_OUTLIERS = """
+    WITH weighed AS (SELECT * FROM shipment_details WHERE NOT isnan(total_weight)),
+    quartiles AS (
+        SELECT mode, quantile_cont(total_weight, 1 / 4) AS q1,
+               quantile_cont(total_weight, 3 / 4) AS q3
+        FROM weighed GROUP BY mode)
+    SELECT mode, company, bill_of_lading, total_weight, q1 - 1.5 * (q3 - q1) AS lower_fence,
+           q3 + 1.5 * (q3 - q1) AS upper_fence
+    FROM weighed JOIN quartiles USING (mode)
+    WHERE total_weight NOT BETWEEN lower_fence AND upper_fence
+"""
+
 CHARGE_OUTLIERS_BY_COMPANY = """
     WITH lists AS (
         SELECT company, mode, list(charge::DECIMAL(28, 2) ORDER BY charge) AS sorted,

@@ -18,6 +18,7 @@ TOPICS = (
     "billing",
     "exports",
     "estimates",
+    "predictions",
     "streams",
 )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import Period
 from tallyhaul.operators import activity, companies, trends
+from tallyhaul.operators.ordering import first_per_key
 from tallyhaul.operators.periods import THREE_MONTHLY, YOY
 from tallyhaul.plans.common import RUN_DATE, present, read_shipments
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
@@ -16,6 +17,28 @@ LAST_QUARTER = THREE_MONTHLY.recent(RUN_DATE)
 TREND_DECIMALS = 8
 
 
+def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company that has ever shipped, dormant ones included."""
+    return companies.distinct_companies(read_shipments(spark, data_dir))
+
+
+def company_lifespan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time of each company's first and last shipment."""
+    return companies.company_lifespan(read_shipments(spark, data_dir))
+
+
+def shipments_with_lifespan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shipment row with the time of its company's first and last shipment."""
+    rows = read_shipments(spark, data_dir).select(*SHIPMENT_COLUMNS)
+    return present(companies.with_lifespan(rows))
+
+
+def first_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipment with which each company became a customer; of simultaneous ones, the least."""
+    rows = read_shipments(spark, data_dir).where(activity.NAMED_AND_DATED)
+    return present(first_per_key(rows.select(*SHIPMENT_COLUMNS), ["company"], ["date_generated"]))
+
+
 def company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's bills, charges, first and last date, first mode and last week."""
     return present(companies.company_summary(read_shipments(spark, data_dir)))

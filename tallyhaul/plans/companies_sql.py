@@ -2,6 +2,27 @@
 
 from tallyhaul.plans.common_sql import SHIPMENT_COLUMNS
 
+DISTINCT_COMPANIES = "SELECT DISTINCT company FROM shipments WHERE company IS NOT NULL"
+
+COMPANY_LIFESPAN = """
+    SELECT company, min(date_generated) AS first_date, max(date_generated) AS last_date
+    FROM shipments WHERE company IS NOT NULL GROUP BY company
+"""
+
+SHIPMENTS_WITH_LIFESPAN = f"""
+    SELECT {SHIPMENT_COLUMNS}, first_date, last_date
+    FROM shipments LEFT JOIN ({COMPANY_LIFESPAN}) USING (company)
+"""
+
+FIRST_SHIPMENTS = f"""
+    SELECT {SHIPMENT_COLUMNS} FROM shipments
+    WHERE company IS NOT NULL AND date_generated IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY company
+        ORDER BY date_generated, bill_of_lading NULLS FIRST, mode NULLS FIRST,
+                 shipments.charge NULLS FIRST, week_num NULLS FIRST)
+"""
+
 COMPANY_SUMMARY = """
     SELECT company, count(bill_of_lading) AS shipment_count,
            coalesce(sum(charge), 0)::DOUBLE AS total_charge,

@@ -10,6 +10,7 @@ from tallyhaul.jobs.volume_alerts import run_alert_job_on_drop
 from tallyhaul.operators.periods import STATUS_COLUMNS
 from tallyhaul.plans.common import REP_NAME_FIXES, RUN_DATE, output_folder, present, read_shipments
 from tallyhaul.sources import audits, layouts
+from tallyhaul.sources.csv_files import scan_csv_folder, write_csv_report
 from tallyhaul.sources.tables import read_table, table_path
 
 LANDING_TABLE = "export_lines"
@@ -56,6 +57,11 @@ def shipment_records(
     return present(run_record_job(spark, drop, output_folder(spark, output_dir)))
 
 
+def raw_shipment_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shipment files stacked as text under their own headers, undeclared columns included."""
+    return scan_csv_folder(spark, table_path(data_dir, LANDING_TABLE), layouts.SHIPMENTS.name)
+
+
 def export_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns occur in each export folder, in how many files and at how many places."""
     return audits.header_audit(read_table(spark, data_dir, LANDING_TABLE))
@@ -100,3 +106,15 @@ def sorted_shipment_export(
     """Publish the six working columns of all shipments in date order."""
     shipments = read_shipments(spark, data_dir)
     return present(write_sorted_shipments(shipments, output_folder(spark, output_dir)))
+
+
+def roster_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the reps' lists as one CSV report in order of precedence, notes included."""
+    return write_csv_report(
+        read_table(spark, data_dir, "rosters"),
+        f"{output_folder(spark, output_dir)}/roster_export",
+        layouts.ROSTERS.headers | {"source_order": "Source Order"},
+        order_by=["source_order"],
+    )

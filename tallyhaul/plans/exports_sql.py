@@ -59,7 +59,7 @@ _DATE = r"""
          THEN try_strptime(date_text, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%m/%d/%Y']) END
 """
 
-_JUDGED_SHIPMENTS = f"""
+JUDGED_SHIPMENT_LINES = f"""
     SELECT *, {_amount("charge_text")} AS charge, {_DATE} AS date_generated,
            CASE WHEN regexp_full_match(week_text, '[0-9][0-9]?') THEN week_text::INT END AS week_num,
            CASE WHEN NOT complete THEN 'missing_column'
@@ -69,12 +69,12 @@ _JUDGED_SHIPMENTS = f"""
                 WHEN week_text IS NOT NULL AND week_num IS NULL THEN 'bad_week' END AS reason
     FROM ({_SHIPMENT_LINES})
 """
-_ACCEPTED_SHIPMENTS = f"SELECT * FROM ({_JUDGED_SHIPMENTS}) WHERE reason IS NULL"
+_ACCEPTED_SHIPMENTS = f"SELECT * FROM ({JUDGED_SHIPMENT_LINES}) WHERE reason IS NULL"
 
 LOAD_SHIPMENTS = f"SELECT file_name, {SHIPMENT_COLUMNS} FROM ({_ACCEPTED_SHIPMENTS})"
 
 SHIPMENT_QUARANTINE = f"""
-    SELECT file_name, line_no, reason, line_text FROM ({_JUDGED_SHIPMENTS}) WHERE reason IS NOT NULL
+    SELECT file_name, line_no, reason, line_text FROM ({JUDGED_SHIPMENT_LINES}) WHERE reason IS NOT NULL
 """
 
 _ACCOUNT_LINES = _data_lines(
@@ -151,3 +151,5 @@ ALERT_RUN_FROM_CSV_EXPORTS = f"""
 TIER_CHANGES_FROM_CSV_FOLDER = f"""
     SELECT * EXCLUDE (file_name) FROM ({over(TIER_CHANGE_REPORT, accounts=LOAD_ACCOUNT_FOLDER)})
 """
+
+ROSTER_CSV_EXPORT = "SELECT source_order, sales_rep, company, territory, note FROM rosters"

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhaul.operators import alerts, hypothesis_tests
-from tallyhaul.operators.periods import THREE_MONTHLY
+from tallyhaul.operators import activity, alerts, hypothesis_tests
+from tallyhaul.operators.periods import MONTHLY_YOY, THREE_MONTHLY
 from tallyhaul.plans.common import RUN_DATE, present, read_shipments
 
 COUNTS = ("previous_count", "recent_count")
@@ -16,6 +16,14 @@ def _last_two_quarters(spark: SparkSession, data_dir: str, run_date: date) -> Da
     return hypothesis_tests.sparse_pairs(read_shipments(spark, data_dir), THREE_MONTHLY, run_date)
 
 
+def ungated_monthly_yoy_test(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """The paired t-test of the monthly year-over-year pairs, also where the gate withholds it."""
+    pairs = activity.pair_periods(read_shipments(spark, data_dir), MONTHLY_YOY, run_date)
+    return present(hypothesis_tests.paired_t_test(pairs, ["company"], *COUNTS, MONTHLY_YOY.days))
+
+
 def charge_paired_t_test(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -1,8 +1,15 @@
 """SQL statements of the queries in `significance`."""
 
-from tallyhaul.plans.alerts_sql import alert_tests
+from tallyhaul.plans.alerts_sql import PAIR_PERIODS, alert_tests
 from tallyhaul.plans.common_sql import paired_t, student_p
 
+UNGATED_MONTHLY_YOY_TEST = f"""
+    SELECT *, round({student_p("t_stat", "29")}, 6) AS p_value
+    FROM (SELECT company, sum(previous_count)::BIGINT AS previous_count,
+                 sum(recent_count)::BIGINT AS recent_count, {paired_t("difference")} AS t_stat
+          FROM ({PAIR_PERIODS}) GROUP BY company)
+"""
+
 _DENSE_PAIRS = """
     WITH daily AS (
         SELECT company, date_generated::DATE - DATE '2023-04-04' AS k,

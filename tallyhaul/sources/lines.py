@@ -55,10 +55,10 @@ def read_lines(spark: SparkSession, path: str, folder: str) -> DataFrame:
         lines = landed.where((F.col("folder") == folder) & is_csv_file()).select(*LINE_COLUMNS)
         if not lines.isEmpty():
             return lines
-    elif filesystem.is_file(spark, path):
-        return number_lines(locate_lines(spark.read.text(path)), folder)
-    elif filesystem.any_match(spark, f"{path}/*.csv"):
-        return number_lines(locate_lines(spark.read.text(f"{path}/*.csv")), folder)
+    else:
+        files = path if filesystem.is_file(spark, path) else f"{path}/*.csv"
+        if filesystem.any_match(spark, files):
+            return join_wrapped_records(number_lines(locate_lines(spark.read.text(files)), folder))
     raise InputError(f"There is no {folder} CSV file in {path}.")
 
 
@@ -72,7 +72,7 @@ def locate_lines(text: DataFrame) -> DataFrame:
 
 
 def number_lines(located: DataFrame, folder: str) -> DataFrame:
-    """Number the rows of `locate_lines` within each file and rejoin wrapped records.
+    """Number the rows of `locate_lines` within each file, from 1.
 
     A large file is read in many splits. Each numbers its own lines, and is then shifted by the
     sizes of the splits before it.
@@ -88,7 +88,7 @@ def number_lines(located: DataFrame, folder: str) -> DataFrame:
     numbered = attach(scanned, shifts, split).withColumns(
         {"folder": F.lit(folder), "line_no": F.expr("scan_id + shift")}
     )
-    return join_wrapped_records(numbered.select(*LINE_COLUMNS))
+    return numbered.select(*LINE_COLUMNS)
 
 
 def join_wrapped_records(lines: DataFrame) -> DataFrame:

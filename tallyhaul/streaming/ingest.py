@@ -8,21 +8,25 @@ from tallyhaul.functions.numbers import nan_to_null
 from tallyhaul.operators.bills import BILL_KEY
 from tallyhaul.sources.exports import load_export
 from tallyhaul.sources.layouts import SHIPMENTS
-from tallyhaul.sources.lines import locate_lines, number_lines
+from tallyhaul.sources.lines import join_wrapped_records, locate_lines, number_lines
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
 from tallyhaul.streaming.runner import StreamJob, append_batch, appending, read_batches
 
 
-def export_ingest(spark: SparkSession, inbox: str, output_dir: str) -> StreamJob:
+def export_ingest(
+    spark: SparkSession, inbox: str, output_dir: str, *, multiline: bool = True
+) -> StreamJob:
     """Load each shipment CSV that is moved into `inbox` exactly once, by its own header.
 
     Accepted rows are appended to `shipments` and rejected lines to `quarantine`. The result has
-    one row per file, with its accepted and rejected lines and its accepted charge.
+    one row per file, with its accepted and rejected lines and its accepted charge. Turn
+    `multiline` off if every line is a record of its own, even one with an unclosed quote.
     """
     accepted, quarantine = f"{output_dir}/shipments", f"{output_dir}/quarantine"
 
-    def store(lines: DataFrame, batch: int) -> None:
-        load = load_export(number_lines(lines, SHIPMENTS.name), SHIPMENTS)
+    def store(located: DataFrame, batch: int) -> None:
+        lines = number_lines(located, SHIPMENTS.name)
+        load = load_export(join_wrapped_records(lines) if multiline else lines, SHIPMENTS)
         append_batch(load.accepted, accepted, batch)
         append_batch(load.rejected, quarantine, batch)
 
