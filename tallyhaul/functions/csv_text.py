@@ -15,14 +15,14 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 
 
 class DateFormat(NamedTuple):
-    """A way of writing dates: its pattern, and how to arrange the pattern's groups as ISO text."""
+    """A way of writing dates: its pattern and, unless it is ISO, how to arrange its groups so."""
 
     pattern: str
-    as_iso: str
+    as_iso: str | None = None
 
 
 DATE_FORMATS = (
-    DateFormat(r"(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?", "$0"),
+    DateFormat(r"(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?"),
     DateFormat(r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})", "$3-$1-$2"),
 )
 
@@ -56,8 +56,8 @@ def null_if_missing(text: Column, null_words: Sequence[str] = NULL_WORDS) -> Col
 def parse_timestamp(text: Column, formats: Sequence[DateFormat] = DATE_FORMATS) -> Column:
     """A real date or time in one of `formats`, as a timestamp without a zone."""
     spellings = [
-        F.when(_is_exactly(text, pattern), F.regexp_replace(text, pattern, as_iso))
-        for pattern, as_iso in formats
+        F.when(_is_exactly(text, pattern), F.regexp_replace(text, pattern, iso) if iso else text)
+        for pattern, iso in formats
     ]
     return F.coalesce(*spellings).try_cast("timestamp_ntz")
 

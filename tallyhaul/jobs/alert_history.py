@@ -32,7 +32,7 @@ def backfill_history(shipments: DataFrame, output_dir: str, run_dates: Sequence[
         history = checkpoint(history)
         for day in reruns - {day for (day,) in history.select("run_date").distinct().collect()}:
             write_table(history.drop("run_date").limit(0), f"{path}/run_date={day}")
-    replace_partitions(history, path, "run_date")
+    replace_partitions(history.hint("rebalance", "run_date"), path, "run_date")
     return spark.read.schema(history.schema).parquet(path).select(*history.columns)
 
 

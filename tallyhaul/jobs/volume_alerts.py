@@ -2,26 +2,21 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul import filesystem
-from tallyhaul.operators.periods import (
-    ALERTS,
-    STATUS_COLUMNS,
-    Run,
-    interval_row_counts,
-    rows_by_period,
-)
-from tallyhaul.operators.reports import attach_alert_status, company_report
+from tallyhaul.functions.dates import Period
+from tallyhaul.operators.periods import ALERTS, STATUS_COLUMNS, Alert, Run, interval_row_counts
+from tallyhaul.operators.reports import attach_alert_status, company_report, company_standing
 from tallyhaul.operators.roster import roster_entries, winning_reps
+from tallyhaul.session import concurrently
 from tallyhaul.sources import layouts
-from tallyhaul.sources.csv_files import write_csv_report
+from tallyhaul.sources.csv_files import as_text, write_csv_report
 from tallyhaul.sources.exports import read_input
 from tallyhaul.sources.lines import drop_path
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
-from tallyhaul.workspace import checkpoint
 
 # The headers that readers of the report, the intervals and the extracts expect.
 HEADERS = {
@@ -71,18 +66,23 @@ def run_alert_job(
     def read(path: str | None, layout: layouts.Layout) -> DataFrame | None:
         return read_input(spark, path, layout, output_dir)[0] if path else None
 
-    rows = read(shipments, layouts.SHIPMENTS)
-    entries = roster_entries(
-        read(rosters, layouts.ROSTERS).select("source_order", "sales_rep", "company"),
-        read(manual_assignments, layouts.MANUAL_ASSIGNMENTS),
-        read(aliases, layouts.ALIASES),
-        rep_name_fixes,
+    rows, lists, manual, rules = concurrently(
+        spark,
+        lambda: read(shipments, layouts.SHIPMENTS),
+        lambda: read(rosters, layouts.ROSTERS).select("source_order", "sales_rep", "company"),
+        lambda: read(manual_assignments, layouts.MANUAL_ASSIGNMENTS),
+        lambda: read(aliases, layouts.ALIASES),
     )
-    report = checkpoint(company_report(rows, winning_reps(entries), as_of))
+    standing, reps = concurrently(
+        spark,
+        lambda: company_standing(rows, as_of),
+        lambda: winning_reps(roster_entries(lists, manual, rules, rep_name_fixes)),
+    )
+    outputs = [lambda: write_company_report(company_report(standing, reps), output_dir)]
     if not report_only:
-        write_date_intervals(rows, output_dir, as_of)
-        write_period_extracts(rows, report, output_dir, as_of)
-    return write_csv_report(report, f"{output_dir}/company_alerts", HEADERS, order_by=["company"])
+        outputs.append(lambda: write_date_intervals(rows, output_dir, as_of))
+        outputs.append(lambda: write_period_extracts(rows, standing, output_dir, as_of))
+    return concurrently(spark, *outputs)[0]
 
 
 def run_alert_job_on_drop(
@@ -94,6 +94,11 @@ def run_alert_job_on_drop(
     return run_alert_job(spark, shipments, rosters, output_dir, as_of, **options)
 
 
+def write_company_report(report: DataFrame, output_dir: str) -> DataFrame:
+    """Publish the company report in order of company name."""
+    return write_csv_report(report, f"{output_dir}/company_alerts", HEADERS, order_by=["company"])
+
+
 def write_date_intervals(shipments: DataFrame, output_dir: str, as_of: date) -> DataFrame:
     """Publish each alert's two date ranges, with the number of shipment rows in them."""
     intervals = interval_row_counts(shipments, as_of)
@@ -105,20 +110,28 @@ def write_date_intervals(shipments: DataFrame, output_dir: str, as_of: date) ->
 def write_period_extracts(
     shipments: DataFrame, statuses: DataFrame, output_dir: str, as_of: date
 ) -> DataFrame:
-    """Publish the shipment rows behind every alert, one extract per alert and period."""
-    folder = f"{output_dir}/period_extracts"
-    labelled = attach_alert_status(shipments, statuses).select(
+    """Publish the shipment rows behind every alert as `period_extracts/<alert>_<period>`.
+
+    Each extract has its own scan, narrowed to its dates. That is much cheaper than one partitioned
+    write, which would sort all of the wide rows by their extract.
+    """
+    run = Run.at(as_of)
+    # Formatting a company's dates here does it once instead of once for each of its rows.
+    labelled = attach_alert_status(shipments, as_text(statuses)).select(
         *SHIPMENT_COLUMNS,
         "first_date",
         "last_date",
         F.lit(None).cast("string").alias("overall_trend"),
         *STATUS_COLUMNS,
     )
-    rows = rows_by_period(labelled, as_of)
-    written = write_csv_report(rows, folder, HEADERS, split_by=["alert", "period"])
-    for alert in ALERTS:
-        for period in alert.periods(Run.at(as_of).day):
-            extract = f"{folder}/alert={alert.label}/period={period}"
-            if not filesystem.exists(shipments.sparkSession, extract):
-                write_csv_report(labelled.limit(0), extract, HEADERS)
-    return written
+
+    def write(alert: Alert, name: str, period: Period) -> DataFrame:
+        path = f"{output_dir}/period_extracts/{alert.column}_{name}"
+        written = write_csv_report(labelled.where(run.counted(period).holds()), path, HEADERS)
+        return written.select(F.lit(alert.label).alias("alert"), F.lit(name).alias("period"), "*")
+
+    writes = [partial(write, a, *period) for a in ALERTS for period in a.periods(run.day).items()]
+    extracts = reduce(DataFrame.unionByName, concurrently(shipments.sparkSession, *writes))
+    return extracts.withColumns(
+        {name: F.col(name).cast("timestamp_ntz") for name in ("first_date", "last_date")}
+    )

@@ -5,17 +5,17 @@ holiday), times a factor for the month. Weights and factors are learned from the
 the compared periods, and the test asks whether the level differs between those periods.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.dates import Period, month_starts
+from tallyhaul.functions.dates import Period, month_starts, ship_date
 from tallyhaul.functions.labels import NOT_ENOUGH_DATA, SIGNIFICANCE_LEVEL, alert_status
 from tallyhaul.functions.significance import student_p_value, t_statistic
-from tallyhaul.operators.activity import daily_activity, fill_calendar_gaps
-from tallyhaul.operators.joins import attach
+from tallyhaul.operators.activity import fill_calendar_gaps
 from tallyhaul.operators.periods import MONTHLY, Alert
 from tallyhaul.workspace import checkpoint
 
@@ -23,172 +23,169 @@ HISTORY_MONTHS = 36
 
 # Kinds of day: Monday to Sunday are 0 to 6.
 HOLIDAY = 7
-DAY_KINDS = range(HOLIDAY + 1)
 
 # A date is a holiday if all companies together ship less than this share of their usual volume.
 HOLIDAY_VOLUME = 0.5
 
-# A company's own pattern is blended with this many bills' worth of the default: the market's
-# weekdays and holidays, and no season. Small shippers therefore keep to the default.
+# A company's weekdays and holidays are blended with this many bills' worth of the market's.
 PRIOR_BILLS = 50
 
+# A month counts as a season only as far as it deviates by more than this many standard errors.
+SEASON_ERRORS = 2
+
+
+class Market(NamedTuple):
+    """The calendar of all companies together.
+
+    Attributes:
+        day_kind: SQL for the kind of day that `ship_date` is.
+        weights: For each kind, its volume relative to an average day.
+        shares: For each kind, its share of all days.
+    """
+
+    day_kind: str
+    weights: list[float]
+    shares: list[float]
+
 
 def seasonally_adjusted_alert(
     shipments: DataFrame, run_date: date, alert: Alert = MONTHLY, alpha: float = SIGNIFICANCE_LEVEL
 ) -> DataFrame:
-    """Flag the volume changes that a company's weekday, holiday and seasonal pattern do not explain.
+    """Flag the volume changes that a company's weekdays, holidays and seasons do not explain.
 
     Per company: both counts, the `expected_ratio` of recent to previous volume under its pattern,
     `t_stat` (negative for growth), `p_value` and `status`. The usual autumn peak raises no alert,
     whereas a peak that fails to come does.
     """
-    starts = month_starts(alert.previous(run_date).start, HISTORY_MONTHS + 1)
-    history = Period(starts[0], starts[-1] - timedelta(1))
-    days = checkpoint(daily_activity(shipments.where(history.holds())).drop("total_charge"))
-    market = checkpoint(_market_calendar(days))
-
-    kind = _day_kind(learn_holidays(market))
-    market_weights = _market_weights(market, kind)
-    patterns = _learn_patterns(days, market, kind, market_weights)
-
-    expectation = f"""
-        coalesce(day_weights, {_array(market_weights)})[{kind}]
-        * coalesce(season[month(ship_date)].factor, 1)"""
+    first, *_, end = month_starts(alert.previous(run_date).start, HISTORY_MONTHS + 1)
+    bills = (
+        shipments.where(Period(first, end - timedelta(1)).holds())
+        .where("company IS NOT NULL AND bill_of_lading IS NOT NULL")
+        .select("company", ship_date().alias("ship_date"))
+    )
+    market = learn_market(bills)
+    day_weight = f"coalesce(day_weights, {_array(market.weights)})[{market.day_kind}]"
     calendar = (
         fill_calendar_gaps(shipments, alert, run_date)
-        .join(patterns, "company", "left")
+        .join(learn_patterns(bills, market, first), "company", "left")
         .selectExpr(
             "company",
             "period",
             "shipment_count AS bills",
-            f"{expectation} AS weight",
-            f"coalesce(season[month(ship_date)].evidence, {PRIOR_BILLS}) AS evidence",
+            f"{day_weight} * coalesce(seasons[month(ship_date) - 1].factor, 1) AS weight",
+            f"coalesce(seasons[month(ship_date) - 1].bills, 0) + {PRIOR_BILLS} AS evidence",
         )
     )
     return _compare_levels(calendar, alert.days, alpha)
 
 
-def _market_calendar(days: DataFrame) -> DataFrame:
-    """The bills of all companies on every day from the first shipment to the last."""
-    totals = days.groupBy("ship_date").agg(F.sum("shipment_count").alias("bills"))
-    span = totals.selectExpr("explode(sequence(min(ship_date), max(ship_date))) AS ship_date")
-    return span.join(totals, "ship_date", "left").fillna(0)
-
-
-def learn_holidays(market: DataFrame) -> list[str]:
-    """The dates, as "MM-dd", on which the `bills` of a gap-free calendar regularly collapse.
-
-    Each day is compared with the median of the same weekday in the three weeks either side. The
-    shortfall must also be far beyond chance, so that a quiet day of a small market does not count.
-    """
-    same_weekday = Window.partitionBy(F.weekday("ship_date")).orderBy("ship_date").rowsBetween(-3, 3)
-    dates = (
-        market.withColumn("usual", F.percentile_approx("bills", 0.5).over(same_weekday))
-        .groupBy(F.date_format("ship_date", "MM-dd").alias("month_day"))
+def learn_market(bills: DataFrame) -> Market:
+    """Find the holidays and the weight of each kind of day, from one row per bill."""
+    totals = checkpoint(bills.groupBy("ship_date").agg(F.count("*").alias("bills")))
+    days = (
+        totals.selectExpr("explode(sequence(min(ship_date), max(ship_date))) AS ship_date")
+        .join(totals, "ship_date", "left")
+        .fillna(0)
+    )
+    month_day = "month(ship_date) * 100 + day(ship_date)"
+    # The shortfall must also be far beyond chance, so a quiet day of a small market is no holiday.
+    nearby = Window.partitionBy(F.weekday("ship_date")).orderBy("ship_date").rowsBetween(-3, 3)
+    holidays = (
+        days.withColumn("usual", F.percentile_approx("bills", 0.5).over(nearby))
+        .groupBy(F.expr(month_day))
         .agg(F.sum("bills").alias("bills"), F.sum("usual").alias("usual"))
         .where(f"bills < {HOLIDAY_VOLUME} * usual AND usual - bills > 4 * sqrt(usual)")
     )
-    return sorted(row.month_day for row in dates.collect())
-
-
-def _day_kind(holidays: Sequence[str]) -> str:
-    numbers = ", ".join(["0", *(holiday.replace("-", "") for holiday in holidays)])
-    is_holiday = f"month(ship_date) * 100 + day(ship_date) IN ({numbers})"
-    return f"IF({is_holiday}, {HOLIDAY}, weekday(ship_date))"
-
-
-def _market_weights(market: DataFrame, kind: str) -> list[float]:
-    """The market's volume on each kind of day, relative to its average weekday or weekend day."""
-    means = dict(market.groupBy(F.expr(kind)).agg(F.expr("(sum(bills) + 1) / count(*)")).collect())
-    ordinary = [mean for day_kind, mean in means.items() if day_kind != HOLIDAY] or [1.0]
-    average = sum(ordinary) / len(ordinary)
-    return [means.get(day_kind, average) / average for day_kind in DAY_KINDS]
-
-
-def _learn_patterns(
-    days: DataFrame, market: DataFrame, kind: str, market_weights: Sequence[float]
-) -> DataFrame:
-    """Per company: `day_weights` by kind of day, and a `season` factor by month of the year.
-
-    A month's factor compares its bills with the company's pace over the year around it, so that
-    steady growth is not taken for a season.
-    """
-    month = "year(ship_date) * 12 + month(ship_date) - 1 AS month"
-    calendar = (
-        market.selectExpr(month, f"{kind} AS kind")
-        .groupBy("month")
-        .agg(
-            F.expr(f"sum({_array(market_weights)}[kind]) AS exposure"),
-            *(F.expr(f"count_if(kind = {k}) AS days_{k}") for k in DAY_KINDS),
-        )
-    )
-    months = (
-        days.selectExpr("*", month, f"{kind} AS kind")
-        .groupBy("company", "month")
-        .agg(
-            F.sum("shipment_count").alias("bills"),
-            *(F.expr(f"sum(IF(kind = {k}, shipment_count, 0)) AS bills_{k}") for k in DAY_KINDS),
-        )
-    )
-    year_around = Window.partitionBy("company").orderBy("month").rangeBetween(-6, 5)
-    pace = F.sum("bills").over(year_around) / F.sum("exposure").over(year_around)
-    expected = F.when(F.count("*").over(year_around) == 12, pace * F.col("exposure"))
-    tallies = ["bills", "exposure", *(f"{name}_{k}" for name in ("bills", "days") for k in DAY_KINDS)]
-
-    def day_weight(k: int) -> str:
-        prior_days = PRIOR_BILLS / 7
-        own_days = f"sum(days_{k}) * sum(bills) / sum(exposure)"
-        return f"(sum(bills_{k}) + {prior_days * market_weights[k]}D) / ({own_days} + {prior_days}D)"
-
-    season = f"""map_from_entries(collect_list(struct(month_of_year, struct(
-        (coalesce(observed, 0) + {PRIOR_BILLS}) / (coalesce(expected, 0) + {PRIOR_BILLS}) AS factor,
-        coalesce(observed, 0) + {PRIOR_BILLS} AS evidence))))"""
+    listed = ", ".join(["0", *(str(row[0]) for row in holidays.collect())])
+    day_kind = f"IF({month_day} IN ({listed}), {HOLIDAY}, weekday(ship_date))"
+
+    kinds = days.groupBy(F.expr(day_kind)).agg(F.sum("bills") + 1, F.count("*")).collect()
+    all_bills, all_days = sum(row[1] for row in kinds), sum(row[2] for row in kinds)
+    weights, shares = [1.0] * (HOLIDAY + 1), [0.0] * (HOLIDAY + 1)
+    for kind, kind_bills, kind_days in kinds:
+        shares[kind] = kind_days / all_days
+        weights[kind] = kind_bills / all_bills / shares[kind]
+    return Market(day_kind, weights, shares)
+
+
+def learn_patterns(bills: DataFrame, market: Market, first_month: date) -> DataFrame:
+    """Per company: `day_weights` by kind of day, and `seasons` by month of the year."""
+
+    def day_weight(kind: int) -> str:
+        prior = PRIOR_BILLS / 7
+        return f"""(count_if(kind = {kind}) + {prior * market.weights[kind]}D)
+                   / (count(*) * {market.shares[kind]}D + {prior}D)"""
+
+    seasons = [_season((month - first_month.month) % 12) for month in range(1, 13)]
+    # Moves from 1 towards the observed ratio as the deviation grows beyond the noise of counts.
+    factor = f"""
+        IF(pow(s.bills - s.usual, 2) > {SEASON_ERRORS**2} * s.usual,
+           s.bills / s.usual - {SEASON_ERRORS**2} / (s.bills - s.usual), 1)"""
     return (
-        attach(months, calendar, ["month"], "inner")
-        .withColumn("expected", expected)
-        .groupBy("company", F.expr("month % 12 + 1 AS month_of_year"))
-        .agg(
-            F.expr("sum(bills) FILTER (WHERE expected IS NOT NULL) AS observed"),
-            *(F.sum(name).alias(name) for name in ("expected", *tallies)),
+        bills.selectExpr(
+            "company",
+            f"{market.day_kind} AS kind",
+            f"(year(ship_date) - {first_month.year}) * 12 + month(ship_date) - {first_month.month}"
+            " AS month",
         )
         .groupBy("company")
         .agg(
-            F.expr(f"array({', '.join(map(day_weight, DAY_KINDS))}) AS day_weights"),
-            F.expr(season).alias("season"),
+            F.expr(_array(map(day_weight, range(HOLIDAY + 1)))).alias("day_weights"),
+            F.expr(_array(seasons)).alias("seasons"),
         )
+        .withColumn("seasons", F.expr(f"transform(seasons, s -> (s.bills, {factor} AS factor))"))
     )
 
 
+def _season(offset: int) -> str:
+    """An aggregate: the `bills` of every twelfth month from `offset`, and their `usual` number.
+
+    Usual is a twelfth of the year around the month, so steady growth is not taken for a season.
+    A month counts only if the company was a customer for all of that year.
+    """
+    bills, usual = [], []
+    for month in range(offset, HISTORY_MONTHS, 12):
+        start, end = month - 6, month + 5
+        if start >= 0 and end < HISTORY_MONTHS:
+            covered = f"INT(min(month) <= {start} AND max(month) >= {end})"
+            bills.append(f"{covered} * count_if(month = {month})")
+            usual.append(f"{covered} * count_if(month >= {start} AND month <= {end}) / 12")
+    return f"struct({' + '.join(bills)} AS bills, {' + '.join(usual)} AS usual)"
+
+
 def _compare_levels(calendar: DataFrame, days: int, alpha: float) -> DataFrame:
     """A quasi-Poisson test of bills per unit of expected `weight`, previous minus recent.
 
     The variance is that of counts, widened by the company's own scatter around its pattern and by
-    the uncertainty of its month factors.
+    the doubt about its month factors.
     """
     freedom = 2 * days - 2
-    periods = calendar.groupBy("company", "period").agg(
-        F.expr("sum(bills) AS bills"),
-        F.expr("sum(weight) AS weight"),
-        F.expr("try_divide(sum(pow(bills, 2) / weight) * sum(weight), sum(bills)) - sum(bills) AS misfit"),
-        F.expr(f"sum(weight / evidence) / sum(weight) * {min(1, 30 / days)}D AS doubt"),
+    per_period = (
+        "sum(bills) AS period_bills",
+        "sum(weight) AS exposure",
+        "sum(bills) / sum(weight) AS level",
+        "try_divide(sum(pow(bills, 2) / weight) * sum(weight), sum(bills)) - sum(bills) AS misfit",
+        f"sum(weight / evidence) / sum(weight) * {min(1, 30 / days)}D AS doubt",
     )
 
     def of(period: str, value: str) -> str:
         return f"max({value}) FILTER (WHERE period = '{period}')"
 
-    level = "sum(bills) / sum(weight)"
+    pooled = "sum(period_bills) / sum(exposure)"
     scatter = f"greatest(1, sum(misfit) / {freedom})"
-    measures = (
-        f"{of('previous', 'bills')} AS previous_count",
-        f"{of('recent', 'bills')} AS recent_count",
-        f"{of('recent', 'weight')} / {of('previous', 'weight')} AS expected_ratio",
-        f"{of('previous', 'bills / weight')} - {of('recent', 'bills / weight')} AS difference",
-        f"{scatter} * ({level} * sum(1 / weight) + pow({level}, 2) * sum(doubt)) AS variance",
+    per_company = (
+        f"{of('previous', 'period_bills')} AS previous_count",
+        f"{of('recent', 'period_bills')} AS recent_count",
+        f"{of('recent', 'exposure')} / {of('previous', 'exposure')} AS expected_ratio",
+        f"{of('previous', 'level')} - {of('recent', 'level')} AS difference",
+        f"{scatter} * ({pooled} * sum(1 / exposure) + pow({pooled}, 2) * sum(doubt)) AS variance",
     )
     status = alert_status(F.col("t_stat"), F.col("p_value"), F.lit(NOT_ENOUGH_DATA), alpha)
     return (
-        periods.groupBy("company")
-        .agg(*map(F.expr, measures))
+        calendar.groupBy("company", "period")
+        .agg(*map(F.expr, per_period))
+        .groupBy("company")
+        .agg(*map(F.expr, per_company))
         .withColumn("t_stat", t_statistic(F.col("difference"), F.col("variance")))
         .withColumn("p_value", student_p_value(F.col("t_stat"), F.lit(freedom)))
         .withColumn("status", status)
@@ -196,5 +193,5 @@ def _compare_levels(calendar: DataFrame, days: int, alpha: float) -> DataFrame:
     )
 
 
-def _array(values: Sequence[float]) -> str:
-    return f"array({', '.join(f'{value!r}D' for value in values)})"
+def _array(items: Iterable[float | str]) -> str:
+    return f"array({', '.join(item if isinstance(item, str) else f'{item}D' for item in items)})"

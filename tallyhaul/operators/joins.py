@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhaul.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.tallyhaul.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is hot above one row in this many, so there can be no more hot keys than this.
 MAX_HOT_KEYS = 10_000

@@ -14,11 +14,10 @@ from tallyhaul.operators.roster import assign_sales_rep
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
 
 
-def company_report(shipments: DataFrame, reps: DataFrame, as_of: date) -> DataFrame:
-    """One row per company with its summary, five alert statuses, volume rank and sales rep."""
+def company_standing(shipments: DataFrame, as_of: date) -> DataFrame:
+    """One row per company with its summary, five alert statuses and volume rank."""
     statuses = company_statuses(shipments, as_of).select("company", *STATUS_COLUMNS)
-    ranked = with_volume_rank(company_summary(shipments))
-    return assign_sales_rep(statuses.join(ranked, "company"), reps).selectExpr(
+    return with_volume_rank(company_summary(shipments).join(statuses, "company")).selectExpr(
         "company",
         "shipment_count",
         "last_date AS date_generated",
@@ -29,10 +28,14 @@ def company_report(shipments: DataFrame, reps: DataFrame, as_of: date) -> DataFr
         "last_week_num",
         *STATUS_COLUMNS,
         "volume_rank",
-        "sales_rep",
     )
 
 
+def company_report(standing: DataFrame, reps: DataFrame) -> DataFrame:
+    """The rows of `company_standing`, each with the company's sales rep."""
+    return assign_sales_rep(standing, reps).select(*standing.columns, "sales_rep")
+
+
 def attach_alert_status(shipments: DataFrame, statuses: DataFrame) -> DataFrame:
     """Copy each company's lifespan and statuses onto all of its shipment rows."""
     added = ("first_date", "last_date", *STATUS_COLUMNS)

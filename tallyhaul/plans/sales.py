@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhaul.operators import alerts, companies, reports, roster, tiers
 from tallyhaul.operators.outliers import Fences
 from tallyhaul.plans.common import RUN_DATE, present, read_reps, read_shipments
+from tallyhaul.session import concurrently
 from tallyhaul.sources.tables import read_table
 
 
@@ -35,5 +36,9 @@ def tier_review_list(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 
 def _company_report(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    reps = read_reps(spark, data_dir)
-    return reports.company_report(read_shipments(spark, data_dir), reps, run_date)
+    standing, reps = concurrently(
+        spark,
+        lambda: reports.company_standing(read_shipments(spark, data_dir), run_date),
+        lambda: read_reps(spark, data_dir),
+    )
+    return reports.company_report(standing, reps)

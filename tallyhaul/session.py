@@ -1,7 +1,9 @@
-"""The Spark session that the command line runs in."""
+"""Starting a Spark session, and running work in it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -21,3 +23,10 @@ def build_session(
     """Start a session. Sizing (memory, shuffle partitions) is left to the cluster's defaults."""
     builder = SparkSession.builder.appName("tallyhaul").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that a chain of small jobs leaves no cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -46,7 +46,7 @@ def read_lines(spark: SparkSession, path: str, folder: str) -> DataFrame:
     table, from which the `.csv` files of `folder` are taken.
 
     Raises:
-        InputError: If there is no CSV file.
+        InputError: If there is no CSV file, or one that Spark would silently leave out.
     """
     if not filesystem.exists(spark, path):
         raise InputError(f"The {folder} input {path} does not exist.")
@@ -55,6 +55,8 @@ def read_lines(spark: SparkSession, path: str, folder: str) -> DataFrame:
         lines = landed.where((F.col("folder") == folder) & is_csv_file()).select(*LINE_COLUMNS)
         if not lines.isEmpty():
             return lines
+    elif filesystem.any_match(spark, f"{path}/_*.csv"):
+        raise InputError(f"Rename the CSV files in {path} that start with '_': Spark skips them.")
     else:
         files = path if filesystem.is_file(spark, path) else f"{path}/*.csv"
         if filesystem.any_match(spark, files):

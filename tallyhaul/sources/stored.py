@@ -9,9 +9,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tallyhaul import filesystem
+from tallyhaul.operators.joins import fits_broadcast
 from tallyhaul.operators.ordering import last_per_key
 from tallyhaul.workspace import checkpoint
 
@@ -33,8 +34,8 @@ def by_hash(columns: Sequence[str], buckets: int = 16) -> str:
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace those partitions of the table at `path` that occur in `rows`."""
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(column).parquet(path, mode="overwrite")
+    writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(column)
+    writer.parquet(path, mode="overwrite")
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class StoredTable:
         def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             return last_per_key(stored.unionByName(arrived), self.keys, newest_by)
 
-        self._merge(rows, newest)
+        self._merge(last_per_key(rows, self.keys, newest_by), newest)
 
     def add(self, totals: DataFrame, load: int) -> None:
         """Add one load's `totals`, which have one row per key, to the stored ones.
@@ -92,17 +93,25 @@ class StoredTable:
         self._merge(totals.withColumn("loads", F.array(F.lit(load))), summed)
 
     def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store `combine(stored, rows)` in the partitions that `rows`, one per key, belong to."""
         spark = rows.sparkSession
+        if not filesystem.any_match(spark, f"{self.path}/part=*"):
+            replace_partitions(self._partitioned(rows), self.path, "part")
+            return
+
         arrived = checkpoint(rows)
         touched = [part for (part,) in arrived.selectExpr(self.partition).distinct().collect()]
-        if not touched:
-            return
-        filesystem.make_folder(spark, self.path)
-        stored = (
-            spark.read.schema(StructType(arrived.schema.fields[:]).add("part", "integer"))
-            .parquet(self.path)
-            .where(f"part IN ({', '.join(map(str, touched))})")
-            .drop("part")
-        )
-        current = combine(stored, arrived).withColumn("part", F.expr(self.partition))
+        schema = StructType([*arrived.schema, StructField("part", IntegerType())])
+        stored = spark.read.schema(schema).parquet(self.path).where(F.col("part").isin(touched))
+        keys = arrived.select(*self.keys)
+        if fits_broadcast(keys):
+            # Stored rows that the load does not mention are copied without being shuffled.
+            mentioned = stored.join(F.broadcast(keys), keys.columns, "left_semi").drop("part")
+            others = stored.join(F.broadcast(keys), keys.columns, "left_anti")
+            current = self._partitioned(combine(mentioned, arrived)).unionByName(others)
+        else:
+            current = self._partitioned(combine(stored.drop("part"), arrived))
         replace_partitions(current, self.path, "part")
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")

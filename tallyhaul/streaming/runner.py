@@ -1,7 +1,6 @@
 """What all stream jobs share: their sources, their checkpoint, and how they are started."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,35 +43,27 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as "1 hour" or, without one, until caught up."""
+        """Run a batch at an interval such as "1 hour" or, without one, until caught up.
+
+        Those of the `STATE_SETTINGS` that the session does not have yet are added to it.
+        """
+        settings = self.rows.sparkSession.conf
+        for key, value in STATE_SETTINGS.items():
+            settings.set(key, settings.get(key, value))
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.store)
+            .start()
         )
-        with _state_defaults(self.rows.sparkSession):
-            return writer.start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last stop, and stop again."""
         self.start().awaitTermination()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset state settings while a query starts; it keeps its own copy of them."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def append_batch(rows: DataFrame, path: str, batch: int) -> None:
     """Append to a table partitioned by `batch`. A repeated batch replaces its first attempt."""
     rows.write.parquet(f"{path}/batch={batch}", mode="overwrite")

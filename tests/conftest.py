@@ -7,6 +7,8 @@ import pytest
 
 from tallyhaul.operators.joins import BROADCAST_SETTING
 from tallyhaul.session import build_session
+from tests.awkward import awkward_tables, bare_headers
+from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -35,31 +37,22 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    before = {}
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session that plans as for large data: no broadcasts, and no merging of partitions."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
 
-    def apply(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
 
-    yield apply
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
-@pytest.fixture
-def as_if_large(configure):
-    """Plan as for large data: nothing fits a broadcast, and shuffles keep all their partitions."""
-    configure(
-        {
-            BROADCAST_SETTING: "0",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {"export_lines": bare_headers()})

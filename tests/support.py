@@ -1,12 +1,15 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
-from collections.abc import Iterable, Sequence
-from datetime import date, datetime
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,12 +44,49 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) ->
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def write_data_folder(folder: Path, tables: Mapping[str, list]) -> str:
+    """Store the given tables, and empty ones for the rest, as a data folder."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), table_path(str(folder), name))
+    return str(folder)
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Create text files with exactly the given content."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+def read_report(folder: Path) -> tuple[list[str], list[list[str]]]:
+    """The header and rows of a CSV report, as Python's own reader sees them."""
+    headers, rows = set(), []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as text:
+            header, *records = csv.reader(text)
+        headers.add(tuple(header))
+        rows += records
+    (header,) = headers
+    return list(header), rows
+
+
 def shipment(company, day, bill="B", **others) -> dict:
     """One row of the shipments table."""
     row = {"company": company, "date_generated": day, "bill_of_lading": bill}
     return {"loaded_at": day or "2023-01-01", **row, **others}
 
 
+def daily_shipments(company: str, start: str, counts: Iterable[int], **others) -> list[dict]:
+    """Shipment rows on consecutive days, so many on each."""
+    first = date.fromisoformat(start)
+    return [
+        shipment(company, first + timedelta(offset), **others)
+        for offset, count in enumerate(counts)
+        for _ in range(count)
+    ]
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as sorted tuples."""
     picked = rows.select(*columns) if columns else rows
@@ -61,6 +101,12 @@ def keyed(rows: DataFrame, key: str = "company") -> dict:
     return by_key
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan."""
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

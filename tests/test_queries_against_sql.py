@@ -1,5 +1,7 @@
-"""Every query that has an SQL statement returns the same rows as that statement."""
+"""Every query runs on ordinary, awkward and empty tables, and agrees with its SQL if it has any."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,17 +10,45 @@ import pytest
 from tallyhaul.plans.catalog import all_queries
 from tests.support import assert_same_rows, run_sql
 
+QUERIES = all_queries()
 
-def _cases():
-    for name, query in all_queries().items():
-        beside = f"{query.__module__}_sql"
-        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
-            yield pytest.param(query, sql, id=name)
+# The fixtures that give each kind of tables, and the session to run them in.
+SETTINGS = {
+    "sample": ("sample_dir", "spark"),
+    "awkward": ("awkward_dir", "as_if_large"),
+    "empty": ("empty_dir", "spark"),
+}
 
 
-every_query = pytest.mark.parametrize(("query", "sql"), list(_cases()))
+def sql_of(name: str) -> str | None:
+    beside = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(beside), name.upper(), None) if find_spec(beside) else None
 
 
-@every_query
-def test_on_the_sample_tables(spark, sample_dir, query, sql):
-    assert_same_rows(query(spark, sample_dir), run_sql(sql, sample_dir))
+def check(name: str, data_dir: str, spark) -> None:
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", plan_of(result))
+    if sql := sql_of(name):
+        assert_same_rows(result, run_sql(sql, data_dir))
+    else:
+        result.toArrow()
+
+
+@pytest.fixture(scope="module")
+def checks(request):
+    """The selected checks, run a few at a time because each leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            check, case["name"], *map(request.getfixturevalue, SETTINGS[case["tables"]])
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", SETTINGS)
+def test_query(checks, name, tables):
+    checks[name, tables].result()
