@@ -8,7 +8,7 @@ from importlib.util import find_spec
 import pytest
 
 from tallyhaul.plans.catalog import all_queries
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 QUERIES = all_queries()
 
