@@ -1,5 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -36,3 +38,12 @@ def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file that records a finished step."""
     system, location = _open(spark, path)
     system.createNewFile(location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder in `parent` that is removed when the application ends."""
+    path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path

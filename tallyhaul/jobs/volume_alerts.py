@@ -2,13 +2,18 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.dates import Period
-from tallyhaul.operators.periods import ALERTS, STATUS_COLUMNS, Alert, Run, interval_row_counts
+from tallyhaul import filesystem
+from tallyhaul.operators.periods import (
+    ALERTS,
+    STATUS_COLUMNS,
+    Run,
+    interval_row_counts,
+    rows_by_period,
+)
 from tallyhaul.operators.reports import attach_alert_status, company_report, company_standing
 from tallyhaul.operators.roster import roster_entries, winning_reps
 from tallyhaul.session import concurrently
@@ -110,12 +115,7 @@ def write_date_intervals(shipments: DataFrame, output_dir: str, as_of: date) ->
 def write_period_extracts(
     shipments: DataFrame, statuses: DataFrame, output_dir: str, as_of: date
 ) -> DataFrame:
-    """Publish the shipment rows behind every alert as `period_extracts/<alert>_<period>`.
-
-    Each extract has its own scan, narrowed to its dates. That is much cheaper than one partitioned
-    write, which would sort all of the wide rows by their extract.
-    """
-    run = Run.at(as_of)
+    """Publish the shipment rows behind every alert, one extract per alert and period."""
     # Formatting a company's dates here does it once instead of once for each of its rows.
     labelled = attach_alert_status(shipments, as_text(statuses)).select(
         *SHIPMENT_COLUMNS,
@@ -124,14 +124,15 @@ def write_period_extracts(
         F.lit(None).cast("string").alias("overall_trend"),
         *STATUS_COLUMNS,
     )
-
-    def write(alert: Alert, name: str, period: Period) -> DataFrame:
-        path = f"{output_dir}/period_extracts/{alert.column}_{name}"
-        written = write_csv_report(labelled.where(run.counted(period).holds()), path, HEADERS)
-        return written.select(F.lit(alert.label).alias("alert"), F.lit(name).alias("period"), "*")
-
-    writes = [partial(write, a, *period) for a in ALERTS for period in a.periods(run.day).items()]
-    extracts = reduce(DataFrame.unionByName, concurrently(shipments.sparkSession, *writes))
-    return extracts.withColumns(
+    folder = f"{output_dir}/period_extracts"
+    rows = rows_by_period(labelled, as_of)
+    written = write_csv_report(rows, folder, HEADERS, split_by=["alert", "period"])
+
+    for alert in ALERTS:
+        for period in alert.periods(Run.at(as_of).day):
+            extract = f"{folder}/alert={alert.label}/period={period}"
+            if not filesystem.exists(shipments.sparkSession, extract):
+                write_csv_report(labelled.limit(0), extract, HEADERS)
+    return written.withColumns(
         {name: F.col(name).cast("timestamp_ntz") for name in ("first_date", "last_date")}
     )

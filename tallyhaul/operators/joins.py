@@ -25,6 +25,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= limit
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """`rows`, marked for broadcasting if they fit. They should be cheap to read twice."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def attach(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

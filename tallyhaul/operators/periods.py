@@ -117,18 +117,38 @@ def comparison_windows(as_of: date, alerts: Sequence[Alert] = ALERTS) -> Column:
     )
 
 
+def _period_rows(run: Run, alerts: Sequence[Alert]) -> Column:
+    return literal_rows(
+        {
+            "alert": alert.label,
+            "period": name,
+            "first_day": run.counted(period).start,
+            "last_day": period.end,
+        }
+        for alert in alerts
+        for name, period in alert.periods(run.day).items()
+    )
+
+
+def rows_by_period(rows: DataFrame, as_of: date, alerts: Sequence[Alert] = ALERTS) -> DataFrame:
+    """Repeat each shipment row for every `alert` and `period` that it falls in."""
+    run = Run.at(as_of)
+    return (
+        rows.where(in_any(all_periods(run.day, alerts)))
+        .withColumn("ship_date", ship_date())
+        .select("*", _period_rows(run, alerts))
+        .where("ship_date BETWEEN first_day AND last_day")
+        .select("alert", "period", *rows.columns)
+    )
+
+
 def period_calendar(
     shipments: DataFrame, run_date: date, alerts: Sequence[Alert] = ALERTS
 ) -> DataFrame:
     """One row per alert, period and day, with the number of shipment rows on that day."""
-    periods = literal_rows(
-        {"alert": alert.label, "period": name, "first_day": days.start, "last_day": days.end}
-        for alert in alerts
-        for name, days in alert.periods(run_date).items()
-    )
     calendar = (
         shipments.sparkSession.range(1, numPartitions=1)
-        .select(periods)
+        .select(_period_rows(Run(run_date), alerts))
         .selectExpr("*", "posexplode(sequence(first_day, last_day)) AS (day_index, ship_date)")
     )
     counts = (

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a task write all ten period extracts at once instead of sorting its rows by extract.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

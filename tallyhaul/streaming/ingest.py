@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.dates import ship_date
 from tallyhaul.functions.numbers import nan_to_null
 from tallyhaul.operators.bills import BILL_KEY
+from tallyhaul.operators.joins import broadcast_if_small
 from tallyhaul.sources.exports import load_export
 from tallyhaul.sources.layouts import SHIPMENTS
 from tallyhaul.sources.lines import join_wrapped_records, locate_lines, number_lines
+from tallyhaul.sources.stored import by_month
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
-from tallyhaul.streaming.runner import StreamJob, append_batch, appending, read_batches
+from tallyhaul.streaming.runner import StreamJob, append_batch, read_batches
 
 
 def export_ingest(
@@ -61,32 +63,55 @@ def distinct_shipments(shipments: DataFrame, output_dir: str) -> StreamJob:
         .where("is_new")
         .drop("is_new")
     )
-    return appending(first_sightings, output_dir, "distinct_shipments", "update")
+    path = f"{output_dir}/distinct_shipments"
 
+    def store(rows: DataFrame, batch: int) -> None:
+        append_batch(rows, path, batch)
 
-def bill_matching(
-    shipments: DataFrame, details: DataFrame, output_dir: str, spread: int = 4
-) -> StreamJob:
+    def result() -> DataFrame:
+        return read_batches(shipments.sparkSession, path, first_sightings.schema).drop("batch")
+
+    return StreamJob(first_sightings, output_dir, "update", store, result)
+
+
+def bill_matching(shipments: DataFrame, details: DataFrame, output_dir: str) -> StreamJob:
     """Append a bill's carrier and weight to `matched_bills` once both of its sides have arrived.
 
-    Rows match on company, bill and day. The shipment rows of one bill are salted over `spread`
-    tasks, and the much smaller detail side is copied to each, so a flood of copies does not land on
-    one task. `spread` must stay the same for the life of the checkpoint.
+    Rows match on company, bill and day, however far apart they arrive. A stream-stream join would
+    have to hold both tables in its state store for ever, and cannot split a hot key. So the rows
+    seen are kept in the table `bill_sides`, and each batch is joined with the months it touches.
     """
+    spark = shipments.sparkSession
+    seen_path, matched_path = f"{output_dir}/bill_sides", f"{output_dir}/matched_bills"
     key = [*BILL_KEY, "ship_date"]
-    billed = shipments.select(
-        *BILL_KEY,
-        ship_date().alias("ship_date"),
-        F.pmod(F.spark_partition_id(), F.lit(spread)).alias("salt"),
-        F.col("charge").alias("shipment_charge"),
-    )
-    carried = details.select(
-        *BILL_KEY,
-        ship_date().alias("ship_date"),
-        F.expr(f"explode(sequence(0, {spread - 1})) AS salt"),
-        F.col("charge").alias("detail_charge"),
-        "cleaned_carrier",
-        nan_to_null("total_weight").alias("total_weight"),
+    billed, carried = ["shipment_charge"], ["detail_charge", "cleaned_carrier", "total_weight"]
+    sides = (
+        shipments.selectExpr("*", "0 AS is_detail", "charge AS shipment_charge")
+        .unionByName(
+            details.selectExpr("*", "1 AS is_detail", "charge AS detail_charge"),
+            allowMissingColumns=True,
+        )
+        .withColumns({"ship_date": ship_date(), "total_weight": nan_to_null("total_weight")})
+        .dropna(subset=key)
+        .selectExpr(*key, *billed, *carried, "is_detail", f"{by_month('ship_date')} AS month")
     )
-    matches = billed.join(carried, [*key, "salt"]).drop("salt")
-    return appending(matches, output_dir, "matched_bills", "append")
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        append_batch(arrived, seen_path, batch, split_by=["is_detail", "month"])
+        seen = read_batches(spark, seen_path, sides.schema)
+        is_new, is_detail = F.col("batch") == batch, F.col("is_detail") == 1
+        months = [row.month for row in seen.where(is_new).select("month").distinct().collect()]
+        seen = seen.where(F.col("month").isin(months))
+
+        new_bills = broadcast_if_small(seen.where(is_new & ~is_detail).select(*key, *billed))
+        new_details = broadcast_if_small(seen.where(is_new & is_detail).select(*key, *carried))
+        old_bills = seen.where(~is_new & ~is_detail).select(*key, *billed)
+        all_details = seen.where(is_detail).select(*key, *carried)
+        matches = new_bills.join(all_details, key).unionByName(old_bills.join(new_details, key))
+        append_batch(matches, matched_path, batch)
+
+    def result() -> DataFrame:
+        schema = sides.drop("is_detail", "month").schema
+        return read_batches(spark, matched_path, schema).drop("batch")
+
+    return StreamJob(sides, output_dir, "append", store, result)

@@ -55,13 +55,14 @@ def monthly_alert(shipments: DataFrame, output_dir: str, run_date: date) -> Stre
         .select("company", "previous_count", "recent_count", "t_stat", status.alias("status"))
     )
 
+    def store(revised: DataFrame, batch: int) -> None:
+        append_batch(revised, path, batch)
+
     def result() -> DataFrame:
         published = read_batches(shipments.sparkSession, path, revisions.schema)
         return last_per_key(published, ["company"], ["batch"]).drop("batch")
 
-    return StreamJob(
-        revisions, output_dir, "update", lambda rows, batch: append_batch(rows, path, batch), result
-    )
+    return StreamJob(revisions, output_dir, "update", store, result)
 
 
 def tier_notices(accounts: DataFrame, output_dir: str) -> StreamJob:

@@ -1,6 +1,6 @@
 """What all stream jobs share: their sources, their checkpoint, and how they are started."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,9 +64,9 @@ class StreamJob:
         self.start().awaitTermination()
 
 
-def append_batch(rows: DataFrame, path: str, batch: int) -> None:
+def append_batch(rows: DataFrame, path: str, batch: int, split_by: Sequence[str] = ()) -> None:
     """Append to a table partitioned by `batch`. A repeated batch replaces its first attempt."""
-    rows.write.parquet(f"{path}/batch={batch}", mode="overwrite")
+    rows.write.partitionBy(*split_by).parquet(f"{path}/batch={batch}", mode="overwrite")
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -76,18 +76,6 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(f"{columns}, batch LONG").parquet(path)
 
 
-def appending(rows: DataFrame, output_dir: str, table: str, output_mode: str) -> StreamJob:
-    """A job that appends every emitted row to `<output_dir>/<table>`."""
-    path = f"{output_dir}/{table}"
-    return StreamJob(
-        rows,
-        output_dir,
-        output_mode,
-        store=lambda emitted, batch: append_batch(emitted, path, batch),
-        result=lambda: read_batches(rows.sparkSession, path, rows.schema).drop("batch"),
-    )
-
-
 def upserting(aggregates: DataFrame, output_dir: str, table: StoredTable) -> StreamJob:
     """A job that keeps the current value of each group of a streaming aggregate in `table`."""
 

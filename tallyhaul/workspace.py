@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhaul import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -22,8 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside the shared folder."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """An unused path inside the shared folder, for output that is to be kept."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -35,11 +37,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+    """Write `rows` to the shared folder, until the application ends, and read them back.
 
     Loops use this instead of `checkpoint`: a checkpoint inherits the estimated size of its plan,
     which every self-join squares, whereas a written table is planned by its real size.
     """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = filesystem.make_temporary_folder(spark, shared_folder(spark), label)
+    rows.write.parquet(path, mode="append")
+    return spark.read.schema(rows.schema).parquet(path)

@@ -44,7 +44,7 @@ def test_alert_job_from_csv_files(tmp_path):
         "aliases.csv": "Alias,Canonical\nAcme,Acme Ltd\n",
         "out/notes.txt": "mine",
         "out/company_alerts/earlier.csv": "Stale\n",
-        "out/period_extracts/yoy_alert_previous/earlier.csv": "Stale\n",
+        "out/period_extracts/alert=YOY Alert/period=previous/earlier.csv": "Stale\n",
     }
     write_files(tmp_path, files)
     out = tmp_path / "out"
@@ -73,9 +73,9 @@ def test_alert_job_from_csv_files(tmp_path):
     assert header[:2] == ["Recent Start Date", "Recent End Date"] and len(rows) == 5
     assert "2023-09-01,2023-09-30,2023-08-02,2023-08-31,Monthly Alert,7,0".split(",") in rows
 
-    sizes = {path.name: len(read_report(path)[1]) for path in (out / "period_extracts").iterdir()}
-    assert len(sizes) == 10
-    assert all(size == (7 if name.endswith("recent") else 0) for name, size in sizes.items())
+    extracts = out.glob("period_extracts/alert=*/period=*")
+    sizes = sorted((extract.name, len(read_report(extract)[1])) for extract in extracts)
+    assert sizes == [("period=previous", 0)] * 5 + [("period=recent", 7)] * 5
     assert pq.read_table(out / "quarantine/shipments")["line_text"].to_pylist() == ["too,short"]
     assert (out / "notes.txt").read_text() == "mine"
 
