@@ -2,13 +2,13 @@
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_SQL_TYPES = {bool: "BOOLEAN", int: "INT", float: "DOUBLE", str: "STRING", date: "DATE"}
+_SQL_TYPES = {bool: "BOOLEAN", int: "INT", str: "STRING", date: "DATE", datetime: "TIMESTAMP_NTZ"}
 
 
 def literal_rows(rows: Iterable[Mapping[str, object]], schema: str | None = None) -> Column:

@@ -7,13 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul import filesystem
-from tallyhaul.operators.periods import (
-    ALERTS,
-    STATUS_COLUMNS,
-    Run,
-    interval_row_counts,
-    rows_by_period,
-)
+from tallyhaul.operators.periods import ALERTS, Run, interval_row_counts, rows_by_period
 from tallyhaul.operators.reports import attach_alert_status, company_report, company_standing
 from tallyhaul.operators.roster import roster_entries, winning_reps
 from tallyhaul.session import concurrently
@@ -45,6 +39,19 @@ HEADERS = {
     "previous_rows": "Previous Rows",
 }
 
+# The columns of a period extract, in the order in which they are written.
+EXTRACT_COLUMNS = (
+    *SHIPMENT_COLUMNS,
+    "first_date",
+    "last_date",
+    "overall_trend",
+    "yoy_alert",
+    "monthly_yoy_alert",
+    "six_monthly_alert",
+    "three_monthly_alert",
+    "monthly_alert",
+)
+
 
 def run_alert_job(
     spark: SparkSession,
@@ -115,14 +122,15 @@ def write_date_intervals(shipments: DataFrame, output_dir: str, as_of: date) ->
 def write_period_extracts(
     shipments: DataFrame, statuses: DataFrame, output_dir: str, as_of: date
 ) -> DataFrame:
-    """Publish the shipment rows behind every alert, one extract per alert and period."""
+    """Publish the shipment rows behind every alert, one extract per alert and period.
+
+    The `Overall Trend` column is left blank. A period without rows gets just a header.
+    """
     # Formatting a company's dates here does it once instead of once for each of its rows.
-    labelled = attach_alert_status(shipments, as_text(statuses)).select(
-        *SHIPMENT_COLUMNS,
-        "first_date",
-        "last_date",
-        F.lit(None).cast("string").alias("overall_trend"),
-        *STATUS_COLUMNS,
+    labelled = (
+        attach_alert_status(shipments, as_text(statuses))
+        .withColumn("overall_trend", F.lit(None).cast("string"))
+        .select(*EXTRACT_COLUMNS)
     )
     folder = f"{output_dir}/period_extracts"
     rows = rows_by_period(labelled, as_of)

@@ -10,40 +10,47 @@ from tallyhaul.functions.dates import dated_before, dated_from
 from tallyhaul.functions.numbers import is_usable_weight
 from tallyhaul.operators.joins import attach
 
-# From the general tariff to a customer's own discount. Each level corrects the ones before it.
-LEVELS = (("everyone",), ("mode_key",), ("mode_key", "carrier_key"), ("company",))
+# From a mode's tariff to a customer's own discount. Each level corrects the ones before it.
+LEVELS = (("mode_key",), ("mode_key", "carrier_key"), ("company",))
 
 # A group's correction is pulled towards zero as if it had this many more rows that needed none.
 PRIOR_ROWS = 5
 
 LEAST_CHARGE, GREATEST_CHARGE = 0.01, 1e16
 
+_CORRECTED = "fitted + coalesce(level + slope * (log_weight - center), 0)"
+
 
 def expected_charges(details: DataFrame, cutoff: date) -> DataFrame:
-    """Add `expected_charge` to the priced and weighed rows from `cutoff`, learning from earlier ones.
+    """Add `expected_charge` to the priced and weighed rows from `cutoff`; earlier ones teach it.
 
-    The logarithm of the charge is modelled as a straight line in the logarithm of the weight. Each
-    of the `LEVELS` fits such a line, per group, to what the previous levels left unexplained. That
-    takes one aggregation per level for any number of groups, and an unseen group adds nothing.
+    The logarithm of the charge is modelled as a straight line in the logarithm of the weight. After
+    one line for all rows, each of the `LEVELS` fits a line per group to what is still unexplained.
+    That takes one aggregation per level for any number of groups, and an unseen group adds nothing.
     """
-    usable = details.where(is_usable_weight() & (F.col("charge") > 0))
-    rows = usable.selectExpr(
+    rows = details.where(is_usable_weight() & (F.col("charge") > 0)).selectExpr(
         "*",
-        "date_generated IS NOT NULL AS everyone",
         "coalesce(lower(trim(mode)), '') AS mode_key",
         "coalesce(lower(trim(cleaned_carrier)), '') AS carrier_key",
         "ln(total_weight) AS log_weight",
         "0D AS fitted",
     )
-    for depth, keys in enumerate(LEVELS):
-        lines = _correction(rows.where(dated_before(cutoff)), keys, PRIOR_ROWS if depth else 0)
-        corrected = F.expr("fitted + coalesce(level + slope * (log_weight - center), 0)")
-        rows = attach(rows, lines, keys).withColumn("fitted", corrected).select(*rows.columns)
-    expected = F.expr(f"least(greatest(exp(fitted), {LEAST_CHARGE}D), {GREATEST_CHARGE}D)")
-    return rows.where(dated_from(cutoff)).select(*details.columns, expected.alias("expected_charge"))
+
+    def corrected(with_line: DataFrame) -> DataFrame:
+        return with_line.withColumn("fitted", F.expr(_CORRECTED)).drop("center", "level", "slope")
+
+    overall = _lines(rows.where(dated_before(cutoff)), keys=(), prior_rows=0).first().asDict()
+    rows = corrected(rows.withColumns({name: F.lit(value) for name, value in overall.items()}))
+    for keys in LEVELS:
+        rows = corrected(attach(rows, _lines(rows.where(dated_before(cutoff)), keys), keys))
+
+    expected = f"round(least(greatest(exp(fitted), {LEAST_CHARGE}D), {GREATEST_CHARGE}D), 2)"
+    audited = rows.where(dated_from(cutoff))
+    return audited.selectExpr(*details.columns, f"{expected} AS expected_charge")
 
 
-def _correction(training: DataFrame, keys: Sequence[str], prior_rows: int) -> DataFrame:
+def _lines(training: DataFrame, keys: Sequence[str], prior_rows: int = PRIOR_ROWS) -> DataFrame:
+    """Per group, the line through the residuals: its `level` at the `center`, and its `slope`."""
     residual = "ln(charge) - fitted"
     measures = (
         "avg(log_weight) AS center",

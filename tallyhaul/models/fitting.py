@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.workspace import checkpoint
 
-# Just enough of a ridge to keep the fit defined when features coincide or separate the labels.
+# Just enough of a ridge to keep the fit defined when two features coincide.
 RIDGE = 1e-3
 
 # Sums over partitions differ in their last bits from run to run; predictions should not.
@@ -33,20 +33,22 @@ def fit_probability(examples: DataFrame, features: Sequence[str], outcome: Colum
     seen, positive = training.selectExpr("count(*)", "count_if(label = 1)").first()
     if positive in (0, seen):
         return F.lit((positive + 1) / (seen + 2))
+    # Platt's softened labels keep the fit finite where the features separate the outcomes.
+    softened = F.when(F.col("label") == 1, (positive + 1) / (positive + 2))
+    training = training.withColumn("label", softened.otherwise(1 / (seen - positive + 2)))
     return 1 / (1 + F.exp(-_linear_predictor(training, features, family="binomial", tol=1e-4)))
 
 
 def _training_set(
     examples: DataFrame, features: Sequence[str], label: Column, weight: Column
 ) -> DataFrame:
-    numbers = examples.select(*features, label.cast("double").alias("label"), weight.alias("weight"))
+    targets = (label.cast("double").alias("label"), weight.alias("weight"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(checkpoint(numbers))
+    return assembler.transform(checkpoint(examples.select(*features, *targets)))
 
 
 def _linear_predictor(training: DataFrame, features: Sequence[str], **options) -> Column:
     model = GeneralizedLinearRegression(weightCol="weight", regParam=RIDGE, **options).fit(training)
-    intercept, *slopes = (
-        round(float(value), COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients)
-    )
+    fitted = (model.intercept, *model.coefficients)
+    intercept, *slopes = (round(float(value), COEFFICIENT_DECIMALS) for value in fitted)
     return sum((slope * F.col(name) for slope, name in zip(slopes, features)), F.lit(intercept))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import dated_before
@@ -28,15 +28,10 @@ def predict_modes(details: DataFrame, cutoff: date) -> DataFrame:
     The model is a decision list. Every value of every context suggests the mode most often seen
     with it, and a row follows its most reliable suggestion, or else the commonest mode.
     """
-
-    def band(column: str, known):
-        steps = F.when(known, F.floor(F.log2(column) * BANDS_PER_DOUBLING))
-        return F.coalesce(steps, F.lit(UNKNOWN_BAND))
-
     clues = {
         "carrier_key": F.lower(F.trim("cleaned_carrier")),
-        "weight_band": band("total_weight", is_usable_weight()),
-        "charge_band": band("charge", F.col("charge") > 0),
+        "weight_band": _band("total_weight", is_usable_weight()),
+        "charge_band": _band("charge", F.col("charge") > 0),
     }
     rows = details.withColumns({**clues, "total_weight": nan_to_null("total_weight")})
     teaches = F.col("mode").isNotNull() & dated_before(cutoff)
@@ -49,7 +44,13 @@ def predict_modes(details: DataFrame, cutoff: date) -> DataFrame:
         suggestions = _suggestions(seen, keys).withColumnRenamed("suggestion", f"vote_{number}")
         rows = attach(rows, suggestions, keys)
     best = F.greatest(*(f"vote_{number}" for number in range(len(CONTEXTS))))
-    return rows.select(*details.columns, F.coalesce(best["mode"], commonest).alias("predicted_mode"))
+    predicted = F.coalesce(best["mode"], commonest)
+    return rows.select(*details.columns, predicted.alias("predicted_mode"))
+
+
+def _band(column: str, known: Column) -> Column:
+    steps = F.when(known, F.floor(F.log2(column) * BANDS_PER_DOUBLING))
+    return F.coalesce(steps, F.lit(UNKNOWN_BAND))
 
 
 def _suggestions(seen: DataFrame, keys: Sequence[str]) -> DataFrame:

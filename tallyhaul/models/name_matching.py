@@ -15,12 +15,18 @@ from tallyhaul.operators.ordering import first_per_key, last_per_key
 from tallyhaul.operators.spelling import near_pairs
 from tallyhaul.workspace import scratch_table
 
+# The kinds of evidence for a match, weakest first.
+EVIDENCE = ("spelling", "wording", "rule")
+
 # A word is optional if it comes and goes in at least this many companies' names.
 MIN_OPTIONAL_WORD_COMPANIES = 2
 
 # Two unlinked names that both have this many shipment rows are taken to be different customers.
 ESTABLISHED_ROWS = 20
 
+# In shorter names, an edit or two makes another name rather than a slip.
+MIN_MISSPELLED_LENGTH = 8
+
 _SPELLING_FEATURES = {
     "edits": "distance",
     "length_gap": "abs(length(core) - length(match_core))",
@@ -49,8 +55,8 @@ def match_names(
     )
     by_core = _busiest(names, "core")
     candidates = (
-        _same(names, _busiest(names, "group_name"), "group_name", "rule", strength=2)
-        .unionByName(_same(names, by_core, "core", "wording", strength=1))
+        _same(names, _busiest(names, "group_name"), "group_name", "rule")
+        .unionByName(_same(names, by_core, "core", "wording"))
         .unionByName(_spelled_alike(names, by_core).where(F.col("probability") > min_probability))
     )
     best = last_per_key(candidates, ["name"], ["strength", "probability"])
@@ -107,14 +113,15 @@ def _busiest(names: DataFrame, key: str) -> DataFrame:
     return scratch_table(leaders.selectExpr(key, "struct(*) AS match"), "leading-names")
 
 
-def _same(names: DataFrame, leaders: DataFrame, key: str, evidence: str, strength: int) -> DataFrame:
-    return _as_matches(attach(names, leaders, [key], "inner"), F.lit(1.0), evidence, strength)
+def _same(names: DataFrame, leaders: DataFrame, key: str, evidence: str) -> DataFrame:
+    return _as_matches(attach(names, leaders, [key], "inner"), F.lit(1.0), evidence)
 
 
 def _spelled_alike(names: DataFrame, leaders: DataFrame) -> DataFrame:
-    near = near_pairs(
-        names.selectExpr("core AS text").dropna().distinct(), leaders.selectExpr("core AS text")
-    )
+    def cores(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("core AS text").where(F.length("text") >= MIN_MISSPELLED_LENGTH)
+
+    near = near_pairs(cores(names).distinct(), cores(leaders))
     pairs = scratch_table(
         near.where("distance > 0")
         .toDF("core", "match_core", "distance")
@@ -125,15 +132,16 @@ def _spelled_alike(names: DataFrame, leaders: DataFrame) -> DataFrame:
     )
     linked = F.expr("(group_name = match.group_name) IS TRUE")
     established = F.least("shipment_rows", "match.shipment_rows") >= ESTABLISHED_ROWS
-    probability = fit_probability(pairs.where(linked | established), list(_SPELLING_FEATURES), linked)
-    return _as_matches(pairs.where(~established), probability, "spelling", strength=0)
+    examples = pairs.where(linked | established)
+    probability = fit_probability(examples, list(_SPELLING_FEATURES), linked)
+    return _as_matches(pairs.where(~established), probability, "spelling")
 
 
-def _as_matches(pairs: DataFrame, probability: Column, evidence: str, strength: int) -> DataFrame:
+def _as_matches(pairs: DataFrame, probability: Column, evidence: str) -> DataFrame:
     return pairs.where("match.standing < standing").select(
         F.col("company").alias("name"),
         F.col("match.company").alias("matched_name"),
         probability.alias("probability"),
         F.lit(evidence).alias("evidence"),
-        F.lit(strength).alias("strength"),
+        F.lit(EVIDENCE.index(evidence)).alias("strength"),
     )

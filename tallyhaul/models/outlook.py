@@ -33,7 +33,7 @@ def volume_forecast(shipments: DataFrame, cutoff: date, horizon: int = 30) -> Da
     `actual_count` and, as `baseline_count`, a plain share of the year before.
     """
     snapshots = _snapshots(shipments, cutoff, horizon)
-    # The variance of a count grows with its level, so this keeps large shippers from ruling the fit.
+    # A count's variance grows with its level. Without weights, large shippers would rule the fit.
     weight = 1 / (1 + horizon * F.greatest(*RATES))
     unchanged = horizon * F.col("rate_28")
     forecast = fit_least_squares(snapshots.where("lag > 0"), RATES, "next_bills", weight, unchanged)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import Period, month_starts, ship_date
-from tallyhaul.operators.joins import attach
 from tallyhaul.workspace import checkpoint
 
 MONTHS = range(12)
@@ -33,14 +32,16 @@ def company_segments(
         .agg(F.count("*").alias("shipment_count"), F.expr(f"array({shares}) AS profile"))
     )
     if profiles.isEmpty():
-        members = profiles.withColumn("segment", F.lit(0))
-    else:
-        points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-        members = KMeans(predictionCol="segment", k=segments, seed=seed).fit(points).transform(points)
+        return profiles.selectExpr("company", "shipment_count", "0 AS segment", "0D AS distance")
 
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
+    members = KMeans(predictionCol="segment", k=segments, seed=seed).fit(points).transform(points)
+
+    # The model's own centers are one step behind its final assignment.
     means = ", ".join(f"avg(profile[{month}])" for month in MONTHS)
-    centers = members.groupBy("segment").agg(F.expr(f"array({means}) AS center"))
+    centers = dict(members.groupBy("segment").agg(F.expr(f"array({means})")).collect())
+    center = F.lit([centers.get(segment) for segment in range(segments)])[F.col("segment")]
     squares = " + ".join(f"pow(profile[{month}] - center[{month}], 2)" for month in MONTHS)
-    return attach(members, centers, ["segment"]).selectExpr(
+    return members.withColumn("center", center).selectExpr(
         "company", "shipment_count", "segment", f"sqrt({squares}) AS distance"
     )

@@ -65,8 +65,10 @@ def alert_history(
 ) -> DataFrame:
     """The rows of `volume_alerts` for each `run_date`, each run seeing only earlier shipments."""
     run_dates = sorted(set(run_dates))
-    periods = [period for day in run_dates for period in all_periods(day, alerts)]
-    days = _paired_days(shipments.where(dated_before(run_dates[-1])), ["company"], periods, alerts)
+    # Only days before every period may share a row, since all runs see all of those.
+    earliest = min(alert.previous(run_dates[0]).start for alert in alerts)
+    known = shipments.where(dated_before(run_dates[-1]))
+    days = _paired_days(known, ["company"], [Period(earliest, run_dates[-1])], alerts)
     seen = (
         days.withColumn("first_day", F.to_date("first_date"))
         .withColumn("run_date", F.explode(F.lit(run_dates)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.workspace import checkpoint
@@ -71,7 +71,7 @@ def with_next_mark(rows: DataFrame, keys: Sequence[str], position: str, marked:
         f"IF({marked}, {position}, NULL) AS _mark",
     )
 
-    def later(partition: Sequence[str], order: str):
+    def later(partition: Sequence[str], order: str) -> Column:
         window = Window.partitionBy(*partition).orderBy(F.desc(order))
         return F.min("_mark").over(window.rangeBetween(Window.unboundedPreceding, -1))
 

@@ -1,6 +1,6 @@
 """Row order without a single sorting task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +42,9 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return _extreme_per_key(rows, keys, order_by, F.max)
 
 
-def _extreme_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick):
+def _extreme_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
     # An aggregate, unlike a ranking window, reduces a hot key inside every input task.
     others = [column for column in rows.columns if column not in (*keys, *order_by)]
     winners = rows.groupBy(*keys).agg(pick(F.struct(*order_by, *others)).alias("_row"))

@@ -103,15 +103,19 @@ def all_periods(run_date: date, alerts: Sequence[Alert]) -> list[Period]:
 
 
 def comparison_windows(as_of: date, alerts: Sequence[Alert] = ALERTS) -> Column:
-    """A generator of one row per alert, with the first and last days of both periods."""
-    day = Run.at(as_of).day
+    """A generator of one row per alert, with the bounds of both periods.
+
+    The bounds are dates, except for a run that starts after midnight, whose time they keep.
+    """
+    run = Run.at(as_of)
+    start = as_of if run.missed_days else run.day
     return literal_rows(
         {
             "alert": alert.label,
-            "recent_start": alert.recent(day).start,
-            "recent_end": alert.recent(day).end,
-            "previous_start": alert.previous(day).start,
-            "previous_end": alert.previous(day).end,
+            "recent_start": alert.recent(start).start,
+            "recent_end": alert.recent(start).end,
+            "previous_start": alert.previous(start).start,
+            "previous_end": alert.previous(start).end,
         }
         for alert in alerts
     )

@@ -12,7 +12,7 @@ from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.joins import attach
@@ -29,13 +29,6 @@ SORTABLE_GROUP_ROWS = 250_000
 # About 1% wide at any magnitude, so the first pass needs no knowledge of the values' range.
 _MAGNITUDE_CELL = ("signum(value)", "floor(least(log2(abs(value)), 1025) * 64)")
 
-# Splits the cell (low, high, size): a small one by value, a large one into equal widths. Its two
-# end values get cells of their own, so every split makes progress, even next to an infinity.
-_SPLIT_CELL = (
-    f"IF(size <= {CELL_SPLITS} OR value = low OR value = high, value, NULL)",
-    f"floor(nanvl(try_divide(DOUBLE(value - low), DOUBLE(high - low)), 0) * {CELL_SPLITS})",
-)
-
 
 class _Cell(NamedTuple):
     low: float
@@ -96,7 +89,7 @@ class Distribution:
             .selectExpr("value", f"CASE {choices} END AS cell")
             .select("value", "cell.*")
         )
-        parts = self._count(inside, ("low", *_SPLIT_CELL))
+        parts = self._count(inside, ("low", *_subcell(CELL_SPLITS)))
         self._cells = sorted({*self._cells}.difference(cells).union(parts))
 
     @staticmethod
@@ -109,8 +102,19 @@ def _interpolate(low: float, high: float, share: float) -> float:
     return low if low == high else low + (high - low) * share
 
 
-def _cell_measures():
-    return map(F.expr, ("min(value) AS low", "max(value) AS high", "count(*) AS size"))
+def _subcell(small_size: int) -> tuple[str, str]:
+    """Keys that split the cell (`low`, `high`, `size`): by value if small, else into equal widths.
+
+    Its two end values get cells of their own, so every split makes progress, even at an infinity.
+    """
+    return (
+        f"IF(size <= {small_size} OR value = low OR value = high, value, NULL)",
+        f"floor(nanvl(try_divide(DOUBLE(value - low), DOUBLE(high - low)), 0) * {CELL_SPLITS})",
+    )
+
+
+def _cell_measures() -> list[Column]:
+    return [F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")]
 
 
 def group_quantiles(
@@ -183,7 +187,7 @@ def _cells_by_splitting(
             attach(values, open_cells, keys, "inner")
             .selectExpr(*keys, "value_count", "value", "inline(cells)")
             .where("value BETWEEN low AND high")
-            .groupBy(*keys, "value_count", "below", *map(F.expr, _SPLIT_CELL))
+            .groupBy(*keys, "value_count", "below", *map(F.expr, _subcell(SORTABLE_GROUP_ROWS)))
             .agg(*_cell_measures())
             .withColumn("below", F.col("below") + running_size - F.col("size"))
             .where(wanted)

@@ -1,6 +1,9 @@
 """Estimates from mergeable sketches, whose size does not grow with the number of rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from typing import SupportsFloat
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import ship_date
@@ -13,7 +16,7 @@ from tallyhaul.workspace import checkpoint
 CHARGE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
 
-def _estimate(column: str, probabilities, rank_error: float):
+def _estimate(column: str, probabilities: Iterable[SupportsFloat], rank_error: float) -> Column:
     # Sketching at half the allowed error leaves room for what merging partial sketches adds.
     return F.percentile_approx(column, list(map(float, probabilities)), round(2 / rank_error))
 
@@ -89,7 +92,9 @@ def heavy_shippers(shipments: DataFrame, share: float = 0.005, error: float = 0.
     times the year's rows. Only sketches are shuffled, however many companies there are.
     """
     threshold = share - error / 2
-    candidates, tracked = int(1 / (share - error)) + 1, round(7 / error)
+    candidates = int(1 / (share - error)) + 1
+    # The sketch is off by at most 3.5 rows in every `tracked`.
+    tracked = round(3.5 / (error / 2))
     return (
         shipments.where(NAMED_AND_DATED)
         .groupBy(F.year(ship_date()).alias("ship_year"))

@@ -45,9 +45,10 @@ def near_pairs(probes: DataFrame, candidates: DataFrame, max_edits: int = 2) ->
     members = reduce(DataFrame.unionByName, settled)
     left = members.where("is_probe").selectExpr("block", "text AS probe")
     right = members.where("NOT is_probe").selectExpr("block", "text AS candidate")
+    distance = F.levenshtein("probe", "candidate", threshold=max_edits)
     return (
         left.join(right, "block")
-        .select("probe", "candidate", F.levenshtein("probe", "candidate", max_edits).alias("distance"))
+        .select("probe", "candidate", distance.alias("distance"))
         .where("distance >= 0")
         .distinct()
     )

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import Period, dated_before
@@ -72,7 +72,7 @@ def change_points(shipments: DataFrame, period: Period, min_days: int = 14) -> D
     running = Window.partitionBy("company").orderBy("day")
     whole = running.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def total_before(day: int):
+    def total_before(day: int) -> Column:
         return F.sum(F.expr(f"IF(day < {day}, bills, 0)")).over(whole)
 
     splits = (

@@ -51,7 +51,9 @@ def alert_run_at_clock_time(
     return volume_alert_results(spark, data_dir, run_date)
 
 
-def _one_alert(spark: SparkSession, data_dir: str, run_date: date, alert: periods.Alert):
+def _one_alert(
+    spark: SparkSession, data_dir: str, run_date: date, alert: periods.Alert
+) -> DataFrame:
     results = alerts.volume_alerts(read_shipments(spark, data_dir), run_date, [alert])
     return present(results.select("company", *TOTALS, *VERDICT))
 
@@ -118,7 +120,9 @@ def export_period_extracts(
     shipments = read_shipments(spark, data_dir)
     statuses = alerts.company_statuses(shipments, run_date)
     folder = output_folder(spark, output_dir)
-    return present(job.write_period_extracts(shipments, statuses, folder, run_date))
+    extracts = job.write_period_extracts(shipments, statuses, folder, run_date)
+    others = extracts.drop(*periods.STATUS_COLUMNS).columns
+    return present(extracts.select(*others, *periods.STATUS_COLUMNS))
 
 
 def period_calendar(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -178,7 +178,8 @@ PAIR_PERIODS = f"""
     WITH daily AS ({DAILY_ACTIVITY}),
     calendar AS (SELECT company, unnest(range(30))::INT AS day_index FROM ({DISTINCT_COMPANIES}))
     SELECT c.*, coalesce(p.shipment_count, 0) AS previous_count,
-           coalesce(r.shipment_count, 0) AS recent_count, previous_count - recent_count AS difference
+           coalesce(r.shipment_count, 0) AS recent_count,
+           previous_count - recent_count AS difference
     FROM (SELECT *, DATE '2022-09-01' + day_index AS previous_date,
                  DATE '2023-09-01' + day_index AS recent_date FROM calendar) c
     LEFT JOIN daily p ON p.company = c.company AND p.ship_date = previous_date

@@ -20,14 +20,14 @@ WEIGHT_OUTLIERS = """
 
 CHARGE_OUTLIERS_BY_COMPANY = """
     WITH lists AS (
-        SELECT company, mode, list(charge::DECIMAL(28, 2) ORDER BY charge) AS sorted,
+        SELECT company, mode, list(charge::DECIMAL(28, 2) ORDER BY charge) AS xs,
                count(*) - 1 AS a, 3 * a AS b
         FROM shipments WHERE company IS NOT NULL AND mode IS NOT NULL AND charge IS NOT NULL
         GROUP BY company, mode),
     quartiles AS (
-        SELECT company, mode, unnest(sorted) AS charge,
-               0.25 * (sorted[a // 4 + 1] * (4 - a % 4) + sorted[(a + 3) // 4 + 1] * (a % 4)) AS low,
-               0.25 * (sorted[b // 4 + 1] * (4 - b % 4) + sorted[(b + 3) // 4 + 1] * (b % 4)) AS high
+        SELECT company, mode, unnest(xs) AS charge,
+               0.25 * (xs[a // 4 + 1] * (4 - a % 4) + xs[(a + 3) // 4 + 1] * (a % 4)) AS low,
+               0.25 * (xs[b // 4 + 1] * (4 - b % 4) + xs[(b + 3) // 4 + 1] * (b % 4)) AS high
         FROM lists)
     SELECT company, mode, count(*) AS charges, low::DOUBLE AS q1, high::DOUBLE AS q3,
            count(*) FILTER (charge < low - 1.5 * (high - low)) AS low_outliers,
@@ -42,12 +42,13 @@ BILL_RECONCILIATION = """
     detailed AS (
         SELECT company, bill_of_lading, count(*) AS n, sum(charge) AS total
         FROM shipment_details GROUP BY ALL)
-    SELECT company, bill_of_lading, coalesce(s.n, 0) AS shipment_rows, coalesce(d.n, 0) AS detail_rows,
-           coalesce(s.total, 0)::DOUBLE AS shipment_charge,
+    SELECT company, bill_of_lading, coalesce(s.n, 0) AS shipment_rows,
+           coalesce(d.n, 0) AS detail_rows, coalesce(s.total, 0)::DOUBLE AS shipment_charge,
            coalesce(d.total, 0)::DOUBLE AS detail_charge,
            CASE WHEN d.n IS NULL THEN 'only_in_shipments' WHEN s.n IS NULL THEN 'only_in_details'
                 WHEN s.n <> d.n THEN 'row_count_differs'
-                WHEN coalesce(s.total, 0) <> coalesce(d.total, 0) THEN 'charge_differs' END AS finding
+                WHEN coalesce(s.total, 0) <> coalesce(d.total, 0) THEN 'charge_differs'
+                END AS finding
     FROM billed s FULL JOIN detailed d USING (company, bill_of_lading)
     WHERE company IN (SELECT company FROM shipment_details) AND bill_of_lading IS NOT NULL
       AND finding IS NOT NULL

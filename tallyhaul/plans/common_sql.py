@@ -5,8 +5,13 @@ in the most direct way (dense calendars, all pairs, recursion), so that they che
 plans rather than repeat them.
 """
 
-SHIPMENT_COLUMNS = "company, bill_of_lading, mode, charge::DOUBLE AS charge, date_generated, week_num"
-STATUS_COLUMNS = "monthly_alert, monthly_yoy_alert, three_monthly_alert, six_monthly_alert, yoy_alert"
+SHIPMENT_COLUMNS = """
+    company, bill_of_lading, mode, charge::DOUBLE AS charge, date_generated, week_num
+"""
+
+STATUS_COLUMNS = """
+    monthly_alert, monthly_yoy_alert, three_monthly_alert, six_monthly_alert, yoy_alert
+"""
 
 ALERT_SPECS = """
     (VALUES ('Monthly YOY Alert', 30, 365, true), ('YOY Alert', 365, 365, true),

@@ -116,7 +116,8 @@ VOLUME_CHANGE_POINTS = f"""
         FROM calendar c
         LEFT JOIN daily d ON d.company = c.company AND ship_date = DATE '2022-10-01' + x::INT),
     splits AS (
-        SELECT company, k, sum(y) OVER (whole ORDER BY k) AS early, sum(y) OVER whole - early AS late
+        SELECT company, k, sum(y) OVER (whole ORDER BY k) AS early,
+               sum(y) OVER whole - early AS late
         FROM series WINDOW whole AS (PARTITION BY company)
         QUALIFY min(y) OVER whole < max(y) OVER whole)
     SELECT company, DATE '2022-10-01' + k AS change_date,
@@ -124,6 +125,6 @@ VOLUME_CHANGE_POINTS = f"""
     FROM splits WHERE k BETWEEN 14 AND 351
     QUALIFY 1 = row_number() OVER (
         PARTITION BY company
-        ORDER BY (early * early * (365 - k) + late * late * k) * 10000000000 // (k * (365 - k)) DESC,
-                 k)
+        ORDER BY (early * early * (365 - k) + late * late * k) * 10000000000
+                 // (k * (365 - k)) DESC, k)
 """

@@ -4,7 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhaul.jobs.loading import LoadedTables, run_load_job, run_record_job, write_sorted_shipments
+from tallyhaul.jobs.loading import (
+    LoadedTables,
+    run_load_job,
+    run_record_job,
+    write_sorted_shipments,
+)
 from tallyhaul.jobs.tier_changes import run_tier_job
 from tallyhaul.jobs.volume_alerts import run_alert_job_on_drop
 from tallyhaul.operators.periods import STATUS_COLUMNS

@@ -29,7 +29,8 @@ def _data_lines(folder: str, **headers: str) -> str:
         for name, cell in cells.items()
     )
     return f"""
-        SELECT *, coalesce(list_has_all(header, {list(headers.values())}), false) AS complete, {texts}
+        SELECT *, coalesce(list_has_all(header, {list(headers.values())}), false) AS complete,
+               {texts}
         FROM ({_LINES}) WHERE folder = '{folder}' AND is_data
     """
 
@@ -61,7 +62,8 @@ _DATE = r"""
 
 JUDGED_SHIPMENT_LINES = f"""
     SELECT *, {_amount("charge_text")} AS charge, {_DATE} AS date_generated,
-           CASE WHEN regexp_full_match(week_text, '[0-9][0-9]?') THEN week_text::INT END AS week_num,
+           CASE WHEN regexp_full_match(week_text, '[0-9][0-9]?') THEN week_text::INT
+                END AS week_num,
            CASE WHEN NOT complete THEN 'missing_column'
                 WHEN NOT is_record THEN 'bad_record'
                 WHEN date_text IS NOT NULL AND date_generated IS NULL THEN 'bad_date'
@@ -74,11 +76,16 @@ _ACCEPTED_SHIPMENTS = f"SELECT * FROM ({JUDGED_SHIPMENT_LINES}) WHERE reason IS
 LOAD_SHIPMENTS = f"SELECT file_name, {SHIPMENT_COLUMNS} FROM ({_ACCEPTED_SHIPMENTS})"
 
 SHIPMENT_QUARANTINE = f"""
-    SELECT file_name, line_no, reason, line_text FROM ({JUDGED_SHIPMENT_LINES}) WHERE reason IS NOT NULL
+    SELECT file_name, line_no, reason, line_text
+    FROM ({JUDGED_SHIPMENT_LINES}) WHERE reason IS NOT NULL
 """
 
 _ACCOUNT_LINES = _data_lines(
-    "accounts", company="Company", months_text="Active Months", margin_text="Margin", branch="Branch"
+    "accounts",
+    company="Company",
+    months_text="Active Months",
+    margin_text="Margin",
+    branch="Branch",
 )
 
 LOAD_ACCOUNT_FOLDER = f"""

@@ -13,7 +13,8 @@ ALERT_HISTORY_BACKFILL = f"""
 ALERT_STATUS_SPELLS = f"""
     WITH islands AS (
         SELECT *, row_number() OVER (PARTITION BY company, alert ORDER BY run_date)
-                  - row_number() OVER (PARTITION BY company, alert, status ORDER BY run_date) AS island
+                  - row_number() OVER (PARTITION BY company, alert, status ORDER BY run_date)
+                  AS island
         FROM ({ALERT_HISTORY_BACKFILL})),
     spells AS (
         SELECT company, alert, status, min(run_date) AS valid_from, count(*) AS runs

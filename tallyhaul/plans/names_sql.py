@@ -19,7 +19,8 @@ RESOLVE_ALIAS_CHAINS = """
 
 COMPANY_NAME_GROUPS = """
     WITH RECURSIVE links(a, b) AS (
-        SELECT DISTINCT unnest([alias, canonical]), unnest([canonical, alias]) FROM company_aliases),
+        SELECT DISTINCT unnest([alias, canonical]), unnest([canonical, alias])
+        FROM company_aliases),
     reached(company, name) AS (
         SELECT a, a FROM links UNION SELECT company, b FROM reached JOIN links ON a = name)
     SELECT company, min(name) AS group_name, count(*) AS group_size FROM reached GROUP BY company

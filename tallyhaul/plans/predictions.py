@@ -32,7 +32,7 @@ def churn_risk(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
 def expected_charge_model(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The last three months' bills with what their weight, mode, carrier and company should cost."""
+    """Recent bills with what they should cost, by their weight, mode, carrier and company."""
     details = read_table(spark, data_dir, "shipment_details")
     return present(charges.expected_charges(details, _detail_cutoff(run_date)))
 

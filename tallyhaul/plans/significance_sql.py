@@ -59,7 +59,8 @@ SIGNED_RANK_VOLUME_TEST = f"""
     tests AS (
         SELECT company, count(d) AS pairs, coalesce(sum(mean_rank) FILTER (d > 0), 0) AS w_plus,
                (w_plus - pairs * (pairs + 1) / 4)
-               / sqrt(pairs * (pairs + 1) * (2 * pairs + 1) / 24 - sum(ties * ties - 1) / 48) AS z_stat
+               / sqrt(pairs * (pairs + 1) * (2 * pairs + 1) / 24 - sum(ties * ties - 1) / 48)
+                   AS z_stat
         FROM (SELECT DISTINCT company FROM differences) LEFT JOIN ranked USING (company)
         GROUP BY company)
     SELECT *, abs(round({_NORMAL_P}, 6)) AS p_value FROM tests

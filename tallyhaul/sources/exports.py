@@ -1,5 +1,7 @@
-"""Validated loading of CSV exports. Every data line is either accepted or rejected with a reason."""
+"""Validated loading of CSV exports. Every data line is accepted, or rejected with a reason."""
 
+import logging
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,8 @@ from tallyhaul.sources.lines import FILE_KEY, LINE_COLUMNS, is_parquet, read_lin
 from tallyhaul.sources.tables import write_table
 from tallyhaul.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 # More distinct column names than this mean that files are arriving without a header line.
 MAX_COLUMN_NAMES = 2000
 
@@ -154,7 +158,11 @@ def read_input(
 
 def write_quarantine(load: Load, output_dir: str) -> DataFrame:
     """Replace the export's quarantine table with the rejected lines, and read it back."""
-    return write_table(load.rejected, f"{output_dir}/quarantine/{load.layout.name}")
+    path = f"{output_dir}/quarantine/{load.layout.name}"
+    quarantine = write_table(load.rejected, path)
+    if log.isEnabledFor(logging.INFO) and (rejected := quarantine.count()):
+        log.info("Rejected %s lines: %d, listed in %s", load.layout.name, rejected, path)
+    return quarantine
 
 
 def _column_names(headers: DataFrame, layout: Layout) -> list[str]:
@@ -165,6 +173,6 @@ def _column_names(headers: DataFrame, layout: Layout) -> list[str]:
     return found
 
 
-def _require(layout: Layout, needed, present) -> None:
+def _require(layout: Layout, needed: Iterable[str], present: Collection[str]) -> None:
     if missing := [name for name in needed if name not in present]:
         raise InputError(f"The {layout.name} input lacks required columns: {', '.join(missing)}.")

@@ -33,25 +33,25 @@ def monthly_alert(shipments: DataFrame, output_dir: str, run_date: date) -> Stre
     The result is each company's latest revision. The state is its 30 daily differences.
     """
     path = f"{output_dir}/monthly_alert_revisions"
-    days = range(MONTHLY.days)
+    days = MONTHLY.days
     billed_on = F.when(F.col("bill_of_lading").isNotNull(), ship_date())
     places = {name: p.day_index(billed_on) for name, p in MONTHLY.periods(run_date).items()}
     squares = " + ".join(
         f"pow(sum(CASE {day} WHEN previous THEN 1 WHEN recent THEN -1 ELSE 0 END), 2)"
-        for day in days
+        for day in range(days)
     )
-    t = paired_t_from_sums(F.lit(len(days)), F.expr("previous_count - recent_count"), F.col("squares"))
+    t = paired_t_from_sums(F.lit(days), F.expr("previous_count - recent_count"), F.col("squares"))
     status = alert_status(F.col("t_stat"), F.col("p_value"), F.lit(NOT_ENOUGH_DATA))
     revisions = (
         shipments.where("company IS NOT NULL")
         .withColumns(places)
         .groupBy("company")
         .agg(
-            *(F.count_if(F.col(p).between(0, days[-1])).alias(f"{p}_count") for p in places),
+            *(F.count_if(F.col(p).between(0, days - 1)).alias(f"{p}_count") for p in places),
             F.expr(squares).alias("squares"),
         )
         .withColumn("t_stat", t)
-        .withColumn("p_value", student_p_value(F.col("t_stat"), F.lit(len(days) - 1)))
+        .withColumn("p_value", student_p_value(F.col("t_stat"), F.lit(days - 1)))
         .select("company", "previous_count", "recent_count", "t_stat", status.alias("status"))
     )
 

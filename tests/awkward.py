@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All names, and the broken CSV lines, are made up for the tests."""
+"""Small tables full of edge cases. The names and broken CSV lines are made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -120,7 +120,11 @@ def awkward_tables() -> dict[str, list]:
         "shipment_details": _details(pick, shipments),
         "accounts": _accounts(pick),
         "rosters": _rosters(pick),
-        "manual_assignments": [(2, "Tavi Orrendal", "Step"), (1, "Desk", "Link 3"), (9, "Desk", "NA")],
+        "manual_assignments": [
+            (2, "Tavi Orrendal", "Step"),
+            (1, "Desk", "Link 3"),
+            (9, "Desk", "NA"),
+        ],
         "company_aliases": _aliases(pick),
         "export_lines": [
             (name, 3 * number - 2, folder, text)
@@ -181,7 +185,7 @@ def _accounts(pick: random.Random) -> list[tuple]:
             pick.choice([*NAMES, None, "No Shipments"]),
             pick.choice([None, NAN, -1.0, 12.0, 12.5, 13.0, 13.0, 24.0, 24.5, 25.0, 26.0]),
             pick.choice([None, NAN, 0.0, 1.0, -9.0, *[pick.gauss(0.16, 0.05)] * 9]),
-            pick.choice([None, date(2023, 3, 12), *(date(2023, month, 1) for month in (1, 2, 6, 9))]),
+            pick.choice([None, date(2023, 3, 12), *(date(2023, m, 1) for m in (1, 2, 6, 9))]),
             pick.choice([None, "", " East"]),
         )
         for _ in range(400)

@@ -87,6 +87,12 @@ def daily_shipments(company: str, start: str, counts: Iterable[int], **others) -
     ]
 
 
+def series_frame(spark: SparkSession, start: str, series: Mapping[str, Iterable[int]]) -> DataFrame:
+    """The shipments of several companies, given as daily counts from one day on."""
+    rows = [row for name, counts in series.items() for row in daily_shipments(name, start, counts)]
+    return frame(spark, "shipments", rows)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as sorted tuples."""
     picked = rows.select(*columns) if columns else rows

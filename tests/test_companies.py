@@ -1,6 +1,7 @@
 """Summaries, ranks, weekly counts and trends."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -8,7 +9,7 @@ from tallyhaul.functions.dates import Period
 from tallyhaul.operators.activity import daily_activity, latest_weeks, weekly_counts
 from tallyhaul.operators.companies import company_summary, with_volume_rank
 from tallyhaul.operators.trends import change_points, trend_lines
-from tests.support import daily_shipments, frame, keyed, shipment, tuples
+from tests.support import daily_shipments, frame, keyed, series_frame, shipment, tuples
 
 
 @pytest.mark.parametrize(
@@ -37,13 +38,11 @@ def test_summary_skips_nulls_and_settles_ties(spark):
         shipment("blank", None, bill=None),
         shipment(None, "2023-01-01"),
     ]
-    summary = company_summary(frame(spark, "shipments", rows)).selectExpr(
-        "company", "shipment_count", "DOUBLE(total_charge)", "last_date", "first_mode", "last_week_num"
-    )
+    summary = company_summary(frame(spark, "shipments", rows)).drop("first_date")
     assert tuples(summary) == [
         ("blank", 0, 0, None, None, None),
         ("skips", 2, 0, datetime(2023, 1, 3), "Rail", -2),
-        ("ties", 2, 0.3, datetime(2023, 1, 1), "Air", 52),
+        ("ties", 2, Decimal("0.3"), datetime(2023, 1, 1), "Air", 52),
         ("undated", 2, 0, datetime(1950, 1, 1), "Rail", 2),
     ]
 
@@ -81,9 +80,8 @@ def test_change_points(spark):
         "early": [9] + [0] * 39,
         "constant": [2] * 40,
     }
-    rows = [row for name, days in series.items() for row in daily_shipments(name, "2023-01-01", days)]
     period = Period(date(2023, 1, 1), date(2023, 2, 9))
-    found = keyed(change_points(frame(spark, "shipments", rows), period))
+    found = keyed(change_points(series_frame(spark, "2023-01-01", series), period))
     assert {name: tuple(row)[1:] for name, row in found.items()} == {
         "step": (date(2023, 1, 26), 1, 4),
         "symmetric": (date(2023, 1, 16), 0, 0.4),

@@ -103,9 +103,9 @@ def test_an_input_without_csv_files_is_an_error(spark, tmp_path, awkward_dir):
 
 
 def test_plain_scan_infers_types_or_picks_columns_by_name(spark, tmp_path):
-    path = write_files(tmp_path, {"a.csv": 'Bill No,Note,Charge\n007,"say ""hi""\nnow",1.5\n'})
-    assert tuples(scan_csv(spark, path)) == [(7, 'say "hi"\nnow', 1.5)]
-    assert tuples(scan_csv(spark, path, "Charge DOUBLE, `Bill No` STRING")) == [(1.5, "007")]
+    path = write_files(tmp_path, {"a.csv": 'Bill No.,Note,Charge\n007,"say ""hi""\nnow",N/A\n'})
+    assert tuples(scan_csv(spark, path)) == [(7, 'say "hi"\nnow', "N/A")]
+    assert tuples(scan_csv(spark, path, "Charge DOUBLE, `Bill No.` STRING")) == [(None, "007")]
     with pytest.raises(InputError, match="Mode"):
         scan_csv(spark, path, "Mode STRING")
 
@@ -113,6 +113,7 @@ def test_plain_scan_infers_types_or_picks_columns_by_name(spark, tmp_path):
 def test_a_report_is_ordered_standard_csv_and_reads_back_unchanged(as_if_large, tmp_path):
     names = [*NAMES, "", '"', '\\"', "\r", "\t"]
     rows = frame(as_if_large, "company STRING, n INT", [(name, None) for name in names])
-    written = write_csv_report(rows, str(tmp_path / "report"), {"company": "Company"}, ["company"])
+    path = str(tmp_path / "report")
+    written = write_csv_report(rows, path, {"company": "Company"}, order_by=["company"])
     assert_same_rows(written, rows)
     assert read_report(tmp_path / "report") == (["Company", "n"], [[n, ""] for n in sorted(names)])

@@ -49,7 +49,8 @@ def test_volume_rank(spark, data_dir):
 
 def test_charge_quantiles(spark, data_dir):
     groups = exact(
-        """SELECT mode, date_trunc('month', date_generated)::DATE, list(charge::DOUBLE) FROM shipments
+        """SELECT mode, date_trunc('month', date_generated)::DATE, list(charge::DOUBLE)
+           FROM shipments
            WHERE mode IS NOT NULL AND charge IS NOT NULL AND date_generated IS NOT NULL
            GROUP BY ALL ORDER BY 1, 2""",
         data_dir,

@@ -83,7 +83,9 @@ def test_alert_job_from_csv_files(tmp_path):
 def test_tier_job_passes_extra_columns_through(tmp_path, caplog):
     files = {
         "in/a.csv": "Company,Active Months,Margin\n" + "".join(f"Old,3,{n}\n" for n in range(1, 7)),
-        "in/b.csv": "Margin,Cost Center,Active Months,Company\n-100,K1,13,Low\n7,,25,Fair\n100,,26,X",
+        "in/b.csv": (
+            "Margin,Cost Center,Active Months,Company\n-100,K1,13,Low\n7,,25,Fair\n100,,26,High"
+        ),
     }
     write_files(tmp_path, files)
     for _ in range(2):
@@ -97,7 +99,8 @@ def test_tier_job_passes_extra_columns_through(tmp_path, caplog):
         ["Fair", "25.0", "7.0", "", "", "Tier 3", "New Tier 3 Status", ""],
         ["Low", "13.0", "-100.0", "", "K1", "Tier 2", "New Tier 2 Status", "-100.0"],
     ]
-    assert read_report(tmp_path / "outlier_summary")[1] == [["-4.0", "12.0", "2", "100.0", "-100.0"]]
+    _, summary = read_report(tmp_path / "outlier_summary")
+    assert summary == [["-4.0", "12.0", "2", "100.0", "-100.0"]]
     assert "'outlier_count': 2" in caplog.text
 
 
@@ -124,7 +127,8 @@ def test_a_missing_column_stops_a_job_before_any_report(tmp_path, awkward_dir, c
 def test_queries_can_be_listed_and_run(tmp_path, awkward_dir, capsys):
     assert run("list") == 0
     assert "company_alert_report" in capsys.readouterr().out
-    run("query", "date_intervals_report", awkward_dir, "--run-date", "2023-02-01", "--output", tmp_path)
+    options = ("--run-date", "2023-02-01", "--output", tmp_path)
+    assert run("query", "date_intervals_report", awkward_dir, *options) == 0
     intervals = pq.read_table(tmp_path / "results/date_intervals_report")
     assert set(intervals["recent_end"].to_pylist()) == {date(2023, 1, 31)}
 
@@ -149,7 +153,8 @@ def test_rerunning_a_date_replaces_only_that_date(spark, awkward_dir, tmp_path):
     backfill_history(shipments, str(tmp_path), [july, august, RUN_DATE])
     july_files = data_files(tmp_path / f"alert_history/run_date={july}")
 
-    history = backfill_history(shipments.where("company = 'Gone'"), str(tmp_path), [august, RUN_DATE])
+    corrected = shipments.where("company = 'Gone'")
+    history = backfill_history(corrected, str(tmp_path), [august, RUN_DATE])
     assert july_files and july_files == data_files(tmp_path / f"alert_history/run_date={july}")
     rerun = history.where(history.run_date > july)
     assert tuples(rerun, "run_date", "company") == [(RUN_DATE, "Gone")] * 5

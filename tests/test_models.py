@@ -18,7 +18,7 @@ from tallyhaul.models.segments import company_segments
 from tallyhaul.operators.alerts import volume_alerts
 from tallyhaul.operators.periods import MONTHLY
 from tallyhaul.sources.tables import read_table
-from tests.support import daily_shipments, frame, keyed, run_sql, tuples
+from tests.support import frame, keyed, run_sql, series_frame, tuples
 
 JULY, SEPTEMBER, OCTOBER = date(2023, 7, 1), date(2023, 9, 1), date(2023, 10, 1)
 
@@ -63,7 +63,8 @@ def test_expected_charges_beat_the_mean_of_the_mode(details):
     past = table(details.where(dated_before(JULY) & F.expr("charge > 0"))).fillna({"mode": ""})
     past_logs, logs = np.log(past.charge.astype(float)), np.log(found.charge.astype(float))
     baseline = found["mode"].map(past_logs.groupby(past["mode"]).mean()).fillna(past_logs.mean())
-    assert (np.log(found.expected_charge) - logs).abs().mean() <= 0.7 * (baseline - logs).abs().mean()
+    error = (np.log(found.expected_charge) - logs).abs().mean()
+    assert error <= 0.7 * (baseline - logs).abs().mean()
 
     hidden = details.withColumn("charge", F.when(dated_before(JULY), F.col("charge")).otherwise(1))
     blind = table(expected_charges(hidden.where(details.charge > 0), JULY))
@@ -125,12 +126,8 @@ def test_a_usual_season_raises_no_alert_but_a_missing_one_does(spark):
     }
     is_open = np.array([day.weekday() < 5 and (day.month, day.day) != (9, 14) for day in days])
     draw = np.random.default_rng(4).poisson
-    rows = [
-        row
-        for name, level in levels.items()
-        for row in daily_shipments(name, str(days[0]), draw(is_open * list(map(level, days))))
-    ]
-    shipments = frame(spark, "shipments", rows)
+    series = {name: draw(is_open * list(map(level, days))) for name, level in levels.items()}
+    shipments = series_frame(spark, str(days[0]), series)
 
     adjusted = keyed(seasonally_adjusted_alert(shipments, OCTOBER))
     plain = keyed(volume_alerts(shipments, OCTOBER, [MONTHLY]))

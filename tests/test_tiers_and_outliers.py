@@ -110,7 +110,8 @@ def test_values_crowded_into_one_cell_are_still_exact(spark, hard_columns):
 def test_large_and_small_groups_have_exact_quantiles(spark, hard_columns, monkeypatch):
     monkeypatch.setattr(quantiles, "SORTABLE_GROUP_ROWS", 100)
     pairs = [(name, value) for name, values in hard_columns.items() for value in values]
-    rows = frame(spark, "key STRING, x DOUBLE", [*pairs, (None, 1.0), ("tied", NAN), ("tied", None)])
+    ignored = [(None, 1.0), ("tied", NAN), ("tied", None)]
+    rows = frame(spark, "key STRING, x DOUBLE", pairs + ignored)
     names = {f"q{place}": share for place, share in enumerate(SHARES)}
     found = keyed(group_quantiles(rows, ["key"], "x", names), "key")
     assert found.keys() == hard_columns.keys()
