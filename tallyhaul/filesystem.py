@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on any file system that Spark can read."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match the glob `pattern`."""
+    system, location = _open(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it is there already."""
     system, location = _open(spark, path)
@@ -40,6 +47,23 @@ def write_marker(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    system, location = _open(spark, path)
+    draft = location.suffix(".draft")
+    with closing(system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not system.rename(draft, location):
+        raise OSError(f"Could not create {path}.")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _open(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder in `parent` that is removed when the application ends."""
     path = f"{parent}/{prefix}-{uuid.uuid4().hex}"

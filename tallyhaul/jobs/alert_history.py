@@ -10,8 +10,7 @@ from tallyhaul import filesystem
 from tallyhaul.operators.alerts import TOTALS, VERDICT, alert_history, volume_alerts
 from tallyhaul.operators.periods import ALERTS, Alert, Run
 from tallyhaul.operators.revisions import OUTCOME
-from tallyhaul.sources.stored import replace_partitions
-from tallyhaul.sources.tables import write_table
+from tallyhaul.sources.tables import replace_partitions, write_table
 from tallyhaul.workspace import checkpoint
 
 FINISHED_MARKER = "_FINISHED"

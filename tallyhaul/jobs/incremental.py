@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul import filesystem
 from tallyhaul.operators.activity import daily_activity
 from tallyhaul.operators.bills import BILL_KEY
 from tallyhaul.sources.stored import StoredTable, by_hash, by_month
@@ -14,7 +13,7 @@ class DailyTotals:
     """Bills and charges per company and day, kept in `<output_dir>/daily_activity`."""
 
     SCHEMA = """company STRING, ship_date DATE, shipment_count LONG, total_charge DECIMAL(28, 2),
-                loads ARRAY<INT>"""
+                last_load INT"""
 
     def __init__(self, output_dir: str):
         self._table = StoredTable(
@@ -23,15 +22,11 @@ class DailyTotals:
 
     def merge(self, shipments: DataFrame, load: int) -> None:
         """Add a numbered load, late rows included. A load that was applied before is ignored."""
-        applied = f"{self._table.path}/_applied/{load}"
-        if not filesystem.exists(shipments.sparkSession, applied):
-            self._table.add(daily_activity(shipments), load)
-            filesystem.write_marker(shipments.sparkSession, applied)
+        self._table.add(daily_activity(shipments), load)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current totals, each with the highest load that contributed to it."""
-        stored = self._table.read(spark, self.SCHEMA)
-        return stored.withColumn("last_load", F.array_max("loads")).drop("loads")
+        return self._table.read(spark, self.SCHEMA)
 
 
 class CurrentBills:
@@ -52,7 +47,7 @@ class CurrentBills:
         rows = shipments.select(*SHIPMENT_COLUMNS, "loaded_at")
         identified = F.expr("company IS NOT NULL AND bill_of_lading IS NOT NULL")
         write_table(rows.where(~identified), f"{self._set_aside}/load={load}")
-        self._table.upsert(rows.where(identified), self.NEWEST_BY)
+        self._table.upsert(rows.where(identified), load, self.NEWEST_BY)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per bill."""

@@ -1,19 +1,22 @@
 """Partitioned Parquet tables that are kept current load by load, by one writer at a time.
 
-A load rewrites only the partitions that it touches, through Spark's dynamic partition overwrite.
-Both kinds of merge are idempotent row by row, so an interrupted load is simply applied again.
+A load rewrites only the partitions that it touches. Each partition has two slots, and the load
+writes to the one that is not in use. A small commit file, written last, then names the current
+slots. A load that is stopped at any point has therefore changed nothing and can be run again.
 """
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhaul import filesystem
 from tallyhaul.operators.joins import fits_broadcast
 from tallyhaul.operators.ordering import last_per_key
+from tallyhaul.sources.tables import replace_partitions
 from tallyhaul.workspace import checkpoint
 
 
@@ -32,15 +35,9 @@ def by_hash(columns: Sequence[str], buckets: int = 16) -> str:
     return f"pmod(hash({', '.join(columns)}), {buckets})"
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace those partitions of the table at `path` that occur in `rows`."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(column)
-    writer.parquet(path, mode="overwrite")
-
-
 @dataclass(frozen=True)
 class StoredTable:
-    """A table with one row per key.
+    """A table with one row per key. Loads are numbered, and each number is applied only once.
 
     Attributes:
         path: The table's folder.
@@ -53,65 +50,78 @@ class StoredTable:
     partition: str
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
-        """The stored rows, with the columns of `schema`. A new table is empty."""
-        filesystem.make_folder(spark, self.path)
-        return spark.read.schema(schema).parquet(self.path).drop("part")
+        """The rows as of the last commit, with the columns of `schema`. A new table is empty."""
+        return self._read(spark, schema, _slots(spark, self._commits(spark)))
 
-    def upsert(self, rows: DataFrame, newest_by: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, load: int, newest_by: Sequence[str]) -> None:
         """Keep, for each key, the greatest by `newest_by` among the stored row and `rows`."""
+        self._merge(rows, load, lambda versions: last_per_key(versions, self.keys, newest_by))
+
+    def add(self, rows: DataFrame, load: int) -> None:
+        """Add the measures of `rows` to the stored ones, and note each key's `last_load`."""
+        rows = rows.withColumn("last_load", F.lit(load))
+        totals = [
+            F.sum(field.name).cast(field.dataType).alias(field.name)
+            for field in rows.drop(*self.keys, "last_load").schema
+        ]
+        latest = F.max("last_load").alias("last_load")
+        self._merge(rows, load, lambda parts: parts.groupBy(*self.keys).agg(*totals, latest))
+
+    def _merge(self, rows: DataFrame, load: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Commit a load. `reduce` turns any number of stored and new rows into one row per key."""
+        spark = rows.sparkSession
+        commits, suffix = self._commits(spark), f"-load-{load}.json"
+        if any(commit.endswith(suffix) for commit in commits):
+            return
+        slots = _slots(spark, commits)
+        if slots:
+            slots |= self._write_changes(checkpoint(reduce(rows)), slots, reduce)
+        else:
+            slots = self._write_first(reduce(rows))
+        commit = f"{self.path}/commits/{len(commits):010}{suffix}"
+        filesystem.write_text(spark, commit, json.dumps(slots))
+
+    def _write_first(self, rows: DataFrame) -> dict[int, int]:
+        placed = self._with_part(rows).hint("rebalance", "part").withColumn("slot", F.lit(0))
+        writer = placed.write.option("partitionOverwriteMode", "static").partitionBy("part", "slot")
+        writer.parquet(f"{self.path}/data", mode="overwrite")
+        folders = filesystem.matches(rows.sparkSession, f"{self.path}/data/part=*")
+        return {int(folder.rpartition("=")[2]): 0 for folder in folders}
+
+    def _write_changes(
+        self, rows: DataFrame, slots: Mapping[int, int], reduce: Callable[[DataFrame], DataFrame]
+    ) -> dict[int, int]:
+        touched = [part for (part,) in rows.selectExpr(self.partition).distinct().collect()]
+        in_use = {part: slots[part] for part in touched if part in slots}
+        stored = self._read(rows.sparkSession, rows.schema, in_use)
+
+        keys, unchanged = rows.select(*self.keys), stored.limit(0)
+        if fits_broadcast(keys):
+            # Stored rows that the load does not mention are copied without being shuffled.
+            unchanged = stored.join(F.broadcast(keys), keys.columns, "left_anti")
+            stored = stored.join(F.broadcast(keys), keys.columns, "left_semi")
+        changed = self._with_part(reduce(stored.unionByName(rows))).hint("rebalance", "part")
 
-        def newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return last_per_key(stored.unionByName(arrived), self.keys, newest_by)
-
-        self._merge(last_per_key(rows, self.keys, newest_by), newest)
-
-    def add(self, totals: DataFrame, load: int) -> None:
-        """Add one load's `totals`, which have one row per key, to the stored ones.
-
-        Each row lists the `loads` that it contains, so loads may repeat or come in any order.
-        """
-        measures = [column for column in totals.columns if column not in self.keys]
-
-        def merged(column: str, combined: str) -> str:
-            return f"""
-                CASE WHEN old.loads IS NULL THEN new.{column}
-                     WHEN new.loads IS NULL OR array_contains(old.loads, {load}) THEN old.{column}
-                     ELSE {combined} END AS {column}"""
+        to_second = [part for part, slot in in_use.items() if slot == 0]
+        placed = changed.unionByName(self._with_part(unchanged))
+        placed = placed.withColumn("slot", F.col("part").isin(to_second).cast("int"))
+        replace_partitions(placed, f"{self.path}/data", "part", "slot")
+        return {part: int(part in to_second) for part in touched}
 
-        def summed(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return (
-                stored.alias("old")
-                .join(arrived.alias("new"), list(self.keys), "full")
-                .selectExpr(
-                    *self.keys,
-                    *(merged(name, f"old.{name} + new.{name}") for name in measures),
-                    merged("loads", "old.loads || new.loads"),
-                )
-                .to(stored.schema)
-            )
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("part", F.expr(self.partition))
 
-        self._merge(totals.withColumn("loads", F.array(F.lit(load))), summed)
+    def _commits(self, spark: SparkSession) -> list[str]:
+        return filesystem.matches(spark, f"{self.path}/commits/*.json")
 
-    def _merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Store `combine(stored, rows)` in the partitions that `rows`, one per key, belong to."""
-        spark = rows.sparkSession
-        if not filesystem.any_match(spark, f"{self.path}/part=*"):
-            replace_partitions(self._partitioned(rows), self.path, "part")
-            return
+    def _read(
+        self, spark: SparkSession, schema: StructType | str, slots: Mapping[int, int]
+    ) -> DataFrame:
+        folders = [f"{self.path}/data/part={part}/slot={slot}" for part, slot in slots.items()]
+        return spark.read.schema(schema).parquet(*folders)
 
-        arrived = checkpoint(rows)
-        touched = [part for (part,) in arrived.selectExpr(self.partition).distinct().collect()]
-        schema = StructType([*arrived.schema, StructField("part", IntegerType())])
-        stored = spark.read.schema(schema).parquet(self.path).where(F.col("part").isin(touched))
-        keys = arrived.select(*self.keys)
-        if fits_broadcast(keys):
-            # Stored rows that the load does not mention are copied without being shuffled.
-            mentioned = stored.join(F.broadcast(keys), keys.columns, "left_semi").drop("part")
-            others = stored.join(F.broadcast(keys), keys.columns, "left_anti")
-            current = self._partitioned(combine(mentioned, arrived)).unionByName(others)
-        else:
-            current = self._partitioned(combine(stored.drop("part"), arrived))
-        replace_partitions(current, self.path, "part")
 
-    def _partitioned(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("part", F.expr(self.partition)).hint("rebalance", "part")
+def _slots(spark: SparkSession, commits: Sequence[str]) -> dict[int, int]:
+    """The slot in use for each partition, according to the latest commit."""
+    latest = json.loads(filesystem.read_text(spark, max(commits))) if commits else {}
+    return {int(part): slot for part, slot in latest.items()}

@@ -35,3 +35,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as the Parquet table at `path`, replacing it, and read the table back."""
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace those partitions of the Parquet table at `path` that occur in `rows`."""
+    writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
+    writer.parquet(path, mode="overwrite")

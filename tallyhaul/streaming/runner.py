@@ -80,7 +80,7 @@ def upserting(aggregates: DataFrame, output_dir: str, table: StoredTable) -> Str
     """A job that keeps the current value of each group of a streaming aggregate in `table`."""
 
     def store(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed.withColumn("batch", F.lit(batch).cast("long")), ["batch"])
+        table.upsert(changed.withColumn("batch", F.lit(batch).cast("long")), batch, ["batch"])
 
     def result() -> DataFrame:
         return table.read(aggregates.sparkSession, aggregates.schema)

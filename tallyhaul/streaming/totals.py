@@ -46,13 +46,12 @@ def rep_weekly_volume(shipments: DataFrame, reps: DataFrame, output_dir: str) ->
     def store(rows: DataFrame, batch: int) -> None:
         week_start = F.trunc(ship_date(), "week").alias("week_start")
         weeks = rows.groupBy("company", week_start).agg(*volume_measures())
-        totals = [F.sum(name).alias(name) for name in ("shipment_count", "total_charge")]
-        table.add(assign_sales_rep(weeks, reps).groupBy(*keys).agg(*totals), batch)
+        table.add(assign_sales_rep(weeks, reps).drop("company"), batch)
 
     def result() -> DataFrame:
         return table.read(
             shipments.sparkSession,
-            "sales_rep STRING, week_start DATE, shipment_count LONG, total_charge DECIMAL(38, 2)",
+            "sales_rep STRING, week_start DATE, shipment_count LONG, total_charge DECIMAL(28, 2)",
         )
 
     dated = shipments.where("date_generated IS NOT NULL")

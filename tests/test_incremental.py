@@ -3,10 +3,12 @@
 from dataclasses import replace
 from datetime import date
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhaul import filesystem
 from tallyhaul.functions.labels import MORE, UNCHANGED
 from tallyhaul.jobs.incremental import CurrentBills, DailyTotals
 from tallyhaul.sources.stored import StoredTable, by_hash
@@ -37,9 +39,9 @@ def feed(spark, shipments, tmp_path):
 def test_a_late_row_rewrites_only_its_own_month(spark, shipments, tmp_path):
     table = DailyTotals(str(tmp_path))
     table.merge(shipments(*(shipment("A", f"2023-0{m}-0{d}") for m, d in ["11", "21", "22"])), 1)
-    january = set(tmp_path.glob("daily_activity/part=202301/*"))
+    january = set(tmp_path.glob("daily_activity/data/part=202301/*/*"))
     table.merge(shipments(shipment("A", "2023-02-01 10:00", charge=5)), 2)
-    assert january and january == set(tmp_path.glob("daily_activity/part=202301/*"))
+    assert january and january == set(tmp_path.glob("daily_activity/data/part=202301/*/*"))
     assert tuples(table.read(spark)) == [
         ("A", date(2023, 1, 1), 1, 0, 1),
         ("A", date(2023, 2, 1), 2, 5, 2),
@@ -57,6 +59,19 @@ def test_loads_may_repeat_and_come_in_any_order(request, session, tmp_path):
     assert tuples(table.read(spark, schema)) == [("a", 11), ("b", 1)]
 
 
+def test_a_load_stopped_just_before_its_commit_changes_nothing(spark, tmp_path, monkeypatch):
+    schema = "key STRING, total LONG"
+    table = StoredTable(str(tmp_path / "table"), ("key",), by_hash(["key"]))
+    for number in (1, 2, 3):
+        load, before = frame(spark, schema, [("a", 1)]), tuples(table.read(spark, schema))
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(filesystem, "write_text", Mock(side_effect=OSError))
+            table.add(load, number)
+        assert tuples(table.read(spark, schema)) == before
+        table.add(load, number)
+        assert tuples(table.read(spark, schema)) == [("a", number)]
+
+
 def test_an_older_version_never_replaces_a_bill(spark, shipments, tmp_path):
     bills = CurrentBills(str(tmp_path))
     bills.upsert(shipments(shipment("A", None, "1", loaded_at="2023-02-01")), 2)
