@@ -32,8 +32,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name:30} {inspect.getdoc(query)}")
         return 0
+    spark = build_session(arguments.master)
+    spark.sparkContext.setLogLevel(arguments.spark_log_level)
     try:
-        arguments.run(build_session(arguments.master), arguments)
+        arguments.run(spark, arguments)
     except InputError as error:
         print(f"tallyhaul: {error}", file=sys.stderr)
         return 1
@@ -86,6 +88,7 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhaul", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--spark-log-level", default="ERROR", choices=("ERROR", "WARN", "INFO"))
     commands = parser.add_subparsers(dest="command", required=True)
 
     def job(name: str, run, summary: str) -> ArgumentParser:

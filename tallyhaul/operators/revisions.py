@@ -35,6 +35,22 @@ def status_spells(history: DataFrame) -> DataFrame:
     )
 
 
+def status_transitions(history: DataFrame) -> DataFrame:
+    """Per alert, how often each status was followed by each `next_status` in the following run.
+
+    The `share` of drops that are gone a run later tells how urgently an alert should be taken.
+    """
+    runs = Window.partitionBy("company", "alert").orderBy("run_date")
+    from_status = F.sum("transitions").over(Window.partitionBy("alert", "status"))
+    return (
+        history.withColumn("next_status", F.lead("status").over(runs))
+        .where("next_status IS NOT NULL")
+        .groupBy("alert", "status", "next_status")
+        .agg(F.count("*").alias("transitions"))
+        .withColumn("share", F.col("transitions") / from_status)
+    )
+
+
 def late_row_restatement(shipments: DataFrame, run_date: date) -> DataFrame:
     """The results that differ between the rows loaded before `run_date` and all rows."""
 

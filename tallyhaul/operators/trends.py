@@ -1,4 +1,4 @@
-"""Long-run movements in each company's daily counts, computed from its shipping days alone."""
+"""How each company's business has moved: its trend, its turning point, and the causes."""
 
 from datetime import date, timedelta
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.dates import Period, dated_before
 from tallyhaul.functions.literals import literal_rows
 from tallyhaul.operators.activity import daily_activity
+from tallyhaul.operators.periods import Alert, in_any
 
 
 def trend_lines(shipments: DataFrame, run_date: date) -> DataFrame:
@@ -111,3 +112,44 @@ def change_points(shipments: DataFrame, period: Period, min_days: int = 14) -> D
             f"(best.total - best.before) / ({days} - best.split) AS mean_after",
         )
     )
+
+
+def charge_bridge(shipments: DataFrame, alert: Alert, run_date: date) -> DataFrame:
+    """Split each company's change in charges between the alert's periods into three causes.
+
+    `volume_effect` is more or fewer priced rows at the former average charge, `mix_effect` a shift
+    between cheap and dear modes, and `price_effect` a change of the average charge within modes.
+    They add up to recent minus previous. A new company is all volume, and a new mode is mix.
+    """
+    previous, recent = alert.previous(run_date), alert.recent(run_date)
+    per_mode = (
+        "count_if(NOT is_recent) AS rows_before",
+        "count_if(is_recent) AS rows_now",
+        "sum(IF(is_recent, 0, charge)) AS charge_before",
+        "sum(IF(is_recent, charge, 0)) AS charge_now",
+    )
+    per_company = (
+        "sum(charge_before) AS previous_charge",
+        "sum(charge_now) AS recent_charge",
+        """coalesce(round(try_divide(sum(charge_before) * sum(rows_now), sum(rows_before)), 2),
+                    sum(charge_now)) AS at_former_average""",
+        """sum(coalesce(round(try_divide(charge_before * rows_now, rows_before), 2), charge_now))
+           AS at_former_prices""",
+    )
+    return (
+        shipments.where(in_any([previous, recent]))
+        .dropna(subset=["company", "charge"])
+        .withColumn("is_recent", recent.holds())
+        .groupBy("company", "mode")
+        .agg(*map(F.expr, per_mode))
+        .groupBy("company")
+        .agg(*map(F.expr, per_company))
+        .selectExpr(
+            "company",
+            "previous_charge",
+            "recent_charge",
+            "at_former_average - previous_charge AS volume_effect",
+            "at_former_prices - at_former_average AS mix_effect",
+            "recent_charge - at_former_prices AS price_effect",
+        )
+    )

@@ -1,12 +1,14 @@
 """Checks on bills, charges and the quality of the exports."""
 
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhaul.operators import bills, outliers
+from tallyhaul.operators import bills, outliers, trends
+from tallyhaul.operators.periods import THREE_MONTHLY
 from tallyhaul.operators.quantiles import group_quantiles
-from tallyhaul.plans.common import present, read_shipments
+from tallyhaul.plans.common import RUN_DATE, present, read_shipments
 from tallyhaul.sources.tables import read_table
 
 
@@ -32,6 +34,11 @@ def charge_outliers_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(counts.withColumnRenamed("value_count", "charges"))
 
 
+def charge_bridge(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each company's 90-day change in charges, explained by volume, mode mix and price."""
+    return present(trends.charge_bridge(read_shipments(spark, data_dir), THREE_MONTHLY, run_date))
+
+
 def bill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bills that the main export and the detail exports count or charge differently."""
     details = read_table(spark, data_dir, "shipment_details")

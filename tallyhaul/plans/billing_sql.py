@@ -35,6 +35,30 @@ CHARGE_OUTLIERS_BY_COMPANY = """
     FROM quartiles GROUP BY company, mode, low, high
 """
 
+# Works in whole cents, because DuckDB divides decimals as doubles.
+CHARGE_BRIDGE = """
+    WITH priced AS (
+        SELECT company, mode, (charge::DECIMAL(28, 2) * 100)::HUGEINT AS cents,
+               date_generated >= DATE '2023-07-03' AS is_recent
+        FROM shipments
+        WHERE company IS NOT NULL AND charge IS NOT NULL
+          AND date_generated::DATE BETWEEN DATE '2023-04-04' AND DATE '2023-09-30'),
+    levels AS (
+        SELECT company, grouping(mode) = 1 AS whole,
+               coalesce(sum(cents) FILTER (NOT is_recent), 0) AS c0,
+               coalesce(sum(cents) FILTER (is_recent), 0) AS c1,
+               count(*) FILTER (NOT is_recent) AS n0, count(*) FILTER (is_recent) AS n1,
+               CASE WHEN n0 = 0 THEN c1 ELSE sign(c0) * ((2 * abs(c0) * n1 + n0) // (2 * n0))
+                    END AS repriced
+        FROM priced GROUP BY company, ROLLUP (mode))
+    SELECT company, sum(c0) FILTER (whole) / 100 AS previous_charge,
+           sum(c1) FILTER (whole) / 100 AS recent_charge,
+           sum(repriced - c0) FILTER (whole) / 100 AS volume_effect,
+           sum(CASE WHEN whole THEN -repriced ELSE repriced END) / 100 AS mix_effect,
+           sum(c1 - repriced) FILTER (NOT whole) / 100 AS price_effect
+    FROM levels GROUP BY company
+"""
+
 BILL_RECONCILIATION = """
     WITH billed AS (
         SELECT company, bill_of_lading, count(*) AS n, sum(charge) AS total

@@ -77,6 +77,11 @@ def export_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return present(audits.control_totals(read_table(spark, data_dir, LANDING_TABLE)))
 
 
+def export_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The range of days that each shipment file covers, and its unreadable dates."""
+    return audits.date_coverage(read_table(spark, data_dir, LANDING_TABLE))
+
+
 def alert_run_from_csv_exports(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:

@@ -150,6 +150,13 @@ EXPORT_CONTROL_TOTALS = f"""
     WHERE folder = 'shipments' AND is_header GROUP BY file_name
 """
 
+EXPORT_DATE_COVERAGE = f"""
+    SELECT file_name, min(date_generated)::DATE AS first_date,
+           max(date_generated)::DATE AS last_date, count(DISTINCT date_generated::DATE) AS days,
+           count(*) - count(date_generated) AS unreadable_dates
+    FROM ({JUDGED_SHIPMENT_LINES}) WHERE is_record AND date_text IS NOT NULL GROUP BY file_name
+"""
+
 ALERT_RUN_FROM_CSV_EXPORTS = f"""
     SELECT company, shipment_count, total_charge, {STATUS_COLUMNS}, volume_rank, sales_rep
     FROM ({over(COMPANY_ALERT_REPORT, shipments=_ACCEPTED_SHIPMENTS, rosters=LOAD_ROSTER_FOLDER)})

@@ -30,8 +30,19 @@ def alert_history_backfill(
 
 def alert_status_spells(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """When each company's status changed during a year of monthly runs, and how long it held."""
+    return revisions.status_spells(_monthly_runs(spark, data_dir, run_date))
+
+
+def alert_status_transitions(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """How often each status held or changed from one monthly run to the next."""
+    return revisions.status_transitions(_monthly_runs(spark, data_dir, run_date))
+
+
+def _monthly_runs(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     run_dates = month_starts(run_date, HISTORY_RUNS)
-    return revisions.status_spells(alerts.alert_history(read_shipments(spark, data_dir), run_dates))
+    return alerts.alert_history(read_shipments(spark, data_dir), run_dates)
 
 
 def late_row_restatement(

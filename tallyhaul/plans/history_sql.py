@@ -24,6 +24,14 @@ ALERT_STATUS_SPELLS = f"""
     FROM spells WINDOW in_order AS (PARTITION BY company, alert ORDER BY valid_from)
 """
 
+ALERT_STATUS_TRANSITIONS = f"""
+    WITH history AS MATERIALIZED ({ALERT_HISTORY_BACKFILL})
+    SELECT alert, a.status, b.status AS next_status, count(*) AS transitions,
+           transitions / sum(transitions) OVER (PARTITION BY alert, a.status) AS share
+    FROM history a JOIN history b USING (company, alert)
+    WHERE b.run_date = a.run_date + INTERVAL 1 MONTH GROUP BY alert, a.status, b.status
+"""
+
 _ON_TIME = "SELECT * FROM shipments WHERE loaded_at < TIMESTAMP '2023-10-01'"
 
 LATE_ROW_RESTATEMENT = f"""

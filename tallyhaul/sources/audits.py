@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.csv_text import parse_amount
+from tallyhaul.functions.csv_text import parse_amount, parse_timestamp
 from tallyhaul.sources.exports import file_headers, parse_lines
 from tallyhaul.sources.layouts import SHIPMENTS, Field, Layout
 from tallyhaul.sources.lines import FILE_KEY, is_csv_file
 from tallyhaul.workspace import checkpoint
 
 _CHARGES = Layout(SHIPMENTS.name, (Field("Charge", "charge", parse_amount),))
+_DATES = Layout(SHIPMENTS.name, (Field("Date Generated", "date_text"),))
 
 
 def header_audit(lines: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def control_totals(lines: DataFrame) -> DataFrame:
     Unlike loading, this is lenient: a missing or unreadable amount counts as zero, and the other
     columns are not checked.
     """
-    lines = lines.where((F.col("folder") == SHIPMENTS.name) & is_csv_file())
+    lines = _shipment_files(lines)
     files = checkpoint(file_headers(lines))
     amounts = (
         parse_lines(lines, files, _CHARGES)
@@ -59,3 +60,30 @@ def control_totals(lines: DataFrame) -> DataFrame:
         "data_lines - coalesce(amounts, 0) AS zeroed_lines",
         "coalesce(total, 0) AS total_charge",
     )
+
+
+def date_coverage(lines: DataFrame) -> DataFrame:
+    """Per shipment file with dates: the days it covers, and how many of its dates are unreadable.
+
+    A file that overlaps another, or stops early, would otherwise show up as a volume alert.
+    """
+    lines = _shipment_files(lines)
+    return (
+        parse_lines(lines, file_headers(lines), _DATES)
+        .select("file_name", F.expr("IF(reason IS NULL, date_text, NULL) AS date_text"))
+        .groupBy("file_name", "date_text")
+        .agg(F.count("date_text").alias("dates"))
+        .where("dates > 0")
+        .withColumn("day", parse_timestamp(F.col("date_text")).cast("date"))
+        .groupBy("file_name")
+        .agg(
+            F.min("day").alias("first_date"),
+            F.max("day").alias("last_date"),
+            F.count_distinct("day").alias("days"),
+            F.expr("sum(IF(day IS NULL, dates, 0)) AS unreadable_dates"),
+        )
+    )
+
+
+def _shipment_files(lines: DataFrame) -> DataFrame:
+    return lines.where((F.col("folder") == SHIPMENTS.name) & is_csv_file())

@@ -95,7 +95,7 @@ def test_tier_job_passes_extra_columns_through(tmp_path, caplog):
     assert ",".join(header) == (
         "Company,Active Months,Margin,Branch,Cost Center,Tier_status,Flagged_Tiers,Margin Outliers"
     )
-    assert sorted(rows) == [
+    assert rows == [
         ["Fair", "25.0", "7.0", "", "", "Tier 3", "New Tier 3 Status", ""],
         ["Low", "13.0", "-100.0", "", "K1", "Tier 2", "New Tier 2 Status", "-100.0"],
     ]
