@@ -68,8 +68,8 @@ def run_alert_job(
     """Run all five alerts and return the company report as it was written.
 
     Each input is a CSV file, a folder of them or a Parquet table. The job replaces
-    `company_alerts`, `date_intervals` and `period_extracts` in `output_dir`, and lists unreadable
-    CSV lines under `quarantine`.
+    `company_alerts` in `output_dir` and, unless `report_only` is set, `date_intervals` and
+    `period_extracts`. Unreadable CSV lines are listed under `quarantine`.
 
     Raises:
         InputError: If an input is absent or lacks a required column. No report is touched then.

@@ -58,7 +58,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         least = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
         roots = follow_chains(least.withColumn("label", F.col("target")))
         members = _relabel(members, "root", roots)
-        edges = _relabel(_relabel(edges, "a", roots), "b", roots)
+        edges = _relabel(_relabel(edges, "a", roots).distinct(), "b", roots)
     return members
 
 

@@ -12,6 +12,7 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is hot above one row in this many, so there can be no more hot keys than this.
 MAX_HOT_KEYS = 10_000
+MIN_HOT_ROWS = 1000
 
 # The number of consecutive positions that one window partition of `with_next_mark` covers.
 POSITIONS_PER_BLOCK = 65_536
@@ -25,11 +26,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= limit
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """`rows`, marked for broadcasting if they fit. They should be cheap to read twice."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def attach(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -43,7 +39,7 @@ def attach(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
-    hot_keys = _hot_keys(facts, keys)
+    hot_keys = _hot_keys(facts, keys).select(*keys)
     hot_lookup = lookup.join(F.broadcast(hot_keys), keys, "left_semi")
     marked = facts.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), keys, "left")
     stays = F.expr(" OR ".join(["_hot IS NOT NULL", *(f"{key} IS NULL" for key in keys)]))
@@ -52,10 +48,36 @@ def attach(
     return in_place.unionByName(shuffled).drop("_hot")
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    sizes = checkpoint(facts.groupBy(*keys).agg(F.count("*").alias("_rows")))
+def match_rows(large: DataFrame, smaller: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two stored tables in which a key may be hot on either side.
+
+    If `smaller` cannot be broadcast, the rows of a hot key are dealt into slices, and the other
+    side's rows of that key are copied to each slice. Rows are dealt by their place in the scan, so
+    even exact copies spread, and a task that is run again deals them in the same way.
+    """
+    keys = list(keys)
+    if fits_broadcast(smaller):
+        return large.join(F.broadcast(smaller), keys)
+
+    hot_in_large, hot_in_smaller = _hot_keys(large, keys), _hot_keys(smaller, keys)
+    deal = "(spark_partition_id() + monotonically_increasing_id()) % coalesce(_slices, 1)"
+    copy = "explode(sequence(0, coalesce(_slices, 1) - 1))"
+
+    def salted(rows: DataFrame, hot: DataFrame, salt: str, rule: str) -> DataFrame:
+        sliced = rows.join(F.broadcast(hot), keys, "left")
+        return sliced.withColumn(salt, F.expr(rule)).drop("_slices")
+
+    large = salted(salted(large, hot_in_large, "_row", deal), hot_in_smaller, "_column", copy)
+    smaller = salted(salted(smaller, hot_in_smaller, "_column", deal), hot_in_large, "_row", copy)
+    return large.join(smaller.hint("merge"), [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The hot keys, each with the number of `_slices` that would make its rows ordinary."""
+    sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     (total,) = sizes.selectExpr("coalesce(sum(_rows), 0)").first()
-    return sizes.where(F.col("_rows") > total / MAX_HOT_KEYS).select(*keys)
+    slices = F.ceil(F.col("_rows") / max(total / MAX_HOT_KEYS, MIN_HOT_ROWS))
+    return sizes.select(*keys, slices.alias("_slices")).where("_slices > 1")
 
 
 def with_next_mark(rows: DataFrame, keys: Sequence[str], position: str, marked: str) -> DataFrame:

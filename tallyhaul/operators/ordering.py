@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 from tallyhaul.workspace import checkpoint
 
 
+def sort_rows(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort `rows` across partitions, ties in any order.
+
+    Ties are broken by the partition that a row came from, which lets the sort split a very common
+    value over many tasks, and gives the same split if a lost task is run again.
+    """
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.orderBy(*order_by, "_origin").drop("_origin")
+
+
 def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Sort `rows` and number them from 1 without gaps. Ties are numbered in any order.
+    """Sort `rows` and number them from 1 without gaps.
 
-    The result's partitions, and the rows inside them, follow the numbering. Ties are broken by the
-    partition a row came from, which lets the sort split a very common value over many tasks.
-    Only one count per sorted partition is collected.
+    The result's partitions, and the rows inside them, follow the numbering. Only one count per
+    sorted partition is collected.
     """
-    ranged = checkpoint(
-        rows.withColumn("_origin", F.spark_partition_id())
-        .orderBy(*order_by, "_origin")
-        .drop("_origin")
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
+    place = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    ranged = checkpoint(sort_rows(rows, order_by).withColumns(place))
     sizes = sorted(ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
 
     shifts = [0] * (sizes[-1][0] + 1 if sizes else 1)

@@ -126,4 +126,6 @@ def alias_suggestions(
         unknown.selectExpr("probe AS text").distinct(), known.select("text"), max_edits
     ).join(known.toDF("candidate", "suggested_name"), "candidate")
     nearest = first_per_key(pairs, ["probe"], ["distance", "suggested_name"])
-    return unknown.join(nearest, "probe").select("roster_name", "suggested_name", "distance")
+    return attach(unknown, nearest, ["probe"], "inner").select(
+        "roster_name", "suggested_name", "distance"
+    )

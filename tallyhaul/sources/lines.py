@@ -31,6 +31,8 @@ def is_csv_file() -> Column:
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a Parquet table rather than CSV files."""
+    if filesystem.any_match(spark, f"{path}/*.csv"):
+        return False
     return path.rstrip("/").endswith(".parquet") or filesystem.any_match(spark, f"{path}/*.parquet")
 
 

@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.dates import ship_date
 from tallyhaul.functions.numbers import nan_to_null
 from tallyhaul.operators.bills import BILL_KEY
-from tallyhaul.operators.joins import broadcast_if_small
+from tallyhaul.operators.joins import match_rows
 from tallyhaul.sources.exports import load_export
 from tallyhaul.sources.layouts import SHIPMENTS
 from tallyhaul.sources.lines import join_wrapped_records, locate_lines, number_lines
 from tallyhaul.sources.stored import by_month
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
-from tallyhaul.streaming.runner import StreamJob, append_batch, read_batches
+from tallyhaul.streaming.runner import StreamJob, append_batch, read_batches, watch_files
 
 
 def export_ingest(
@@ -45,7 +45,7 @@ def export_ingest(
             )
         )
 
-    arriving = locate_lines(spark.readStream.text(f"{inbox}/*.csv"))
+    arriving = locate_lines(watch_files(spark).text(f"{inbox}/*.csv"))
     return StreamJob(arriving, output_dir, "append", store, result)
 
 
@@ -103,11 +103,13 @@ def bill_matching(shipments: DataFrame, details: DataFrame, output_dir: str) ->
         months = [row.month for row in seen.where(is_new).select("month").distinct().collect()]
         seen = seen.where(F.col("month").isin(months))
 
-        new_bills = broadcast_if_small(seen.where(is_new & ~is_detail).select(*key, *billed))
-        new_details = broadcast_if_small(seen.where(is_new & is_detail).select(*key, *carried))
+        new_bills = seen.where(is_new & ~is_detail).select(*key, *billed)
         old_bills = seen.where(~is_new & ~is_detail).select(*key, *billed)
+        new_details = seen.where(is_new & is_detail).select(*key, *carried)
         all_details = seen.where(is_detail).select(*key, *carried)
-        matches = new_bills.join(all_details, key).unionByName(old_bills.join(new_details, key))
+        matches = match_rows(old_bills, new_details, key).unionByName(
+            match_rows(all_details, new_bills, key)
+        )
         append_batch(matches, matched_path, batch)
 
     def result() -> DataFrame:

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhaul import filesystem
 from tallyhaul.sources.stored import StoredTable
-from tallyhaul.sources.tables import SCHEMAS
+from tallyhaul.sources.tables import SCHEMAS, write_table
 
 # No job drops rows for lateness, so state only grows and must live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -22,10 +22,15 @@ STATE_SETTINGS = {
 }
 
 
+def watch_files(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those over a week old."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def watch_table(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """A stream of the Parquet files that arrive in `inbox`, with the table's declared schema."""
     filesystem.make_folder(spark, inbox)
-    return spark.readStream.schema(SCHEMAS[table]).parquet(inbox)
+    return watch_files(spark).schema(SCHEMAS[table]).parquet(inbox)
 
 
 @dataclass(frozen=True)
@@ -78,11 +83,15 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 def upserting(aggregates: DataFrame, output_dir: str, table: StoredTable) -> StreamJob:
     """A job that keeps the current value of each group of a streaming aggregate in `table`."""
+    spark, changes = aggregates.sparkSession, f"{output_dir}/latest_changes"
 
     def store(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed.withColumn("batch", F.lit(batch).cast("long")), batch, ["batch"])
+        # Writing the batch out commits its state even if the table has it already. Reading it back
+        # leaves the stream's own session, in which adaptive execution is off.
+        schema = write_table(changed.withColumn("batch", F.lit(batch)), changes).schema
+        table.upsert(spark.read.schema(schema).parquet(changes), batch, newest_by=["batch"])
 
     def result() -> DataFrame:
-        return table.read(aggregates.sparkSession, aggregates.schema)
+        return table.read(spark, aggregates.schema)
 
     return StreamJob(aggregates, output_dir, "update", store, result)

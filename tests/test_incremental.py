@@ -1,7 +1,8 @@
 """Stored tables and streams give the same result however their input is delivered."""
 
+import os
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 from unittest.mock import Mock
 
@@ -82,11 +83,10 @@ def test_an_older_version_never_replaces_a_bill(spark, shipments, tmp_path):
     assert tuples(set_aside, "company", "load") == [(None, 1)]
 
 
-def test_a_batch_that_fails_after_storing_is_not_counted_twice(spark, feed):
-    reps = frame(spark, "company STRING, sales_rep STRING", [("A", "Rep 1")])
-    make_job = partial(totals.rep_weekly_volume, reps=reps)
+def failing(make_job):
+    """The same job, but failing each time that it has stored a batch."""
 
-    def failing(stream, output_dir):
+    def make_failing_job(stream, output_dir):
         job = make_job(stream, output_dir=output_dir)
 
         def store_and_fail(rows, batch):
@@ -95,8 +95,27 @@ def test_a_batch_that_fails_after_storing_is_not_counted_twice(spark, feed):
 
         return replace(job, store=store_and_fail)
 
+    return make_failing_job
+
+
+@pytest.mark.parametrize(
+    ("make_job", "expected"),
+    [
+        (monitors.shipping_spells, ("A", date(2023, 1, 1), date(2023, 1, 1), 2)),
+        (ingest.distinct_shipments, ("A", "B", None, None, datetime(2023, 1, 1), None)),
+    ],
+)
+def test_state_is_right_after_a_batch_is_repeated(feed, make_job, expected):
+    with pytest.raises(StreamingQueryException):
+        feed(failing(make_job), shipment("A", "2023-01-01"))
+    assert feed(make_job, shipment("A", "2023-01-01")) == [expected]
+
+
+def test_a_batch_that_fails_after_storing_is_not_counted_twice(spark, feed):
+    reps = frame(spark, "company STRING, sales_rep STRING", [("A", "Rep 1")])
+    make_job = partial(totals.rep_weekly_volume, reps=reps)
     with pytest.raises(StreamingQueryException):
-        feed(failing, shipment("A", "2023-10-01", charge=2))
+        feed(failing(make_job), shipment("A", "2023-10-01", charge=2))
     assert feed(make_job, shipment("A", "2023-09-25", charge=3), shipment(None, "2023-10-02")) == [
         ("Rep 1", date(2023, 9, 25), 2, 5),
         ("Unassigned", date(2023, 10, 2), 1, 0),
@@ -147,13 +166,16 @@ def test_a_bill_is_matched_whichever_side_comes_first(spark, tmp_path):
     assert tuples(matches, "bill_of_lading") == [("1",), ("1",), ("2",)]
 
 
-def test_each_export_is_ingested_once_across_restarts(spark, tmp_path):
+def test_each_export_however_old_is_ingested_once_across_restarts(spark, tmp_path):
     deliveries = [
         {"a.csv": HEADERS["shipments"] + '\n"Two\nLines",1,LTL,2.5,,\nshort\n', "a.tmp": "x\ny\n"},
         {"b.csv": "Charge,Week Num,Date Generated,Mode,Bill of Lading,Company\n4,1,,,,A\n"},
         {"old/c.csv": HEADERS["shipments"] + "\nA,1,LTL,1,,\n"},
     ]
     for files in deliveries:
-        job = ingest.export_ingest(spark, write_files(tmp_path / "inbox", files), str(tmp_path))
+        inbox = write_files(tmp_path / "inbox", files)
+        if "b.csv" in files:
+            os.utime(f"{inbox}/b.csv", (10**9, 10**9))
+        job = ingest.export_ingest(spark, inbox, str(tmp_path))
         job.catch_up()
     assert tuples(job.result()) == [("a.csv", 1, 1, 2.5), ("b.csv", 1, 0, 4)]

@@ -7,9 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhaul.operators import hypothesis_tests, joins
+from tallyhaul.operators import hypothesis_tests
 from tallyhaul.operators.hypothesis_tests import false_discovery_correction
-from tallyhaul.operators.joins import attach
+from tallyhaul.operators.joins import attach, match_rows
 from tallyhaul.operators.ordering import with_position
 from tallyhaul.plans import accounts, alerts, companies, history, sales
 from tallyhaul.workspace import CHECKPOINT_SETTING, scratch_table, shared_folder
@@ -47,8 +47,7 @@ def test_call_list_is_cut_before_its_shuffle(spark, awkward_dir):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_a_large_lookup_spreads_hot_and_null_keys(as_if_large, monkeypatch, how):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 100)
+def test_a_large_lookup_spreads_hot_and_null_keys(as_if_large, how):
     keys = "CASE WHEN id % 5 < 2 THEN 0 WHEN id % 5 < 4 THEN NULL ELSE id END AS key"
     facts = as_if_large.range(5000, numPartitions=10).selectExpr(keys, "id")
     lookup = as_if_large.range(0, 5000, 2).selectExpr("id AS key", "-id AS value")
@@ -58,6 +57,19 @@ def test_a_large_lookup_spreads_hot_and_null_keys(as_if_large, monkeypatch, how)
     assert max(partition_sizes(joined)) == {"left": 400, "inner": 200}[how]
 
 
+def test_a_key_that_is_hot_on_both_sides_is_matched_in_many_tasks(as_if_large):
+    left, right = (
+        as_if_large.range(size, numPartitions=6).selectExpr("greatest(id, 2500) AS key", name)
+        for size, name in [(2600, "id AS a"), (2700, "id AS b")]
+    )
+    matches = match_rows(left, right, ["key"])
+    digest = ("count(*)", "sum(hash(key, a, b))")
+    expected = left.join(right, "key").selectExpr(*digest).first()
+    assert matches.selectExpr(*digest).first() == expected
+    sizes = partition_sizes(matches)
+    assert len(sizes) > 2 and max(sizes) < sum(sizes) * 0.6
+
+
 def test_positions_have_no_gaps_and_split_a_common_value(as_if_large):
     rows = as_if_large.range(4000, numPartitions=16).selectExpr("IF(id % 4 > 0, 7, id) AS value")
     numbered = with_position(rows, ["value"], "position")
