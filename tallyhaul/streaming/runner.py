@@ -1,7 +1,9 @@
 """What all stream jobs share: their sources, their checkpoint, and how they are started."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhaul import filesystem
+from tallyhaul.session import is_local
 from tallyhaul.sources.stored import StoredTable
 from tallyhaul.sources.tables import SCHEMAS, write_table
 
@@ -21,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = Lock()
+
 
 def watch_files(spark: SparkSession) -> DataStreamReader:
     """A reader that takes every new file. By default Spark skips those over a week old."""
@@ -48,27 +53,39 @@ class StreamJob:
     result: Callable[[], DataFrame]
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as "1 hour" or, without one, until caught up.
-
-        Those of the `STATE_SETTINGS` that the session does not have yet are added to it.
-        """
-        settings = self.rows.sparkSession.conf
-        for key, value in STATE_SETTINGS.items():
-            settings.set(key, settings.get(key, value))
+        """Run a batch at an interval such as "1 hour" or, without one, until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self.store)
-            .start()
         )
+        with _STARTING, _state_defaults(self.rows.sparkSession):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last stop, and stop again."""
         self.start().awaitTermination()
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the user has not set, while a query takes its copy."""
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged, and Spark's default of 200 would crawl on one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def append_batch(rows: DataFrame, path: str, batch: int, split_by: Sequence[str] = ()) -> None:
     """Append to a table partitioned by `batch`. A repeated batch replaces its first attempt."""
     rows.write.partitionBy(*split_by).parquet(f"{path}/batch={batch}", mode="overwrite")

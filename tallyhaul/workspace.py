@@ -1,12 +1,12 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul import filesystem
+from tallyhaul.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhaul-"))
     return context.getCheckpointDir()

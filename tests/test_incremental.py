@@ -15,7 +15,7 @@ from tallyhaul.jobs.incremental import CurrentBills, DailyTotals
 from tallyhaul.sources.stored import StoredTable, by_hash
 from tallyhaul.streaming import ingest, monitors, totals
 from tallyhaul.streaming.replay import replay
-from tallyhaul.streaming.runner import watch_table
+from tallyhaul.streaming.runner import STATE_SETTINGS, watch_table
 from tests.awkward import HEADERS
 from tests.support import frame, shipment, tuples, write_files
 
@@ -147,6 +147,12 @@ def test_a_late_row_joins_two_spells(feed):
     assert joined == [("A", date(2023, 1, 1), date(2023, 3, 2), 3)]
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, feed, tmp_path):
+    feed(ingest.distinct_shipments, shipment("A", None))
+    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
+    assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+
+
 def test_a_repeat_is_removed_after_a_restart(feed):
     row = shipment(None, None, "1", charge=5)
     feed(ingest.distinct_shipments, row, row)
