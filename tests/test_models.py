@@ -17,8 +17,10 @@ from tallyhaul.models.seasonality import seasonally_adjusted_alert
 from tallyhaul.models.segments import company_segments
 from tallyhaul.operators.alerts import volume_alerts
 from tallyhaul.operators.periods import MONTHLY
+from tallyhaul.plans import predictions
+from tallyhaul.plans.alerts_sql import ALERT_MONTHLY
 from tallyhaul.sources.tables import read_table
-from tests.support import frame, keyed, run_sql, series_frame, tuples
+from tests.support import assert_same_rows, frame, keyed, run_sql, series_frame, tuples
 
 JULY, SEPTEMBER, OCTOBER = date(2023, 7, 1), date(2023, 9, 1), date(2023, 10, 1)
 
@@ -82,6 +84,58 @@ def test_predicted_modes_beat_the_commonest_mode(details):
     assert sorted(table(predict_modes(hidden, JULY)).predicted_mode) == sorted(found.predicted_mode)
 
 
+DETAIL_COLUMNS = """
+    bill_of_lading, company, mode, cleaned_carrier, charge::DOUBLE AS charge,
+    CASE WHEN NOT isnan(total_weight) THEN total_weight END AS total_weight, date_generated
+"""
+
+# For each query: what every prediction must satisfy, and SQL for the columns that are not learned.
+EXACT_PARTS = {
+    predictions.volume_forecast: (
+        "forecast_count BETWEEN 0 AND 1e6",
+        """SELECT company,
+                  count(bill_of_lading) FILTER (age BETWEEN -29 AND 0) AS actual_count,
+                  count(bill_of_lading) FILTER (age BETWEEN 1 AND 365) * 30 / 365 AS baseline_count
+           FROM (SELECT *, DATE '2023-09-01' - date_generated::DATE AS age FROM shipments)
+           WHERE company IS NOT NULL GROUP BY company HAVING max(age) > 0""",
+    ),
+    predictions.churn_risk: (
+        "risk BETWEEN 0 AND 1",
+        """SELECT company, NOT bool_or(age BETWEEN -89 AND 0) AS churned
+           FROM (SELECT *, DATE '2023-07-03' - date_generated::DATE AS age FROM shipments)
+           WHERE company IS NOT NULL GROUP BY company HAVING bool_or(age BETWEEN 1 AND 90)""",
+    ),
+    predictions.expected_charge_model: (
+        "expected_charge BETWEEN 0.01 AND 1e16",
+        f"""SELECT {DETAIL_COLUMNS} FROM shipment_details d
+            WHERE date_generated >= '2023-07-01' AND d.charge > 0
+              AND d.total_weight > 0 AND isfinite(d.total_weight)""",
+    ),
+    predictions.fill_missing_modes: (
+        "predicted_mode IN ('LTL', 'ltl', 'Air')",
+        f"""SELECT {DETAIL_COLUMNS} FROM shipment_details
+            WHERE mode IS NULL OR date_generated IS NULL OR date_generated >= '2023-07-01'""",
+    ),
+    predictions.company_segments: (
+        "segment BETWEEN 0 AND 5 AND distance BETWEEN 0 AND sqrt(2)",
+        """SELECT company, count(*) AS shipment_count FROM shipments
+           WHERE company IS NOT NULL AND bill_of_lading IS NOT NULL
+             AND date_generated::DATE BETWEEN '2022-10-01' AND '2023-09-30' GROUP BY company""",
+    ),
+    predictions.seasonally_adjusted_alert: (
+        "expected_ratio BETWEEN 0.01 AND 100 AND coalesce(p_value, 0) BETWEEN 0 AND 1",
+        f"SELECT company, previous_count, recent_count FROM ({ALERT_MONTHLY})",
+    ),
+}
+
+
+@pytest.mark.parametrize("query", EXACT_PARTS)
+def test_every_awkward_row_gets_a_valid_prediction(spark, awkward_dir, query):
+    valid, sql = EXACT_PARTS[query]
+    expected = run_sql(sql, awkward_dir)
+    assert_same_rows(query(spark, awkward_dir).where(valid).select(expected.column_names), expected)
+
+
 def test_unseen_and_missing_inputs_still_get_a_prediction(spark):
     rows = [
         ("1", "Acme", "Air", "Fast", 50, 10.0, "2023-01-01"),

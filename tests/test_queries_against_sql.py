@@ -27,7 +27,7 @@ def sql_of(name: str) -> str | None:
 
 def check(name: str, data_dir: str, spark) -> None:
     result = QUERIES[name](spark, data_dir)
-    assert not re.search("Python|Pandas|CartesianProduct|NestedLoopJoin", plan_of(result))
+    assert not re.search("Python|Pandas|CartesianProduct|NestedLoop|from_json", plan_of(result))
     if sql := sql_of(name):
         assert_same_rows(result, run_sql(sql, data_dir))
     else:
