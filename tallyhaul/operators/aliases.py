@@ -60,9 +60,3 @@ def with_group_size(groups: DataFrame) -> DataFrame:
     groups = checkpoint(groups)
     sizes = groups.groupBy("group_name").agg(F.count("*").alias("group_size"))
     return attach(groups, sizes, ["group_name"]).select(*groups.columns, "group_size")
-
-
-def with_group_name(rows: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add the `group_name` of each row's company. A name in no rule is its own group."""
-    grouped = attach(rows, name_groups(aliases), ["company"])
-    return grouped.withColumn("group_name", F.coalesce("group_name", "company"))

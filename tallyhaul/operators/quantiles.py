@@ -124,27 +124,21 @@ def group_quantiles(
 
     Rows with a null key, or a null or NaN value, are left out. Decimals stay decimals.
     """
-    values = rows.select(*keys, F.col(column).alias("value")).dropna()
-    places = {name: _Place(share) for name, share in probabilities.items()}
-    wanted = " OR ".join(_holds(rank) for place in places.values() for rank in place.ranks)
+    small_rows, large_groups = _quantiles_by_size(_values(rows, keys, column), keys, probabilities)
+    small_groups = small_rows.where("below = 0").select(*keys, "value_count", *probabilities)
+    return small_groups if large_groups is None else small_groups.unionByName(large_groups)
 
-    large = scratch_table(
-        values.groupBy(*keys)
-        .agg(*_cell_measures())
-        .where(F.col("size") > SORTABLE_GROUP_ROWS)
-        .selectExpr("*", "size AS value_count", "0L AS below"),
-        "large-groups",
-    )
-    if large.isEmpty():
-        cells = _cells_by_sorting(values, keys, wanted)
-    else:
-        small = attach(values, large.select(*keys, "size"), keys).where("size IS NULL")
-        cells = _cells_by_sorting(small, keys, wanted).unionByName(
-            _cells_by_splitting(values, large, keys, wanted).drop("high")
-        )
-    return cells.groupBy(*keys, "value_count").agg(
-        *(F.expr(place.quantile).alias(name) for name, place in places.items())
-    )
+
+def with_group_quantiles(
+    rows: DataFrame, keys: Sequence[str], column: str, probabilities: Mapping[str, Fraction]
+) -> DataFrame:
+    """The rows that `group_quantiles` uses, each with the results of its group."""
+    values = _values(rows, keys, column)
+    labelled, large_groups = _quantiles_by_size(values, keys, probabilities)
+    if large_groups is not None:
+        large_rows = attach(values, large_groups, keys, "inner")
+        labelled = labelled.unionByName(large_rows, allowMissingColumns=True)
+    return labelled.select(*rows.columns, "value_count", *probabilities)
 
 
 class _Place:
@@ -152,46 +146,85 @@ class _Place:
 
     def __init__(self, probability: Fraction):
         steps, parts = f"(value_count - 1) * {probability.numerator}", probability.denominator
-        self.ranks = (f"({steps}) DIV {parts}", f"({steps} + {parts - 1}) DIV {parts}")
-        low, high = (f"max(IF({_holds(rank)}, low, NULL))" for rank in self.ranks)
-        between = f"{low} + ({high} - {low}) * INT(({steps}) % {parts}) / {parts}"
-        self.quantile = f"IF({low} = {high}, {low}, {between})"
+        self.lower_rank = f"({steps}) DIV {parts}"
+        self.upper_rank = f"({steps} + {parts - 1}) DIV {parts}"
+        self._remainder, self._parts = f"INT(({steps}) % {parts})", parts
+
+    def between(self, lower: str, upper: str) -> str:
+        """The quantile, given the value at the lower rank and the one after it."""
+        interpolated = f"{lower} + ({upper} - {lower}) * {self._remainder} / {self._parts}"
+        return f"IF({self._remainder} = 0 OR {lower} = {upper}, {lower}, {interpolated})"
+
+
+def _values(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    return rows.dropna(subset=[*keys, column]).withColumn("value", F.col(column))
 
 
-def _holds(rank: str) -> str:
-    return f"(below <= {rank} AND {rank} < below + size)"
+def _quantiles_by_size(
+    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, Fraction]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The quantiles, on every row of the small groups and on one row per large group, if any."""
+    places = {name: _Place(share) for name, share in probabilities.items()}
+    groups = values.groupBy(*keys).agg(*_cell_measures())
+    large = scratch_table(groups.where(F.col("size") > SORTABLE_GROUP_ROWS), "large-groups")
+    if large.isEmpty():
+        return _by_sorting(values, keys, places), None
+    small = attach(values, large.select(*keys, "size"), keys).where("size IS NULL")
+    return _by_sorting(small, keys, places), _by_splitting(values, large, keys, places)
 
 
-def _cells_by_sorting(values: DataFrame, keys: Sequence[str], wanted: str) -> DataFrame:
+def _by_sorting(values: DataFrame, keys: Sequence[str], places: Mapping[str, _Place]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("value")
     whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return values.select(
-        *keys,
-        F.count("*").over(whole_group).alias("value_count"),
-        (F.row_number().over(in_order) - 1).alias("below"),
-        F.lit(1).alias("size"),
-        F.col("value").alias("low"),
-    ).where(wanted)
 
+    def quantile(place: _Place) -> Column:
+        at_rank = f"IF(below = {place.lower_rank}, {place.between('value', 'next_value')}, NULL)"
+        return F.max(F.expr(at_rank)).over(whole_group)
+
+    ranked = values.withColumns(
+        {
+            "value_count": F.count("*").over(whole_group),
+            "below": F.row_number().over(in_order) - 1,
+            "next_value": F.lead("value").over(in_order),
+        }
+    )
+    return ranked.withColumns({name: quantile(place) for name, place in places.items()})
 
-def _cells_by_splitting(
-    values: DataFrame, cells: DataFrame, keys: Sequence[str], wanted: str
+
+def _by_splitting(
+    values: DataFrame, groups: DataFrame, keys: Sequence[str], places: Mapping[str, _Place]
 ) -> DataFrame:
-    running_size = F.sum("size").over(Window.partitionBy(*keys, "below").orderBy("low"))
+    """Start with one cell per group, each knowing how many of the group's values lie `below` it."""
+
+    def holds(rank: str) -> str:
+        return f"(below <= {rank} AND {rank} < below + size)"
+
+    def quantile(place: _Place) -> Column:
+        ranks = (place.lower_rank, place.upper_rank)
+        return F.expr(place.between(*(f"max(IF({holds(rank)}, low, NULL))" for rank in ranks)))
+
+    wanted = " OR ".join(f"{holds(p.lower_rank)} OR {holds(p.upper_rank)}" for p in places.values())
+    cells = groups.selectExpr("*", "size AS value_count", "0L AS below")
     while not (mixed := cells.where("low < high")).isEmpty():
-        # A group has at most one open cell per wanted rank.
-        open_cells = mixed.groupBy(*keys, "value_count").agg(
-            F.expr("collect_list(struct(low, high, size, below)) AS cells")
-        )
-        parts = (
-            attach(values, open_cells, keys, "inner")
-            .selectExpr(*keys, "value_count", "value", "inline(cells)")
-            .where("value BETWEEN low AND high")
-            .groupBy(*keys, "value_count", "below", *map(F.expr, _subcell(SORTABLE_GROUP_ROWS)))
-            .agg(*_cell_measures())
-            .withColumn("below", F.col("below") + running_size - F.col("size"))
-            .where(wanted)
-            .select(*cells.columns)
-        )
+        parts = _split_cells(values, mixed, keys).where(wanted)
         cells = scratch_table(cells.where("low = high").unionByName(parts), "quantile-cells")
-    return cells
+    return cells.groupBy(*keys, "value_count").agg(
+        *(quantile(place).alias(name) for name, place in places.items())
+    )
+
+
+def _split_cells(values: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # A group has at most one open cell per wanted rank.
+    open_cells = cells.groupBy(*keys, "value_count").agg(
+        F.expr("collect_list(struct(low, high, size, below)) AS cells")
+    )
+    running_size = F.sum("size").over(Window.partitionBy(*keys, "below").orderBy("low"))
+    return (
+        attach(values, open_cells, keys, "inner")
+        .selectExpr(*keys, "value_count", "value", "inline(cells)")
+        .where("value BETWEEN low AND high")
+        .groupBy(*keys, "value_count", "below", *map(F.expr, _subcell(SORTABLE_GROUP_ROWS)))
+        .agg(*_cell_measures())
+        .withColumn("below", F.col("below") + running_size - F.col("size"))
+        .select(*cells.columns)
+    )

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import dated_before
 from tallyhaul.operators.alerts import volume_alerts
-from tallyhaul.operators.aliases import with_group_name
+from tallyhaul.operators.aliases import name_groups
+from tallyhaul.operators.companies import distinct_companies
+from tallyhaul.operators.joins import attach
+from tallyhaul.workspace import checkpoint
 
 OUTCOME = ("previous_count", "recent_count", "status")
 
@@ -75,7 +78,16 @@ def late_row_restatement(shipments: DataFrame, run_date: date) -> DataFrame:
 
 def merged_name_alerts(shipments: DataFrame, aliases: DataFrame, as_of: date) -> DataFrame:
     """The alerts with all linked spellings of a company tested as one."""
-    grouped = with_group_name(shipments.where("company IS NOT NULL"), aliases)
-    spellings = grouped.groupBy("group_name").agg(F.count_distinct("company").alias("spellings"))
+    groups = checkpoint(name_groups(aliases))
+    own_if_unlinked = {"group_name": F.coalesce("group_name", "company")}
+    named = shipments.where("company IS NOT NULL")
+    grouped = attach(named, groups, ["company"]).withColumns(own_if_unlinked)
+    spellings = (
+        distinct_companies(shipments)
+        .join(groups, "company", "left")
+        .withColumns(own_if_unlinked)
+        .groupBy("group_name")
+        .agg(F.count("*").alias("spellings"))
+    )
     results = volume_alerts(grouped, as_of, keys=["group_name"]).join(spellings, "group_name")
     return results.select("group_name", "alert", "spellings", *OUTCOME)

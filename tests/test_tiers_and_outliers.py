@@ -69,7 +69,9 @@ def test_trimming_goes_on_until_nothing_is_removed(spark):
     ]
 
 
-def test_an_amount_exactly_on_a_fence_is_no_outlier(spark):
+@pytest.mark.parametrize("sortable_rows", [100, 2])
+def test_an_amount_exactly_on_a_fence_is_no_outlier(spark, monkeypatch, sortable_rows):
+    monkeypatch.setattr(quantiles, "SORTABLE_GROUP_ROWS", sortable_rows)
     groups = {"on": "0.60", "over": "0.61"}
     amounts = [(k, c) for k, last in groups.items() for c in ("0.10", "0.10", "0.20", "0.30", last)]
     rows = frame(spark, "key STRING, charge DECIMAL(18, 2)", amounts)
