@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.ordering import with_position
+from tallyhaul.session import concurrently
 from tallyhaul.sources.exports import load_export, write_quarantine
 from tallyhaul.sources.layouts import RECORDS, Layout
 from tallyhaul.sources.lines import read_lines
@@ -28,10 +29,12 @@ def run_load_job(spark: SparkSession, path: str, output_dir: str, layout: Layout
         InputError: If there is no CSV file at `path`.
     """
     load = load_export(read_lines(spark, path, layout.name), layout)
-    return LoadedTables(
-        write_table(load.accepted, f"{output_dir}/tables/{layout.name}"),
-        write_quarantine(load, output_dir),
+    written = concurrently(
+        spark,
+        lambda: write_table(load.accepted, f"{output_dir}/tables/{layout.name}"),
+        lambda: write_quarantine(load, output_dir),
     )
+    return LoadedTables(*written)
 
 
 def run_record_job(spark: SparkSession, path: str, output_dir: str) -> DataFrame:

@@ -39,12 +39,13 @@ _SPELLING_FEATURES = {
 def match_names(
     shipments: DataFrame, other_names: DataFrame, aliases: DataFrame, min_probability: float = 0.5
 ) -> DataFrame:
-    """Match each `company` of either input to the busiest shipping name of the same customer.
+    """Match each `company` of either input to a busier shipping name of the same customer.
 
     Returns `name`, `matched_name`, `probability` and the best kind of `evidence`:
     "rule" if the alias rules link the two, "wording" if they differ only in case, punctuation and
     optional words, and "spelling" if a learned model takes them for variants. Only that last kind
     has a probability below 1. A name that is the busiest of its kind, or alone, has no row.
+    Matches can form chains but never cycles, so they can be reviewed and added as alias rules.
     """
     groups = scratch_table(name_groups(aliases), "name-groups")
     names = scratch_table(

@@ -56,7 +56,7 @@ def seasonally_adjusted_alert(
 
 
 def learned_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roster, account and shipment names matched to the main shipping name of their company."""
+    """Roster, account and shipment names matched to a busier shipping name of their company."""
     rosters, accounts = (read_table(spark, data_dir, name) for name in ("rosters", "accounts"))
     return name_matching.match_names(
         read_shipments(spark, data_dir),

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets a task write all ten period extracts at once instead of sorting its rows by extract.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # Loops and streams repeat their plans, which outnumber the 100 compiled ones kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
