@@ -12,6 +12,8 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is hot above one row in this many, so there can be no more hot keys than this.
 MAX_HOT_KEYS = 10_000
+
+# However small the table, a key with no more rows than this is not worth special treatment.
 MIN_HOT_ROWS = 1000
 
 # The number of consecutive positions that one window partition of `with_next_mark` covers.
