@@ -1,12 +1,17 @@
-"""Chains and connected groups, in a number of passes that is logarithmic in their length."""
+"""Chains and connected groups, in a number of passes that is about logarithmic in their length.
+
+A hub, a node that very many others point at, never gathers its links in one task: every pass
+counts the links of each node, and the few hubs are looked up by broadcast.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.workspace import scratch_table
+from tallyhaul.operators.joins import attach_counted, broadcast_limit, text_bytes
+from tallyhaul.workspace import measured_table
 
-# Each pass looks ahead this often, so the distance covered grows fourfold per written table.
-JUMPS_PER_PASS = 3
+# Links that are small enough to broadcast are followed this often per written table.
+BROADCAST_JUMPS = 3
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -14,16 +19,17 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
     Returns each `node` with the `label` of the last link on its way, the number of links
     followed (`hops`), and whether the way is `circular`, in which case those two are null.
-    Targets shared by very many nodes are split by Spark's adaptive skew join.
     """
-    ways = scratch_table(links.selectExpr("node", "target", "label", "1L AS hops"), "chains")
+    ways = links.selectExpr("node", "target", "label", "1L AS hops")
     unfinished = None
     while True:
-        ways = scratch_table(_jump(ways), "chains")
-        before, unfinished = unfinished, ways.where("target IS NOT NULL").count()
+        ways, seen = measured_table(ways, "chains", unfinished=F.count("target"), size=text_bytes())
         # A finite way contains every shorter one, so a pass that ends none leaves only cycles.
-        if unfinished in (0, before):
+        if seen["unfinished"] in (0, unfinished):
             break
+        unfinished = seen["unfinished"]
+        small = seen["size"] <= broadcast_limit(links.sparkSession)
+        ways = _jump_by_broadcast(ways) if small else _jump_by_shuffle(ways, unfinished)
     return ways.selectExpr(
         "node",
         "IF(target IS NULL, label, NULL) AS label",
@@ -32,41 +38,67 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
 
 
-def _jump(ways: DataFrame) -> DataFrame:
-    ahead = ways.toDF("via", "next_target", "next_label", "next_hops")
+def _ahead(ways: DataFrame) -> DataFrame:
+    return ways.toDF("target", "next_target", "next_label", "next_hops")
+
+
+def _advance(ways_with_ahead: DataFrame) -> DataFrame:
+    return ways_with_ahead.selectExpr(
+        "node",
+        "next_target AS target",
+        "IF(next_hops IS NULL, label, next_label) AS label",
+        "hops + coalesce(next_hops, 0) AS hops",
+    )
+
+
+def _jump_by_broadcast(ways: DataFrame) -> DataFrame:
+    ahead = F.broadcast(_ahead(ways))
+    for _ in range(BROADCAST_JUMPS):
+        ways = _advance(ways.join(ahead, "target", "left"))
+    return ways
+
+
+def _jump_by_shuffle(ways: DataFrame, unfinished: int) -> DataFrame:
     moving = ways.where("target IS NOT NULL")
-    for _ in range(JUMPS_PER_PASS):
-        # A way that has just ended looks itself up, which keeps null keys out of the shuffle.
-        moving = moving.join(ahead, F.expr("coalesce(target, node) = via"), "left").selectExpr(
-            "node",
-            "IF(target = via, next_target, NULL) AS target",
-            "IF(target = via, next_label, label) AS label",
-            "IF(target = via, hops + next_hops, hops) AS hops",
-        )
-    return ways.where("target IS NULL").unionByName(moving)
+    targets = moving.groupBy("target").agg(F.count("*").alias("uses"))
+    ahead = targets.join(_ahead(ways), "target", "left")
+    moved = _advance(attach_counted(moving, ahead, "target", unfinished, spread_by=["node"]))
+    return ways.where("target IS NULL").unionByName(moved)
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
-    """Each `node` of the undirected `edges` (`a`, `b`) with `root`, the least node it can reach.
+    """Each `node` of the undirected `edges` (`a`, `b`) with `root`, the least node it can reach."""
+    nodes = edges.selectExpr("explode(array(a, b)) AS node").distinct()
+    rooted = nodes.join(group_followers(edges), "node", "left")
+    return rooted.withColumn("root", F.coalesce("root", "node"))
 
-    In every phase each node joins its least neighbour, and the edges are contracted onto the
-    resulting groups. The number of unfinished groups at least halves every second phase.
-    """
-    members = edges.selectExpr("explode(array(a, b)) AS node").distinct()
-    members = members.withColumn("root", F.col("node"))
-    while not (edges := scratch_table(_downhill(edges), "edges")).isEmpty():
-        least = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
-        roots = follow_chains(least.withColumn("label", F.col("target")))
-        members = _relabel(members, "root", roots)
-        edges = _relabel(_relabel(edges, "a", roots).distinct(), "b", roots)
-    return members
 
+def group_followers(edges: DataFrame) -> DataFrame:
+    """`connected_groups` without the nodes that are their own root.
 
-def _downhill(edges: DataFrame) -> DataFrame:
-    return edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+    In every pass each node takes its least neighbour as its parent. Its link to that parent moves
+    on to the grandparent, and its other links move to the parents of both their ends, until only
+    stars are left (Liu and Tarjan, 2019). The number of links never grows.
+    """
+    links = edges.selectExpr("a", "b", "true AS moved")
+    while True:
+        downhill = (
+            links.where("a <> b")
+            .groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+            .agg(F.max("moved").alias("moved"))
+        )
+        links, seen = measured_table(downhill, "links", all=F.count("*"), moved=F.count_if("moved"))
+        if not seen["moved"]:
+            return links.selectExpr("a AS node", "b AS root")
+        links = _climb(links.drop("moved"), seen["all"])
 
 
-def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    renames = roots.select(F.col("node").alias(column), "label")
-    relabelled = rows.join(renames, column, "left").withColumn(column, F.coalesce("label", column))
-    return relabelled.select(*rows.columns)
+def _climb(links: DataFrame, total: int) -> DataFrame:
+    ends = links.selectExpr("explode(array(a, b)) AS node", "b")
+    parents = ends.groupBy("node").agg(F.min("b"), F.count("*"))
+    for end, other in ("ab", "ba"):
+        lookup = parents.toDF(end, f"above_{end}", "uses")
+        links = attach_counted(links, lookup, end, 2 * total, spread_by=[other])
+    return links.selectExpr(
+        "IF(b = above_a, a, above_a) AS a", "above_b AS b", "b <> above_a OR b <> above_b AS moved"
+    )

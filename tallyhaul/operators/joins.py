@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.workspace import checkpoint
@@ -20,12 +20,21 @@ MIN_HOT_ROWS = 1000
 POSITIONS_PER_BLOCK = 65_536
 
 
+def text_bytes(*columns: str) -> Column:
+    """An aggregate: the size of the rows, or of some columns, as uncompressed text."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns or "*")))), F.lit(0))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most `text_bytes` that may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows`, measured as uncompressed text, are small enough to send to every executor."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     unnamed = rows.toDF(*(f"c{number}" for number in range(len(rows.columns))))
-    (size,) = unnamed.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return size <= limit
+    (size,) = unnamed.select(text_bytes()).first()
+    return size <= broadcast_limit(rows.sparkSession)
 
 
 def attach(
@@ -33,21 +42,57 @@ def attach(
 ) -> DataFrame:
     """Add the columns of `lookup`, which has one row per key, to `facts` ("left" or "inner").
 
-    The lookup is measured first. If it is small it is broadcast. Otherwise only its entries for
-    hot keys are, and just the remaining facts are shuffled, so no task receives a hot key.
+    The lookup is measured first. If it is small it is broadcast. Otherwise the keys of the facts
+    are counted, and only the entries of hot keys are broadcast, so no task receives a hot key.
     """
     keys = list(keys)
     lookup = checkpoint(lookup)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
+    entries = _entries(lookup, keys)
     hot_keys = _hot_keys(facts, keys).select(*keys)
-    hot_lookup = lookup.join(F.broadcast(hot_keys), keys, "left_semi")
-    marked = facts.join(F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), keys, "left")
-    stays = F.expr(" OR ".join(["_hot IS NOT NULL", *(f"{key} IS NULL" for key in keys)]))
-    in_place = marked.where(stays).join(F.broadcast(hot_lookup), keys, how)
-    shuffled = marked.where(~stays).join(lookup.hint("merge"), keys, how)
-    return in_place.unionByName(shuffled).drop("_hot")
+    found = entries.join(F.broadcast(hot_keys), keys, "left_semi")
+    return _join_around_hot_keys(facts, entries, hot_keys.join(found, keys, "left"), keys, how, ())
+
+
+def attach_counted(
+    facts: DataFrame, lookup: DataFrame, key: str, total: int, spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """A left `attach` that reads `facts` once and never broadcasts more than the hot keys.
+
+    `lookup` has every non-null key of the `total` facts, with the number of its facts as `uses`.
+    The facts of a hot key are dealt out by their partition and the columns `spread_by`.
+    """
+    hot = lookup.where(F.col("uses") > _ordinary_rows(total))
+    entries, hot_entries = (_entries(rows.drop("uses"), [key]) for rows in (lookup, hot))
+    return _join_around_hot_keys(facts, entries, hot_entries, [key], "left", spread_by)
+
+
+def _entries(lookup: DataFrame, keys: list[str]) -> DataFrame:
+    values = [f"`{name}`" for name in lookup.columns if name not in keys]
+    return lookup.select(*keys, F.struct(*values).alias("_entry"))
+
+
+def _join_around_hot_keys(
+    facts: DataFrame,
+    entries: DataFrame,
+    hot_entries: DataFrame,
+    keys: list[str],
+    how: str,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    hot = hot_entries.selectExpr(*keys, "_entry AS _hot_entry", "true AS _hot")
+    # Facts that need nothing from the shuffled entries take a detour past them, to any task.
+    served = F.expr(" OR ".join(["_hot IS NOT NULL", *(f"{key} IS NULL" for key in keys)]))
+    detour = F.when(served, F.xxhash64(F.spark_partition_id(), *spread_by)).otherwise(0)
+    routed = facts.join(F.broadcast(hot), keys, "left").withColumn("_detour", detour)
+    # A plain literal would be folded into a filter, and so drop out of the shuffle key.
+    direct = entries.withColumn("_detour", F.explode(F.array(F.lit(0).cast("long"))))
+    joined = routed.join(direct.hint("merge"), [*keys, "_detour"], "left")
+    joined = joined.withColumn("_entry", F.coalesce("_hot_entry", "_entry"))
+    matched = joined if how == "left" else joined.where("_entry IS NOT NULL")
+    return matched.select("*", "_entry.*").drop("_entry", "_hot_entry", "_hot", "_detour")
 
 
 def match_rows(large: DataFrame, smaller: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -78,10 +123,14 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The hot keys, each with the number of `_slices` that would make its rows ordinary."""
     sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
     (total,) = sizes.selectExpr("coalesce(sum(_rows), 0)").first()
-    slices = F.ceil(F.col("_rows") / max(total / MAX_HOT_KEYS, MIN_HOT_ROWS))
+    slices = F.ceil(F.col("_rows") / _ordinary_rows(total))
     return sizes.select(*keys, slices.alias("_slices")).where("_slices > 1")
 
 
+def _ordinary_rows(total: int) -> float:
+    return max(total / MAX_HOT_KEYS, MIN_HOT_ROWS)
+
+
 def with_next_mark(rows: DataFrame, keys: Sequence[str], position: str, marked: str) -> DataFrame:
     """Add `next_mark`: the nearest later `position` with the same keys at which `marked` is true.
 

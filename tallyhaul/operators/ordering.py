@@ -18,14 +18,19 @@ def sort_rows(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     return tagged.orderBy(*order_by, "_origin").drop("_origin")
 
 
-def with_position(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str,
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> DataFrame:
     """Sort `rows` and number them from 1 without gaps.
 
-    The result's partitions, and the rows inside them, follow the numbering. Only one count per
-    sorted partition is collected.
+    `store` keeps the sorted rows. With the default, the result's partitions and the rows inside
+    them follow the numbering. Only one count per sorted partition is collected.
     """
     place = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    ranged = checkpoint(sort_rows(rows, order_by).withColumns(place))
+    ranged = store(sort_rows(rows, order_by).withColumns(place))
     sizes = sorted(ranged.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
 
     shifts = [0] * (sizes[-1][0] + 1 if sizes else 1)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhaul import filesystem
 from tallyhaul.session import is_local
@@ -36,13 +36,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, label: str) -> DataFrame:
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder inside the shared one that lasts until the application ends."""
+    return filesystem.make_temporary_folder(spark, shared_folder(spark), label)
+
+
+def scratch_table(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Write `rows` to the shared folder, until the application ends, and read them back.
 
     Loops use this instead of `checkpoint`: a checkpoint inherits the estimated size of its plan,
-    which every self-join squares, whereas a written table is planned by its real size.
+    which every self-join squares, whereas a written table is planned by its real size. `options`
+    go to the Parquet writer.
     """
     spark = rows.sparkSession
-    path = filesystem.make_temporary_folder(spark, shared_folder(spark), label)
-    rows.write.parquet(path, mode="append")
+    path = scratch_folder(spark, label)
+    rows.write.options(**options).parquet(path, mode="append")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def measured_table(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
+    """A `scratch_table`, and aggregates of it that are taken during the write at no extra pass."""
+    seen = Observation()
+    watched = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
+    return scratch_table(watched, label), seen.get
