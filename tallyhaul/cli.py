@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tallyhaul.errors import InputError
 from tallyhaul.jobs.loading import run_load_job, run_record_job
 from tallyhaul.jobs.tier_changes import run_tier_job
-from tallyhaul.jobs.volume_alerts import run_alert_job
+from tallyhaul.jobs.volume_report import run_alert_job
 from tallyhaul.plans.catalog import all_queries
 from tallyhaul.session import build_session
 from tallyhaul.sources import layouts
@@ -42,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _alerts(spark: SparkSession, arguments: Namespace) -> None:
+def _volume(spark: SparkSession, arguments: Namespace) -> None:
     run_alert_job(
         spark,
         arguments.shipments,
@@ -97,18 +97,18 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    alerts = job("alerts", _alerts, "find companies whose shipment volume has changed")
-    alerts.add_argument("shipments", help=ANY_INPUT)
-    alerts.add_argument("rosters", help=ANY_INPUT)
-    alerts.add_argument(
+    volume = job("volume", _volume, "find companies whose shipment volume has changed")
+    volume.add_argument("shipments", help=ANY_INPUT)
+    volume.add_argument("rosters", help=ANY_INPUT)
+    volume.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
         default=date.today(),
         help="the run date, optionally with a time (default: today)",
     )
-    alerts.add_argument("--manual", help="fallback assignments, with Sales Rep and Company")
-    alerts.add_argument("--aliases", help="ordered rules, with Alias and Canonical")
-    alerts.add_argument(
+    volume.add_argument("--manual", help="fallback assignments, with Sales Rep and Company")
+    volume.add_argument("--aliases", help="ordered rules, with Alias and Canonical")
+    volume.add_argument(
         "--fix-rep",
         nargs=2,
         action="append",
@@ -116,7 +116,7 @@ def _parser() -> ArgumentParser:
         metavar=("WRONG", "RIGHT"),
         help="correct the spelling of a rep's name; may be repeated",
     )
-    alerts.add_argument("--report-only", action="store_true", help="skip intervals and extracts")
+    volume.add_argument("--report-only", action="store_true", help="skip intervals and extracts")
 
     tiers = job("tiers", _tiers, "list accounts entering a tenure tier")
     tiers.add_argument("accounts", help=ANY_INPUT)

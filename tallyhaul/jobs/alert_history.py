@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul import filesystem
-from tallyhaul.operators.alerts import TOTALS, VERDICT, alert_history, volume_alerts
-from tallyhaul.operators.periods import ALERTS, Alert, Run
+from tallyhaul.operators.periods import COMPARISONS, Alert, Run
 from tallyhaul.operators.revisions import OUTCOME
+from tallyhaul.operators.volume_checks import TOTALS, VERDICT, alert_history, check_volumes
 from tallyhaul.sources.tables import replace_partitions, write_table
 from tallyhaul.workspace import checkpoint
 
@@ -43,7 +43,7 @@ def saved_alert_path(output_dir: str, as_of: date, alert: Alert) -> str:
 
 
 def save_alert_results(
-    shipments: DataFrame, output_dir: str, as_of: date, alerts: Sequence[Alert] = ALERTS
+    shipments: DataFrame, output_dir: str, as_of: date, comparisons: Sequence[Alert] = COMPARISONS
 ) -> DataFrame:
     """Save each alert's results, skipping those that an earlier attempt finished.
 
@@ -51,10 +51,10 @@ def save_alert_results(
     are left over from a stopped attempt and are replaced. Returns all saved rows of the run.
     """
     spark = shipments.sparkSession
-    paths = {alert: saved_alert_path(output_dir, as_of, alert) for alert in alerts}
-    pending = [a for a in alerts if not filesystem.exists(spark, f"{paths[a]}/{FINISHED_MARKER}")]
+    paths = {alert: saved_alert_path(output_dir, as_of, alert) for alert in comparisons}
+    pending = [a for a in comparisons if not filesystem.exists(spark, f"{paths[a]}/{FINISHED_MARKER}")]
     if pending:
-        results = volume_alerts(shipments, as_of, pending)
+        results = check_volumes(shipments, as_of, pending)
         results = checkpoint(results.select("company", "alert", *TOTALS, *VERDICT))
         for alert in pending:
             write_table(results.where(F.col("alert") == alert.label), paths[alert])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul import filesystem
-from tallyhaul.operators.periods import ALERTS, Run, interval_row_counts, rows_by_period
+from tallyhaul.operators.periods import COMPARISONS, Run, interval_row_counts, rows_by_period
 from tallyhaul.operators.reports import attach_alert_status, company_report, company_standing
 from tallyhaul.operators.roster import roster_entries, winning_reps
 from tallyhaul.session import concurrently
@@ -20,7 +20,7 @@ from tallyhaul.sources.tables import SHIPMENT_COLUMNS
 # The headers that readers of the report, the intervals and the extracts expect.
 HEADERS = {
     **layouts.SHIPMENTS.headers,
-    **{alert.column: alert.label for alert in ALERTS},
+    **{alert.column: alert.label for alert in COMPARISONS},
     "shipment_count": "Bill of Lading",
     "first_date": "First Date",
     "last_date": "Last Date",
@@ -65,10 +65,10 @@ def run_alert_job(
     rep_name_fixes: Mapping[str, str] | None = None,
     report_only: bool = False,
 ) -> DataFrame:
-    """Run all five alerts and return the company report as it was written.
+    """Run all five comparisons and return the company report as it was written.
 
     Each input is a CSV file, a folder of them or a Parquet table. The job replaces
-    `company_alerts` in `output_dir` and, unless `report_only` is set, `date_intervals` and
+    `company_report` in `output_dir` and, unless `report_only` is set, `date_intervals` and
     `period_extracts`. Unreadable CSV lines are listed under `quarantine`.
 
     Raises:
@@ -108,7 +108,7 @@ def run_alert_job_on_drop(
 
 def write_company_report(report: DataFrame, output_dir: str) -> DataFrame:
     """Publish the company report in order of company name."""
-    return write_csv_report(report, f"{output_dir}/company_alerts", HEADERS, order_by=["company"])
+    return write_csv_report(report, f"{output_dir}/company_report", HEADERS, order_by=["company"])
 
 
 def write_date_intervals(shipments: DataFrame, output_dir: str, as_of: date) -> DataFrame:
@@ -136,7 +136,7 @@ def write_period_extracts(
     rows = rows_by_period(labelled, as_of)
     written = write_csv_report(rows, folder, HEADERS, split_by=["alert", "period"])
 
-    for alert in ALERTS:
+    for alert in COMPARISONS:
         for period in alert.periods(Run.at(as_of).day):
             extract = f"{folder}/alert={alert.label}/period={period}"
             if not filesystem.exists(shipments.sparkSession, extract):

@@ -87,7 +87,7 @@ def rank_by_cuts(companies: DataFrame, lower_cut: Column, upper_cut: Column) ->
 
 
 def dormant_companies(shipments: DataFrame, as_of: date) -> DataFrame:
-    """Companies too long idle for the gated alerts, with the business of their final year."""
+    """Companies too long idle for the gated comparisons, with the business of their final year."""
     run = Run.at(as_of)
     return (
         daily_activity(shipments)

@@ -1,4 +1,4 @@
-"""Second opinions on the volume alerts: other tests, and a correction for testing many at once."""
+"""Second opinions on the volume checks: other tests, and a correction for testing many at once."""
 
 from collections.abc import Sequence
 from datetime import date

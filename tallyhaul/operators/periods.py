@@ -1,4 +1,4 @@
-"""The five alerts, and the pairs of periods that they compare."""
+"""The five comparisons, and the pairs of periods that they compare."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ ACTIVE_DAYS = 30
 
 @dataclass(frozen=True)
 class Run:
-    """When the alerts are run.
+    """When the comparisons are run.
 
     A run that starts after midnight keeps its clock time in every bound, while shipments stand
     at the start of their day. It therefore misses the first day of each period.
@@ -74,14 +74,14 @@ class Alert:
         return {"previous": self.previous(run_date), "recent": self.recent(run_date)}
 
 
-# The standard alerts: report label, status column, period length and lag in days.
+# The standard comparisons: report label, status column, period length and lag in days.
 MONTHLY_YOY = Alert("Monthly YOY Alert", "monthly_yoy_alert", days=30, lag=365)
 YOY = Alert("YOY Alert", "yoy_alert", days=365, lag=365)
 SIX_MONTHLY = Alert("Six-Monthly Alert", "six_monthly_alert", days=182, lag=182)
 THREE_MONTHLY = Alert("Three-Monthly Alert", "three_monthly_alert", days=90, lag=90)
 MONTHLY = Alert("Monthly Alert", "monthly_alert", days=30, lag=30, gated=False)
 
-ALERTS = (MONTHLY_YOY, YOY, SIX_MONTHLY, THREE_MONTHLY, MONTHLY)
+COMPARISONS = (MONTHLY_YOY, YOY, SIX_MONTHLY, THREE_MONTHLY, MONTHLY)
 REPORT_ORDER = (MONTHLY, MONTHLY_YOY, THREE_MONTHLY, SIX_MONTHLY, YOY)
 STATUS_COLUMNS = tuple(alert.column for alert in REPORT_ORDER)
 
@@ -97,12 +97,12 @@ def in_any(periods: Sequence[Period]) -> Column:
     return reduce(or_, (period.holds() for period in merged))
 
 
-def all_periods(run_date: date, alerts: Sequence[Alert]) -> list[Period]:
+def all_periods(run_date: date, comparisons: Sequence[Alert]) -> list[Period]:
     """Both periods of every alert."""
-    return [period for alert in alerts for period in alert.periods(run_date).values()]
+    return [period for alert in comparisons for period in alert.periods(run_date).values()]
 
 
-def comparison_windows(as_of: date, alerts: Sequence[Alert] = ALERTS) -> Column:
+def comparison_windows(as_of: date, comparisons: Sequence[Alert] = COMPARISONS) -> Column:
     """A generator of one row per alert, with the bounds of both periods.
 
     The bounds are dates, except for a run that starts after midnight, whose time they keep.
@@ -117,11 +117,11 @@ def comparison_windows(as_of: date, alerts: Sequence[Alert] = ALERTS) -> Column:
             "previous_start": alert.previous(start).start,
             "previous_end": alert.previous(start).end,
         }
-        for alert in alerts
+        for alert in comparisons
     )
 
 
-def _period_rows(run: Run, alerts: Sequence[Alert]) -> Column:
+def _period_rows(run: Run, comparisons: Sequence[Alert]) -> Column:
     return literal_rows(
         {
             "alert": alert.label,
@@ -129,34 +129,34 @@ def _period_rows(run: Run, alerts: Sequence[Alert]) -> Column:
             "first_day": run.counted(period).start,
             "last_day": period.end,
         }
-        for alert in alerts
+        for alert in comparisons
         for name, period in alert.periods(run.day).items()
     )
 
 
-def rows_by_period(rows: DataFrame, as_of: date, alerts: Sequence[Alert] = ALERTS) -> DataFrame:
+def rows_by_period(rows: DataFrame, as_of: date, comparisons: Sequence[Alert] = COMPARISONS) -> DataFrame:
     """Repeat each shipment row for every `alert` and `period` that it falls in."""
     run = Run.at(as_of)
     return (
-        rows.where(in_any(all_periods(run.day, alerts)))
+        rows.where(in_any(all_periods(run.day, comparisons)))
         .withColumn("ship_date", ship_date())
-        .select("*", _period_rows(run, alerts))
+        .select("*", _period_rows(run, comparisons))
         .where("ship_date BETWEEN first_day AND last_day")
         .select("alert", "period", *rows.columns)
     )
 
 
 def period_calendar(
-    shipments: DataFrame, run_date: date, alerts: Sequence[Alert] = ALERTS
+    shipments: DataFrame, run_date: date, comparisons: Sequence[Alert] = COMPARISONS
 ) -> DataFrame:
     """One row per alert, period and day, with the number of shipment rows on that day."""
     calendar = (
         shipments.sparkSession.range(1, numPartitions=1)
-        .select(_period_rows(Run(run_date), alerts))
+        .select(_period_rows(Run(run_date), comparisons))
         .selectExpr("*", "posexplode(sequence(first_day, last_day)) AS (day_index, ship_date)")
     )
     counts = (
-        shipments.where(in_any(all_periods(run_date, alerts)))
+        shipments.where(in_any(all_periods(run_date, comparisons)))
         .groupBy(ship_date().alias("ship_date"))
         .count()
     )
@@ -166,19 +166,19 @@ def period_calendar(
 
 
 def interval_row_counts(
-    shipments: DataFrame, as_of: date, alerts: Sequence[Alert] = ALERTS
+    shipments: DataFrame, as_of: date, comparisons: Sequence[Alert] = COMPARISONS
 ) -> DataFrame:
     """The comparison windows with the number of shipment rows in each period, from one scan."""
     run = Run.at(as_of)
 
     def rows_per_alert(name: str) -> Column:
-        counts = [F.count_if(run.counted(a.periods(run.day)[name]).holds()) for a in alerts]
-        return F.map_from_arrays(F.lit([alert.label for alert in alerts]), F.array(*counts))
+        counts = [F.count_if(run.counted(a.periods(run.day)[name]).holds()) for a in comparisons]
+        return F.map_from_arrays(F.lit([alert.label for alert in comparisons]), F.array(*counts))
 
     return (
-        shipments.where(in_any(all_periods(run.day, alerts)))
+        shipments.where(in_any(all_periods(run.day, comparisons)))
         .agg(rows_per_alert("recent").alias("recent"), rows_per_alert("previous").alias("previous"))
-        .select(comparison_windows(as_of, alerts), "*")
+        .select(comparison_windows(as_of, comparisons), "*")
         .selectExpr(
             "* EXCEPT (recent, previous)",
             "recent[alert] AS recent_rows",

@@ -1,4 +1,4 @@
-"""The company report, and the lists for the sales team that build on the alerts."""
+"""The company report, and the lists for the sales team that build on the volume checks."""
 
 from datetime import date
 
@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.labels import LESS, MORE, NO_P_VALUE, NOT_ENOUGH_DATA, UNASSIGNED
-from tallyhaul.operators.alerts import company_statuses
 from tallyhaul.operators.companies import company_summary, with_volume_rank
 from tallyhaul.operators.joins import attach
 from tallyhaul.operators.periods import STATUS_COLUMNS
 from tallyhaul.operators.roster import assign_sales_rep
+from tallyhaul.operators.volume_checks import company_statuses
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
 
 

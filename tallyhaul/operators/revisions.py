@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import dated_before
-from tallyhaul.operators.alerts import volume_alerts
 from tallyhaul.operators.aliases import name_groups
 from tallyhaul.operators.companies import distinct_companies
 from tallyhaul.operators.joins import attach
+from tallyhaul.operators.volume_checks import check_volumes
 from tallyhaul.workspace import checkpoint
 
 OUTCOME = ("previous_count", "recent_count", "status")
@@ -58,7 +58,7 @@ def late_row_restatement(shipments: DataFrame, run_date: date) -> DataFrame:
     """The results that differ between the rows loaded before `run_date` and all rows."""
 
     def outcomes(rows: DataFrame, name: str) -> DataFrame:
-        results = volume_alerts(rows, run_date)
+        results = check_volumes(rows, run_date)
         return results.select("company", "alert", F.struct(*OUTCOME).alias(name))
 
     then = outcomes(shipments.where(dated_before(run_date, "loaded_at")), "was")
@@ -76,8 +76,8 @@ def late_row_restatement(shipments: DataFrame, run_date: date) -> DataFrame:
     )
 
 
-def merged_name_alerts(shipments: DataFrame, aliases: DataFrame, as_of: date) -> DataFrame:
-    """The alerts with all linked spellings of a company tested as one."""
+def merged_name_checks(shipments: DataFrame, aliases: DataFrame, as_of: date) -> DataFrame:
+    """The volume checks with all linked spellings of a company tested as one."""
     groups = checkpoint(name_groups(aliases))
     own_if_unlinked = {"group_name": F.coalesce("group_name", "company")}
     named = shipments.where("company IS NOT NULL")
@@ -89,5 +89,5 @@ def merged_name_alerts(shipments: DataFrame, aliases: DataFrame, as_of: date) ->
         .groupBy("group_name")
         .agg(F.count("*").alias("spellings"))
     )
-    results = volume_alerts(grouped, as_of, keys=["group_name"]).join(spellings, "group_name")
+    results = check_volumes(grouped, as_of, keys=["group_name"]).join(spellings, "group_name")
     return results.select("group_name", "alert", "spellings", *OUTCOME)

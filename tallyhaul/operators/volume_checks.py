@@ -1,6 +1,6 @@
-"""Volume alerts: paired t-tests of daily shipment counts between two periods.
+"""Volume checks: paired t-tests of daily shipment counts between two periods.
 
-However many alerts and run dates are asked for, the plan is one scan and two shuffles. The first
+However many comparisons and run dates are asked for, the plan is one scan and two shuffles. The first
 reduces shipments to one row per company and day, which also spreads the largest customer over the
 calendar. The second brings a company's days together to pair and sum them. Days without shipments
 add nothing to those sums, so no dense calendar is built.
@@ -18,7 +18,7 @@ from tallyhaul.functions.literals import literal_rows
 from tallyhaul.functions.numbers import volume_measures
 from tallyhaul.functions.significance import paired_t_from_sums, student_p_value
 from tallyhaul.operators.companies import company_lifespan, lifespan_measures
-from tallyhaul.operators.periods import ALERTS, REPORT_ORDER, Alert, Run, all_periods, in_any
+from tallyhaul.operators.periods import COMPARISONS, REPORT_ORDER, Alert, Run, all_periods, in_any
 
 TOTALS = ("previous_count", "recent_count", "previous_charge", "recent_charge")
 VERDICT = ("t_stat", "p_value", "status")
@@ -37,10 +37,10 @@ _SUMS = {
 }
 
 
-def volume_alerts(
+def check_volumes(
     shipments: DataFrame,
     as_of: date,
-    alerts: Sequence[Alert] = ALERTS,
+    comparisons: Sequence[Alert] = COMPARISONS,
     keys: Sequence[str] = ("company",),
     alpha: float = SIGNIFICANCE_LEVEL,
 ) -> DataFrame:
@@ -51,8 +51,8 @@ def volume_alerts(
     for a run whose bounds keep the time of day.
     """
     run = Run.at(as_of)
-    days = _paired_days(shipments, keys, all_periods(run.day, alerts), alerts)
-    return _test(days.withColumn("run_date", F.lit(run.day)), keys, alerts, run, alpha).drop(
+    days = _paired_days(shipments, keys, all_periods(run.day, comparisons), comparisons)
+    return _test(days.withColumn("run_date", F.lit(run.day)), keys, comparisons, run, alpha).drop(
         "run_date"
     )
 
@@ -60,41 +60,41 @@ def volume_alerts(
 def alert_history(
     shipments: DataFrame,
     run_dates: Sequence[date],
-    alerts: Sequence[Alert] = ALERTS,
+    comparisons: Sequence[Alert] = COMPARISONS,
     alpha: float = SIGNIFICANCE_LEVEL,
 ) -> DataFrame:
-    """The rows of `volume_alerts` for each `run_date`, each run seeing only earlier shipments."""
+    """The rows of `check_volumes` for each `run_date`, each run seeing only earlier shipments."""
     run_dates = sorted(set(run_dates))
     # Only days before every period may share a row, since all runs see all of those.
-    earliest = min(alert.previous(run_dates[0]).start for alert in alerts)
+    earliest = min(alert.previous(run_dates[0]).start for alert in comparisons)
     known = shipments.where(dated_before(run_dates[-1]))
-    days = _paired_days(known, ["company"], [Period(earliest, run_dates[-1])], alerts)
+    days = _paired_days(known, ["company"], [Period(earliest, run_dates[-1])], comparisons)
     seen = (
         days.withColumn("first_day", F.to_date("first_date"))
         .withColumn("run_date", F.explode(F.lit(run_dates)))
         .where("first_day < run_date")
     )
-    return _test(seen, ["company"], alerts, Run(run_dates[-1]), alpha)
+    return _test(seen, ["company"], comparisons, Run(run_dates[-1]), alpha)
 
 
 def company_statuses(
-    shipments: DataFrame, as_of: date, alerts: Sequence[Alert] = REPORT_ORDER
+    shipments: DataFrame, as_of: date, comparisons: Sequence[Alert] = REPORT_ORDER
 ) -> DataFrame:
     """One row per company: its first and last date, and one status column per alert."""
     statuses = [
         F.max(F.when(F.col("alert") == alert.label, F.col("status"))).alias(alert.column)
-        for alert in alerts
+        for alert in comparisons
     ]
-    results = volume_alerts(shipments, as_of, alerts)
+    results = check_volumes(shipments, as_of, comparisons)
     return results.groupBy("company", "first_date", "last_date").agg(*statuses)
 
 
 def history_eligibility(
-    shipments: DataFrame, as_of: date, alerts: Sequence[Alert] = ALERTS
+    shipments: DataFrame, as_of: date, comparisons: Sequence[Alert] = COMPARISONS
 ) -> DataFrame:
     """Each company's first and last shipping day, and whether each gated alert will test it."""
     run = Run.at(as_of)
-    gated = [alert for alert in alerts if alert.gated]
+    gated = [alert for alert in comparisons if alert.gated]
     return (
         company_lifespan(shipments)
         .select("*", F.lit(run.day).alias("run_date"), _alert_rows(gated))
@@ -109,7 +109,7 @@ def history_eligibility(
 
 
 def _paired_days(
-    shipments: DataFrame, keys: Sequence[str], periods: Sequence[Period], alerts: Sequence[Alert]
+    shipments: DataFrame, keys: Sequence[str], periods: Sequence[Period], comparisons: Sequence[Alert]
 ) -> DataFrame:
     """Daily totals, each with the count of its partner day at every lag in use.
 
@@ -126,13 +126,13 @@ def _paired_days(
         f"partner_{lag}": F.coalesce(
             F.sum("bills").over(calendar.rangeBetween(-lag, -lag)), F.lit(0.0)
         )
-        for lag in sorted({alert.lag for alert in alerts})
+        for lag in sorted({alert.lag for alert in comparisons})
     }
     return days.withColumns(partners)
 
 
 def _test(
-    days: DataFrame, keys: Sequence[str], alerts: Sequence[Alert], run: Run, alpha: float
+    days: DataFrame, keys: Sequence[str], comparisons: Sequence[Alert], run: Run, alpha: float
 ) -> DataFrame:
     """Sum the days of each key and run date, then give one row and verdict per alert."""
     identity = ["run_date", *keys, "alert", "first_date", "last_date"]
@@ -142,9 +142,9 @@ def _test(
         .agg(
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
-            *(_sum_per_alert(name, alerts, run) for name in _SUMS),
+            *(_sum_per_alert(name, comparisons, run) for name in _SUMS),
         )
-        .select("*", _alert_rows(alerts))
+        .select("*", _alert_rows(comparisons))
         .selectExpr(
             *identity,
             *(f"{name}[place] AS {name}" for name in _SUMS),
@@ -163,8 +163,8 @@ def _test(
     )
 
 
-def _sum_per_alert(name: str, alerts: Sequence[Alert], run: Run) -> Column:
-    """One of the `_SUMS` as an array over the alerts, which Spark prunes if nobody reads it."""
+def _sum_per_alert(name: str, comparisons: Sequence[Alert], run: Run) -> Column:
+    """One of the `_SUMS` as an array over the comparisons, which Spark prunes if nobody reads it."""
 
     def for_alert(alert: Alert) -> str:
         days = alert.days - run.missed_days
@@ -174,13 +174,13 @@ def _sum_per_alert(name: str, alerts: Sequence[Alert], run: Run) -> Column:
             partner=f"partner_{alert.lag}",
         )
 
-    return F.expr(f"array({', '.join(map(for_alert, alerts))}) AS {name}")
+    return F.expr(f"array({', '.join(map(for_alert, comparisons))}) AS {name}")
 
 
-def _alert_rows(alerts: Sequence[Alert]) -> Column:
+def _alert_rows(comparisons: Sequence[Alert]) -> Column:
     return literal_rows(
         {"place": place, "alert": a.label, "days": a.days, "lag": a.lag, "gated": a.gated}
-        for place, a in enumerate(alerts)
+        for place, a in enumerate(comparisons)
     )
 
 

@@ -7,7 +7,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 TOPICS = (
-    "alerts",
+    "volume",
     "history",
     "significance",
     "companies",

@@ -11,7 +11,7 @@ from tallyhaul.jobs.loading import (
     write_sorted_shipments,
 )
 from tallyhaul.jobs.tier_changes import run_tier_job
-from tallyhaul.jobs.volume_alerts import run_alert_job_on_drop
+from tallyhaul.jobs.volume_report import run_alert_job_on_drop
 from tallyhaul.operators.periods import STATUS_COLUMNS
 from tallyhaul.plans.common import REP_NAME_FIXES, RUN_DATE, output_folder, present, read_shipments
 from tallyhaul.sources import audits, layouts

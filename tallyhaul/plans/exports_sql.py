@@ -1,8 +1,8 @@
 """SQL statements of the queries in `exports`."""
 
 from tallyhaul.plans.accounts_sql import TIER_CHANGE_REPORT
-from tallyhaul.plans.alerts_sql import COMPANY_ALERT_REPORT
 from tallyhaul.plans.common_sql import SHIPMENT_COLUMNS, STATUS_COLUMNS, over
+from tallyhaul.plans.volume_sql import COMPANY_ALERT_REPORT
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 

@@ -1,4 +1,4 @@
-"""Alerts over time, and stored tables that follow the loads."""
+"""Volume checks over time, and stored tables that follow the loads."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhaul.functions.dates import month_starts
 from tallyhaul.jobs.alert_history import backfill_history
 from tallyhaul.jobs.incremental import CurrentBills
-from tallyhaul.operators import alerts, revisions
+from tallyhaul.operators import revisions, volume_checks
 from tallyhaul.plans.common import RUN_DATE, output_folder, present, read_shipments
 from tallyhaul.streaming.replay import split_into_loads
 
@@ -42,7 +42,7 @@ def alert_status_transitions(
 
 def _monthly_runs(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     run_dates = month_starts(run_date, HISTORY_RUNS)
-    return alerts.alert_history(read_shipments(spark, data_dir), run_dates)
+    return volume_checks.alert_history(read_shipments(spark, data_dir), run_dates)
 
 
 def late_row_restatement(

@@ -1,7 +1,7 @@
 """SQL statements of the queries in `history`."""
 
-from tallyhaul.plans.alerts_sql import VOLUME_ALERT_RESULTS, alert_tests
 from tallyhaul.plans.common_sql import SHIPMENT_COLUMNS, over
+from tallyhaul.plans.volume_sql import VOLUME_ALERT_RESULTS, alert_tests
 
 _MONTHLY_RUNS = "SELECT TIMESTAMP '2022-10-01' + to_months(range::INT) AS as_of FROM range(13)"
 

@@ -1,7 +1,7 @@
 """SQL statements of the queries in `names`."""
 
-from tallyhaul.plans.alerts_sql import VOLUME_ALERT_RESULTS
 from tallyhaul.plans.common_sql import over
+from tallyhaul.plans.volume_sql import VOLUME_ALERT_RESULTS
 
 RESOLVE_ALIAS_CHAINS = """
     WITH RECURSIVE pointers AS (

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhaul.operators import alerts, companies, reports, roster, tiers
+from tallyhaul.operators import companies, reports, roster, tiers, volume_checks
 from tallyhaul.operators.outliers import Fences
 from tallyhaul.plans.common import RUN_DATE, present, read_reps, read_shipments
 from tallyhaul.session import concurrently
@@ -13,7 +13,7 @@ from tallyhaul.sources.tables import read_table
 
 def rep_alert_scorecard(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Per rep and alert: growing and shrinking companies, and the charge that was lost."""
-    results = alerts.volume_alerts(read_shipments(spark, data_dir), run_date)
+    results = volume_checks.check_volumes(read_shipments(spark, data_dir), run_date)
     return present(reports.rep_scorecard(results, read_reps(spark, data_dir)))
 
 

@@ -1,9 +1,9 @@
 """SQL statements of the queries in `sales`."""
 
 from tallyhaul.plans.accounts_sql import TIER_CHANGE_REPORT
-from tallyhaul.plans.alerts_sql import COMPANY_ALERT_REPORT, alert_tests
 from tallyhaul.plans.common_sql import STATUS_COLUMNS
 from tallyhaul.plans.roster_sql import ASSIGN_SALES_REP
+from tallyhaul.plans.volume_sql import COMPANY_ALERT_REPORT, alert_tests
 
 REP_ALERT_SCORECARD = f"""
     SELECT sales_rep, alert, count(*) AS companies,

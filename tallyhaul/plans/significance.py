@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhaul.operators import activity, alerts, hypothesis_tests
+from tallyhaul.operators import activity, hypothesis_tests, volume_checks
 from tallyhaul.operators.periods import MONTHLY_YOY, THREE_MONTHLY
 from tallyhaul.plans.common import RUN_DATE, present, read_shipments
 
@@ -52,7 +52,7 @@ def signed_rank_volume_test(
 def false_discovery_correction(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The alerts corrected for testing many companies, so false alarms stay a small share."""
-    results = alerts.volume_alerts(read_shipments(spark, data_dir), run_date)
+    """The volume checks corrected for testing many companies, so false alarms stay a small share."""
+    results = volume_checks.check_volumes(read_shipments(spark, data_dir), run_date)
     tested = results.select("company", "alert", "status", "p_value")
     return present(hypothesis_tests.false_discovery_correction(tested, "alert"))

@@ -1,7 +1,7 @@
 """SQL statements of the queries in `significance`."""
 
-from tallyhaul.plans.alerts_sql import PAIR_PERIODS, alert_tests
 from tallyhaul.plans.common_sql import paired_t, student_p
+from tallyhaul.plans.volume_sql import PAIR_PERIODS, alert_tests
 
 UNGATED_MONTHLY_YOY_TEST = f"""
     SELECT *, round({student_p("t_stat", "29")}, 6) AS p_value

@@ -1,9 +1,9 @@
 """SQL statements of what the queries in `streams` hold once all rows have arrived."""
 
-from tallyhaul.plans.alerts_sql import ALERT_MONTHLY
 from tallyhaul.plans.common_sql import SHIPMENT_COLUMNS, over
 from tallyhaul.plans.companies_sql import DAILY_ACTIVITY
 from tallyhaul.plans.roster_sql import ASSIGN_SALES_REP
+from tallyhaul.plans.volume_sql import ALERT_MONTHLY
 
 STREAM_DAILY_ACTIVITY = over(
     DAILY_ACTIVITY,

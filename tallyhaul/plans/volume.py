@@ -1,12 +1,12 @@
-"""The volume alerts, the reports that publish them, and the data behind them."""
+"""The volume checks, the reports that publish them, and the data behind them."""
 
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhaul.jobs import volume_alerts as job
-from tallyhaul.operators import activity, alerts, periods, reports
-from tallyhaul.operators.alerts import TOTALS, VERDICT
+from tallyhaul.jobs import volume_report as job
+from tallyhaul.operators import activity, periods, reports, volume_checks
+from tallyhaul.operators.volume_checks import TOTALS, VERDICT
 from tallyhaul.plans.common import REP_NAME_FIXES, RUN_DATE, output_folder, present, read_shipments
 from tallyhaul.sources.tables import table_path
 
@@ -33,28 +33,28 @@ def company_alert_report(
 def volume_alert_results(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Totals, test and status for every company and each of the five alerts."""
-    results = alerts.volume_alerts(read_shipments(spark, data_dir), run_date)
+    """Totals, test and status for every company and each of the five comparisons."""
+    results = volume_checks.check_volumes(read_shipments(spark, data_dir), run_date)
     return present(results.select("company", "alert", *TOTALS, *VERDICT))
 
 
 def period_totals(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every company's bills and charges in both periods of each alert, without the tests."""
-    results = alerts.volume_alerts(read_shipments(spark, data_dir), run_date)
+    results = volume_checks.check_volumes(read_shipments(spark, data_dir), run_date)
     return present(results.select("company", "alert", *TOTALS))
 
 
 def alert_run_at_clock_time(
     spark: SparkSession, data_dir: str, run_date: datetime = DAYTIME_RUN
 ) -> DataFrame:
-    """The five alerts for a run started during the day, which misses each period's first day."""
+    """The five comparisons for a run started during the day, which misses each period's first day."""
     return volume_alert_results(spark, data_dir, run_date)
 
 
 def _one_alert(
     spark: SparkSession, data_dir: str, run_date: date, alert: periods.Alert
 ) -> DataFrame:
-    results = alerts.volume_alerts(read_shipments(spark, data_dir), run_date, [alert])
+    results = volume_checks.check_volumes(read_shipments(spark, data_dir), run_date, [alert])
     return present(results.select("company", *TOTALS, *VERDICT))
 
 
@@ -89,19 +89,19 @@ def alert_monthly_by_mode(
     """The monthly alert per company and mode, to catch a lost line of business."""
     keys = ["company", "mode"]
     shipments = read_shipments(spark, data_dir)
-    results = alerts.volume_alerts(shipments, run_date, [periods.MONTHLY], keys)
+    results = volume_checks.check_volumes(shipments, run_date, [periods.MONTHLY], keys)
     return present(results.select(*keys, "previous_count", "recent_count", *VERDICT))
 
 
 def history_eligibility(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Whether each company's history qualifies it for each gated alert."""
-    return alerts.history_eligibility(read_shipments(spark, data_dir), run_date)
+    return volume_checks.history_eligibility(read_shipments(spark, data_dir), run_date)
 
 
 def attach_alert_status(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Every shipment row with its company's lifespan and statuses, as a feed for dashboards."""
     shipments = read_shipments(spark, data_dir)
-    statuses = alerts.company_statuses(shipments, run_date)
+    statuses = volume_checks.company_statuses(shipments, run_date)
     return present(reports.attach_alert_status(shipments, statuses))
 
 
@@ -118,7 +118,7 @@ def export_period_extracts(
 ) -> DataFrame:
     """Publish the shipment rows of both periods of every alert, so a status can be audited."""
     shipments = read_shipments(spark, data_dir)
-    statuses = alerts.company_statuses(shipments, run_date)
+    statuses = volume_checks.company_statuses(shipments, run_date)
     folder = output_folder(spark, output_dir)
     extracts = job.write_period_extracts(shipments, statuses, folder, run_date)
     others = extracts.drop(*periods.STATUS_COLUMNS).columns

@@ -1,4 +1,4 @@
-"""SQL statements of the queries in `alerts`."""
+"""SQL statements of the queries in `volume`."""
 
 from tallyhaul.plans.common_sql import (
     ALERT_SPECS,
@@ -20,11 +20,11 @@ def alert_tests(
     runs: str = "SELECT TIMESTAMP '2023-10-01' AS as_of",
     keys: str = "company",
     visible: str = "true",
-    alerts: str = "true",
+    comparisons: str = "true",
 ) -> str:
     """The unrounded tests on a dense calendar, per run, key and alert.
 
-    `visible` is a condition on the `ship_day`s that a run sees, and `alerts` one on the alerts.
+    `visible` is a condition on the `ship_day`s that a run sees, and `comparisons` one on the comparisons.
     """
     return f"""
     WITH daily AS (
@@ -39,7 +39,7 @@ def alert_tests(
                NOT gated OR coalesce(first_day <= recent_start - to_days(lag)
                                      AND last_day >= as_of - to_days(31), false) AS eligible,
                recent_start::DATE + to_days(unnest(range(n))::INT) AS recent_day
-        FROM lifespans JOIN {ALERT_SPECS} ON {alerts}),
+        FROM lifespans JOIN {ALERT_SPECS} ON {comparisons}),
     tests AS (
         SELECT as_of, c.id, alert, n, gated, eligible,
                coalesce(sum(p.bills), 0)::BIGINT AS previous_count,
@@ -72,7 +72,7 @@ _RESULT = f"""
 
 def _one_alert(label: str) -> str:
     condition = f"alert = '{label}'"
-    return f"SELECT company, {_RESULT} FROM ({alert_tests(alerts=condition)})"
+    return f"SELECT company, {_RESULT} FROM ({alert_tests(comparisons=condition)})"
 
 
 VOLUME_ALERT_RESULTS = f"SELECT company, alert, {_RESULT} FROM ({alert_tests()})"
@@ -92,7 +92,7 @@ ALERT_MONTHLY = _one_alert("Monthly Alert")
 
 ALERT_MONTHLY_BY_MODE = f"""
     SELECT company, mode, previous_count, recent_count, {_VERDICT}
-    FROM ({alert_tests(keys="company, mode", alerts="NOT gated")})
+    FROM ({alert_tests(keys="company, mode", comparisons="NOT gated")})
 """
 
 HISTORY_ELIGIBILITY = f"""

@@ -15,8 +15,8 @@ from tallyhaul.jobs.alert_history import (
     saved_alert_path,
 )
 from tallyhaul.jobs.loading import write_sorted_shipments
-from tallyhaul.operators.alerts import volume_alerts
 from tallyhaul.operators.periods import SIX_MONTHLY, YOY
+from tallyhaul.operators.volume_checks import check_volumes
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS, read_table
 from tests.awkward import HEADERS
 from tests.support import assert_same_rows, read_report, tuples, write_files
@@ -43,19 +43,19 @@ def test_alert_job_from_csv_files(tmp_path):
         "manual.csv": "Sales Rep,Company\nDesk,Birch\n",
         "aliases.csv": "Alias,Canonical\nAcme,Acme Ltd\n",
         "out/notes.txt": "mine",
-        "out/company_alerts/earlier.csv": "Stale\n",
+        "out/company_report/earlier.csv": "Stale\n",
         "out/period_extracts/alert=YOY Alert/period=previous/earlier.csv": "Stale\n",
     }
     write_files(tmp_path, files)
     out = tmp_path / "out"
     status = run(
-        *("alerts", tmp_path / "shipments.csv", tmp_path / "rosters", "--output", out),
+        *("volume", tmp_path / "shipments.csv", tmp_path / "rosters", "--output", out),
         *("--as-of", RUN_DATE, "--fix-rep", "Rp", "Rep"),
         *("--manual", tmp_path / "manual.csv", "--aliases", tmp_path / "aliases.csv"),
     )
     assert status == 0
 
-    header, rows = read_report(out / "company_alerts")
+    header, rows = read_report(out / "company_report")
     assert ",".join(header) == (
         "Company,Bill of Lading,Date Generated,First Date,Last Date,Charge,Mode,Week Num,"
         "Monthly Alert,Monthly YOY Alert,Three-Monthly Alert,Six-Monthly Alert,YOY Alert,"
@@ -117,7 +117,7 @@ def test_a_missing_column_stops_a_job_before_any_report(tmp_path, awkward_dir, c
     for arguments, missing in [
         (("tiers", path), "Active Months"),
         (("tiers", f"{awkward_dir}/rosters.parquet"), "active_months, margin"),
-        (("alerts", path, path), "Bill of Lading, Charge, Date Generated, Week Num"),
+        (("volume", path, path), "Bill of Lading, Charge, Date Generated, Week Num"),
     ]:
         assert run(*arguments, "--output", out) == 1
         assert f"lacks required columns: {missing}." in capsys.readouterr().err
@@ -160,7 +160,7 @@ def test_rerunning_a_date_replaces_only_that_date(spark, awkward_dir, tmp_path):
     assert tuples(rerun, "run_date", "company") == [(RUN_DATE, "Gone")] * 5
 
 
-def test_a_stopped_run_is_finished_without_redoing_alerts(spark, awkward_dir, tmp_path):
+def test_a_stopped_run_is_finished_without_redoing_comparisons(spark, awkward_dir, tmp_path):
     shipments, out = read_table(spark, awkward_dir, "shipments"), str(tmp_path)
     save_alert_results(shipments, out, RUN_DATE, [YOY])
     finished_files = data_files(tmp_path)
@@ -168,7 +168,7 @@ def test_a_stopped_run_is_finished_without_redoing_alerts(spark, awkward_dir, tm
     Path(saved_alert_path(out, RUN_DATE, SIX_MONTHLY), FINISHED_MARKER).unlink()
 
     saved = save_alert_results(shipments, out, RUN_DATE)
-    assert_same_rows(saved, volume_alerts(shipments, RUN_DATE).select(*saved.columns))
+    assert_same_rows(saved, check_volumes(shipments, RUN_DATE).select(*saved.columns))
     all_files = data_files(tmp_path)
     assert finished_files < all_files
     save_alert_results(shipments, out, RUN_DATE)

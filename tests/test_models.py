@@ -15,10 +15,10 @@ from tallyhaul.models.name_matching import match_names
 from tallyhaul.models.outlook import churn_risk, volume_forecast
 from tallyhaul.models.seasonality import seasonally_adjusted_alert
 from tallyhaul.models.segments import company_segments
-from tallyhaul.operators.alerts import volume_alerts
 from tallyhaul.operators.periods import MONTHLY
+from tallyhaul.operators.volume_checks import check_volumes
 from tallyhaul.plans import predictions
-from tallyhaul.plans.alerts_sql import ALERT_MONTHLY
+from tallyhaul.plans.volume_sql import ALERT_MONTHLY
 from tallyhaul.sources.tables import read_table
 from tests.support import assert_same_rows, frame, keyed, run_sql, series_frame, tuples
 
@@ -184,7 +184,7 @@ def test_a_usual_season_raises_no_alert_but_a_missing_one_does(spark):
     shipments = series_frame(spark, str(days[0]), series)
 
     adjusted = keyed(seasonally_adjusted_alert(shipments, OCTOBER))
-    plain = keyed(volume_alerts(shipments, OCTOBER, [MONTHLY]))
+    plain = keyed(check_volumes(shipments, OCTOBER, [MONTHLY]))
     assert {name: (plain[name].status, adjusted[name].status) for name in levels} == {
         "flat": (UNCHANGED, UNCHANGED),
         "autumn peak": (MORE, UNCHANGED),

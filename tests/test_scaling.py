@@ -11,7 +11,7 @@ from tallyhaul.operators import hypothesis_tests
 from tallyhaul.operators.hypothesis_tests import false_discovery_correction
 from tallyhaul.operators.joins import attach, match_rows
 from tallyhaul.operators.ordering import with_position
-from tallyhaul.plans import accounts, alerts, companies, history, sales
+from tallyhaul.plans import accounts, companies, history, sales, volume
 from tallyhaul.workspace import CHECKPOINT_SETTING, scratch_table, shared_folder
 from tests.support import frame, plan_of, tuples
 
@@ -20,8 +20,8 @@ def partition_sizes(rows) -> list[int]:
     return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
-@pytest.mark.parametrize("query", [alerts.volume_alert_results, history.alert_status_spells])
-def test_all_alerts_take_one_scan_and_two_shuffles(spark, sample_dir, query):
+@pytest.mark.parametrize("query", [volume.volume_alert_results, history.alert_status_spells])
+def test_all_comparisons_take_one_scan_and_two_shuffles(spark, sample_dir, query):
     plan = plan_of(query(spark, sample_dir))
     assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) == 1
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
