@@ -18,6 +18,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """`path` with the characters escaped that a URI cannot hold."""
+    return _open(spark, path)[1].toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
     system, location = _open(spark, path)
@@ -39,7 +44,12 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match the glob `pattern`."""
     system, location = _open(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or []]
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    if not found:
+        return []
+    # One string crosses to Python far faster than a call per path would.
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(found)
+    return paths.mkString("\0").split("\0")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -60,7 +70,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     draft = location.suffix(".draft")
     with closing(system.create(draft)) as stream:
         stream.write(text.encode())
-    if not system.rename(draft, location):
+    publish(spark, f"{path}.draft", path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its final name, so that readers see all of it or nothing."""
+    system, location = _open(spark, path)
+    if not system.rename(_open(spark, draft)[1], location):
         raise OSError(f"Could not create {path}.")
 
 

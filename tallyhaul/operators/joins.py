@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhaul.workspace import checkpoint
+from tallyhaul.workspace import checkpoint, observed
 
 BROADCAST_SETTING = "spark.tallyhaul.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -20,9 +20,9 @@ MIN_HOT_ROWS = 1000
 POSITIONS_PER_BLOCK = 65_536
 
 
-def text_bytes(*columns: str) -> Column:
-    """An aggregate: the size of the rows, or of some columns, as uncompressed text."""
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*columns or "*")))), F.lit(0))
+def text_bytes() -> Column:
+    """An aggregate: the size of the rows as uncompressed text."""
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -46,8 +46,9 @@ def attach(
     are counted, and only the entries of hot keys are broadcast, so no task receives a hot key.
     """
     keys = list(keys)
+    lookup, seen = observed(lookup, size=text_bytes())
     lookup = checkpoint(lookup)
-    if fits_broadcast(lookup):
+    if seen.get["size"] <= broadcast_limit(lookup.sparkSession):
         return facts.join(F.broadcast(lookup), keys, how)
 
     entries = _entries(lookup, keys)
@@ -121,9 +122,9 @@ def match_rows(large: DataFrame, smaller: DataFrame, keys: Sequence[str]) -> Dat
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The hot keys, each with the number of `_slices` that would make its rows ordinary."""
-    sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    (total,) = sizes.selectExpr("coalesce(sum(_rows), 0)").first()
-    slices = F.ceil(F.col("_rows") / _ordinary_rows(total))
+    sizes, seen = observed(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), all=F.sum("_rows"))
+    sizes = checkpoint(sizes.where(F.col("_rows") > MIN_HOT_ROWS))
+    slices = F.ceil(F.col("_rows") / _ordinary_rows(seen.get["all"] or 0))
     return sizes.select(*keys, slices.alias("_slices")).where("_slices > 1")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.literals import literal_rows
-from tallyhaul.operators.joins import attach
+from tallyhaul.operators.joins import attach, match_rows
 from tallyhaul.operators.ordering import first_per_key
 from tallyhaul.workspace import scratch_table
 
@@ -47,7 +47,7 @@ def near_pairs(probes: DataFrame, candidates: DataFrame, max_edits: int = 2) ->
     right = members.where("NOT is_probe").selectExpr("block", "text AS candidate")
     distance = F.levenshtein("probe", "candidate", threshold=max_edits)
     return (
-        left.join(right, "block")
+        match_rows(left, right, ["block"])
         .select("probe", "candidate", distance.alias("distance"))
         .where("distance >= 0")
         .distinct()

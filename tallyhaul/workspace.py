@@ -56,6 +56,11 @@ def scratch_table(rows: DataFrame, label: str, **options: str) -> DataFrame:
 
 def measured_table(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
     """A `scratch_table`, and aggregates of it that are taken during the write at no extra pass."""
-    seen = Observation()
-    watched = rows.observe(seen, *(measure.alias(name) for name, measure in measures.items()))
+    watched, seen = observed(rows, **measures)
     return scratch_table(watched, label), seen.get
+
+
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """`rows`, and the named aggregates that the first action on them will take in passing."""
+    seen = Observation()
+    return rows.observe(seen, *(measure.alias(name) for name, measure in measures.items())), seen
