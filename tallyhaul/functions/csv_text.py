@@ -1,11 +1,14 @@
 """Strict reading of CSV text. Each parser gives null for text that breaks its format."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhaul.errors import InputError
+
 # What the exports write for a missing value.
 NULL_WORDS = ("", "NA", "N/A", "NULL", "NaN")
 
@@ -13,6 +16,12 @@ NULL_WORDS = ("", "NA", "N/A", "NULL", "NaN")
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 
+_DATE_FIELDS = {
+    "yyyy": r"(?!0000)(\d{4})",
+    **{letter: r"(\d\d?)" for letter in "MdHms"},
+    **{letter * 2: r"(\d\d)" for letter in "MdHms"},
+}
+
 
 class DateFormat(NamedTuple):
     """A way of writing dates: its pattern and, unless it is ISO, how to arrange its groups so."""
@@ -20,6 +29,21 @@ class DateFormat(NamedTuple):
     pattern: str
     as_iso: str | None = None
 
+    @classmethod
+    def of(cls, notation: str) -> "DateFormat":
+        """The format that a notation such as `M/d/yyyy H:mm` describes.
+
+        It may use `yyyy`, and M, d, H, m and s: doubled for two digits, or single for one or two.
+        """
+        parts = [match[0] for match in re.finditer(r"([A-Za-z])\1*|.", notation)]
+        fields = [part for part in parts if part.isalpha() and part != "T"]
+        letters = [part[0] for part in fields]
+        if set(fields) - _DATE_FIELDS.keys() or set("yMd") - set(letters):
+            raise InputError(f"{notation!r} is not a date format such as 'M/d/yyyy H:mm'.")
+        groups = (f"${letters.index(unit) + 1}" if unit in letters else "0" for unit in "yMdHms")
+        pattern = "".join(_DATE_FIELDS.get(part) or re.escape(part) for part in parts)
+        return cls(pattern, "{}-{}-{} {}:{}:{}".format(*groups))
+
 
 DATE_FORMATS = (
     DateFormat(r"(?!0000)\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?"),
@@ -27,13 +51,14 @@ DATE_FORMATS = (
 )
 
 
-def _is_exactly(text: Column, pattern: str) -> Column:
+def is_exactly(text: Column, pattern: str) -> Column:
+    """True if all of `text` matches `pattern`."""
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
 def is_record(line: Column) -> Column:
     """True if every quote in `line` opens, closes or is doubled inside a quoted field."""
-    return _is_exactly(line, f"{_FIELD}(?:,{_FIELD})*+")
+    return is_exactly(line, f"{_FIELD}(?:,{_FIELD})*+")
 
 
 def split_record(line: Column) -> Column:
@@ -56,7 +81,7 @@ def null_if_missing(text: Column, null_words: Sequence[str] = NULL_WORDS) -> Col
 def parse_timestamp(text: Column, formats: Sequence[DateFormat] = DATE_FORMATS) -> Column:
     """A real date or time in one of `formats`, as a timestamp without a zone."""
     spellings = [
-        F.when(_is_exactly(text, pattern), F.regexp_replace(text, pattern, iso) if iso else text)
+        F.when(is_exactly(text, pattern), F.regexp_replace(text, pattern, iso) if iso else text)
         for pattern, iso in formats
     ]
     return F.coalesce(*spellings).try_cast("timestamp_ntz")
@@ -64,14 +89,14 @@ def parse_timestamp(text: Column, formats: Sequence[DateFormat] = DATE_FORMATS)
 
 def parse_amount(text: Column) -> Column:
     """A signed amount with at most 16 whole digits and two decimals."""
-    return F.when(_is_exactly(text, r"-?\d{1,16}(\.\d\d?)?"), text).cast("decimal(18,2)")
+    return F.when(is_exactly(text, r"-?\d{1,16}(\.\d\d?)?"), text).cast("decimal(18,2)")
 
 
 def parse_week(text: Column) -> Column:
     """A week number of one or two digits."""
-    return F.when(_is_exactly(text, r"\d\d?"), text).cast("int")
+    return F.when(is_exactly(text, r"\d\d?"), text).cast("int")
 
 
 def parse_number(text: Column) -> Column:
     """A signed decimal number of any length, without an exponent."""
-    return F.when(_is_exactly(text, r"-?\d+(\.\d+)?"), text).cast("double")
+    return F.when(is_exactly(text, r"-?\d+(\.\d+)?"), text).cast("double")

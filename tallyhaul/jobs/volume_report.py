@@ -1,12 +1,15 @@
 """The volume alert job: a company report, the comparison intervals and ten period extracts."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul import filesystem
+from tallyhaul.functions.csv_text import NULL_WORDS
+from tallyhaul.functions.literals import literal_table
 from tallyhaul.operators.periods import COMPARISONS, Run, interval_row_counts, rows_by_period
 from tallyhaul.operators.reports import attach_alert_status, company_report, company_standing
 from tallyhaul.operators.roster import roster_entries, winning_reps
@@ -15,7 +18,7 @@ from tallyhaul.sources import layouts
 from tallyhaul.sources.csv_files import as_text, write_csv_report
 from tallyhaul.sources.exports import read_input
 from tallyhaul.sources.lines import drop_path
-from tallyhaul.sources.tables import SHIPMENT_COLUMNS
+from tallyhaul.sources.tables import SCHEMAS, SHIPMENT_COLUMNS
 
 # The headers that readers of the report, the intervals and the extracts expect.
 HEADERS = {
@@ -56,20 +59,27 @@ EXTRACT_COLUMNS = (
 def run_alert_job(
     spark: SparkSession,
     shipments: str,
-    rosters: str,
+    rosters: str | None,
     output_dir: str,
     as_of: date,
     *,
     manual_assignments: str | None = None,
     aliases: str | None = None,
     rep_name_fixes: Mapping[str, str] | None = None,
+    date_formats: Sequence[str] = (),
+    null_words: Sequence[str] = NULL_WORDS,
     report_only: bool = False,
 ) -> DataFrame:
     """Run all five comparisons and return the company report as it was written.
 
     Each input is a CSV file, a folder of them or a Parquet table. The job replaces
     `company_report` in `output_dir` and, unless `report_only` is set, `date_intervals` and
-    `period_extracts`. Unreadable CSV lines are listed under `quarantine`.
+    `period_extracts`. Unreadable CSV lines are listed under `quarantine`. Without `rosters`, only
+    the manual assignments name reps.
+
+    Given `date_formats`, such as `M/d/yyyy H:mm`, each shipment CSV is read in the one that fits
+    most of its dates, and the choices are written to `date_formats`. `null_words` stand for missing
+    values in the shipment files.
 
     Raises:
         InputError: If an input is absent or lacks a required column. No report is touched then.
@@ -78,13 +88,17 @@ def run_alert_job(
     def read(path: str | None, layout: layouts.Layout) -> DataFrame | None:
         return read_input(spark, path, layout, output_dir)[0] if path else None
 
+    dialect = {"date_formats": tuple(date_formats), "null_words": tuple(null_words)}
     rows, lists, manual, rules = concurrently(
         spark,
-        lambda: read(shipments, layouts.SHIPMENTS),
-        lambda: read(rosters, layouts.ROSTERS).select("source_order", "sales_rep", "company"),
+        lambda: read(shipments, replace(layouts.SHIPMENTS, **dialect)),
+        lambda: read(rosters, layouts.ROSTERS),
         lambda: read(manual_assignments, layouts.MANUAL_ASSIGNMENTS),
         lambda: read(aliases, layouts.ALIASES),
     )
+    if lists is None:
+        lists = literal_table(spark, [], SCHEMAS["rosters"])
+    lists = lists.select("source_order", "sales_rep", "company")
     standing, reps = concurrently(
         spark,
         lambda: company_standing(rows, as_of),

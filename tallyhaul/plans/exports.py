@@ -16,6 +16,7 @@ from tallyhaul.operators.periods import STATUS_COLUMNS
 from tallyhaul.plans.common import REP_NAME_FIXES, RUN_DATE, output_folder, present, read_shipments
 from tallyhaul.sources import audits, layouts
 from tallyhaul.sources.csv_files import scan_csv_folder, write_csv_report
+from tallyhaul.sources.exports import write_quarantine
 from tallyhaul.sources.tables import read_table, table_path
 
 LANDING_TABLE = "export_lines"
@@ -62,9 +63,19 @@ def shipment_records(
     return present(run_record_job(spark, drop, output_folder(spark, output_dir)))
 
 
-def raw_shipment_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_shipment_columns(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The shipment files stacked as text under their own headers, undeclared columns included."""
-    return scan_csv_folder(spark, table_path(data_dir, LANDING_TABLE), layouts.SHIPMENTS.name)
+    drop, familiar = table_path(data_dir, LANDING_TABLE), layouts.SHIPMENTS.headers.values()
+    load = scan_csv_folder(spark, drop, layouts.SHIPMENTS.name, list(familiar))
+    write_quarantine(load, output_folder(spark, output_dir))
+    return load.accepted
+
+
+def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every column of every raw file, and the values that turn it into text."""
+    return audits.infer_types(read_table(spark, data_dir, LANDING_TABLE))
 
 
 def export_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:

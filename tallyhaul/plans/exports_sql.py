@@ -9,7 +9,8 @@ _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 _LINES = f"""
     WITH split AS (
         SELECT *,
-               CASE WHEN regexp_full_match(line_text || ',', '({_FIELD},)+') THEN list_transform(
+               CASE WHEN line_text = '' THEN NULL
+                    WHEN regexp_full_match(line_text || ',', '({_FIELD},)+') THEN list_transform(
                    regexp_extract_all(line_text || ',', '{_FIELD},', 1),
                    lambda f: CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END)
                END AS fields
@@ -167,3 +168,29 @@ TIER_CHANGES_FROM_CSV_FOLDER = f"""
 """
 
 ROSTER_CSV_EXPORT = "SELECT source_order, sales_rep, company, territory, note FROM rosters"
+
+INFER_EXPORT_TYPES = rf"""
+    WITH cells AS (
+        SELECT folder, file_name, is_data AND is_record AS counts, fields,
+               unnest(header) AS column_name, generate_subscripts(header, 1)::INT AS column_position
+        FROM ({_LINES})),
+    kinds AS (
+        SELECT *, fields[column_position] AS date_text,
+               CASE WHEN NOT counts THEN NULL
+                    WHEN date_text IN ('', 'NA', 'N/A', 'NULL', 'NaN') THEN 'null'
+                    WHEN regexp_full_match(date_text, '-?\d{{1,18}}') THEN 'integer'
+                    WHEN regexp_full_match(date_text, '-?\d+(\.\d+)?') THEN 'decimal'
+                    WHEN {_DATE} IS NOT NULL THEN 'date' ELSE 'text' END AS kind
+        FROM cells)
+    SELECT folder, file_name, column_position, column_name,
+           count(*) FILTER (kind = 'null') AS null_values,
+           count(*) FILTER (kind = 'integer') AS integer_values,
+           count(*) FILTER (kind = 'decimal') AS decimal_values,
+           count(*) FILTER (kind = 'date') AS date_values,
+           count(*) FILTER (kind = 'text') AS text_values,
+           CASE count(kind) - null_values
+                WHEN 0 THEN 'empty' WHEN integer_values THEN 'bigint'
+                WHEN integer_values + decimal_values THEN 'double' WHEN date_values THEN 'timestamp'
+                ELSE 'string' END AS inferred_type
+    FROM kinds GROUP BY folder, file_name, column_position, column_name
+"""

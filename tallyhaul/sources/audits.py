@@ -3,19 +3,34 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.csv_text import parse_amount, parse_timestamp
-from tallyhaul.sources.exports import file_headers, parse_lines
+from tallyhaul.functions.csv_text import (
+    is_exactly,
+    null_if_missing,
+    parse_amount,
+    parse_number,
+    parse_timestamp,
+    unquote,
+)
+from tallyhaul.sources.exports import parse_lines, split_lines
 from tallyhaul.sources.layouts import SHIPMENTS, Field, Layout
-from tallyhaul.sources.lines import FILE_KEY, is_csv_file
+from tallyhaul.sources.lines import FILE_KEY, Lines, is_csv_file, landed_lines
 from tallyhaul.workspace import checkpoint
 
+VALUE_KINDS = ("null", "integer", "decimal", "date", "text")
+
 _CHARGES = Layout(SHIPMENTS.name, (Field("Charge", "charge", parse_amount),))
 _DATES = Layout(SHIPMENTS.name, (Field("Date Generated", "date_text"),))
 
 
 def header_audit(lines: DataFrame) -> DataFrame:
     """Schema drift per folder: how many files have each column, and at how many places."""
-    files = checkpoint(file_headers(lines.where(is_csv_file())))
+    rows, headers = landed_lines(lines.where(is_csv_file()))
+    filled = rows.groupBy(*FILE_KEY).agg(
+        F.expr("count_if(line_text <> '') AS filled"),
+        F.expr("min(line_no) FILTER (WHERE line_text <> '') AS first_filled"),
+    )
+    data_lines = F.expr("filled - INT(first_filled <=> header_line)")
+    files = checkpoint(headers.join(filled, list(FILE_KEY)).withColumn("data_lines", data_lines))
     folders = files.groupBy("folder").agg(
         F.count("*").alias("files"), F.sum("data_lines").alias("lines")
     )
@@ -46,18 +61,19 @@ def control_totals(lines: DataFrame) -> DataFrame:
     Unlike loading, this is lenient: a missing or unreadable amount counts as zero, and the other
     columns are not checked.
     """
-    lines = _shipment_files(lines)
-    files = checkpoint(file_headers(lines))
+    export = _shipment_files(lines)
     amounts = (
-        parse_lines(lines, files, _CHARGES)
+        parse_lines(export, _CHARGES)
         .withColumn("amount", F.expr("IF(reason IS NULL, charge, NULL)"))
         .groupBy(*FILE_KEY)
-        .agg(F.count("amount").alias("amounts"), F.sum("amount").alias("total"))
+        .agg(
+            *map(F.expr, ("count(*) AS lines", "count(amount) AS amounts", "sum(amount) AS total"))
+        )
     )
-    return files.join(amounts, list(FILE_KEY), "left").selectExpr(
+    return export.files.join(amounts, list(FILE_KEY), "left").selectExpr(
         "file_name",
-        "data_lines",
-        "data_lines - coalesce(amounts, 0) AS zeroed_lines",
+        "coalesce(lines, 0) AS data_lines",
+        "coalesce(lines - amounts, 0) AS zeroed_lines",
         "coalesce(total, 0) AS total_charge",
     )
 
@@ -67,9 +83,8 @@ def date_coverage(lines: DataFrame) -> DataFrame:
 
     A file that overlaps another, or stops early, would otherwise show up as a volume alert.
     """
-    lines = _shipment_files(lines)
     return (
-        parse_lines(lines, file_headers(lines), _DATES)
+        parse_lines(_shipment_files(lines), _DATES)
         .select("file_name", F.expr("IF(reason IS NULL, date_text, NULL) AS date_text"))
         .groupBy("file_name", "date_text")
         .agg(F.count("date_text").alias("dates"))
@@ -85,5 +100,52 @@ def date_coverage(lines: DataFrame) -> DataFrame:
     )
 
 
-def _shipment_files(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("folder") == SHIPMENTS.name) & is_csv_file())
+def infer_types(lines: DataFrame) -> DataFrame:
+    """Per file and column: its values counted by `VALUE_KINDS`, and the type that holds them all.
+
+    Lines that are not valid records are left out. A few `text_values` in a column of numbers or
+    dates show what keeps it from being typed.
+    """
+    export = _csv_files(lines)
+    text = F.col("text")
+    tests = (
+        text.isNull(),
+        is_exactly(text, r"-?\d{1,18}"),
+        parse_number(text).isNotNull(),
+        parse_timestamp(text).isNotNull(),
+        F.lit(True),
+    )
+    values = F.posexplode(F.when(F.col("is_record"), F.col("fields"))).alias("place", "field")
+    counts = (
+        split_lines(export)
+        .select(*FILE_KEY, values)
+        .withColumn("text", null_if_missing(unquote(F.col("field"))))
+        .withColumn("kind", F.coalesce(*map(F.when, tests, VALUE_KINDS)))
+        .groupBy(*FILE_KEY, "place")
+        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}_values") for kind in VALUE_KINDS))
+    )
+    inferred = """
+        CASE WHEN text_values > 0 THEN 'string'
+             WHEN date_values > 0 AND integer_values + decimal_values > 0 THEN 'string'
+             WHEN date_values > 0 THEN 'timestamp'
+             WHEN decimal_values > 0 THEN 'double'
+             WHEN integer_values > 0 THEN 'bigint'
+             ELSE 'empty' END
+    """
+    columns = export.files.selectExpr(*FILE_KEY, "posexplode(header) AS (place, column_name)")
+    return columns.join(counts, [*FILE_KEY, "place"], "left").fillna(0).selectExpr(
+        *FILE_KEY,
+        "place + 1 AS column_position",
+        "column_name",
+        *(f"{kind}_values" for kind in VALUE_KINDS),
+        f"{inferred} AS inferred_type",
+    )
+
+
+def _csv_files(lines: DataFrame) -> Lines:
+    rows, files = landed_lines(lines.where(is_csv_file()))
+    return Lines(rows, checkpoint(files))
+
+
+def _shipment_files(lines: DataFrame) -> Lines:
+    return _csv_files(lines.where(F.col("folder") == SHIPMENTS.name))

@@ -2,26 +2,29 @@
 
 import logging
 from collections.abc import Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul import filesystem
 from tallyhaul.errors import InputError
-from tallyhaul.functions.csv_text import null_if_missing, split_record, unquote
+from tallyhaul.functions.csv_text import (
+    DateFormat,
+    null_if_missing,
+    parse_timestamp,
+    split_record,
+    unquote,
+)
 from tallyhaul.operators.joins import attach
 from tallyhaul.operators.ordering import with_position
-from tallyhaul.sources.layouts import Field, Layout
-from tallyhaul.sources.lines import FILE_KEY, LINE_COLUMNS, is_parquet, read_lines
+from tallyhaul.sources.layouts import DATE_COLUMN, Field, Layout
+from tallyhaul.sources.lines import FILE_KEY, LINE_COLUMNS, Lines, is_parquet, read_lines
 from tallyhaul.sources.tables import write_table
-from tallyhaul.workspace import checkpoint
+from tallyhaul.workspace import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
 
-# More distinct column names than this mean that files are arriving without a header line.
-MAX_COLUMN_NAMES = 2000
-
 
 @dataclass(frozen=True)
 class Load:
@@ -31,50 +34,46 @@ class Load:
         layout: The layout that was applied, with any extra columns.
         accepted: The order column if any, `file_name`, and the layout's typed columns.
         rejected: `file_name`, `line_no`, `reason` and the unchanged `line_text`.
+        files: One row per file, with its `date_format` if the layout offers a choice.
     """
 
     layout: Layout
     accepted: DataFrame
     rejected: DataFrame
+    files: DataFrame
+
 
+def split_lines(lines: Lines, *per_file: Column | str) -> DataFrame:
+    """Every non-empty data line with the columns `per_file` and its `fields`, still quoted.
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file: `header_line`, the `header` names (null if invalid) and its `data_lines`."""
+    `is_record` tells whether it is a valid record with as many fields as its header.
+    """
+    files = lines.files.select(
+        *FILE_KEY, "header_line", F.array_size("header").alias("width"), *per_file
+    )
     return (
-        lines.groupBy(*FILE_KEY)
-        .agg(
-            F.expr("min(line_no) AS header_line"),
-            F.expr("min_by(line_text, line_no) AS header_text"),
-            F.expr("count_if(line_text <> '') AS filled_lines"),
-        )
-        .select(
-            *FILE_KEY,
-            "header_line",
-            F.transform(split_record(F.col("header_text")), unquote).alias("header"),
-            F.expr("filled_lines - INT(header_text <> '') AS data_lines"),
-        )
+        attach(lines.rows.where("line_text <> ''"), files, FILE_KEY)
+        .where("line_no > header_line")
+        .withColumn("fields", split_record(F.col("line_text")))
+        .withColumn("is_record", F.expr("(array_size(fields) = width) IS TRUE"))
     )
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
+def parse_lines(lines: Lines, layout: Layout) -> DataFrame:
     """Every non-empty data line with the layout's columns and a `reason`, null if accepted."""
     places = [F.array_position("header", item.header).cast("int") - 1 for item in layout.fields]
     absent = F.array_except(F.lit([item.header for item in layout.required]), "header")
-    files = headers.select(
-        *FILE_KEY,
-        "header_line",
-        F.array_size("header").alias("width"),
+    per_file = [
         F.array(*places).alias("places"),
         F.array_size(absent).eqNullSafe(0).alias("complete"),
-    )
+        *(name for name in ("date_format", "has_header") if name in lines.files.columns),
+    ]
     texts = [unquote(F.expr(f"get(fields, places[{place}])")) for place in range(len(places))]
     return (
-        attach(lines.where("line_text <> ''"), files, FILE_KEY)
-        .where("line_no > header_line")
-        .withColumn("fields", split_record(F.col("line_text")))
+        split_lines(lines, *per_file)
         .withColumns({_raw(item.column): text for item, text in zip(layout.fields, texts)})
         .withColumns({item.column: _value(item, layout) for item in layout.fields})
-        .select(*LINE_COLUMNS, *layout.headers, _reason(layout).alias("reason"))
+        .select(*LINE_COLUMNS, *layout.headers, _reason(lines, layout).alias("reason"))
     )
 
 
@@ -88,49 +87,96 @@ def _text(column: str, layout: Layout) -> Column:
 
 def _value(item: Field, layout: Layout) -> Column:
     text = _text(item.column, layout)
+    if item.column == DATE_COLUMN and layout.date_formats:
+        readings = _readings(text, layout).items()
+        return F.coalesce(*(F.when(F.col("date_format") == name, time) for name, time in readings))
     return item.parse(text) if item.parse else text
 
 
-def _reason(layout: Layout) -> Column:
+def _readings(text: Column, layout: Layout) -> dict[str, Column]:
+    return {name: parse_timestamp(text, [DateFormat.of(name)]) for name in layout.date_formats}
+
+
+def _reason(lines: Lines, layout: Layout) -> Column:
     reason = F.when(~F.col("complete") & layout.strict, "missing_column")
-    reason = reason.when(F.expr("(array_size(fields) = width) IS NOT TRUE"), "bad_record")
+    if "has_header" in lines.files.columns:
+        reason = reason.when(~F.col("has_header"), "no_header")
+    reason = reason.when(~F.col("is_record"), "bad_record")
     for column, label in layout.rejections.items():
         reason = reason.when(F.isnull(column) & _text(column, layout).isNotNull(), label)
     return reason
 
 
 def load_export(
-    lines: DataFrame, layout: Layout, *, check_columns: bool = False, keep_extras: bool = False
+    lines: Lines, layout: Layout, *, check_columns: bool = False, keep_extras: bool = False
 ) -> Load:
-    """Parse the lines of an export once, each file by its own header.
+    """Parse the lines of an export, each file by its own header, into one intermediate table.
 
     Args:
         check_columns: Raise `InputError` if a required column is in none of the files.
-        keep_extras: Also return the columns that the layout does not declare, as text.
+        keep_extras: Also return the columns that the layout does not declare, as text. The lines
+            of a file whose first line is evidently no header are then rejected as `no_header`.
     """
-    headers = file_headers(lines)
-    if check_columns or keep_extras:
-        headers = checkpoint(headers)
-        names = _column_names(headers, layout)
-        if check_columns:
-            _require(layout, [item.header for item in layout.required], names)
-        if keep_extras:
-            layout = layout.with_extras(names)
-
-    parsed = checkpoint(
-        parse_lines(lines, headers, layout).withColumn(
-            "line_text", F.expr("IF(reason IS NULL, NULL, line_text)")
-        )
+    if check_columns or keep_extras or layout.date_formats:
+        lines = lines._replace(files=checkpoint(lines.files))
+    if check_columns:
+        needed = [item.header for item in layout.required]
+        _require(layout, needed, _names(lines.files, F.array_intersect("header", F.lit(needed))))
+    if keep_extras:
+        lines = lines._replace(files=lines.files.withColumn("has_header", _has_header(layout)))
+        layout = layout.with_extras(_names(lines.files.where("has_header"), F.col("header")))
+    if layout.date_formats:
+        lines = lines._replace(files=_with_date_format(lines, layout))
+
+    rejected_text = F.expr("IF(reason IS NULL, NULL, line_text)")
+    parsed = scratch_table(
+        parse_lines(lines, layout).withColumn("line_text", rejected_text), "parsed"
     )
     accepted = parsed.where("reason IS NULL").select("file_name", "line_no", *layout.headers)
     if layout.order_column:
         accepted = with_position(accepted, ["file_name", "line_no"], layout.order_column)
-    rejected = parsed.where("reason IS NOT NULL")
-    return Load(
+    rejected = (
+        parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
+    )
+    return Load(layout, accepted.drop("line_no"), rejected, lines.files)
+
+
+def _names(files: DataFrame, names: Column) -> list[str]:
+    found = files.select(F.explode(names).alias("name")).where("name <> ''").distinct()
+    return [row.name for row in found.collect()]
+
+
+def _has_header(layout: Layout) -> Column:
+    """A header has one of the layout's familiar names or, if there are none, no number or date."""
+    if familiar := [*layout.headers.values(), *layout.familiar_headers]:
+        return F.arrays_overlap("header", F.lit(familiar)).eqNullSafe(True)
+    return F.forall("header", lambda name: ~name.rlike(r"\A[-+]?\d[\d .:/-]*\z")).eqNullSafe(True)
+
+
+def _with_date_format(lines: Lines, layout: Layout) -> DataFrame:
+    """The files, each with the first listed `date_format` that reads the most of its dates."""
+    dates = replace(
         layout,
-        accepted.drop("line_no"),
-        rejected.select("file_name", "line_no", "reason", "line_text"),
+        fields=(Field(layout.headers[DATE_COLUMN], "text"),),
+        rejections={},
+        date_formats=(),
     )
+    texts = (
+        parse_lines(lines, dates).selectExpr(*FILE_KEY, "IF(reason IS NULL, text, NULL) AS text")
+    )
+    counts = [
+        F.sum(F.when(time.isNotNull(), F.col("count")).otherwise(0))
+        for time in _readings(F.col("text"), layout).values()
+    ]
+    tallies = (
+        texts.groupBy(*texts.columns).count().groupBy(*FILE_KEY).agg(F.array(*counts).alias("read"))
+    )
+    best = F.coalesce(F.expr("INT(array_position(read, array_max(read)))"), F.lit(1))
+    chosen = {
+        "date_format": F.element_at(F.lit(list(dict.fromkeys(layout.date_formats))), best),
+        "dates_read": F.coalesce(F.array_max("read"), F.lit(0)),
+    }
+    return checkpoint(lines.files.join(tallies, list(FILE_KEY), "left").withColumns(chosen))
 
 
 def read_input(
@@ -138,8 +184,8 @@ def read_input(
 ) -> tuple[DataFrame, Layout]:
     """A job's input, from a typed Parquet table or from anything that `read_lines` accepts.
 
-    Rejected CSV lines are written to `<output_dir>/quarantine/<layout name>`. The layout that is
-    returned names the headers of any extra CSV columns.
+    For CSV input, `write_quarantine` reports on the load. The layout that is returned names the
+    headers of any extra CSV columns.
 
     Raises:
         InputError: If the input is absent or lacks a required column.
@@ -157,7 +203,13 @@ def read_input(
 
 
 def write_quarantine(load: Load, output_dir: str) -> DataFrame:
-    """Replace the export's quarantine table with the rejected lines, and read it back."""
+    """Replace `quarantine/<layout name>` with the rejected lines, and read it back.
+
+    If the files had a choice of date formats, `date_formats/<layout name>` tells which each took.
+    """
+    if load.layout.date_formats:
+        choices = load.files.select("file_name", "date_format", "dates_read")
+        write_table(choices, f"{output_dir}/date_formats/{load.layout.name}")
     path = f"{output_dir}/quarantine/{load.layout.name}"
     quarantine = write_table(load.rejected, path)
     if log.isEnabledFor(logging.INFO) and (rejected := quarantine.count()):
@@ -165,14 +217,6 @@ def write_quarantine(load: Load, output_dir: str) -> DataFrame:
     return quarantine
 
 
-def _column_names(headers: DataFrame, layout: Layout) -> list[str]:
-    names = headers.selectExpr("explode(header) AS name").where("name <> ''").distinct()
-    found = [row.name for row in names.take(MAX_COLUMN_NAMES + 1)]
-    if len(found) > MAX_COLUMN_NAMES:
-        raise InputError(f"The {layout.name} files name over {MAX_COLUMN_NAMES} different columns.")
-    return found
-
-
 def _require(layout: Layout, needed: Iterable[str], present: Collection[str]) -> None:
     if missing := [name for name in needed if name not in present]:
         raise InputError(f"The {layout.name} input lacks required columns: {', '.join(missing)}.")

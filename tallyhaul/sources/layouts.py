@@ -14,6 +14,8 @@ from tallyhaul.functions.csv_text import (
     parse_week,
 )
 
+DATE_COLUMN = "date_generated"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -38,6 +40,9 @@ class Layout:
             order of precedence. Unreadable values of other columns become null.
         order_column: If set, the accepted rows are numbered in it by file name and line.
         null_words: The texts that stand for a missing value.
+        date_formats: Notations such as `M/d/yyyy H:mm`. If there are any, each file's
+            `DATE_COLUMN` is read in the one that fits most of its values, the first on a tie.
+        familiar_headers: Undeclared names that also show a file's first line to be a header.
     """
 
     name: str
@@ -46,6 +51,8 @@ class Layout:
     rejections: Mapping[str, str] = field(default_factory=dict)
     order_column: str | None = None
     null_words: tuple[str, ...] = NULL_WORDS
+    date_formats: tuple[str, ...] = ()
+    familiar_headers: tuple[str, ...] = ()
 
     @property
     def headers(self) -> dict[str, str]:
@@ -73,11 +80,11 @@ SHIPMENTS = Layout(
         Field("Bill of Lading", "bill_of_lading"),
         Field("Mode", "mode"),
         Field("Charge", "charge", parse_amount),
-        Field("Date Generated", "date_generated", parse_timestamp),
+        Field("Date Generated", DATE_COLUMN, parse_timestamp),
         Field("Week Num", "week_num", parse_week),
     ),
     strict=True,
-    rejections={"date_generated": "bad_date", "charge": "bad_charge", "week_num": "bad_week"},
+    rejections={DATE_COLUMN: "bad_date", "charge": "bad_charge", "week_num": "bad_week"},
 )
 
 RECORDS = Layout(
@@ -104,6 +111,10 @@ ACCOUNTS = Layout(
     ),
 )
 
+MONTHLY_ACCOUNTS = replace(
+    ACCOUNTS, fields=(*ACCOUNTS.fields, Field("Report Month", "report_month", parse_timestamp))
+)
+
 ROSTERS = Layout(
     "rosters",
     (

@@ -1,27 +1,39 @@
-"""Raw CSV files as rows of (`folder`, `file_name`, `line_no`, `line_text`).
+"""Raw CSV files as numbered lines. Every line is one record, whatever quotes it holds.
 
 Exports are read as lines because Spark's CSV reader aligns all files of a scan by position, and
 cannot say where a bad line was. Lines come either from the files themselves or from a landing
-table that archives them in the same shape; everything after that is the same for both.
+table that archives them in the same shape; everything after that is the same for both. Trusted
+files with line breaks inside their fields are for `csv_files.scan_csv`.
 """
 
+import uuid
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhaul import filesystem
 from tallyhaul.errors import InputError
-from tallyhaul.functions.csv_text import is_record
-from tallyhaul.operators.joins import attach, with_next_mark
+from tallyhaul.functions.csv_text import split_record, unquote
+from tallyhaul.operators.joins import attach
 from tallyhaul.sources.tables import SCHEMAS
 from tallyhaul.workspace import checkpoint
 
 FILE_KEY = ("folder", "file_name")
 LINE_COLUMNS = (*FILE_KEY, "line_no", "line_text")
 
-# A quote that stays open for longer than this is taken as a mistake, and its lines stand alone.
-MAX_RECORD_LINES = 1000
 
-_HAS_OPEN_QUOTE = """(length(line_text) - length(replace(line_text, '"'))) % 2 = 1"""
+class Lines(NamedTuple):
+    """The content of some CSV files.
+
+    Attributes:
+        rows: One row per line, with the `LINE_COLUMNS`.
+        files: One row per file, with the number of its `header_line` and the names in that as
+            `header`, which is null if the line is empty or not a valid record.
+    """
+
+    rows: DataFrame
+    files: DataFrame
 
 
 def is_csv_file() -> Column:
@@ -30,10 +42,16 @@ def is_csv_file() -> Column:
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a Parquet table rather than CSV files."""
-    if filesystem.any_match(spark, f"{path}/*.csv"):
-        return False
-    return path.rstrip("/").endswith(".parquet") or filesystem.any_match(spark, f"{path}/*.parquet")
+    """Whether `path` is a Parquet table rather than CSV files.
+
+    A table is named `*.parquet`, or is a folder that Spark has finished writing such files to. A
+    drop of CSV files is therefore recognised without being listed.
+    """
+    return path.rstrip("/").endswith(".parquet") or (
+        not filesystem.is_file(spark, path)
+        and filesystem.exists(spark, f"{path}/_SUCCESS")
+        and filesystem.any_match(spark, f"{path}/*.parquet")
+    )
 
 
 def drop_path(spark: SparkSession, drop: str, folder: str) -> str:
@@ -41,31 +59,71 @@ def drop_path(spark: SparkSession, drop: str, folder: str) -> str:
     return drop if is_parquet(spark, drop) else f"{drop}/{folder}"
 
 
-def read_lines(spark: SparkSession, path: str, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, folder: str) -> Lines:
     """The lines of one export, labelled `folder`.
 
-    `path` is a CSV file, a folder whose `.csv` files are read (subfolders are not), or a landing
-    table, from which the `.csv` files of `folder` are taken.
+    `path` is a CSV file, a folder whose `.csv` files are all read (subfolders are not), or a
+    landing table, from which the `.csv` files of `folder` are taken.
 
     Raises:
-        InputError: If there is no CSV file, or one that Spark would silently leave out.
+        InputError: If there is no CSV file.
     """
     if not filesystem.exists(spark, path):
         raise InputError(f"The {folder} input {path} does not exist.")
     if is_parquet(spark, path):
         landed = spark.read.schema(SCHEMAS["export_lines"]).parquet(path)
-        lines = landed.where((F.col("folder") == folder) & is_csv_file()).select(*LINE_COLUMNS)
-        if not lines.isEmpty():
-            return lines
-    elif filesystem.any_match(spark, f"{path}/_*.csv"):
-        raise InputError(f"Rename the CSV files in {path} that start with '_': Spark skips them.")
-    else:
-        files = path if filesystem.is_file(spark, path) else f"{path}/*.csv"
-        if filesystem.any_match(spark, files):
-            return join_wrapped_records(number_lines(locate_lines(spark.read.text(files)), folder))
+        rows = landed.where((F.col("folder") == folder) & is_csv_file())
+        if not rows.isEmpty():
+            return landed_lines(rows)
+    elif (located := _scan_files(spark, path)) is not None:
+        return number_lines(located, folder)
     raise InputError(f"There is no {folder} CSV file in {path}.")
 
 
+def landed_lines(rows: DataFrame) -> Lines:
+    """Rows of a landing table. A file's lowest line number marks its header."""
+    rows = rows.select(*LINE_COLUMNS)
+    lowest = rows.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no"))
+    return Lines(rows, _as_headers(attach(rows, lowest, [*FILE_KEY, "line_no"], "inner")))
+
+
+def _as_headers(first_lines: DataFrame) -> DataFrame:
+    names = F.transform(split_record(F.expr("nullif(line_text, '')")), unquote)
+    return first_lines.select(
+        *FILE_KEY, F.col("line_no").alias("header_line"), names.alias("header")
+    )
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers pass over a file of this name without a word."""
+    return name.startswith((".", "_"))
+
+
+def _scan_files(spark: SparkSession, path: str) -> DataFrame | None:
+    """The `locate_lines` of a file, or of the CSV files in a folder. None if there is no file."""
+    single = filesystem.is_file(spark, path)
+    files = [filesystem.qualified(spark, path)] if single else filesystem.matches(
+        spark, f"{path}/*.csv"
+    )
+    hidden = [file for file in files if is_hidden(file.rpartition("/")[2])]
+    if len(hidden) == len(files):
+        return _scan_hidden_files(spark, hidden) if hidden else None
+    located = locate_lines(spark.read.text(path if single else f"{path}/[^._]*.csv"))
+    return located.union(_scan_hidden_files(spark, hidden)) if hidden else located
+
+
+def _scan_hidden_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Read hidden files in place, through a view file system that shows them under numbers."""
+    view = f"csv{uuid.uuid4().hex}"
+    links = {
+        f"fs.viewfs.mounttable.{view}.link./{number}": filesystem.as_uri(spark, file)
+        for number, file in enumerate(files)
+    }
+    text = spark.read.options(**links).text([f"viewfs://{view}/{n}" for n in range(len(files))])
+    names = F.lit([file.rpartition("/")[2] for file in files])
+    return locate_lines(text).withColumn("file_name", names[F.col("file_name").cast("int")])
+
+
 def locate_lines(text: DataFrame) -> DataFrame:
     """Tag the rows of a batch or streaming text scan with their file and their split of it."""
     return text.selectExpr(
@@ -75,55 +133,35 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame, folder: str) -> DataFrame:
-    """Number the rows of `locate_lines` within each file, from 1.
+def number_lines(located: DataFrame, folder: str) -> Lines:
+    """Number the rows of `locate_lines` within each file, from 1, without copying or sorting them.
 
-    A large file is read in many splits. Each numbers its own lines, and is then shifted by the
-    sizes of the splits before it.
+    A large file is read in many splits. A first pass notes the size and the first line of each.
+    Afterwards a split numbers its own lines, shifted by the sizes of the splits before it.
     """
-    split = ["file_name", "split_start"]
-    scanned = checkpoint(located.withColumn("scan_id", F.monotonically_increasing_id()))
-    lines_through = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = (
-        scanned.groupBy(*split)
-        .agg(F.count("*").alias("size"), F.max("scan_id").alias("last_id"))
-        .select(*split, (lines_through - F.col("last_id")).alias("shift"))
+    split = [*FILE_KEY, "split_start"]
+    scanned = _with_fixed_splits(located).withColumns(
+        {"folder": F.lit(folder), "scan_id": F.monotonically_increasing_id()}
     )
-    numbered = attach(scanned, shifts, split).withColumns(
-        {"folder": F.lit(folder), "line_no": F.expr("scan_id + shift")}
+    # An aggregate that keeps objects is hashed, whereas one that keeps only text would be sorted.
+    splits = checkpoint(
+        scanned.groupBy("file_name", "split_start").agg(
+            F.collect_set("folder")[0].alias("folder"),
+            F.count("*").alias("size"),
+            F.max("scan_id").alias("last_id"),
+            F.min_by("line_text", "scan_id").alias("line_text"),
+        )
     )
-    return numbered.select(*LINE_COLUMNS)
-
+    lines_through = F.sum("size").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = splits.select(*split, (lines_through - F.col("last_id")).alias("shift"))
+    numbered = attach(scanned, shifts, split).withColumn("line_no", F.expr("scan_id + shift"))
+    first_lines = splits.where("split_start = 0").withColumn("line_no", F.lit(1).cast("long"))
+    return Lines(numbered.select(*LINE_COLUMNS), _as_headers(first_lines))
 
-def join_wrapped_records(lines: DataFrame) -> DataFrame:
-    """Merge the lines of each record that has a line break inside a quoted field.
 
-    Such a record runs from one line with an odd number of quotes to the next. A run is merged,
-    under its first line's number, only if it forms a valid record, so a stray quote spoils no line
-    but its own.
-    """
-    ends = lines.where(_HAS_OPEN_QUOTE).select(*FILE_KEY, "line_no")
-    if ends.isEmpty():
-        return lines
-    line_key = [*FILE_KEY, "line_no"]
-    covered = "explode(sequence(first_line, last_line)) AS line_no"
-    runs = (
-        with_next_mark(ends, FILE_KEY, "line_no", "true")
-        .toDF(*FILE_KEY, "first_line", "last_line")
-        .where(f"last_line - first_line < {MAX_RECORD_LINES}")
-    )
-    text = r"array_join(array_sort(collect_list(struct(line_no, line_text))).line_text, '\n')"
-    valid = checkpoint(
-        attach(lines, runs.selectExpr("*", covered), line_key, "inner")
-        .groupBy(*runs.columns)
-        .agg(F.expr(text).alias("line_text"))
-        .where(is_record(F.col("line_text")))
-    )
-    # A line that closes one record cannot also open the next.
-    closers = valid.selectExpr(*FILE_KEY, "last_line AS first_line")
-    records = valid.join(closers, [*FILE_KEY, "first_line"], "left_anti")
-    merged_lines = records.selectExpr(*FILE_KEY, "first_line", covered)
-    single = attach(lines, merged_lines, line_key).where("first_line IS NULL")
-    return single.select(*LINE_COLUMNS).unionByName(
-        records.selectExpr(*FILE_KEY, "first_line AS line_no", "line_text")
+def _with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """The same scan, planned once. Spark would cut the files anew if the cluster changed size."""
+    spark = rows.sparkSession
+    return DataFrame(
+        spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark
     )

@@ -1,34 +1,41 @@
 """Streams that bring rows in: raw exports, repeated deliveries, and the two sides of a bill."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhaul import filesystem
 from tallyhaul.functions.dates import ship_date
 from tallyhaul.functions.numbers import nan_to_null
 from tallyhaul.operators.bills import BILL_KEY
-from tallyhaul.operators.joins import match_rows
+from tallyhaul.operators.joins import attach, match_rows
 from tallyhaul.sources.exports import load_export
 from tallyhaul.sources.layouts import SHIPMENTS
-from tallyhaul.sources.lines import join_wrapped_records, locate_lines, number_lines
+from tallyhaul.sources.lines import locate_lines, number_lines
 from tallyhaul.sources.stored import by_month
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
 from tallyhaul.streaming.runner import StreamJob, append_batch, read_batches, watch_files
 
+log = logging.getLogger(__name__)
+
 
-def export_ingest(
-    spark: SparkSession, inbox: str, output_dir: str, *, multiline: bool = True
-) -> StreamJob:
+def export_ingest(spark: SparkSession, inbox: str, output_dir: str) -> StreamJob:
     """Load each shipment CSV that is moved into `inbox` exactly once, by its own header.
 
     Accepted rows are appended to `shipments` and rejected lines to `quarantine`. The result has
-    one row per file, with its accepted and rejected lines and its accepted charge. Turn
-    `multiline` off if every line is a record of its own, even one with an unclosed quote.
+    one row per file, with its accepted and rejected lines and its accepted charge. A file whose
+    name starts with `.` or `_` counts as still being uploaded: it waits, with a warning.
     """
     accepted, quarantine = f"{output_dir}/shipments", f"{output_dir}/quarantine"
 
+    def warn_of_hidden_files() -> None:
+        for file in filesystem.matches(spark, f"{inbox}/[._]*.csv"):
+            log.warning("%s will be loaded once its name no longer starts with . or _", file)
+
     def store(located: DataFrame, batch: int) -> None:
-        lines = number_lines(located, SHIPMENTS.name)
-        load = load_export(join_wrapped_records(lines) if multiline else lines, SHIPMENTS)
+        warn_of_hidden_files()
+        load = load_export(number_lines(located, SHIPMENTS.name), SHIPMENTS)
         append_batch(load.accepted, accepted, batch)
         append_batch(load.rejected, quarantine, batch)
 
@@ -45,7 +52,8 @@ def export_ingest(
             )
         )
 
-    arriving = locate_lines(watch_files(spark).text(f"{inbox}/*.csv"))
+    warn_of_hidden_files()
+    arriving = locate_lines(watch_files(spark).text(f"{inbox}/[^._]*.csv"))
     return StreamJob(arriving, output_dir, "append", store, result)
 
 
@@ -79,7 +87,7 @@ def bill_matching(shipments: DataFrame, details: DataFrame, output_dir: str) ->
 
     Rows match on company, bill and day, however far apart they arrive. A stream-stream join would
     have to hold both tables in its state store for ever, and cannot split a hot key. So the rows
-    seen are kept in the table `bill_sides`, and each batch is joined with the months it touches.
+    seen are kept in `bill_sides`, and each batch meets only the company days it touches.
     """
     spark = shipments.sparkSession
     seen_path, matched_path = f"{output_dir}/bill_sides", f"{output_dir}/matched_bills"
@@ -101,12 +109,14 @@ def bill_matching(shipments: DataFrame, details: DataFrame, output_dir: str) ->
         seen = read_batches(spark, seen_path, sides.schema)
         is_new, is_detail = F.col("batch") == batch, F.col("is_detail") == 1
         months = [row.month for row in seen.where(is_new).select("month").distinct().collect()]
-        seen = seen.where(F.col("month").isin(months))
+        touched = seen.where(is_new).select("company", "ship_date").distinct()
+        old = seen.where(~is_new & F.col("month").isin(months))
+        old = attach(old, touched.withColumn("touched", F.lit(True)), touched.columns, "inner")
 
         new_bills = seen.where(is_new & ~is_detail).select(*key, *billed)
-        old_bills = seen.where(~is_new & ~is_detail).select(*key, *billed)
+        old_bills = old.where(~is_detail).select(*key, *billed)
         new_details = seen.where(is_new & is_detail).select(*key, *carried)
-        all_details = seen.where(is_detail).select(*key, *carried)
+        all_details = new_details.union(old.where(is_detail).select(*key, *carried))
         matches = match_rows(old_bills, new_details, key).unionByName(
             match_rows(all_details, new_bills, key)
         )

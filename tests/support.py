@@ -2,7 +2,7 @@
 
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -113,6 +113,16 @@ def plan_of(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def recording(store: Callable, seen: list[DataFrame]) -> Callable:
+    """`store`, but also noting in `seen` the rows that it is given."""
+
+    def note_and_store(rows: DataFrame, *arguments, **options):
+        seen.append(rows)
+        return store(rows, *arguments, **options)
+
+    return note_and_store
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:

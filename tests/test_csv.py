@@ -10,13 +10,26 @@ from pyspark.sql import functions as F
 
 from tallyhaul.errors import InputError
 from tallyhaul.functions.csv_text import DateFormat, parse_timestamp
+from tallyhaul.operators import joins
+from tallyhaul.sources import exports
+from tallyhaul.sources import lines as lines_module
 from tallyhaul.sources.csv_files import scan_csv, scan_csv_folder, write_csv_report
 from tallyhaul.sources.exports import load_export
 from tallyhaul.sources.layouts import ROSTERS, SHIPMENTS, Field, Layout
 from tallyhaul.sources.lines import read_lines
 from tallyhaul.sources.tables import table_path
+from tallyhaul.streaming.ingest import export_ingest
 from tests.awkward import FILES, HEADERS, NAMES
-from tests.support import assert_same_rows, frame, read_report, tuples, write_files
+from tests.support import (
+    assert_same_rows,
+    frame,
+    plan_of,
+    read_report,
+    recording,
+    tuples,
+    write_data_folder,
+    write_files,
+)
 
 
 def load(spark, path: str, layout: Layout, **options):
@@ -49,38 +62,111 @@ def test_each_line_is_accepted_or_rejected_for_its_first_fault(spark, tmp_path):
 
 def test_files_and_the_landing_table_load_alike(spark, tmp_path, awkward_dir):
     write_files(tmp_path, {"/".join(key): "\n".join(lines) for key, lines in FILES.items()})
-    with pytest.raises(InputError, match="start with '_'"):
-        load(spark, f"{tmp_path}/shipments", SHIPMENTS)
-    (hidden,) = tmp_path.glob("shipments/_*")
-    hidden.rename(hidden.with_name(hidden.name.lstrip("_")))
-
-    landed = read_lines(spark, table_path(awkward_dir, "export_lines"), "shipments")
-    visible_name = F.ltrim("file_name", F.lit("_"))
-    from_table = load_export(landed.withColumn("file_name", visible_name), SHIPMENTS)
+    from_table = load(spark, table_path(awkward_dir, "export_lines"), SHIPMENTS)
     from_files = load(spark, f"{tmp_path}/shipments", SHIPMENTS)
     assert_same_rows(from_files.accepted, from_table.accepted)
     assert_same_rows(from_files.rejected.drop("line_no"), from_table.rejected.drop("line_no"))
 
 
-def test_a_split_file_keeps_its_order_and_its_wrapped_records(spark, tmp_path):
+def test_a_split_file_keeps_its_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "256")
-    notes = [f'call\n\n"{n}",\nback' if n % 5 == 0 else f"note {n}" for n in range(100)]
+    notes = [f'call "{n}", back' if n % 5 == 0 else f"note {n}" for n in range(100)]
     records = ['Rep,Acme,"' + note.replace('"', '""') + '"' for note in notes]
-    text = "\n".join(["Sales Rep,Company,Note", 'Rep,"stray quote,x', *records])
-    loaded = load(session, write_files(tmp_path, {"big.csv": text}), ROSTERS)
+    text = "\n".join(["Sales Rep,Company,Note", *records, "", 'Rep,"stray quote,x'])
+    lines = read_lines(session, write_files(tmp_path, {"big.csv": text}), "rosters")
+    # The numbering must hold even if the file would now be split in other places.
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    loaded = load_export(lines, ROSTERS)
     assert tuples(loaded.accepted, "source_order", "note") == list(enumerate(notes, start=1))
-    assert tuples(loaded.rejected, "line_no", "reason") == [(2, "bad_record")]
+    assert tuples(loaded.rejected, "line_no", "reason") == [(103, "bad_record")]
+
+
+@pytest.mark.parametrize("good", [500, 1200])
+def test_stray_quotes_spoil_only_their_own_lines(spark, tmp_path, good):
+    lines = [HEADERS["shipments"], '"Acme,1,LTL,1,2023-09-01,35']
+    lines += ["Birch,2,LTL,10,2023-09-01,35"] * good + ['Pipe 12",2,LTL,5,2023-09-02,35']
+    inbox = write_files(tmp_path / "inbox", {"a.csv": "\n".join(lines)})
+    archived = [("a.csv", number, "shipments", text) for number, text in enumerate(lines, start=1)]
+    landing = table_path(write_data_folder(tmp_path, {"export_lines": archived}), "export_lines")
+    for path in (inbox, landing):
+        loaded = load(spark, path, SHIPMENTS)
+        assert loaded.accepted.count() == good
+        assert tuples(loaded.rejected, "line_no") == [(2,), (good + 3,)]
+    watcher = export_ingest(spark, inbox, str(tmp_path / "out"))
+    watcher.catch_up()
+    assert tuples(watcher.result()) == [("a.csv", good, 2, 10 * good)]
+
+
+def test_files_with_hidden_names_are_read_too(spark, tmp_path):
+    names = [".b.csv", "_c [1] 100%.csv", "a.csv"]
+    path = write_files(tmp_path, dict.fromkeys(names, "Sales Rep,Company\nRep,Acme\n"))
+    assert tuples(load(spark, path, ROSTERS).accepted, "file_name") == list(zip(names))
+    assert load(spark, f"{path}/.b.csv", ROSTERS).accepted.count() == 1
+
+
+def test_files_without_a_header_stop_no_job(spark, tmp_path):
+    junk = {f"{n}.csv": ",".join(f"junk {n} {m}" for m in range(300)) + "\nx\n" for n in range(10)}
+    path = write_files(tmp_path, junk | {"a.csv": "Sales Rep,Company,Desk\nRep,Acme,7\nshort\n"})
+    for loaded in (
+        load(spark, path, ROSTERS, check_columns=True, keep_extras=True),
+        scan_csv_folder(spark, path, "rosters", familiar_headers=["Company"]),
+    ):
+        assert "Desk" in loaded.layout.headers.values() and len(loaded.layout.fields) <= 5
+        assert loaded.accepted.count() == 1
+        reasons = tuples(loaded.rejected.groupBy("reason").count())
+        assert reasons == [("bad_record", 1), ("no_header", 10)]
+
+
+def test_loading_sorts_no_lines_and_stores_them_once(spark, tmp_path, awkward_dir, monkeypatch):
+    stored = []
+    for module in (exports, lines_module, joins):
+        for name in {"checkpoint", "scratch_table"} & vars(module).keys():
+            monkeypatch.setattr(module, name, recording(getattr(module, name), stored))
+    write_files(tmp_path, {"a.csv": "\n".join(FILES["shipments", "a.csv"])})
+    for path in (str(tmp_path), table_path(awkward_dir, "export_lines")):
+        stored.clear()
+        load(spark, path, SHIPMENTS, check_columns=True)
+        assert not any("SortAggregate" in plan_of(rows) for rows in stored)
+        assert sum(rows.count() > len(FILES) for rows in stored) == 1
+
+
+def test_each_file_takes_the_date_format_that_reads_most_of_it(spark, tmp_path):
+    dates = {
+        "day first.csv": ["2/1/2023 9:05", "13/1/2023 0:00", "13/1/2023 0:00", "1/13/2023 0:00"],
+        "dotted.csv": ["02.01.2023", "2.1.2023", "30.02.2023"],
+        "tie.csv": ["2/1/2023 23:59"],
+        "undated.csv": ["NA"],
+    }
+    files = {
+        name: "\n".join([HEADERS["shipments"], *(f",,,,{d}," for d in dates[name])])
+        for name in dates
+    }
+    formats = ("M/d/yyyy H:mm", "d/M/yyyy H:mm", "dd.MM.yyyy")
+    loaded = load(spark, write_files(tmp_path, files), replace(SHIPMENTS, date_formats=formats))
+    assert tuples(loaded.files, "file_name", "date_format") == list(
+        zip(dates, (formats[n] for n in (1, 2, 0, 0)))
+    )
+    assert tuples(loaded.accepted.groupBy("file_name").agg(F.min("date_generated"))) == list(
+        zip(
+            dates,
+            [datetime(2023, 1, 2, 9, 5), datetime(2023, 1, 2), datetime(2023, 2, 1, 23, 59), None],
+        )
+    )
+    assert tuples(loaded.rejected, "line_no", "reason") == [(n, "bad_date") for n in (3, 4, 5)]
+    with pytest.raises(InputError, match="not a date format"):
+        DateFormat.of("MMM d, yy")
 
 
 def test_a_folder_is_stacked_by_column_name(spark, tmp_path):
     files = {
         "a.csv": "Sales Rep,Company\nRep 1,Acme\n",
         "b.csv": "No.,Company,Sales Rep\n7,Birch,Rep 2\n",
+        "headless.csv": "Rep 5,2023-09-01\nRep 6,2023-09-02\n",
         "c.csv.bak": "Sales Rep,Company\nRep 3,Cedar\n",
         "old/d.csv": "Sales Rep,Company\nRep 4,Elm\n",
     }
-    stacked = scan_csv_folder(spark, write_files(tmp_path, files), "rosters")
+    stacked = scan_csv_folder(spark, write_files(tmp_path, files), "rosters").accepted
     assert stacked.columns == ["file_name", "Company", "No.", "Sales Rep"]
     assert tuples(stacked) == [("a.csv", "Acme", None, "Rep 1"), ("b.csv", "Birch", "7", "Rep 2")]
 
@@ -104,10 +190,11 @@ def test_an_input_without_csv_files_is_an_error(spark, tmp_path, awkward_dir):
 
 def test_plain_scan_infers_types_or_picks_columns_by_name(spark, tmp_path):
     path = write_files(tmp_path, {"a.csv": 'Bill No.,Note,Charge\n007,"say ""hi""\nnow",N/A\n'})
-    assert tuples(scan_csv(spark, path)) == [(7, 'say "hi"\nnow', "N/A")]
-    assert tuples(scan_csv(spark, path, "Charge DOUBLE, `Bill No.` STRING")) == [(None, "007")]
+    scan = partial(scan_csv, spark, path, multiline=True)
+    assert tuples(scan()) == [(7, 'say "hi"\nnow', "N/A")]
+    assert tuples(scan("Charge DOUBLE, `Bill No.` STRING")) == [(None, "007")]
     with pytest.raises(InputError, match="Mode"):
-        scan_csv(spark, path, "Mode STRING")
+        scan("Mode STRING")
 
 
 def test_a_report_is_ordered_standard_csv_and_reads_back_unchanged(as_if_large, tmp_path):
