@@ -1,7 +1,12 @@
 """Test statistics and their two-sided probabilities.
 
-Spark SQL has no distribution functions, so the tails come from Apache Commons Math, which is on
-every Spark class path. They stay accurate for the tiny p-values that large customers produce.
+Spark SQL has no distribution functions. The tails are computed from Craig's integral with built-in
+expressions, which filters can be pushed past. For v degrees of freedom and s = t^2 / (v + t^2),
+
+    p = (1 + t^2 / v)^(-v/2) * 2/pi * integral over u > 0 of (1 + s sinh(u)^2)^(-v/2) / cosh(u).
+
+The integrand is smooth and positive, so a few dozen steps of the trapezoid rule give twelve digits,
+also for the tiny p-values that large customers produce.
 """
 
 import math
@@ -9,14 +14,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
+# The integral stops where the integrand has fallen below e to the minus this.
+_NEGLIGIBLE = 32.0
+_MAX_STEP = 0.15
 
-
-def _special(owner: str, method: str, argument: Column, *parameters: Column) -> Column:
-    call = F.java_method(
-        F.lit(f"{_SPECIAL_FUNCTIONS}.{owner}"), F.lit(method), argument, *parameters
-    )
-    return F.when(argument.isNotNull(), call.cast("double"))
+# With so many degrees of freedom, Student's distribution is the normal one in double precision.
+_ENDLESS_FREEDOM = 1e20
 
 
 def t_statistic(difference: Column, variance: Column) -> Column:
@@ -37,10 +40,30 @@ def paired_t_from_sums(pairs: Column, total: Column, squares: Column) -> Column:
 
 def student_p_value(t: Column, degrees_of_freedom: Column) -> Column:
     """The two-sided probability of `t` under Student's distribution; null for a null `t`."""
-    unexplained = degrees_of_freedom / (degrees_of_freedom + t * t)
-    return _special("Beta", "regularizedBeta", unexplained, degrees_of_freedom / 2.0, F.lit(0.5))
+
+    def tail(given: Column) -> Column:
+        half, share, step = given["half"], given["share"], given["step"]
+        end = F.asinh(F.sqrt(F.expm1(_NEGLIGIBLE / half) / share))
+        steps = F.sequence(F.lit(1), F.ceil(F.least(end, F.lit(_NEGLIGIBLE)) / step).cast("int"))
+
+        def add(area: Column, sinh_squared: Column) -> Column:
+            return area + F.exp(-half * F.log1p(share * sinh_squared)) / F.sqrt(1 + sinh_squared)
+
+        squares = F.transform(steps, lambda number: F.sinh(number * step) ** 2)
+        return F.aggregate(squares, F.lit(0.5), add) * step * (2 / math.pi)
+
+    half, ratio = degrees_of_freedom / 2.0, t * t / degrees_of_freedom
+    share = ratio / (1 + ratio)
+    step = F.least(0.4 / F.sqrt(half * share), F.lit(_MAX_STEP))
+    given = F.struct(half.alias("half"), share.alias("share"), step.alias("step"))
+    probability = F.exp(-half * F.log1p(ratio)) * F.transform(F.array(given), tail)[0]
+    return (
+        F.when(ratio == 0, 1.0)
+        .when(ratio == math.inf, 0.0)
+        .when(ratio < math.inf, F.least(probability, F.lit(1.0)))
+    )
 
 
 def normal_p_value(z: Column) -> Column:
     """The two-sided probability of `z` under the standard normal distribution."""
-    return _special("Erf", "erfc", F.abs(z) / math.sqrt(2))
+    return student_p_value(z, F.lit(_ENDLESS_FREEDOM))

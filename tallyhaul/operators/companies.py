@@ -22,6 +22,24 @@ _TIME_AND_WEEK = f"""
                   {2**63 - 1}) AS DECIMAL(19, 0)) * {_WEEK_RANGE} + (week_num + {_WEEK_OFFSET})
 """
 
+# Aggregates that merge `summary_parts` into coarser ones, and the summary that the last one gives.
+MERGED_LIFESPAN = ("min(first_date) AS first_date", "max(last_date) AS last_date")
+MERGED_PARTS = (
+    "sum(shipment_count) AS shipment_count",
+    "sum(total_charge) AS total_charge",
+    *MERGED_LIFESPAN,
+    "min(earliest) AS earliest",
+    "max(latest) AS latest",
+)
+SUMMARY = (
+    "shipment_count",
+    "total_charge",
+    "first_date",
+    "last_date",
+    "earliest.mode AS first_mode",
+    f"INT(pmod(latest, {_WEEK_RANGE}) - {_WEEK_OFFSET}) AS last_week_num",
+)
+
 
 def lifespan_measures() -> list[Column]:
     """Aggregates of shipment rows: the earliest and the latest time."""
@@ -49,26 +67,26 @@ def company_volume(shipments: DataFrame) -> DataFrame:
     return totals.select("company", "shipment_count")
 
 
+def summary_parts(shipments: DataFrame, *finer: Column) -> DataFrame:
+    """Partial summaries per company, mode and the columns `finer`, for `MERGED_PARTS` to merge."""
+    return (
+        shipments.where("company IS NOT NULL")
+        .groupBy("company", "mode", *finer)
+        .agg(*volume_measures(), *lifespan_measures(), F.expr(f"max({_TIME_AND_WEEK}) AS latest"))
+        .withColumn(
+            "earliest", F.expr("struct(mode IS NULL, first_date IS NULL, first_date, mode)")
+        )
+    )
+
+
 def company_summary(shipments: DataFrame) -> DataFrame:
     """Each company's totals, lifespan, first known mode and last known week number.
 
     Undated rows count as the latest. Of simultaneous rows, the least mode and the greatest week
     win, so the result never depends on the order of the input.
     """
-    per_mode = (
-        shipments.where("company IS NOT NULL")
-        .groupBy("company", "mode")
-        .agg(*volume_measures(), *lifespan_measures(), F.expr(f"max({_TIME_AND_WEEK}) AS latest"))
-    )
-    measures = (
-        "sum(shipment_count) AS shipment_count",
-        "sum(total_charge) AS total_charge",
-        "min(first_date) AS first_date",
-        "max(last_date) AS last_date",
-        "min(struct(mode IS NULL, first_date IS NULL, first_date, mode)).mode AS first_mode",
-        f"INT(pmod(max(latest), {_WEEK_RANGE}) - {_WEEK_OFFSET}) AS last_week_num",
-    )
-    return per_mode.groupBy("company").agg(*map(F.expr, measures))
+    merged = summary_parts(shipments).groupBy("company").agg(*map(F.expr, MERGED_PARTS))
+    return merged.selectExpr("company", *SUMMARY)
 
 
 def with_volume_rank(companies: DataFrame) -> DataFrame:

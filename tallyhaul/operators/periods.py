@@ -134,7 +134,9 @@ def _period_rows(run: Run, comparisons: Sequence[Alert]) -> Column:
     )
 
 
-def rows_by_period(rows: DataFrame, as_of: date, comparisons: Sequence[Alert] = COMPARISONS) -> DataFrame:
+def rows_by_period(
+    rows: DataFrame, as_of: date, comparisons: Sequence[Alert] = COMPARISONS
+) -> DataFrame:
     """Repeat each shipment row for every `alert` and `period` that it falls in."""
     run = Run.at(as_of)
     return (

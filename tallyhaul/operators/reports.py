@@ -6,18 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.labels import LESS, MORE, NO_P_VALUE, NOT_ENOUGH_DATA, UNASSIGNED
-from tallyhaul.operators.companies import company_summary, with_volume_rank
+from tallyhaul.operators.companies import with_volume_rank
 from tallyhaul.operators.joins import attach
 from tallyhaul.operators.periods import STATUS_COLUMNS
 from tallyhaul.operators.roster import assign_sales_rep
-from tallyhaul.operators.volume_checks import company_statuses
+from tallyhaul.operators.volume_checks import summary_with_statuses
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
 
 
 def company_standing(shipments: DataFrame, as_of: date) -> DataFrame:
     """One row per company with its summary, five alert statuses and volume rank."""
-    statuses = company_statuses(shipments, as_of).select("company", *STATUS_COLUMNS)
-    return with_volume_rank(company_summary(shipments).join(statuses, "company")).selectExpr(
+    return with_volume_rank(summary_with_statuses(shipments, as_of)).selectExpr(
         "company",
         "shipment_count",
         "last_date AS date_generated",

@@ -1,9 +1,9 @@
 """Volume checks: paired t-tests of daily shipment counts between two periods.
 
-However many comparisons and run dates are asked for, the plan is one scan and two shuffles. The first
-reduces shipments to one row per company and day, which also spreads the largest customer over the
-calendar. The second brings a company's days together to pair and sum them. Days without shipments
-add nothing to those sums, so no dense calendar is built.
+However many comparisons and run dates are asked for, the plan is one scan and two shuffles. The
+first reduces shipments to one row per company and day, which also spreads the largest customer over
+the calendar. The second brings a company's days together to pair and sum them. Days without
+shipments add nothing to those sums, so no dense calendar is built.
 """
 
 from collections.abc import Sequence
@@ -17,7 +17,14 @@ from tallyhaul.functions.labels import NO_P_VALUE, NOT_ENOUGH_DATA, SIGNIFICANCE
 from tallyhaul.functions.literals import literal_rows
 from tallyhaul.functions.numbers import volume_measures
 from tallyhaul.functions.significance import paired_t_from_sums, student_p_value
-from tallyhaul.operators.companies import company_lifespan, lifespan_measures
+from tallyhaul.operators.companies import (
+    MERGED_LIFESPAN,
+    MERGED_PARTS,
+    SUMMARY,
+    company_lifespan,
+    lifespan_measures,
+    summary_parts,
+)
 from tallyhaul.operators.periods import COMPARISONS, REPORT_ORDER, Alert, Run, all_periods, in_any
 
 TOTALS = ("previous_count", "recent_count", "previous_charge", "recent_charge")
@@ -52,9 +59,8 @@ def check_volumes(
     """
     run = Run.at(as_of)
     days = _paired_days(shipments, keys, all_periods(run.day, comparisons), comparisons)
-    return _test(days.withColumn("run_date", F.lit(run.day)), keys, comparisons, run, alpha).drop(
-        "run_date"
-    )
+    dated = days.withColumn("run_date", F.lit(run.day))
+    return _test(dated, keys, comparisons, run, alpha).drop("run_date")
 
 
 def alert_history(
@@ -81,12 +87,30 @@ def company_statuses(
     shipments: DataFrame, as_of: date, comparisons: Sequence[Alert] = REPORT_ORDER
 ) -> DataFrame:
     """One row per company: its first and last date, and one status column per alert."""
-    statuses = [
+    results = check_volumes(shipments, as_of, comparisons)
+    return results.groupBy("company", "first_date", "last_date").agg(*_statuses(comparisons))
+
+
+def summary_with_statuses(
+    shipments: DataFrame, as_of: date, comparisons: Sequence[Alert] = REPORT_ORDER
+) -> DataFrame:
+    """`company_summary` and `company_statuses` side by side, still in one scan and two shuffles."""
+    run = Run.at(as_of)
+    parts = summary_parts(shipments, _compared_day(all_periods(run.day, comparisons)))
+    days = parts.repartition("company").groupBy("company", "day_number").agg(
+        *map(F.expr, MERGED_PARTS)
+    )
+    paired = _with_partners(days, ["company"], comparisons).withColumn("run_date", F.lit(run.day))
+    results = _test(paired, ["company"], comparisons, run, SIGNIFICANCE_LEVEL, MERGED_PARTS)
+    summaries = results.groupBy("company", *map(F.expr, SUMMARY))
+    return summaries.agg(*_statuses(comparisons))
+
+
+def _statuses(comparisons: Sequence[Alert]) -> list[Column]:
+    return [
         F.max(F.when(F.col("alert") == alert.label, F.col("status"))).alias(alert.column)
         for alert in comparisons
     ]
-    results = check_volumes(shipments, as_of, comparisons)
-    return results.groupBy("company", "first_date", "last_date").agg(*statuses)
 
 
 def history_eligibility(
@@ -109,18 +133,27 @@ def history_eligibility(
 
 
 def _paired_days(
-    shipments: DataFrame, keys: Sequence[str], periods: Sequence[Period], comparisons: Sequence[Alert]
+    shipments: DataFrame,
+    keys: Sequence[str],
+    periods: Sequence[Period],
+    comparisons: Sequence[Alert],
 ) -> DataFrame:
-    """Daily totals, each with the count of its partner day at every lag in use.
-
-    Days outside `periods` matter only for the lifespan, so they share one row without a date.
-    """
     days = (
         shipments.dropna(subset=list(keys))
-        .groupBy(*keys, F.when(in_any(periods), ship_date()).alias("ship_date"))
+        .groupBy(*keys, _compared_day(periods))
         .agg(*volume_measures(), *lifespan_measures())
-        .selectExpr("*", "DOUBLE(shipment_count) AS bills", "unix_date(ship_date) AS day_number")
     )
+    return _with_partners(days, keys, comparisons)
+
+
+def _compared_day(periods: Sequence[Period]) -> Column:
+    """Days outside `periods` matter only for the lifespan, so they share a null `day_number`."""
+    return F.when(in_any(periods), F.unix_date(ship_date())).alias("day_number")
+
+
+def _with_partners(days: DataFrame, keys: Sequence[str], comparisons: Sequence[Alert]) -> DataFrame:
+    """Daily totals, each with the count of its partner day at every lag in use."""
+    days = days.withColumn("bills", F.col("shipment_count").cast("double"))
     calendar = Window.partitionBy(*keys).orderBy("day_number")
     partners = {
         f"partner_{lag}": F.coalesce(
@@ -132,18 +165,22 @@ def _paired_days(
 
 
 def _test(
-    days: DataFrame, keys: Sequence[str], comparisons: Sequence[Alert], run: Run, alpha: float
+    days: DataFrame,
+    keys: Sequence[str],
+    comparisons: Sequence[Alert],
+    run: Run,
+    alpha: float,
+    carried: Sequence[str] = MERGED_LIFESPAN,
 ) -> DataFrame:
-    """Sum the days of each key and run date, then give one row and verdict per alert."""
-    identity = ["run_date", *keys, "alert", "first_date", "last_date"]
+    """Sum the days of each key and run date, then give one row and verdict per alert.
+
+    The `carried` aggregates, which include the lifespan, are repeated on all rows of a key.
+    """
+    identity = ["run_date", *keys, "alert", *(measure.split(" AS ")[-1] for measure in carried)]
     sums = (
-        days.selectExpr("*", "datediff(run_date, ship_date) AS age")
+        days.selectExpr("*", "unix_date(run_date) - day_number AS age")
         .groupBy(*keys, "run_date")
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            *(_sum_per_alert(name, comparisons, run) for name in _SUMS),
-        )
+        .agg(*map(F.expr, carried), *(_sum_per_alert(name, comparisons, run) for name in _SUMS))
         .select("*", _alert_rows(comparisons))
         .selectExpr(
             *identity,
@@ -164,7 +201,7 @@ def _test(
 
 
 def _sum_per_alert(name: str, comparisons: Sequence[Alert], run: Run) -> Column:
-    """One of the `_SUMS` as an array over the comparisons, which Spark prunes if nobody reads it."""
+    """One of the `_SUMS` as an array over the comparisons, which Spark prunes if it is unused."""
 
     def for_alert(alert: Alert) -> str:
         days = alert.days - run.missed_days

@@ -27,7 +27,7 @@ def company_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_company_alert_results(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The volume checks with linked spellings merged, so a new name does not look like lost business."""
+    """The volume checks with linked spellings merged, so a new name is no lost business."""
     shipments = read_shipments(spark, data_dir)
     return revisions.merged_name_checks(shipments, _rules(spark, data_dir), run_date)
 

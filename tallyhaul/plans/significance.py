@@ -52,7 +52,7 @@ def signed_rank_volume_test(
 def false_discovery_correction(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The volume checks corrected for testing many companies, so false alarms stay a small share."""
+    """The volume checks corrected for testing many companies, so false alarms stay rare."""
     results = volume_checks.check_volumes(read_shipments(spark, data_dir), run_date)
     tested = results.select("company", "alert", "status", "p_value")
     return present(hypothesis_tests.false_discovery_correction(tested, "alert"))

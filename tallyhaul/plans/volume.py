@@ -47,7 +47,7 @@ def period_totals(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
 def alert_run_at_clock_time(
     spark: SparkSession, data_dir: str, run_date: datetime = DAYTIME_RUN
 ) -> DataFrame:
-    """The five comparisons for a run started during the day, which misses each period's first day."""
+    """The five checks for a run started during the day, which misses each period's first day."""
     return volume_alert_results(spark, data_dir, run_date)
 
 

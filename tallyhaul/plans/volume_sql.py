@@ -24,7 +24,8 @@ def alert_tests(
 ) -> str:
     """The unrounded tests on a dense calendar, per run, key and alert.
 
-    `visible` is a condition on the `ship_day`s that a run sees, and `comparisons` one on the comparisons.
+    `visible` is a condition on the `ship_day`s that a run sees, and `comparisons` one on the
+    comparisons.
     """
     return f"""
     WITH daily AS (

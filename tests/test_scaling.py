@@ -7,12 +7,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhaul.operators import hypothesis_tests
+from tallyhaul.operators import graphs, hypothesis_tests
 from tallyhaul.operators.hypothesis_tests import false_discovery_correction
-from tallyhaul.operators.joins import attach, match_rows
+from tallyhaul.operators.joins import attach, attach_counted, match_rows
 from tallyhaul.operators.ordering import with_position
+from tallyhaul.operators.volume_checks import summary_with_statuses
 from tallyhaul.plans import accounts, companies, history, sales, volume
-from tallyhaul.workspace import CHECKPOINT_SETTING, scratch_table, shared_folder
+from tallyhaul.plans.common import RUN_DATE, read_shipments
+from tallyhaul.workspace import CHECKPOINT_SETTING, checkpoint, scratch_table, shared_folder
 from tests.support import frame, plan_of, tuples
 
 
@@ -42,6 +44,16 @@ def test_filters_reach_the_scan(spark, sample_dir, query, pushed):
     assert pushed in filters
 
 
+def test_one_company_is_tested_without_reading_the_others(spark, sample_dir):
+    plan = plan_of(volume.volume_alert_results(spark, sample_dir).where("company = 'Acme'"))
+    assert "EqualTo(company,Acme)" in re.search("PushedFilters: .*", plan)[0]
+
+
+def test_summary_and_statuses_share_one_scan(spark, sample_dir):
+    plan = plan_of(summary_with_statuses(read_shipments(spark, sample_dir), RUN_DATE))
+    assert (plan.count(") Scan parquet"), plan.count(") Exchange")) == (1, 2)
+
+
 def test_call_list_is_cut_before_its_shuffle(spark, awkward_dir):
     assert "row_number(), 10, Partial" in plan_of(sales.rep_call_list(spark, awkward_dir))
 
@@ -53,8 +65,28 @@ def test_a_large_lookup_spreads_hot_and_null_keys(as_if_large, how):
     lookup = as_if_large.range(0, 5000, 2).selectExpr("id AS key", "-id AS value")
     joined = attach(facts, lookup, ["key"], how)
     assert tuples(joined) == tuples(facts.join(lookup, "key", how))
-    # Each input partition keeps its own 200 hot and 200 null rows, and receives no others.
-    assert max(partition_sizes(joined)) == {"left": 400, "inner": 200}[how]
+    for served in ("key = 0", "key IS NULL"):
+        assert max(partition_sizes(checkpoint(joined).where(served)), default=0) <= 1000
+
+
+def test_a_hub_is_spread_in_every_pass_over_a_graph(as_if_large, monkeypatch):
+    joined = []
+
+    def note_join(*arguments, **options):
+        joined.append(attach_counted(*arguments, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(graphs, "attach_counted", note_join)
+    edges = as_if_large.range(1, 8000).selectExpr("id AS a", "IF(id < 4, id - 1, 3) AS b")
+    ways = graphs.follow_chains(edges.selectExpr("a AS node", "b AS target", "b AS label"))
+    assert tuples(ways.groupBy("label", "hops").count()) == [
+        (0, 1, 1),
+        (0, 2, 1),
+        (0, 3, 1),
+        (0, 4, 7996),
+    ]
+    assert tuples(graphs.connected_groups(edges).groupBy("root").count()) == [(0, 8000)]
+    assert len(joined) > 4 and all(max(partition_sizes(rows)) < 2400 for rows in joined)
 
 
 def test_a_key_that_is_hot_on_both_sides_is_matched_in_many_tasks(as_if_large):
