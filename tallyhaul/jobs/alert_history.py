@@ -10,7 +10,7 @@ from tallyhaul import filesystem
 from tallyhaul.operators.periods import COMPARISONS, Alert, Run
 from tallyhaul.operators.revisions import OUTCOME
 from tallyhaul.operators.volume_checks import TOTALS, VERDICT, alert_history, check_volumes
-from tallyhaul.sources.tables import replace_partitions, write_table
+from tallyhaul.sources.tables import replace_runs, write_table
 from tallyhaul.workspace import checkpoint
 
 FINISHED_MARKER = "_FINISHED"
@@ -24,14 +24,7 @@ def backfill_history(shipments: DataFrame, output_dir: str, run_dates: Sequence[
     spark = shipments.sparkSession
     path = f"{output_dir}/alert_history"
     history = alert_history(shipments, run_dates).select("run_date", "company", "alert", *OUTCOME)
-
-    reruns = {day for day in run_dates if filesystem.exists(spark, f"{path}/run_date={day}")}
-    if reruns:
-        # Overwriting by partition would leave a run as it was if it now has no rows.
-        history = checkpoint(history)
-        for day in reruns - {day for (day,) in history.select("run_date").distinct().collect()}:
-            write_table(history.drop("run_date").limit(0), f"{path}/run_date={day}")
-    replace_partitions(history.hint("rebalance", "run_date"), path, "run_date")
+    replace_runs(history, path, "run_date", run_dates)
     return spark.read.schema(history.schema).parquet(path).select(*history.columns)
 
 
@@ -52,7 +45,9 @@ def save_alert_results(
     """
     spark = shipments.sparkSession
     paths = {alert: saved_alert_path(output_dir, as_of, alert) for alert in comparisons}
-    pending = [a for a in comparisons if not filesystem.exists(spark, f"{paths[a]}/{FINISHED_MARKER}")]
+    pending = [
+        a for a in comparisons if not filesystem.exists(spark, f"{paths[a]}/{FINISHED_MARKER}")
+    ]
     if pending:
         results = check_volumes(shipments, as_of, pending)
         results = checkpoint(results.select("company", "alert", *TOTALS, *VERDICT))

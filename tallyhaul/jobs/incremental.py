@@ -1,11 +1,16 @@
 """Stored tables that take in each new load of shipments instead of being rebuilt."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.activity import daily_activity
 from tallyhaul.operators.bills import BILL_KEY
-from tallyhaul.sources.stored import StoredTable, by_hash, by_month
+from tallyhaul.operators.joins import fits_broadcast
+from tallyhaul.operators.ordering import last_per_key
+from tallyhaul.sources.layered import MAX_LAYERS, LayeredTable
+from tallyhaul.sources.stored import StoredTable, by_month
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS, write_table
 
 
@@ -30,7 +35,11 @@ class DailyTotals:
 
 
 class CurrentBills:
-    """The latest version of every bill, kept in `<output_dir>/current_bills`."""
+    """The latest version of every bill, kept in `<output_dir>/current_bills`.
+
+    A bill can change its date, so no partitioning would confine a load to part of the table. Each
+    load's newest versions are appended instead, and outrank older ones when the table is read.
+    """
 
     SCHEMA = """company STRING, bill_of_lading STRING, mode STRING, charge DECIMAL(18, 2),
                 date_generated TIMESTAMP_NTZ, week_num INT, loaded_at TIMESTAMP_NTZ"""
@@ -38,8 +47,9 @@ class CurrentBills:
     # The later columns only settle ties, so that the order of the loads never matters.
     NEWEST_BY = ("loaded_at", "date_generated", "charge", "mode", "week_num")
 
-    def __init__(self, output_dir: str):
-        self._table = StoredTable(f"{output_dir}/current_bills", BILL_KEY, by_hash(BILL_KEY))
+    def __init__(self, output_dir: str, max_layers: int = MAX_LAYERS):
+        path = f"{output_dir}/current_bills"
+        self._table = LayeredTable(path, self.SCHEMA, self._newest, max_layers=max_layers)
         self._set_aside = f"{output_dir}/unidentified_bills"
 
     def upsert(self, shipments: DataFrame, load: int) -> None:
@@ -47,8 +57,25 @@ class CurrentBills:
         rows = shipments.select(*SHIPMENT_COLUMNS, "loaded_at")
         identified = F.expr("company IS NOT NULL AND bill_of_lading IS NOT NULL")
         write_table(rows.where(~identified), f"{self._set_aside}/load={load}")
-        self._table.upsert(rows.where(identified), load, self.NEWEST_BY)
+        self._table.append(rows.where(identified), load)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Drop the superseded versions now, which makes reading cheaper."""
+        self._table.compact(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per bill."""
-        return self._table.read(spark, self.SCHEMA)
+        base, *loads = self._table.layers(spark)
+        if not loads:
+            return base
+        recent = reduce(DataFrame.union, loads)
+        keys = recent.select(*BILL_KEY)
+        if not fits_broadcast(keys):
+            return self._newest(base.union(recent))
+        settled, revised = (
+            base.join(F.broadcast(keys), keys.columns, how) for how in ("left_anti", "left_semi")
+        )
+        return settled.union(self._newest(revised.union(recent)))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, BILL_KEY, self.NEWEST_BY)

@@ -5,7 +5,6 @@ writes to the one that is not in use. A small commit file, written last, then na
 slots. A load that is stopped at any point has therefore changed nothing and can be run again.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +15,7 @@ from pyspark.sql.types import StructType
 from tallyhaul import filesystem
 from tallyhaul.operators.joins import fits_broadcast
 from tallyhaul.operators.ordering import last_per_key
+from tallyhaul.sources.commits import Commit
 from tallyhaul.sources.tables import replace_partitions
 from tallyhaul.workspace import checkpoint
 
@@ -51,7 +51,7 @@ class StoredTable:
 
     def read(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
         """The rows as of the last commit, with the columns of `schema`. A new table is empty."""
-        return self._read(spark, schema, _slots(spark, self._commits(spark)))
+        return self._read(spark, schema, _slots(Commit.latest(spark, self.path)))
 
     def upsert(self, rows: DataFrame, load: int, newest_by: Sequence[str]) -> None:
         """Keep, for each key, the greatest by `newest_by` among the stored row and `rows`."""
@@ -69,17 +69,15 @@ class StoredTable:
 
     def _merge(self, rows: DataFrame, load: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Commit a load. `reduce` turns any number of stored and new rows into one row per key."""
-        spark = rows.sparkSession
-        commits, suffix = self._commits(spark), f"-load-{load}.json"
-        if any(commit.endswith(suffix) for commit in commits):
+        commit = Commit.latest(rows.sparkSession, self.path)
+        if commit.has(load):
             return
-        slots = _slots(spark, commits)
+        slots = _slots(commit)
         if slots:
             slots |= self._write_changes(checkpoint(reduce(rows)), slots, reduce)
         else:
             slots = self._write_first(reduce(rows))
-        commit = f"{self.path}/commits/{len(commits):010}{suffix}"
-        filesystem.write_text(spark, commit, json.dumps(slots))
+        commit.follow_with({str(part): slot for part, slot in slots.items()}, load)
 
     def _write_first(self, rows: DataFrame) -> dict[int, int]:
         placed = self._with_part(rows).hint("rebalance", "part").withColumn("slot", F.lit(0))
@@ -111,9 +109,6 @@ class StoredTable:
     def _with_part(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("part", F.expr(self.partition))
 
-    def _commits(self, spark: SparkSession) -> list[str]:
-        return filesystem.matches(spark, f"{self.path}/commits/*.json")
-
     def _read(
         self, spark: SparkSession, schema: StructType | str, slots: Mapping[int, int]
     ) -> DataFrame:
@@ -121,7 +116,6 @@ class StoredTable:
         return spark.read.schema(schema).parquet(*folders)
 
 
-def _slots(spark: SparkSession, commits: Sequence[str]) -> dict[int, int]:
-    """The slot in use for each partition, according to the latest commit."""
-    latest = json.loads(filesystem.read_text(spark, max(commits))) if commits else {}
-    return {int(part): slot for part, slot in latest.items()}
+def _slots(commit: Commit) -> dict[int, int]:
+    """The slot in use for each partition."""
+    return {int(part): slot for part, slot in commit.folders.items()}

@@ -1,7 +1,13 @@
 """The tables of a data folder, each stored as `<name>.parquet`."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhaul import filesystem
+from tallyhaul.workspace import checkpoint
+
 SCHEMAS = {
     "shipments": """
         company STRING, bill_of_lading STRING, mode STRING, charge DECIMAL(18, 2),
@@ -41,3 +47,14 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Replace those partitions of the Parquet table at `path` that occur in `rows`."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*columns)
     writer.parquet(path, mode="overwrite")
+
+
+def replace_runs(rows: DataFrame, path: str, column: str, days: Iterable[date]) -> None:
+    """Replace the given `days` of a table partitioned by a date `column`, even with no rows."""
+    spark = rows.sparkSession
+    if reruns := {day for day in days if filesystem.exists(spark, f"{path}/{column}={day}")}:
+        # Overwriting by partition would leave a run as it was if it now has no rows.
+        rows = checkpoint(rows)
+        for day in reruns - {day for (day,) in rows.select(column).distinct().collect()}:
+            write_table(rows.drop(column).limit(0), f"{path}/{column}={day}")
+    replace_partitions(rows.hint("rebalance", column), path, column)

@@ -1,5 +1,6 @@
 """Replaying stored history through a stream job, to seed its state before it goes live."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import pairwise, zip_longest
@@ -7,6 +8,7 @@ from itertools import pairwise, zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhaul import filesystem
 from tallyhaul.functions.dates import dated_before, dated_from
 from tallyhaul.streaming.runner import StreamJob
 
@@ -21,14 +23,29 @@ def split_into_loads(rows: DataFrame, column: str, cuts: Sequence[date]) -> list
     return [rows.where(condition) for condition in ranges]
 
 
-def replay(job: StreamJob, loads: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
+def replay(
+    job: StreamJob, loads: Mapping[str, Sequence[DataFrame]], name: str = "history"
+) -> DataFrame:
     """Deliver each inbox's loads in turn, and return the job's final result.
 
-    The job is started from its checkpoint after every delivery and stops once it has caught up.
+    The job is started from its checkpoint after every delivery and stops once it has caught up. A
+    load is known by `name` and its place, so a replay can be repeated, or resumed after a stop.
     """
-    for delivery in zip_longest(*loads.values()):
+    for number, delivery in enumerate(zip_longest(*loads.values()), start=1):
         for inbox, rows in zip(loads, delivery):
             if rows is not None:
-                rows.write.parquet(inbox, mode="append")
+                deliver(rows, inbox, f"{name}-{number}")
         job.catch_up()
     return job.result()
+
+
+def deliver(rows: DataFrame, inbox: str, name: str) -> None:
+    """Put `rows` into `inbox` as the folder `name`, unless a delivery of that name is there.
+
+    The folder is hidden from the stream until it is complete.
+    """
+    spark = rows.sparkSession
+    if not filesystem.exists(spark, f"{inbox}/{name}"):
+        draft = f"{inbox}/_{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        filesystem.publish(spark, draft, f"{inbox}/{name}")

@@ -1,7 +1,6 @@
 """What all stream jobs share: their sources, their checkpoint, and how they are started."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhaul import filesystem
-from tallyhaul.session import is_local
+from tallyhaul.session import is_local, temporary_settings
 from tallyhaul.sources.stored import StoredTable
 from tallyhaul.sources.tables import SCHEMAS, write_table
 
@@ -33,9 +32,9 @@ def watch_files(spark: SparkSession) -> DataStreamReader:
 
 
 def watch_table(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """A stream of the Parquet files that arrive in `inbox`, with the table's declared schema."""
+    """A stream of the Parquet files that arrive in or below `inbox`, with a declared schema."""
     filesystem.make_folder(spark, inbox)
-    return watch_files(spark).schema(SCHEMAS[table]).parquet(inbox)
+    return watch_files(spark).schema(SCHEMAS[table]).parquet(inbox, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,8 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self.store)
         )
-        with _STARTING, _state_defaults(self.rows.sparkSession):
+        spark = self.rows.sparkSession
+        with _STARTING, temporary_settings(spark, _state_defaults(spark)):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -69,21 +69,13 @@ class StreamJob:
         self.start().awaitTermination()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the user has not set, while a query takes its copy."""
+def _state_defaults(spark: SparkSession) -> dict[str, str]:
+    """The state settings that the user has not set. They apply while a query takes its copy."""
     defaults = dict(STATE_SETTINGS)
     if is_local(spark):
         # State partitions are never merged, and Spark's default of 200 would crawl on one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
 
 
 def append_batch(rows: DataFrame, path: str, batch: int, split_by: Sequence[str] = ()) -> None:

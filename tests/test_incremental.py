@@ -4,20 +4,35 @@ import os
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
+from itertools import count
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhaul import filesystem
+from tallyhaul.functions.dates import Period
 from tallyhaul.functions.labels import MORE, UNCHANGED
+from tallyhaul.jobs.archive import ShipmentArchive
 from tallyhaul.jobs.incremental import CurrentBills, DailyTotals
+from tallyhaul.plans.catalog import all_queries
+from tallyhaul.sources.commits import Commit
 from tallyhaul.sources.stored import StoredTable, by_hash
 from tallyhaul.streaming import ingest, monitors, totals
 from tallyhaul.streaming.replay import replay
-from tallyhaul.streaming.runner import STATE_SETTINGS, watch_table
+from tallyhaul.streaming.runner import STATE_SETTINGS, StreamJob, watch_table
 from tests.awkward import HEADERS
-from tests.support import frame, shipment, tuples, write_files
+from tests.support import (
+    assert_same_rows,
+    daily_shipments,
+    frame,
+    plan_of,
+    run_sql,
+    shipment,
+    tuples,
+    write_files,
+)
+from tests.test_queries_against_sql import sql_of
 
 
 @pytest.fixture
@@ -28,11 +43,12 @@ def shipments(spark):
 @pytest.fixture
 def feed(spark, shipments, tmp_path):
     """Start a shipment stream job afresh, deliver some rows to it, and return its result."""
+    numbers = count()
 
     def deliver(make_job, *rows):
         inbox = str(tmp_path / "inbox")
         job = make_job(watch_table(spark, inbox, "shipments"), output_dir=str(tmp_path))
-        return tuples(replay(job, {inbox: [shipments(*rows)]}))
+        return tuples(replay(job, {inbox: [shipments(*rows)]}, name=f"feed{next(numbers)}"))
 
     return deliver
 
@@ -172,11 +188,11 @@ def test_a_bill_is_matched_whichever_side_comes_first(spark, tmp_path):
     assert tuples(matches, "bill_of_lading") == [("1",), ("1",), ("2",)]
 
 
-def test_each_export_however_old_is_ingested_once_across_restarts(spark, tmp_path):
+def test_each_export_however_old_is_ingested_once_across_restarts(spark, tmp_path, caplog):
     deliveries = [
-        {"a.csv": HEADERS["shipments"] + '\n"Two\nLines",1,LTL,2.5,,\nshort\n', "a.tmp": "x\ny\n"},
+        {"a.csv": HEADERS["shipments"] + '\n"Acme, Inc.",1,LTL,2.5,,\nshort\n', "a.tmp": "x\ny\n"},
         {"b.csv": "Charge,Week Num,Date Generated,Mode,Bill of Lading,Company\n4,1,,,,A\n"},
-        {"old/c.csv": HEADERS["shipments"] + "\nA,1,LTL,1,,\n"},
+        dict.fromkeys(["old/c.csv", ".upload.csv"], HEADERS["shipments"] + "\nA,1,LTL,1,,\n"),
     ]
     for files in deliveries:
         inbox = write_files(tmp_path / "inbox", files)
@@ -185,3 +201,79 @@ def test_each_export_however_old_is_ingested_once_across_restarts(spark, tmp_pat
         job = ingest.export_ingest(spark, inbox, str(tmp_path))
         job.catch_up()
     assert tuples(job.result()) == [("a.csv", 1, 1, 2.5), ("b.csv", 1, 0, 4)]
+    assert ".upload.csv will be loaded once" in caplog.text
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
+def test_a_replay_can_be_stopped_and_repeated(spark, awkward_dir, tmp_path, monkeypatch, name):
+    run = partial(all_queries()[name], spark, awkward_dir, output_dir=str(tmp_path))
+    publish = filesystem.publish
+
+    def stop_in_second_delivery(spark, draft, path):
+        if path.endswith("history-2"):
+            raise OSError("stopped on purpose")
+        publish(spark, draft, path)
+
+    stops = [
+        (StreamJob, "catch_up", Mock(side_effect=OSError)),
+        (filesystem, "publish", stop_in_second_delivery),
+    ]
+    for stop in stops:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(*stop)
+            run()
+    for _ in range(2):
+        assert_same_rows(run(), run_sql(sql_of(name), awkward_dir))
+
+
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_a_small_load_leaves_the_stored_bills_untouched_until_compaction(
+    request, session, tmp_path
+):
+    spark = request.getfixturevalue(session)
+    bills = CurrentBills(str(tmp_path), max_layers=2)
+
+    def upsert(load: int, numbers) -> set:
+        rows = [shipment("A", f"2023-01-0{load}", str(number), charge=load) for number in numbers]
+        bills.upsert(frame(spark, "shipments", rows), load)
+        return set(bills.read(spark).inputFiles())
+
+    first = upsert(1, range(500))
+    assert first < upsert(2, [1, 2])
+    assert first.isdisjoint(compacted := upsert(4, [2, 3]))
+    assert upsert(2, [9]) == compacted < upsert(3, [3, 500])
+    assert tuples(bills.read(spark).groupBy("charge").count()) == [(1, 497), (2, 1), (3, 1), (4, 2)]
+
+
+def test_the_latest_commit_is_found_without_listing(spark, tmp_path, monkeypatch):
+    for load in [*range(70), 99]:
+        Commit.latest(spark, str(tmp_path)).follow_with({"last": load}, load)
+    monkeypatch.setattr(filesystem, "exists", probe := Mock(wraps=filesystem.exists))
+    latest = Commit.latest(spark, str(tmp_path))
+    assert (latest.number, latest.loads, latest.folders) == (71, [[0, 69], [99, 99]], {"last": 99})
+    assert probe.call_count < 16
+
+
+def test_a_look_up_reads_one_bucket_and_survives_compaction(spark, shipments, tmp_path):
+    archive = ShipmentArchive(str(tmp_path))
+    assert archive.look_up(spark, "A").collect() == []
+    archive.add(
+        shipments(*daily_shipments("A", "2023-09-01", [1] * 7), shipment("a", "2023-09-02")), 1
+    )
+    archive.add(
+        shipments(shipment("A", "2023-09-03 23:59"), shipment("A", None), shipment(None, None)), 2
+    )
+    for _ in range(2):
+        found = archive.look_up(spark, "A", Period(date(2023, 9, 2), date(2023, 9, 3)))
+        assert [
+            row.date_generated.day for row in found.orderBy("date_generated").collect()
+        ] == [2, 3, 3]
+        assert "PartitionFilters: [isnotnull(bucket" in plan_of(
+            found
+        ) and "EqualTo(company,A)" in plan_of(found)
+        statuses, rows = (
+            part.where("alert = 'Monthly Alert'")
+            for part in archive.check(spark, "A", date(2023, 10, 1))
+        )
+        assert tuples(statuses, "recent_count", "status") == [(8, MORE)] and rows.count() == 8
+        archive.compact(spark)
