@@ -1,6 +1,8 @@
 """Linear models fitted by MLlib and returned as plain column expressions."""
 
+import logging
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -9,6 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhaul.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 50
+
 # Just enough of a ridge to keep the fit defined when two features coincide.
 RIDGE = 1e-3
 
@@ -28,27 +34,39 @@ def fit_least_squares(
 
 
 def fit_probability(examples: DataFrame, features: Sequence[str], outcome: Column) -> Column:
-    """The logistic fit of a boolean outcome, or its smoothed rate if only one value was seen."""
+    """The logistic fit of a boolean outcome, or its smoothed rate if nothing tells cases apart.
+
+    Features that are the same in all examples are left out, as they would make the fit singular.
+    """
     training = _training_set(examples, features, outcome, F.lit(1.0))
-    seen, positive = training.selectExpr("count(*)", "count_if(label = 1)").first()
-    if positive in (0, seen):
+    spreads = (f"min({name}) < max({name})" for name in features)
+    seen, positive, *varies = training.selectExpr(
+        "count(*)", "count_if(label = 1)", *spreads
+    ).first()
+    telling = list(compress(features, varies))
+    if positive in (0, seen) or not telling:
         return F.lit((positive + 1) / (seen + 2))
     # Platt's softened labels keep the fit finite where the features separate the outcomes.
     softened = F.when(F.col("label") == 1, (positive + 1) / (positive + 2))
     training = training.withColumn("label", softened.otherwise(1 / (seen - positive + 2)))
-    return 1 / (1 + F.exp(-_linear_predictor(training, features, family="binomial", tol=1e-4)))
+    return 1 / (1 + F.exp(-_linear_predictor(training, telling, family="binomial", tol=1e-4)))
 
 
 def _training_set(
     examples: DataFrame, features: Sequence[str], label: Column, weight: Column
 ) -> DataFrame:
     targets = (label.cast("double").alias("label"), weight.alias("weight"))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.transform(checkpoint(examples.select(*features, *targets)))
+    return checkpoint(examples.select(*features, *targets))
 
 
 def _linear_predictor(training: DataFrame, features: Sequence[str], **options) -> Column:
-    model = GeneralizedLinearRegression(weightCol="weight", regParam=RIDGE, **options).fit(training)
+    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
+    settings = {"weightCol": "weight", "regParam": RIDGE, "maxIter": MAX_ITERATIONS}
+    model = GeneralizedLinearRegression(**settings, **options).fit(vectors)
+    if model.summary.numIterations >= MAX_ITERATIONS:
+        log.warning(
+            "The fit of %s has not settled; its predictions are rough.", ", ".join(features)
+        )
     fitted = (model.intercept, *model.coefficients)
     intercept, *slopes = (round(float(value), COEFFICIENT_DECIMALS) for value in fitted)
     return sum((slope * F.col(name) for slope, name in zip(slopes, features)), F.lit(intercept))

@@ -1,8 +1,9 @@
 """Learning from the alias rules which other names mean the same company.
 
 The rules teach two things. They show which words people add or drop without meaning another
-company, such as "Group" or "Holdings". And, set against busy customers whose names merely look
-alike, they show which small differences are slips of the pen.
+company, such as "Group" or "Holdings"; names that are nearly alike without those words are the
+candidates. And they supply the examples from which one logistic model learns to score every
+candidate, whether it differs in wording or in spelling.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,29 +11,28 @@ from pyspark.sql import functions as F
 
 from tallyhaul.models.fitting import fit_probability
 from tallyhaul.operators.aliases import name_groups
-from tallyhaul.operators.joins import attach
+from tallyhaul.operators.joins import attach, match_rows
 from tallyhaul.operators.ordering import first_per_key, last_per_key
 from tallyhaul.operators.spelling import near_pairs
 from tallyhaul.workspace import scratch_table
 
-# The kinds of evidence for a match, weakest first.
-EVIDENCE = ("spelling", "wording", "rule")
-
 # A word is optional if it comes and goes in at least this many companies' names.
 MIN_OPTIONAL_WORD_COMPANIES = 2
 
-# Two unlinked names that both have this many shipment rows are taken to be different customers.
-ESTABLISHED_ROWS = 20
-
-# In shorter names, an edit or two makes another name rather than a slip.
-MIN_MISSPELLED_LENGTH = 8
-
-_SPELLING_FEATURES = {
-    "edits": "distance",
-    "length_gap": "abs(length(core) - length(match_core))",
-    "reordered": "INT(array_sort(split(core, '')) = array_sort(split(match_core, '')))",
+# A slip of the pen is rare beside the right name. A differently spelled name that ships at least
+# this share as much, and was left unlinked when the rules were written, is another customer.
+PEER_SHARE = 0.25
+
+_FEATURES = {
+    "same_wording": "INT(distance = 0)",
+    "two_edits": "INT(distance = 2)",
+    "edited_share": "distance / greatest(length(core), length(match.core))",
+    "length_gap": "abs(length(core) - length(match.core))",
+    "reordered": """INT(distance > 0
+                        AND array_sort(split(core, '')) = array_sort(split(match.core, '')))""",
     "other_digits": """INT(regexp_replace(core, '[^0-9]', '')
-                           <> regexp_replace(match_core, '[^0-9]', ''))""",
+                           <> regexp_replace(match.core, '[^0-9]', ''))""",
+    "misspelled_share": "IF(distance > 0, shipment_rows / match.shipment_rows, 0)",
 }
 
 
@@ -41,10 +41,10 @@ def match_names(
 ) -> DataFrame:
     """Match each `company` of either input to a busier shipping name of the same customer.
 
-    Returns `name`, `matched_name`, `probability` and the best kind of `evidence`:
-    "rule" if the alias rules link the two, "wording" if they differ only in case, punctuation and
-    optional words, and "spelling" if a learned model takes them for variants. Only that last kind
-    has a probability below 1. A name that is the busiest of its kind, or alone, has no row.
+    Returns `name`, `matched_name`, `probability` and the kind of `evidence`: "rule" if the alias
+    rules link the two, which is taken as certain; "wording" if they differ only in case,
+    punctuation and optional words; and "spelling" if they are also an edit or two apart. The model
+    scores the last two kinds. A name that is the busiest of its kind, or alone, has no row.
     Matches can form chains but never cycles, so they can be reviewed and added as alias rules.
     """
     groups = scratch_table(name_groups(aliases), "name-groups")
@@ -54,14 +54,11 @@ def match_names(
         .withColumn("standing", F.expr("struct(-shipment_rows AS quietness, company)")),
         "names",
     )
-    by_core = _busiest(names, "core")
-    candidates = (
-        _same(names, _busiest(names, "group_name"), "group_name", "rule")
-        .unionByName(_same(names, by_core, "core", "wording"))
-        .unionByName(_spelled_alike(names, by_core).where(F.col("probability") > min_probability))
-    )
-    best = last_per_key(candidates, ["name"], ["strength", "probability"])
-    return best.select("name", "matched_name", "probability", "evidence")
+    ruled = attach(names, _busiest(names, "group_name"), ["group_name"], "inner")
+    learned = _score_candidates(names).where(F.col("probability") > min_probability)
+    candidates = _as_matches(ruled, F.lit(1.0), F.lit("rule")).unionByName(learned)
+    ranked = candidates.withColumn("is_rule", F.col("evidence") == "rule")
+    return last_per_key(ranked, ["name"], ["is_rule", "probability"]).drop("is_rule")
 
 
 def learn_optional_words(groups: DataFrame) -> DataFrame:
@@ -114,35 +111,32 @@ def _busiest(names: DataFrame, key: str) -> DataFrame:
     return scratch_table(leaders.selectExpr(key, "struct(*) AS match"), "leading-names")
 
 
-def _same(names: DataFrame, leaders: DataFrame, key: str, evidence: str) -> DataFrame:
-    return _as_matches(attach(names, leaders, [key], "inner"), F.lit(1.0), evidence)
-
-
-def _spelled_alike(names: DataFrame, leaders: DataFrame) -> DataFrame:
-    def cores(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("core AS text").where(F.length("text") >= MIN_MISSPELLED_LENGTH)
-
-    near = near_pairs(cores(names).distinct(), cores(leaders))
+def _score_candidates(names: DataFrame) -> DataFrame:
+    """Every name with each busier leader of a core that is within two edits of its own."""
+    leaders = _busiest(names, "core")
+    cores = (rows.selectExpr("core AS text").dropna().distinct() for rows in (names, leaders))
+    near = near_pairs(*cores).toDF("own_core", "core", "distance")
+    led = attach(near, leaders, ["core"]).drop("core").withColumnRenamed("own_core", "core")
     pairs = scratch_table(
-        near.where("distance > 0")
-        .toDF("core", "match_core", "distance")
-        .join(leaders.withColumnRenamed("core", "match_core"), "match_core")
-        .join(names, "core")
-        .withColumns({name: F.expr(formula) for name, formula in _SPELLING_FEATURES.items()}),
+        match_rows(names, scratch_table(led, "near-cores"), ["core"])
+        .where("match.standing < standing")
+        .withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()}),
         "similar-names",
     )
+    both_reviewed = "group_name IS NOT NULL AND match.group_name IS NOT NULL"
+    one_reviewed = "coalesce(group_name, match.group_name) IS NOT NULL"
+    peers = f"{one_reviewed} AND misspelled_share >= {PEER_SHARE}"
     linked = F.expr("(group_name = match.group_name) IS TRUE")
-    established = F.least("shipment_rows", "match.shipment_rows") >= ESTABLISHED_ROWS
-    examples = pairs.where(linked | established)
-    probability = fit_probability(examples, list(_SPELLING_FEATURES), linked)
-    return _as_matches(pairs.where(~established), probability, "spelling")
+    probability = fit_probability(
+        pairs.where(f"{both_reviewed} OR {peers}"), list(_FEATURES), linked
+    )
+    return _as_matches(pairs, probability, F.expr("IF(distance = 0, 'wording', 'spelling')"))
 
 
-def _as_matches(pairs: DataFrame, probability: Column, evidence: str) -> DataFrame:
+def _as_matches(pairs: DataFrame, probability: Column, evidence: Column) -> DataFrame:
     return pairs.where("match.standing < standing").select(
         F.col("company").alias("name"),
         F.col("match.company").alias("matched_name"),
         probability.alias("probability"),
-        F.lit(evidence).alias("evidence"),
-        F.lit(EVIDENCE.index(evidence)).alias("strength"),
+        evidence.alias("evidence"),
     )

@@ -7,7 +7,7 @@ are read only to report the true outcome beside the prediction.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import Period, dated_before
@@ -23,8 +23,6 @@ RATES = tuple(f"rate_{days}" for days in LOOKBACK_DAYS)
 # A new company's rates are taken over at least this long, so one first load is not a daily habit.
 MIN_EXPOSURE_DAYS = 14
 
-TRAINING_SNAPSHOTS = 6
-
 
 def volume_forecast(shipments: DataFrame, cutoff: date, horizon: int = 30) -> DataFrame:
     """Forecast each known company's bills in the `horizon` days from `cutoff`.
@@ -71,26 +69,32 @@ def churn_risk(shipments: DataFrame, cutoff: date, horizon: int = 90) -> DataFra
 
 
 def _snapshots(shipments: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """Each company as of `lag` days before the cutoff, for lags that are multiples of `horizon`."""
+    """Each company as of `lag` days before the cutoff, for all multiples of `horizon`.
+
+    A day enters only the snapshots that look back or ahead to it, and the current one. A company
+    that has been silent for over a year thus has no past snapshot, which would hold only zeros.
+    """
 
     def bills_within(days: int) -> str:
         return f"sum(IF(age > 0 AND age <= {days}, shipment_count, 0))"
 
-    exposure = f"greatest(max(age), {MIN_EXPOSURE_DAYS})"
+    exposure = f"greatest(max(first_age - lag), {MIN_EXPOSURE_DAYS})"
     measures = (
-        "max(age) AS known_days",
+        "max(first_age - lag) AS known_days",
         "min(age) FILTER (WHERE age > 0) AS idle_days",
         *(f"{bills_within(n)} / least({n}, {exposure}) AS rate_{n}" for n in LOOKBACK_DAYS),
         f"{bills_within(365)} AS year_bills",
         "sum(IF(age <= 0, shipment_count, 0)) AS next_bills",
         "count_if(age <= 0) AS next_days",
     )
+    nearest = f"greatest(ceil((days_ago - 365) / {horizon}), 1) * {horizon}"
+    lags = f"array_append(sequence({nearest}, days_ago + {horizon - 1}, {horizon}L), 0L)"
     return checkpoint(
         daily_activity(shipments.where(dated_before(cutoff)))
-        .repartition("company")
-        .selectExpr("*", f"explode(sequence(0, {TRAINING_SNAPSHOTS * horizon}, {horizon})) AS lag")
-        .selectExpr("*", f"datediff(DATE '{cutoff}', ship_date) - lag AS age")
-        .where(F.col("age") > -horizon)
+        .withColumn("days_ago", F.datediff(F.lit(cutoff), "ship_date").cast("long"))
+        .withColumn("first_age", F.max("days_ago").over(Window.partitionBy("company")))
+        .selectExpr("*", f"explode({lags}) AS lag")
+        .selectExpr("*", "days_ago - lag AS age")
         .groupBy("company", "lag")
         .agg(*map(F.expr, measures))
         .where("known_days > 0")

@@ -1,26 +1,24 @@
 """A volume alert that allows for each company's own calendar.
 
 A company's expected volume on a day is a level, times a weight for the kind of day (a weekday or a
-holiday), times a factor for the month. Weights and factors are learned from the whole months before
+holiday), times a factor for the month. Weights and factors are learned from all whole months before
 the compared periods, and the test asks whether the level differs between those periods.
 """
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.dates import Period, month_starts, ship_date
+from tallyhaul.functions.dates import dated_before, ship_date
 from tallyhaul.functions.labels import NOT_ENOUGH_DATA, SIGNIFICANCE_LEVEL, alert_status
 from tallyhaul.functions.significance import student_p_value, t_statistic
 from tallyhaul.operators.activity import fill_calendar_gaps
 from tallyhaul.operators.periods import MONTHLY, Alert
 from tallyhaul.workspace import checkpoint
 
-HISTORY_MONTHS = 36
-
 # Kinds of day: Monday to Sunday are 0 to 6.
 HOLIDAY = 7
 
@@ -57,9 +55,8 @@ def seasonally_adjusted_alert(
     `t_stat` (negative for growth), `p_value` and `status`. The usual autumn peak raises no alert,
     whereas a peak that fails to come does.
     """
-    first, *_, end = month_starts(alert.previous(run_date).start, HISTORY_MONTHS + 1)
     bills = (
-        shipments.where(Period(first, end - timedelta(1)).holds())
+        shipments.where(dated_before(alert.previous(run_date).start.replace(day=1)))
         .where("company IS NOT NULL AND bill_of_lading IS NOT NULL")
         .select("company", ship_date().alias("ship_date"))
     )
@@ -67,7 +64,7 @@ def seasonally_adjusted_alert(
     day_weight = f"coalesce(day_weights, {_array(market.weights)})[{market.day_kind}]"
     calendar = (
         fill_calendar_gaps(shipments, alert, run_date)
-        .join(learn_patterns(bills, market, first), "company", "left")
+        .join(learn_patterns(bills, market), "company", "left")
         .selectExpr(
             "company",
             "period",
@@ -108,51 +105,56 @@ def learn_market(bills: DataFrame) -> Market:
     return Market(day_kind, weights, shares)
 
 
-def learn_patterns(bills: DataFrame, market: Market, first_month: date) -> DataFrame:
-    """Per company: `day_weights` by kind of day, and `seasons` by month of the year."""
+def learn_patterns(bills: DataFrame, market: Market) -> DataFrame:
+    """Per company: `day_weights` by kind of day, and `seasons` by month of the year.
+
+    A month's usual volume is a twelfth of the year around it, so steady growth is not taken for a
+    season. A month counts only if the company was a customer for all of that year.
+    """
+    kinds = range(HOLIDAY + 1)
+    months = bills.groupBy(
+        "company", F.expr("year(ship_date) * 12 + month(ship_date) - 1").alias("month")
+    ).agg(
+        F.count("*").alias("bills"),
+        *(F.count_if(F.expr(market.day_kind) == kind).alias(f"kind_{kind}") for kind in kinds),
+    )
+
+    # Each month passes its bills to the twelve months in whose year it lies, empty ones included.
+    company = Window.partitionBy("company")
+    centre = F.col("centre")
+    shares = (
+        months.withColumns(
+            {"first": F.min("month").over(company), "last": F.max("month").over(company)}
+        )
+        .withColumn("centre", F.explode(F.sequence(F.col("month") - 5, F.col("month") + 6)))
+        .withColumn(
+            "season", F.when(centre.between(F.col("first") + 6, F.col("last") - 5), centre % 12)
+        )
+    )
 
     def day_weight(kind: int) -> str:
         prior = PRIOR_BILLS / 7
-        return f"""(count_if(kind = {kind}) + {prior * market.weights[kind]}D)
-                   / (count(*) * {market.shares[kind]}D + {prior}D)"""
+        return f"""(sum(kind_{kind}) / 12 + {prior * market.weights[kind]}D)
+                   / (sum(bills) / 12 * {market.shares[kind]}D + {prior}D)"""
+
+    def season(month: int) -> str:
+        return f"""struct(sum(IF(season = {month} AND centre = month, bills, 0)) AS bills,
+                          sum(IF(season = {month}, bills, 0)) / 12 AS usual)"""
 
-    seasons = [_season((month - first_month.month) % 12) for month in range(1, 13)]
     # Moves from 1 towards the observed ratio as the deviation grows beyond the noise of counts.
     factor = f"""
         IF(pow(s.bills - s.usual, 2) > {SEASON_ERRORS**2} * s.usual,
            s.bills / s.usual - {SEASON_ERRORS**2} / (s.bills - s.usual), 1)"""
     return (
-        bills.selectExpr(
-            "company",
-            f"{market.day_kind} AS kind",
-            f"(year(ship_date) - {first_month.year}) * 12 + month(ship_date) - {first_month.month}"
-            " AS month",
-        )
-        .groupBy("company")
+        shares.groupBy("company")
         .agg(
-            F.expr(_array(map(day_weight, range(HOLIDAY + 1)))).alias("day_weights"),
-            F.expr(_array(seasons)).alias("seasons"),
+            F.expr(_array(map(day_weight, kinds))).alias("day_weights"),
+            F.expr(_array(map(season, range(12)))).alias("seasons"),
         )
         .withColumn("seasons", F.expr(f"transform(seasons, s -> (s.bills, {factor} AS factor))"))
     )
 
 
-def _season(offset: int) -> str:
-    """An aggregate: the `bills` of every twelfth month from `offset`, and their `usual` number.
-
-    Usual is a twelfth of the year around the month, so steady growth is not taken for a season.
-    A month counts only if the company was a customer for all of that year.
-    """
-    bills, usual = [], []
-    for month in range(offset, HISTORY_MONTHS, 12):
-        start, end = month - 6, month + 5
-        if start >= 0 and end < HISTORY_MONTHS:
-            covered = f"INT(min(month) <= {start} AND max(month) >= {end})"
-            bills.append(f"{covered} * count_if(month = {month})")
-            usual.append(f"{covered} * count_if(month >= {start} AND month <= {end}) / 12")
-    return f"struct({' + '.join(bills)} AS bills, {' + '.join(usual)} AS usual)"
-
-
 def _compare_levels(calendar: DataFrame, days: int, alpha: float) -> DataFrame:
     """A quasi-Poisson test of bills per unit of expected `weight`, previous minus recent.
 

@@ -5,16 +5,25 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.functions.dates import month_starts
-from tallyhaul.models import charges, modes, name_matching, outlook, seasonality, segments
+from tallyhaul.models import (
+    arrivals,
+    charges,
+    modes,
+    name_matching,
+    outlook,
+    renames,
+    seasonality,
+    segments,
+)
 from tallyhaul.operators.periods import MONTHLY, THREE_MONTHLY
 from tallyhaul.plans.common import RUN_DATE, present, read_shipments
 from tallyhaul.sources.tables import read_table
 
-# The detail models hold out this many whole months before the run.
+# The detail models and the nowcast hold out this many whole months before the run.
 HELD_OUT_MONTHS = 3
 
 
-def _detail_cutoff(run_date: date) -> date:
+def _held_out_from(run_date: date) -> date:
     return month_starts(run_date, HELD_OUT_MONTHS + 1)[0]
 
 
@@ -34,13 +43,13 @@ def expected_charge_model(
 ) -> DataFrame:
     """Recent bills with what they should cost, by their weight, mode, carrier and company."""
     details = read_table(spark, data_dir, "shipment_details")
-    return present(charges.expected_charges(details, _detail_cutoff(run_date)))
+    return present(charges.expected_charges(details, _held_out_from(run_date)))
 
 
 def fill_missing_modes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """A predicted mode for detail rows that lack one, and for recent rows as a check."""
     details = read_table(spark, data_dir, "shipment_details")
-    return present(modes.predict_modes(details, _detail_cutoff(run_date)))
+    return present(modes.predict_modes(details, _held_out_from(run_date)))
 
 
 def company_segments(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -63,3 +72,19 @@ def learned_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
         rosters.select("company").unionByName(accounts.select("company")),
         read_table(spark, data_dir, "company_aliases"),
     )
+
+
+def renamed_company_detection(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Dormant companies that seem to go on under a new name, and whether a rule confirms it."""
+    accounts = read_table(spark, data_dir, "accounts")
+    candidates = renames.renamed_companies(read_shipments(spark, data_dir), accounts, run_date)
+    return renames.with_confirmation(candidates, read_table(spark, data_dir, "company_aliases"))
+
+
+def late_arrival_nowcast(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
+) -> DataFrame:
+    """A past month's daily bills as known at its end, as estimated then, and as finally loaded."""
+    return arrivals.nowcast(read_shipments(spark, data_dir), _held_out_from(run_date))

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from difflib import SequenceMatcher
 
 import numpy as np
 import pytest
@@ -9,18 +10,20 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import dated_before
 from tallyhaul.functions.labels import LESS, MORE, NOT_ENOUGH_DATA, UNCHANGED
+from tallyhaul.models.arrivals import nowcast
 from tallyhaul.models.charges import expected_charges
 from tallyhaul.models.modes import predict_modes
 from tallyhaul.models.name_matching import match_names
 from tallyhaul.models.outlook import churn_risk, volume_forecast
 from tallyhaul.models.seasonality import seasonally_adjusted_alert
 from tallyhaul.models.segments import company_segments
+from tallyhaul.operators.aliases import name_groups
 from tallyhaul.operators.periods import MONTHLY
 from tallyhaul.operators.volume_checks import check_volumes
 from tallyhaul.plans import predictions
 from tallyhaul.plans.volume_sql import ALERT_MONTHLY
 from tallyhaul.sources.tables import read_table
-from tests.support import assert_same_rows, frame, keyed, run_sql, series_frame, tuples
+from tests.support import assert_same_rows, frame, keyed, run_sql, series_frame, shipment, tuples
 
 JULY, SEPTEMBER, OCTOBER = date(2023, 7, 1), date(2023, 9, 1), date(2023, 10, 1)
 
@@ -220,3 +223,101 @@ def test_name_variants_are_learned_from_the_rules_of_other_companies(spark):
         ("spelling", 50),
         ("wording", 50),
     ]
+    learned = table(matches.where("evidence <> 'rule'")).probability
+    assert learned.between(0.5, 1, inclusive="neither").all()
+
+
+def test_short_names_and_busy_variants_are_scored(spark):
+    shipments = frame(
+        spark, "company STRING", zip(["Ion", "Harbor Tools"] * 900 + ["Harbor Tols"] * 50)
+    )
+    others, rules = frame(spark, "company STRING", [("Ino",)]), frame(spark, "company_aliases", [])
+    scored = match_names(shipments, others, rules, min_probability=0)
+    assert tuples(scored, "name", "matched_name") == [
+        ("Harbor Tols", "Harbor Tools"),
+        ("Ino", "Ion"),
+    ]
+
+
+def test_name_matches_agree_with_held_out_rules(spark, data_root):
+    shipments, rules = (
+        read_table(spark, str(data_root / "sf0.1"), name)
+        for name in ("shipments", "company_aliases")
+    )
+    is_held_out = F.expr("pmod(hash(alias), 5) = 0")
+    held_out = rules.where(is_held_out).selectExpr("alias AS company", "canonical")
+    matches = match_names(shipments, held_out.select("company"), rules.where(~is_held_out))
+    matched = dict(tuples(matches.where("evidence <> 'rule'"), "name", "matched_name"))
+    groups, shipping = dict(tuples(name_groups(rules))), {
+        name for (name,) in tuples(shipments.select("company").distinct())
+    }
+
+    # A rule to a wholly different name cannot be told from the names, so only the others count.
+    variants = {
+        alias
+        for alias, canonical in held_out.collect()
+        if canonical in shipping - {alias} and SequenceMatcher(
+            None, alias.lower(), canonical.lower()
+        ).ratio() > 0.7
+    }
+    right = [groups.get(matched[name]) == groups[name] for name in variants & matched.keys()]
+    assert len(variants) > 20 and sum(right) >= 0.8 * len(variants) and np.mean(right) >= 0.9
+
+
+def test_outcomes_from_years_ago_shape_the_forecast(shipments):
+    doubled_past = shipments.union(shipments.where(dated_before(date(2021, 3, 1))))
+    before, after = (
+        tuples(volume_forecast(rows, SEPTEMBER), "company", "forecast_count")
+        for rows in (shipments, doubled_past)
+    )
+    assert dict(before).keys() == dict(after).keys() and before != after
+
+
+def test_seasons_are_learned_from_all_of_history(spark):
+    days = [date(2016, 1, 1) + timedelta(offset) for offset in range(2830)]
+    peaks_long_ago = [5 if day.month == 9 and day.year < 2020 else 1 for day in days]
+    shipments = series_frame(
+        spark, str(days[0]), {"peaked": peaks_long_ago, "flat": [1] * len(days)}
+    )
+    found = keyed(seasonally_adjusted_alert(shipments, OCTOBER))
+    assert found["peaked"].expected_ratio > 2
+    assert found["flat"].expected_ratio == pytest.approx(1, abs=0.01)
+
+
+def test_nowcast_closes_most_of_the_gap_without_seeing_later_loads(spark, data_root):
+    shipments = read_table(spark, str(data_root / "sf0.1"), "shipments")
+    found = table(nowcast(shipments, JULY)).set_index("ship_date")
+    errors = found[["estimated_count", "known_count"]].sub(found.final_count, axis=0).abs().sum()
+    assert len(found) == 30 and (found.estimated_count >= found.known_count).all()
+    assert errors.estimated_count <= 0.3 * errors.known_count
+
+    blind = nowcast(shipments.where(dated_before(JULY, "loaded_at")), JULY)
+    assert dict(tuples(blind, "ship_date", "estimated_count")) == found.estimated_count.to_dict()
+
+
+def test_nowcast_is_exact_for_a_steady_pattern_of_delays(spark):
+    days = [JULY - timedelta(age) for age in range(1, 11)]
+    rows = [
+        shipment(None, day, loaded_at=day + timedelta(delay))
+        for day in days
+        for delay in (-1, 0, 1, 3)
+    ]
+    found = tuples(nowcast(frame(spark, "shipments", rows), JULY, days=4))
+    assert [row[1:] for row in found] == [(known, pytest.approx(4), 4) for known in (4, 3, 3, 2)]
+
+
+def test_most_renames_in_the_rules_are_traced_without_them(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    traceable = run_sql(
+        """WITH days AS (SELECT company, min(date_generated)::DATE AS first_day,
+                                max(date_generated)::DATE AS last_day FROM shipments GROUP BY ALL)
+           SELECT DISTINCT alias FROM company_aliases, days old, days new
+           WHERE old.company = alias AND new.company = canonical
+             AND old.last_day < least(new.first_day, DATE '2023-08-31')""",
+        data_dir,
+    )
+    found = table(predictions.renamed_company_detection(spark, data_dir))
+    assert found.confirmed.sum() >= 0.7 * traceable.num_rows > 14
+    assert (found.new_first_date > found.old_last_date).all() and np.isfinite(found.score).all()
+    ordered = found.sort_values(["score", "new_name"], ascending=[False, True])
+    assert (ordered.groupby("old_name").cumcount() + 1 == ordered.candidate_rank).all()
