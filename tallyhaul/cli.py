@@ -5,22 +5,27 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.errors import InputError
+from tallyhaul.functions.dates import Period
+from tallyhaul.jobs.archive import ShipmentArchive
 from tallyhaul.jobs.loading import run_load_job, run_record_job
 from tallyhaul.jobs.tier_changes import run_tier_job
+from tallyhaul.jobs.tier_history import backfill_tier_history
 from tallyhaul.jobs.volume_report import run_alert_job
 from tallyhaul.plans.catalog import all_queries
 from tallyhaul.session import build_session
 from tallyhaul.sources import layouts
-from tallyhaul.sources.tables import write_table
+from tallyhaul.sources.tables import SCHEMAS, write_table
 from tallyhaul.streaming.ingest import export_ingest
 
 LOADABLE = {item.name: item for item in (layouts.SHIPMENTS, layouts.ACCOUNTS, layouts.ROSTERS)}
 ANY_INPUT = "a CSV file, a folder of CSV files or a Parquet table"
+SHOW_OR_WRITE = "the folder to write into (default: show the first rows)"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -52,6 +57,7 @@ def _volume(spark: SparkSession, arguments: Namespace) -> None:
         manual_assignments=arguments.manual,
         aliases=arguments.aliases,
         rep_name_fixes=dict(arguments.fix_rep),
+        date_formats=arguments.date_format,
         report_only=arguments.report_only,
     )
 
@@ -65,7 +71,41 @@ def _records(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _load(spark: SparkSession, arguments: Namespace) -> None:
-    run_load_job(spark, arguments.path, arguments.output, LOADABLE[arguments.kind])
+    layout = LOADABLE[arguments.kind]
+    if arguments.date_format and layouts.DATE_COLUMN not in layout.headers:
+        raise InputError(f"The {layout.name} files have no date column.")
+    layout = replace(layout, date_formats=tuple(arguments.date_format))
+    run_load_job(spark, arguments.path, arguments.output, layout)
+
+
+def _tier_history(spark: SparkSession, arguments: Namespace) -> None:
+    backfill_tier_history(spark, arguments.accounts, arguments.output, arguments.month)
+
+
+def _archive(spark: SparkSession, arguments: Namespace) -> None:
+    archive = ShipmentArchive(arguments.output)
+    archive.add(
+        spark.read.schema(SCHEMAS["shipments"]).parquet(arguments.shipments), arguments.load
+    )
+    if arguments.compact:
+        archive.compact(spark)
+
+
+def _look_up(spark: SparkSession, arguments: Namespace) -> None:
+    archive = ShipmentArchive(arguments.archive)
+    if arguments.period:
+        results = {"rows": archive.look_up(spark, arguments.company, Period(*arguments.period))}
+    else:
+        results = archive.check(spark, arguments.company, arguments.run_date)._asdict()
+    for name, rows in results.items():
+        _deliver(rows, name, arguments.output)
+
+
+def _deliver(result: DataFrame, name: str, output_dir: str | None) -> None:
+    if output_dir:
+        write_table(result, f"{output_dir}/results/{name}")
+    else:
+        result.show(truncate=40)
 
 
 def _watch(spark: SparkSession, arguments: Namespace) -> None:
@@ -76,13 +116,26 @@ def _watch(spark: SparkSession, arguments: Namespace) -> None:
 def _query(spark: SparkSession, arguments: Namespace) -> None:
     query = all_queries()[arguments.name]
     accepted = inspect.signature(query).parameters
-    given = {"run_date": arguments.run_date, "output_dir": arguments.output}
-    options = {name: value for name, value in given.items() if value and name in accepted}
-    result = query(spark, arguments.data, **options)
-    if arguments.output:
-        write_table(result, f"{arguments.output}/results/{arguments.name}")
-    else:
-        result.show(truncate=40)
+    for name in ("run_date", "company"):
+        if getattr(arguments, name) is not None and name not in accepted:
+            raise InputError(f"{arguments.name} takes no --{name.replace('_', '-')}.")
+    given = {
+        "run_date": arguments.run_date or date.today(),
+        "company": arguments.company,
+        "output_dir": arguments.output,
+    }
+    options = {name: given[name] for name in accepted if given.get(name) is not None}
+    _deliver(query(spark, arguments.data, **options), arguments.name, arguments.output)
+
+
+def _add_date_format(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--date-format",
+        action="append",
+        default=[],
+        metavar="FORMAT",
+        help='such as "M/d/yyyy H:mm"; if repeated, each file takes the one that fits it best',
+    )
 
 
 def _parser() -> ArgumentParser:
@@ -99,7 +152,8 @@ def _parser() -> ArgumentParser:
 
     volume = job("volume", _volume, "find companies whose shipment volume has changed")
     volume.add_argument("shipments", help=ANY_INPUT)
-    volume.add_argument("rosters", help=ANY_INPUT)
+    volume.add_argument("rosters", nargs="?", help=ANY_INPUT)
+    _add_date_format(volume)
     volume.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
@@ -121,12 +175,36 @@ def _parser() -> ArgumentParser:
     tiers = job("tiers", _tiers, "list accounts entering a tenure tier")
     tiers.add_argument("accounts", help=ANY_INPUT)
 
+    history = job("tier-history", _tier_history, "rerun the tier job for past report months")
+    history.add_argument("accounts", help=f"{ANY_INPUT}, with a Report Month")
+    history.add_argument(
+        "--month",
+        type=date.fromisoformat,
+        action="append",
+        help="a day of a month to rerun; may be repeated (default: all months)",
+    )
+
     records = job("records", _records, "turn detail exports into typed records")
     records.add_argument("details", help="a CSV file or a folder of them")
 
     load = job("load", _load, "load CSV exports into a typed table and a quarantine")
     load.add_argument("kind", choices=LOADABLE)
     load.add_argument("path", help="a CSV file or a folder of them")
+    _add_date_format(load)
+
+    archive = job("archive", _archive, "add a load of shipments to the look-up archive")
+    archive.add_argument("shipments", help="a Parquet table")
+    archive.add_argument("--load", type=int, required=True, help="its number; each is added once")
+    archive.add_argument("--compact", action="store_true", help="merge small files afterwards")
+
+    look_up = commands.add_parser("look-up", help="show one company's statuses and shipments")
+    look_up.add_argument("archive", help="the output folder of the archive command")
+    look_up.add_argument("company")
+    when = look_up.add_mutually_exclusive_group()
+    when.add_argument("--run-date", type=date.fromisoformat, help="default: today")
+    when.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    look_up.add_argument("--output", help=SHOW_OR_WRITE)
+    look_up.set_defaults(run=_look_up)
 
     watch = job("watch", _watch, "load each new shipment CSV in a folder exactly once")
     watch.add_argument("inbox")
@@ -136,7 +214,8 @@ def _parser() -> ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data", help="the folder that holds the Parquet tables")
-    query.add_argument("--run-date", type=date.fromisoformat)
-    query.add_argument("--output", help="the folder to write into (default: show the first rows)")
+    query.add_argument("--run-date", type=date.fromisoformat, help="default: today")
+    query.add_argument("--company", help="the exact name of the company to look into")
+    query.add_argument("--output", help=SHOW_OR_WRITE)
     query.set_defaults(run=_query)
     return parser

@@ -23,6 +23,9 @@ TERTILES = (Fraction(1, 3), Fraction(2, 3))
 
 CELL_SPLITS = 4096
 
+# Running quantiles count every cell once per stamp, so they split more gently.
+RUNNING_SPLITS = 256
+
 # Groups up to this size are simply sorted, each inside one task.
 SORTABLE_GROUP_ROWS = 250_000
 
@@ -79,17 +82,7 @@ class Distribution:
             self._split(mixed)
 
     def _split(self, cells: list[_Cell]) -> None:
-        tests = [f"value BETWEEN {low!r}D AND {high!r}D" for low, high, _ in cells]
-        choices = " ".join(
-            f"WHEN {test} THEN struct({low!r}D AS low, {high!r}D AS high, {size}L AS size)"
-            for test, (low, high, size) in zip(tests, cells)
-        )
-        inside = (
-            self._values.where(" OR ".join(tests))
-            .selectExpr("value", f"CASE {choices} END AS cell")
-            .select("value", "cell.*")
-        )
-        parts = self._count(inside, ("low", *_subcell(CELL_SPLITS)))
+        parts = self._count(_inside(self._values, cells), ("low", *_subcell(CELL_SPLITS)))
         self._cells = sorted({*self._cells}.difference(cells).union(parts))
 
     @staticmethod
@@ -98,18 +91,73 @@ class Distribution:
         return [_Cell(*row[len(cell) :]) for row in counts.collect()]
 
 
+def running_quantiles(
+    rows: DataFrame, column: str, stamp: str, limits: Sequence, probabilities: Sequence[Fraction]
+) -> dict[object, list[float | None]]:
+    """For each of `limits`, the quantiles of the non-null values whose `stamp` does not exceed it.
+
+    Cells are counted by stamp, so all limits share every pass and no row is repeated for them. The
+    stamps should be few, such as months.
+    """
+    values = rows.select(F.col(column).cast("double").alias("value"), F.col(stamp).alias("stamp"))
+    values = values.dropna()
+
+    def count(inside: DataFrame, keys: Sequence[str]) -> dict[_Cell, dict]:
+        parts = inside.groupBy("stamp", F.struct(*map(F.expr, keys)).alias("key")).agg(
+            *_cell_measures()
+        )
+        by_stamp = F.map_from_entries(F.collect_list(F.struct("stamp", "size")))
+        cells = parts.groupBy("key").agg(F.min("low"), F.max("high"), F.sum("size"), by_stamp)
+        return {_Cell(*row[1:-1]): row[-1] for row in cells.collect()}
+
+    def locate(limit: object) -> list[tuple[_Cell, _Cell, float]]:
+        sizes = (sum(n for at, n in stamps[cell].items() if at <= limit) for cell in cells)
+        ends = list(accumulate(sizes))
+        places = [(ends[-1] - 1) * share for share in probabilities] if any(ends) else []
+        return [
+            (*(cells[bisect_right(ends, end(place))] for end in (math.floor, math.ceil)), place % 1)
+            for place in places
+        ]
+
+    stamps = count(values, _MAGNITUDE_CELL)
+    while True:
+        cells = sorted(stamps)
+        homes = {limit: locate(limit) for limit in limits}
+        wanted = {cell for places in homes.values() for place in places for cell in place[:2]}
+        if not (mixed := sorted(cell for cell in wanted if cell.low < cell.high)):
+            break
+        stamps = {cell: stamps[cell] for cell in stamps.keys() - mixed}
+        stamps |= count(_inside(values, mixed), ("low", *_subcell(RUNNING_SPLITS, RUNNING_SPLITS)))
+    return {
+        limit: [_interpolate(lower.low, upper.low, float(share)) for lower, upper, share in places]
+        or [None] * len(probabilities)
+        for limit, places in homes.items()
+    }
+
+
+def _inside(values: DataFrame, cells: Sequence[_Cell]) -> DataFrame:
+    """The values that lie in one of the `cells`, each with its cell's `low`, `high` and `size`."""
+    tests = [f"value BETWEEN {low!r}D AND {high!r}D" for low, high, _ in cells]
+    choices = " ".join(
+        f"WHEN {test} THEN struct({low!r}D AS low, {high!r}D AS high, {size}L AS size)"
+        for test, (low, high, size) in zip(tests, cells)
+    )
+    placed = values.where(" OR ".join(tests)).selectExpr("*", f"CASE {choices} END AS cell")
+    return placed.select(*values.columns, "cell.*")
+
+
 def _interpolate(low: float, high: float, share: float) -> float:
     return low if low == high else low + (high - low) * share
 
 
-def _subcell(small_size: int) -> tuple[str, str]:
+def _subcell(small_size: int, splits: int = CELL_SPLITS) -> tuple[str, str]:
     """Keys that split the cell (`low`, `high`, `size`): by value if small, else into equal widths.
 
     Its two end values get cells of their own, so every split makes progress, even at an infinity.
     """
     return (
         f"IF(size <= {small_size} OR value = low OR value = high, value, NULL)",
-        f"floor(nanvl(try_divide(DOUBLE(value - low), DOUBLE(high - low)), 0) * {CELL_SPLITS})",
+        f"floor(nanvl(try_divide(DOUBLE(value - low), DOUBLE(high - low)), 0) * {splits})",
     )
 
 

@@ -1,14 +1,18 @@
 """How alert results change: from run to run, with late rows, and when names are merged."""
 
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.dates import dated_before
+from tallyhaul.functions.dates import Period, dated_before
+from tallyhaul.functions.labels import LESS, MORE
+from tallyhaul.operators.activity import daily_activity
 from tallyhaul.operators.aliases import name_groups
 from tallyhaul.operators.companies import distinct_companies
 from tallyhaul.operators.joins import attach
+from tallyhaul.operators.periods import COMPARISONS
 from tallyhaul.operators.volume_checks import check_volumes
 from tallyhaul.workspace import checkpoint
 
@@ -54,6 +58,42 @@ def status_transitions(history: DataFrame) -> DataFrame:
     )
 
 
+def backtest(
+    shipments: DataFrame, history: DataFrame, run_dates: Sequence[date], days: int
+) -> DataFrame:
+    """Per alert and status: how the daily volume in the `days` from each run on turned out.
+
+    A case of `history` is higher or lower after the run than in its previous period, or has
+    stopped. `confirmed_share` is the share of significant cases that went the way they were
+    flagged.
+    """
+    following = Period(min(run_dates), max(run_dates) + timedelta(days - 1))
+    outcomes = (
+        daily_activity(shipments.where(following.holds()))
+        .withColumn("run_date", F.explode(F.lit(list(run_dates))))
+        .where(F.datediff("ship_date", "run_date").between(0, days - 1))
+        .groupBy("company", "run_date")
+        .agg(F.sum("shipment_count").alias("next_count"))
+    )
+    lengths = F.create_map(*(F.lit(part) for a in COMPARISONS for part in (a.label, a.days)))
+    change = F.col("next_count") * lengths[F.col("alert")] - F.col("previous_count") * days
+    confirmed = F.when(F.col("status") == MORE, F.col("higher_after"))
+    confirmed = confirmed.when(F.col("status") == LESS, F.col("lower_after"))
+    return (
+        history.join(outcomes, ["company", "run_date"], "left")
+        .fillna({"next_count": 0})
+        .groupBy("alert", "status")
+        .agg(
+            F.count("*").alias("cases"),
+            F.count_distinct("company").alias("companies"),
+            F.count_if(change > 0).alias("higher_after"),
+            F.count_if(change < 0).alias("lower_after"),
+            F.count_if(F.col("next_count") == 0).alias("stopped_after"),
+        )
+        .withColumn("confirmed_share", confirmed / F.col("cases"))
+    )
+
+
 def late_row_restatement(shipments: DataFrame, run_date: date) -> DataFrame:
     """The results that differ between the rows loaded before `run_date` and all rows."""
 

@@ -1,4 +1,4 @@
-"""Tenure tiers and margin outliers."""
+"""Tenure tiers, margin outliers and profit."""
 
 from fractions import Fraction
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.functions.literals import literal_table
 from tallyhaul.jobs.tier_changes import run_tier_job
-from tallyhaul.operators import outliers, tiers
+from tallyhaul.jobs.tier_history import backfill_tier_history
+from tallyhaul.operators import outliers, profit, tiers
 from tallyhaul.operators.outliers import Fences
 from tallyhaul.operators.quantiles import QUARTILES, TERTILES, Distribution
 from tallyhaul.plans.common import output_folder, present, read_shipments
@@ -20,6 +21,21 @@ def tier_change_report(
     return run_tier_job(spark, table_path(data_dir, "accounts"), output_folder(spark, output_dir))
 
 
+def tier_history_backfill(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every past month's tier entries and margin outliers, judged by the reports known then."""
+    accounts = table_path(data_dir, "accounts")
+    return backfill_tier_history(spark, accounts, output_folder(spark, output_dir))
+
+
+def company_profit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's yearly gross profit, its rank, and the share that the ranks so far bring."""
+    accounts = read_table(spark, data_dir, "accounts")
+    profits = profit.yearly_profit(read_shipments(spark, data_dir), accounts)
+    return present(profit.rank_by_profit(profits))
+
+
 def account_tier_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account row with its tier, its tier change flag and its margin if an outlier."""
     accounts = read_table(spark, data_dir, "accounts")

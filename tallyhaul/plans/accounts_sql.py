@@ -98,3 +98,47 @@ REPEATED_OUTLIER_TRIMMING = f"""
            coalesce(value_count - lead(value_count) OVER (ORDER BY round_no), 0) AS removed
     FROM steps
 """
+
+TIER_HISTORY_BACKFILL = """
+    WITH runs AS (
+        SELECT DISTINCT date_trunc('month', report_month)::DATE AS run_month
+        FROM accounts WHERE report_month IS NOT NULL),
+    seen AS (
+        SELECT run_month, company, report_month,
+               CASE WHEN NOT isnan(active_months) THEN active_months END AS active_months,
+               CASE WHEN NOT isnan(margin) THEN margin END AS margin
+        FROM runs JOIN accounts ON coalesce(date_trunc('month', report_month) <= run_month, true)),
+    quartiles AS (
+        SELECT run_month, quantile_cont(margin, 0.25) AS q1, quantile_cont(margin, 0.75) AS q3
+        FROM seen WHERE isfinite(margin) GROUP BY run_month),
+    fenced AS (
+        SELECT seen.*, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence
+        FROM seen LEFT JOIN quartiles USING (run_month))
+    SELECT * EXCLUDE (lower_fence, upper_fence),
+           CASE active_months WHEN 13 THEN 'New Tier 2 Status' WHEN 25 THEN 'New Tier 3 Status'
+                ELSE 'No Status Change' END AS flagged_tiers,
+           CASE WHEN margin NOT BETWEEN lower_fence AND upper_fence THEN margin
+                END AS margin_outliers,
+           lower_fence, upper_fence
+    FROM fenced WHERE active_months IN (13, 25) OR margin_outliers IS NOT NULL
+"""
+
+COMPANY_PROFIT_RANKING = """
+    WITH priced AS (
+        SELECT *, (SELECT avg(DISTINCT margin) FROM accounts a
+                   WHERE a.company = s.company AND isfinite(margin)
+                     AND date_trunc('month', report_month) = date_trunc('month', date_generated)
+                  ) AS margin
+        FROM shipments s WHERE company IS NOT NULL AND date_generated IS NOT NULL),
+    yearly AS (
+        SELECT year(date_generated)::INT AS ship_year, company,
+               coalesce(sum(charge), 0)::DOUBLE AS total_charge,
+               coalesce(sum(charge) FILTER (margin IS NULL), 0)::DOUBLE AS uncovered_charge,
+               coalesce(fsum(charge * margin), 0) AS gross_profit
+        FROM priced GROUP BY ALL)
+    SELECT *, rank() OVER ranked AS profit_rank,
+           sum(greatest(gross_profit, 0)) OVER ranked
+           / nullif(sum(greatest(gross_profit, 0)) OVER (PARTITION BY ship_year), 0)
+           AS cumulative_share
+    FROM yearly WINDOW ranked AS (PARTITION BY ship_year ORDER BY gross_profit DESC)
+"""

@@ -15,6 +15,9 @@ RUN_DATE = date(2023, 10, 1)
 # Misspellings of reps' names in their own lists, and the corrections.
 REP_NAME_FIXES = {"Tavi Orrendal": "Tavian Orrendal"}
 
+# The company that a drill-down shows unless another is named.
+KEY_ACCOUNT = "Quorvandel Home Supply"
+
 PROBABILITY_COLUMNS = ("p_value", "q_value")
 PROBABILITY_DECIMALS = 6
 

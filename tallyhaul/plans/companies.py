@@ -5,15 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.dates import Period
 from tallyhaul.operators import activity, companies, trends
 from tallyhaul.operators.ordering import first_per_key
 from tallyhaul.operators.periods import THREE_MONTHLY, YOY
-from tallyhaul.plans.common import RUN_DATE, present, read_shipments
+from tallyhaul.plans.common import KEY_ACCOUNT, RUN_DATE, present, read_shipments
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
 
-KEY_ACCOUNT = "Quorvandel Home Supply"
-LAST_QUARTER = THREE_MONTHLY.recent(RUN_DATE)
 TREND_DECIMALS = 8
 
 
@@ -50,9 +47,10 @@ def volume_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_drilldown(
-    spark: SparkSession, data_dir: str, company: str = KEY_ACCOUNT, period: Period = LAST_QUARTER
+    spark: SparkSession, data_dir: str, company: str = KEY_ACCOUNT, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """One company's shipment rows in one period, to look into an alert."""
+    """One company's shipment rows in the 90 days before the run, to look into an alert."""
+    period = THREE_MONTHLY.recent(run_date)
     rows = read_shipments(spark, data_dir).where((F.col("company") == company) & period.holds())
     return present(rows.select(*SHIPMENT_COLUMNS))
 

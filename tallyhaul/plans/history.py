@@ -1,7 +1,7 @@
 """Volume checks over time, and stored tables that follow the loads."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from tallyhaul.streaming.replay import split_into_loads
 
 # A year of monthly runs, both ends included.
 HISTORY_RUNS = 13
+BACKTEST_DAYS = 90
 
 # The days on which the second and the third load begin.
 LOAD_CUTS = tuple(month_starts(RUN_DATE, 2))
@@ -40,6 +41,15 @@ def alert_status_transitions(
     return revisions.status_transitions(_monthly_runs(spark, data_dir, run_date))
 
 
+def alert_backtest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """How often the statuses of a year's monthly runs were borne out in the following 90 days."""
+    over_by = run_date - timedelta(BACKTEST_DAYS)
+    run_dates = [day for day in month_starts(run_date, HISTORY_RUNS) if day <= over_by]
+    shipments = read_shipments(spark, data_dir)
+    history = volume_checks.alert_history(shipments, run_dates)
+    return revisions.backtest(shipments, history, run_dates, BACKTEST_DAYS)
+
+
 def _monthly_runs(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     run_dates = month_starts(run_date, HISTORY_RUNS)
     return volume_checks.alert_history(read_shipments(spark, data_dir), run_dates)

@@ -1,6 +1,6 @@
 """SQL statements of the queries in `history`."""
 
-from tallyhaul.plans.common_sql import SHIPMENT_COLUMNS, over
+from tallyhaul.plans.common_sql import ALERT_SPECS, SHIPMENT_COLUMNS, over
 from tallyhaul.plans.volume_sql import VOLUME_ALERT_RESULTS, alert_tests
 
 _MONTHLY_RUNS = "SELECT TIMESTAMP '2022-10-01' + to_months(range::INT) AS as_of FROM range(13)"
@@ -52,3 +52,18 @@ UPSERT_LATEST_BILLS = f"""
         ORDER BY loaded_at DESC, date_generated DESC NULLS LAST, shipments.charge DESC NULLS LAST,
                  mode DESC NULLS LAST, week_num DESC NULLS LAST)
 """
+
+ALERT_BACKTEST = f"""
+    WITH cases AS (
+        SELECT *, (SELECT count(bill_of_lading) FROM shipments s WHERE s.company = h.company
+                   AND date_generated::DATE - run_date BETWEEN 0 AND 89) AS next_count
+        FROM ({ALERT_HISTORY_BACKFILL}) h JOIN {ALERT_SPECS} USING (alert)
+        WHERE run_date <= DATE '2023-07-01')
+    SELECT alert, status, count(*) AS cases, count(DISTINCT company) AS companies,
+           count(*) FILTER (next_count * n > previous_count * 90) AS higher_after,
+           count(*) FILTER (next_count * n < previous_count * 90) AS lower_after,
+           count(*) FILTER (next_count = 0) AS stopped_after,
+           CASE status WHEN 'Significantly More' THEN higher_after / count(*)
+                       WHEN 'Significantly Less' THEN lower_after / count(*) END AS confirmed_share
+    FROM cases GROUP BY alert, status
+"""

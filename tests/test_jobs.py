@@ -1,6 +1,6 @@
 """The jobs from files in to files out, mostly through the command line."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -19,7 +19,14 @@ from tallyhaul.operators.periods import SIX_MONTHLY, YOY
 from tallyhaul.operators.volume_checks import check_volumes
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS, read_table
 from tests.awkward import HEADERS
-from tests.support import assert_same_rows, read_report, tuples, write_files
+from tests.support import (
+    assert_same_rows,
+    read_report,
+    shipment,
+    tuples,
+    write_data_folder,
+    write_files,
+)
 
 RUN_DATE = date(2023, 10, 1)
 
@@ -99,11 +106,67 @@ def test_tier_job_passes_extra_columns_through(tmp_path, caplog):
         ["Fair", "25.0", "7.0", "", "", "Tier 3", "New Tier 3 Status", ""],
         ["Low", "13.0", "-100.0", "", "K1", "Tier 2", "New Tier 2 Status", "-100.0"],
     ]
+    _, outliers = read_report(tmp_path / "margin_outliers")
+    assert [(row[0], row[2], row[-1]) for row in outliers] == [
+        ("High", "100.0", "high"),
+        ("Low", "-100.0", "low"),
+    ]
     _, summary = read_report(tmp_path / "outlier_summary")
     assert summary == [["-4.0", "12.0", "2", "100.0", "-100.0"]]
     assert "'outlier_count': 2" in caplog.text
 
 
+def test_volume_job_with_a_declared_date_format(tmp_path):
+    write_files(
+        tmp_path, {"in/a.csv": HEADERS["shipments"] + "\nA,1,,,9/1/2023 14:30,\nA,2,,,9/1/2023,"}
+    )
+    options = ("--date-format", "M/d/yyyy H:mm", "--report-only", "--output", tmp_path)
+    assert run("volume", tmp_path / "in", *options) == 0
+    _, (row,) = read_report(tmp_path / "company_report")
+    assert (*row[:3], row[-1]) == ("A", "1", "2023-09-01 14:30:00", "Unassigned")
+    assert pq.read_table(tmp_path / "quarantine/shipments")["reason"].to_pylist() == ["bad_date"]
+    assert pq.read_table(tmp_path / "date_formats/shipments").to_pylist() == [
+        {"file_name": "a.csv", "date_format": "M/d/yyyy H:mm", "dates_read": 1}
+    ]
+
+
+def test_any_company_can_be_looked_into_as_of_today(tmp_path, capsys):
+    rows = [
+        shipment(name, date.today() - timedelta(age), str(age)) for name in "AB" for age in (5, 200)
+    ]
+    data_dir, out = write_data_folder(tmp_path, {"shipments": rows}), ("--output", tmp_path)
+    assert run("query", "company_drilldown", data_dir, "--company", "B", *out) == 0
+    (row,) = pq.read_table(tmp_path / "results/company_drilldown").to_pylist()
+    assert (row["company"], row["bill_of_lading"]) == ("B", "5")
+    assert run("query", "company_summary", data_dir, "--company", "B") == 1
+    assert "takes no --company" in capsys.readouterr().err
+
+    assert run("archive", tmp_path / "shipments.parquet", "--load", 1, "--compact", *out) == 0
+    assert run("look-up", tmp_path, "B", *out) == 0
+    assert sorted(
+        pq.read_table(tmp_path / "results/statuses")["recent_count"].to_pylist()
+    ) == [1, 1, 1, 1, 2]
+
+
+def test_rerunning_a_tier_month_replaces_only_that_month(tmp_path):
+    def backfill(first_row: str, *options) -> None:
+        rows = [first_row, *(f"B,3,{n},2023-0{1 + n % 2}-01" for n in range(8))]
+        write_files(
+            tmp_path, {"in/a.csv": "\n".join([HEADERS["accounts"] + ",Report Month", *rows])}
+        )
+        assert run("tier-history", tmp_path / "in", "--output", tmp_path, *options) == 0
+
+    def stored(name: str, column: str) -> list[tuple]:
+        table = pq.read_table(tmp_path / "tier_history" / name)
+        return sorted((row["run_month"], row[column]) for row in table.to_pylist())
+
+    backfill("A,13,99,2023-01-01")
+    assert stored("outliers", "margin") == [("2023-01-01", 99), ("2023-02-01", 99)]
+    backfill("A,12,1,2023-01-01", "--month", "2023-02-01")
+    assert stored("tier_entries", "margin") == stored("outliers", "margin") == [("2023-01-01", 99)]
+    assert stored("summary", "outlier_count") == [("2023-01-01", 1), ("2023-02-01", 0)]
+
+
 def test_record_job(tmp_path):
     write_files(tmp_path, {"details.csv": HEADERS["details"] + "\n007,Acme,LTL,Fast,1.5,20\n"})
     assert run("records", tmp_path / "details.csv", "--output", tmp_path) == 0
