@@ -6,11 +6,10 @@ best container is kept, with those of its siblings that score well too or read l
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,15 +27,16 @@ BLOCKS = PROSE | set(
     header footer nav aside menu dialog""".split()
 )
 
-# The open elements that a start tag ends without an end tag.
+# The open elements that a start tag ends without an end tag, unless a list or table lies between.
 IMPLIED_ENDS = {
-    "li": {"li"},
-    "dt": {"dt", "dd"},
-    "dd": {"dt", "dd"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
 }
+SCOPES = {"li": ("ul", "ol", "menu", "table"), "dt": ("dl", "table"), "dd": ("dl", "table")}
 
 # Elements whose text is not shown as part of the page.
 INVISIBLE = set(
@@ -102,6 +102,7 @@ class _Element:
     chars: int = 0
     link_chars: int = 0
     points: float = 0.0
+    own_points: float = 0.0
 
     def lineage(self) -> Iterator["_Element"]:
         element = self
@@ -147,7 +148,8 @@ class _Page(HTMLParser):
         super().__init__()
         root = _Element("html")
         self.elements, self.blocks = [root], [_Block(root)]
-        self._open, self._open_blocks, self._open_tags = [root], [root], Counter()
+        self._open, self._open_blocks = [root], [root]
+        self._depths = defaultdict(lambda: [0])
         # The standard parser rejects unknown marked sections; browsers skip them like comments.
         self.feed(html.replace("<![", "<!?["))
         self.close()
@@ -159,31 +161,34 @@ class _Page(HTMLParser):
             return
         if tag == "a":
             self.handle_endtag(tag)
-        while tag in BLOCKS and self._open_blocks[-1].tag in {"p", *IMPLIED_ENDS.get(tag, ())}:
-            self.handle_endtag(self._open_blocks[-1].tag)
+        if tag in BLOCKS and self._open_blocks[-1].tag == "p":
+            self.handle_endtag("p")
+        for ended in IMPLIED_ENDS.get(tag, ()):
+            if self._depths[ended][-1] > max(self._depths[s][-1] for s in SCOPES.get(tag, ["table"])):
+                self.handle_endtag(ended)
 
         given, parent = {name: value or "" for name, value in attrs}, self._open[-1]
         hidden = "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
         element = _Element(
             tag,
             parent,
-            _naming_words(given) if given and not self._open_tags["pre"] else frozenset(),
+            _naming_words(given) if given and not self._depths["pre"][-1] else frozenset(),
             dropped=parent.dropped or hidden or tag in INVISIBLE,
             in_link=parent.in_link or (tag == "a" and "href" in given),
         )
         self.elements.append(element)
         self._open.append(element)
-        self._open_tags[tag] += 1
+        self._depths[tag].append(len(self._open))
         if tag in BLOCKS:
             self._open_blocks.append(element)
             self._break()
 
     def handle_endtag(self, tag):
-        if not self._open_tags[tag]:
+        if not self._depths[tag][-1]:
             return
         while True:
             closed = self._open.pop()
-            self._open_tags[closed.tag] -= 1
+            self._depths[closed.tag].pop()
             if closed.tag in BLOCKS:
                 self._open_blocks.pop()
                 self._break()
@@ -249,8 +254,9 @@ def _award_points(blocks: list[_Block]) -> None:
         points = min(length / FULL_PARAGRAPH_CHARS, 1) + length / 100 + commas
         owner = block.owner
         is_paragraph = owner.tag in PARAGRAPHS or (owner.blocks == 1 and not owner.is_content)
-        ancestors = islice(owner.lineage(), int(is_paragraph and owner.parent is not None), None)
-        for share, ancestor in zip(ANCESTOR_SHARES, ancestors):
+        container = owner.parent if is_paragraph and owner.parent else owner
+        container.own_points += points
+        for share, ancestor in zip(ANCESTOR_SHARES, container.lineage()):
             ancestor.points += share * points
 
 
@@ -259,9 +265,13 @@ def _best_container(page: _Page) -> _Element:
     best = max(page.elements, key=lambda element: element.score)
     if article := next((above for above in best.lineage() if above.tag == "article"), None):
         return article
-    inside = [e for e in page.elements if e.parent is best and e.is_article and e.chars]
-    if inside and (article := max(inside, key=lambda e: e.score)).score >= SIBLING_SHARE * best.score:
-        return article
+    children = [element for element in page.elements if element.parent is best and element.score]
+    inner = max(children, key=lambda element: element.score, default=best)
+    if inner.is_article and inner.score >= SIBLING_SHARE * best.score:
+        return inner
+    # A plain box that wins on its children's points also holds whatever lies between them.
+    if not best.is_content and best.own_points < SIBLING_SHARE * best.points:
+        best = inner
     while best.parent and (best.tag in PROSE or best.parent.chars == best.chars):
         best = best.parent
     return best
@@ -275,7 +285,7 @@ def _keep_with_siblings(best: _Element, page: _Page) -> None:
         alike = (sibling.tag, sibling.words) == (best.tag, best.words)
         return strong or sibling.tag in PROSE or (alike and (bool(best.words) or best.tag != "div"))
 
-    best.kept = best.score > 0
+    best.kept = best.link_density < 1
     for element in page.elements[1:]:
         is_list = element.tag in BLOCKS and element.tag not in PARAGRAPHS
         if element is not best and not (is_list and element.link_density > MENU_LINK_DENSITY):
