@@ -18,7 +18,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.llm.expressions import let, running, running_total, substrings, text_digest, whole_text
+from tallyhaul.llm.expressions import (
+    let,
+    running,
+    running_total,
+    substrings,
+    text_digest,
+    whole_text,
+)
 from tallyhaul.operators.joins import attach
 from tallyhaul.workspace import measured_table, scratch_table
 

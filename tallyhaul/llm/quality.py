@@ -6,7 +6,6 @@ from logistic regression on feature differences. Merit only ranks documents; whe
 set by an exact quantile of the merits.
 """
 
-import math
 import string
 from collections import Counter
 from dataclasses import dataclass
