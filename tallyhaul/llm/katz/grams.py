@@ -68,7 +68,12 @@ def by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]
     even the commonest word is spread over all shards (Brants and others, 2007).
     """
     mixed = sum(row.astype(np.uint64) * mixer for row, mixer in zip(grams, _MIXERS))
-    homes = ((mixed >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+    return groups((mixed >> 32) * shards >> 32, shards)
+
+
+def groups(homes: np.ndarray, limit: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each number in `homes`, all below `limit`, with the ascending places at which it stands."""
+    homes = homes.astype(np.min_scalar_type(limit))
     order = np.argsort(homes, kind="stable")
     for places in np.split(order, np.flatnonzero(np.diff(homes[order])) + 1):
         if len(places):

@@ -36,7 +36,7 @@ from tallyhaul.session import temporary_settings
 from tallyhaul.workspace import scratch_folder, shared_folder
 
 ORDER = 3
-SHARD_TOKENS = 1_200_000
+SHARD_TOKENS = 2_000_000
 
 # Spark's own limit on the buckets of a table. Beyond it, a bucket holds several shards.
 MAX_BUCKETS = 100_000

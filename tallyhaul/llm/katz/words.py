@@ -1,26 +1,32 @@
 """Texts as streams of word ids, with a vocabulary that is joined and never broadcast.
 
-Documents are gathered into chunks of about a million words. A chunk lists each of its distinct
-words once and holds its text as codes into that list, so only the lists are shuffled to count and
-number the words. Ids follow falling frequency, which makes common ones small and lets a short table
-of steps give any word's count from its id.
+Documents are gathered into chunks of about two million words. A chunk lists each of its distinct
+words once and holds its text as codes into that list. Only the lists are shuffled to count and
+number the words, in one block per share of the vocabulary. Ids follow falling frequency, which makes
+common ones small and lets a short table of steps give any word's count from its id.
 """
 
 from collections.abc import Iterator
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.llm.batches import text_slices
-from tallyhaul.llm.katz.grams import END, FIRST_WORD, START, UNKNOWN, pack, unpack
+from tallyhaul.llm.katz.grams import END, FIRST_WORD, START, UNKNOWN, groups, pack, unpack
 from tallyhaul.operators.ordering import with_position
 from tallyhaul.workspace import scratch_table
 
-CHUNK_TEXT_BYTES = 9 << 20
+CHUNK_TEXT_BYTES = 14 << 20
+
+# The vocabulary is hashed into one share per this many chunks, by the seed of Spark's `xxhash64`.
+CHUNKS_PER_SHARE = 2
+SHARE_SEED = 42
 
 # Rows of several megabytes need small row groups, or a file could not be split between tasks.
 LARGE_ROW_OPTIONS = {
@@ -56,13 +62,14 @@ def split_into_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     """Chunks of `texts` (`id`, `learn`, `text`): their `ids`, `learn` flags and words.
 
     `codes` runs through the documents, each between START and END. The code of a word is FIRST_WORD
-    plus its place in `words`; `counts` has how often each occurs in documents to learn from.
+    plus its place in `words`, a list joined by blanks; `counts` has how often each occurs in the
+    documents to learn from.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_chunk, text_slices(batches, chunk_bytes))
 
-    columns = "array(id) ids, array(learn) learn, X'' codes, array(text) words, array(0L) counts"
+    columns = "array(id) ids, array(learn) learn, X'' codes, text words, X'' counts"
     schema = texts.selectExpr(*columns.split(", ")).schema.toNullable()
     return texts.mapInArrow(split, schema).withColumn("chunk", F.monotonically_increasing_id())
 
@@ -80,24 +87,71 @@ def _chunk(batch: pa.RecordBatch) -> pa.RecordBatch:
     stream[np.cumsum(lengths) - 1] = END
     learned = codes[batch["learn"].to_numpy(zero_copy_only=False)[owners]]
 
-    def one_row(values: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays([0, len(values)], values)
-
     return pa.record_batch(
         {
-            "ids": one_row(batch["id"]),
-            "learn": one_row(batch["learn"]),
+            "ids": _one_row(batch["id"]),
+            "learn": _one_row(batch["learn"]),
             "codes": [pack(stream)],
-            "words": one_row(coded.dictionary),
-            "counts": one_row(pa.array(np.bincount(learned, minlength=len(coded.dictionary)))),
+            "words": _joined(coded.dictionary),
+            "counts": [pack(np.bincount(learned, minlength=len(coded.dictionary)))],
         }
     )
 
 
+def _one_row(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def _joined(words: pa.Array) -> pa.Array:
+    return pc.binary_join(_one_row(words), " ")
+
+
+def _listed(rows: pa.RecordBatch | pa.Table) -> pa.Array:
+    return pc.list_flatten(pc.split_pattern(rows["words"], " "))
+
+
+def _unpacked(rows: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
+    return np.concatenate([unpack(packed.as_py())[0] for packed in rows[column]])
+
+
+def _share_count(chunks: DataFrame) -> int:
+    return chunks.count() // CHUNKS_PER_SHARE + 1
+
+
+def _word_blocks(chunks: DataFrame, shares: int) -> DataFrame:
+    """The `words` of each chunk (`owner`) by `share`, with their `counts` and `places` in it."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            words, counts = _listed(chunk), _unpacked(chunk, "counts")
+            spelled = chunk["words"][0].as_buffer().to_pybytes().split(b" ")
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(SHARE_SEED)), np.uint64)
+            blocks = [
+                {
+                    "share": share,
+                    "owner": chunk["chunk"][0].as_py(),
+                    "words": _joined(words.take(places))[0].as_py(),
+                    "counts": pack(counts[places]),
+                    "places": pack(places),
+                }
+                for share, places in groups(hashes.view(np.int64) % shares, shares)
+            ]
+            yield pa.RecordBatch.from_pylist(blocks)
+
+    schema = "share LONG, owner LONG, words STRING, counts BINARY, places BINARY"
+    return chunks.select("chunk", "words", "counts").mapInArrow(deal, schema)
+
+
 def build_vocabulary(chunks: DataFrame) -> DataFrame:
     """Each training `word` with its `count` and `id`."""
-    listed = chunks.select(F.inline(F.arrays_zip("words", "counts"))).where("counts > 0")
-    counted = listed.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("count"))
+
+    def total(blocks: pa.Table) -> pa.Table:
+        listed = pa.table({"word": _listed(blocks), "count": _unpacked(blocks, "counts")})
+        by_word = listed.filter(pc.field("count") > 0).group_by("word", use_threads=False)
+        return by_word.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+
+    shares = _word_blocks(chunks, _share_count(chunks)).drop("places").groupBy("share")
+    counted = shares.applyInArrow(total, "word STRING, count LONG")
 
     def store(rows: DataFrame) -> DataFrame:
         return scratch_table(rows, "words", compression="zstd")
@@ -118,20 +172,28 @@ def word_counts(vocabulary: DataFrame, documents: int) -> WordCounts:
 
 def number_words(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The chunks with `word_ids`, their distinct ids in ascending order, and `codes` into those."""
-    listed = chunks.select("chunk", F.posexplode("words").alias("place", "word"))
-    known = listed.join(vocabulary.hint("shuffle_hash"), "word").select("chunk", "place", "id")
+
+    def look_up(known: pa.Table, blocks: pa.Table) -> pa.Table:
+        found = known["id"].take(pc.index_in(_listed(blocks), known["word"].combine_chunks()))
+        ends = np.cumsum(pc.count_substring(blocks["words"], " ").to_numpy() + 1)
+        ids = np.split(found.fill_null(UNKNOWN).to_numpy(), ends[:-1])
+        return blocks.select(["owner", "places"]).append_column("ids", [list(map(pack, ids))])
 
     def renumber(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        (codes,) = unpack(chunk["codes"][0].as_py())
-        ids = np.minimum(np.arange(FIRST_WORD + chunk["listed"][0].as_py()), UNKNOWN)
-        ids[FIRST_WORD + found["place"].to_numpy()] = found["id"].to_numpy()
+        places = _unpacked(found, "places")
+        ids = np.arange(FIRST_WORD + len(places))
+        ids[FIRST_WORD + places] = _unpacked(found, "ids")
         word_ids, new_codes = np.unique(ids, return_inverse=True)
         kept = chunk.select(["chunk", "ids", "learn"])
-        coded = kept.append_column("codes", [[pack(new_codes[codes])]])
+        coded = kept.append_column("codes", [[pack(new_codes[_unpacked(chunk, "codes")])]])
         return coded.append_column("word_ids", [[pack(word_ids)]])
 
-    texts = chunks.selectExpr("chunk", "ids", "learn", "codes", "size(counts) AS listed")
-    schema = texts.drop("listed").withColumn("word_ids", F.col("codes")).schema
-    # Renamed, because a cogroup cannot tell apart two columns that come from the same table.
-    lists = known.withColumnRenamed("chunk", "owner").groupBy("owner")
-    return texts.groupBy("chunk").cogroup(lists).applyInArrow(renumber, schema)
+    shares = _share_count(chunks)
+    known = vocabulary.select("word", "id", F.pmod(F.xxhash64("word"), F.lit(shares)).alias("share"))
+    asked = _word_blocks(chunks, shares).drop("counts").groupBy("share")
+    answers = known.groupBy("share").cogroup(asked)
+    answers = answers.applyInArrow(look_up, "owner LONG, places BINARY, ids BINARY")
+
+    texts = chunks.select("chunk", "ids", "learn", "codes")
+    schema = texts.withColumn("word_ids", F.col("codes")).schema
+    return texts.groupBy("chunk").cogroup(answers.groupBy("owner")).applyInArrow(renumber, schema)
