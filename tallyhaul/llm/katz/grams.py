@@ -30,18 +30,31 @@ def windows(stream: np.ndarray, order: int) -> np.ndarray:
     return np.stack(rows)
 
 
-def distinct(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct n-grams, and the place of each given one among them."""
-    keys = grams[0].astype(np.int64)
+def distinct(grams: np.ndarray, kind: str = "quicksort") -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct n-grams, and the place of each given one among them.
+
+    The "stable" `kind` of sort is the faster one for n-grams that come in sorted blocks.
+    """
+    keys, order = grams[0].astype(np.int64), None
     for row in grams[1:]:
         base = int(row.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * base >= KEY_LIMIT:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * base + row
-    places = np.unique(keys, return_inverse=True)[1]
-    examples = np.empty(places.max(initial=-1) + 1, np.intp)
-    examples[places] = np.arange(len(places))
-    return grams.take(examples, axis=1), places
+            order, keys = _ranked(keys, order, kind)
+        keys *= base
+        keys += row if order is None else row[order]
+    order, ranks = _ranked(keys, order, kind)
+    places = np.empty(len(order), np.int32)
+    places[order] = ranks
+    return grams.take(order[np.diff(ranks, prepend=-1) > 0], axis=1), places
+
+
+def _ranked(keys: np.ndarray, order: np.ndarray | None, kind: str) -> tuple[np.ndarray, np.ndarray]:
+    """Sort keys that stand in `order` already. Gives the new order and their dense ranks in it."""
+    step = np.argsort(keys, kind=kind)
+    keys = keys[step]
+    np.cumsum(keys[1:] != keys[:-1], out=keys[1:])
+    keys[:1] = 0
+    return step if order is None else order[step], keys
 
 
 def look_up(stored: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: int) -> np.ndarray:
@@ -106,8 +119,11 @@ def unpack(packed: bytes) -> np.ndarray:
     if not width:
         return np.frombuffer(data, np.float64).reshape(rows, -1)
     planes = np.frombuffer(data, np.uint8).reshape(rows, width, -1)
-    kind = np.int32 if width < 4 else np.int64
-    return sum(planes[:, byte].astype(kind) << 8 * byte for byte in range(width))
+    values = planes[:, -1].astype(np.int32 if width < 4 else np.int64)
+    for byte in reversed(range(width - 1)):
+        values <<= 8
+        values |= planes[:, byte]
+    return values
 
 
 def pack_grams(grams: np.ndarray) -> bytes:

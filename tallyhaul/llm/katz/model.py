@@ -36,13 +36,13 @@ from tallyhaul.session import temporary_settings
 from tallyhaul.workspace import scratch_folder, shared_folder
 
 ORDER = 3
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_500_000
 
 # Spark's own limit on the buckets of a table. Beyond it, a bucket holds several shards.
 MAX_BUCKETS = 100_000
 
 # Scoring takes the chunks in this many turns, which divides the disk space that its shuffles need.
-WAVES = 3
+WAVES = 2
 
 # Every step below is written to the shared folder, after which its shuffle files are of no use.
 STEP_SETTINGS = {
@@ -215,7 +215,7 @@ def _score(chunks: DataFrame, model: KatzModel) -> DataFrame:
             questions = _per_chunk(taken, lambda chunk: shards.ask(chunk, parameters))
             meeting = spark.table(table).groupBy("shard").cogroup(questions.groupBy("shard"))
             answers = meeting.applyInArrow(
-                lambda stored, asked: as_table(shards.answer(stored, asked), BLOCK), BLOCK_SCHEMA
+                lambda stored, asked: as_table(shards.answer(stored, asked, parameters), BLOCK), BLOCK_SCHEMA
             )
             taken.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(
                 lambda chunk, told: shards.score_chunk(chunk, told, parameters), schema

@@ -7,6 +7,7 @@ Tasks exchange blocks: the sorted n-grams of one `length` that belong to one `sh
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -72,9 +73,9 @@ def _joined(blocks: list[dict], column: str) -> np.ndarray:
     return np.hstack([(unpack_grams if column == "grams" else unpack)(b[column]) for b in blocks])
 
 
-def _summed(grams: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(grams: np.ndarray, values: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams with the sums of their values. Doubles add counts exactly up to 2^53."""
-    grams, places = distinct(grams)
+    grams, places = distinct(grams, kind)
     sums = np.stack([np.bincount(places, row, grams.shape[1]) for row in values])
     return grams, sums if values.dtype.kind == "f" else sums.astype(np.int64)
 
@@ -86,8 +87,19 @@ def _deal(grams: np.ndarray, shards: int, **columns: np.ndarray) -> Iterator[dic
         yield block | packed
 
 
-def _open(chunk: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return unpack(chunk["codes"][0].as_py())[0], unpack(chunk["word_ids"][0].as_py())[0]
+class _Text(NamedTuple):
+    """A chunk unpacked: each token's code into `word_ids`, and whether to `learn` from it."""
+
+    codes: np.ndarray
+    word_ids: np.ndarray
+    learn: np.ndarray
+
+    @classmethod
+    def of(cls, chunk: pa.RecordBatch | pa.Table) -> "_Text":
+        codes, word_ids = (unpack(chunk[name][0].as_py())[0] for name in ("codes", "word_ids"))
+        lengths = np.diff(np.flatnonzero(codes == START), append=len(codes))
+        flags = chunk["learn"][0].values.to_numpy(zero_copy_only=False)
+        return cls(codes, word_ids, np.repeat(flags, lengths))
 
 
 def count_chunk(chunk: pa.RecordBatch, order: int, shards: int) -> Iterator[dict]:
@@ -95,8 +107,7 @@ def count_chunk(chunk: pa.RecordBatch, order: int, shards: int) -> Iterator[dict
 
     The n-gram that ends at a document's START is counted too, as the context of its first word.
     """
-    codes, word_ids = _open(chunk)
-    learn = chunk["learn"][0].values.to_numpy(zero_copy_only=False)[np.cumsum(codes == START) - 1]
+    codes, word_ids, learn = _Text.of(chunk)
     grams, places = distinct(windows(codes[learn], order))
     return _deal(word_ids[grams], shards, counts=np.bincount(places))
 
@@ -106,7 +117,7 @@ def merge_counts(blocks: pa.Table) -> Iterator[dict]:
     (received,) = _lengths(blocks, "counts").values()
     grams, counts = _joined(received, "grams"), _joined(received, "counts")
     for length in range(len(grams), 1, -1):
-        grams, counts = _summed(grams[:length], counts)
+        grams, counts = _summed(grams[:length], counts, "stable")
         rare = counts[0, (grams[0] != START) & (counts[0] <= MAX_DISCOUNTED + 1)]
         yield {
             "shard": received[0]["shard"],
@@ -156,7 +167,7 @@ def context_masses(stored: pa.Table, model: Parameters) -> Iterator[dict]:
         shorter = shard.count(grams[:-1]) if length > 2 else model.words.of(grams[0])
         freed = lost(counts, model.losses[length - 1])
         covered = discounted(shorter, model.losses[length - 2])
-        contexts, sums = _summed(grams[1:], np.stack([counts, freed, covered]))
+        contexts, sums = _summed(grams[1:], np.stack([counts, freed, covered]), "quicksort")
         yield from _deal(contexts, model.shards, counts=sums[0].astype(np.int64), weights=sums[1:])
 
 
@@ -165,7 +176,7 @@ def backoff_weights(blocks: pa.Table, model: Parameters) -> Iterator[dict]:
     totals = {}
     for length, received in _lengths(blocks, "weights").items():
         parts = np.vstack([_joined(received, "counts"), _joined(received, "weights")])
-        contexts, (total, freed, covered) = _summed(_joined(received, "grams"), parts)
+        contexts, (total, freed, covered) = _summed(_joined(received, "grams"), parts, "stable")
         totals[length] = contexts, total
         if length > 2:
             shorter_total = look_up(*totals[length - 1], contexts[:-1], missing=0)
@@ -179,73 +190,81 @@ def backoff_weights(blocks: pa.Table, model: Parameters) -> Iterator[dict]:
         }
 
 
-def _questions(codes: np.ndarray, word_ids: np.ndarray, order: int) -> list[tuple]:
-    """A chunk's distinct words and distinct longest n-grams, each with the place of every token."""
-    grams, places = distinct(windows(codes, order))
-    return [(word_ids[None], codes), (word_ids[grams], places)]
+class _Question(NamedTuple):
+    """The distinct n-grams of one length that end at `tokens`, and the `places` of those in them."""
+
+    grams: np.ndarray
+    tokens: np.ndarray | slice
+    places: np.ndarray
+
+
+def _questions(text: _Text, order: int) -> Iterator[_Question]:
+    """What must be looked up to score a chunk, by rising length.
+
+    Every token needs counts, which come with its longest n-gram. Only a held-out document can back
+    off, so the shorter n-grams of the others are not asked for their weights.
+    """
+    held_out = np.flatnonzero(~text.learn)
+    for length in range(1, order + 1):
+        tokens = held_out if length < order else slice(None)
+        grams, places = distinct(windows(text.codes[tokens], length))
+        yield _Question(text.word_ids[grams], tokens, places)
 
 
 def ask(chunk: pa.RecordBatch, model: Parameters) -> Iterator[dict]:
     """The blocks that a chunk needs answered in order to be scored."""
     asker = {"asker": chunk["chunk"][0].as_py()}
-    for grams, _ in _questions(*_open(chunk), model.order):
-        yield from (block | asker for block in _deal(grams, model.shards))
+    for question in _questions(_Text.of(chunk), model.order):
+        yield from (block | asker for block in _deal(question.grams, model.shards))
 
 
-def answer(stored: pa.Table, asked: pa.Table) -> Iterator[dict]:
-    """For each asked n-gram in turn, the counts of its endings and their weights as contexts.
+def answer(stored: pa.Table, asked: pa.Table, model: Parameters) -> Iterator[dict]:
+    """Answer each block in the order of its n-grams.
 
-    A single word gets its weight. A longest n-gram gets those of its endings of two words and more,
-    which lie in the same shard.
+    A longest n-gram gets the counts of its endings of two words and more, which all lie in the same
+    shard. A shorter one gets its weight as a context.
     """
     shard = _Shard(stored)
     for length, blocks in _lengths(asked, "grams").items():
         parts = [unpack_grams(block["grams"]) for block in blocks]
         grams = np.hstack(parts)
-        endings = [grams[:size] for size in range(2, length + 1)]
-        found = {
-            "counts": [shard.count(ending) for ending in endings],
-            "weights": [shard.weight(context) for context in (endings[:-1] if endings else [grams])],
-        }
-        end = 0
-        for block, part in zip(blocks, parts):
-            own = slice(end, end := end + part.shape[1])
-            packed = {name: pack([row[own] for row in rows]) for name, rows in found.items() if rows}
-            yield block | packed | {"grams": None}
-
-
-def _per_token(
-    told: pa.Table, column: str, questions: list[tuple], shards: int
-) -> Iterator[np.ndarray]:
-    """The answers in `column`, by rising length, for the n-grams that end at each token."""
-    received = _lengths(told, column)
-    for grams, places in questions:
-        if len(grams) in received:
-            sent = np.concatenate([dealt for _, dealt in by_shard(grams, shards)])
-            slots = np.empty_like(sent)
-            slots[sent] = np.arange(len(sent))
-            slots = slots[places]
-            yield from (row[slots] for row in _joined(received[len(grams)], column))
+        if length == model.order:
+            column, found = "counts", np.stack([shard.count(grams[:n]) for n in range(2, length + 1)])
+        else:
+            column, found = "weights", shard.weight(grams)
+        ends = np.cumsum([part.shape[1] for part in parts])
+        for block, values in zip(blocks, np.split(found, ends[:-1], axis=-1)):
+            yield block | {"grams": None, column: pack(values)}
+
+
+def _per_token(question: _Question, answers: list[dict], column: str, shards: int) -> np.ndarray:
+    """The answers, which come back shard by shard, in the order of the question's tokens."""
+    sent = np.concatenate([dealt for _, dealt in by_shard(question.grams, shards)])
+    slots = np.empty(len(sent), np.int32)
+    slots[sent] = np.arange(len(sent), dtype=np.int32)
+    return _joined(answers, column).take(slots[question.places], axis=1)
 
 
 def score_chunk(chunk: pa.Table, told: pa.Table, model: Parameters) -> pa.Table:
     """Evaluate the back-off recursion from single words upwards, and total it per document."""
-    codes, word_ids = _open(chunk)
-    questions = _questions(codes, word_ids, model.order)
-    word_counts = model.words.of(word_ids)[codes]
+    text = _Text.of(chunk)
+    *contexts, longest = _questions(text, model.order)
+    counted, weighted = _lengths(told, "counts"), _lengths(told, "weights")
+
+    shorter_counts = word_counts = model.words.of(text.word_ids)[text.codes]
     kept = discounted(word_counts, model.losses[0]) / max(model.tokens, 1)
     probability = np.where(word_counts > 0, kept, model.unknown_probability)
-
-    shorter_counts = word_counts
-    levels = (_per_token(told, column, questions, model.shards) for column in ("counts", "weights"))
-    for losses, counts, weights in zip(model.losses[1:], *levels):
+    longer_counts = _per_token(longest, counted[model.order], "counts", model.shards)
+    for losses, counts, context in zip(model.losses[1:], longer_counts, contexts):
         # A token's context is the next shorter n-gram that ends at the token before it.
-        context_counts, context_weights = np.roll(shorter_counts, 1), np.roll(weights, 1)
-        seen = discounted(counts, losses) / np.maximum(context_counts, 1)
-        probability = np.where(counts > 0, seen, context_weights * probability)
+        if answers := weighted[len(context.grams)]:
+            (weights,) = _per_token(context, answers, "weights", model.shards)
+            probability[context.tokens[1:]] *= weights[:-1]
+        context_counts = np.roll(shorter_counts, 1).clip(min=1)
+        np.divide(discounted(counts, losses), context_counts, out=probability, where=counts > 0)
         shorter_counts = counts
 
-    is_token = codes != START
+    is_token = text.codes != START
 
     def per_document(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(np.where(is_token, values, 0), np.flatnonzero(~is_token))

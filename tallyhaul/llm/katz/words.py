@@ -1,6 +1,6 @@
 """Texts as streams of word ids, with a vocabulary that is joined and never broadcast.
 
-Documents are gathered into chunks of about two million words. A chunk lists each of its distinct
+Documents are gathered into chunks of a million words or so. A chunk lists each of its distinct
 words once and holds its text as codes into that list. Only the lists are shuffled to count and
 number the words, in one block per share of the vocabulary. Ids follow falling frequency, which makes
 common ones small and lets a short table of steps give any word's count from its id.
@@ -22,7 +22,7 @@ from tallyhaul.llm.katz.grams import END, FIRST_WORD, START, UNKNOWN, groups, pa
 from tallyhaul.operators.ordering import with_position
 from tallyhaul.workspace import scratch_table
 
-CHUNK_TEXT_BYTES = 14 << 20
+CHUNK_TEXT_BYTES = 10 << 20
 
 # The vocabulary is hashed into one share per this many chunks, by the seed of Spark's `xxhash64`.
 CHUNKS_PER_SHARE = 2
