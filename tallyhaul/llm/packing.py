@@ -32,7 +32,7 @@ END_ID = 0
 # A window may be left this empty to spare its pieces another cut.
 MAX_SLACK_SHARE = 0.01
 
-BATCH_TEXT_BYTES = 4 << 20
+BATCH_TEXT_BYTES = 10 << 20
 
 
 class Filling(NamedTuple):
@@ -161,8 +161,8 @@ def _cut_into_pieces(texts: DataFrame, encoder: Encoder, capacity: int, end_id:
         seen = Counter()
         for batch in text_slices(batches, BATCH_TEXT_BYTES):
             found = []
-            for row, text in enumerate(batch["text"]):
-                ids = np.append(encoder.ids(text.as_py()), TOKEN_TYPE.type(end_id))
+            for row, text_ids in enumerate(encoder.encode(batch["text"])):
+                ids = np.append(text_ids, TOKEN_TYPE.type(end_id))
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
                     found.append((row, len(ids), start, len(piece), seen[len(piece)], piece.tobytes()))

@@ -2,10 +2,11 @@
 
 import json
 from contextlib import suppress
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -18,12 +19,15 @@ BYTE_LEVEL_SPLIT = r"(?>'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# False for the first UTF-8 byte of every white space character.
+_BEGINS_VISIBLE = ~np.isin(range(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
+
 
 class Encoder:
     """A tokenizer that is read once, where the job starts, and can be sent to the executors.
 
     No special tokens are added, and their strings in a text are ordinary text. A plain byte-level
-    BPE is run by `tiktoken`, which gives the same ids about four times as fast.
+    BPE is run by `tiktoken`, once per distinct word, which gives the same ids many times as fast.
     """
 
     def __init__(self, path: str):
@@ -38,13 +42,40 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def ids(self, text: str) -> np.ndarray:
-        """The ids of the whole `text`."""
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each whole, non-null text."""
         if self._ranked:
             # Its regex engine gives up on about a million consecutive blanks.
             with suppress(ValueError):
-                return self._ranked.encode_to_numpy(text, disallowed_special=()).astype(TOKEN_TYPE)
-        return np.array(self._general.encode(text, add_special_tokens=False).ids, TOKEN_TYPE)
+                return self._encode_by_word(texts)
+        encodings = (self._general.encode(t.as_py(), add_special_tokens=False) for t in texts)
+        return [np.array(encoding.ids, TOKEN_TYPE) for encoding in encodings]
+
+    def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        words, text_ends = _cut_before_words(texts)
+        coded = words.dictionary_encode()
+        spelled = coded.dictionary.to_numpy(zero_copy_only=False)
+        known = map(partial(self._ranked.encode, disallowed_special=()), spelled)
+        ids = pa.array(known, pa.large_list(pa.uint32()), size=len(spelled)).take(coded.indices)
+        ends = ids.offsets.to_numpy()[text_ends]
+        return np.split(ids.values.to_numpy().astype(TOKEN_TYPE, copy=False), ends[:-1])
+
+
+def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at each space that a visible character follows, and the parts up to each end.
+
+    The byte-level split always begins a pre-token there, so the parts can be encoded on their own.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, utf8 = texts.buffers()
+    borders = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(utf8, np.uint8)[borders[0] : borders[-1]]
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[:-2] = (data[:-1] == ord(" ")) & _BEGINS_VISIBLE[data[1:]]
+    is_cut[borders - borders[0]] = True
+    cuts = np.flatnonzero(is_cut) + borders[0]
+    parts = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), utf8])
+    return parts, np.searchsorted(cuts, borders[1:])
 
 
 def _as_ranked_bpe(definition: dict) -> tiktoken.Encoding | None:

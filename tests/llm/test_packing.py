@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,6 +70,7 @@ def test_every_id_lies_in_one_place_and_little_is_padding(as_if_large, path, pla
     assert {row.sequence_id: ids_of(row) for row in joined} == padded
 
 
+TRICKY = [*"  \n\t\x85\xa0\u2003\u3000\x1c", "\n\n", "'s", "<|endoftext|>", "12", " word"]
 HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(1, 6), max_size=4)
 
 
@@ -87,17 +89,18 @@ def test_exact_fillings_are_found_where_first_fit_leaves_gaps():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(max_size=5) | st.sampled_from([" ", "\n", "'s", "<|endoftext|>", "12"])))
-def test_the_fast_encoder_gives_the_tokenizers_ids(encoder, plain_ids, parts):
-    assert encoder.ids("".join(parts)).tolist() == plain_ids("".join(parts))
+@given(st.lists(st.lists(st.text(max_size=5) | st.sampled_from(TRICKY)).map("".join), min_size=1))
+def test_the_fast_encoder_gives_the_tokenizers_ids(encoder, plain_ids, texts):
+    found = encoder.encode(pa.array(["not this one", *texts]).slice(1))
+    assert [ids.tolist() for ids in found] == list(map(plain_ids, texts))
 
 
 def test_endless_blanks_and_other_kinds_of_tokenizer(encoder, plain_ids):
-    blanks = " " * 1_100_000 + "a"
-    assert encoder.ids(blanks).tolist() == plain_ids(blanks)
+    blanks = " " * 1_100_000 + "\na"
+    assert encoder.encode(pa.array([blanks]))[0].tolist() == plain_ids(blanks)
     other = tokenizer_path("word_bpe_49k.json")
     expected = Tokenizer.from_file(other).encode("Two Words", add_special_tokens=False).ids
-    assert Encoder(other).ids("Two Words").tolist() == expected
+    assert Encoder(other).encode(pa.array(["Two Words"]))[0].tolist() == expected
 
 
 def test_no_documents(spark, path):
