@@ -36,8 +36,8 @@ SPARSE_SHARE = 0.005
 # The first axis is cut into this many slabs per greatest distance of two linked unit vectors.
 SLABS_PER_REACH = 4
 
-# Far more than the rounding error of a rotated dot product, and so the slack of every bound.
-ROUNDING = 1e-9
+# Bounds are taken in single precision. This slack is far more than their rounding error.
+ROUNDING = 1e-4
 
 
 def near_duplicates(
@@ -103,6 +103,10 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.vecdot(a, b) / (np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1))
+
+
 def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
     """An orthonormal basis, as columns, by falling energy of all the unit vectors in `vector`.
 
@@ -122,7 +126,7 @@ def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
 def _compare(classes: DataFrame, size: int, threshold: float, block_rows: int) -> DataFrame:
     members = classes.where(F.size("vector") == size).select("node", "uses", "vector")
     axes = classes.sparkSession.sparkContext.broadcast(principal_axes(members, size))
-    width = (math.sqrt(2 - 2 * threshold) + math.sqrt(ROUNDING)) / SLABS_PER_REACH
+    width = (math.sqrt(2 - 2 * threshold) + ROUNDING) / SLABS_PER_REACH
 
     @F.arrow_udf("long")
     def slab_of(vectors: pa.Array) -> pa.Array:
@@ -168,11 +172,11 @@ def _link_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
         strip = slice(start, min(start + STRIP_ROWS, first_block))
         others = slice(first_block if len(blocks) > 1 else start, len(nodes))
         left, right, cosines = rotated.close_pairs(strip, others, threshold - ROUNDING)
-        # Rounding in the rotation must not decide a link, so the closest calls use the originals.
-        for pair in np.flatnonzero(cosines < threshold + ROUNDING):
-            a, b = originals[left[pair]], originals[right[pair]]
-            cosines[pair] = a @ b / (np.linalg.norm(a) * np.linalg.norm(b))
-        is_link = (cosines >= threshold) & (left < right)
+        # Rounding must not decide a link, so the close calls are made on the original vectors.
+        is_link = left < right
+        unsure = np.flatnonzero(is_link & (cosines < threshold + ROUNDING))
+        for pairs in np.array_split(unsure, len(unsure) // BLOCK_ROWS + 1):
+            is_link[pairs] = _cosines(originals[left[pairs]], originals[right[pairs]]) >= threshold
         left, right = left[is_link], right[is_link]
         np.add.at(partners, left, uses[right])
         np.add.at(partners, right, uses[left])
@@ -183,14 +187,21 @@ def _link_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
 
 
 class RotatedVectors:
-    """Unit vectors cut into steps of dimensions, with the norm of what follows each step."""
+    """Unit vectors cut into steps of dimensions, for an upper bound that tightens with each step.
+
+    A step carries two more coordinates, the suffix norms after and before it. Its plain dot product
+    then adds its own dimensions to the bound and exchanges the old allowance for the new, smaller
+    one. After the last step, the bound is the cosine.
+    """
 
     def __init__(self, matrix: np.ndarray):
-        ends = range(DIMENSIONS_PER_STEP, matrix.shape[1] + DIMENSIONS_PER_STEP, DIMENSIONS_PER_STEP)
-        self._steps = [
-            (matrix[:, end - DIMENSIONS_PER_STEP : end].copy(), np.linalg.norm(matrix[:, end:], axis=1))
-            for end in ends
-        ]
+        self._steps, before = [], np.zeros(len(matrix))
+        for start in range(0, matrix.shape[1], DIMENSIONS_PER_STEP):
+            end = start + DIMENSIONS_PER_STEP
+            values, after = matrix[:, start:end], np.linalg.norm(matrix[:, end:], axis=1)
+            sides = (np.column_stack([values, after, sign * before]) for sign in (1, -1))
+            self._steps.append([side.astype(np.float32) for side in sides])
+            before = after
         self.products = 0
 
     def close_pairs(self, rows: slice, columns: slice, floor: float) -> tuple[np.ndarray, ...]:
@@ -198,18 +209,19 @@ class RotatedVectors:
 
         `products` counts the multiplications of coordinates that this took.
         """
-        steps, partial = iter(self._steps), 0
-        for values, rest in steps:
-            partial += values[rows] @ values[columns].T
-            self.products += partial.size * values.shape[1]
-            hopeful = partial + np.outer(rest[rows], rest[columns]) >= floor
+        steps, bounds = iter(self._steps), None
+        for ours, theirs in steps:
+            change = ours[rows] @ theirs[columns].T
+            bounds = change if bounds is None else np.add(bounds, change, out=change)
+            self.products += bounds.size * ours.shape[1]
+            hopeful = bounds >= floor
             if np.count_nonzero(hopeful) <= SPARSE_SHARE * hopeful.size:
                 break
         left, right = np.divmod(np.flatnonzero(hopeful), hopeful.shape[1])
-        left, right, partial = left + rows.start, right + columns.start, partial[left, right]
-        for values, rest in steps:
-            partial += np.einsum("ij,ij->i", values[left], values[right])
-            self.products += partial.size * values.shape[1]
-            hopeful = partial + rest[left] * rest[right] >= floor
-            left, right, partial = left[hopeful], right[hopeful], partial[hopeful]
-        return left, right, partial
+        left, right, bounds = left + rows.start, right + columns.start, bounds[left, right]
+        for ours, theirs in steps:
+            bounds += np.einsum("ij,ij->i", ours.take(left, axis=0), theirs.take(right, axis=0))
+            self.products += bounds.size * ours.shape[1]
+            hopeful = bounds >= floor
+            left, right, bounds = left[hopeful], right[hopeful], bounds[hopeful]
+        return left, right, bounds
