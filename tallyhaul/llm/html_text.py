@@ -63,9 +63,14 @@ HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNO
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 FULL_PARAGRAPH_CHARS = 25
 CONTENT_BONUS = 1.5
-SIBLING_SHARE = 0.2
 MENU_LINK_DENSITY = 0.5
 
+# What a sibling of the best container needs: a share of its points, which is greater if the page
+# gives the two different names, or the length of a real paragraph.
+SIBLING_SHARE = 0.2
+STRANGER_SHARE = 0.6
+LOOSE_PARAGRAPH_CHARS = 80
+
 
 def extract_pages(
     pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_column: str = "html"
@@ -150,8 +155,7 @@ class _Page(HTMLParser):
         self.elements, self.blocks = [root], [_Block(root)]
         self._open, self._open_blocks = [root], [root]
         self._depths = defaultdict(lambda: [0])
-        # The standard parser rejects unknown marked sections; browsers skip them like comments.
-        self.feed(html.replace("<![", "<!?["))
+        self.feed(_parsable(html))
         self.close()
 
     def handle_starttag(self, tag, attrs):
@@ -202,10 +206,17 @@ class _Page(HTMLParser):
         self.blocks.append(_Block(self._open_blocks[-1]))
 
 
+def _parsable(html: str) -> str:
+    """Without what the standard parser fails on: marked sections, and endless character numbers."""
+    commented = html.replace("<![", "<!?[")
+    return re.sub(r"&#(\d{10,})", lambda number: f"&#0{number[1].lstrip('0')[:8]}", commented)
+
+
 def _naming_words(attributes: dict[str, str]) -> frozenset[str]:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
     dashed = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()
-    return frozenset(re.findall("[a-z]+", QUALIFIERS.sub("", dashed)))
+    words = re.findall("[a-z0-9]+", QUALIFIERS.sub("", dashed))
+    return frozenset(re.sub(r"(?<=[a-z])\d$", "", word) for word in words)
 
 
 def extract(html: str) -> str:
@@ -278,16 +289,24 @@ def _best_container(page: _Page) -> _Element:
 
 
 def _keep_with_siblings(best: _Element, page: _Page) -> None:
-    def belongs(sibling: _Element) -> bool:
-        strong = sibling.score >= SIBLING_SHARE * best.score
+    def belongs(sibling: _Element, precedes: bool) -> bool:
+        alike = (sibling.tag, sibling.words) == (best.tag, best.words)
+        share = SIBLING_SHARE if alike or sibling.is_content else STRANGER_SHARE
+        strong = sibling.own_points * (1 - sibling.link_density) >= share * top_points
         if best.is_article:
             return strong and sibling.tag == best.tag
-        alike = (sibling.tag, sibling.words) == (best.tag, best.words)
-        return strong or sibling.tag in PROSE or (alike and (bool(best.words) or best.tag != "div"))
-
+        if sibling.tag in HEADINGS:
+            return precedes
+        if sibling.tag in PROSE and not best.is_content:
+            return sibling.chars >= LOOSE_PARAGRAPH_CHARS
+        return strong or (alike and (bool(best.words) or best.tag == "section"))
+
+    top_points = max(element.points * (1 - element.link_density) for element in page.elements)
+    place_of_best = page.elements.index(best)
     best.kept = best.link_density < 1
-    for element in page.elements[1:]:
+    for place, element in enumerate(page.elements[1:], start=1):
         is_list = element.tag in BLOCKS and element.tag not in PARAGRAPHS
         if element is not best and not (is_list and element.link_density > MENU_LINK_DENSITY):
             beside = element.parent is best.parent and element.link_density <= MENU_LINK_DENSITY
-            element.kept = element.parent.kept or (beside and belongs(element))
+            joins = beside and belongs(element, precedes=place < place_of_best)
+            element.kept = element.parent.kept or joins

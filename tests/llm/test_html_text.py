@@ -25,6 +25,9 @@ PAGES = {
         <div>All rights reserved</div></div>""",
     "split between siblings": f"""<body><h1>Title</h1><div><p>{ONE}<p>{TWO}</div><div>Buy now</div>
         <div><p>{THREE}</div><div>{LINKS}</div></body>""",
+    "meaningless names": f"""<p>We use biscuits.</p><div class="c1">{LINKS}</div><div class="ad3f">
+        <h1>Title</h1><p>{ONE}<p>{TWO}<p>{THREE}</div><h3>Replies</h3><div class="c3">
+        {f"<div><b>A reader</b><p>{prose(5, 30)}</div>" * 5}</div><p>Imprint</p>""",
     "table layout": f"""<table><tr><td>{LINKS}<td>Title<br>{ONE}<br><br>{TWO}<br>{THREE}
         <tr><td>Imprint</table>""",
     "inside a page-wide form": f"""<form><div class="page has-sidebar"><div class="sideBar">x</div>
@@ -48,6 +51,7 @@ def test_short_blocks_links_and_references_stay():
 
 
 def test_deep_and_long_pages():
+    assert extract(f"&#{'9' * 5000}; &#{'0' * 5000}65;") == "\ufffd A"
     assert extract("<div>" * 20_000 + ONE) == ONE
     assert extract(f"<p><b>{TWO}" * 5000) == " ".join([TWO] * 5000)
 
