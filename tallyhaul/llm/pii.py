@@ -1,8 +1,8 @@
 """Personal data, found by fixed rules and by contexts learned from them. Spark SQL functions only.
 
-Validated e-mail addresses, IP addresses, card numbers and phone numbers are the seeds. The words
-around them induce patterns such as "reach me at _". Patterns and the identifiers that fill them form
-a graph, which is scored in rounds: a pattern is as reliable as its identifiers, and an identifier as
+Validated e-mail addresses, IP addresses, card numbers and phone numbers are the seeds, along with long
+random keys. The words around them induce patterns such as "reach me at _". Patterns and the identifiers that fill them form
+a graph, which is scored iteratively: a pattern is as reliable as its identifiers, and an identifier as
 its best accepted pattern. Accepted patterns then mark identifiers of forms that no rule describes,
 and those can in turn vouch for further patterns.
 
@@ -74,6 +74,10 @@ CANDIDATE = (
 )
 MIN_CANDIDATE_CHARS = 5
 
+# A long mix of letters and digits may be an access key or a harmless checksum. It serves as a seed,
+# but is itself marked only where an accepted pattern introduces it.
+RANDOM_KEY = r"^(?=[A-Za-z0-9_-]{24,}+$)[0-9]*+(?:[^0-9]++[0-9]++){5}"
+
 # No rule and no candidate can match a text without one of these characters.
 TELLING_CHARACTER = "[0-9@]"
 
@@ -85,7 +89,7 @@ NO_SPANS = "CAST(array() AS ARRAY<STRUCT<start: LONG, end: LONG, kind: STRING>>)
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """What a pattern needs to be accepted, and for how many `rounds` at most the graph is scored.
+    """What a pattern needs to be accepted, and in how many `passes` at most the graph is scored.
 
     `min_support` counts distinct trusted identifiers. A pattern's confidence is the summed
     confidence of its identifiers over one more than their number. `min_specificity` is the share of
@@ -95,7 +99,7 @@ class Bootstrap:
     min_support: int = 3
     min_confidence: float = 0.6
     min_specificity: float = 0.1
-    rounds: int = 5
+    passes: int = 5
 
 
 DEFAULT_BOOTSTRAP = Bootstrap()
@@ -134,7 +138,7 @@ def redact(
 def _with_spans(texts: DataFrame, settings: Bootstrap) -> DataFrame:
     mentions = find_mentions(texts)
     patterns = learn_patterns(texts, mentions, settings).select("pattern", "confidence")
-    unseen = mentions.where("NOT seed").withColumn("pattern", F.explode("patterns"))
+    unseen = mentions.where("NOT found").withColumn("pattern", F.explode("patterns"))
     span = F.struct("start", "end", F.lit(LEARNED_KIND).alias("kind"))
     learned = (
         attach(unseen, patterns, ["pattern"], "inner")
@@ -206,14 +210,15 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     """Every candidate in the non-null `text` column, as a stored table that holds none of them.
 
     A mention has its text's `digest`, its `start` and `end`, the hash of its value as `instance`,
-    whether a rule confirms it as a `seed`, and the `patterns` that it fills.
+    whether a rule has `found` it, whether it is a `seed`, and the `patterns` that it fills.
     """
     telling = texts.where(F.col("text").rlike(TELLING_CHARACTER))
     digested = telling.select(text_digest(F.col("text")).alias("digest"), "text")
-    found = digested.select("digest", F.inline(_matches(F.col("text"), CANDIDATE)))
-    near = found.where(F.length("value") >= MIN_CANDIDATE_CHARS).withColumns(
+    matches = digested.select("digest", F.inline(_matches(F.col("text"), CANDIDATE)))
+    near = matches.where(F.length("value") >= MIN_CANDIDATE_CHARS).withColumns(
         {
             "before": F.reverse(_words(F.right("before", F.lit(CONTEXT_CHARS)))),
+            "found": F.size(rule_spans(F.col("value"))) > 0,
             "after": _words(F.left("after", F.lit(CONTEXT_CHARS))),
         }
     )
@@ -223,7 +228,8 @@ def find_mentions(texts: DataFrame) -> DataFrame:
         "start",
         "end",
         F.xxhash64(F.lower("value")).alias("instance"),
-        (F.size(rule_spans(F.col("value"))) > 0).alias("seed"),
+        "found",
+        (F.col("found") | F.col("value").rlike(RANDOM_KEY)).alias("seed"),
         F.array_compact(_patterns(before, after)).alias("patterns"),
     )
     return scratch_table(mentions, "mentions")
@@ -236,7 +242,7 @@ def learn_patterns(
     graph = _specific_graph(texts, mentions, settings)
     scored = graph.withColumn("trust", F.when(F.col("seed"), 1.0))
     known = 0
-    for _ in range(max(settings.rounds, 1)):
+    for _ in range(max(settings.passes, 1)):
         rated = scored.groupBy("pattern").agg(
             (F.sum("trust") / (F.count("*") + 1)).alias("confidence"),
             F.count("trust").alias("support"),

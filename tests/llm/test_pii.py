@@ -1,5 +1,6 @@
 """Rules against Python's own matching, and the bootstrap. All personal data here is made up."""
 
+import hashlib
 import random
 import re
 
@@ -65,7 +66,7 @@ def test_redaction_of_odd_and_very_long_texts(spark):
     assert bag(masked) == bag(expected)
 
 
-def test_patterns_discover_unseen_identifiers_over_two_rounds(as_if_large):
+def test_patterns_discover_unseen_identifiers_over_two_passes(as_if_large):
     handles = [f"mara_{n}k7" for n in range(10)]
     phrases = [
         *(f"reach me at user{n}@mail.example" for n in range(30)),
@@ -89,9 +90,16 @@ def test_patterns_discover_unseen_identifiers_over_two_rounds(as_if_large):
         found = tuples(spans.where(F.col("kind") == pii.LEARNED_KIND))
         return [texts[doc_id][start:end] for doc_id, start, end, _ in found]
 
-    assert learned(pii.Bootstrap(rounds=1)) == handles
+    assert learned(pii.Bootstrap(passes=1)) == handles
     assert learned(pii.Bootstrap()) == [*handles, *handles, "ZX-4410-Q"]
 
 
+def test_random_keys_are_masked_only_in_a_context_that_they_have_taught(spark):
+    keys = [hashlib.sha1(bytes([n])).hexdigest() for n in range(9)]
+    texts = [f'api secret = "{key}"' for key in [*keys[1:], "hunter-2024"]] + [f"see {keys[0]}"]
+    masked = tuples(pii.redact(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert [text for _, text in masked] == ['api secret = "<IDENTIFIER>"'] * 9 + texts[-1:]
+
+
 def test_no_documents(spark):
     assert pii.find_spans(documents(spark, [])).collect() == []
