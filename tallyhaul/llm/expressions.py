@@ -13,8 +13,8 @@ PAGE_CHARS = 2048
 
 
 def whole_text(column: str) -> Column:
-    """The text in `column`, with null as the empty text."""
-    return F.coalesce(F.col(column), F.lit(""))
+    """The text in `column`, with null as the empty text and broken UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def text_digest(text: Column) -> Column:

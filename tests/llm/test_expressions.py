@@ -4,7 +4,14 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from tallyhaul.llm.expressions import PAGE_CHARS, RUN_LENGTH, running, running_total, substrings
+from tallyhaul.llm.expressions import (
+    PAGE_CHARS,
+    RUN_LENGTH,
+    running,
+    running_total,
+    substrings,
+    whole_text,
+)
 from tests.support import frame
 
 
@@ -27,3 +34,9 @@ def test_substrings_count_code_points(spark):
     rows = frame(spark, schema, [(text, spans), ("", spans[:1])])
     found = rows.select(substrings(F.col("text"), F.col("spans"))).collect()
     assert [row[0] for row in found] == [[text[s["start"] : s["end"]] for s in spans], [""]]
+
+
+def test_null_and_broken_texts_are_made_whole(spark):
+    # The second text is deliberately not UTF-8.
+    rows = spark.sql("SELECT STRING(bytes) AS text FROM VALUES (NULL), (X'61FF62') AS given(bytes)")
+    assert [row[0] for row in rows.select(F.hex(whole_text("text"))).collect()] == ["", "61EFBFBD62"]
