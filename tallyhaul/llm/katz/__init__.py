@@ -1,6 +1,6 @@
 """A Katz back-off language model that is trained on a whole corpus and scores whole documents.
 
-`words` turns texts into word ids, `grams` holds the sharded n-gram blocks that are shuffled and
-stored, and `discounts` is the Good-Turing arithmetic. `model` has the training and scoring jobs, and
-`shards` the work inside their tasks.
+`model` has the training and scoring jobs, and `shards` the work inside their tasks. `words` turns
+texts into word ids, `grams` compares n-grams, `blocks` packs them for shuffles and tables, and
+`discounts` is the Good-Turing arithmetic.
 """

@@ -1,16 +1,16 @@
-"""N-grams in bulk: how they are compared, dealt to shards, and packed for shuffles and tables.
+"""N-grams in bulk: how they are listed, compared and dealt to shards.
 
 A set of n-grams is a matrix of word ids with one column per n-gram. Row 0 is the predicted word,
 row 1 the word before it, and so on, so dropping the last row backs off and dropping the first gives
-the context. Spark moves them in compressed blocks, one per shard, at about five bytes each; as
-single rows they would take several times the size of the corpus.
+the context.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import zstandard
+
+from tallyhaul.llm.katz.blocks import Routing
 
 # The ids that no word of a text has.
 START, END, UNKNOWN = 0, 1, 2
@@ -19,7 +19,7 @@ FIRST_WORD = 3
 KEY_LIMIT = 2**63
 
 # Odd 64-bit constants that scatter consecutive ids.
-_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+_MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 def windows(stream: np.ndarray, order: int) -> np.ndarray:
@@ -48,6 +48,16 @@ def distinct(grams: np.ndarray, kind: str = "quicksort") -> tuple[np.ndarray, np
     return grams.take(order[np.diff(ranks, prepend=-1) > 0], axis=1), places
 
 
+def tally(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct n-grams and their counts, which a plain sort gives faster than places."""
+    shape = (grams.max(axis=1, initial=0) + 1).tolist()
+    if math.prod(shape) >= KEY_LIMIT:
+        grams, places = distinct(grams)
+        return grams, np.bincount(places)
+    keys, counts = np.unique(np.ravel_multi_index(grams, shape), return_counts=True)
+    return np.stack(np.unravel_index(keys, shape)), counts
+
+
 def _ranked(keys: np.ndarray, order: np.ndarray | None, kind: str) -> tuple[np.ndarray, np.ndarray]:
     """Sort keys that stand in `order` already. Gives the new order and their dense ranks in it."""
     step = np.argsort(keys, kind=kind)
@@ -74,73 +84,31 @@ def _search(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: i
     return np.where(keys[places] == wanted, values[places], missing)
 
 
-def by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with the ascending places of its n-grams.
+class Sharding(NamedTuple):
+    """Where each n-gram lies.
 
-    The last two words decide. An n-gram thus lies with the shorter ones that it backs off to, while
-    even the commonest word is spread over all shards (Brants and others, 2007).
+    Its last two words decide, so it lies with the shorter ones that it backs off to, while even the
+    commonest word is spread over all `shards` (Brants and others, 2007). For the few `hot_pairs`,
+    sorted rows of two ids and a count, the third word decides as well. Every task knows their
+    counts, so nothing needs to lie with them.
     """
-    mixed = sum(row.astype(np.uint64) * mixer for row, mixer in zip(grams, _MIXERS))
-    return groups((mixed >> 32) * shards >> 32, shards)
-
 
-def groups(homes: np.ndarray, limit: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each number in `homes`, all below `limit`, with the ascending places at which it stands."""
-    homes = homes.astype(np.min_scalar_type(limit))
-    order = np.argsort(homes, kind="stable")
-    for places in np.split(order, np.flatnonzero(np.diff(homes[order])) + 1):
-        if len(places):
-            yield int(homes[places[0]]), places
-
-
-def pack(values: np.ndarray) -> bytes:
-    """Compress rows of doubles or of non-negative integers.
-
-    Integers are split into planes of like bytes, and each plane is entropy-coded by itself.
-    """
-    values = np.atleast_2d(values)
-    if values.dtype.kind == "f":
-        width, planes = 0, list(values)
-    else:
-        width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
-        planes = [(row >> 8 * byte).astype(np.uint8) for row in values for byte in range(width)]
-    compressor = zstandard.ZstdCompressor(1).compressobj(sum(plane.nbytes for plane in planes))
-    parts = [bytes([len(values), width])]
-    for plane in planes:
-        parts.append(compressor.compress(plane.tobytes()))
-        parts.append(compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join([*parts, compressor.flush()])
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The rows that `pack` was given."""
-    rows, width = packed[:2]
-    data = zstandard.decompress(packed[2:])
-    if not width:
-        return np.frombuffer(data, np.float64).reshape(rows, -1)
-    planes = np.frombuffer(data, np.uint8).reshape(rows, width, -1)
-    values = planes[:, -1].astype(np.int32 if width < 4 else np.int64)
-    for byte in reversed(range(width - 1)):
-        values <<= 8
-        values |= planes[:, byte]
-    return values
-
-
-def pack_grams(grams: np.ndarray) -> bytes:
-    """Compress sorted n-grams, whose first row only rises."""
-    return pack(np.vstack([np.diff(grams[0], prepend=grams.dtype.type(0)), grams[1:]]))
-
-
-def unpack_grams(packed: bytes) -> np.ndarray:
-    """The n-grams that `pack_grams` was given."""
-    grams = unpack(packed)
-    first = np.cumsum(grams[0], dtype=np.int64)
-    if first[-1] > np.iinfo(grams.dtype).max:
-        grams = grams.astype(np.int64)
-    grams[0] = first
-    return grams
-
-
-def as_table(rows: Iterable[dict], schema: pa.Schema) -> pa.Table:
-    """Blocks as Arrow rows. A column that a block leaves out is null."""
-    return pa.Table.from_pylist(list(rows), schema)
+    shards: int
+    hot_pairs: list[list[int]]
+
+    def hot_counts(self, grams: np.ndarray) -> np.ndarray:
+        """The count of each n-gram's last two words if they are a hot pair, and otherwise 0."""
+        counts = np.zeros(grams.shape[1], np.int64)
+        hot = np.array(self.hot_pairs, np.int64).reshape(-1, 3).T
+        common = np.flatnonzero(np.maximum(grams[0], grams[1]) <= hot[:2].max(initial=-1))
+        if len(common):
+            counts[common] = look_up(hot[:2], hot[2], grams[:2].take(common, axis=1), missing=0)
+        return counts
+
+    def route(self, grams: np.ndarray) -> Routing:
+        """The n-grams by shard."""
+        mixed = sum(row.astype(np.uint64) * mixer for row, mixer in zip(grams[:2], _MIXERS))
+        if len(grams) > 2:
+            hot = np.flatnonzero(self.hot_counts(grams) > 0)
+            mixed[hot] += grams[2, hot].astype(np.uint64) * _MIXERS[2]
+        return Routing.of((mixed >> 32) * self.shards >> 32, self.shards)

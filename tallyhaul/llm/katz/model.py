@@ -14,30 +14,36 @@ itself never moves, and evaluates the recursion for every token once the answers
 """
 
 import json
-import math
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhaul import filesystem
 from tallyhaul.llm.expressions import whole_text
 from tallyhaul.llm.katz import shards, words
 from tallyhaul.llm.katz.discounts import MAX_DISCOUNTED, count_losses
-from tallyhaul.llm.katz.grams import as_table
-from tallyhaul.llm.katz.shards import BLOCK, Parameters
+from tallyhaul.llm.katz.grams import FIRST_WORD, Sharding
+from tallyhaul.llm.katz.shards import BLOCK, Parameters, as_table
 from tallyhaul.session import temporary_settings
-from tallyhaul.workspace import scratch_folder, shared_folder
+from tallyhaul.workspace import scratch_folder, scratch_table, shared_folder
 
 ORDER = 3
 SHARD_TOKENS = 1_500_000
 
+# A pair of words is hot if it could fill this share of a shard, and is more than one pair in
+# `MAX_HOT_PAIRS`, which therefore limits their number.
+HOT_SHARE = 0.1
+MAX_HOT_PAIRS = 1_000_000
+
 # Spark's own limit on the buckets of a table. Beyond it, a bucket holds several shards.
 MAX_BUCKETS = 100_000
 
@@ -47,11 +53,14 @@ WAVES = 2
 # Every step below is written to the shared folder, after which its shuffle files are of no use.
 STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The vectorized reader would hold thousands of these very large rows at once.
     "spark.sql.parquet.enableNestedColumnVectorizedReader": "false",
 }
 
 BLOCK_SCHEMA = from_arrow_schema(BLOCK)
 
+Step = Callable[..., Iterator[pa.Table]]
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -64,7 +73,9 @@ class KatzModel:
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
         """The model that `train_and_score` stored at `path`."""
         stored = json.loads(filesystem.read_text(spark, f"{path}/parameters.json"))
-        return cls(path, Parameters(**stored | {"words": words.WordCounts(*stored["words"])}))
+        stored["words"] = words.WordCounts(*stored["words"])
+        stored["sharding"] = Sharding(*stored["sharding"])
+        return cls(path, Parameters(**stored))
 
     def score(
         self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
@@ -125,7 +136,7 @@ def _texts(docs: DataFrame, learn_from: Column, id_column: str, text_column: str
     )
 
 
-def _short_lived(spark: SparkSession):
+def _short_lived(spark: SparkSession) -> AbstractContextManager[str]:
     return filesystem.short_lived_folder(spark, shared_folder(spark), "chunks")
 
 
@@ -146,7 +157,7 @@ def _ngram_table(spark: SparkSession, path: str, shard_count: int) -> Iterator[s
     location = filesystem.qualified(spark, f"{path}/ngrams")
     filesystem.make_folder(spark, location)
     spark.sql(
-        f"CREATE TABLE {name} ({BLOCK_SCHEMA.toDDL()}) USING parquet "
+        f"CREATE TABLE {name} ({BLOCK_SCHEMA.toDDL()}) USING parquet OPTIONS (compression 'zstd') "
         f"CLUSTERED BY (shard) INTO {min(shard_count, MAX_BUCKETS)} BUCKETS LOCATION :location",
         {"location": location},
     )
@@ -156,13 +167,23 @@ def _ngram_table(spark: SparkSession, path: str, shard_count: int) -> Iterator[s
         spark.sql(f"DROP TABLE {name}")
 
 
-def _per_chunk(chunks: DataFrame, blocks_of) -> DataFrame:
+def _per_chunk(
+    chunks: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: StructType | str
+) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                yield from as_table(blocks_of(batch.slice(row, 1)), BLOCK).to_batches()
+                yield from work(batch.slice(row, 1)).to_batches()
+
+    return chunks.mapInArrow(run, schema)
+
+
+def _from_chunks(chunks: DataFrame, step: Step, *known: object) -> DataFrame:
+    return _per_chunk(chunks, lambda chunk: as_table(step(chunk, *known)), BLOCK_SCHEMA)
 
-    return chunks.mapInArrow(run, BLOCK_SCHEMA)
+
+def _per_shard(rows: DataFrame, step: Step, *known: object) -> DataFrame:
+    return rows.groupBy("shard").applyInArrow(lambda own: as_table(step(own, *known)), BLOCK_SCHEMA)
 
 
 def _train(
@@ -170,26 +191,34 @@ def _train(
 ) -> Parameters:
     spark = chunks.sparkSession
     tokens = sum(count * size for count, size in counts.types_by_count())
-    shard_count = max(math.ceil(tokens / shard_tokens), 1)
-
-    with _ngram_table(spark, path, shard_count) as table:
-        seen = _per_chunk(chunks, lambda chunk: shards.count_chunk(chunk, order, shard_count))
-        seen.groupBy("shard").applyInArrow(
-            lambda blocks: as_table(shards.merge_counts(blocks), BLOCK), BLOCK_SCHEMA
-        ).write.insertInto(table)
-
-        losses = [count_losses(spectrum) for spectrum in _spectra(spark.table(table), counts, order)]
-        parameters = Parameters.derive(order, shard_count, counts, losses)
-
-        masses = spark.table(table).groupBy("shard").applyInArrow(
-            lambda stored: as_table(shards.context_masses(stored, parameters), BLOCK), BLOCK_SCHEMA
-        )
-        masses.groupBy("shard").applyInArrow(
-            lambda blocks: as_table(shards.backoff_weights(blocks, parameters), BLOCK), BLOCK_SCHEMA
-        ).write.insertInto(table)
+    hot = _hot_pairs(chunks, counts, max(HOT_SHARE * shard_tokens, tokens / MAX_HOT_PAIRS))
+    sharding = Sharding(tokens // shard_tokens + 1, sorted(map(list, hot.collect())))
+
+    with _ngram_table(spark, path, sharding.shards) as table:
+        seen = _from_chunks(chunks, shards.count_chunk, order, sharding)
+        _per_shard(seen, shards.merge_counts, sharding).write.insertInto(table)
+        if sharding.hot_pairs:
+            apart = hot.withColumn("shard", F.lit(sharding.shards).cast("long"))
+            _per_shard(apart, shards.store_hot_pairs).write.insertInto(table)
+
+        spectra = _spectra(spark.table(table), counts, order)
+        parameters = Parameters.derive(order, sharding, counts, list(map(count_losses, spectra)))
+        masses = _per_shard(spark.table(table), shards.context_masses, parameters)
+        _per_shard(masses, shards.backoff_weights, parameters).write.insertInto(table)
     return parameters
 
 
+def _hot_pairs(chunks: DataFrame, counts: words.WordCounts, limit: float) -> DataFrame:
+    """The pairs of words seen more than `limit` times. Only words seen that often can form one."""
+    steps = zip(counts.first_ids, counts.counts)
+    id_limit = next(first for first, count in steps if first >= FIRST_WORD and count <= limit)
+    pairs = _per_chunk(
+        chunks, partial(shards.common_pairs, id_limit=id_limit), "word LONG, before LONG, count LONG"
+    )
+    totals = pairs.groupBy("word", "before").agg(F.sum("count").alias("count"))
+    return scratch_table(totals.where(F.col("count") > limit), "hot-pairs")
+
+
 def _spectra(ngrams: DataFrame, counts: words.WordCounts, order: int) -> list[list[int]]:
     """For each length from 1 on, how many distinct n-grams were seen 0, 1, 2, ... times."""
     spectra = np.zeros((order, MAX_DISCOUNTED + 2), np.int64)
@@ -209,13 +238,14 @@ def _score(chunks: DataFrame, model: KatzModel) -> DataFrame:
     schema = chunks.selectExpr("ids[0] AS id", "learn[0] AS learn", *measures).schema
     folder = scratch_folder(spark, "scores")
 
-    with _ngram_table(spark, model.path, parameters.shards) as table:
+    with _ngram_table(spark, model.path, parameters.sharding.shards) as table:
         for (wave,) in chunks.select("wave").distinct().collect():
             taken = chunks.where(F.col("wave") == wave)
-            questions = _per_chunk(taken, lambda chunk: shards.ask(chunk, parameters))
+            questions = _from_chunks(taken, shards.ask, parameters)
             meeting = spark.table(table).groupBy("shard").cogroup(questions.groupBy("shard"))
             answers = meeting.applyInArrow(
-                lambda stored, asked: as_table(shards.answer(stored, asked, parameters), BLOCK), BLOCK_SCHEMA
+                lambda stored, asked: as_table(shards.answer(stored, asked, parameters)),
+                BLOCK_SCHEMA,
             )
             taken.groupBy("chunk").cogroup(answers.groupBy("asker")).applyInArrow(
                 lambda chunk, told: shards.score_chunk(chunk, told, parameters), schema

@@ -1,38 +1,37 @@
 """What one task does with one chunk of text or one shard of the model.
 
-Tasks exchange blocks: the sorted n-grams of one `length` that belong to one `shard`, with their
-`counts` or `weights`. The stored model consists of such blocks too.
+Tasks exchange blocks: the `size` sorted n-grams of one `length` that belong to one `shard`, with
+their `counts` or `weights`. The stored model consists of such blocks too.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tallyhaul.llm.katz.discounts import MAX_DISCOUNTED, discounted, lost
-from tallyhaul.llm.katz.grams import (
-    START,
-    by_shard,
-    distinct,
-    look_up,
+from tallyhaul.llm.katz.blocks import (
+    PACKED,
     pack,
-    pack_grams,
+    pack_sorted,
     unpack,
-    unpack_grams,
-    windows,
+    unpack_doubles,
+    unpack_sorted,
 )
+from tallyhaul.llm.katz.discounts import MAX_DISCOUNTED, discounted, lost
+from tallyhaul.llm.katz.grams import START, Sharding, distinct, look_up, tally, windows
 from tallyhaul.llm.katz.words import WordCounts
 
 BLOCK = pa.schema(
     {
         "shard": pa.int64(),
         "length": pa.int64(),
-        "grams": pa.binary(),
-        "counts": pa.binary(),
-        "weights": pa.binary(),
+        "size": pa.int64(),
+        "grams": PACKED,
+        "counts": PACKED,
+        "weights": PACKED,
         "spectrum": pa.list_(pa.int64()),
         "asker": pa.int64(),
     }
@@ -44,7 +43,7 @@ class Parameters:
     """What every task knows of the model. `losses[n - 1]` are the discounts of the n-grams."""
 
     order: int
-    shards: int
+    sharding: Sharding
     words: WordCounts
     losses: list[list[float]]
     tokens: int
@@ -52,25 +51,28 @@ class Parameters:
     unknown_probability: float
 
     @classmethod
-    def derive(cls, order: int, shards: int, words: WordCounts, losses: list[list[float]]):
+    def derive(cls, order: int, sharding: Sharding, words: WordCounts, losses: list[list[float]]):
         """Complete the parameters with the totals that follow from the word counts."""
         counts, sizes = np.array([(0, 0), *words.types_by_count()]).T
         tokens, types = int(counts @ sizes), int(sizes.sum())
         freed = lost(counts, losses[0]) @ sizes / tokens if tokens else 1.0
-        return cls(order, shards, words, losses, tokens, types, float(freed) / (types + 1))
+        return cls(order, sharding, words, losses, tokens, types, float(freed) / (types + 1))
+
+
+def as_table(parts: Iterable[pa.Table]) -> pa.Table:
+    """Tables of blocks as one, with null in the columns that a part leaves out."""
+    return pa.concat_tables([BLOCK.empty_table(), *parts], promote_options="default")
 
 
-def _lengths(blocks: pa.Table, column: str) -> dict[int, list[dict]]:
-    """The blocks that have a value in `column`, by length and in shard order."""
-    found = defaultdict(list)
-    for block in sorted(blocks.to_pylist(), key=lambda block: (block["length"], block["shard"])):
-        if block[column] is not None:
-            found[block["length"]].append(block)
-    return found
+def _by_length(blocks: pa.Table, column: str) -> dict[int, pa.Table]:
+    """The blocks that have a value in `column`, by rising length and in shard order."""
+    order = np.argsort(blocks["shard"].to_numpy(), kind="stable")
+    lengths = (blocks["length"].to_numpy() * pc.is_valid(blocks[column]).to_numpy())[order]
+    return {int(n): blocks.take(order[lengths == n]) for n in np.unique(lengths) if n}
 
 
-def _joined(blocks: list[dict], column: str) -> np.ndarray:
-    return np.hstack([(unpack_grams if column == "grams" else unpack)(b[column]) for b in blocks])
+def _grams(blocks: pa.Table) -> np.ndarray:
+    return unpack_sorted(blocks["grams"], blocks["size"].to_numpy(), blocks["length"][0].as_py())
 
 
 def _summed(grams: np.ndarray, values: np.ndarray, kind: str) -> tuple[np.ndarray, np.ndarray]:
@@ -80,11 +82,22 @@ def _summed(grams: np.ndarray, values: np.ndarray, kind: str) -> tuple[np.ndarra
     return grams, sums if values.dtype.kind == "f" else sums.astype(np.int64)
 
 
-def _deal(grams: np.ndarray, shards: int, **columns: np.ndarray) -> Iterator[dict]:
-    for shard, places in by_shard(grams, shards):
-        packed = {name: pack(values.take(places, axis=-1)) for name, values in columns.items()}
-        block = {"shard": shard, "length": len(grams), "grams": pack_grams(grams.take(places, axis=1))}
-        yield block | packed
+def _deal(grams: np.ndarray, sharding: Sharding, **columns: np.ndarray) -> pa.Table:
+    """Sorted n-grams and their values in `columns`, as one block for each shard that has any."""
+    order, receivers, sizes = sharding.route(grams)
+    dealt = {name: values.take(order, axis=-1) for name, values in columns.items()}
+    return _blocks(receivers, sizes, grams.take(order, axis=1), **dealt)
+
+
+def _blocks(shards: np.ndarray, sizes: np.ndarray, grams: np.ndarray, **columns) -> pa.Table:
+    labels = {"shard": shards, "length": np.full(len(sizes), len(grams)), "size": sizes}
+    packed = {name: pack(values, sizes) for name, values in columns.items()}
+    return pa.table(labels | {"grams": pack_sorted(grams, sizes)} | packed)
+
+
+def _stored(received: pa.Table, grams: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One block for the shard that `received` the parts of these n-grams."""
+    return _blocks(received["shard"].to_numpy()[:1], np.array([grams.shape[1]]), grams, **columns)
 
 
 class _Text(NamedTuple):
@@ -96,54 +109,80 @@ class _Text(NamedTuple):
 
     @classmethod
     def of(cls, chunk: pa.RecordBatch | pa.Table) -> "_Text":
-        codes, word_ids = (unpack(chunk[name][0].as_py())[0] for name in ("codes", "word_ids"))
+        codes, word_ids = (unpack(chunk[name])[0] for name in ("codes", "word_ids"))
         lengths = np.diff(np.flatnonzero(codes == START), append=len(codes))
         flags = chunk["learn"][0].values.to_numpy(zero_copy_only=False)
         return cls(codes, word_ids, np.repeat(flags, lengths))
 
 
-def count_chunk(chunk: pa.RecordBatch, order: int, shards: int) -> Iterator[dict]:
+def common_pairs(chunk: pa.RecordBatch, id_limit: int) -> pa.Table:
+    """How often each two ids below `id_limit` follow one another in a chunk's training text."""
+    codes, word_ids, learn = _Text.of(chunk)
+    pairs = windows(codes[learn], 2)
+    common = pairs.max(axis=0) < np.searchsorted(word_ids, id_limit)
+    pairs, counts = tally(pairs.compress(common, axis=1))
+    return pa.table([*word_ids[pairs].astype(np.int64), counts], ["word", "before", "count"])
+
+
+def count_chunk(chunk: pa.RecordBatch, order: int, sharding: Sharding) -> Iterator[pa.Table]:
     """Count the longest n-grams of a chunk's training documents; shorter ones follow from them.
 
     The n-gram that ends at a document's START is counted too, as the context of its first word.
     """
     codes, word_ids, learn = _Text.of(chunk)
-    grams, places = distinct(windows(codes[learn], order))
-    return _deal(word_ids[grams], shards, counts=np.bincount(places))
+    grams, counts = tally(windows(codes[learn], order))
+    yield _deal(word_ids[grams], sharding, counts=counts)
 
 
-def merge_counts(blocks: pa.Table) -> Iterator[dict]:
-    """A shard's counts at every length from 2 on, each with its counts of counts."""
-    (received,) = _lengths(blocks, "counts").values()
-    grams, counts = _joined(received, "grams"), _joined(received, "counts")
+def merge_counts(blocks: pa.Table, sharding: Sharding) -> Iterator[pa.Table]:
+    """A shard's counts at every length from 2 on. Of hot pairs it sees only part, so they go."""
+    grams, counts = _grams(blocks), unpack(blocks["counts"])
     for length in range(len(grams), 1, -1):
         grams, counts = _summed(grams[:length], counts, "stable")
-        rare = counts[0, (grams[0] != START) & (counts[0] <= MAX_DISCOUNTED + 1)]
-        yield {
-            "shard": received[0]["shard"],
-            "length": length,
-            "grams": pack_grams(grams),
-            "counts": pack(counts),
-            "spectrum": np.bincount(rare),
-        }
+        if length == 2:
+            whole = sharding.hot_counts(grams) == 0
+            grams, counts = grams.compress(whole, axis=1), counts.compress(whole, axis=1)
+        if counts.size:
+            yield _stored_counts(blocks, grams, counts[0])
+
+
+def store_hot_pairs(pairs: pa.Table) -> Iterator[pa.Table]:
+    """The totals of `common_pairs` that are hot, as a shard of their own."""
+    ordered = pairs.sort_by([("word", "ascending"), ("before", "ascending")])
+    *grams, counts = (ordered[name].to_numpy() for name in ("word", "before", "count"))
+    yield _stored_counts(pairs, np.stack(grams), counts)
+
+
+def _stored_counts(received: pa.Table, grams: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """A block of final counts, with the `spectrum` of how many n-grams have each low one."""
+    rare = counts[(grams[0] != START) & (counts <= MAX_DISCOUNTED + 1)]
+    spectrum = pa.array([np.bincount(rare, minlength=1)])
+    return _stored(received, grams, counts=counts).append_column("spectrum", spectrum)
+
+
+def _count(known: dict[int, tuple], grams: np.ndarray, sharding: Sharding) -> np.ndarray:
+    """The counts of n-grams that are hot pairs, or are among a shard's `known` ones by length."""
+    counts = sharding.hot_counts(grams) if len(grams) == 2 else np.zeros(grams.shape[1], np.int64)
+    if len(grams) not in known:
+        return counts
+    return np.maximum(counts, look_up(*known[len(grams)], grams, missing=0))
 
 
 class _Shard:
     """The stored counts and back-off weights of one shard, by length."""
 
-    def __init__(self, stored: pa.Table):
+    def __init__(self, stored: pa.Table, sharding: Sharding):
+        self.sharding = sharding
         self.counts, self.weights = (
             {
-                length: (_joined(blocks, "grams"), _joined(blocks, column)[0])
-                for length, blocks in _lengths(stored, column).items()
+                length: (_grams(blocks), read(blocks[column])[0])
+                for length, blocks in _by_length(stored, column).items()
             }
-            for column in ("counts", "weights")
+            for column, read in (("counts", unpack), ("weights", unpack_doubles))
         )
 
     def count(self, grams: np.ndarray) -> np.ndarray:
-        if len(grams) not in self.counts:
-            return np.zeros(grams.shape[1], np.int64)
-        return look_up(*self.counts[len(grams)], grams, missing=0)
+        return _count(self.counts, grams, self.sharding)
 
     def weight(self, contexts: np.ndarray) -> np.ndarray:
         """A context that was never seen passes all its mass on."""
@@ -152,13 +191,13 @@ class _Shard:
         return look_up(*self.weights[len(contexts)], contexts, missing=1)
 
 
-def context_masses(stored: pa.Table, model: Parameters) -> Iterator[dict]:
+def context_masses(stored: pa.Table, model: Parameters) -> Iterator[pa.Table]:
     """A shard's share of three sums per context, sent to the context's own shard.
 
     They run over the words seen after it: their count, what the discounts take from it, and their
     discounted count after the shorter context. Summing here first disarms common contexts.
     """
-    shard = _Shard(stored)
+    shard = _Shard(stored, model.sharding)
     for length, (grams, counts) in shard.counts.items():
         predicted = grams[0] != START
         if not predicted.any():
@@ -168,98 +207,81 @@ def context_masses(stored: pa.Table, model: Parameters) -> Iterator[dict]:
         freed = lost(counts, model.losses[length - 1])
         covered = discounted(shorter, model.losses[length - 2])
         contexts, sums = _summed(grams[1:], np.stack([counts, freed, covered]), "quicksort")
-        yield from _deal(contexts, model.shards, counts=sums[0].astype(np.int64), weights=sums[1:])
+        yield _deal(contexts, model.sharding, counts=sums[0].astype(np.int64), weights=sums[1:])
 
 
-def backoff_weights(blocks: pa.Table, model: Parameters) -> Iterator[dict]:
+def backoff_weights(blocks: pa.Table, model: Parameters) -> Iterator[pa.Table]:
     """The weights that make the distribution after each of a shard's contexts sum to one."""
     totals = {}
-    for length, received in _lengths(blocks, "weights").items():
-        parts = np.vstack([_joined(received, "counts"), _joined(received, "weights")])
-        contexts, (total, freed, covered) = _summed(_joined(received, "grams"), parts, "stable")
+    for length, received in _by_length(blocks, "weights").items():
+        parts = np.vstack([unpack(received["counts"]), unpack_doubles(received["weights"], 2)])
+        contexts, (total, freed, covered) = _summed(_grams(received), parts, "stable")
         totals[length] = contexts, total
         if length > 2:
-            shorter_total = look_up(*totals[length - 1], contexts[:-1], missing=0)
+            shorter_total = _count(totals, contexts[:-1], model.sharding)
         else:
             shorter_total = model.words.of(contexts[0]) if length == 2 else model.tokens
-        yield {
-            "shard": received[0]["shard"],
-            "length": length,
-            "grams": pack_grams(contexts),
-            "weights": pack(freed / total * shorter_total / (shorter_total - covered)),
-        }
-
+        weights = freed / total * shorter_total / (shorter_total - covered)
+        yield _stored(received, contexts, weights=weights)
 
-class _Question(NamedTuple):
-    """The distinct n-grams of one length that end at `tokens`, and the `places` of those in them."""
 
-    grams: np.ndarray
-    tokens: np.ndarray | slice
-    places: np.ndarray
-
-
-def _questions(text: _Text, order: int) -> Iterator[_Question]:
-    """What must be looked up to score a chunk, by rising length.
+def _asking(text: _Text, length: int, order: int) -> np.ndarray | slice:
+    """The tokens whose n-grams of one `length` must be looked up.
 
     Every token needs counts, which come with its longest n-gram. Only a held-out document can back
     off, so the shorter n-grams of the others are not asked for their weights.
     """
-    held_out = np.flatnonzero(~text.learn)
-    for length in range(1, order + 1):
-        tokens = held_out if length < order else slice(None)
-        grams, places = distinct(windows(text.codes[tokens], length))
-        yield _Question(text.word_ids[grams], tokens, places)
+    return np.flatnonzero(~text.learn) if length < order else slice(None)
 
 
-def ask(chunk: pa.RecordBatch, model: Parameters) -> Iterator[dict]:
+def ask(chunk: pa.RecordBatch, model: Parameters) -> Iterator[pa.Table]:
     """The blocks that a chunk needs answered in order to be scored."""
-    asker = {"asker": chunk["chunk"][0].as_py()}
-    for question in _questions(_Text.of(chunk), model.order):
-        yield from (block | asker for block in _deal(question.grams, model.shards))
+    text = _Text.of(chunk)
+    for length in range(1, model.order + 1):
+        grams, _ = tally(windows(text.codes[_asking(text, length, model.order)], length))
+        blocks = _deal(text.word_ids[grams], model.sharding)
+        yield blocks.append_column("asker", pa.repeat(chunk["chunk"][0], len(blocks)))
 
 
-def answer(stored: pa.Table, asked: pa.Table, model: Parameters) -> Iterator[dict]:
+def answer(stored: pa.Table, asked: pa.Table, model: Parameters) -> Iterator[pa.Table]:
     """Answer each block in the order of its n-grams.
 
     A longest n-gram gets the counts of its endings of two words and more, which all lie in the same
     shard. A shorter one gets its weight as a context.
     """
-    shard = _Shard(stored)
-    for length, blocks in _lengths(asked, "grams").items():
-        parts = [unpack_grams(block["grams"]) for block in blocks]
-        grams = np.hstack(parts)
+    shard = _Shard(stored, model.sharding)
+    for length, blocks in _by_length(asked, "grams").items():
+        grams, sizes = _grams(blocks), blocks["size"].to_numpy()
+        labels = blocks.select(["shard", "length", "asker"])
         if length == model.order:
-            column, found = "counts", np.stack([shard.count(grams[:n]) for n in range(2, length + 1)])
+            counts = np.stack([shard.count(grams[:words]) for words in range(2, length + 1)])
+            yield labels.append_column("counts", pack(counts, sizes))
         else:
-            column, found = "weights", shard.weight(grams)
-        ends = np.cumsum([part.shape[1] for part in parts])
-        for block, values in zip(blocks, np.split(found, ends[:-1], axis=-1)):
-            yield block | {"grams": None, column: pack(values)}
-
-
-def _per_token(question: _Question, answers: list[dict], column: str, shards: int) -> np.ndarray:
-    """The answers, which come back shard by shard, in the order of the question's tokens."""
-    sent = np.concatenate([dealt for _, dealt in by_shard(question.grams, shards)])
-    slots = np.empty(len(sent), np.int32)
-    slots[sent] = np.arange(len(sent), dtype=np.int32)
-    return _joined(answers, column).take(slots[question.places], axis=1)
+            yield labels.append_column("weights", pack(shard.weight(grams), sizes))
 
 
 def score_chunk(chunk: pa.Table, told: pa.Table, model: Parameters) -> pa.Table:
     """Evaluate the back-off recursion from single words upwards, and total it per document."""
     text = _Text.of(chunk)
-    *contexts, longest = _questions(text, model.order)
-    counted, weighted = _lengths(told, "counts"), _lengths(told, "weights")
+    counted, weighted = _by_length(told, "counts"), _by_length(told, "weights")
+
+    def per_token(length: int, answers: np.ndarray) -> np.ndarray:
+        """The answers, which come back shard by shard, in the order of the tokens that asked."""
+        grams, places = distinct(windows(text.codes[_asking(text, length, model.order)], length))
+        sent = model.sharding.route(text.word_ids[grams]).order
+        slots = np.empty(len(sent), np.int32)
+        slots[sent] = np.arange(len(sent), dtype=np.int32)
+        return answers.take(slots[places], axis=1)
 
     shorter_counts = word_counts = model.words.of(text.word_ids)[text.codes]
     kept = discounted(word_counts, model.losses[0]) / max(model.tokens, 1)
     probability = np.where(word_counts > 0, kept, model.unknown_probability)
-    longer_counts = _per_token(longest, counted[model.order], "counts", model.shards)
-    for losses, counts, context in zip(model.losses[1:], longer_counts, contexts):
+    longer_counts = per_token(model.order, unpack(counted[model.order]["counts"], model.order - 1))
+    for context, (losses, counts) in enumerate(zip(model.losses[1:], longer_counts), start=1):
         # A token's context is the next shorter n-gram that ends at the token before it.
-        if answers := weighted[len(context.grams)]:
-            (weights,) = _per_token(context, answers, "weights", model.shards)
-            probability[context.tokens[1:]] *= weights[:-1]
+        if context in weighted:
+            (weights,) = per_token(context, unpack_doubles(weighted[context]["weights"]))
+            probability[_asking(text, context, model.order)[1:]] *= weights[:-1]
         context_counts = np.roll(shorter_counts, 1).clip(min=1)
         np.divide(discounted(counts, losses), context_counts, out=probability, where=counts > 0)
         shorter_counts = counts

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.llm.batches import text_slices
-from tallyhaul.llm.katz.grams import END, FIRST_WORD, START, UNKNOWN, groups, pack, unpack
+from tallyhaul.llm.katz.blocks import Routing, borders, pack, unpack
+from tallyhaul.llm.katz.grams import END, FIRST_WORD, START, UNKNOWN
 from tallyhaul.operators.ordering import with_position
 from tallyhaul.workspace import scratch_table
 
@@ -69,7 +70,7 @@ def split_into_chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_chunk, text_slices(batches, chunk_bytes))
 
-    columns = "array(id) ids, array(learn) learn, X'' codes, text words, X'' counts"
+    columns = "array(id) ids, array(learn) learn, array(X'') codes, text words, array(X'') counts"
     schema = texts.selectExpr(*columns.split(", ")).schema.toNullable()
     return texts.mapInArrow(split, schema).withColumn("chunk", F.monotonically_increasing_id())
 
@@ -91,9 +92,9 @@ def _chunk(batch: pa.RecordBatch) -> pa.RecordBatch:
         {
             "ids": _one_row(batch["id"]),
             "learn": _one_row(batch["learn"]),
-            "codes": [pack(stream)],
-            "words": _joined(coded.dictionary),
-            "counts": [pack(np.bincount(learned, minlength=len(coded.dictionary)))],
+            "codes": pack(stream),
+            "words": pc.binary_join(_one_row(coded.dictionary), " "),
+            "counts": pack(np.bincount(learned, minlength=len(coded.dictionary))),
         }
     )
 
@@ -102,16 +103,12 @@ def _one_row(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays([0, len(values)], values)
 
 
-def _joined(words: pa.Array) -> pa.Array:
-    return pc.binary_join(_one_row(words), " ")
-
-
 def _listed(rows: pa.RecordBatch | pa.Table) -> pa.Array:
     return pc.list_flatten(pc.split_pattern(rows["words"], " "))
 
 
 def _unpacked(rows: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
-    return np.concatenate([unpack(packed.as_py())[0] for packed in rows[column]])
+    return unpack(rows[column])[0]
 
 
 def _share_count(chunks: DataFrame) -> int:
@@ -126,19 +123,19 @@ def _word_blocks(chunks: DataFrame, shares: int) -> DataFrame:
             words, counts = _listed(chunk), _unpacked(chunk, "counts")
             spelled = chunk["words"][0].as_buffer().to_pybytes().split(b" ")
             hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(SHARE_SEED)), np.uint64)
-            blocks = [
+            order, receivers, sizes = Routing.of(hashes.view(np.int64) % shares, shares)
+            lists = pa.ListArray.from_arrays(borders(sizes), words.take(order))
+            yield pa.record_batch(
                 {
-                    "share": share,
-                    "owner": chunk["chunk"][0].as_py(),
-                    "words": _joined(words.take(places))[0].as_py(),
-                    "counts": pack(counts[places]),
-                    "places": pack(places),
+                    "share": receivers,
+                    "owner": pa.repeat(chunk["chunk"][0], len(sizes)),
+                    "words": pc.binary_join(lists, " "),
+                    "counts": pack(counts[order], sizes),
+                    "places": pack(order, sizes),
                 }
-                for share, places in groups(hashes.view(np.int64) % shares, shares)
-            ]
-            yield pa.RecordBatch.from_pylist(blocks)
+            )
 
-    schema = "share LONG, owner LONG, words STRING, counts BINARY, places BINARY"
+    schema = "share LONG, owner LONG, words STRING, counts ARRAY<BINARY>, places ARRAY<BINARY>"
     return chunks.select("chunk", "words", "counts").mapInArrow(deal, schema)
 
 
@@ -175,9 +172,9 @@ def number_words(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     def look_up(known: pa.Table, blocks: pa.Table) -> pa.Table:
         found = known["id"].take(pc.index_in(_listed(blocks), known["word"].combine_chunks()))
-        ends = np.cumsum(pc.count_substring(blocks["words"], " ").to_numpy() + 1)
-        ids = np.split(found.fill_null(UNKNOWN).to_numpy(), ends[:-1])
-        return blocks.select(["owner", "places"]).append_column("ids", [list(map(pack, ids))])
+        sizes = pc.count_substring(blocks["words"], " ").to_numpy() + 1
+        ids = pack(found.fill_null(UNKNOWN).to_numpy(), sizes)
+        return blocks.select(["owner", "places"]).append_column("ids", ids)
 
     def renumber(chunk: pa.Table, found: pa.Table) -> pa.Table:
         places = _unpacked(found, "places")
@@ -185,14 +182,14 @@ def number_words(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
         ids[FIRST_WORD + places] = _unpacked(found, "ids")
         word_ids, new_codes = np.unique(ids, return_inverse=True)
         kept = chunk.select(["chunk", "ids", "learn"])
-        coded = kept.append_column("codes", [[pack(new_codes[_unpacked(chunk, "codes")])]])
-        return coded.append_column("word_ids", [[pack(word_ids)]])
+        coded = kept.append_column("codes", pack(new_codes.astype(np.int32)[_unpacked(chunk, "codes")]))
+        return coded.append_column("word_ids", pack(word_ids))
 
     shares = _share_count(chunks)
     known = vocabulary.select("word", "id", F.pmod(F.xxhash64("word"), F.lit(shares)).alias("share"))
     asked = _word_blocks(chunks, shares).drop("counts").groupBy("share")
     answers = known.groupBy("share").cogroup(asked)
-    answers = answers.applyInArrow(look_up, "owner LONG, places BINARY, ids BINARY")
+    answers = answers.applyInArrow(look_up, "owner LONG, places ARRAY<BINARY>, ids ARRAY<BINARY>")
 
     texts = chunks.select("chunk", "ids", "learn", "codes")
     schema = texts.withColumn("word_ids", F.col("codes")).schema

@@ -6,12 +6,13 @@ from functools import cache
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallyhaul.llm.katz import grams
+from tallyhaul.llm.katz import blocks, grams
 from tallyhaul.llm.katz.discounts import FALLBACK_LOSS, MAX_DISCOUNTED, RESERVE, count_losses
 from tallyhaul.llm.katz.model import KatzModel, train_and_score
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
@@ -101,7 +102,8 @@ def assert_plain(scores, order: int) -> None:
 
 
 def test_trigram_scores_match_the_plain_model(trained):
-    assert trained[0].parameters.shards > 4
+    shards, hot_pairs = trained[0].parameters.sharding
+    assert shards > 4 and len(hot_pairs) == 2
     assert_plain(trained[1], order=3)
 
 
@@ -134,6 +136,12 @@ def test_nothing_to_learn_from(spark):
     assert tuples(train(spark, [(7, "a b")])[1], *COLUMNS) == [(7, True, 3, 0, 0, 0.0, 0.0)]
 
 
+def test_the_trigrams_of_a_hot_pair_are_spread_over_all_shards():
+    trigrams = np.array([(word, 4, first) for word in (3, 5) for first in range(8000)]).T
+    routing = grams.Sharding(8, [[3, 4, 8000]]).route(trigrams)
+    assert sorted(routing.sizes) == pytest.approx([1000] * 7 + [9000], abs=50)
+
+
 def test_discounts_free_exactly_the_mass_of_the_singletons():
     spectrum = [0, 1000, 300, 140, 80, 52, 36]
     _, *losses, reliable = count_losses(spectrum)
@@ -154,7 +162,15 @@ def test_blocks_hold_ids_of_any_size(stored, wanted):
     found, places = grams.distinct(np.array(stored).T)
     ordered = sorted(set(stored))
     assert [ordered[place] for place in places] == stored
-    restored = grams.unpack_grams(grams.pack_grams(found))
+    sizes = np.bincount(np.arange(len(ordered)) // 3)
+    restored = blocks.unpack_sorted(blocks.pack_sorted(found, sizes), sizes, rows=3)
     assert list(zip(*restored.tolist())) == ordered
     answers = grams.look_up(restored, np.arange(len(ordered)), np.array(wanted).T, missing=-1)
     assert answers.tolist() == [ordered.index(gram) if gram in ordered else -1 for gram in wanted]
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(IDS, min_size=1), min_size=1))
+def test_blocks_from_different_senders_unpack_together(senders):
+    packed = pa.chunked_array([blocks.pack(np.array(values)) for values in senders])
+    assert blocks.unpack(packed).tolist() == [[value for values in senders for value in values]]
