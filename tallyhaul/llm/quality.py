@@ -1,7 +1,7 @@
 """Document quality, learned from preference pairs with the Bradley-Terry model.
 
-A document's merit is a weighted sum of statistics of its whole text. The chance that one document is
-preferred to another is the logistic function of their difference in merit, so the weights follow
+A document's merit is a weighted sum of statistics of its whole text. The chance that one document
+is preferred to another is the logistic function of their difference in merit, so the weights follow
 from logistic regression on feature differences. Merit only ranks documents; where to cut is then
 set by an exact quantile of the merits.
 """
@@ -28,7 +28,7 @@ PASS_SCORE = 0.3
 MAX_PAIRS = 40_000
 
 # Labels are dealt into pairs this often, so that a document meets several opponents.
-PAIRING_ROUNDS = 16
+DEALS = 16
 
 RIDGE = 1e-4
 NEWTON_STEPS = 50
@@ -85,6 +85,15 @@ def features(text: Column) -> Column:
     return of_texts(text.cast("binary"))
 
 
+def describe(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Each row's `doc_id` and `features`, stored, so that fitting and scoring share one pass.
+
+    Repeated rows stay. A null or blank text has null features.
+    """
+    described = docs.select(id_column, features(whole_text(text_column))).toDF("doc_id", "features")
+    return scratch_table(described, "quality-features")
+
+
 def _merit(values: Column, weights: tuple[float, ...]) -> Column:
     terms = F.zip_with(values, F.lit(list(weights)).cast("array<double>"), lambda a, b: a * b)
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.coalesce(term, F.lit(0.0)))
@@ -100,33 +109,30 @@ class QualityModel:
     weights: tuple[float, ...] = ()
     cut: float = -1.0
 
-    def score(self, text: Column) -> Column:
-        """From 0 to 1, rising with merit: `PASS_SCORE` at the cut."""
-        margin = _merit(features(text), self.weights) - self.cut
+    def score(self, values: Column) -> Column:
+        """From 0 to 1, rising with the merit of the features: `PASS_SCORE` at the cut."""
+        margin = _merit(values, self.weights) - self.cut
         score = PASS_SCORE / (PASS_SCORE + (1 - PASS_SCORE) * F.exp(-margin))
         return F.coalesce(score, F.lit(0.0))
 
-    def classify(
-        self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
-    ) -> DataFrame:
-        """Each row's id, `score` and `predicted`: 1 if it passes, else 0. Repeated rows stay."""
-        scored = docs.select(id_column, self.score(whole_text(text_column)).alias("score"))
+    def classify(self, described: DataFrame) -> DataFrame:
+        """For each row of `describe`, `doc_id`, `score` and `predicted`: 1 if it passes, else 0."""
+        scored = described.select("doc_id", self.score(F.col("features")).alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= PASS_SCORE).cast("int"))
 
     def keep_passing(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """The rows of `docs`, unchanged, that pass."""
-        return docs.where(self.score(whole_text(text_column)) >= PASS_SCORE)
+        return docs.where(self.score(features(whole_text(text_column))) >= PASS_SCORE)
 
 
 def fit_to_preferences(
-    docs: DataFrame, pairs: DataFrame, reject_share: float, max_pairs: int = MAX_PAIRS
+    described: DataFrame, pairs: DataFrame, reject_share: float, max_pairs: int = MAX_PAIRS
 ) -> QualityModel:
-    """Learn from `pairs` (`preferred_id`, `rejected_id`) and cut off the worst share of `docs`.
+    """Learn from `pairs` (`preferred_id`, `rejected_id`) and cut off the worst share of all.
 
-    `docs` has `doc_id` and `text`. Beyond `max_pairs` distinct pairs, a fixed sample is used. Pairs
-    that name an unknown or blank document are left out. Documents that tie with the cut pass.
+    `described` comes from `describe`. Beyond `max_pairs` distinct pairs, a fixed sample is used.
+    Pairs that name an unknown or blank document are left out. Documents that tie with the cut pass.
     """
-    described = scratch_table(_described(docs), "quality-features")
     chosen = pairs.select("preferred_id", "rejected_id").distinct()
     chosen = chosen.orderBy(F.xxhash64(*chosen.columns), *chosen.columns).limit(max_pairs)
     for side in ("preferred", "rejected"):
@@ -135,12 +141,15 @@ def fit_to_preferences(
     return _cut_at(described, weights, Fraction(reject_share)) if weights else QualityModel()
 
 
-def fit_to_labels(docs: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS) -> QualityModel:
+def fit_to_labels(
+    described: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS
+) -> QualityModel:
     """Learn from `labels` (`doc_id`, `quality`): a document with 1 is preferred to one with 0.
 
-    At most `max_pairs` such pairs are drawn. The cut is the quantile of the merits of all labelled
-    documents at the share that is labelled 0. Null ids and labels, contradictory labels and blank
-    texts are left out, and repeats count once. Without both labels, nothing is learned.
+    `described` comes from `describe`. At most `max_pairs` pairs are drawn. The cut is the quantile
+    of the merits of all labelled documents at the share that is labelled 0. Null ids and labels,
+    contradictory labels and blank texts are left out, and repeats count once. Without both labels,
+    nothing is learned.
     """
     verdicts = (
         labels.where("quality IN (0, 1)")
@@ -149,7 +158,7 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS
         .where("quality IN (0, 1)")
     )
     examples, seen = measured_table(
-        _one_per_id(_described(docs)).join(verdicts, "doc_id"),
+        _one_per_id(described).join(verdicts, "doc_id"),
         "quality-examples",
         all=F.count("*"),
         bad=F.count_if(F.col("quality") == 0),
@@ -162,10 +171,6 @@ def fit_to_labels(docs: DataFrame, labels: DataFrame, max_pairs: int = MAX_PAIRS
     return _cut_at(examples, weights, Fraction(2 * seen["bad"] - 1, 2 * (seen["all"] - 1)))
 
 
-def _described(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", features(whole_text("text")).alias("features"))
-
-
 def _one_per_id(described: DataFrame) -> DataFrame:
     least = described.groupBy("doc_id").agg(F.min("features").alias("features"))
     return least.where("features IS NOT NULL")
@@ -173,14 +178,14 @@ def _one_per_id(described: DataFrame) -> DataFrame:
 
 def _draw_pairs(examples: DataFrame, rarer: int, max_pairs: int) -> DataFrame:
     """Deal the examples to seats by hash; each seat pairs one of its good with one of its bad."""
-    rounds = min(PAIRING_ROUNDS, max_pairs)
-    dealt = examples.withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(rounds))))
+    deals = min(DEALS, max_pairs)
+    dealt = examples.withColumn("deal", F.explode(F.sequence(F.lit(1), F.lit(deals))))
     lot = F.xxhash64("doc_id", "deal")
 
     def pick(quality: int) -> Column:
         return F.min_by("features", F.when(F.col("quality") == quality, lot))
 
-    seats = dealt.groupBy("deal", F.pmod(lot, F.lit(min(rarer, max_pairs // rounds))))
+    seats = dealt.groupBy("deal", F.pmod(lot, F.lit(min(rarer, max_pairs // deals))))
     return seats.agg(pick(1).alias("preferred"), pick(0).alias("rejected")).dropna()
 
 

@@ -56,16 +56,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
-    """A model of those of `docs` that are labelled, apart from the fifth that is held out."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
-    return quality.fit_to_labels(docs, labels.where(~in_fold(0, 5)))
+def quality_model(described: DataFrame, data_dir: str) -> quality.QualityModel:
+    """A model of the described documents that are labelled, apart from the fifth held out."""
+    labels = read_table(described.sparkSession, data_dir, "labels")
+    return quality.fit_to_labels(described, labels.where(~in_fold(0, 5)))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, whether it passes, and whether its label was held out."""
-    docs = read_table(spark, data_dir, "documents")
-    scored = quality_model(docs, data_dir).classify(docs)
+    described = quality.describe(read_table(spark, data_dir, "documents"))
+    scored = quality_model(described, data_dir).classify(described)
     return scored.select("doc_id", in_fold(0, 5).alias("held_out"), "score", "predicted")
 
 
@@ -117,6 +117,6 @@ def packing_manifest(
 ) -> DataFrame:
     """Where every piece of every document lies in the packed sequences, with its checksum."""
     docs = read_table(spark, data_dir, "documents")
-    return packing.pack(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)).selectExpr(
-        "doc_id", "start", "length", "crc32(token_ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    pieces = packing.pack(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
+    digest = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")

@@ -31,18 +31,19 @@ def test_held_out_labels_are_predicted_but_never_learned(spark, sample_dir):
     recalls = tested.groupBy("quality").agg(F.avg(F.expr("INT(predicted = quality)"))).collect()
     assert len(recalls) == 2 and all(recall >= 0.9 for _, recall in recalls)
 
-    docs = read_table(spark, sample_dir, "documents")
-    blind = quality.fit_to_labels(docs.where(~in_fold(0, 5)).repartition(3), labels)
-    assert blind == quality_model(docs, sample_dir)
+    described = quality.describe(read_table(spark, sample_dir, "documents"))
+    blind = quality.fit_to_labels(described.where(~in_fold(0, 5)).repartition(3), labels)
+    assert blind == quality_model(described, sample_dir)
 
 
 def test_odd_rows_and_labels(as_if_large):
     labels = [(number, int(number % 4 > 0)) for number in range(60)]
     labels += [(1, 1), (2, 0), (None, 0), (61, None), (900, 1), (5000, 0)]
     docs = documents(as_if_large, [*ROWS, *ODD_DOCUMENTS, (999, prose(9, 3000))])
-    model = quality.fit_to_labels(docs, frame(as_if_large, LABELS, labels))
+    described = quality.describe(docs)
+    model = quality.fit_to_labels(described, frame(as_if_large, LABELS, labels))
 
-    scored = model.classify(docs).collect()
+    scored = model.classify(described).collect()
     assert len(scored) == docs.count()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
     assert {row.score for row in scored if row.doc_id in (900, 901, 902)} == {0}
@@ -55,7 +56,9 @@ def test_preferences_rank_and_a_quantile_cuts(spark):
     docs = documents(spark, ROWS)
     pairs = [(4 * n + 1, 4 * n) for n in range(12)] + [(None, 4), (1, 7777)]
     model = quality.fit_to_preferences(
-        docs, frame(spark, "preferred_id LONG, rejected_id LONG", pairs), reject_share=0.25
+        quality.describe(docs), frame(
+            spark, "preferred_id LONG, rejected_id LONG", pairs
+        ), reject_share=0.25
     )
     assert tuples(model.keep_passing(docs), "doc_id") == [(n,) for n in range(120) if n % 4]
 
@@ -69,8 +72,8 @@ def test_the_true_weights_are_recovered_from_noisy_preferences():
 
 
 def test_without_both_labels_every_text_passes(spark):
-    docs = documents(spark, [(1, "a | b"), (2, None)])
+    docs = quality.describe(documents(spark, [(1, "a | b"), (2, None)]))
     model = quality.fit_to_labels(docs, frame(spark, LABELS, [(1, 0)]))
     assert tuples(model.classify(docs), "doc_id", "predicted") == [(1, 1), (2, 0)]
-    empty = documents(spark, [])
+    empty = quality.describe(documents(spark, []))
     assert quality.fit_to_labels(empty, frame(spark, LABELS, [])).classify(empty).collect() == []
