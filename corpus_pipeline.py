@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.llm import decontamination, packing, pii, simhash
+from tallyhaul.llm import decontamination, packing, pii, quality, simhash
 from tallyhaul.llm.queries import PACKING_TOKENIZER, quality_model, read_table, tokenizer_path
 from tallyhaul.session import build_session
 from tallyhaul.workspace import new_folder
@@ -20,7 +20,8 @@ from tallyhaul.workspace import new_folder
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass a quality model of the folder's labelled documents. Blank ones go."""
-    return quality_model(read_table(spark, sf_dir, "documents"), sf_dir).keep_passing(docs)
+    described = quality.describe(read_table(spark, sf_dir, "documents"))
+    return quality_model(described, sf_dir).keep_passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
