@@ -35,6 +35,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in the folder at `path`, if any, listed only as far as they are taken."""
+    system, location = _open(spark, path)
+    if system.isDirectory(location):
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            yield entries.next().getPath().getName()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob `pattern`."""
     system, location = _open(spark, pattern)

@@ -128,10 +128,8 @@ def load_export(
     if layout.date_formats:
         lines = lines._replace(files=_with_date_format(lines, layout))
 
-    rejected_text = F.expr("IF(reason IS NULL, NULL, line_text)")
-    parsed = scratch_table(
-        parse_lines(lines, layout).withColumn("line_text", rejected_text), "parsed"
-    )
+    bad_text = F.expr("IF(reason IS NULL, NULL, line_text)")
+    parsed = scratch_table(parse_lines(lines, layout).withColumn("line_text", bad_text), "parsed")
     accepted = parsed.where("reason IS NULL").select("file_name", "line_no", *layout.headers)
     if layout.order_column:
         accepted = with_position(accepted, ["file_name", "line_no"], layout.order_column)

@@ -42,16 +42,13 @@ def is_csv_file() -> Column:
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is a Parquet table rather than CSV files.
-
-    A table is named `*.parquet`, or is a folder that Spark has finished writing such files to. A
-    drop of CSV files is therefore recognised without being listed.
-    """
-    return path.rstrip("/").endswith(".parquet") or (
-        not filesystem.is_file(spark, path)
-        and filesystem.exists(spark, f"{path}/_SUCCESS")
-        and filesystem.any_match(spark, f"{path}/*.parquet")
-    )
+    """Whether `path` is named `*.parquet`, or holds Parquet files and no CSV file."""
+    if path.rstrip("/").endswith(".parquet"):
+        return True
+    for name in filesystem.names(spark, path):
+        if name.endswith((".csv", ".parquet")):
+            return name.endswith(".parquet") and not filesystem.any_match(spark, f"{path}/*.csv")
+    return False
 
 
 def drop_path(spark: SparkSession, drop: str, folder: str) -> str:
