@@ -3,8 +3,9 @@
 A document is cut into full windows and one shorter rest. Only the number of pieces of each length
 matters for the plan, so it is made once, from at most one count per length, whatever the size of
 the corpus. For the longest remaining length, a subset-sum search over bitsets finds the multiset of
-remaining lengths that fills the window most closely, and that filling is repeated for as long as the
-counts last. Every piece then works out its own place from its rank among the pieces of its length.
+remaining lengths that fills the window most closely, and that filling is repeated for as long as
+the counts last. Every piece then works out its own place from its rank among the pieces of its
+length.
 
 When the remaining lengths cannot fill a window well, their pieces are laid end to end instead and
 cut once more where a window ends. Padding thus stays small for any mix of lengths.
@@ -32,7 +33,7 @@ END_ID = 0
 # A window may be left this empty to spare its pieces another cut.
 MAX_SLACK_SHARE = 0.01
 
-BATCH_TEXT_BYTES = 10 << 20
+BATCH_TEXT_BYTES = 6 << 20
 
 
 class Filling(NamedTuple):
@@ -65,8 +66,8 @@ class Run(NamedTuple):
 def closest_fill(available: Mapping[int, int], room: int) -> Counter[int]:
     """The multiset of `available` lengths with the greatest sum within `room`, long ones preferred.
 
-    Bit s of a bitset says that the sum s can be reached. A length's copies enter in bundles of 1, 2,
-    4, ..., and the bitset from before each bundle is kept to trace the choice back.
+    Bit s of a bitset says that the sum s can be reached. A length's copies enter in bundles of 1,
+    2, 4, ..., and the bitset from before each bundle is kept to trace the choice back.
     """
     reachable, within_room, trail = 1, (2 << room) - 1, []
     for length in sorted(available, reverse=True):
@@ -106,7 +107,9 @@ def plan_runs(histogram: Mapping[int, int], capacity: int, max_slack: int) -> li
     for filling in sorted(minimum_slack_fillings(histogram, capacity), key=is_loose):
         stride, position = filling.tokens if is_loose(filling) else capacity, begin
         for length, copies in sorted(filling.pieces.items(), reverse=True):
-            runs.append(Run(length, placed[length], copies * filling.windows, copies, position, stride))
+            runs.append(
+                Run(length, placed[length], copies * filling.windows, copies, position, stride)
+            )
             placed[length] += copies * filling.windows
             position += length * copies
         begin += stride * filling.windows
@@ -149,7 +152,9 @@ def pack(
         .join(F.broadcast(plan), "length")
         .withColumn("nth", F.expr("earlier + number - first_rank"))
         .where("nth >= 0 AND nth < pieces")
-        .withColumn("position", F.expr("position + nth DIV copies * stride + nth % copies * length"))
+        .withColumn(
+            "position", F.expr("position + nth DIV copies * stride + nth % copies * length")
+        )
     )
     return _cut_at_window_ends(placed, capacity).withColumnRenamed("id", id_column)
 
@@ -165,12 +170,15 @@ def _cut_into_pieces(texts: DataFrame, encoder: Encoder, capacity: int, end_id:
                 ids = np.append(text_ids, TOKEN_TYPE.type(end_id))
                 for start in range(0, len(ids), capacity):
                     piece = ids[start : start + capacity]
-                    found.append((row, len(ids), start, len(piece), seen[len(piece)], piece.tobytes()))
+                    found.append(
+                        (row, len(ids), start, len(piece), seen[len(piece)], piece.tobytes())
+                    )
                     seen[len(piece)] += 1
             rows, *columns = map(pa.array, zip(*found))
             yield pa.record_batch([batch["id"].take(rows), *columns], ["id", *counts, "token_ids"])
 
-    schema = texts.selectExpr("id", *(f"0L AS {name}" for name in counts), "X'' AS token_ids").schema
+    numbers = (f"0L AS {name}" for name in counts)
+    schema = texts.selectExpr("id", *numbers, "X'' AS token_ids").schema
     return texts.mapInArrow(cut, schema).withColumn("task", F.spark_partition_id())
 
 
@@ -182,12 +190,13 @@ def _cut_at_window_ends(placed: DataFrame, capacity: int) -> DataFrame:
         f"least((sequence_id + 1) * {capacity} - position, length) AS reached",
     )
     width = TOKEN_TYPE.itemsize
+    kept_ids = f"substr(token_ids, INT(skipped * {width} + 1), INT((reached - skipped) * {width}))"
     return parts.selectExpr(
         "id",
         "doc_tokens",
         "start + skipped AS start",
         "reached - skipped AS length",
-        f"substr(token_ids, INT(skipped * {width} + 1), INT((reached - skipped) * {width})) token_ids",
+        f"{kept_ids} AS token_ids",
         "sequence_id",
         f"(position + skipped) % {capacity} AS offset",
     )

@@ -2,11 +2,12 @@
 
 import json
 from contextlib import suppress
-from functools import cached_property, partial
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -32,7 +33,17 @@ class Encoder:
 
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._ranked = _as_ranked_bpe(json.loads(self._definition))
+        self._ranks = _merge_ranks(json.loads(self._definition))
+
+    @cached_property
+    def _ranked(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "bpe", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={}
+        )
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.bincount(list(self._ranks.values()), list(map(len, self._ranks))).astype(np.int32)
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -44,7 +55,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each whole, non-null text."""
-        if self._ranked:
+        if self._ranks:
             # Its regex engine gives up on about a million consecutive blanks.
             with suppress(ValueError):
                 return self._encode_by_word(texts)
@@ -52,34 +63,45 @@ class Encoder:
         return [np.array(encoding.ids, TOKEN_TYPE) for encoding in encodings]
 
     def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
-        words, text_ends = _cut_before_words(texts)
+        heads, words, word_borders = _cut_before_words(texts)
         coded = words.dictionary_encode()
-        spelled = coded.dictionary.to_numpy(zero_copy_only=False)
-        known = map(partial(self._ranked.encode, disallowed_special=()), spelled)
-        ids = pa.array(known, pa.large_list(pa.uint32()), size=len(spelled)).take(coded.indices)
-        ends = ids.offsets.to_numpy()[text_ends]
-        return np.split(ids.values.to_numpy().astype(TOKEN_TYPE, copy=False), ends[:-1])
+        # The distinct words are encoded as one text, and told apart again by their bytes.
+        ends = np.append(0, np.cumsum(pc.binary_length(coded.dictionary).to_numpy()))
+        known = self._ids(str(coded.dictionary.buffers()[2][: ends[-1]], "utf-8"))
+        offsets = np.searchsorted(np.cumsum(self._token_bytes[known]), ends, side="right")
+        ids = pa.LargeListArray.from_arrays(offsets, known).take(coded.indices)
+        rests = np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[word_borders[1:-1]])
+        return [
+            np.concatenate([self._ids(head), rest], dtype=TOKEN_TYPE)
+            for head, rest in zip(heads.to_pylist(), rests)
+        ]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return self._ranked.encode_to_numpy(text, disallowed_special=())
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut at each space that a visible character follows, and the parts up to each end.
+def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, pa.Array, np.ndarray]:
+    """Cut at each space that a visible character follows, where a pre-token always begins.
 
-    The byte-level split always begins a pre-token there, so the parts can be encoded on their own.
+    Gives each text's head before its first cut, the words of all texts, and their borders by text.
     """
     texts = texts.cast(pa.large_string())
     _, offsets, utf8 = texts.buffers()
     borders = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(utf8, np.uint8)[borders[0] : borders[-1]]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[:-2] = (data[:-1] == ord(" ")) & _BEGINS_VISIBLE[data[1:]]
-    is_cut[borders - borders[0]] = True
-    cuts = np.flatnonzero(is_cut) + borders[0]
-    parts = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), utf8])
-    return parts, np.searchsorted(cuts, borders[1:])
+    utf8, borders = utf8[borders[0] : borders[-1]], borders - borders[0]
+    data = np.frombuffer(utf8, np.uint8)
+    starts = np.flatnonzero(data[:-1] == ord(" "))
+    starts = starts[_BEGINS_VISIBLE[data[starts + 1]] & ~np.isin(starts + 1, borders, kind="table")]
+
+    word_borders = np.searchsorted(starts, borders)
+    cuts = np.insert(starts, word_borders, borders)
+    is_word = np.insert(np.ones(len(starts), bool), word_borders[:-1], False)
+    parts = pa.Array.from_buffers(texts.type, len(is_word), [None, pa.py_buffer(cuts), utf8])
+    return parts.filter(~is_word), parts.filter(is_word), word_borders
 
 
-def _as_ranked_bpe(definition: dict) -> tiktoken.Encoding | None:
-    """The same tokenizer for `tiktoken`, if it is a byte-level BPE whose ids follow its merges."""
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The id of every token's bytes, if this is a byte-level BPE whose ids follow its merges."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
     if (
@@ -98,5 +120,4 @@ def _as_ranked_bpe(definition: dict) -> tiktoken.Encoding | None:
     pieces = [*map(chr, as_bytes), *merged]
     if not vocabulary.keys() >= set(pieces) or merged != sorted(set(merged), key=vocabulary.get):
         return None
-    ranks = {piece.translate(as_bytes).encode("latin-1"): vocabulary[piece] for piece in pieces}
-    return tiktoken.Encoding("bpe", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return {piece.translate(as_bytes).encode("latin-1"): vocabulary[piece] for piece in pieces}

@@ -88,7 +88,7 @@ def test_exact_fillings_are_found_where_first_fit_leaves_gaps():
     assert list(fillings) == [({4: 1, 3: 2}, 10**12)]
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.text(max_size=5) | st.sampled_from(TRICKY)).map("".join), min_size=1))
 def test_the_fast_encoder_gives_the_tokenizers_ids(encoder, plain_ids, texts):
     found = encoder.encode(pa.array(["not this one", *texts]).slice(1))
