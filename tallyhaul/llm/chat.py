@@ -79,7 +79,9 @@ class ChatTemplate:
 
         def turn(fields: Column) -> Column:
             role = F.substr(fields[0], F.lit(len(self.turn_start) + 1))
-            return F.struct(self.unescape(role).alias("role"), self.unescape(fields[1]).alias("text"))
+            return F.struct(
+                self.unescape(role).alias("role"), self.unescape(fields[1]).alias("text")
+            )
 
         turns = F.array_remove(F.split(rendered, re.escape(self.turn_end)), "")
         return F.transform(turns, lambda raw: let(F.split(raw, re.escape(self.role_end)), turn))
@@ -96,9 +98,9 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     """The final messages of a log: `conv_id`, `part`, `turn`, `message_id`, `role` and `text`.
 
     An event that was delivered twice counts once, and one of an unknown or null kind is ignored.
-    Events with the same `seq` apply in the order of `KINDS`, then by text; a null `seq` comes first.
-    A message has the last role that was named for it. Null texts and roles are empty, and null is an
-    ordinary value of the three keys.
+    Events with the same `seq` apply in the order of `KINDS`, then by text; a null `seq` comes
+    first. A message has the last role that was named for it. Null texts and roles are empty, and
+    null is an ordinary value of the three keys.
     """
     keys = ["conv_id", "part", "turn", "message_id"]
     log = events.where(F.col("kind").isin(*KINDS)).select(
@@ -152,7 +154,9 @@ def render(messages: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> Da
         F.length(header).alias("header_chars"),
         F.col("role").isin(*template.loss_roles).alias("learned"),
     )
-    parts = messages.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = (
+        messages.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    )
 
     def loss_spans(starts: Column) -> Column:
         def span(turn: Column, at: Column) -> Column:
@@ -184,7 +188,9 @@ def audit(rendered: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> Dat
     the formatting, holds a conversation's final text in one row.
     """
     turns = template.parse(F.col("text"))
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     learned = template.loss_texts(F.col("text"), F.col("loss_spans"))
     part = F.struct(F.isnull("part"), "part", lines.alias("lines"), learned.alias("learned"))
     gathered = rendered.groupBy("conv_id").agg(

@@ -57,7 +57,9 @@ def near_duplicates(
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
     given = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"))
-    content = F.struct(F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high"))
+    content = F.struct(
+        F.xxhash64("vector").alias("low"), F.xxhash64(F.lit(1), "vector").alias("high")
+    )
     rows = given.withColumn("content", F.when(_is_usable(F.col("vector")), content))
 
     counted = (
@@ -157,7 +159,9 @@ def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
         .agg(F.collect_list(F.struct("node", "uses", "vector")).alias("members"))
     )
     paired = packed.selectExpr("block", "members", "explode(sequence(first, last)) AS other")
-    return paired.selectExpr("least(block, other) AS low", "greatest(block, other) AS high", "members")
+    return paired.selectExpr(
+        "least(block, other) AS low", "greatest(block, other) AS high", "members"
+    )
 
 
 def _link_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
@@ -183,7 +187,9 @@ def _link_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
         forest.link(left, right)
 
     linked, leaders = forest.stars(nodes)
-    return pa.table({"a": nodes.take(linked), "b": nodes.take(leaders), "partners": partners[linked]})
+    return pa.table(
+        {"a": nodes.take(linked), "b": nodes.take(leaders), "partners": partners[linked]}
+    )
 
 
 class RotatedVectors:

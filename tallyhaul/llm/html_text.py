@@ -49,9 +49,9 @@ FURNITURE_TAGS = set("header footer nav aside menu dialog form".split())
 FURNITURE_WORDS = set(
     """ad ads advert adverts advertisement advertising alertdialog banner breadcrumb breadcrumbs
     comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply search share sharing sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    discussion footer gdpr header masthead menu menubar modal nav navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply search share sharing
+    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 CONTENT_WORDS = set("article articlebody content entry main post story".split())
 
@@ -77,8 +77,8 @@ def extract_pages(
 ) -> DataFrame:
     """The columns `keep` of every row, with the page's main `text` and its length as `n_chars`.
 
-    Null pages, and pages that hold nothing but furniture, give the empty text. Broken markup is read
-    leniently. Repeated rows stay. Nothing is shuffled.
+    Null pages, and pages that hold nothing but furniture, give the empty text. Broken markup is
+    read leniently. Repeated rows stay. Nothing is shuffled.
     """
     texts = pages.select(*keep, main_text(whole_text(html_column)).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
@@ -147,7 +147,7 @@ class _Block:
 
 
 class _Page(HTMLParser):
-    """A page's elements, parents first, and its blocks. No step recurses, so depth is no problem."""
+    """A page's elements, parents first, and its blocks. Nothing recurses, so any depth will do."""
 
     def __init__(self, html: str):
         super().__init__()
@@ -168,7 +168,8 @@ class _Page(HTMLParser):
         if tag in BLOCKS and self._open_blocks[-1].tag == "p":
             self.handle_endtag("p")
         for ended in IMPLIED_ENDS.get(tag, ()):
-            if self._depths[ended][-1] > max(self._depths[s][-1] for s in SCOPES.get(tag, ["table"])):
+            scope = max(self._depths[outer][-1] for outer in SCOPES.get(tag, ["table"]))
+            if self._depths[ended][-1] > scope:
                 self.handle_endtag(ended)
 
         given, parent = {name: value or "" for name, value in attrs}, self._open[-1]
@@ -272,7 +273,7 @@ def _award_points(blocks: list[_Block]) -> None:
 
 
 def _best_container(page: _Page) -> _Element:
-    """The top scorer, widened to the article or bare wrappers around it, or narrowed to one inside."""
+    """The top scorer, widened to an article or wrapper around it, or narrowed to one inside."""
     best = max(page.elements, key=lambda element: element.score)
     if article := next((above for above in best.lineage() if above.tag == "article"), None):
         return article

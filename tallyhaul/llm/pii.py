@@ -1,10 +1,10 @@
 """Personal data, found by fixed rules and by contexts learned from them. Spark SQL functions only.
 
-Validated e-mail addresses, IP addresses, card numbers and phone numbers are the seeds, along with long
-random keys. The words around them induce patterns such as "reach me at _". Patterns and the identifiers that fill them form
-a graph, which is scored iteratively: a pattern is as reliable as its identifiers, and an identifier as
-its best accepted pattern. Accepted patterns then mark identifiers of forms that no rule describes,
-and those can in turn vouch for further patterns.
+Validated e-mail addresses, IP addresses, card numbers and phone numbers are the seeds, along with
+long random keys. The words around them induce patterns such as "reach me at _". Patterns and the
+identifiers that fill them form a graph, which is scored iteratively: a pattern is as reliable as
+its identifiers, and an identifier as its best accepted pattern. Accepted patterns then mark
+identifiers of forms that no rule describes, and those can in turn vouch for further patterns.
 
 Two guards keep the search from drifting. A pattern needs several different trusted identifiers, so
 copies of one text prove nothing. And it must be specific: of all its occurrences in the corpus, a
@@ -113,8 +113,9 @@ def find_spans(
 ) -> DataFrame:
     """Each row's id and `spans` (`start`, `end`, `kind`), in code points with the end excluded.
 
-    They come by kind, in the order of `RULES` and then the learned ones, and within a kind by start.
-    Spans of different kinds may overlap. Null and empty texts have none, and repeated rows stay.
+    They come by kind, in the order of `RULES` and then the learned ones, and within a kind by
+    start. Spans of different kinds may overlap. Null and empty texts have none, and repeated rows
+    stay.
     """
     texts = docs.select(F.col(id_column).alias("row"), whole_text(text_column).alias("text"))
     return _with_spans(texts, settings).select(F.col("row").alias(id_column), "spans")
@@ -125,8 +126,8 @@ def redact(
 ) -> DataFrame:
     """All rows of `docs`, with each span of `find_spans` replaced by its kind, as in `<EMAIL>`.
 
-    Overlapping spans become one placeholder. Texts without a span, null ones included, and all other
-    columns are unchanged.
+    Overlapping spans become one placeholder. Texts without a span, null ones included, and all
+    other columns are unchanged.
     """
     texts = docs.select(F.struct("*").alias("row"), whole_text(text_column).alias("text"))
     masked = F.when(F.size("spans") > 0, _masked(F.col("text"), F.sort_array("spans")))
@@ -293,15 +294,13 @@ def _masked(text: Column, sorted_spans: Column) -> Column:
     def rebuild(spans: Column, covered: Column) -> Column:
         starts = F.array_append(spans["start"], F.length(text).cast("long"))
         gaps = F.zip_with(covered, starts, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
-        tags = F.transform(
-            spans,
-            lambda span, at: F.when(
-                span["start"] >= covered[at], F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-            ),
-        )
-        pieces = F.zip_with(substrings(text, gaps), tags, lambda gap, tag: F.concat_ws("", gap, tag))
+        tags = F.transform(spans, lambda span, at: F.when(span["start"] >= covered[at], tag(span)))
+        pieces = F.zip_with(substrings(text, gaps), tags, lambda a, b: F.concat_ws("", a, b))
         return F.concat_ws("", pieces)
 
+    def tag(span: Column) -> Column:
+        return F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+
     def covered_up_to(spans: Column) -> Column:
         return running(spans["end"], lambda furthest, end: F.greatest(furthest, end))
 

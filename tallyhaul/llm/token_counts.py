@@ -1,7 +1,7 @@
 """Token counts under a unigram vocabulary, by dynamic programming that is shared through a trie.
 
-A text is cut into pre-tokens at its spaces, each marked with a leading `▁`. The best segmentation of
-a prefix does not depend on what follows it, so each task inserts its distinct pre-tokens into a
+A text is cut into pre-tokens at its spaces, each marked with a leading `▁`. The best segmentation
+of a prefix does not depend on what follows it, so each task inserts its distinct pre-tokens into a
 trie and computes one forward score per trie node. The node at which a pre-token ends stores the
 number of pieces on its best path, and documents add up these terminal counts. Nothing is shuffled.
 """
@@ -88,7 +88,9 @@ class ForwardTrie:
                             best, best_start = total, start
                 open_starts.append(end)
                 if score + fallback > best:
-                    path.append((score + fallback, pieces + len(word[end - 1].encode()), open_starts))
+                    path.append(
+                        (score + fallback, pieces + len(word[end - 1].encode()), open_starts)
+                    )
                 else:
                     path.append((best, path[best_start][1] + 1, open_starts))
             previous = word
@@ -104,14 +106,17 @@ def count_tokens(
     """Each row's id with `n_pre_tokens` and `n_tokens`, by pieces with the given log probabilities.
 
     Null and empty texts count 0. Line breaks and repeated spaces are text like any other, and
-    repeated rows stay. The vocabulary, whose size does not depend on the corpus, goes to every task.
+    repeated rows stay. The vocabulary, whose size does not depend on the corpus, goes to every
+    task.
     """
     trie = ForwardTrie(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, TRIE_TEXT_BYTES):
             pre_tokens, tokens = _count_texts(batch["text"], trie)
-            yield pa.record_batch({"id": batch["id"], "n_pre_tokens": pre_tokens, "n_tokens": tokens})
+            yield pa.record_batch(
+                {"id": batch["id"], "n_pre_tokens": pre_tokens, "n_tokens": tokens}
+            )
 
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     schema = texts.selectExpr("id", "0L AS n_pre_tokens", "0L AS n_tokens").schema

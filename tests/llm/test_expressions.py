@@ -39,4 +39,6 @@ def test_substrings_count_code_points(spark):
 def test_null_and_broken_texts_are_made_whole(spark):
     # The second text is deliberately not UTF-8.
     rows = spark.sql("SELECT STRING(bytes) AS text FROM VALUES (NULL), (X'61FF62') AS given(bytes)")
-    assert [row[0] for row in rows.select(F.hex(whole_text("text"))).collect()] == ["", "61EFBFBD62"]
+    assert [
+        row[0] for row in rows.select(F.hex(whole_text("text"))).collect()
+    ] == ["", "61EFBFBD62"]
