@@ -1,9 +1,9 @@
 """Many numbers in one Spark row.
 
 As single rows, the n-grams of a corpus would take several times its size in every shuffle. They
-travel in blocks instead, one for each sender and receiver, at about five bytes each. All blocks of a
-task are packed or unpacked together by array operations, so the cost per n-gram stays the same on a
-corpus so large that each block holds just one.
+travel in blocks instead, one for each sender and receiver, at about six bytes each. All blocks of
+a task are packed or unpacked together by array operations, so the cost per n-gram stays bounded on
+a corpus so large that each block holds just one.
 
 An integer takes seven bits per byte. A block is an array of planes: the lowest byte of all its
 numbers, then the next byte of those that need one, and so on. Doubles form a single plane.
@@ -72,7 +72,9 @@ def _planes(blocks: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     offsets = blocks.offsets.to_numpy()
     starts, depths = offsets[:-1], np.diff(offsets)
     taken = (blocks.values.take(starts[depths > n] + n) for n in range(depths.max()))
-    return [np.frombuffer(plane.buffers()[2], np.uint8, plane.total_values_length) for plane in taken]
+    return [
+        np.frombuffer(plane.buffers()[2], np.uint8, plane.total_values_length) for plane in taken
+    ]
 
 
 def unpack(blocks: pa.Array | pa.ChunkedArray, rows: int = 1) -> np.ndarray:

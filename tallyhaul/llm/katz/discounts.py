@@ -18,9 +18,9 @@ FALLBACK_LOSS = 0.5
 def count_losses(spectrum: Sequence[int]) -> list[float]:
     """What a count of 0, 1, 2, ... gives up for unseen events; the last holds for all greater ones.
 
-    `spectrum[r]` is the number of n-grams seen r times, up to `MAX_DISCOUNTED` + 1. The losses of the
-    discounted counts sum to the number of singletons. If the spectrum is too irregular for that to
-    leave every count positive and smaller, fewer counts are discounted.
+    `spectrum[r]` is the number of n-grams seen r times, up to `MAX_DISCOUNTED` + 1. The losses of
+    the discounted counts sum to the number of singletons. If the spectrum is too irregular for that
+    to leave every count positive and smaller, fewer counts are discounted.
     """
     for limit in range(MAX_DISCOUNTED, 1, -1):
         if not all(spectrum[1 : limit + 1]):

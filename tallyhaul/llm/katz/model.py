@@ -105,8 +105,8 @@ def train_and_score(
     Tokens are the words between ASCII white space, with A to Z lowered, and one end per text. Each
     row gives its id, `held_out`, `n_tokens`, `n_known` (those seen in training), `train_tokens`,
     its log10 probability by add-one unigrams as `base_score` and by the model as `score`, and its
-    `perplexity`. A null or empty text is its end alone. Repeated rows count and are scored once each.
-    With nothing to learn from, every token is the one unknown word and every score is 0.
+    `perplexity`. A null or empty text is its end alone. Repeated rows count and are scored once
+    each. With nothing to learn from, every token is the one unknown word and every score is 0.
 
     The model is stored in the new folder `path`, or else until the application ends.
     """
@@ -118,13 +118,15 @@ def train_and_score(
     with temporary_settings(spark, STEP_SETTINGS), _short_lived(spark) as folder:
         with _short_lived(spark) as listed:
             chunks = _write(words.split_into_chunks(texts, chunk_bytes), listed)
-            words.build_vocabulary(chunks).write.parquet(f"{path}/vocabulary", compression="zstd")
+            words.build_vocabulary(chunks).write.parquet(f"{path}/vocabulary")
             vocabulary = spark.read.parquet(f"{path}/vocabulary")
             numbered = _number(chunks, vocabulary, folder)
         documents = numbered.select(F.explode("learn").alias("learn")).where("learn").count()
         counts = words.word_counts(vocabulary, documents)
         model = KatzModel(path, _train(numbered, counts, order, shard_tokens, path))
-        filesystem.write_text(spark, f"{path}/parameters.json", json.dumps(asdict(model.parameters)))
+        filesystem.write_text(
+            spark, f"{path}/parameters.json", json.dumps(asdict(model.parameters))
+        )
         return model, _score(numbered, model).withColumnRenamed("id", id_column)
 
 
@@ -156,8 +158,9 @@ def _ngram_table(spark: SparkSession, path: str, shard_count: int) -> Iterator[s
     name = f"katz_{uuid.uuid4().hex}"
     location = filesystem.qualified(spark, f"{path}/ngrams")
     filesystem.make_folder(spark, location)
+    options = ", ".join(f"'{key}' '{value}'" for key, value in words.LARGE_ROW_OPTIONS.items())
     spark.sql(
-        f"CREATE TABLE {name} ({BLOCK_SCHEMA.toDDL()}) USING parquet OPTIONS (compression 'zstd') "
+        f"CREATE TABLE {name} ({BLOCK_SCHEMA.toDDL()}) USING parquet OPTIONS ({options}) "
         f"CLUSTERED BY (shard) INTO {min(shard_count, MAX_BUCKETS)} BUCKETS LOCATION :location",
         {"location": location},
     )
@@ -212,9 +215,8 @@ def _hot_pairs(chunks: DataFrame, counts: words.WordCounts, limit: float) -> Dat
     """The pairs of words seen more than `limit` times. Only words seen that often can form one."""
     steps = zip(counts.first_ids, counts.counts)
     id_limit = next(first for first, count in steps if first >= FIRST_WORD and count <= limit)
-    pairs = _per_chunk(
-        chunks, partial(shards.common_pairs, id_limit=id_limit), "word LONG, before LONG, count LONG"
-    )
+    count_pairs = partial(shards.common_pairs, id_limit=id_limit)
+    pairs = _per_chunk(chunks, count_pairs, "word LONG, before LONG, count LONG")
     totals = pairs.groupBy("word", "before").agg(F.sum("count").alias("count"))
     return scratch_table(totals.where(F.col("count") > limit), "hot-pairs")
 

@@ -2,11 +2,12 @@
 
 Documents are gathered into chunks of a million words or so. A chunk lists each of its distinct
 words once and holds its text as codes into that list. Only the lists are shuffled to count and
-number the words, in one block per share of the vocabulary. Ids follow falling frequency, which makes
-common ones small and lets a short table of steps give any word's count from its id.
+number the words, in one block per share of the vocabulary. Ids follow falling frequency, which
+makes common ones small and lets a short table of steps give any word's count from its id.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import repeat
 from typing import NamedTuple
 
@@ -32,6 +33,8 @@ SHARE_SEED = 42
 # Rows of several megabytes need small row groups, or a file could not be split between tasks.
 LARGE_ROW_OPTIONS = {
     "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.column.statistics.enabled": "false",
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "1",
@@ -122,7 +125,9 @@ def _word_blocks(chunks: DataFrame, shares: int) -> DataFrame:
         for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
             words, counts = _listed(chunk), _unpacked(chunk, "counts")
             spelled = chunk["words"][0].as_buffer().to_pybytes().split(b" ")
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, spelled, repeat(SHARE_SEED)), np.uint64)
+            hashes = np.fromiter(
+                map(xxhash.xxh64_intdigest, spelled, repeat(SHARE_SEED)), np.uint64
+            )
             order, receivers, sizes = Routing.of(hashes.view(np.int64) % shares, shares)
             lists = pa.ListArray.from_arrays(borders(sizes), words.take(order))
             yield pa.record_batch(
@@ -149,17 +154,16 @@ def build_vocabulary(chunks: DataFrame) -> DataFrame:
 
     shares = _word_blocks(chunks, _share_count(chunks)).drop("places").groupBy("share")
     counted = shares.applyInArrow(total, "word STRING, count LONG")
-
-    def store(rows: DataFrame) -> DataFrame:
-        return scratch_table(rows, "words", compression="zstd")
-
-    ranked = with_position(store(counted), [F.desc("count"), "word"], "rank", store)
+    store = partial(scratch_table, label="words")
+    ranked = with_position(store(counted), [F.desc("count")], "rank", store)
     return ranked.select("word", "count", (F.col("rank") + (FIRST_WORD - 1)).alias("id"))
 
 
 def word_counts(vocabulary: DataFrame, documents: int) -> WordCounts:
     """The counts of a vocabulary that was learned from so many `documents`."""
-    steps = sorted(vocabulary.groupBy("count").agg(F.min("id"), F.max("id")).collect(), reverse=True)
+    steps = sorted(
+        vocabulary.groupBy("count").agg(F.min("id"), F.max("id")).collect(), reverse=True
+    )
     end = steps[-1][2] + 1 if steps else FIRST_WORD
     return WordCounts(
         [START, END, UNKNOWN, *(step[1] for step in steps), end],
@@ -182,11 +186,15 @@ def number_words(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
         ids[FIRST_WORD + places] = _unpacked(found, "ids")
         word_ids, new_codes = np.unique(ids, return_inverse=True)
         kept = chunk.select(["chunk", "ids", "learn"])
-        coded = kept.append_column("codes", pack(new_codes.astype(np.int32)[_unpacked(chunk, "codes")]))
+        coded = kept.append_column(
+            "codes", pack(new_codes.astype(np.int32)[_unpacked(chunk, "codes")])
+        )
         return coded.append_column("word_ids", pack(word_ids))
 
     shares = _share_count(chunks)
-    known = vocabulary.select("word", "id", F.pmod(F.xxhash64("word"), F.lit(shares)).alias("share"))
+    known = vocabulary.select(
+        "word", "id", F.pmod(F.xxhash64("word"), F.lit(shares)).alias("share")
+    )
     asked = _word_blocks(chunks, shares).drop("counts").groupBy("share")
     answers = known.groupBy("share").cogroup(asked)
     answers = answers.applyInArrow(look_up, "owner LONG, places ARRAY<BINARY>, ids ARRAY<BINARY>")
