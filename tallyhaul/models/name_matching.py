@@ -23,16 +23,16 @@ MIN_OPTIONAL_WORD_COMPANIES = 2
 # this share as much, and was left unlinked when the rules were written, is another customer.
 PEER_SHARE = 0.25
 
+# Two swapped letters are one slip, although they are two edits.
+_SWAPPED = "INT(array_sort(split(core, '')) = array_sort(split(match.core, '')))"
+
 _FEATURES = {
-    "same_wording": "INT(distance = 0)",
-    "two_edits": "INT(distance = 2)",
+    "slips": f"greatest(least(distance - {_SWAPPED}, 4), 0)",
     "edited_share": "distance / greatest(length(core), length(match.core))",
-    "length_gap": "abs(length(core) - length(match.core))",
-    "reordered": """INT(distance > 0
-                        AND array_sort(split(core, '')) = array_sort(split(match.core, '')))""",
+    "length_gap": "least(abs(length(core) - length(match.core)), 3)",
     "other_digits": """INT(regexp_replace(core, '[^0-9]', '')
                            <> regexp_replace(match.core, '[^0-9]', ''))""",
-    "misspelled_share": "IF(distance > 0, shipment_rows / match.shipment_rows, 0)",
+    "misspelled_share": "IF(distance > 0, shipment_rows / greatest(match.shipment_rows, 1), 0)",
 }
 
 
@@ -49,7 +49,7 @@ def match_names(
     """
     groups = scratch_table(name_groups(aliases), "name-groups")
     names = scratch_table(
-        _with_core(_all_names(shipments, other_names), learn_optional_words(groups))
+        _with_core(_all_names(shipments, other_names, groups), learn_optional_words(groups))
         .join(groups, "company", "left")
         .withColumn("standing", F.expr("struct(-shipment_rows AS quietness, company)")),
         "names",
@@ -85,11 +85,15 @@ def _words(name: Column) -> Column:
     return F.regexp_extract_all(plain, F.lit(r"(#?[\p{L}\p{M}\p{N}]+)"))
 
 
-def _all_names(shipments: DataFrame, other_names: DataFrame) -> DataFrame:
-    uses = shipments.selectExpr("company", "1 AS ships").unionByName(
-        other_names.selectExpr("company", "0 AS ships")
+def _all_names(shipments: DataFrame, other_names: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every name. One that occurs only in the rules serves as an example, and is not `asked`."""
+    uses = (
+        shipments.selectExpr("company", "1 AS ships", "true AS asked")
+        .union(other_names.selectExpr("company", "0", "true"))
+        .union(groups.selectExpr("company", "0", "false"))
     )
-    return uses.dropna().groupBy("company").agg(F.sum("ships").alias("shipment_rows"))
+    measures = (F.sum("ships").alias("shipment_rows"), F.bool_or("asked").alias("asked"))
+    return uses.dropna().groupBy("company").agg(*measures)
 
 
 def _with_core(names: DataFrame, optional_words: DataFrame) -> DataFrame:
@@ -117,24 +121,44 @@ def _score_candidates(names: DataFrame) -> DataFrame:
     cores = (rows.selectExpr("core AS text").dropna().distinct() for rows in (names, leaders))
     near = near_pairs(*cores).toDF("own_core", "core", "distance")
     led = attach(near, leaders, ["core"]).drop("core").withColumnRenamed("own_core", "core")
-    pairs = scratch_table(
-        match_rows(names, scratch_table(led, "near-cores"), ["core"])
-        .where("match.standing < standing")
-        .withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()}),
-        "similar-names",
-    )
-    both_reviewed = "group_name IS NOT NULL AND match.group_name IS NOT NULL"
-    one_reviewed = "coalesce(group_name, match.group_name) IS NOT NULL"
-    peers = f"{one_reviewed} AND misspelled_share >= {PEER_SHARE}"
+    alike = match_rows(names, scratch_table(led, "near-cores"), ["core"])
+    pairs = scratch_table(_with_features(alike.where("match.standing < standing")), "similar-names")
+
+    both_in_rules = "group_name IS NOT NULL AND match.group_name IS NOT NULL"
+    one_in_rules = "coalesce(group_name, match.group_name) IS NOT NULL"
+    peers = f"{one_in_rules} AND misspelled_share >= {PEER_SHARE}"
+    # The rules have gaps, so the lack of one between two names of the same wording proves nothing.
+    apart = F.expr(f"distance > 0 AND ({both_in_rules} OR {peers})")
     linked = F.expr("(group_name = match.group_name) IS TRUE")
-    probability = fit_probability(
-        pairs.where(f"{both_reviewed} OR {peers}"), list(_FEATURES), linked
-    )
+    examples = pairs.where(linked | apart).unionByName(_strangers(names))
+    probability = fit_probability(examples, list(_FEATURES), linked)
     return _as_matches(pairs, probability, F.expr("IF(distance = 0, 'wording', 'spelling')"))
 
 
+def _strangers(names: DataFrame) -> DataFrame:
+    """Pairs that begin alike although the rules give them to different customers.
+
+    Candidates are nearly all true variants, so by themselves they may show no difference to learn.
+    """
+    begun = names.dropna(subset=["group_name", "core"]).selectExpr(
+        "struct(core, struct(*) AS name) AS entry",
+        "explode(transform(sequence(2, 10, 2), size -> left(core, size))) AS beginning",
+    )
+    ends = begun.groupBy("beginning").agg(F.min("entry").alias("a"), F.max("entry").alias("b"))
+    pairs = ends.where("a.name.group_name <> b.name.group_name AND a.core <> b.core").selectExpr(
+        "IF(a.name.standing < b.name.standing, b.name, a.name) AS quieter",
+        "IF(a.name.standing < b.name.standing, a.name, b.name) AS match",
+        "levenshtein(a.core, b.core) AS distance",
+    )
+    return _with_features(pairs.distinct().select("quieter.*", "match", "distance"))
+
+
+def _with_features(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumns({name: F.expr(formula) for name, formula in _FEATURES.items()})
+
+
 def _as_matches(pairs: DataFrame, probability: Column, evidence: Column) -> DataFrame:
-    return pairs.where("match.standing < standing").select(
+    return pairs.where("asked AND match.standing < standing").select(
         F.col("company").alias("name"),
         F.col("match.company").alias("matched_name"),
         probability.alias("probability"),

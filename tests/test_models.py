@@ -252,6 +252,8 @@ def test_name_matches_agree_with_held_out_rules(spark, data_root):
         name for (name,) in tuples(shipments.select("company").distinct())
     }
 
+    assert matches.where("evidence <> 'rule'").select("probability").distinct().count() > 5
+
     # A rule to a wholly different name cannot be told from the names, so only the others count.
     variants = {
         alias
