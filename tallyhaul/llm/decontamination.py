@@ -8,23 +8,19 @@ chosen so that, wherever the substitutions fall, some placement avoids them all.
 are joined on equal seeds, and the words around every hit are then compared one by one.
 """
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.llm.expressions import let, text_digest, whole_text
+from tallyhaul.llm.screening import HASHES_PER_SCAN, keep_listed
 from tallyhaul.operators.joins import attach, match_rows
-from tallyhaul.workspace import measured_table, scratch_table
+from tallyhaul.workspace import scratch_table
 
 WORD = r"[\p{L}\p{M}\p{N}]++"
 
-# The corpus is scanned once per this many distinct benchmark seeds, which are broadcast as longs.
-SEEDS_PER_SCAN = 8_000_000
-
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -112,7 +108,7 @@ def overlaps(
     benchmark: DataFrame,
     rule: OverlapRule = DEFAULT_RULE,
     text_column: str = "text",
-    seeds_per_scan: int = SEEDS_PER_SCAN,
+    seeds_per_scan: int = HASHES_PER_SCAN,
 ) -> DataFrame:
     """One row per distinct text (`digest`) and overlapping `item_id`.
 
@@ -127,13 +123,10 @@ def overlaps(
         F.least("length", F.lit(rule.window - rule.substitutions)).alias("needed"),
     )
     item_seeds = scratch_table(item_seeds, "benchmark-seeds")
-    wanted, seen = measured_table(item_seeds.select("seed").distinct(), "seeds", all=F.count("*"))
 
     text = whole_text(text_column)
     doc_seeds = _seeds(docs.select(text_digest(text).alias("owner"), text.alias("text")), rule)
-    scans = max(math.ceil(seen["all"] / seeds_per_scan), 1)
-    shares = (wanted.where(F.pmod("seed", F.lit(scans)) == scan) for scan in range(scans))
-    hits = reduce(DataFrame.union, (doc_seeds.join(F.broadcast(part), "seed") for part in shares))
+    hits = keep_listed(doc_seeds, item_seeds.select("seed"), seeds_per_scan)
     hits = hits.select("seed", F.col("owner").alias("digest"), "at", _around(rule).alias("found"))
 
     compared = match_rows(scratch_table(hits, "seed-hits"), item_seeds, ["seed"])

@@ -26,6 +26,7 @@ from tallyhaul.llm.expressions import (
     text_digest,
     whole_text,
 )
+from tallyhaul.llm.screening import keep_listed
 from tallyhaul.operators.joins import attach
 from tallyhaul.workspace import measured_table, scratch_table
 
@@ -197,14 +198,14 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(CONTEXT_WORD), 0)
 
 
-def _patterns(before: tuple[Column, Column], after: tuple[Column, Column]) -> Column:
+def _patterns(before: tuple[Column, Column], after: tuple[Column, Column]) -> list[Column]:
     """The patterns "b _", "a b _" and "_ c d" of the slot in "a b _ c d"; null if a word is."""
     blank = F.lit(" ")
-    return F.array(
+    return [
         F.concat(before[1], F.lit(" _")),
         F.concat(before[0], blank, before[1], F.lit(" _")),
         F.concat(F.lit("_ "), after[0], blank, after[1]),
-    )
+    ]
 
 
 def find_mentions(texts: DataFrame) -> DataFrame:
@@ -231,7 +232,7 @@ def find_mentions(texts: DataFrame) -> DataFrame:
         F.xxhash64(F.lower("value")).alias("instance"),
         "found",
         (F.col("found") | F.col("value").rlike(RANDOM_KEY)).alias("seed"),
-        F.array_compact(_patterns(before, after)).alias("patterns"),
+        F.array_compact(F.array(*_patterns(before, after))).alias("patterns"),
     )
     return scratch_table(mentions, "mentions")
 
@@ -270,22 +271,21 @@ def _specific_graph(texts: DataFrame, mentions: DataFrame, settings: Bootstrap)
         .groupBy("pattern", "instance")
         .agg(F.bool_or("seed").alias("seed"), F.count("*").alias("filled"))
     )
-    varied = (
+    varied = scratch_table(
         edges.groupBy("pattern")
         .agg(F.count("*").alias("instances"), F.sum("filled").alias("filled"))
         .where(F.col("instances") >= settings.min_support)
+        .withColumn("hash", F.xxhash64("pattern")),
+        "varied-patterns",
     )
 
     places = texts.select(_words(F.col("text")).alias("words"))
     places = places.select("words", F.posexplode_outer("words").alias("at", "word"))
     pair = (F.get("words", F.col("at") - 1), F.col("word"))
-    slots = places.select(F.explode(_patterns(pair, pair)).alias("pattern"))
-    specific = (
-        attach(slots, varied, ["pattern"], "inner")
-        .groupBy("pattern")
-        .agg((F.max("filled") / F.count("*")).alias("specificity"))
-        .where(F.col("specificity") >= settings.min_specificity)
-    )
+    slots = places.select(F.explode(F.array(*map(F.xxhash64, _patterns(pair, pair)))).alias("hash"))
+    occurrences = keep_listed(slots, varied.select("hash")).groupBy("hash").count()
+    is_specific = F.col("filled") >= settings.min_specificity * F.col("count")
+    specific = varied.join(occurrences, "hash").where(is_specific).select("pattern", "instances")
     graph = attach(edges, specific, ["pattern"], "inner")
     return scratch_table(graph.select("pattern", "instance", "seed"), "pattern-graph")
 
