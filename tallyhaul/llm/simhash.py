@@ -75,14 +75,11 @@ def drop_near_duplicates(
     """
     rows = _grouped_rows(docs, shingle_words, max_bits, id_column, text_column)
     leaders = rows.where("content = root.content AND id <=> root.id").groupBy("content", "id")
-    kept = leaders.agg(F.min("text_hash").alias("text_hash"))
-    key = F.struct(
-        F.col(id_column).alias("id"), F.xxhash64(whole_text(text_column)).alias("text_hash")
-    )
+    keys = leaders.agg(F.concat_ws(":", F.min("text_hash"), "id").alias("key")).select("key")
+    key = F.concat_ws(":", F.xxhash64(whole_text(text_column)), id_column)
     # Spark applies a limit of one row per key before the shuffle too, which disarms repeated rows.
     copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
     distinct = docs.select(key.alias("key"), F.struct("*").alias("doc")).withColumn("copy", copy)
-    keys = kept.select(F.struct("id", "text_hash").alias("key"))
     return distinct.where("copy = 1").join(keys, "key").select("doc.*")
 
 
@@ -155,14 +152,17 @@ def _with_cells(nodes: DataFrame, max_bits: int) -> DataFrame:
     if not 0 <= max_bits < len(chain) - RUNS_PER_CELL:
         raise ValueError(f"max_bits must be between 0 and {len(chain) - RUNS_PER_CELL - 1}.")
     distances = [f"bit_count(node.content ^ {pivot}L) AS d{at}" for at, pivot in enumerate(chain)]
+    step_runs = np.array_split(range(len(chain) - 1), max_bits + RUNS_PER_CELL)
     runs = {
         f"run{number}": ", ".join(f"d{at + 1} - d{at}" for at in run)
-        for number, run in enumerate(np.array_split(range(len(chain) - 1), max_bits + RUNS_PER_CELL))
+        for number, run in enumerate(step_runs)
     }
     cells = [f"xxhash64({', '.join(chosen)})" for chosen in combinations(runs, RUNS_PER_CELL)]
     return (
         nodes.selectExpr("node", *distances)
-        .selectExpr("node", *(f"xxhash64('{run}', {steps}) AS {run}" for run, steps in runs.items()))
+        .selectExpr(
+            "node", *(f"xxhash64('{run}', {steps}) AS {run}" for run, steps in runs.items())
+        )
         .selectExpr("node", f"explode(array({', '.join(cells)})) AS cell")
     )
 
