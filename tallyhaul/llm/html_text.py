@@ -6,10 +6,11 @@ best container is kept, with those of its siblings that score well too or read l
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,16 +48,20 @@ INVISIBLE = set(
 # Tags, and words in a class, id or role, that mark the furniture around an article.
 FURNITURE_TAGS = set("header footer nav aside menu dialog form".split())
 FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising alertdialog banner breadcrumb breadcrumbs
-    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer
-    discussion footer gdpr header masthead menu menubar modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply search share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb
+    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer discussion footer gdpr header masthead menu menubar modal nav navbar navigation
+    newsletter notice pager pagination popup promo recommended related replies reply search share
+    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 CONTENT_WORDS = set("article articlebody content entry main post story".split())
+LAYOUT_WORDS = set("columns container grid layout wrap wrapper".split())
 
-# After one of these, a class describes its element rather than naming it, as in `has-sidebar`.
-QUALIFIERS = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
+# Classes that describe their element rather than naming it, as `has-sidebar` does.
+QUALIFIERS = re.compile(
+    r"(?<![a-z])(?:(?:has|with|without|no|tag|category)[-_]\S*"
+    r"|comments[-_](?:open|closed|enabled|disabled))"
+)
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The share of a paragraph's points that its container, and each ancestor above that, receives.
@@ -65,6 +70,13 @@ FULL_PARAGRAPH_CHARS = 25
 CONTENT_BONUS = 1.5
 MENU_LINK_DENSITY = 0.5
 
+# What an article element earns for holding the headline, so that a brief one beats a long notice.
+HEADLINE_POINTS = 25
+
+# This many signed posts side by side are a discussion, whose paragraphs earn only a share.
+THREAD_POSTS = 3
+THREAD_SHARE = 0.1
+
 # What a sibling of the best container needs: a share of its points, which is greater if the page
 # gives the two different names, or the length of a real paragraph.
 SIBLING_SHARE = 0.2
@@ -102,7 +114,12 @@ class _Element:
     dropped: bool = False
     in_link: bool = False
     holds_article: bool = False
+    holds_headline: bool = False
+    in_thread: bool = False
     kept: bool = False
+    opening: "_Block | None" = None
+    posts: int = 0
+    visible_chars: int = 0
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
@@ -124,6 +141,30 @@ class _Element:
         named = self.tag not in ("html", "body", "main") and bool(self.words & FURNITURE_WORDS)
         return named or self.tag in FURNITURE_TAGS
 
+    @property
+    def may_be_layout(self) -> bool:
+        """Whether furniture could be the frame of the page, as `sidebar-layout` could."""
+        framing = self.words & LAYOUT_WORDS and self.words & FURNITURE_WORDS == {"sidebar"}
+        return self.tag == "form" or bool(framing)
+
+    @property
+    def is_article_headline(self) -> bool:
+        """Whether this is the `h1` in the header of an article, rather than that of the site."""
+        if self.tag != "h1" or "header" not in {self.parent.tag, *self.parent.words}:
+            return False
+        return self.parent.parent.tag == "article" and not self.parent.parent.dropped
+
+    @property
+    def is_post(self) -> bool:
+        """Whether this box opens with a few words, such as a name, that are no heading."""
+        if self.blocks < 2 or self.tag not in ("article", "div", "li"):
+            return False
+        return len(self.opening.text) < FULL_PARAGRAPH_CHARS and not self.opens_with_heading
+
+    @property
+    def opens_with_heading(self) -> bool:
+        return bool(self.opening) and self.opening.owner.tag in HEADINGS
+
     @property
     def is_content(self) -> bool:
         return self.is_article or bool(self.words & CONTENT_WORDS)
@@ -134,7 +175,9 @@ class _Element:
 
     @property
     def score(self) -> float:
-        return self.points * (1 - self.link_density) * (CONTENT_BONUS if self.is_content else 1)
+        is_titled_article = self.tag == "article" and self.holds_headline and self.blocks > 1
+        points = self.points + HEADLINE_POINTS * is_titled_article
+        return points * (1 - self.link_density) * (CONTENT_BONUS if self.is_content else 1)
 
 
 @dataclass
@@ -173,6 +216,9 @@ class _Page(HTMLParser):
                 self.handle_endtag(ended)
 
         given, parent = {name: value or "" for name, value in attrs}, self._open[-1]
+        if tag in HEADINGS:
+            # The id of a heading is an anchor made from its words, as in `related-work`.
+            given.pop("id", None)
         hidden = "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
         element = _Element(
             tag,
@@ -190,6 +236,8 @@ class _Page(HTMLParser):
 
     def handle_endtag(self, tag):
         if not self._depths[tag][-1]:
+            if tag in ("br", "p"):
+                self._break()
             return
         while True:
             closed = self._open.pop()
@@ -201,6 +249,7 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data):
+        self._open[-1].visible_chars += len(data.strip())
         self.blocks[-1].pieces.append((self._open[-1], data))
 
     def _break(self):
@@ -225,6 +274,7 @@ def extract(html: str) -> str:
     page = _Page(html)
     _drop_furniture(page)
     blocks = _measure(page)
+    _mark_threads(page)
     _award_points(blocks)
     _keep_with_siblings(_best_container(page), page)
     return " ".join(block.text for block in blocks if block.owner.kept)
@@ -234,14 +284,34 @@ def _drop_furniture(page: _Page) -> None:
     """Drop furniture, except what merely wraps the article, as a page-wide form does."""
     visible = [element for element in page.elements if not element.dropped]
     for element in reversed(visible[1:]):
+        element.parent.visible_chars += element.visible_chars
+        element.parent.holds_headline |= element.holds_headline or element.tag == "h1"
         titled = element.tag == "h1" and element.parent.is_content
         if element.holds_article or element.tag == "main":
             element.parent.holds_article = True
         elif titled and (element.parent.is_article or not element.parent.is_furniture):
             element.parent.holds_article = True
+    frames = _page_frames(visible)
     for element in visible[1:]:
-        unwanted = element.is_furniture and not element.holds_article
-        element.dropped = element.parent.dropped or unwanted
+        unwanted = element.is_furniture and not element.holds_article and element not in frames
+        element.dropped = (element.parent.dropped and not element.is_article_headline) or unwanted
+
+
+def _page_frames(visible: list[_Element]) -> set[_Element]:
+    """Layout boxes that hold most of the text and, outside other furniture, all headlines."""
+    landmarks = Counter()
+    for element in reversed(visible[1:]):
+        landmarks[element] += element.tag in ("article", "h1")
+        if landmarks[element] and (element.may_be_layout or not element.is_furniture):
+            landmarks[element.parent] += landmarks[element]
+    root = visible[0]
+    return {
+        element
+        for element in visible
+        if 0 < landmarks[element] == landmarks[root]
+        and element.may_be_layout
+        and element.visible_chars > root.visible_chars / 2
+    }
 
 
 def _measure(page: _Page) -> list[_Block]:
@@ -260,11 +330,26 @@ def _measure(page: _Page) -> list[_Block]:
     return [block for block in page.blocks if block.text]
 
 
+def _mark_threads(page: _Page) -> None:
+    """Find discussions that the page does not name, by their row of signed posts."""
+    for block in page.blocks:
+        if block.text:
+            for element in takewhile(lambda above: not above.opening, block.owner.lineage()):
+                element.opening = block
+    for element in page.elements[1:]:
+        element.parent.posts += element.is_post
+    has_headline = page.elements[0].holds_headline
+    for element in page.elements[1:]:
+        is_thread = element.posts >= THREAD_POSTS and has_headline and not element.holds_headline
+        element.in_thread = element.parent.in_thread or (is_thread and not element.is_content)
+
+
 def _award_points(blocks: list[_Block]) -> None:
     for block in blocks:
         length, commas = len(block.text), sum(map(block.text.count, ",，、،"))
         points = min(length / FULL_PARAGRAPH_CHARS, 1) + length / 100 + commas
         owner = block.owner
+        points *= THREAD_SHARE if owner.in_thread else 1
         is_paragraph = owner.tag in PARAGRAPHS or (owner.blocks == 1 and not owner.is_content)
         container = owner.parent if is_paragraph and owner.parent else owner
         container.own_points += points
@@ -284,30 +369,54 @@ def _best_container(page: _Page) -> _Element:
     # A plain box that wins on its children's points also holds whatever lies between them.
     if not best.is_content and best.own_points < SIBLING_SHARE * best.points:
         best = inner
-    while best.parent and (best.tag in PROSE or best.parent.chars == best.chars):
+    if best.tag == "tr" and _is_data_row(best, page):
+        best = best.parent
+    while best.parent and _is_fragment(best):
         best = best.parent
     return best
 
 
+def _is_data_row(row: _Element, page: _Page) -> bool:
+    """Whether another row has as many cells, which is rare in a table that lays out a page."""
+    rows = (other for other in page.elements if other.parent is row.parent and other is not row)
+    return row.blocks > 1 and any(other.blocks == row.blocks for other in rows)
+
+
+def _is_fragment(element: _Element) -> bool:
+    """Whether an element is mere prose, fills its parent, or is one paragraph under a headline."""
+    parent = element.parent
+    titled = parent.holds_headline and parent.opens_with_heading and parent.tag != "body"
+    lone = element.blocks == 1 and titled and parent.parent and not element.is_content
+    return element.tag in PROSE or parent.chars == element.chars or bool(lone)
+
+
 def _keep_with_siblings(best: _Element, page: _Page) -> None:
-    def belongs(sibling: _Element, precedes: bool) -> bool:
+    def belongs(sibling: _Element, place: int) -> bool:
         alike = (sibling.tag, sibling.words) == (best.tag, best.words)
         share = SIBLING_SHARE if alike or sibling.is_content else STRANGER_SHARE
         strong = sibling.own_points * (1 - sibling.link_density) >= share * top_points
         if best.is_article:
-            return strong and sibling.tag == best.tag
+            is_teaser = best.holds_headline and sibling.opens_with_heading and sibling.link_chars
+            return strong and sibling.tag == best.tag and not is_teaser
         if sibling.tag in HEADINGS:
-            return precedes
+            return place < place_of_best
+        if sibling.tag in PROSE and place_of_headline < place < place_of_best:
+            return True
         if sibling.tag in PROSE and not best.is_content:
             return sibling.chars >= LOOSE_PARAGRAPH_CHARS
         return strong or (alike and (bool(best.words) or best.tag == "section"))
 
     top_points = max(element.points * (1 - element.link_density) for element in page.elements)
     place_of_best = page.elements.index(best)
+    headlines = (
+        place
+        for place, element in enumerate(page.elements)
+        if element.tag == "h1" and element.parent is best.parent and not best.opens_with_heading
+    )
+    place_of_headline = next(headlines, place_of_best)
     best.kept = best.link_density < 1
     for place, element in enumerate(page.elements[1:], start=1):
         is_list = element.tag in BLOCKS and element.tag not in PARAGRAPHS
         if element is not best and not (is_list and element.link_density > MENU_LINK_DENSITY):
             beside = element.parent is best.parent and element.link_density <= MENU_LINK_DENSITY
-            joins = beside and belongs(element, precedes=place < place_of_best)
-            element.kept = element.parent.kept or joins
+            element.kept = element.parent.kept or (beside and belongs(element, place))

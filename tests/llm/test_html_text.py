@@ -14,6 +14,9 @@ from tests.support import frame, tuples
 
 ONE, TWO, THREE, CHATTER = prose(1, 70), prose(2, 50), prose(3, 60), prose(4, 400)
 LINKS = "".join(f'<li><a href="/{n}">Link number {n}, and so on</a>' for n in range(25))
+TAGS = "<p> </p> <li> <a <![ <!-- <main> </html> <h1> <header> <article> <form> <tr> <td> <div>"
+STORY = f"<p>{ONE}<p>{TWO}<p>{THREE}"
+POSTS = "".join(f"<div><b>Reader {n}</b><p>{prose(20 + n, 200)}</div>" for n in range(8))
 
 PAGES = {
     "landmarks": f"""<header>Site</header><nav><ul>{LINKS}</ul></nav><main><article>
@@ -36,6 +39,25 @@ PAGES = {
     "hidden parts": f"""<head><title>Tab</title><style>p{{}}</style><script>a="</p><p>x"</script>
         <body><!-- <p>note --><div class="post"><h2>Title</h2><p hidden>No<p>{ONE}
         <span style="display: none">No</span><p>{TWO}<button>No</button><p>{THREE}""",
+    "headline in the article's header": f"""<header><h1>Site</h1></header>
+        <article><header><h1>Title</h1><p>Posted today</header>{STORY}</article>""",
+    "frame named after its sidebar": f"""<div class="layout-sidebar">
+        <div class="sidebar-wrapper"><p>{TWO}</div><div><h1>Title</h1>{STORY}</div></div>""",
+    "framed article without a headline": f"""<div class="content-sidebar-wrap">
+        <article class="post comments-open"><h2>Title</h2>{STORY}</article><aside>x</div>""",
+    "long sidebar with an article of its own": f"""<div><h1>Title</h1>{STORY}</div>
+        <div class="sidebar-wrapper"><article><p>{CHATTER}</article></div>""",
+    "plain boxes in a page-wide form": f"""<form><div><ul>{LINKS}</ul></div>
+        <div><h1>Title</h1>{STORY}<div role="alert">We use biscuits.</div></div></form>""",
+    "a box for every paragraph": f"""<div><h1>Title</h1>
+        {"".join(f"<div><div><div><p>{text}</div></div></div>" for text in (ONE, TWO, THREE))}
+        </div><div>Imprint</div>""",
+    "lead before the body": f"""<main><h1>Title</h1><p>{ONE}</p>
+        <div class="entry-content"><p>{TWO}<p>{THREE}</div></main>""",
+    "unnamed discussion longer than the article": f"""<div><h1>Title</h1>{STORY}</div>
+        <div><h3>8 voices</h3>{POSTS}</div>""",
+    "teaser for another article": f"""<article><h1>Title</h1>{STORY}</article>
+        <article><h3><a href="/next">Next story</a></h3><p>{prose(6, 70)}</article>""",
 }
 
 
@@ -50,6 +72,21 @@ def test_short_blocks_links_and_references_stay():
     assert extract(page) == "A&B unbroken é🙂 <p> &lt; Source one two 3 4"
 
 
+def test_a_brief_article_beats_a_long_notice():
+    assert extract(f"<div>{ONE} {TWO}</div><article><h1>Title</h1><p>Brief.") == "Title Brief."
+
+
+def test_anchors_and_stray_end_tags_lose_no_words():
+    page = '<article><h1>Title</h1>one</p>two</br>three<h2 id="related-work">Related work</h2>'
+    assert extract(page) == "Title one two three Related work"
+
+
+def test_a_table_of_data_stays_with_its_introduction():
+    page = f"""<div><h1>Title</h1><p>See:<table><tr><td>{ONE}<td>{TWO}<tr><td>{THREE}<td>x</table>
+        </div><div>Imprint</div>"""
+    assert extract(page) == f"Title See: {ONE} {TWO} {THREE} x"
+
+
 def test_deep_and_long_pages():
     assert extract(f"&#{'9' * 5000}; &#{'0' * 5000}65;") == "\ufffd A"
     assert extract("<div>" * 20_000 + ONE) == ONE
@@ -57,9 +94,7 @@ def test_deep_and_long_pages():
 
 
 @settings(deadline=None)
-@given(
-    st.lists(st.sampled_from([*"<>&#;/! x,", *"<p> </p> <li> <a <![ <!-- <main> </html>".split()]))
-)
+@given(st.lists(st.sampled_from([*"<>&#;/! x,", *TAGS.split()])))
 def test_broken_markup_never_fails(parts):
     text = extract("".join(parts))
     assert text == " ".join(text.split())
