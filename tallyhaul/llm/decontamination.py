@@ -1,7 +1,8 @@
 """Benchmark passages in training documents, found by spaced seeds. Uses Spark SQL functions only.
 
-Texts are compared as lower-case runs of letters and digits. A document overlaps a benchmark item if
-a window of the item's words lines up with the document except for a few substituted words.
+Texts are compared as lower-case runs of letters and digits. Each Han character is a word, because
+Chinese and Japanese are written without spaces. A document overlaps a benchmark item if a window of
+the item's words lines up with the document except for a few substituted words.
 
 A seed hashes the words under the ones of a mask and ignores those under its zeros. The masks are
 chosen so that, wherever the substitutions fall, some placement avoids them all. Documents and items
@@ -19,7 +20,11 @@ from tallyhaul.llm.screening import HASHES_PER_SCAN, keep_listed
 from tallyhaul.operators.joins import attach, match_rows
 from tallyhaul.workspace import scratch_table
 
-WORD = r"[\p{L}\p{M}\p{N}]++"
+# The Unicode blocks of Han characters.
+HAN = r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+
+# ASCII is tried first because it needs no look-up of Unicode categories.
+WORD = rf"(?:[a-z0-9]++|[[^\x00-\x7F]&&[^{HAN}]&&[\p{{L}}\p{{M}}\p{{N}}]])++|[{HAN}]"
 
 
 @dataclass(frozen=True)

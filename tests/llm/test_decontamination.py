@@ -6,8 +6,15 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
-
-from tallyhaul.llm.decontamination import OverlapRule, contamination, drop_contaminated, overlaps
+from pyspark.sql import functions as F
+
+from tallyhaul.llm.decontamination import (
+    WORD,
+    OverlapRule,
+    contamination,
+    drop_contaminated,
+    overlaps,
+)
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, prose, with_clashes
 from tests.support import frame, plan_of, tuples
 
@@ -77,6 +84,26 @@ def test_odd_rows_case_and_punctuation(spark):
     )
 
 
+def test_passages_are_found_in_chinese_and_japanese(spark):
+    items = [
+        (1, "一列火车每小时行驶六十公里，三小时后它走了多远？"),
+        (2, "ある電車は一時間に六十キロ走ります"),
+    ]
+    rows = [
+        (1, "请回答一列火车每小时行驶八十公里三小时后它走了多远谢谢"),
+        (2, "Quiz問題ある電車は一時間に六十キロ走りますか"),
+        (3, "今天有一列火车晚点了三小时，乘客们在车站等了很久。"),
+    ]
+    found = contamination(documents(spark, rows), benchmark(spark, items))
+    assert tuples(found, "doc_id", "item_ids") == [(1, [1]), (2, [2]), (3, [])]
+
+
+def test_words_keep_their_accents_and_end_at_han_characters(spark):
+    text = frame(spark, "text STRING", [("ñaré2, e\u0301te мир—a汉字b น้ำ",)])
+    (words,) = text.select(F.regexp_extract_all("text", F.lit(WORD), 0)).first()
+    assert words == ["ñaré2", "e\u0301te", "мир", "a", "汉", "字", "b", "น้ำ"]
+
+
 def test_empty_tables(spark):
     some = [(1, " ".join(ITEM))]
     assert contamination(documents(spark, []), benchmark(spark, some)).collect() == []
