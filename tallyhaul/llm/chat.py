@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhaul.llm.expressions import let, running_total, substrings, whole_text
+from tallyhaul.operators.joins import broadcast_limit, text_bytes
+from tallyhaul.workspace import measured_table, scratch_table
 
 RESTARTS = ("message", "edit", "regenerate", "delete")
 KINDS = (*RESTARTS, "delta")
@@ -94,6 +96,11 @@ class ChatTemplate:
 DEFAULT_TEMPLATE = ChatTemplate()
 
 
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The part that holds `turn`. A log partitioned by `conv_id` and this is not shuffled again."""
+    return F.expr(f"turn DIV {turns_per_part}")
+
+
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages of a log: `conv_id`, `part`, `turn`, `message_id`, `role` and `text`.
 
@@ -105,7 +112,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     keys = ["conv_id", "part", "turn", "message_id"]
     log = events.where(F.col("kind").isin(*KINDS)).select(
         "conv_id",
-        F.expr(f"turn DIV {turns_per_part}").alias("part"),
+        part_of_turn(turns_per_part).alias("part"),
         "turn",
         "message_id",
         F.struct(
@@ -184,24 +191,47 @@ def audit(rendered: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> Dat
     """Read transcripts back into one row of counts and SHA-256 digests per conversation.
 
     `turns_sha256` covers each role and text followed by a line break, and `loss_sha256` the
-    unescaped text under the loss mask. A digest cannot be computed in pieces, so this step, unlike
-    the formatting, holds a conversation's final text in one row.
+    unescaped text under the loss mask. Each part is digested where it was rendered, so only digests
+    are shuffled. A digest cannot be computed in pieces, though: conversations of several parts are
+    rendered again, and this step, unlike the formatting, holds the final text of each in one row.
     """
+    alone = rendered.select("conv_id", F.array(_read_back(template)).alias("parts"))
+    digests = scratch_table(_digests(alone), "chat-digests")
+    counted = digests.groupBy(F.col("conv_id").alias("long_id")).count().where("count > 1")
+    long, seen = measured_table(counted.select("long_id"), "long-chats", size=text_bytes())
+    if not seen["size"]:
+        return digests
+    if seen["size"] <= broadcast_limit(rendered.sparkSession):
+        long = F.broadcast(long)
+    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
+    parts = F.sort_array(F.collect_list(_read_back(template))).alias("parts")
+    gathered = rendered.join(long, is_long, "left_semi").groupBy("conv_id").agg(parts)
+    short = digests.dropDuplicates(["conv_id"]).join(long, is_long, "left_anti")
+    return short.union(_digests(gathered))
+
+
+def _read_back(template: ChatTemplate) -> Column:
+    """A rendered part's turns as `lines`, its `learned` texts and its `chars`. Sorts by part."""
     turns = template.parse(F.col("text"))
     lines = F.transform(
         turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
     )
     learned = template.loss_texts(F.col("text"), F.col("loss_spans"))
-    part = F.struct(F.isnull("part"), "part", lines.alias("lines"), learned.alias("learned"))
-    gathered = rendered.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    return F.struct(
+        F.isnull("part").alias("unplaced"),
+        "part",
+        lines.alias("lines"),
+        learned.alias("learned"),
+        F.length("text").cast("long").alias("chars"),
     )
+
+
+def _digests(gathered: DataFrame) -> DataFrame:
     whole = gathered.select(
         "conv_id",
         F.flatten("parts.lines").alias("lines"),
         F.concat_ws("", F.flatten("parts.learned")).alias("learned"),
-        "formatted_chars",
+        F.expr("aggregate(parts.chars, 0L, (total, chars) -> total + chars) AS formatted_chars"),
     )
     return whole.select(
         "conv_id",

@@ -94,6 +94,20 @@ def test_hostile_texts_survive_the_round_trip_in_any_number_of_parts(spark, temp
     ]
 
 
+def test_the_audit_is_the_same_however_conversations_are_parted(as_if_large):
+    turns = {None: 9, 1: 1, 2: 4, 3: 5, 4: 40}
+    events = [
+        (conv_id, turn, 0, 0, "message", ["user", "assistant"][turn % 2], f"{conv_id} <s> {turn}")
+        for conv_id, count in turns.items()
+        for turn in range(count)
+    ]
+    whole, parted = (
+        tuples(chat.audit(chat.render(chat.fold_events(log(as_if_large, events), size))))
+        for size in (100, 4)
+    )
+    assert parted == whole and {row[0]: row[1] for row in whole} == turns
+
+
 def test_an_ambiguous_template_is_refused():
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(turn_start="<<SYS>>")
