@@ -5,15 +5,17 @@ cosine. Their dot products are accumulated a few dimensions at a time. By the Ca
 inequality, the dimensions still to come can add at most the product of the two suffix norms, so a
 pair is given up as soon as that cannot lift it to the threshold.
 
-Vectors are dealt into blocks within slabs of the first axis, and only blocks of slabs close enough
-to hold a link meet in a tile. A tile emits one row per linked vector, never its pairs. The work
-therefore depends on the spectrum: with nearly isotropic vectors few tiles can be skipped, and the
-time grows with the square of the number of distinct vectors.
+Vectors are cut into even blocks along the first axis, and only blocks close enough on it to hold a
+link meet in a tile. A tile emits one row per linked vector, never its pairs. The work therefore
+depends on the spectrum: with nearly isotropic vectors few tiles can be skipped, and the time grows
+with the square of the number of distinct vectors. A block is shuffled once for each of its tiles,
+so blocks are made as large as a task's memory allows while every core still has tiles to work on.
 """
 
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +28,20 @@ from tallyhaul.workspace import scratch_table
 
 THRESHOLD = 0.9
 
-BLOCK_ROWS = 8192
-STRIP_ROWS = 128
+# A block holds about this many coordinates at most, which bounds the memory of a task.
+BLOCK_VALUES = 4_000_000
+TILES_PER_CORE = 2
+
+# A tile is worked through in patches of this many rows and columns.
+PATCH_ROWS = 128
+PATCH_COLUMNS = 8192
 DIMENSIONS_PER_STEP = 16
 
 # Once so small a share of a strip's pairs is left, they are followed singly instead of as a matrix.
 SPARSE_SHARE = 0.005
 
 # The first axis is cut into this many slabs per greatest distance of two linked unit vectors.
-SLABS_PER_REACH = 4
+SLABS_PER_REACH = 16
 
 # Bounds are taken in single precision. This slack is far more than their rounding error.
 ROUNDING = 1e-4
@@ -43,7 +50,7 @@ ROUNDING = 1e-4
 def near_duplicates(
     vectors: DataFrame,
     threshold: float = THRESHOLD,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -53,6 +60,8 @@ def near_duplicates(
     `kept`: whether that is its own. Vectors that are null, empty or zero, or hold a null or
     non-finite component, link with nothing; nor do vectors of different lengths. Repeated rows stay
     and link with each other. A null id takes part, but names no group and is never kept.
+
+    `block_rows` overrides the size of the blocks, which does not affect the result.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
@@ -125,7 +134,7 @@ def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
     return np.linalg.eigh(summed["moment"].to_numpy().reshape(size, size))[1][:, ::-1].copy()
 
 
-def _compare(classes: DataFrame, size: int, threshold: float, block_rows: int) -> DataFrame:
+def _compare(classes: DataFrame, size: int, threshold: float, block_rows: int | None) -> DataFrame:
     members = classes.where(F.size("vector") == size).select("node", "uses", "vector")
     axes = classes.sparkSession.sparkContext.broadcast(principal_axes(members, size))
     width = (math.sqrt(2 - 2 * threshold) + ROUNDING) / SLABS_PER_REACH
@@ -134,36 +143,56 @@ def _compare(classes: DataFrame, size: int, threshold: float, block_rows: int) -
     def slab_of(vectors: pa.Array) -> pa.Array:
         return pa.array((_unit(_scaled(vectors)) @ axes.value[:, 0] // width).astype(np.int64))
 
-    tiles = _tiles(members.withColumn("slab", slab_of("vector")), block_rows)
+    tiles = _tiles(members.withColumn("slab", slab_of("vector")), size, block_rows)
     return tiles.groupBy("low", "high").applyInArrow(
         lambda tile: _link_tile(tile, axes.value, threshold), _findings(classes).schema
     )
 
 
-def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
+def fitting_block_rows(vectors: int, size: int, cores: int) -> int:
+    """The rows per block for the fewest blocks that fit in memory and keep all cores busy."""
+    # Short vectors are charged for the id and the counts that come with each.
+    values = vectors * max(size, DIMENSIONS_PER_STEP)
+    blocks = math.ceil(max(values / BLOCK_VALUES, math.sqrt(2 * TILES_PER_CORE * cores)))
+    return math.ceil(vectors / blocks)
+
+
+def _tiles(members: DataFrame, size: int, block_rows: int | None) -> DataFrame:
     """Each block of `members`, as one row, once for every tile (`low`, `high`) that it is in."""
     spark = members.sparkSession
-    blocks, total = {}, 0
+    seats, total = {}, 0
     # Unit vectors lie within -1 and 1 on any axis, so the threshold alone limits these rows.
     for slab, rows in sorted(members.groupBy("slab").count().collect()):
-        blocks[slab] = range(total, total := total + math.ceil(rows / block_rows))
+        seats[slab] = range(total, total := total + rows)
+    cores = spark.sparkContext.defaultParallelism
+    block_rows = block_rows or fitting_block_rows(total, size, cores)
     layout = []
-    for slab, own in blocks.items():
-        near = [theirs for other, theirs in blocks.items() if abs(other - slab) <= SLABS_PER_REACH]
-        layout.append((slab, own.start, len(own), near[0].start, near[-1].stop - 1))
-    slabs = literal_table(spark, layout, "slab LONG, own LONG, blocks LONG, first LONG, last LONG")
-
-    packed = (
-        members.join(F.broadcast(slabs), "slab")
-        .groupBy(F.expr("own + pmod(node.content.low, blocks)").alias("block"), "first", "last")
-        .agg(F.collect_list(F.struct("node", "uses", "vector")).alias("members"))
+    for slab, own in seats.items():
+        near = [theirs for other, theirs in seats.items() if abs(other - slab) <= SLABS_PER_REACH]
+        first, last = near[0][0] // block_rows, near[-1][-1] // block_rows
+        layout.append((slab, own.start, len(own), first, last))
+    slabs = literal_table(spark, layout, "slab LONG, seat LONG, seats LONG, first LONG, last LONG")
+
+    # A vector takes one of its slab's seats by hash: crowded slabs split, and sparse ones merge.
+    block = F.expr(f"(seat + pmod(node.content.low, seats)) DIV {block_rows} AS block")
+    packed = members.join(F.broadcast(slabs), "slab").groupBy(block).agg(
+        F.collect_list(F.struct("node", "uses", "vector")).alias("members"),
+        F.sequence(F.min("first"), F.max("last")).alias("others"),
     )
-    paired = packed.selectExpr("block", "members", "explode(sequence(first, last)) AS other")
+    paired = packed.selectExpr("block", "members", "explode(others) AS other")
     return paired.selectExpr(
         "least(block, other) AS low", "greatest(block, other) AS high", "members"
     )
 
 
+def _patches(rows: range, columns: range) -> Iterator[tuple[slice, slice]]:
+    """The patches of a tile that hold a pair whose row comes before its column."""
+    for top, left in product(rows[::PATCH_ROWS], columns[::PATCH_COLUMNS]):
+        bottom, right = min(top + PATCH_ROWS, rows.stop), min(left + PATCH_COLUMNS, columns.stop)
+        if top < right:
+            yield slice(top, bottom), slice(max(left, top), right)
+
+
 def _link_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     blocks = tile["members"].combine_chunks()
     nodes, uses, vectors = blocks.flatten().flatten()
@@ -172,14 +201,13 @@ def _link_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     rotated = RotatedVectors(_unit(originals) @ axes)
 
     forest, partners = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-    for start in range(0, first_block, STRIP_ROWS):
-        strip = slice(start, min(start + STRIP_ROWS, first_block))
-        others = slice(first_block if len(blocks) > 1 else start, len(nodes))
-        left, right, cosines = rotated.close_pairs(strip, others, threshold - ROUNDING)
+    first_column = 0 if tile["low"][0] == tile["high"][0] else first_block
+    for rows, columns in _patches(range(first_block), range(first_column, len(nodes))):
+        left, right, cosines = rotated.close_pairs(rows, columns, threshold - ROUNDING)
         # Rounding must not decide a link, so the close calls are made on the original vectors.
         is_link = left < right
         unsure = np.flatnonzero(is_link & (cosines < threshold + ROUNDING))
-        for pairs in np.array_split(unsure, len(unsure) // BLOCK_ROWS + 1):
+        for pairs in np.array_split(unsure, len(unsure) // PATCH_COLUMNS + 1):
             is_link[pairs] = _cosines(originals[left[pairs]], originals[right[pairs]]) >= threshold
         left, right = left[is_link], right[is_link]
         np.add.at(partners, left, uses[right])

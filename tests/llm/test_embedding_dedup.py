@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tallyhaul.llm import embedding_dedup
 from tallyhaul.llm.embedding_dedup import RotatedVectors, near_duplicates, principal_axes
 from tests.llm.corpus import least_reachable, with_clashes
 from tests.support import frame, tuples
@@ -28,8 +29,11 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
 
 
-@pytest.mark.parametrize(("dimensions", "decay", "block_rows"), [(64, 1, 5000), (50, 0.8, 60)])
-def test_links_and_groups_match_all_pairs(as_if_large, dimensions, decay, block_rows):
+@pytest.mark.parametrize(
+    ("dimensions", "decay", "block_rows"), [(64, 1, 5000), (50, 0.8, 60), (20, 1, None), (3, 1, 9)]
+)
+def test_links_and_groups_match_all_pairs(as_if_large, monkeypatch, dimensions, decay, block_rows):
+    monkeypatch.setattr(embedding_dedup, "PATCH_COLUMNS", 100)
     vectors = clustered(dimensions, decay)
     linked = unit(vectors) @ unit(vectors).T >= 0.9
     components = least_reachable(range(len(vectors)), np.argwhere(linked))
@@ -39,6 +43,14 @@ def test_links_and_groups_match_all_pairs(as_if_large, dimensions, decay, block_
     ]
 
 
+@pytest.mark.parametrize("size", [2, 64, 4096])
+def test_blocks_grow_with_the_table_until_they_fill_a_task(size):
+    counts = [1, 1000, 4000, 10**9]
+    rows = [embedding_dedup.fitting_block_rows(count, size, cores=6) for count in counts]
+    assert rows[:3] == [1, 200, 800]
+    assert 800 < rows[3] <= math.ceil(embedding_dedup.BLOCK_VALUES / size)
+
+
 def test_leading_axes_settle_most_pairs_early(spark):
     draw = np.random.default_rng(1)
     vectors = unit(draw.normal(size=(1000, 96)) * 0.93 ** np.arange(96)[::-1])
