@@ -3,15 +3,18 @@
 Low-quality documents go first, then near duplicates, then documents that hold benchmark passages.
 Personal data in the rest is masked, and the result is tokenized and packed. Every stage is written
 as Parquet and read again, so the next one starts from a table rather than from a long lineage.
+A run that was stopped goes on after its last finished stage if it is repeated with `--resume`.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data> <output>
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhaul import filesystem
 from tallyhaul.llm import decontamination, packing, pii, quality, simhash
 from tallyhaul.llm.queries import PACKING_TOKENIZER, quality_model, read_table, tokenizer_path
 from tallyhaul.session import build_session
@@ -54,17 +57,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to the folder's documents and return the last one's table.
 
     Each stage is written to its own new subfolder of `output_dir`, by default in the shared folder.
+    A subfolder gets its name only when it is complete. With `resume`, those that are there already
+    are taken as they are, so the input must not have changed since.
+
+    Raises:
+        FileExistsError: If a stage's subfolder exists and `resume` is not set.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output_dir}/{name}")
+        path = f"{output_dir}/{name}"
+        if not filesystem.exists(spark, path):
+            draft = f"{path}.draft-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            filesystem.publish(spark, draft, path)
+        elif not resume:
+            raise FileExistsError(f"{path} exists. Resume that run, or name another folder.")
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -72,5 +87,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="the folder that gets one new table per stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that are finished")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data, arguments.output)
+    run(build_session(), arguments.data, arguments.output, arguments.resume)

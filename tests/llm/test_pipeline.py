@@ -49,6 +49,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.doc_id for row in pieces.collect()} == {n for n, _ in CLEAN + PERSONAL}
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir, output_dir = data_folder(spark, tmp_path, CLEAN), str(tmp_path / "out")
+    fails = "raise_error('stopped on purpose') IS NULL"
+
+    def run(*conditions: str, resume: bool):
+        stages = [
+            (f"stage{number}", lambda spark, docs, data_dir, keep=keep: docs.where(keep))
+            for number, keep in enumerate(conditions)
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, data_dir, output_dir, resume)
+
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run("doc_id < 5", fails, resume=False)
+    with pytest.raises(FileExistsError):
+        run("doc_id < 5", "doc_id > 2", resume=False)
+    assert tuples(run(fails, "doc_id > 2", resume=True), "doc_id") == [(3,), (4,)]
+    assert tuples(run(fails, fails, "false", "true", resume=True), "doc_id") == []
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_without_documents(spark, tmp_path, name):
     data_dir = data_folder(spark, tmp_path, [])
