@@ -105,6 +105,13 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of `make_temporary_folder` early. Any other path is left alone."""
+    system, location = _open(spark, path)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 @contextmanager
 def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Create a uniquely named folder in `parent` that is removed when the block ends."""
@@ -112,5 +119,4 @@ def short_lived_folder(spark: SparkSession, parent: str, prefix: str) -> Iterato
     try:
         yield path
     finally:
-        system, location = _open(spark, path)
-        system.delete(location, True)
+        remove_temporary_folder(spark, path)

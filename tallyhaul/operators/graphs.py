@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.joins import attach_counted, broadcast_limit, text_bytes
-from tallyhaul.workspace import measured_table
+from tallyhaul.workspace import Passes
 
 # Links that are small enough to broadcast are followed this often per written table.
 BROADCAST_JUMPS = 3
@@ -21,9 +21,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
     followed (`hops`), and whether the way is `circular`, in which case those two are null.
     """
     ways = links.selectExpr("node", "target", "label", "1L AS hops")
-    unfinished = None
+    passes, unfinished = Passes("chains"), None
     while True:
-        ways, seen = measured_table(ways, "chains", unfinished=F.count("target"), size=text_bytes())
+        ways, seen = passes.store(ways, unfinished=F.count("target"), size=text_bytes())
         # A finite way contains every shorter one, so a pass that ends none leaves only cycles.
         if seen["unfinished"] in (0, unfinished):
             break
@@ -80,14 +80,14 @@ def group_followers(edges: DataFrame) -> DataFrame:
     on to the grandparent, and its other links move to the parents of both their ends, until only
     stars are left (Liu and Tarjan, 2019). The number of links never grows.
     """
-    links = edges.selectExpr("a", "b", "true AS moved")
+    passes, links = Passes("links"), edges.selectExpr("a", "b", "true AS moved")
     while True:
         downhill = (
             links.where("a <> b")
             .groupBy(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
             .agg(F.max("moved").alias("moved"))
         )
-        links, seen = measured_table(downhill, "links", all=F.count("*"), moved=F.count_if("moved"))
+        links, seen = passes.store(downhill, all=F.count("*"), moved=F.count_if("moved"))
         if not seen["moved"]:
             return links.selectExpr("a AS node", "b AS root")
         links = _climb(links.drop("moved"), seen["all"])

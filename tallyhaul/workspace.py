@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -10,6 +13,8 @@ from tallyhaul.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -37,21 +42,37 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder inside the shared one that lasts until the application ends."""
-    return filesystem.make_temporary_folder(spark, shared_folder(spark), label)
+    """A new folder inside the shared one that lasts as long as its `scratch_scope`, if any."""
+    return filesystem.make_temporary_folder(spark, _SCOPE.get() or shared_folder(spark), label)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of this block when it ends, and not only with the application.
+
+    A process that takes in load after load would otherwise keep a copy of each.
+    """
+    with filesystem.short_lived_folder(spark, shared_folder(spark), "scope") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
 
 
 def scratch_table(rows: DataFrame, label: str, **options: str) -> DataFrame:
-    """Write `rows` to the shared folder, until the application ends, and read them back.
+    """Write `rows` to a `scratch_folder` and read them back.
 
     Loops use this instead of `checkpoint`: a checkpoint inherits the estimated size of its plan,
     which every self-join squares, whereas a written table is planned by its real size. `options`
     go to the Parquet writer.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label), **options)
+
+
+def _write_and_read(rows: DataFrame, path: str, **options: str) -> DataFrame:
     rows.write.options(**options).parquet(path, mode="append")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def measured_table(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
@@ -64,3 +85,20 @@ def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
     """`rows`, and the named aggregates that the first action on them will take in passing."""
     seen = Observation()
     return rows.observe(seen, *(measure.alias(name) for name, measure in measures.items())), seen
+
+
+class Passes:
+    """The tables of a loop, each of which is needed only until the next has been written."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+        """A `measured_table` that takes the place of the one before, which is removed."""
+        watched, seen = observed(rows, **measures)
+        earlier, self._path = self._path, scratch_folder(rows.sparkSession, self._label)
+        table = _write_and_read(watched, self._path)
+        if earlier:
+            filesystem.remove_temporary_folder(rows.sparkSession, earlier)
+        return table, seen.get
