@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhaul import filesystem
+from tallyhaul.llm.batches import LARGE_ROW_OPTIONS
 from tallyhaul.llm.expressions import whole_text
 from tallyhaul.llm.katz import shards, words
 from tallyhaul.llm.katz.discounts import MAX_DISCOUNTED, count_losses
@@ -143,7 +144,7 @@ def _short_lived(spark: SparkSession) -> AbstractContextManager[str]:
 
 
 def _write(chunks: DataFrame, folder: str, *partitions: str) -> DataFrame:
-    chunks.write.options(**words.LARGE_ROW_OPTIONS).parquet(folder, "append", list(partitions))
+    chunks.write.options(**LARGE_ROW_OPTIONS).parquet(folder, "append", list(partitions))
     return chunks.sparkSession.read.schema(chunks.schema).parquet(folder)
 
 
@@ -158,7 +159,7 @@ def _ngram_table(spark: SparkSession, path: str, shard_count: int) -> Iterator[s
     name = f"katz_{uuid.uuid4().hex}"
     location = filesystem.qualified(spark, f"{path}/ngrams")
     filesystem.make_folder(spark, location)
-    options = ", ".join(f"'{key}' '{value}'" for key, value in words.LARGE_ROW_OPTIONS.items())
+    options = ", ".join(f"'{key}' '{value}'" for key, value in LARGE_ROW_OPTIONS.items())
     spark.sql(
         f"CREATE TABLE {name} ({BLOCK_SCHEMA.toDDL()}) USING parquet OPTIONS ({options}) "
         f"CLUSTERED BY (shard) INTO {min(shard_count, MAX_BUCKETS)} BUCKETS LOCATION :location",

@@ -30,17 +30,6 @@ CHUNK_TEXT_BYTES = 10 << 20
 CHUNKS_PER_SHARE = 2
 SHARE_SEED = 42
 
-# Rows of several megabytes need small row groups, or a file could not be split between tasks.
-LARGE_ROW_OPTIONS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "parquet.column.statistics.enabled": "false",
-    "parquet.block.size": str(8 << 20),
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "1",
-    "parquet.enable.dictionary": "false",
-}
-
 
 class WordCounts(NamedTuple):
     """The training count of every id, as steps: the ids from `first_ids[i]` on have `counts[i]`.

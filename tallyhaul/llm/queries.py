@@ -6,7 +6,7 @@
 | `labels` | doc_id, quality (1 for good, 0 for bad) |
 | `benchmark` | item_id, text |
 | `pages` | page_id, url, html |
-| `embeddings` | vec_id, embedding |
+| `embeddings` | vec_id, embedding, label |
 """
 
 import os
@@ -23,13 +23,18 @@ from tallyhaul.llm import (
     quality,
     simhash,
     token_counts,
+    vector_codes,
 )
 from tallyhaul.llm.katz.model import train_and_score
+from tallyhaul.llm.neighbours import NeighbourIndex
 from tallyhaul.sources.tables import table_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 
+# The rows whose neighbours are searched for.
+IS_QUERY = "vec_id % 100 = 0"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A corpus table with whatever columns it has."""
@@ -120,3 +125,18 @@ def packing_manifest(
     pieces = packing.pack(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
     digest = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite vector's product code in hex, its error, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    codebooks = vector_codes.train(vectors)
+    return vector_codes.compress(vectors, codebooks).withColumns(
+        {"code": F.lower(F.hex("code")), "codebooks_sha256": F.lit(codebooks.sha256)}
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten nearest that a search of all the others finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return NeighbourIndex.build(vectors).search(vectors.where(IS_QUERY), k=10)
