@@ -44,6 +44,13 @@ def names(spark: SparkSession, path: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The names of the folders directly in the folder at `path`, if any."""
+    system, location = _open(spark, path)
+    entries = system.listStatus(location) if system.isDirectory(location) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob `pattern`."""
     system, location = _open(spark, pattern)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhaul.workspace import checkpoint, observed
+from tallyhaul.operators.bloom import BloomFilter
+from tallyhaul.workspace import checkpoint, observed, scratch_table
 
 BROADCAST_SETTING = "spark.tallyhaul.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -57,6 +58,27 @@ def attach(
     return _join_around_hot_keys(facts, entries, hot_keys.join(found, keys, "left"), keys, how, ())
 
 
+def attach_sparse(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left `attach` for wide facts of which few have an entry.
+
+    If the lookup cannot be broadcast, a Bloom filter of its keys is. The facts are then read twice,
+    but only the suspects among them are shuffled, and all others pass straight through.
+    """
+    lookup, seen = observed(lookup, size=text_bytes(), entries=F.count("*"))
+    lookup = checkpoint(lookup)
+    if seen.get["size"] <= broadcast_limit(lookup.sparkSession):
+        return facts.join(F.broadcast(lookup), list(keys), "left")
+    screen = BloomFilter(lookup.select(*keys), seen.get["entries"])
+    joined = attach(scratch_table(screen.suspects(facts), "suspects"), lookup, keys)
+    return joined.unionByName(screen.strangers(facts), allowMissingColumns=True)
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The `rows` that equal some row of `keys` in all of its columns: a balanced semi join."""
+    listed = keys.distinct().withColumn("_listed", F.lit(True))
+    return attach(rows, listed, keys.columns, "inner").select(*rows.columns)
+
+
 def attach_counted(
     facts: DataFrame, lookup: DataFrame, key: str, total: int, spread_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+MAX_CONCURRENT_STEPS = 8
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -55,7 +57,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that a chain of small jobs leaves no cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         inheriting = map(inheritable_thread_target(spark), steps)
         running = [pool.submit(copy_context().run, step) for step in inheriting]
         return [step.result() for step in running]

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhaul.operators.joins import BROADCAST_SETTING
 from tallyhaul.session import build_session
+from tallyhaul.workspace import CHECKPOINT_SETTING
 from tests.awkward import awkward_tables, bare_headers
 from tests.support import write_data_folder
 
@@ -50,6 +51,15 @@ def as_if_large(spark):
     return session
 
 
+@pytest.fixture
+def with_own_scratch(spark, tmp_path):
+    """A session whose shared folder is the test's `scratch`."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set(CHECKPOINT_SETTING, str(tmp_path / "scratch"))
+    return session
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())

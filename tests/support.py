@@ -2,18 +2,24 @@
 
 import csv
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import re
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhaul import filesystem
 from tallyhaul.sources.tables import SCHEMAS, table_path
 
 # Columns that are rounded may differ by one unit in the last place between two computations.
@@ -113,6 +119,38 @@ def plan_of(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def scanned(rows: DataFrame) -> Counter:
+    """Run a query, and total the metrics of its file scans, such as `numFiles`."""
+    rows.collect()
+    totals, pending = Counter(), [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            for name in ("numFiles", "numOutputRows"):
+                totals[name] += node.metrics().apply(name).value()
+        elif kind == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        else:
+            pending += map(node.children().apply, range(node.children().size()))
+    return totals
+
+
+def shuffled_columns(rows: DataFrame) -> set[str]:
+    """The names of all columns that cross a shuffle in the plan."""
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of(rows), re.MULTILINE)
+    return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
+
+
+@contextmanager
+def stopped_before_commit() -> Iterator[None]:
+    """Expect the block to fail at its last step, the writing of a commit."""
+    with patch.object(filesystem, "write_text", side_effect=OSError), pytest.raises(OSError):
+        yield
+
+
 def recording(store: Callable, seen: list[DataFrame]) -> Callable:
     """`store`, but also noting in `seen` the rows that it is given."""
 

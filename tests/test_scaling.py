@@ -7,15 +7,24 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhaul.operators import graphs, hypothesis_tests
+from tallyhaul import filesystem
+from tallyhaul.operators import graphs, hypothesis_tests, joins
+from tallyhaul.operators.bloom import FILTER_SETTING, BloomFilter
 from tallyhaul.operators.hypothesis_tests import false_discovery_correction
-from tallyhaul.operators.joins import attach, attach_counted, match_rows
+from tallyhaul.operators.joins import attach, attach_counted, attach_sparse, match_rows
 from tallyhaul.operators.ordering import with_position
 from tallyhaul.operators.volume_checks import summary_with_statuses
 from tallyhaul.plans import accounts, companies, history, sales, volume
 from tallyhaul.plans.common import RUN_DATE, read_shipments
-from tallyhaul.workspace import CHECKPOINT_SETTING, checkpoint, scratch_table, shared_folder
-from tests.support import frame, plan_of, tuples
+from tallyhaul.session import concurrently
+from tallyhaul.workspace import (
+    CHECKPOINT_SETTING,
+    checkpoint,
+    scratch_scope,
+    scratch_table,
+    shared_folder,
+)
+from tests.support import frame, plan_of, recording, shuffled_columns, tuples
 
 
 def partition_sizes(rows) -> list[int]:
@@ -69,6 +78,42 @@ def test_a_large_lookup_spreads_hot_and_null_keys(as_if_large, how):
         assert max(partition_sizes(checkpoint(joined).where(served)), default=0) <= 1000
 
 
+def test_a_bloom_filter_misses_no_key_and_lets_few_strangers_pass(spark):
+    rows = spark.range(200_000).selectExpr("STRING(id) AS name", "nullif(id % 3, 0) AS kind", "id")
+    keys = rows.where("id < 20000").drop("id")
+    screen = BloomFilter(keys, 20_000)
+    suspects = screen.suspects(rows)
+    assert suspects.where("id < 20000").count() == 20_000 and suspects.count() < 21_800
+    assert suspects.count() + screen.strangers(rows).count() == 200_000
+    assert not shuffled_columns(suspects)
+
+    cramped = spark.newSession()
+    cramped.conf.set(FILTER_SETTING, "1")
+    many = cramped.range(100_000)
+    assert BloomFilter(many, 100_000).suspects(many).count() == 100_000
+
+
+def test_only_suspects_are_shuffled_to_meet_a_large_sparse_lookup(as_if_large, monkeypatch):
+    stored = []
+    monkeypatch.setattr(joins, "scratch_table", recording(scratch_table, stored))
+    facts = as_if_large.range(5000).selectExpr("nullif(id, 7) AS key", "id AS payload")
+    lookup = as_if_large.range(0, 6000, 100).selectExpr("id AS key", "-id AS value")
+    joined = attach_sparse(facts, lookup, ["key"])
+    assert tuples(joined) == tuples(facts.join(lookup, "key", "left"))
+    assert 50 <= stored[0].count() < 60
+
+
+def test_a_loop_keeps_only_its_last_pass_and_a_scope_nothing(with_own_scratch, tmp_path):
+    session, scratch = with_own_scratch, tmp_path / "scratch"
+    (scratch / "mine").mkdir(parents=True)
+    links = session.range(40).selectExpr("id AS node", "id + 1 AS target", "id AS label")
+    with scratch_scope(session):
+        (ways,) = concurrently(session, lambda: graphs.follow_chains(links))
+        assert ways.count() == 40 and len(list(scratch.glob("*/chains-*"))) == 1
+    filesystem.remove_temporary_folder(session, str(scratch / "mine"))
+    assert [path.name for path in scratch.iterdir()] == ["mine"]
+
+
 def test_a_hub_is_spread_in_every_pass_over_a_graph(as_if_large, monkeypatch):
     joined = []
 
