@@ -50,6 +50,11 @@ DATE_FORMATS = (
     DateFormat(r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})", "$3-$1-$2"),
 )
 
+COMMON_DATE_FORMATS = (
+    *DATE_FORMATS,
+    DateFormat(r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"),
+)
+
 
 def is_exactly(text: Column, pattern: str) -> Column:
     """True if all of `text` matches `pattern`."""
@@ -100,3 +105,19 @@ def parse_week(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """A signed decimal number of any length, without an exponent."""
     return F.when(is_exactly(text, r"-?\d+(\.\d+)?"), text).cast("double")
+
+
+def parse_integer(text: Column) -> Column:
+    """A signed whole number of at most 18 digits."""
+    return F.when(is_exactly(text, r"-?\d{1,18}"), text).cast("long")
+
+
+def parse_float(text: Column) -> Column:
+    """A number as programs write it, such as `.5`, `1e-3` or `-inf`."""
+    pattern = r"(?i)[-+]?((\d+\.?\d*|\.\d+)(e[-+]?\d+)?|inf(inity)?)"
+    return F.when(is_exactly(text, pattern), text).cast("double")
+
+
+def parse_boolean(text: Column) -> Column:
+    """`true` or `false`, in any case."""
+    return F.when(is_exactly(text, "(?i)true|false"), text).cast("boolean")

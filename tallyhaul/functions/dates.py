@@ -6,12 +6,22 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The column by which stored shipments are divided, and its value for rows without a date.
+MONTH_COLUMN = "ship_month"
+UNDATED = 0
+
 
 def ship_date() -> Column:
     """The calendar day of a shipment row."""
     return F.expr("CAST(date_generated AS DATE)")
 
 
+def ship_month() -> Column:
+    """The month of a shipment row as a number such as 202309, or `UNDATED`."""
+    month = F.year(ship_date()) * 100 + F.month(ship_date())
+    return F.coalesce(month, F.lit(UNDATED)).alias(MONTH_COLUMN)
+
+
 def dated_before(day: date, column: str = "date_generated") -> Column:
     """True for timestamps before `day` starts. The column is left bare, so scans can prune."""
     return F.expr(f"{column} < TIMESTAMP_NTZ '{day}'")
@@ -44,6 +54,12 @@ class Period:
         """The number of days in the period."""
         return (self.end - self.start).days + 1
 
+    @property
+    def months(self) -> range:
+        """A range that holds the `ship_month` of just those months that the period overlaps."""
+        first, last = (day.year * 100 + day.month for day in (self.start, self.end))
+        return range(first, last + 1)
+
     def holds(self, column: str = "date_generated") -> Column:
         """True for timestamps on one of these days, whatever their time."""
         return dated_from(self.start, column) & dated_before(self.end + timedelta(1), column)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.operators.ordering import with_position
-from tallyhaul.session import concurrently
-from tallyhaul.sources.exports import load_export, write_quarantine
+from tallyhaul.sources.exports import store_export, write_quarantine
 from tallyhaul.sources.layouts import RECORDS, Layout
 from tallyhaul.sources.lines import read_lines
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS, write_table
@@ -24,17 +23,15 @@ def run_load_job(spark: SparkSession, path: str, output_dir: str, layout: Layout
     """Load the CSV files at `path`, each by its own header. Bad lines never stop the job.
 
     Replaces `tables/<layout name>` and `quarantine/<layout name>`, both Parquet, in `output_dir`.
+    The typed rows are written once, into the table's subfolder `outcome=accepted`, and by
+    `ship_month` if they have a date.
 
     Raises:
         InputError: If there is no CSV file at `path`.
     """
-    load = load_export(read_lines(spark, path, layout.name), layout)
-    written = concurrently(
-        spark,
-        lambda: write_table(load.accepted, f"{output_dir}/tables/{layout.name}"),
-        lambda: write_quarantine(load, output_dir),
-    )
-    return LoadedTables(*written)
+    lines = read_lines(spark, path, layout.name)
+    load = store_export(lines, layout, f"{output_dir}/tables/{layout.name}")
+    return LoadedTables(load.accepted, write_quarantine(load, output_dir))
 
 
 def run_record_job(spark: SparkSession, path: str, output_dir: str) -> DataFrame:

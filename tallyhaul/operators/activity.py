@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.dates import Period, ship_date
 from tallyhaul.functions.literals import literal_rows
 from tallyhaul.functions.numbers import volume_measures
-from tallyhaul.operators.periods import Alert, in_any
+from tallyhaul.operators.periods import Alert, filter_period, in_any
 
 NAMED_AND_DATED = "company IS NOT NULL AND date_generated IS NOT NULL"
 
@@ -29,7 +29,7 @@ def daily_activity(shipments: DataFrame) -> DataFrame:
 def weekly_counts(shipments: DataFrame, year: int) -> DataFrame:
     """Rows per company and reported week number in one calendar year, null bills included."""
     return (
-        shipments.where(Period.year(year).holds())
+        filter_period(shipments, Period.year(year))
         .where("company IS NOT NULL AND week_num IS NOT NULL")
         .groupBy("company", "week_num")
         .agg(F.count("*").alias("shipment_count"))

@@ -11,7 +11,7 @@ from tallyhaul.functions.labels import SIGNIFICANCE_LEVEL
 from tallyhaul.functions.significance import normal_p_value, student_p_value, t_statistic
 from tallyhaul.operators.joins import attach
 from tallyhaul.operators.ordering import with_position
-from tallyhaul.operators.periods import Alert, in_any
+from tallyhaul.operators.periods import Alert, filter_period
 from tallyhaul.workspace import checkpoint
 
 # The number of consecutive p-values that one window partition of the correction holds.
@@ -31,7 +31,8 @@ def sparse_pairs(shipments: DataFrame, alert: Alert, run_date: date) -> DataFram
         "coalesce(sum(charge) FILTER (WHERE is_recent), 0) AS recent_charge",
     )
     return (
-        shipments.where(in_any([previous, recent]) & F.col("company").isNotNull())
+        filter_period(shipments, previous, recent)
+        .where("company IS NOT NULL")
         .withColumn("is_recent", recent.holds())
         .groupBy("company", day_index.alias("day_index"))
         .agg(*map(F.expr, measures))

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.dates import Period, ship_date
+from tallyhaul.functions.dates import MONTH_COLUMN, Period, ship_date
 from tallyhaul.functions.literals import literal_rows
 
 # A company is active if it has shipped since this many days before the recent period's last day.
@@ -97,6 +97,19 @@ def in_any(periods: Sequence[Period]) -> Column:
     return reduce(or_, (period.holds() for period in merged))
 
 
+def filter_period(shipments: DataFrame, *periods: Period) -> DataFrame:
+    """The rows dated in at least one of `periods`.
+
+    Spark skips no Parquet data by a timestamp without a zone. So if the rows are stored by month,
+    the periods are also put as a filter on that column, and other months are never opened.
+    """
+    if MONTH_COLUMN in shipments.columns:
+        month, spans = F.col(MONTH_COLUMN), dict.fromkeys(period.months for period in periods)
+        overlapped = ((month >= months.start) & (month < months.stop) for months in spans)
+        shipments = shipments.where(reduce(or_, overlapped))
+    return shipments.where(in_any(periods))
+
+
 def all_periods(run_date: date, comparisons: Sequence[Alert]) -> list[Period]:
     """Both periods of every alert."""
     return [period for alert in comparisons for period in alert.periods(run_date).values()]
@@ -140,7 +153,7 @@ def rows_by_period(
     """Repeat each shipment row for every `alert` and `period` that it falls in."""
     run = Run.at(as_of)
     return (
-        rows.where(in_any(all_periods(run.day, comparisons)))
+        filter_period(rows, *all_periods(run.day, comparisons))
         .withColumn("ship_date", ship_date())
         .select("*", _period_rows(run, comparisons))
         .where("ship_date BETWEEN first_day AND last_day")
@@ -158,7 +171,7 @@ def period_calendar(
         .selectExpr("*", "posexplode(sequence(first_day, last_day)) AS (day_index, ship_date)")
     )
     counts = (
-        shipments.where(in_any(all_periods(run_date, comparisons)))
+        filter_period(shipments, *all_periods(run_date, comparisons))
         .groupBy(ship_date().alias("ship_date"))
         .count()
     )
@@ -178,7 +191,7 @@ def interval_row_counts(
         return F.map_from_arrays(F.lit([alert.label for alert in comparisons]), F.array(*counts))
 
     return (
-        shipments.where(in_any(all_periods(run.day, comparisons)))
+        filter_period(shipments, *all_periods(run.day, comparisons))
         .agg(rows_per_alert("recent").alias("recent"), rows_per_alert("previous").alias("previous"))
         .select(comparison_windows(as_of, comparisons), "*")
         .selectExpr(

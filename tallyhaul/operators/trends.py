@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.dates import Period, dated_before
 from tallyhaul.functions.literals import literal_rows
 from tallyhaul.operators.activity import daily_activity
-from tallyhaul.operators.periods import Alert, in_any
+from tallyhaul.operators.periods import Alert, filter_period
 
 
 def trend_lines(shipments: DataFrame, run_date: date) -> DataFrame:
@@ -77,7 +77,7 @@ def change_points(shipments: DataFrame, period: Period, min_days: int = 14) -> D
         return F.sum(F.expr(f"IF(day < {day}, bills, 0)")).over(whole)
 
     splits = (
-        daily_activity(shipments.where(period.holds() & F.col("bill_of_lading").isNotNull()))
+        daily_activity(filter_period(shipments, period).where("bill_of_lading IS NOT NULL"))
         .select(
             "company",
             period.day_index(F.col("ship_date")).alias("day"),
@@ -137,7 +137,7 @@ def charge_bridge(shipments: DataFrame, alert: Alert, run_date: date) -> DataFra
            AS at_former_prices""",
     )
     return (
-        shipments.where(in_any([previous, recent]))
+        filter_period(shipments, previous, recent)
         .dropna(subset=["company", "charge"])
         .withColumn("is_recent", recent.holds())
         .groupBy("company", "mode")

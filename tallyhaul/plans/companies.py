@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.operators import activity, companies, trends
 from tallyhaul.operators.ordering import first_per_key
-from tallyhaul.operators.periods import THREE_MONTHLY, YOY
+from tallyhaul.operators.periods import THREE_MONTHLY, YOY, filter_period
 from tallyhaul.plans.common import KEY_ACCOUNT, RUN_DATE, present, read_shipments
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
 
@@ -50,9 +50,8 @@ def company_drilldown(
     spark: SparkSession, data_dir: str, company: str = KEY_ACCOUNT, run_date: date = RUN_DATE
 ) -> DataFrame:
     """One company's shipment rows in the 90 days before the run, to look into an alert."""
-    period = THREE_MONTHLY.recent(run_date)
-    rows = read_shipments(spark, data_dir).where((F.col("company") == company) & period.holds())
-    return present(rows.select(*SHIPMENT_COLUMNS))
+    rows = filter_period(read_shipments(spark, data_dir), THREE_MONTHLY.recent(run_date))
+    return present(rows.where(F.col("company") == company).select(*SHIPMENT_COLUMNS))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

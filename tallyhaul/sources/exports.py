@@ -16,6 +16,7 @@ from tallyhaul.functions.csv_text import (
     split_record,
     unquote,
 )
+from tallyhaul.functions.dates import MONTH_COLUMN, UNDATED, ship_month
 from tallyhaul.operators.joins import attach
 from tallyhaul.operators.ordering import with_position
 from tallyhaul.sources.layouts import DATE_COLUMN, Field, Layout
@@ -25,6 +26,11 @@ from tallyhaul.workspace import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
 
+# Far more column names than this are no schema, but the first lines of files without a header.
+MAX_COLUMNS = 10_000
+
+REJECTED_COLUMNS = ("file_name", "line_no", "reason", "line_text")
+
 
 @dataclass(frozen=True)
 class Load:
@@ -117,31 +123,79 @@ def load_export(
         keep_extras: Also return the columns that the layout does not declare, as text. The lines
             of a file whose first line is evidently no header are then rejected as `no_header`.
     """
-    if check_columns or keep_extras or layout.date_formats:
-        lines = lines._replace(files=checkpoint(lines.files))
     if check_columns:
         needed = [item.header for item in layout.required]
-        _require(layout, needed, _names(lines.files, F.array_intersect("header", F.lit(needed))))
+        declared = lines.files.withColumn("header", F.array_intersect("header", F.lit(needed)))
+        _require(layout, needed, header_names(declared))
     if keep_extras:
         lines = lines._replace(files=lines.files.withColumn("has_header", _has_header(layout)))
-        layout = layout.with_extras(_names(lines.files.where("has_header"), F.col("header")))
-    if layout.date_formats:
-        lines = lines._replace(files=_with_date_format(lines, layout))
+        layout = layout.with_extras(filter(None, header_names(lines.files.where("has_header"))))
+    lines = _with_date_formats(lines, layout)
 
-    bad_text = F.expr("IF(reason IS NULL, NULL, line_text)")
-    parsed = scratch_table(parse_lines(lines, layout).withColumn("line_text", bad_text), "parsed")
+    parsed = scratch_table(_with_bad_text_only(parse_lines(lines, layout)), "parsed")
     accepted = parsed.where("reason IS NULL").select("file_name", "line_no", *layout.headers)
     if layout.order_column:
         accepted = with_position(accepted, ["file_name", "line_no"], layout.order_column)
-    rejected = (
-        parsed.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line_text")
-    )
+    rejected = parsed.where("reason IS NOT NULL").select(*REJECTED_COLUMNS)
     return Load(layout, accepted.drop("line_no"), rejected, lines.files)
 
 
-def _names(files: DataFrame, names: Column) -> list[str]:
-    found = files.select(F.explode(names).alias("name")).where("name <> ''").distinct()
-    return [row.name for row in found.collect()]
+def store_export(lines: Lines, layout: Layout, path: str) -> Load:
+    """Parse the lines of an export straight into the table at `path`, as `write_by_outcome` does.
+
+    Dated rows are also divided by `ship_month`, so `filter_period` reads only the months it needs.
+    """
+    if layout.order_column:
+        load = load_export(lines, layout)
+        parsed = load.accepted.unionByName(load.rejected, allowMissingColumns=True)
+        files, columns = load.files, load.accepted.columns
+    else:
+        lines = _with_date_formats(lines, layout)
+        parsed = parse_lines(lines, layout).drop("folder")
+        files, columns = lines.files, ["file_name", *layout.headers]
+    by_month = [MONTH_COLUMN] if DATE_COLUMN in columns else []
+    if by_month:
+        month = F.when(F.isnull("reason"), ship_month()).otherwise(UNDATED)
+        parsed = parsed.withColumn(MONTH_COLUMN, month)
+    accepted, rejected = write_by_outcome(parsed, path, *by_month)
+    return Load(layout, accepted.select(*columns, *by_month), rejected, files)
+
+
+def write_by_outcome(parsed: DataFrame, path: str, *split_by: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the table at `path` with parsed lines, and read the accepted and the rejected back.
+
+    A single write puts them into the subfolders `outcome=accepted` and `outcome=rejected`.
+    """
+    outcome = F.expr("IF(reason IS NULL, 'accepted', 'rejected')")
+    rows = _with_bad_text_only(parsed).withColumn("outcome", outcome)
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, "overwrite", ["outcome", *split_by])
+    stored = parsed.sparkSession.read.schema(rows.schema).parquet(path)
+    rejected = stored.where("outcome = 'rejected'").select(*REJECTED_COLUMNS)
+    return accepted_rows(stored), rejected
+
+
+def accepted_rows(table: DataFrame) -> DataFrame:
+    """The accepted rows of a table that `write_by_outcome` made, or all rows of any other."""
+    if not {"outcome", *REJECTED_COLUMNS} <= set(table.columns):
+        return table
+    return table.where("outcome = 'accepted'").drop("outcome", "reason", "line_text")
+
+
+def _with_bad_text_only(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
+
+
+def header_names(files: DataFrame) -> list[str]:
+    """The distinct names in the headers of `files`.
+
+    Raises:
+        InputError: If there are more than `MAX_COLUMNS`.
+    """
+    found = files.select(F.explode("header")).distinct().limit(MAX_COLUMNS + 1).collect()
+    if len(found) > MAX_COLUMNS:
+        raise InputError(f"The files name over {MAX_COLUMNS} columns. Do they all have a header?")
+    return [name for (name,) in found]
 
 
 def _has_header(layout: Layout) -> Column:
@@ -151,8 +205,10 @@ def _has_header(layout: Layout) -> Column:
     return F.forall("header", lambda name: ~name.rlike(r"\A[-+]?\d[\d .:/-]*\z")).eqNullSafe(True)
 
 
-def _with_date_format(lines: Lines, layout: Layout) -> DataFrame:
-    """The files, each with the first listed `date_format` that reads the most of its dates."""
+def _with_date_formats(lines: Lines, layout: Layout) -> Lines:
+    """Give each file the first listed `date_format` that reads the most of its dates, if any."""
+    if not layout.date_formats:
+        return lines
     dates = replace(
         layout,
         fields=(Field(layout.headers[DATE_COLUMN], "text"),),
@@ -174,7 +230,8 @@ def _with_date_format(lines: Lines, layout: Layout) -> DataFrame:
         "date_format": F.element_at(F.lit(list(dict.fromkeys(layout.date_formats))), best),
         "dates_read": F.coalesce(F.array_max("read"), F.lit(0)),
     }
-    return checkpoint(lines.files.join(tallies, list(FILE_KEY), "left").withColumns(chosen))
+    files = lines.files.join(tallies, list(FILE_KEY), "left").withColumns(chosen)
+    return lines._replace(files=checkpoint(files))
 
 
 def read_input(
@@ -189,7 +246,7 @@ def read_input(
         InputError: If the input is absent or lacks a required column.
     """
     if is_parquet(spark, path) and filesystem.exists(spark, path):
-        table = spark.read.parquet(path)
+        table = accepted_rows(spark.read.parquet(path))
         if not set(LINE_COLUMNS) <= set(table.columns):
             needed = [item.column for item in layout.required] + [layout.order_column]
             _require(layout, filter(None, needed), table.columns)

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from tallyhaul.functions.csv_text import (
     NULL_WORDS,
     parse_amount,
+    parse_integer,
     parse_number,
     parse_timestamp,
     parse_week,
@@ -139,3 +140,11 @@ ALIASES = Layout(
     strict=True,
     order_column="rule_order",
 )
+
+# Rules that are added over time state their own places.
+NUMBERED_ALIASES = replace(
+    ALIASES,
+    fields=(Field("Rule Order", "rule_order", parse_integer), *ALIASES.fields),
+    rejections={"rule_order": "bad_order"},
+    order_column=None,
+)

@@ -7,6 +7,7 @@ files with line breaks inside their fields are for `csv_files.scan_csv`.
 """
 
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,7 @@ from tallyhaul.errors import InputError
 from tallyhaul.functions.csv_text import split_record, unquote
 from tallyhaul.operators.joins import attach
 from tallyhaul.sources.tables import SCHEMAS
-from tallyhaul.workspace import checkpoint
+from tallyhaul.workspace import checkpoint, observed
 
 FILE_KEY = ("folder", "file_name")
 LINE_COLUMNS = (*FILE_KEY, "line_no", "line_text")
@@ -42,12 +43,14 @@ def is_csv_file() -> Column:
 
 
 def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether `path` is named `*.parquet`, or holds Parquet files and no CSV file."""
+    """Whether `path` is named `*.parquet`, or holds Parquet files or partitions and no CSV file."""
     if path.rstrip("/").endswith(".parquet"):
         return True
     for name in filesystem.names(spark, path):
-        if name.endswith((".csv", ".parquet")):
-            return name.endswith(".parquet") and not filesystem.any_match(spark, f"{path}/*.csv")
+        if name.endswith(".csv"):
+            return False
+        if name.endswith(".parquet") or ("=" in name and is_parquet(spark, f"{path}/{name}")):
+            return not filesystem.any_match(spark, f"{path}/*.csv")
     return False
 
 
@@ -56,6 +59,24 @@ def drop_path(spark: SparkSession, drop: str, folder: str) -> str:
     return drop if is_parquet(spark, drop) else f"{drop}/{folder}"
 
 
+def csv_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """Each folder with a CSV file at or below `path`, or in that landing table, and where it is.
+
+    A real folder is named by its way from the parent of `path`.
+    """
+
+    def walk(folder: str, name: str) -> Iterator[tuple[str, str]]:
+        if any(file.endswith(".csv") for file in filesystem.names(spark, folder)):
+            yield name, folder
+        for below in filesystem.subfolders(spark, folder):
+            yield from walk(f"{folder}/{below}", f"{name}/{below}")
+
+    if filesystem.exists(spark, path) and is_parquet(spark, path):
+        landed = spark.read.schema(SCHEMAS["export_lines"]).parquet(path).where(is_csv_file())
+        return {name: path for (name,) in sorted(landed.select("folder").distinct().collect())}
+    return dict(walk(path, filesystem.qualified(spark, path).rpartition("/")[2]))
+
+
 def read_lines(spark: SparkSession, path: str, folder: str) -> Lines:
     """The lines of one export, labelled `folder`.
 
@@ -69,9 +90,11 @@ def read_lines(spark: SparkSession, path: str, folder: str) -> Lines:
         raise InputError(f"The {folder} input {path} does not exist.")
     if is_parquet(spark, path):
         landed = spark.read.schema(SCHEMAS["export_lines"]).parquet(path)
-        rows = landed.where((F.col("folder") == folder) & is_csv_file())
-        if not rows.isEmpty():
-            return landed_lines(rows)
+        rows, files = landed_lines(landed.where((F.col("folder") == folder) & is_csv_file()))
+        files, seen = observed(files, files=F.count("*"))
+        lines = Lines(rows, checkpoint(files))
+        if seen.get["files"]:
+            return lines
     elif (located := _scan_files(spark, path)) is not None:
         return number_lines(located, folder)
     raise InputError(f"There is no {folder} CSV file in {path}.")
@@ -80,8 +103,13 @@ def read_lines(spark: SparkSession, path: str, folder: str) -> Lines:
 def landed_lines(rows: DataFrame) -> Lines:
     """Rows of a landing table. A file's lowest line number marks its header."""
     rows = rows.select(*LINE_COLUMNS)
-    lowest = rows.groupBy(*FILE_KEY).agg(F.min("line_no").alias("line_no"))
-    return Lines(rows, _as_headers(attach(rows, lowest, [*FILE_KEY, "line_no"], "inner")))
+    # An aggregate that keeps objects is hashed, whereas one that keeps only text would be sorted.
+    first_lines = rows.groupBy(F.col("folder").alias("key"), "file_name").agg(
+        F.collect_set("folder")[0].alias("folder"),
+        F.min("line_no").alias("line_no"),
+        F.min_by("line_text", "line_no").alias("line_text"),
+    )
+    return Lines(rows, _as_headers(first_lines))
 
 
 def _as_headers(first_lines: DataFrame) -> DataFrame:
@@ -104,12 +132,12 @@ def _scan_files(spark: SparkSession, path: str) -> DataFrame | None:
     )
     hidden = [file for file in files if is_hidden(file.rpartition("/")[2])]
     if len(hidden) == len(files):
-        return _scan_hidden_files(spark, hidden) if hidden else None
+        return scan_hidden_files(spark, hidden) if hidden else None
     located = locate_lines(spark.read.text(path if single else f"{path}/[^._]*.csv"))
-    return located.union(_scan_hidden_files(spark, hidden)) if hidden else located
+    return located.union(scan_hidden_files(spark, hidden)) if hidden else located
 
 
-def _scan_hidden_files(spark: SparkSession, files: list[str]) -> DataFrame:
+def scan_hidden_files(spark: SparkSession, files: list[str]) -> DataFrame:
     """Read hidden files in place, through a view file system that shows them under numbers."""
     view = f"csv{uuid.uuid4().hex}"
     links = {

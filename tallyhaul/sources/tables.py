@@ -4,14 +4,19 @@ from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhaul import filesystem
 from tallyhaul.workspace import checkpoint
 
+# The shipment columns that the reports work with.
+SHIPMENT_COLUMNS = ("company", "bill_of_lading", "mode", "charge", "date_generated", "week_num")
+SHIPMENT_SCHEMA = """
+    company STRING, bill_of_lading STRING, mode STRING, charge DECIMAL(18, 2),
+    date_generated TIMESTAMP_NTZ, week_num INT"""
+
 SCHEMAS = {
-    "shipments": """
-        company STRING, bill_of_lading STRING, mode STRING, charge DECIMAL(18, 2),
-        date_generated TIMESTAMP_NTZ, week_num INT, remarks STRING, loaded_at TIMESTAMP_NTZ""",
+    "shipments": f"{SHIPMENT_SCHEMA}, remarks STRING, loaded_at TIMESTAMP_NTZ",
     "shipment_details": """
         bill_of_lading STRING, company STRING, mode STRING, cleaned_carrier STRING,
         charge DECIMAL(18, 2), total_weight DOUBLE, date_generated TIMESTAMP_NTZ""",
@@ -23,9 +28,6 @@ SCHEMAS = {
     "export_lines": "file_name STRING, line_no LONG, folder STRING, line_text STRING",
 }
 
-# The shipment columns that the reports work with.
-SHIPMENT_COLUMNS = ("company", "bill_of_lading", "mode", "charge", "date_generated", "week_num")
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table of the data folder lies."""
@@ -37,6 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def conform(rows: DataFrame, schema: str) -> DataFrame:
+    """Exactly the columns and types of a DDL `schema`, picked by name. Absent ones are null."""
+    return rows.to(StructType.fromDDL(schema))
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as the Parquet table at `path`, replacing it, and read the table back."""
     rows.write.mode("overwrite").parquet(path)
