@@ -1,9 +1,12 @@
 """Loading and auditing the raw CSV files that are archived in the landing table."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhaul.functions.dates import MONTH_COLUMN
+from tallyhaul.functions.numbers import volume_measures
 from tallyhaul.jobs.loading import (
     LoadedTables,
     run_load_job,
@@ -11,8 +14,9 @@ from tallyhaul.jobs.loading import (
     write_sorted_shipments,
 )
 from tallyhaul.jobs.tier_changes import run_tier_job
+from tallyhaul.jobs.typed_loading import run_inferring_job
 from tallyhaul.jobs.volume_report import run_alert_job_on_drop
-from tallyhaul.operators.periods import STATUS_COLUMNS
+from tallyhaul.operators.periods import STATUS_COLUMNS, THREE_MONTHLY, filter_period
 from tallyhaul.plans.common import REP_NAME_FIXES, RUN_DATE, output_folder, present, read_shipments
 from tallyhaul.sources import audits, layouts
 from tallyhaul.sources.csv_files import scan_csv_folder, write_csv_report
@@ -31,7 +35,26 @@ def _load(
 
 def load_shipments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shipment exports of differing layouts as one validated, typed table."""
-    return present(_load(spark, data_dir, output_dir, layouts.SHIPMENTS).accepted)
+    loaded = _load(spark, data_dir, output_dir, layouts.SHIPMENTS).accepted
+    return present(loaded.drop(MONTH_COLUMN))
+
+
+def recent_export_volume(
+    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Load the shipment exports, and total the last 90 days from just the months that hold them."""
+    loaded = _load(spark, data_dir, output_dir, layouts.SHIPMENTS).accepted
+    recent = filter_period(loaded, THREE_MONTHLY.recent(run_date))
+    return present(recent.groupBy("company", MONTH_COLUMN).agg(*volume_measures()))
+
+
+def load_folders_inferring_types(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Stack each folder into a table with inferred types, and list its values and its misfits."""
+    drop = table_path(data_dir, LANDING_TABLE)
+    folders = run_inferring_job(spark, drop, output_folder(spark, output_dir))
+    return reduce(DataFrame.union, (folder.values() for folder in folders))
 
 
 def shipment_quarantine(

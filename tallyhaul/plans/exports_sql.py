@@ -76,6 +76,13 @@ _ACCEPTED_SHIPMENTS = f"SELECT * FROM ({JUDGED_SHIPMENT_LINES}) WHERE reason IS
 
 LOAD_SHIPMENTS = f"SELECT file_name, {SHIPMENT_COLUMNS} FROM ({_ACCEPTED_SHIPMENTS})"
 
+RECENT_EXPORT_VOLUME = f"""
+    SELECT company, strftime(date_generated, '%Y%m')::INT AS ship_month,
+           count(bill_of_lading) AS shipment_count, coalesce(sum(charge), 0)::DOUBLE AS total_charge
+    FROM ({_ACCEPTED_SHIPMENTS})
+    WHERE date_generated::DATE BETWEEN '2023-07-03' AND '2023-09-30' GROUP BY ALL
+"""
+
 SHIPMENT_QUARANTINE = f"""
     SELECT file_name, line_no, reason, line_text
     FROM ({JUDGED_SHIPMENT_LINES}) WHERE reason IS NOT NULL
@@ -169,19 +176,42 @@ TIER_CHANGES_FROM_CSV_FOLDER = f"""
 
 ROSTER_CSV_EXPORT = "SELECT source_order, sales_rep, company, territory, note FROM rosters"
 
-INFER_EXPORT_TYPES = rf"""
+_VALUE_KINDS = rf"""
     WITH cells AS (
-        SELECT folder, file_name, is_data AND is_record AS counts, fields,
+        SELECT *, is_data AND is_record AS counts,
                unnest(header) AS column_name, generate_subscripts(header, 1)::INT AS column_position
-        FROM ({_LINES})),
-    kinds AS (
-        SELECT *, fields[column_position] AS date_text,
-               CASE WHEN NOT counts THEN NULL
-                    WHEN date_text IN ('', 'NA', 'N/A', 'NULL', 'NaN') THEN 'null'
-                    WHEN regexp_full_match(date_text, '-?\d{{1,18}}') THEN 'integer'
-                    WHEN regexp_full_match(date_text, '-?\d+(\.\d+)?') THEN 'decimal'
-                    WHEN {_DATE} IS NOT NULL THEN 'date' ELSE 'text' END AS kind
-        FROM cells)
+        FROM ({_LINES}))
+    SELECT *, fields[column_position] AS date_text,
+           CASE WHEN NOT counts THEN NULL
+                WHEN date_text IN ('', 'NA', 'N/A', 'NULL', 'NaN') THEN 'null'
+                WHEN regexp_full_match(date_text, '-?\d{{1,18}}') THEN 'integer'
+                WHEN regexp_full_match(date_text, '-?\d+(\.\d+)?') THEN 'decimal'
+                WHEN {_DATE} IS NOT NULL THEN 'date' ELSE 'text' END AS kind
+    FROM cells
+"""
+
+LOAD_FOLDERS_INFERRING_TYPES = rf"""
+    WITH typed AS (
+        SELECT *, count(*) OVER stack AS total,
+               CASE WHEN bool_or(regexp_full_match(date_text, '0\d+')) OVER stack THEN 'string'
+                    WHEN 100 * count_if(kind IN ('integer', 'decimal')) OVER stack >= 95 * total
+                    THEN IF(bool_or(kind = 'decimal') OVER stack, 'double', 'bigint')
+                    WHEN 100 * count_if(kind = 'date') OVER stack >= 95 * total THEN 'timestamp'
+                    ELSE 'string' END AS column_type
+        FROM ({_VALUE_KINDS})
+        WHERE kind <> 'null' AND list_position(header, column_name) = column_position
+        WINDOW stack AS (PARTITION BY folder, column_name))
+    SELECT folder, file_name, line_no, column_name, column_type,
+           IF(column_type = 'bigint' AND kind = 'integer', date_text, NULL)::BIGINT AS bigint_value,
+           IF(column_type = 'double', {_number("date_text")}, NULL) AS double_value,
+           IF(column_type = 'timestamp', {_DATE}, NULL) AS timestamp_value,
+           IF(concat(bigint_value, double_value, timestamp_value) = '', date_text, NULL)
+           AS string_value,
+           column_type <> 'string' AND string_value IS NOT NULL AS rejected
+    FROM typed
+"""
+
+INFER_EXPORT_TYPES = f"""
     SELECT folder, file_name, column_position, column_name,
            count(*) FILTER (kind = 'null') AS null_values,
            count(*) FILTER (kind = 'integer') AS integer_values,
@@ -192,5 +222,5 @@ INFER_EXPORT_TYPES = rf"""
                 WHEN 0 THEN 'empty' WHEN integer_values THEN 'bigint'
                 WHEN integer_values + decimal_values THEN 'double' WHEN date_values THEN 'timestamp'
                 ELSE 'string' END AS inferred_type
-    FROM kinds GROUP BY folder, file_name, column_position, column_name
+    FROM ({_VALUE_KINDS}) GROUP BY folder, file_name, column_position, column_name
 """

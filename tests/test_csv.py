@@ -191,7 +191,7 @@ def test_an_input_without_csv_files_is_an_error(spark, tmp_path, awkward_dir):
 def test_plain_scan_infers_types_or_picks_columns_by_name(spark, tmp_path):
     path = write_files(tmp_path, {"a.csv": 'Bill No.,Note,Charge\n007,"say ""hi""\nnow",N/A\n'})
     scan = partial(scan_csv, spark, path, multiline=True)
-    assert tuples(scan()) == [(7, 'say "hi"\nnow', "N/A")]
+    assert tuples(scan()) == [("007", 'say "hi"\nnow', None)]
     assert tuples(scan("Charge DOUBLE, `Bill No.` STRING")) == [(None, "007")]
     with pytest.raises(InputError, match="Mode"):
         scan("Mode STRING")
