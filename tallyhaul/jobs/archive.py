@@ -1,21 +1,29 @@
 """An archive of all shipments in which any one company is quick to look into."""
 
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.dates import Period
+from tallyhaul.functions.dates import Period, ship_date
 from tallyhaul.operators.ordering import sort_rows
 from tallyhaul.operators.periods import rows_by_period
 from tallyhaul.operators.volume_checks import check_volumes
-from tallyhaul.sources.layered import LayeredTable
+from tallyhaul.sources.segments import SegmentedTable
 from tallyhaul.sources.tables import SCHEMAS
 
-# Companies are dealt into this many folders. The number is fixed for the life of an archive.
-BUCKETS = 16
+ROWS_PER_FILE = 4_000_000
+
+FILE_OPTIONS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.bloom.filter.enabled#company": "true",
+    "parquet.bloom.filter.enabled#bill_of_lading": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(4 << 20),
+}
+
+RANGES = "file STRING, first_company STRING, last_company STRING, first_day DATE, last_day DATE"
 
 
 class CompanyCheck(NamedTuple):
@@ -25,38 +33,33 @@ class CompanyCheck(NamedTuple):
     rows: DataFrame
 
 
-class ShipmentArchive:
+class ShipmentArchive(SegmentedTable):
     """Every shipment row as it was delivered, kept in `<output_dir>/shipment_archive`.
 
-    Files are sorted by company and time within hash folders. A look-up opens one folder per layer,
-    and in it reads only the row groups whose range of names covers the company. A large company
-    simply spans many files.
+    A segment is sorted by company and time and cut into files of at most `rows_per_file`, so its
+    ranges of names multiply as it grows and a large company simply spans many. A small table lists
+    the names and days that each file covers. A look-up opens only the files that this points to,
+    about one per segment, and their Bloom filters spare it the row groups that lack the name.
     """
 
-    def __init__(self, output_dir: str):
-        self._table = LayeredTable(
-            f"{output_dir}/shipment_archive",
-            f"{SCHEMAS['shipments']}, bucket INT",
-            lambda rows: sort_rows(rows, ["bucket", "company", "date_generated"]),
-            split_by=("bucket",),
-        )
-
-    def add(self, shipments: DataFrame, load: int) -> None:
-        """Add a numbered load. One that was added before is ignored, even after a compaction."""
-        self._table.append(shipments.withColumn("bucket", _bucket(F.col("company"))), load)
-
-    def compact(self, spark: SparkSession) -> None:
-        """Merge the small files of all loads, changing no row."""
-        self._table.compact(spark)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows."""
-        return self._rows(spark).drop("bucket")
+    def __init__(self, output_dir: str, rows_per_file: int = ROWS_PER_FILE):
+        super().__init__(f"{output_dir}/shipment_archive", SCHEMAS["shipments"])
+        self._rows_per_file = rows_per_file
 
     def look_up(self, spark: SparkSession, company: str, period: Period | None = None) -> DataFrame:
         """The rows of exactly this company that are dated in `period`, or else all of them."""
-        own = (F.col("bucket") == _bucket(F.lit(company))) & (F.col("company") == company)
-        return self._rows(spark).where(own & period.holds() if period else own).drop("bucket")
+        covers = F.lit(company).between(F.col("first_company"), F.col("last_company"))
+        wanted = F.col("company") == company
+        if period:
+            covers &= (F.col("first_day") <= period.end) & (F.col("last_day") >= period.start)
+            wanted &= period.holds()
+        ranges = spark.read.schema(RANGES).parquet(*(f"{at}/ranges" for at in self.folders(spark)))
+        files = (self.path + file for (file,) in ranges.where(covers).select("file").collect())
+        return spark.read.schema(self.schema).parquet(*files).where(wanted)
+
+    def find_bill(self, spark: SparkSession, bill_of_lading: str) -> DataFrame:
+        """The rows with this bill, of any company. Of other row groups only the filter is read."""
+        return self.read(spark).where(F.col("bill_of_lading") == bill_of_lading)
 
     def check(
         self, spark: SparkSession, company: str, run_date: date | None = None
@@ -65,9 +68,24 @@ class ShipmentArchive:
         run_date, rows = run_date or date.today(), self.look_up(spark, company)
         return CompanyCheck(check_volumes(rows, run_date), rows_by_period(rows, run_date))
 
-    def _rows(self, spark: SparkSession) -> DataFrame:
-        return reduce(DataFrame.union, self._table.layers(spark))
-
-
-def _bucket(company: Column) -> Column:
-    return F.pmod(F.hash(company), F.lit(BUCKETS))
+    def _write(self, rows: DataFrame, size: int, folder: str) -> None:
+        writer = sort_rows(rows, ["company", "date_generated"]).write.mode("overwrite")
+        path = f"{folder}/rows/"
+        writer.options(**FILE_OPTIONS, maxRecordsPerFile=self._rows_per_file).parquet(path)
+
+        file = F.concat(F.lit(path.removeprefix(self.path)), "_metadata.file_name").alias("file")
+        ranges = (
+            rows.sparkSession.read.schema(self.schema)
+            .parquet(path)
+            # Taking the extreme names straight away would make Spark sort every row once more.
+            .groupBy(file, "company")
+            .agg(F.min(ship_date()).alias("first_day"), F.max(ship_date()).alias("last_day"))
+            .groupBy("file")
+            .agg(
+                F.min("company").alias("first_company"),
+                F.max("company").alias("last_company"),
+                F.min("first_day").alias("first_day"),
+                F.max("last_day").alias("last_day"),
+            )
+        )
+        ranges.write.parquet(f"{folder}/ranges", mode="overwrite")

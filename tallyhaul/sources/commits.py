@@ -8,7 +8,7 @@ import json
 from bisect import bisect_left
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul import filesystem
 
@@ -26,7 +26,7 @@ class Commit:
     path: str
     number: int
     loads: list[list[int]]
-    folders: dict[str, int]
+    folders: dict
 
     @classmethod
     def latest(cls, spark: SparkSession, path: str) -> "Commit":
@@ -39,6 +39,11 @@ class Commit:
         while not is_missing(beyond):
             beyond *= 2
         number = bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        return cls.numbered(spark, path, number)
+
+    @classmethod
+    def numbered(cls, spark: SparkSession, path: str, number: int) -> "Commit":
+        """The state after so many commits."""
         if not number:
             return cls(spark, path, 0, [], {})
         stored = json.loads(filesystem.read_text(spark, _commit_file(path, number)))
@@ -48,7 +53,14 @@ class Commit:
         """Whether `load` has been applied."""
         return any(first <= load <= last for first, last in self.loads)
 
-    def follow_with(self, folders: dict[str, int], load: int | None = None) -> "Commit":
+    def read_by_load(self, path: str, schema: str, column: str) -> DataFrame:
+        """A side table with a folder `<column>=<load>` per load, without those of stopped loads."""
+        reader = self.spark.read.schema(f"{schema}, {column} INT")
+        rows = reader.parquet(path) if self.loads else reader.parquet()
+        applied = (f"{column} BETWEEN {first} AND {last}" for first, last in self.loads)
+        return rows.where(" OR ".join(applied) or "false").select(column, *rows.columns[:-1])
+
+    def follow_with(self, folders: dict, load: int | None = None) -> "Commit":
         """Make `folders` current, and mark `load` as applied, in one step."""
         loads: list[list[int]] = []
         for first, last in sorted(self.loads if load is None else [*self.loads, [load, load]]):

@@ -24,14 +24,12 @@ class LayeredTable:
         path: The table's folder.
         schema: Its columns.
         arrange: Prepares the rows of a load, or those of all layers, for being stored.
-        split_by: The columns whose values each get a subfolder in every layer.
         max_layers: The number of layers above the base at which a load compacts the table.
     """
 
     path: str
     schema: str
     arrange: Callable[[DataFrame], DataFrame]
-    split_by: tuple[str, ...] = ()
     max_layers: int = MAX_LAYERS
 
     def layers(self, spark: SparkSession) -> list[DataFrame]:
@@ -61,8 +59,7 @@ class LayeredTable:
             commit.follow_with(folders)
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        writer = self.arrange(rows).write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.path}/{name}", "overwrite", list(self.split_by))
+        self.arrange(rows).write.parquet(f"{self.path}/{name}", mode="overwrite")
 
     def _layers(self, commit: Commit) -> list[DataFrame]:
         reader = commit.spark.read.schema(self.schema)
