@@ -22,9 +22,12 @@ _TIME_AND_WEEK = f"""
                   {2**63 - 1}) AS DECIMAL(19, 0)) * {_WEEK_RANGE} + (week_num + {_WEEK_OFFSET})
 """
 
+_TIME_AND_MODE = "struct(mode IS NULL AS no_mode, first_date IS NULL AS undated, first_date, mode)"
+
 # Aggregates that merge `summary_parts` into coarser ones, and the summary that the last one gives.
 MERGED_LIFESPAN = ("min(first_date) AS first_date", "max(last_date) AS last_date")
 MERGED_PARTS = (
+    "sum(row_count) AS row_count",
     "sum(shipment_count) AS shipment_count",
     "sum(total_charge) AS total_charge",
     *MERGED_LIFESPAN,
@@ -72,10 +75,13 @@ def summary_parts(shipments: DataFrame, *finer: Column) -> DataFrame:
     return (
         shipments.where("company IS NOT NULL")
         .groupBy("company", "mode", *finer)
-        .agg(*volume_measures(), *lifespan_measures(), F.expr(f"max({_TIME_AND_WEEK}) AS latest"))
-        .withColumn(
-            "earliest", F.expr("struct(mode IS NULL, first_date IS NULL, first_date, mode)")
+        .agg(
+            F.count("*").alias("row_count"),
+            *volume_measures(),
+            *lifespan_measures(),
+            F.expr(f"max({_TIME_AND_WEEK}) AS latest"),
         )
+        .withColumn("earliest", F.expr(_TIME_AND_MODE))
     )
 
 

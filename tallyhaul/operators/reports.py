@@ -13,21 +13,29 @@ from tallyhaul.operators.roster import assign_sales_rep
 from tallyhaul.operators.volume_checks import summary_with_statuses
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
 
-
-def company_standing(shipments: DataFrame, as_of: date) -> DataFrame:
-    """One row per company with its summary, five alert statuses and volume rank."""
-    return with_volume_rank(summary_with_statuses(shipments, as_of)).selectExpr(
-        "company",
-        "shipment_count",
-        "last_date AS date_generated",
-        "first_date",
-        "last_date",
-        "total_charge",
-        "first_mode",
-        "last_week_num",
-        *STATUS_COLUMNS,
-        "volume_rank",
-    )
+STANDING_COLUMNS = (
+    "company",
+    "shipment_count",
+    "date_generated",
+    "first_date",
+    "last_date",
+    "total_charge",
+    "first_mode",
+    "last_week_num",
+    *STATUS_COLUMNS,
+    "volume_rank",
+)
+
+
+def company_standing(
+    shipments: DataFrame, as_of: date, earlier: DataFrame | None = None
+) -> DataFrame:
+    """One row per company with its summary, five alert statuses and volume rank.
+
+    `earlier` is as for `summary_with_statuses`.
+    """
+    ranked = with_volume_rank(summary_with_statuses(shipments, as_of, earlier=earlier))
+    return ranked.withColumn("date_generated", F.col("last_date")).select(*STANDING_COLUMNS)
 
 
 def company_report(standing: DataFrame, reps: DataFrame) -> DataFrame:

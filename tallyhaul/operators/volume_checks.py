@@ -92,11 +92,19 @@ def company_statuses(
 
 
 def summary_with_statuses(
-    shipments: DataFrame, as_of: date, comparisons: Sequence[Alert] = REPORT_ORDER
+    shipments: DataFrame,
+    as_of: date,
+    comparisons: Sequence[Alert] = REPORT_ORDER,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """`company_summary` and `company_statuses` side by side, still in one scan and two shuffles."""
+    """`company_summary` and `company_statuses` side by side, still in one scan and two shuffles.
+
+    `earlier` has `summary_parts` that stand for further rows, all dated before every period.
+    """
     run = Run.at(as_of)
     parts = summary_parts(shipments, _compared_day(all_periods(run.day, comparisons)))
+    if earlier is not None:
+        parts = parts.unionByName(earlier, allowMissingColumns=True)
     days = parts.repartition("company").groupBy("company", "day_number").agg(
         *map(F.expr, MERGED_PARTS)
     )
