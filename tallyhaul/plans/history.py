@@ -1,15 +1,17 @@
 """Volume checks over time, and stored tables that follow the loads."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.functions.dates import month_starts
 from tallyhaul.jobs.alert_history import backfill_history
+from tallyhaul.jobs.archive import ShipmentArchive
 from tallyhaul.jobs.incremental import CurrentBills
+from tallyhaul.jobs.status_feed import StatusFeed
 from tallyhaul.operators import revisions, volume_checks
-from tallyhaul.plans.common import RUN_DATE, output_folder, present, read_shipments
+from tallyhaul.plans.common import KEY_ACCOUNT, RUN_DATE, output_folder, present, read_shipments
 from tallyhaul.streaming.replay import split_into_loads
 
 # A year of monthly runs, both ends included.
@@ -70,7 +72,42 @@ def upsert_latest_bills(
 ) -> DataFrame:
     """Apply the loads in turn to a stored table with one current record per bill."""
     bills = CurrentBills(output_folder(spark, output_dir))
-    loads = split_into_loads(read_shipments(spark, data_dir), "loaded_at", load_cuts)
-    for number, load in enumerate(loads, start=1):
+    for number, load in _loads(spark, data_dir, load_cuts):
         bills.upsert(load, number)
     return present(bills.read(spark))
+
+
+def bucketed_status_feed(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    output_dir: str | None = None,
+    load_cuts: Sequence[date] = LOAD_CUTS,
+) -> DataFrame:
+    """Store the loads in buckets, and label every row with its statuses without moving it again."""
+    feed = StatusFeed(output_folder(spark, output_dir))
+    for number, load in _loads(spark, data_dir, load_cuts):
+        feed.add(load, number)
+    return present(feed.with_statuses(spark, run_date))
+
+
+def archived_company_check(
+    spark: SparkSession,
+    data_dir: str,
+    company: str = KEY_ACCOUNT,
+    run_date: date = RUN_DATE,
+    output_dir: str | None = None,
+    load_cuts: Sequence[date] = LOAD_CUTS,
+) -> DataFrame:
+    """Archive the loads, and run one company's five checks from just the files that cover it."""
+    archive = ShipmentArchive(output_folder(spark, output_dir))
+    for number, load in _loads(spark, data_dir, load_cuts):
+        archive.add(load, number)
+    shown = ("company", "alert", *volume_checks.TOTALS, *volume_checks.VERDICT)
+    return present(archive.check(spark, company, run_date).statuses.select(*shown))
+
+
+def _loads(
+    spark: SparkSession, data_dir: str, cuts: Sequence[date]
+) -> Iterator[tuple[int, DataFrame]]:
+    return enumerate(split_into_loads(read_shipments(spark, data_dir), "loaded_at", cuts), start=1)

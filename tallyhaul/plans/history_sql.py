@@ -1,7 +1,8 @@
 """SQL statements of the queries in `history`."""
 
+from tallyhaul.plans.common import KEY_ACCOUNT
 from tallyhaul.plans.common_sql import ALERT_SPECS, SHIPMENT_COLUMNS, over
-from tallyhaul.plans.volume_sql import VOLUME_ALERT_RESULTS, alert_tests
+from tallyhaul.plans.volume_sql import ATTACH_ALERT_STATUS, VOLUME_ALERT_RESULTS, alert_tests
 
 _MONTHLY_RUNS = "SELECT TIMESTAMP '2022-10-01' + to_months(range::INT) AS as_of FROM range(13)"
 
@@ -67,3 +68,7 @@ ALERT_BACKTEST = f"""
                        WHEN 'Significantly Less' THEN lower_after / count(*) END AS confirmed_share
     FROM cases GROUP BY alert, status
 """
+
+BUCKETED_STATUS_FEED = ATTACH_ALERT_STATUS
+
+ARCHIVED_COMPANY_CHECK = f"SELECT * FROM ({VOLUME_ALERT_RESULTS}) WHERE company = '{KEY_ACCOUNT}'"
