@@ -9,8 +9,17 @@ from pyspark.sql import functions as F
 
 from tallyhaul import filesystem
 from tallyhaul.functions.csv_text import NULL_WORDS
+from tallyhaul.functions.dates import dated_before
 from tallyhaul.functions.literals import literal_table
-from tallyhaul.operators.periods import COMPARISONS, Run, interval_row_counts, rows_by_period
+from tallyhaul.operators.periods import (
+    COMPARISONS,
+    Alert,
+    Run,
+    all_periods,
+    filter_period,
+    interval_row_counts,
+    rows_by_period,
+)
 from tallyhaul.operators.reports import attach_alert_status, company_report, company_standing
 from tallyhaul.operators.roster import roster_entries, winning_reps
 from tallyhaul.session import concurrently
@@ -42,6 +51,10 @@ HEADERS = {
     "previous_rows": "Previous Rows",
 }
 
+# The columns of the intervals, in the order in which they are written.
+INTERVAL_BOUNDS = ("recent_start", "recent_end", "previous_start", "previous_end")
+INTERVAL_COLUMNS = (*INTERVAL_BOUNDS, "alert", "recent_rows", "previous_rows")
+
 # The columns of a period extract, in the order in which they are written.
 EXTRACT_COLUMNS = (
     *SHIPMENT_COLUMNS,
@@ -68,6 +81,7 @@ def run_alert_job(
     rep_name_fixes: Mapping[str, str] | None = None,
     date_formats: Sequence[str] = (),
     null_words: Sequence[str] = NULL_WORDS,
+    loaded_before: date | None = None,
     report_only: bool = False,
 ) -> DataFrame:
     """Run all five comparisons and return the company report as it was written.
@@ -79,7 +93,8 @@ def run_alert_job(
 
     Given `date_formats`, such as `M/d/yyyy H:mm`, each shipment CSV is read in the one that fits
     most of its dates, and the choices are written to `date_formats`. `null_words` stand for missing
-    values in the shipment files.
+    values in the shipment files. If the shipments have a `loaded_at`, `loaded_before` leaves out
+    the rows that arrived from that day on.
 
     Raises:
         InputError: If an input is absent or lacks a required column. No report is touched then.
@@ -96,6 +111,8 @@ def run_alert_job(
         lambda: read(manual_assignments, layouts.MANUAL_ASSIGNMENTS),
         lambda: read(aliases, layouts.ALIASES),
     )
+    if loaded_before and "loaded_at" in rows.columns:
+        rows = rows.where(dated_before(loaded_before, "loaded_at") | F.isnull("loaded_at"))
     if lists is None:
         lists = literal_table(spark, [], SCHEMAS["rosters"])
     lists = lists.select("source_order", "sales_rep", "company")
@@ -128,29 +145,34 @@ def write_company_report(report: DataFrame, output_dir: str) -> DataFrame:
 def write_date_intervals(shipments: DataFrame, output_dir: str, as_of: date) -> DataFrame:
     """Publish each alert's two date ranges, with the number of shipment rows in them."""
     intervals = interval_row_counts(shipments, as_of)
-    shown = intervals.select(*(column for column in HEADERS if column in intervals.columns))
+    shown = intervals.select(*INTERVAL_COLUMNS)
     written = write_csv_report(shown, f"{output_dir}/date_intervals", HEADERS)
     return written.select(*intervals.columns)
 
 
 def write_period_extracts(
-    shipments: DataFrame, statuses: DataFrame, output_dir: str, as_of: date
+    shipments: DataFrame,
+    statuses: DataFrame,
+    output_dir: str,
+    as_of: date,
+    comparisons: Sequence[Alert] = COMPARISONS,
 ) -> DataFrame:
     """Publish the shipment rows behind every alert, one extract per alert and period.
 
     The `Overall Trend` column is left blank. A period without rows gets just a header.
     """
+    compared = filter_period(shipments, *all_periods(Run.at(as_of).day, comparisons))
     # Formatting a company's dates here does it once instead of once for each of its rows.
     labelled = (
-        attach_alert_status(shipments, as_text(statuses))
+        attach_alert_status(compared, as_text(statuses))
         .withColumn("overall_trend", F.lit(None).cast("string"))
         .select(*EXTRACT_COLUMNS)
     )
     folder = f"{output_dir}/period_extracts"
-    rows = rows_by_period(labelled, as_of)
+    rows = rows_by_period(labelled, as_of, comparisons)
     written = write_csv_report(rows, folder, HEADERS, split_by=["alert", "period"])
 
-    for alert in COMPARISONS:
+    for alert in comparisons:
         for period in alert.periods(Run.at(as_of).day):
             extract = f"{folder}/alert={alert.label}/period={period}"
             if not filesystem.exists(shipments.sparkSession, extract):
