@@ -1,40 +1,54 @@
 """Streams that bring rows in: raw exports, repeated deliveries, and the two sides of a bill."""
 
-import logging
+import hashlib
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul import filesystem
-from tallyhaul.functions.dates import ship_date
+from tallyhaul.functions.dates import ship_date, ship_month
 from tallyhaul.functions.numbers import nan_to_null
 from tallyhaul.operators.bills import BILL_KEY
+from tallyhaul.operators.bloom import BloomFilter
 from tallyhaul.operators.joins import attach, match_rows
+from tallyhaul.sources.commits import Commit
 from tallyhaul.sources.exports import load_export
 from tallyhaul.sources.layouts import SHIPMENTS
-from tallyhaul.sources.lines import locate_lines, number_lines
+from tallyhaul.sources.lines import locate_lines, number_lines, scan_hidden_files
+from tallyhaul.sources.monthly import MonthlyRows
 from tallyhaul.sources.stored import by_month
-from tallyhaul.sources.tables import SHIPMENT_COLUMNS
+from tallyhaul.sources.tables import SHIPMENT_COLUMNS, SHIPMENT_SCHEMA, conform
 from tallyhaul.streaming.runner import StreamJob, append_batch, read_batches, watch_files
-
-log = logging.getLogger(__name__)
+from tallyhaul.workspace import measured_table, scratch_table
 
 
 def export_ingest(spark: SparkSession, inbox: str, output_dir: str) -> StreamJob:
     """Load each shipment CSV that is moved into `inbox` exactly once, by its own header.
 
     Accepted rows are appended to `shipments` and rejected lines to `quarantine`. The result has
-    one row per file, with its accepted and rejected lines and its accepted charge. A file whose
-    name starts with `.` or `_` counts as still being uploaded: it waits, with a warning.
+    one row per file, with its accepted and rejected lines and its accepted charge. A file must
+    arrive whole, so while it is uploaded its name must not end in `.csv`.
+
+    Spark passes over names that start with `.` or `_`. Each such file gets a ticket in
+    `hidden_files`, which the stream does see, and the batch that takes the ticket loads the file.
     """
     accepted, quarantine = f"{output_dir}/shipments", f"{output_dir}/quarantine"
+    tickets = f"{output_dir}/hidden_files"
 
-    def warn_of_hidden_files() -> None:
+    def issue_tickets() -> None:
+        issued = {file.rpartition("/")[2] for file in filesystem.matches(spark, f"{tickets}/*.txt")}
         for file in filesystem.matches(spark, f"{inbox}/[._]*.csv"):
-            log.warning("%s will be loaded once its name no longer starts with . or _", file)
+            ticket = hashlib.sha256(file.rpartition("/")[2].encode()).hexdigest() + ".txt"
+            if ticket not in issued:
+                filesystem.write_text(spark, f"{tickets}/{ticket}", quote(file))
 
-    def store(located: DataFrame, batch: int) -> None:
-        warn_of_hidden_files()
+    def store(arrived: DataFrame, batch: int) -> None:
+        located = arrived.where("ticket IS NULL").drop("ticket")
+        if filesystem.exists(spark, tickets):
+            taken = (unquote(file) for (file,) in arrived.select("ticket").dropna().collect())
+            if hidden := [file for file in taken if filesystem.exists(spark, file)]:
+                located = located.union(scan_hidden_files(arrived.sparkSession, hidden))
         load = load_export(number_lines(located, SHIPMENTS.name), SHIPMENTS)
         append_batch(load.accepted, accepted, batch)
         append_batch(load.rejected, quarantine, batch)
@@ -52,34 +66,40 @@ def export_ingest(spark: SparkSession, inbox: str, output_dir: str) -> StreamJob
             )
         )
 
-    warn_of_hidden_files()
-    arriving = locate_lines(watch_files(spark).text(f"{inbox}/[^._]*.csv"))
-    return StreamJob(arriving, output_dir, "append", store, result)
+    lines = locate_lines(watch_files(spark).text(f"{inbox}/[^._]*.csv"))
+    announced = watch_files(spark).text(f"{tickets}/*.txt").toDF("ticket")
+    arriving = lines.unionByName(announced, allowMissingColumns=True)
+    return StreamJob(arriving, output_dir, "append", store, result, poll=issue_tickets)
 
 
 def distinct_shipments(shipments: DataFrame, output_dir: str) -> StreamJob:
     """Append each distinct shipment to `distinct_shipments` once, however late a repeat comes.
 
-    `dropDuplicates` would shuffle every copy of a row to one task. An aggregate folds the copies
-    before the shuffle. In a stream the current time is that of the batch, so a row is new exactly
-    if it was first and last seen at the same time.
+    The stored rows are the only memory, so the stream has no state that could grow. A repeat has
+    the date of its original, so a batch reads only the months that it has rows of. A Bloom filter
+    of the batch screens those where they lie, and just the few suspects are shuffled to meet it.
     """
-    first_sightings = (
-        shipments.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*SHIPMENT_COLUMNS)
-        .agg(F.expr("min(seen_at) = max(seen_at) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    path = f"{output_dir}/distinct_shipments"
+    spark, path = shipments.sparkSession, f"{output_dir}/distinct_shipments"
 
     def store(rows: DataFrame, batch: int) -> None:
-        append_batch(rows, path, batch)
+        stored = MonthlyRows(Commit.latest(rows.sparkSession, path), SHIPMENT_SCHEMA)
+        if stored.commit.has(batch):
+            return
+        arrived, seen = measured_table(
+            conform(rows, SHIPMENT_SCHEMA).distinct(),
+            "arrived",
+            size=F.count("*"),
+            months=F.collect_set(ship_month()),
+        )
+        suspects = BloomFilter(arrived, seen["size"]).suspects(stored.read(seen["months"]))
+        is_repeat = [arrived[name].eqNullSafe(suspects[name]) for name in SHIPMENT_COLUMNS]
+        unseen = scratch_table(arrived.join(suspects, is_repeat, "left_anti"), "unseen")
+        stored.commit.follow_with(stored.stage(unseen), batch)
 
     def result() -> DataFrame:
-        return read_batches(shipments.sparkSession, path, first_sightings.schema).drop("batch")
+        return MonthlyRows(Commit.latest(spark, path), SHIPMENT_SCHEMA).read()
 
-    return StreamJob(first_sightings, output_dir, "update", store, result)
+    return StreamJob(shipments.select(*SHIPMENT_COLUMNS), output_dir, "append", store, result)
 
 
 def bill_matching(shipments: DataFrame, details: DataFrame, output_dir: str) -> StreamJob:

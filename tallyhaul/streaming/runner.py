@@ -1,9 +1,12 @@
 """What all stream jobs share: their sources, their checkpoint, and how they are started."""
 
+import logging
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from threading import Lock
+from threading import Lock, Thread
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -13,6 +16,9 @@ from tallyhaul import filesystem
 from tallyhaul.session import is_local, temporary_settings
 from tallyhaul.sources.stored import StoredTable
 from tallyhaul.sources.tables import SCHEMAS, write_table
+from tallyhaul.workspace import scratch_scope
+
+log = logging.getLogger(__name__)
 
 # No job drops rows for lateness, so state only grows and must live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -23,6 +29,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+POLL_SECONDS = 10
+
 _STARTING = Lock()
 
 
@@ -42,7 +50,9 @@ class StreamJob:
     """A stream, what to do with each batch of it, and how to read what has been stored so far.
 
     Spark repeats the last batch after a failure, under the same number. Every `store` function
-    is idempotent in that number, so a job can be stopped at any point and started again.
+    is idempotent in that number, so a job can be stopped at any point and started again. Its
+    scratch tables are removed after each batch. `poll`, if any, is called before the stream starts
+    and then regularly while it runs at an interval.
     """
 
     rows: DataFrame
@@ -50,6 +60,7 @@ class StreamJob:
     output_mode: str
     store: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    poll: Callable[[], None] | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as "1 hour" or, without one, until caught up."""
@@ -58,16 +69,33 @@ class StreamJob:
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_and_tidy)
         )
         spark = self.rows.sparkSession
+        if self.poll:
+            self.poll()
         with _STARTING, temporary_settings(spark, _state_defaults(spark)):
-            return writer.start()
+            query = writer.start()
+        if self.poll and every:
+            Thread(target=self._keep_polling, args=[query], daemon=True).start()
+        return query
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last stop, and stop again."""
         self.start().awaitTermination()
 
+    def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.rows.sparkSession):
+            self.store(rows, batch)
+
+    def _keep_polling(self, query: StreamingQuery) -> None:
+        while query.isActive:
+            try:
+                self.poll()
+            except (OSError, Py4JJavaError):
+                log.exception("Polling failed, and will be tried again.")
+            time.sleep(POLL_SECONDS)
+
 
 def _state_defaults(spark: SparkSession) -> dict[str, str]:
     """The state settings that the user has not set. They apply while a query takes its copy."""

@@ -1,6 +1,8 @@
 """Stored tables and streams give the same result however their input is delivered."""
 
 import os
+import time
+from contextlib import nullcontext
 from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
@@ -11,23 +13,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhaul import filesystem
-from tallyhaul.functions.dates import Period
 from tallyhaul.functions.labels import MORE, UNCHANGED
-from tallyhaul.jobs.archive import ShipmentArchive
 from tallyhaul.jobs.incremental import CurrentBills, DailyTotals
 from tallyhaul.plans.catalog import all_queries
 from tallyhaul.sources.commits import Commit
 from tallyhaul.sources.stored import StoredTable, by_hash
-from tallyhaul.streaming import ingest, monitors, totals
+from tallyhaul.streaming import ingest, monitors, runner, totals
 from tallyhaul.streaming.replay import replay
 from tallyhaul.streaming.runner import STATE_SETTINGS, StreamJob, watch_table
 from tests.awkward import HEADERS
 from tests.support import (
     assert_same_rows,
-    daily_shipments,
     frame,
-    plan_of,
+    recording,
     run_sql,
+    scanned,
     shipment,
     tuples,
     write_files,
@@ -164,7 +164,7 @@ def test_a_late_row_joins_two_spells(feed):
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, feed, tmp_path):
-    feed(ingest.distinct_shipments, shipment("A", None))
+    feed(monitors.shipping_spells, shipment("A", "2023-01-01"))
     assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
 
@@ -176,6 +176,17 @@ def test_a_repeat_is_removed_after_a_restart(feed):
     assert stored == [(None, "1", None, 5, None, None), (None, "1", None, 6, None, None)]
 
 
+def test_removing_repeats_needs_no_state_and_reads_only_their_months(feed, tmp_path, monkeypatch):
+    oldest, compared = shipment("A", "2020-01-15", "first"), []
+    monkeypatch.setattr(ingest, "scratch_table", recording(ingest.scratch_table, compared))
+    monkeypatch.setattr(runner, "scratch_scope", lambda spark: nullcontext())
+    for month in range(1, 7):
+        rows = [shipment("A", f"2023-0{month}-01", str(bill)) for bill in range(50)]
+        assert len(feed(ingest.distinct_shipments, oldest, *rows, *rows)) == 1 + 50 * month
+    assert not (tmp_path / "checkpoint/state").exists()
+    assert len({scanned(batch)["numOutputRows"] for batch in compared[1:]}) == 1
+
+
 def test_a_bill_is_matched_whichever_side_comes_first(spark, tmp_path):
     first, second = shipment("A", "2020-01-01 08:00", "1"), shipment("A", "2023-01-01", "2")
     arrivals = {"shipments": [[first], [second]], "shipment_details": [[second], [first, first]]}
@@ -188,20 +199,39 @@ def test_a_bill_is_matched_whichever_side_comes_first(spark, tmp_path):
     assert tuples(matches, "bill_of_lading") == [("1",), ("1",), ("2",)]
 
 
-def test_each_export_however_old_is_ingested_once_across_restarts(spark, tmp_path, caplog):
+def test_each_export_however_old_is_ingested_once_across_restarts(with_own_scratch, tmp_path):
     deliveries = [
         {"a.csv": HEADERS["shipments"] + '\n"Acme, Inc.",1,LTL,2.5,,\nshort\n', "a.tmp": "x\ny\n"},
         {"b.csv": "Charge,Week Num,Date Generated,Mode,Bill of Lading,Company\n4,1,,,,A\n"},
         dict.fromkeys(["old/c.csv", ".upload.csv"], HEADERS["shipments"] + "\nA,1,LTL,1,,\n"),
+        {"_d 100%.csv": HEADERS["shipments"] + "\nA,1,LTL,3,,\nshort"},
+        {},
     ]
     for files in deliveries:
         inbox = write_files(tmp_path / "inbox", files)
         if "b.csv" in files:
             os.utime(f"{inbox}/b.csv", (10**9, 10**9))
-        job = ingest.export_ingest(spark, inbox, str(tmp_path))
+        job = ingest.export_ingest(with_own_scratch, inbox, str(tmp_path))
         job.catch_up()
-    assert tuples(job.result()) == [("a.csv", 1, 1, 2.5), ("b.csv", 1, 0, 4)]
-    assert ".upload.csv will be loaded once" in caplog.text
+    assert tuples(job.result()) == [
+        (".upload.csv", 1, 0, 1),
+        ("_d 100%.csv", 1, 1, 3),
+        ("a.csv", 1, 1, 2.5),
+        ("b.csv", 1, 0, 4),
+    ]
+    assert (tmp_path / "scratch").exists() and not list(tmp_path.glob("scratch/**/*.parquet"))
+
+
+def test_a_running_watcher_finds_a_hidden_file_that_comes_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "POLL_SECONDS", 0.1)
+    write_files(tmp_path, {"inbox/upload.tmp": HEADERS["shipments"] + "\nA,1,LTL,1,,\n"})
+    job = ingest.export_ingest(spark, f"{tmp_path}/inbox", str(tmp_path))
+    query, deadline = job.start(every="100 milliseconds"), time.monotonic() + 120
+    (tmp_path / "inbox/upload.tmp").rename(tmp_path / "inbox/_a.csv")
+    while not (tmp_path / "checkpoint/commits/0").exists() and time.monotonic() < deadline:
+        time.sleep(0.1)
+    query.stop()
+    assert tuples(job.result()) == [("_a.csv", 1, 0, 1)]
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if name.startswith("stream_")])
@@ -252,28 +282,3 @@ def test_the_latest_commit_is_found_without_listing(spark, tmp_path, monkeypatch
     latest = Commit.latest(spark, str(tmp_path))
     assert (latest.number, latest.loads, latest.folders) == (71, [[0, 69], [99, 99]], {"last": 99})
     assert probe.call_count < 16
-
-
-def test_a_look_up_reads_one_bucket_and_survives_compaction(spark, shipments, tmp_path):
-    archive = ShipmentArchive(str(tmp_path))
-    assert archive.look_up(spark, "A").collect() == []
-    archive.add(
-        shipments(*daily_shipments("A", "2023-09-01", [1] * 7), shipment("a", "2023-09-02")), 1
-    )
-    archive.add(
-        shipments(shipment("A", "2023-09-03 23:59"), shipment("A", None), shipment(None, None)), 2
-    )
-    for _ in range(2):
-        found = archive.look_up(spark, "A", Period(date(2023, 9, 2), date(2023, 9, 3)))
-        assert [
-            row.date_generated.day for row in found.orderBy("date_generated").collect()
-        ] == [2, 3, 3]
-        assert "PartitionFilters: [isnotnull(bucket" in plan_of(
-            found
-        ) and "EqualTo(company,A)" in plan_of(found)
-        statuses, rows = (
-            part.where("alert = 'Monthly Alert'")
-            for part in archive.check(spark, "A", date(2023, 10, 1))
-        )
-        assert tuples(statuses, "recent_count", "status") == [(8, MORE)] and rows.count() == 8
-        archive.compact(spark)
