@@ -87,7 +87,7 @@ class Distribution:
 
     @staticmethod
     def _count(values: DataFrame, cell: Sequence[str]) -> list[_Cell]:
-        counts = values.groupBy(*map(F.expr, cell)).agg(*_cell_measures())
+        counts = values.groupBy(*map(F.expr, cell)).agg(*cell_measures())
         return [_Cell(*row[len(cell) :]) for row in counts.collect()]
 
 
@@ -104,7 +104,7 @@ def running_quantiles(
 
     def count(inside: DataFrame, keys: Sequence[str]) -> dict[_Cell, dict]:
         parts = inside.groupBy("stamp", F.struct(*map(F.expr, keys)).alias("key")).agg(
-            *_cell_measures()
+            *cell_measures()
         )
         by_stamp = F.map_from_entries(F.collect_list(F.struct("stamp", "size")))
         cells = parts.groupBy("key").agg(F.min("low"), F.max("high"), F.sum("size"), by_stamp)
@@ -161,7 +161,8 @@ def _subcell(small_size: int, splits: int = CELL_SPLITS) -> tuple[str, str]:
     )
 
 
-def _cell_measures() -> list[Column]:
+def cell_measures() -> list[Column]:
+    """Aggregates that describe a cell of values by its `low`, `high` and `size`."""
     return [F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")]
 
 
@@ -213,12 +214,13 @@ def _quantiles_by_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The quantiles, on every row of the small groups and on one row per large group, if any."""
     places = {name: _Place(share) for name, share in probabilities.items()}
-    groups = values.groupBy(*keys).agg(*_cell_measures())
+    groups = values.groupBy(*keys).agg(*cell_measures())
     large = scratch_table(groups.where(F.col("size") > SORTABLE_GROUP_ROWS), "large-groups")
     if large.isEmpty():
         return _by_sorting(values, keys, places), None
     small = attach(values, large.select(*keys, "size"), keys).where("size IS NULL")
-    return _by_sorting(small, keys, places), _by_splitting(values, large, keys, places)
+    cells = large.selectExpr("*", "size AS value_count", "0L AS below")
+    return _by_sorting(small, keys, places), quantiles_of_cells(values, cells, keys, probabilities)
 
 
 def _by_sorting(values: DataFrame, keys: Sequence[str], places: Mapping[str, _Place]) -> DataFrame:
@@ -239,10 +241,15 @@ def _by_sorting(values: DataFrame, keys: Sequence[str], places: Mapping[str, _Pl
     return ranked.withColumns({name: quantile(place) for name, place in places.items()})
 
 
-def _by_splitting(
-    values: DataFrame, groups: DataFrame, keys: Sequence[str], places: Mapping[str, _Place]
+def quantiles_of_cells(
+    values: DataFrame, cells: DataFrame, keys: Sequence[str], probabilities: Mapping[str, Fraction]
 ) -> DataFrame:
-    """Start with one cell per group, each knowing how many of the group's values lie `below` it."""
+    """`group_quantiles` of the column `value`, starting from cells that divide each group in order.
+
+    Beside the `cell_measures`, a cell has its group's `value_count` and how many of those lie
+    `below` it. `values` are read only while a wanted rank lies in a cell of different values.
+    """
+    places = {name: _Place(share) for name, share in probabilities.items()}
 
     def holds(rank: str) -> str:
         return f"(below <= {rank} AND {rank} < below + size)"
@@ -252,7 +259,7 @@ def _by_splitting(
         return F.expr(place.between(*(f"max(IF({holds(rank)}, low, NULL))" for rank in ranks)))
 
     wanted = " OR ".join(f"{holds(p.lower_rank)} OR {holds(p.upper_rank)}" for p in places.values())
-    cells = groups.selectExpr("*", "size AS value_count", "0L AS below")
+    cells = scratch_table(cells.where(wanted), "quantile-cells")
     while not (mixed := cells.where("low < high")).isEmpty():
         parts = _split_cells(values, mixed, keys).where(wanted)
         cells = scratch_table(cells.where("low = high").unionByName(parts), "quantile-cells")
@@ -272,7 +279,7 @@ def _split_cells(values: DataFrame, cells: DataFrame, keys: Sequence[str]) -> Da
         .selectExpr(*keys, "value_count", "value", "inline(cells)")
         .where("value BETWEEN low AND high")
         .groupBy(*keys, "value_count", "below", *map(F.expr, _subcell(SORTABLE_GROUP_ROWS)))
-        .agg(*_cell_measures())
+        .agg(*cell_measures())
         .withColumn("below", F.col("below") + running_size - F.col("size"))
         .select(*cells.columns)
     )
