@@ -12,15 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhaul.errors import InputError
 from tallyhaul.functions.dates import Period
+from tallyhaul.jobs.alias_directory import AliasDirectory
 from tallyhaul.jobs.archive import ShipmentArchive
+from tallyhaul.jobs.charge_screen import ChargeScreen
 from tallyhaul.jobs.loading import run_load_job, run_record_job
+from tallyhaul.jobs.releases import Releases
+from tallyhaul.jobs.rolling_store import RollingStore
+from tallyhaul.jobs.status_feed import StatusFeed
 from tallyhaul.jobs.tier_changes import run_tier_job
 from tallyhaul.jobs.tier_history import backfill_tier_history
+from tallyhaul.jobs.typed_loading import REQUIRED_SHARE, run_inferring_job
 from tallyhaul.jobs.volume_report import run_alert_job
 from tallyhaul.plans.catalog import all_queries
 from tallyhaul.session import build_session
 from tallyhaul.sources import layouts
-from tallyhaul.sources.tables import SCHEMAS, write_table
+from tallyhaul.sources.exports import read_input
+from tallyhaul.sources.tables import write_table
 from tallyhaul.streaming.ingest import export_ingest
 
 LOADABLE = {item.name: item for item in (layouts.SHIPMENTS, layouts.ACCOUNTS, layouts.ROSTERS)}
@@ -48,18 +55,29 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _volume(spark: SparkSession, arguments: Namespace) -> None:
-    run_alert_job(
-        spark,
-        arguments.shipments,
-        arguments.rosters,
-        arguments.output,
-        arguments.as_of,
-        manual_assignments=arguments.manual,
-        aliases=arguments.aliases,
-        rep_name_fixes=dict(arguments.fix_rep),
-        date_formats=arguments.date_format,
-        report_only=arguments.report_only,
-    )
+    inputs = (spark, arguments.shipments, arguments.rosters)
+    options = {
+        "manual_assignments": arguments.manual,
+        "aliases": arguments.aliases,
+        "rep_name_fixes": dict(arguments.fix_rep),
+        "date_formats": arguments.date_format,
+        "report_only": arguments.report_only,
+    }
+    if arguments.publish:
+        print(Releases(arguments.output).publish(*inputs, arguments.as_of, **options).folder)
+    else:
+        run_alert_job(*inputs, arguments.output, arguments.as_of, **options)
+
+
+def _release(spark: SparkSession, arguments: Namespace) -> None:
+    releases = Releases(arguments.folder)
+    if arguments.restore is not None:
+        releases.restore(spark, arguments.restore)
+    release = releases.get(spark)
+    print(f"Release {release.number} of {release.run_date}: {release.folder}")
+    _deliver(release.control_totals(), "control_totals", arguments.output)
+    for folder in releases.unpublished(spark):
+        print(f"Not published: {folder}")
 
 
 def _tiers(spark: SparkSession, arguments: Namespace) -> None:
@@ -78,21 +96,66 @@ def _load(spark: SparkSession, arguments: Namespace) -> None:
     run_load_job(spark, arguments.path, arguments.output, layout)
 
 
+def _infer(spark: SparkSession, arguments: Namespace) -> None:
+    for loaded in run_inferring_job(spark, arguments.path, arguments.output, arguments.share):
+        columns = (f"{column.name} ({column.type})" for column in loaded.columns)
+        print(f"{loaded.folder}: {', '.join(columns)}")
+
+
 def _tier_history(spark: SparkSession, arguments: Namespace) -> None:
     backfill_tier_history(spark, arguments.accounts, arguments.output, arguments.month)
 
 
+def _delivered(
+    spark: SparkSession, arguments: Namespace, layout: layouts.Layout = layouts.SHIPMENTS
+) -> DataFrame:
+    """The rows of a numbered load. Each load's unreadable lines are kept apart."""
+    notes = f"{arguments.output}/{arguments.command}_loads/{arguments.load}"
+    return read_input(spark, arguments.input, layout, notes)[0]
+
+
+def _store(spark: SparkSession, arguments: Namespace) -> None:
+    rows = _delivered(spark, arguments)
+    RollingStore(arguments.output).add(rows, arguments.load, arguments.run_date)
+
+
+def _from_store(spark: SparkSession, arguments: Namespace) -> None:
+    store = RollingStore(arguments.folder)
+    if period := Period(*arguments.period) if arguments.period else arguments.year:
+        _deliver(store.look_up(spark, period), "rows", arguments.output)
+    else:
+        _deliver(store.standing(spark, arguments.run_date), "standing", arguments.output)
+
+
+def _feed(spark: SparkSession, arguments: Namespace) -> None:
+    feed = StatusFeed(arguments.output)
+    feed.add(_delivered(spark, arguments), arguments.load)
+    if arguments.run_date:
+        _deliver(feed.with_statuses(spark, arguments.run_date), "status_feed", arguments.output)
+
+
+def _screen(spark: SparkSession, arguments: Namespace) -> None:
+    screen = ChargeScreen(arguments.output)
+    screen.add(_delivered(spark, arguments), arguments.load)
+    screen.figures(spark).where(f"load_no = {arguments.load}").orderBy("mode").show()
+    _deliver(screen.outliers(spark), "charge_outliers", arguments.output)
+
+
+def _aliases(spark: SparkSession, arguments: Namespace) -> None:
+    directory = AliasDirectory(arguments.output)
+    directory.add(_delivered(spark, arguments, layouts.NUMBERED_ALIASES), arguments.load)
+    directory.changes(spark).where(f"batch_no = {arguments.load}").orderBy("company").show()
+
+
 def _archive(spark: SparkSession, arguments: Namespace) -> None:
     archive = ShipmentArchive(arguments.output)
-    archive.add(
-        spark.read.schema(SCHEMAS["shipments"]).parquet(arguments.shipments), arguments.load
-    )
+    archive.add(_delivered(spark, arguments), arguments.load)
     if arguments.compact:
         archive.compact(spark)
 
 
 def _look_up(spark: SparkSession, arguments: Namespace) -> None:
-    archive = ShipmentArchive(arguments.archive)
+    archive = ShipmentArchive(arguments.folder)
     if arguments.period:
         results = {"rows": archive.look_up(spark, arguments.company, Period(*arguments.period))}
     else:
@@ -101,6 +164,11 @@ def _look_up(spark: SparkSession, arguments: Namespace) -> None:
         _deliver(rows, name, arguments.output)
 
 
+def _find_bill(spark: SparkSession, arguments: Namespace) -> None:
+    rows = ShipmentArchive(arguments.folder).find_bill(spark, arguments.bill)
+    _deliver(rows, "rows", arguments.output)
+
+
 def _deliver(result: DataFrame, name: str, output_dir: str | None) -> None:
     if output_dir:
         write_table(result, f"{output_dir}/results/{name}")
@@ -138,6 +206,19 @@ def _add_date_format(command: ArgumentParser) -> None:
     )
 
 
+def _add_run_date(command) -> None:
+    command.add_argument(
+        "--run-date", type=date.fromisoformat, default=date.today(), help="default: today"
+    )
+
+
+def _add_run_date_or_period(command: ArgumentParser):
+    when = command.add_mutually_exclusive_group()
+    _add_run_date(when)
+    when.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
+    return when
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhaul", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -150,6 +231,19 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
+    def loader(name: str, run, summary: str) -> ArgumentParser:
+        command = job(name, run, summary)
+        command.add_argument("input", help=ANY_INPUT)
+        command.add_argument("--load", type=int, required=True, help="each number is added once")
+        return command
+
+    def reader(name: str, run, summary: str, of: str) -> ArgumentParser:
+        command = commands.add_parser(name, help=summary, description=summary)
+        command.add_argument("folder", help=f"the output folder of the {of} command")
+        command.add_argument("--output", help=SHOW_OR_WRITE)
+        command.set_defaults(run=run)
+        return command
+
     volume = job("volume", _volume, "find companies whose shipment volume has changed")
     volume.add_argument("shipments", help=ANY_INPUT)
     volume.add_argument("rosters", nargs="?", help=ANY_INPUT)
@@ -170,7 +264,12 @@ def _parser() -> ArgumentParser:
         metavar=("WRONG", "RIGHT"),
         help="correct the spelling of a rep's name; may be repeated",
     )
-    volume.add_argument("--report-only", action="store_true", help="skip intervals and extracts")
+    extent = volume.add_mutually_exclusive_group()
+    extent.add_argument("--report-only", action="store_true", help="skip intervals and extracts")
+    extent.add_argument("--publish", action="store_true", help="release all outputs together")
+
+    release = reader("release", _release, "show the current release and its totals", of="volume")
+    release.add_argument("--restore", type=int, metavar="NUMBER", help="go back to that release")
 
     tiers = job("tiers", _tiers, "list accounts entering a tenure tier")
     tiers.add_argument("accounts", help=ANY_INPUT)
@@ -192,19 +291,30 @@ def _parser() -> ArgumentParser:
     load.add_argument("path", help="a CSV file or a folder of them")
     _add_date_format(load)
 
-    archive = job("archive", _archive, "add a load of shipments to the look-up archive")
-    archive.add_argument("shipments", help="a Parquet table")
-    archive.add_argument("--load", type=int, required=True, help="its number; each is added once")
-    archive.add_argument("--compact", action="store_true", help="merge small files afterwards")
+    infer = job("infer", _infer, "stack each folder of CSV files into a table with inferred types")
+    infer.add_argument("path", help="a folder of CSV files, or of such folders")
+    infer.add_argument(
+        "--share",
+        type=float,
+        default=REQUIRED_SHARE,
+        help="the share of a column's values that its type must hold (default: %(default)s)",
+    )
 
-    look_up = commands.add_parser("look-up", help="show one company's statuses and shipments")
-    look_up.add_argument("archive", help="the output folder of the archive command")
+    archive = loader("archive", _archive, "add a load of shipments to the look-up archive")
+    archive.add_argument("--compact", action="store_true", help="merge small files afterwards")
+    look_up = reader("look-up", _look_up, "show one company's statuses and shipments", of="archive")
     look_up.add_argument("company")
-    when = look_up.add_mutually_exclusive_group()
-    when.add_argument("--run-date", type=date.fromisoformat, help="default: today")
-    when.add_argument("--period", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
-    look_up.add_argument("--output", help=SHOW_OR_WRITE)
-    look_up.set_defaults(run=_look_up)
+    _add_run_date_or_period(look_up)
+    reader("find-bill", _find_bill, "show the rows of one bill", of="archive").add_argument("bill")
+
+    _add_run_date(loader("store", _store, "add a load of shipments to the two-year store"))
+    stored = reader("from-store", _from_store, "show the report or a period's rows", of="store")
+    _add_run_date_or_period(stored).add_argument("--year", type=int)
+
+    feed = loader("feed", _feed, "add a load of shipments to the dashboard feed")
+    feed.add_argument("--run-date", type=date.fromisoformat, help="then label all rows as of it")
+    loader("screen", _screen, "screen a load's charges against the fences of all history")
+    loader("aliases", _aliases, "add rules (Rule Order, Alias, Canonical) to the name directory")
 
     watch = job("watch", _watch, "load each new shipment CSV in a folder exactly once")
     watch.add_argument("inbox")
