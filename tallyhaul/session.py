@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Loops and streams repeat their plans, which outnumber the 100 compiled ones kept by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing the monthly folders of a few years is quicker without a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression costs milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 # Far more column names than this are no schema, but the first lines of files without a header.
 MAX_COLUMNS = 10_000
 
+SPLITS_PER_FILE = 16
+
 REJECTED_COLUMNS = ("file_name", "line_no", "reason", "line_text")
 
 
@@ -168,6 +170,12 @@ def write_by_outcome(parsed: DataFrame, path: str, *split_by: str) -> tuple[Data
     """
     outcome = F.expr("IF(reason IS NULL, 'accepted', 'rejected')")
     rows = _with_bad_text_only(parsed).withColumn("outcome", outcome)
+    if split_by:
+        # Neighbouring splits share their files, so late rows make few small ones, while a crowded
+        # value is still written by many tasks.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        neighbours = F.floor(F.spark_partition_id() / SPLITS_PER_FILE)
+        rows = rows.repartition(tasks, *split_by, neighbours)
     writer = rows.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, "overwrite", ["outcome", *split_by])
     stored = parsed.sparkSession.read.schema(rows.schema).parquet(path)
