@@ -30,7 +30,8 @@ class BloomFilter:
         size = min(count * BITS_PER_KEY / 8, limit)
         words = max(math.ceil(size / 8 / WORDS_PER_BLOCK), 1) * WORDS_PER_BLOCK
 
-        self._hash = F.xxhash64(*keys.columns).alias("_hash")
+        typed = (F.col(field.name).try_cast(field.dataType) for field in keys.schema)
+        self._hash = F.xxhash64(*typed).alias("_hash")
         self._word = f"shiftrightunsigned(_hash, {6 * MARKS_PER_KEY}) % {words}"
         bits = (f"INT(shiftright(_hash, {6 * mark}) & 63)" for mark in range(MARKS_PER_KEY))
         self._marks = " | ".join(f"shiftleft(1L, {bit})" for bit in bits)

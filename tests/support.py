@@ -144,6 +144,18 @@ def shuffled_columns(rows: DataFrame) -> set[str]:
     return set(re.findall(r"(\w+)#\d+", " ".join(inputs)))
 
 
+def scans_below_shuffles(rows: DataFrame) -> Iterator[str]:
+    """The path of every file scan in the plan that has a shuffle somewhere above it."""
+    pending = [(rows._jdf.queryExecution().executedPlan().executedPlan(), False)]
+    while pending:
+        node, shuffled = pending.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec" and shuffled:
+            yield node.relation().location().rootPaths().toString()
+        children = map(node.children().apply, range(node.children().size()))
+        pending += ((child, shuffled or kind == "ShuffleExchangeExec") for child in children)
+
+
 @contextmanager
 def stopped_before_commit() -> Iterator[None]:
     """Expect the block to fail at its last step, the writing of a commit."""
