@@ -1,9 +1,10 @@
 """Learning from the alias rules which other names mean the same company.
 
 The rules teach two things. They show which words people add or drop without meaning another
-company, such as "Group" or "Holdings"; names that are nearly alike without those words are the
-candidates. And they supply the examples from which one logistic model learns to score every
-candidate, whether it differs in wording or in spelling.
+company, such as "Group" or "Holdings". Names that are nearly alike without those words are
+candidates, and so are names that share a rare word, however far apart they are otherwise. And the
+rules supply the examples from which one logistic model learns to score every candidate, whether it
+is misspelled, abbreviated, reordered or differently worded.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.models.fitting import fit_probability
 from tallyhaul.operators.aliases import name_groups
-from tallyhaul.operators.joins import attach, match_rows
+from tallyhaul.operators.joins import attach, keep_matching, match_rows
 from tallyhaul.operators.ordering import first_per_key, last_per_key
 from tallyhaul.operators.spelling import near_pairs
 from tallyhaul.workspace import scratch_table
@@ -23,6 +24,13 @@ MIN_OPTIONAL_WORD_COMPANIES = 2
 # this share as much, and was left unlinked when the rules were written, is another customer.
 PEER_SHARE = 0.25
 
+# A word is rare, and so a reason to compare two names, if at most this many customers have it.
+RARE_WORD_CUSTOMERS = 32
+
+# Whether the word a is what is left of b when letters after its first are dropped.
+_SHORTENS = """left({a}, 1) = left({b}, 1) AND length({a}) <= aggregate(
+    split({b}, ''), 0, (found, letter) -> found + INT(letter = substr({a}, found + 1, 1)))"""
+
 # Two swapped letters are one slip, although they are two edits.
 _SWAPPED = "INT(array_sort(split(core, '')) = array_sort(split(match.core, '')))"
 
@@ -33,18 +41,27 @@ _FEATURES = {
     "other_digits": """INT(regexp_replace(core, '[^0-9]', '')
                            <> regexp_replace(match.core, '[^0-9]', ''))""",
     "misspelled_share": "IF(distance > 0, shipment_rows / greatest(match.shipment_rows, 1), 0)",
+    "reordered": "INT(distance > 0 AND array_sort(words) = array_sort(match.words))",
+    "abbreviated": f"""INT(distance > 2 AND (forall(zip_with(words, match.words,
+        (a, b) -> {_SHORTENS.format(a="a", b="b")} OR {_SHORTENS.format(a="b", b="a")}),
+        fits -> fits) IS TRUE))""",
 }
 
 
 def match_names(
-    shipments: DataFrame, other_names: DataFrame, aliases: DataFrame, min_probability: float = 0.5
+    shipments: DataFrame,
+    other_names: DataFrame,
+    aliases: DataFrame,
+    min_probability: float = 0.5,
+    max_edits: int = 2,
 ) -> DataFrame:
     """Match each `company` of either input to a busier shipping name of the same customer.
 
     Returns `name`, `matched_name`, `probability` and the kind of `evidence`: "rule" if the alias
     rules link the two, which is taken as certain; "wording" if they differ only in case,
-    punctuation and optional words; and "spelling" if they are also an edit or two apart. The model
-    scores the last two kinds. A name that is the busiest of its kind, or alone, has no row.
+    punctuation and optional words; and "spelling" otherwise. The model scores the last two kinds,
+    for names that are within `max_edits` or share a rare word. A name that is the busiest of its
+    kind, or alone, has no row.
     Matches can form chains but never cycles, so they can be reviewed and added as alias rules.
     """
     groups = scratch_table(name_groups(aliases), "name-groups")
@@ -55,7 +72,7 @@ def match_names(
         "names",
     )
     ruled = attach(names, _busiest(names, "group_name"), ["group_name"], "inner")
-    learned = _score_candidates(names).where(F.col("probability") > min_probability)
+    learned = _score_candidates(names, max_edits).where(F.col("probability") > min_probability)
     candidates = _as_matches(ruled, F.lit(1.0), F.lit("rule")).unionByName(learned)
     ranked = candidates.withColumn("is_rule", F.col("evidence") == "rule")
     return last_per_key(ranked, ["name"], ["is_rule", "probability"]).drop("is_rule")
@@ -97,14 +114,14 @@ def _all_names(shipments: DataFrame, other_names: DataFrame, groups: DataFrame)
 
 
 def _with_core(names: DataFrame, optional_words: DataFrame) -> DataFrame:
-    """Add `core`: a name's first word and its later words that are not optional, run together."""
+    """Add a name's first word and the later `words` that are not optional, joined as `core`."""
     words = names.select("*", F.posexplode_outer(_words(F.col("company"))).alias("place", "word"))
-    core = "nullif(array_join(array_sort(collect_list(struct(place, word))).word, ''), '')"
     return (
         attach(words, optional_words.withColumn("is_optional", F.lit(True)), ["word"])
         .where("place = 0 OR is_optional IS NULL")
         .groupBy(*names.columns)
-        .agg(F.expr(core).alias("core"))
+        .agg(F.expr("array_sort(collect_list(struct(place, word))).word AS words"))
+        .withColumn("core", F.expr("nullif(array_join(words, ''), '')"))
     )
 
 
@@ -115,11 +132,24 @@ def _busiest(names: DataFrame, key: str) -> DataFrame:
     return scratch_table(leaders.selectExpr(key, "struct(*) AS match"), "leading-names")
 
 
-def _score_candidates(names: DataFrame) -> DataFrame:
-    """Every name with each busier leader of a core that is within two edits of its own."""
+def _sharing_a_rare_word(names: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pairs of cores and their distance. Their number grows only in step with that of the names."""
+    own, leading = (
+        rows.selectExpr(f"core AS {name}", "explode(words) AS word").dropna().distinct()
+        for rows, name in ((names, "own_core"), (leaders.select("match.*"), "core"))
+    )
+    rare = leading.groupBy("word").count().where(F.col("count") <= RARE_WORD_CUSTOMERS)
+    holders = keep_matching(leading, rare.select("word")).groupBy("word")
+    pairs = attach(own, holders.agg(F.collect_list("core").alias("cores")), ["word"], "inner")
+    pairs = pairs.select("own_core", F.explode("cores").alias("core"))
+    return pairs.withColumn("distance", F.levenshtein("own_core", "core"))
+
+
+def _score_candidates(names: DataFrame, max_edits: int) -> DataFrame:
+    """Every name with each busier leader of a core that resembles its own."""
     leaders = _busiest(names, "core")
     cores = (rows.selectExpr("core AS text").dropna().distinct() for rows in (names, leaders))
-    near = near_pairs(*cores).toDF("own_core", "core", "distance")
+    near = _sharing_a_rare_word(names, leaders).union(near_pairs(*cores, max_edits)).distinct()
     led = attach(near, leaders, ["core"]).drop("core").withColumnRenamed("own_core", "core")
     alike = match_rows(names, scratch_table(led, "near-cores"), ["core"])
     pairs = scratch_table(_with_features(alike.where("match.standing < standing")), "similar-names")

@@ -1,9 +1,12 @@
 """Companies that seem lost but go on under a wholly different name.
 
-A renamed account keeps its tenure. Its reports therefore imply the same opening month as those of
-the old name, and they begin about when the old ones end. Only names that fit together in this way
-are compared, and ranked by how alike their branch, margin, mode, charges and pace are. The spelling
-plays no part, and a name without account reports cannot be traced.
+A renamed account keeps its tenure, so its reports imply the same opening month as those of the old
+name. Two names are compared unless their reports contradict that; where either has none, their
+shipments alone must tell. Pairs are ranked by how closely the new name follows the old, and by how
+alike their branch, margin, mode, charges and pace are. The spelling plays no part.
+
+No gap is too long. The search begins with the names that follow at once, and then goes only as far
+as the gap by itself could not yet rule a name out of the best few, so it misses none of those.
 """
 
 from datetime import date, timedelta
@@ -14,20 +17,26 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.dates import ship_date
 from tallyhaul.operators.joins import match_rows
 from tallyhaul.operators.periods import Run
-from tallyhaul.workspace import scratch_table
+from tallyhaul.workspace import measured_table, scratch_table
 
 CANDIDATES = 3
 
-# Reports are sometimes skipped, so the new name's first may follow the old one's last by this much.
-MAX_HANDOVER_MONTHS = 3
+# The first search covers the names whose gap costs no more than this: one month.
+FIRST_REACH = 0.5
+
+# Stand-ins for an opening month, under which names meet if the new or the old one has no reports.
+_NEW_UNREPORTED, _OLD_UNREPORTED = -(2**31), -(2**31) + 1
 
 # Each is a difference between the two names in units of what is usual within one business. Those
 # of charges, modes and pace count for less when few shipments stand behind them.
+_GAP = "abs(begins - old.handover) / 2"
 _RELIABILITY = "sqrt(1 / old.shipments + 1 / new.shipments)"
 _DIFFERENCES = (
     "3 * INT(old.branch <> new.branch)",
-    "abs(new.first_report - old.last_report - 1)",
-    "abs(old.margin - new.margin) / 0.02",
+    "3 * INT(old.opened + new.opened IS NULL)",
+    # A name that should have had a report by now is more often a misspelling than an account.
+    "6 * INT(new.opened IS NULL AND begins <= latest_report)",
+    "2 * ln(1 + abs(old.margin - new.margin) / 0.02)",
     f"INT(old.mode <> new.mode) / (0.3 + {_RELIABILITY})",
     f"abs(old.log_charge - new.log_charge) / (0.2 + 1.5 * {_RELIABILITY})",
     f"abs(ln(old.pace / new.pace)) / (0.7 + {_RELIABILITY})",
@@ -41,32 +50,54 @@ def renamed_companies(shipments: DataFrame, accounts: DataFrame, as_of: date) ->
     Gives `new_name`, `old_last_date`, `new_first_date`, a `score` that is higher for a likelier
     match, and `candidate_rank`, in which ties go to the least name.
     """
-    profiles = _shipping_profiles(shipments).join(_account_profiles(accounts), "company")
-    profiles = scratch_table(profiles, "profiles")
+    month = "coalesce({0}_report, year({0}_day) * 12 + month({0}_day))".format
+    profiles, seen = measured_table(
+        _shipping_profiles(shipments)
+        .join(_account_profiles(accounts), "company", "left")
+        .selectExpr("*", f"{month('first')} AS begins", f"{month('last')} + 1 AS handover"),
+        "profiles",
+        first=F.coalesce(F.min("begins"), F.lit(0)),
+        last=F.coalesce(F.max("begins"), F.lit(0)),
+        latest_report=F.coalesce(F.max("last_report"), F.lit(0)),
+    )
     active_from = as_of - timedelta(Run.at(as_of).max_idle_days)
     old = profiles.where(F.col("last_day") < active_from).selectExpr(
-        "opened",
-        f"explode(sequence(last_report, last_report + {MAX_HANDOVER_MONTHS})) AS handover",
+        f"explode(array({_NEW_UNREPORTED}, coalesce(opened, {_OLD_UNREPORTED}))) AS tenure",
+        "company AS old_name",
         "struct(*) AS old",
     )
-    carried_over = profiles.where("first_report - opened > 1")
-    new = carried_over.selectExpr("opened", "first_report AS handover", "struct(*) AS new")
+    tenures = f"IF(opened IS NULL, array({_NEW_UNREPORTED}), array(opened, {_OLD_UNREPORTED}))"
+    new = profiles.where("opened IS NULL OR first_report - opened > 1").selectExpr(
+        f"explode({tenures}) AS tenure", "begins", "struct(*) AS new"
+    )
 
-    distance = " + ".join(f"least(coalesce({term}, 0), 20)" for term in _DIFFERENCES)
-    by_score = Window.partitionBy("old_name").orderBy(F.desc("score"), "new_name")
-    return (
-        match_rows(old, new, ["opened", "handover"])
-        .where("new.first_day > old.last_day")
-        .selectExpr(
-            "old.company AS old_name",
-            "new.company AS new_name",
-            "old.last_day AS old_last_date",
-            "new.first_day AS new_first_date",
-            f"round(-({distance}), 6) AS score",
+    def scored(names: DataFrame, within: str) -> DataFrame:
+        months = F.explode(F.sequence(F.lit(seen["first"]), F.lit(seen["last"])))
+        wanted = names.withColumn("begins", months).withColumn("gap", F.expr(_GAP)).where(within)
+        distance = " + ".join(f"least(coalesce({term}, 0), 20)" for term in _DIFFERENCES)
+        return (
+            match_rows(wanted, new, ["tenure", "begins"])
+            .where("new.first_day > old.last_day")
+            .withColumn("latest_report", F.lit(seen["latest_report"]))
+            .selectExpr(
+                "old_name",
+                "new.company AS new_name",
+                "old.last_day AS old_last_date",
+                "new.first_day AS new_first_date",
+                f"round(-(gap + {distance}), 6) AS score",
+            )
         )
-        .withColumn("candidate_rank", F.row_number().over(by_score))
-        .where(F.col("candidate_rank") <= CANDIDATES)
-    )
+
+    near = scratch_table(_best(scored(old, f"gap <= {FIRST_REACH}")), "near-successors")
+    bounds = near.where(F.col("candidate_rank") == CANDIDATES).select("old_name", "score")
+    could_rank = f"gap > {FIRST_REACH} AND (score IS NULL OR gap <= -score)"
+    far = scored(scratch_table(old.join(bounds, "old_name", "left"), "bounds"), could_rank)
+    return _best(far.unionByName(near.drop("candidate_rank")))
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("old_name").orderBy(F.desc("score"), "new_name"))
+    return scored.withColumn("candidate_rank", rank).where(F.col("candidate_rank") <= CANDIDATES)
 
 
 def with_confirmation(candidates: DataFrame, aliases: DataFrame) -> DataFrame:

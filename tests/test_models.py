@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import dated_before
 from tallyhaul.functions.labels import LESS, MORE, NOT_ENOUGH_DATA, UNCHANGED
+from tallyhaul.models import renames
 from tallyhaul.models.arrivals import nowcast
 from tallyhaul.models.charges import expected_charges
 from tallyhaul.models.modes import predict_modes
@@ -227,6 +228,24 @@ def test_name_variants_are_learned_from_the_rules_of_other_companies(spark):
     assert learned.between(0.5, 1, inclusive="neither").all()
 
 
+def test_abbreviated_and_reordered_names_are_found_by_their_rare_word(spark):
+    pick = random.Random(11)
+    stems = ["".join(pick.sample("abcdefghijklmnoprstuvw", 9)).title() for _ in range(40)]
+    busy = [f"{stem} {trade}" for stem in stems for trade in ("Manufacturing", "Orchards")]
+    variants = {
+        variant: f"{stem} Manufacturing"
+        for stem in stems
+        for variant in (f"{stem} Mfg", f"Manufacturing, {stem}")
+    }
+    taught = [(order, *rule) for order, rule in enumerate(list(variants.items())[:40])]
+    matches = match_names(
+        frame(spark, "company STRING", zip(busy * 25)),
+        frame(spark, "company STRING", zip([*variants, f"{stems[-1]} Airlines"])),
+        frame(spark, "company_aliases", taught),
+    )
+    assert dict(tuples(matches, "name", "matched_name")) == variants
+
+
 def test_short_names_and_busy_variants_are_scored(spark):
     shipments = frame(
         spark, "company STRING", zip(["Ion", "Harbor Tools"] * 900 + ["Harbor Tols"] * 50)
@@ -263,7 +282,7 @@ def test_name_matches_agree_with_held_out_rules(spark, data_root):
         ).ratio() > 0.7
     }
     right = [groups.get(matched[name]) == groups[name] for name in variants & matched.keys()]
-    assert len(variants) > 20 and sum(right) >= 0.8 * len(variants) and np.mean(right) >= 0.9
+    assert len(variants) > 20 and sum(right) >= 0.9 * len(variants) and np.mean(right) >= 0.9
 
 
 def test_outcomes_from_years_ago_shape_the_forecast(shipments):
@@ -319,7 +338,29 @@ def test_most_renames_in_the_rules_are_traced_without_them(spark, data_root):
         data_dir,
     )
     found = table(predictions.renamed_company_detection(spark, data_dir))
-    assert found.confirmed.sum() >= 0.7 * traceable.num_rows > 14
+    assert found.confirmed.sum() >= 0.85 * traceable.num_rows > 14
     assert (found.new_first_date > found.old_last_date).all() and np.isfinite(found.score).all()
     ordered = found.sort_values(["score", "new_name"], ascending=[False, True])
     assert (ordered.groupby("old_name").cumcount() + 1 == ordered.candidate_rank).all()
+
+
+def test_staged_renames_are_traced_after_any_gap(spark, data_root, monkeypatch):
+    def renamed(table: str, time: str):
+        """A tenth of the companies pause for up to five months, and go on under a made-up name."""
+        change = "add_months(DATE '2021-09-01', pmod(hash(company, 1), 16))"
+        resumption = f"add_months({change}, pmod(hash(company, 2), 6))"
+        is_renamed = f"pmod(hash(company), 10) = 0 AND {time} >= {change}"
+        rows = read_table(spark, str(data_root / "sf0.1"), table)
+        rows = rows.where(f"({is_renamed} AND {time} < {resumption}) IS NOT TRUE")
+        return rows.withColumn("company", F.expr(f"IF({is_renamed}, '=' || company, company)"))
+
+    shipments = renamed("shipments", "date_generated")
+    accounts = renamed("accounts", "report_month")
+    dated = shipments.dropna(subset=["company", "date_generated"])
+    names = {name for (name,) in dated.select("company").distinct().collect()}
+    staged = {(name, f"={name}") for name in names if f"={name}" in names}
+    found = tuples(renames.renamed_companies(shipments, accounts, OCTOBER))
+    assert len(staged & {row[:2] for row in found}) >= 0.9 * len(staged) > 100
+
+    monkeypatch.setattr(renames, "FIRST_REACH", 1000)
+    assert tuples(renames.renamed_companies(shipments, accounts, OCTOBER)) == found
