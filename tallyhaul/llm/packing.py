@@ -124,6 +124,7 @@ def pack(
     max_slack_share: float = MAX_SLACK_SHARE,
     id_column: str = "doc_id",
     text_column: str = "text",
+    escape_special: bool = False,
 ) -> DataFrame:
     """One row per piece of a document, whose ids are those of its text followed by `end_id`.
 
@@ -131,11 +132,13 @@ def pack(
     `token_ids` as little-endian 32-bit integers, and its `offset` in the sequence `sequence_id`.
     Sequences are numbered from 0 and filled without gaps. All but the last lack at most
     `max_slack_share` of their `capacity`. A null or empty text is the end id alone, and repeated
-    rows are packed once each.
+    rows are packed once each. Other columns are ignored whatever their names, and no documents
+    give no pieces. Pieces of equal length take their places by input partition, so under another
+    partitioning they may swap sequences. `escape_special` is as for `Encoder`.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
-    cut = _cut_into_pieces(texts, Encoder(tokenizer_path), capacity, end_id)
+    cut = _cut_into_pieces(texts, Encoder(tokenizer_path, escape_special), capacity, end_id)
     pieces = scratch_table(cut, "pieces", compression="zstd")
 
     tallies = pieces.groupBy("task", "length").agg(F.count("*").alias("pieces"))

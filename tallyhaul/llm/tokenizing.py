@@ -1,6 +1,7 @@
 """Token ids by a `tokenizers` JSON file."""
 
 import json
+import re
 from contextlib import suppress
 from functools import cached_property
 from pathlib import Path
@@ -27,13 +28,17 @@ _BEGINS_VISIBLE = ~np.isin(range(256), [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0x
 class Encoder:
     """A tokenizer that is read once, where the job starts, and can be sent to the executors.
 
-    No special tokens are added, and their strings in a text are ordinary text. A plain byte-level
-    BPE is run by `tiktoken`, once per distinct word, which gives the same ids many times as fast.
+    No special tokens are added. Their strings in a text get their own ids, as the tokenizer gives
+    them, unless `escape_special` has them spelled out as ordinary text. A plain byte-level BPE is
+    run by `tiktoken`, once per distinct word, which gives the same ids many times as fast.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, escape_special: bool = False):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._ranks = _merge_ranks(json.loads(self._definition))
+        self._escape_special = escape_special
+        definition = json.loads(self._definition)
+        self._ranks = _merge_ranks(definition)
+        self._added = [token["content"] for token in definition["added_tokens"]]
 
     @cached_property
     def _ranked(self) -> tiktoken.Encoding:
@@ -48,7 +53,7 @@ class Encoder:
     @cached_property
     def _general(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = self._escape_special
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
@@ -58,9 +63,22 @@ class Encoder:
         if self._ranks:
             # Its regex engine gives up on about a million consecutive blanks.
             with suppress(ValueError):
-                return self._encode_by_word(texts)
-        encodings = (self._general.encode(t.as_py(), add_special_tokens=False) for t in texts)
-        return [np.array(encoding.ids, TOKEN_TYPE) for encoding in encodings]
+                encoded = self._encode_by_word(texts)
+                for at in self._with_special(texts):
+                    encoded[at] = self._encode_whole(texts[at])
+                return encoded
+        return list(map(self._encode_whole, texts))
+
+    def _with_special(self, texts: pa.Array) -> np.ndarray:
+        """The places of the texts that hold a string which is to get its own id."""
+        if self._escape_special or not self._added:
+            return np.zeros(0, int)
+        pattern = "|".join(map(re.escape, self._added))
+        return np.flatnonzero(pc.match_substring_regex(texts, pattern))
+
+    def _encode_whole(self, text: pa.Scalar) -> np.ndarray:
+        encoding = self._general.encode(text.as_py(), add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_TYPE)
 
     def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
         heads, words, word_borders = _cut_before_words(texts)

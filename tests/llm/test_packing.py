@@ -24,7 +24,6 @@ def path():
 @pytest.fixture(scope="module")
 def plain_ids(path):
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -103,5 +102,12 @@ def test_endless_blanks_and_other_kinds_of_tokenizer(encoder, plain_ids):
     assert Encoder(other).encode(pa.array(["Two Words"]))[0].tolist() == expected
 
 
+def test_a_special_token_in_a_text_gets_its_id_unless_it_is_escaped(spark, path):
+    docs = documents(spark, [(1, "one <|endoftext|> two")])
+    assert ids_of(packing.pack(docs, path).first()) == [505, 220, 50256, 734, 0]
+    escaped = ids_of(packing.pack(docs, path, escape_special=True).first())
+    assert len(escaped) == 10 and 50256 not in escaped
+
+
 def test_no_documents(spark, path):
     assert packing.pack(documents(spark, []), path).collect() == []
