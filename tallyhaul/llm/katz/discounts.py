@@ -11,28 +11,44 @@ MAX_DISCOUNTED = 5
 # nothing for unseen words, and a text with one of them would have probability zero.
 RESERVE = 0.01
 
-# What a single occurrence gives up when the counts are too few for Good-Turing estimates.
-FALLBACK_LOSS = 0.5
+# Good-Turing estimates need counts of counts that fall faster than 1 / r.
+MAX_SLOPE = -1.1
+
+SMOOTHING_STEPS = 20
+
+_COUNTS = np.arange(1, MAX_DISCOUNTED + 2)
 
 
 def count_losses(spectrum: Sequence[int]) -> list[float]:
     """What a count of 0, 1, 2, ... gives up for unseen events; the last holds for all greater ones.
 
     `spectrum[r]` is the number of n-grams seen r times, up to `MAX_DISCOUNTED` + 1. The losses of
-    the discounted counts sum to the number of singletons. If the spectrum is too irregular for that
-    to leave every count positive and smaller, fewer counts are discounted.
+    the discounted counts sum to the number of singletons. An irregular spectrum is first drawn
+    towards its fitted power law (Gale and Sampson, 1995), just far enough that every count gives up
+    a part of itself, and a greater count a smaller part. The power law itself always does that.
     """
-    for limit in range(MAX_DISCOUNTED, 1, -1):
-        if not all(spectrum[1 : limit + 1]):
-            continue
-        reliable = (limit + 1) * spectrum[limit + 1] / spectrum[1]
-        if reliable >= 1:
-            continue
-        counts = range(1, limit + 1)
-        losses = [(r - (r + 1) * spectrum[r + 1] / spectrum[r]) / (1 - reliable) for r in counts]
-        if all(0 < loss < r for r, loss in zip(counts, losses)):
-            return [0.0, *losses, RESERVE]
-    return [0.0, FALLBACK_LOSS, RESERVE]
+    seen = np.array(spectrum[1:], float)
+    fitted = _power_law(seen)
+    for weight in np.linspace(0, 1, SMOOTHING_STEPS + 1):
+        shares = _lost_shares((1 - weight) * seen + weight * fitted)
+        if np.all(np.diff([1, *shares, 0]) < 0):
+            break
+    return [0.0, *(shares * _COUNTS[:-1]).tolist(), RESERVE]
+
+
+def _power_law(seen: np.ndarray) -> np.ndarray:
+    """The counts of counts as a straight line in log-log space, fitted by their own reliability."""
+    padded = seen + 0.5
+    slope, _ = np.polyfit(np.log(_COUNTS), np.log(padded), 1, w=np.sqrt(padded))
+    shape = _COUNTS ** min(slope, MAX_SLOPE)
+    return shape * padded.sum() / shape.sum()
+
+
+def _lost_shares(spectrum: np.ndarray) -> np.ndarray:
+    masses = _COUNTS * spectrum
+    if not masses.all() or masses[-1] >= masses[0]:
+        return np.zeros(MAX_DISCOUNTED)
+    return (1 - masses[1:] / masses[:-1]) / (1 - masses[-1] / masses[0])
 
 
 def lost(counts: np.ndarray, losses: Sequence[float]) -> np.ndarray:

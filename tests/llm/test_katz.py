@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhaul.llm.katz import blocks, grams
-from tallyhaul.llm.katz.discounts import FALLBACK_LOSS, MAX_DISCOUNTED, RESERVE, count_losses
+from tallyhaul.llm.katz.discounts import MAX_DISCOUNTED, RESERVE, count_losses
 from tallyhaul.llm.katz.model import KatzModel, train_and_score
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from tests.support import tuples
@@ -148,8 +148,18 @@ def test_discounts_free_exactly_the_mass_of_the_singletons():
     assert len(losses) == MAX_DISCOUNTED and reliable == RESERVE
     assert losses[0] == pytest.approx(1 - (0.6 - 0.216) / (1 - 0.216))
     assert np.dot(losses, spectrum[1:-1]) == pytest.approx(1000)
-    assert len(count_losses([0, 1000, 300, 140, 200, 0, 0])) == 4
-    assert count_losses([0] * 7) == [0, FALLBACK_LOSS, RESERVE]
+
+
+@given(st.lists(st.integers(0, 9) | st.integers(0, 10**12), min_size=6, max_size=6))
+def test_any_spectrum_gives_all_five_counts_a_proper_discount(spectrum):
+    _, *losses, _ = count_losses([0, *spectrum])
+    shares = [1, *(loss / count for count, loss in enumerate(losses, start=1)), 0]
+    assert len(losses) == MAX_DISCOUNTED and shares == sorted(set(shares), reverse=True)
+
+
+def test_smoothed_discounts_still_follow_the_spectrum():
+    steep, flat = ([0, 1000, pairs, 140, 200, 0, 0] for pairs in (100, 400))
+    assert count_losses(steep)[1] > count_losses(flat)[1]
 
 
 IDS = st.sampled_from([0, 1, 255, 256, 2**24, 2**31, 2**40])
