@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.llm.expressions import let, text_digest, whole_text
 from tallyhaul.llm.screening import HASHES_PER_SCAN, keep_listed
-from tallyhaul.operators.joins import attach, match_rows
+from tallyhaul.operators.joins import attach, attach_sparse, match_rows
 from tallyhaul.workspace import scratch_table
 
 # The Unicode blocks of Han characters.
@@ -31,30 +31,51 @@ WORD = rf"(?:[a-z0-9]++|[[^\x00-\x7F]&&[^{HAN}]&&[\p{{L}}\p{{M}}\p{{N}}]])++|[{H
 class OverlapRule:
     """`window` words with at most `substitutions` among them, and masks that miss no such overlap.
 
-    An item with fewer words needs as many agreeing ones, or else all of its own. One that is
-    shorter than every mask is too short to be told from chance, and matches nothing.
+    An item with fewer words must occur whole. It tolerates the same share of substitutions, rounded
+    down, and has a mask of its own. Every item counts unless it has fewer than `min_words`; raise
+    that for a benchmark with answers so short that they occur by chance.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1101111", "110010111")
+    min_words: int = 1
 
     def __post_init__(self):
         if any(set(mask) - {"0", "1"} or mask[:1] + mask[-1:] != "11" for mask in self.masks):
             raise ValueError("A mask consists of ones and zeros, and begins and ends with a one.")
-        placements = [
-            {start + offset for offset in _ones(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"The masks miss substitutions at the words {changed}.")
+        for span in self.spans:
+            placements = [
+                {start + offset for offset in _ones(mask)}
+                for mask in self.masks_for(span)
+                for start in range(span - len(mask) + 1)
+            ]
+            for changed in combinations(range(span), self.tolerance(span)):
+                if not any(placement.isdisjoint(changed) for placement in placements):
+                    raise ValueError(f"The masks miss substitutions at the words {changed}.")
+
+    @property
+    def spans(self) -> range:
+        """The numbers of words that an overlap can have."""
+        return range(1, self.window + 1)
+
+    def tolerance(self, span: int) -> int:
+        """The substitutions that an overlap of `span` words may have."""
+        return span * self.substitutions // self.window
+
+    def masks_for(self, span: int) -> tuple[str, ...]:
+        """Masks of which one fits between the substitutions of any overlap of `span` words."""
+        if span == self.window:
+            return self.masks
+        side = "1" * ((span - 1) // 3)
+        if self.tolerance(span) == 1 and side:
+            return (f"{side}0{side}",)
+        return ("1" * (span // (self.tolerance(span) + 1)),)
 
     @property
     def lead(self) -> int:
-        """How many words before a seed a window that contains the seed can begin."""
-        return self.window - min(map(len, self.masks))
+        """How many words before a seed an overlap that contains the seed can begin."""
+        return max(span - min(map(len, self.masks_for(span))) for span in self.spans)
 
 
 def _ones(mask: str) -> list[int]:
@@ -75,7 +96,8 @@ def contamination(
 
     `benchmark` has `item_id` and `text`. The items are given as `n_items` and sorted `item_ids`;
     `matched_words` is the most agreeing words in one window, or 0. Null texts are empty and overlap
-    nothing. Repeated rows stay, and items with the same id, null included, count as one.
+    nothing. Repeated rows stay, and items with the same id, null included, count as one. Other
+    columns are ignored whatever their names, and an empty benchmark contaminates nothing.
     """
     found = overlaps(docs, benchmark, rule, text_column).groupBy("digest")
     summary = found.agg(
@@ -105,7 +127,7 @@ def drop_contaminated(
     leaked = found.select("digest", F.lit(True).alias("leaked")).distinct()
     digest = text_digest(whole_text(text_column))
     rows = docs.select(F.struct("*").alias("doc"), digest.alias("digest"))
-    return attach(rows, leaked, ["digest"]).where("leaked IS NULL").select("doc.*")
+    return attach_sparse(rows, leaked, ["digest"]).where("leaked IS NULL").select("doc.*")
 
 
 def overlaps(
@@ -121,16 +143,25 @@ def overlaps(
     are ever shuffled, never the seeds of the corpus.
     """
     items = benchmark.select(F.col("item_id").alias("owner"), whole_text("text").alias("text"))
-    item_seeds = _seeds(items.distinct(), rule).select(
-        "seed",
-        F.col("owner").alias("item_id"),
-        _around(rule).alias("expected"),
-        F.least("length", F.lit(rule.window - rule.substitutions)).alias("needed"),
+    length = F.size(_words())
+    items = items.where(length >= max(rule.min_words, 1)).distinct()
+    # The corpus is hashed only with the masks that some item has.
+    (spans,) = items.agg(F.collect_set(F.least(length, F.lit(rule.window)))).first()
+    masks = sorted({mask for span in spans or [rule.window] for mask in rule.masks_for(span)})
+
+    span = F.least("length", F.lit(rule.window))
+    own_masks = F.lit([list(rule.masks_for(span)) for span in rule.spans])
+    needed = F.lit([span - rule.tolerance(span) for span in rule.spans])
+    item_seeds = (
+        _seeds(items, masks, rule)
+        .where(F.array_contains(own_masks[span - 1], F.lit(masks)[F.col("mask")]))
+        .select("seed", "owner", _around(rule), needed[span - 1])
     )
-    item_seeds = scratch_table(item_seeds, "benchmark-seeds")
+    item_seeds = scratch_table(item_seeds.toDF("seed", "item_id", "expected", "needed"), "seeds")
 
     text = whole_text(text_column)
-    doc_seeds = _seeds(docs.select(text_digest(text).alias("owner"), text.alias("text")), rule)
+    texts = docs.select(text_digest(text).alias("owner"), text.alias("text"))
+    doc_seeds = _seeds(texts, masks, rule)
     hits = keep_listed(doc_seeds, item_seeds.select("seed"), seeds_per_scan)
     hits = hits.select("seed", F.col("owner").alias("digest"), "at", _around(rule).alias("found"))
 
@@ -143,12 +174,15 @@ def overlaps(
     )
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
+
+
+def _seeds(texts: DataFrame, masks: list[str], rule: OverlapRule) -> DataFrame:
     """Every mask at every word of each text. Empty words pad both ends and agree with nothing."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)
     before, after = (F.array_repeat(F.lit(""), count) for count in (rule.lead, rule.window))
     length = F.size("words") - rule.lead - rule.window
-    places = texts.select("owner", F.concat(before, words, after).alias("words")).select(
+    places = texts.select("owner", F.concat(before, _words(), after).alias("words")).select(
         "*", length.alias("length"), F.explode(F.sequence(F.lit(0), length)).alias("at")
     )
 
@@ -156,8 +190,8 @@ def _seeds(texts: DataFrame, rule: OverlapRule) -> DataFrame:
         under = (F.col("words")[F.col("at") + rule.lead + offset] for offset in _ones(mask))
         return F.when(F.col("at") + len(mask) <= F.col("length"), F.xxhash64(F.lit(number), *under))
 
-    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(rule.masks)))
-    return places.withColumn("seed", F.explode(seeds)).where("seed IS NOT NULL")
+    seeds = F.array(*(seed(number, mask) for number, mask in enumerate(masks)))
+    return places.select("*", F.posexplode(seeds).alias("mask", "seed")).where("seed IS NOT NULL")
 
 
 def _around(rule: OverlapRule) -> Column:

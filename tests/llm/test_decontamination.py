@@ -41,13 +41,12 @@ def test_two_substitutions_anywhere_are_found_and_three_are_not(spark):
 
 def plainly_overlaps(text: str, item: str) -> bool:
     words, wanted = (re.findall(r"[^\W_]+", value.lower()) for value in (text, item))
+    needed = 11 if len(wanted) >= 13 else len(wanted) - (len(wanted) >= 7)
     for shift in range(-len(wanted), len(words)):
         agrees = [
             0 <= at + shift < len(words) and words[at + shift] == w for at, w in enumerate(wanted)
         ]
-        if any(
-            sum(agrees[at : at + 13]) >= max(min(11, len(wanted)), 7) for at in range(len(wanted))
-        ):
+        if any(sum(agrees[at : at + 13]) >= needed for at in range(len(wanted))):
             return True
     return False
 
@@ -58,7 +57,7 @@ def test_chance_overlaps_match_all_alignments(as_if_large):
     items = [(size, " ".join(pick.choices("aaabc", k=size))) for size in range(0, 22)]
     docs, tests = documents(as_if_large, enumerate(texts)), benchmark(as_if_large, items)
     expected = [[n for n, item in items if plainly_overlaps(text, item)] for text in texts]
-    assert 20 < sum(map(bool, expected)) < 180
+    assert 20 < sum(max(found, default=0) >= 13 for found in expected) < 180
     assert tuples(contamination(docs, tests), "doc_id", "item_ids") == list(enumerate(expected))
     assert tuples(overlaps(docs, tests, seeds_per_scan=60)) == tuples(overlaps(docs, tests))
 
@@ -72,7 +71,7 @@ def test_odd_rows_case_and_punctuation(spark):
         (1, " ".join(ITEM)),
         (None, " ".join(ITEM[:8])),
         (2, None),
-        (3, "One"),
+        (3, "..."),
     ]
     found = contamination(docs, benchmark(spark, items))
     assert bag(found.where("contaminated"), "doc_id", "n_items") == Counter(
@@ -84,6 +83,20 @@ def test_odd_rows_case_and_punctuation(spark):
     )
 
 
+def test_short_items_count_unless_the_caller_sets_a_minimum(spark):
+    items = benchmark(spark, [(6, " ".join(ITEM[:6])), (10, " ".join(ITEM[20:])), (1, "One")])
+    texts = [ITEM[:6], ["x", *ITEM[1:6]], ["x", *ITEM[21:]], ["x", *ITEM[21:29], "y"], ["one"]]
+    docs = documents(spark, enumerate(f"before {' '.join(words)} after" for words in texts))
+    found = contamination(docs, items).where("contaminated")
+    assert tuples(found, "doc_id", "item_ids", "matched_words") == [
+        (0, [6], 6),
+        (2, [10], 9),
+        (4, [1], 1),
+    ]
+    kept = drop_contaminated(docs, items, OverlapRule(min_words=6))
+    assert tuples(kept, "doc_id") == [(1,), (3,), (4,)]
+
+
 def test_passages_are_found_in_chinese_and_japanese(spark):
     items = [
         (1, "一列火车每小时行驶六十公里，三小时后它走了多远？"),
