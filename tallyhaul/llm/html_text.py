@@ -3,13 +3,12 @@
 Every paragraph earns points for its length and its commas and passes them up to its ancestors, less
 at each level. A container's points are discounted by the share of its text that lies in links. The
 best container is kept, with those of its siblings that score well too or read like prose.
+
+Tags and names such as `sidebar` only weigh those points, and not at all around an article that its
+headline identifies. Nothing above the top scorer is ever dropped. Other furniture is, if its shape
+agrees with its name, and what is left is scored once more.
 """
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from itertools import takewhile
 
 import pyarrow as pa
@@ -17,52 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.llm.expressions import whole_text
-
-# Elements by their part in the tree.
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-PARAGRAPHS = HEADINGS | set("p li dt dd pre address caption figcaption summary".split())
-PROSE = PARAGRAPHS | set("blockquote ul ol dl table figure hgroup".split())
-BLOCKS = PROSE | set(
-    """html body main article section div center details fieldset form thead tbody tfoot tr td th
-    header footer nav aside menu dialog""".split()
-)
-
-# The open elements that a start tag ends without an end tag, unless a list or table lies between.
-IMPLIED_ENDS = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-}
-SCOPES = {"li": ("ul", "ol", "menu", "table"), "dt": ("dl", "table"), "dd": ("dl", "table")}
-
-# Elements whose text is not shown as part of the page.
-INVISIBLE = set(
-    """script style title template noscript iframe object svg canvas audio video select datalist
-    textarea button""".split()
+from tallyhaul.llm.html_tree import (
+    BLOCKS,
+    FURNITURE_TAGS,
+    HEADINGS,
+    NAMELESS,
+    PARAGRAPHS,
+    PROSE,
+    Block,
+    Element,
+    Page,
 )
 
-# Tags, and words in a class, id or role, that mark the furniture around an article.
-FURNITURE_TAGS = set("header footer nav aside menu dialog form".split())
-FURNITURE_WORDS = set(
-    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion footer gdpr header masthead menu menubar modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply search share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
-)
-CONTENT_WORDS = set("article articlebody content entry main post story".split())
-LAYOUT_WORDS = set("columns container grid layout wrap wrapper".split())
-
-# Classes that describe their element rather than naming it, as `has-sidebar` does.
-QUALIFIERS = re.compile(
-    r"(?<![a-z])(?:(?:has|with|without|no|tag|category)[-_]\S*"
-    r"|comments[-_](?:open|closed|enabled|disabled))"
-)
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+TABLE_PARTS = set("thead tbody tfoot tr td th".split())
+_LISTS = BLOCKS - PARAGRAPHS - TABLE_PARTS
 
 # The share of a paragraph's points that its container, and each ancestor above that, receives.
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -70,6 +37,13 @@ FULL_PARAGRAPH_CHARS = 25
 CONTENT_BONUS = 1.5
 MENU_LINK_DENSITY = 0.5
 
+# What a paragraph's points are worth inside furniture, and how many make an article there.
+FURNITURE_WEIGHT = 0.05
+ARTICLE_POINTS = 10
+
+# How much likelier a container is the article if it opens with such a heading.
+TITLE_WEIGHTS = {"h1": 10, "h2": 3}
+
 # What an article element earns for holding the headline, so that a brief one beats a long notice.
 HEADLINE_POINTS = 25
 
@@ -83,6 +57,9 @@ SIBLING_SHARE = 0.2
 STRANGER_SHARE = 0.6
 LOOSE_PARAGRAPH_CHARS = 80
 
+# Links whose texts are this long on average name sources, rather than the entries of a menu.
+CITATION_CHARS = 12
+
 
 def extract_pages(
     pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url"), html_column: str = "html"
@@ -90,7 +67,8 @@ def extract_pages(
     """The columns `keep` of every row, with the page's main `text` and its length as `n_chars`.
 
     Null pages, and pages that hold nothing but furniture, give the empty text. Broken markup is
-    read leniently. Repeated rows stay. Nothing is shuffled.
+    read leniently. Repeated rows stay, other columns are ignored whatever their names, and an empty
+    table gives no rows. Nothing is shuffled.
     """
     texts = pages.select(*keep, main_text(whole_text(html_column)).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
@@ -106,217 +84,46 @@ def main_text(html: Column) -> Column:
     return of_pages(html)
 
 
-@dataclass(eq=False)
-class _Element:
-    tag: str
-    parent: "_Element | None" = None
-    words: frozenset[str] = frozenset()
-    dropped: bool = False
-    in_link: bool = False
-    holds_article: bool = False
-    holds_headline: bool = False
-    in_thread: bool = False
-    kept: bool = False
-    opening: "_Block | None" = None
-    posts: int = 0
-    visible_chars: int = 0
-    blocks: int = 0
-    chars: int = 0
-    link_chars: int = 0
-    points: float = 0.0
-    own_points: float = 0.0
-
-    def lineage(self) -> Iterator["_Element"]:
-        element = self
-        while element:
-            yield element
-            element = element.parent
-
-    @property
-    def is_article(self) -> bool:
-        return self.tag in ("article", "main")
-
-    @property
-    def is_furniture(self) -> bool:
-        named = self.tag not in ("html", "body", "main") and bool(self.words & FURNITURE_WORDS)
-        return named or self.tag in FURNITURE_TAGS
-
-    @property
-    def may_be_layout(self) -> bool:
-        """Whether furniture could be the frame of the page, as `sidebar-layout` could."""
-        framing = self.words & LAYOUT_WORDS and self.words & FURNITURE_WORDS == {"sidebar"}
-        return self.tag == "form" or bool(framing)
-
-    @property
-    def is_article_headline(self) -> bool:
-        """Whether this is the `h1` in the header of an article, rather than that of the site."""
-        if self.tag != "h1" or "header" not in {self.parent.tag, *self.parent.words}:
-            return False
-        return self.parent.parent.tag == "article" and not self.parent.parent.dropped
+def extract(html: str) -> str:
+    """The main text of one page."""
+    page = Page(html)
+    blocks = award_points(page)
+    anchor = _titled_container(page)
+    _weigh(page, anchor)
+    _pass_points_up(page, blocks)
+    eligible = (element for element in page.elements if _may_win(element, anchor))
+    _drop_furniture(page, max(eligible, key=score))
+
+    blocks = award_points(page)
+    _keep_with_siblings(_best_container(page), page)
+    kept = _without_replies([block for block in blocks if block.owner.kept])
+    return " ".join(block.text for block in kept)
 
-    @property
-    def is_post(self) -> bool:
-        """Whether this box opens with a few words, such as a name, that are no heading."""
-        if self.blocks < 2 or self.tag not in ("article", "div", "li"):
-            return False
-        return len(self.opening.text) < FULL_PARAGRAPH_CHARS and not self.opens_with_heading
-
-    @property
-    def opens_with_heading(self) -> bool:
-        return bool(self.opening) and self.opening.owner.tag in HEADINGS
-
-    @property
-    def is_content(self) -> bool:
-        return self.is_article or bool(self.words & CONTENT_WORDS)
-
-    @property
-    def link_density(self) -> float:
-        return self.link_chars / max(self.chars, 1)
-
-    @property
-    def score(self) -> float:
-        is_titled_article = self.tag == "article" and self.holds_headline and self.blocks > 1
-        points = self.points + HEADLINE_POINTS * is_titled_article
-        return points * (1 - self.link_density) * (CONTENT_BONUS if self.is_content else 1)
-
-
-@dataclass
-class _Block:
-    """Text that runs on without a break, in pieces that each belong to an innermost element."""
-
-    owner: _Element
-    pieces: list[tuple[_Element, str]] = field(default_factory=list)
-    text: str = ""
-
-
-class _Page(HTMLParser):
-    """A page's elements, parents first, and its blocks. Nothing recurses, so any depth will do."""
-
-    def __init__(self, html: str):
-        super().__init__()
-        root = _Element("html")
-        self.elements, self.blocks = [root], [_Block(root)]
-        self._open, self._open_blocks = [root], [root]
-        self._depths = defaultdict(lambda: [0])
-        self.feed(_parsable(html))
-        self.close()
-
-    def handle_starttag(self, tag, attrs):
-        if tag in ("br", "hr"):
-            self._break()
-        if tag in VOID:
-            return
-        if tag == "a":
-            self.handle_endtag(tag)
-        if tag in BLOCKS and self._open_blocks[-1].tag == "p":
-            self.handle_endtag("p")
-        for ended in IMPLIED_ENDS.get(tag, ()):
-            scope = max(self._depths[outer][-1] for outer in SCOPES.get(tag, ["table"]))
-            if self._depths[ended][-1] > scope:
-                self.handle_endtag(ended)
-
-        given, parent = {name: value or "" for name, value in attrs}, self._open[-1]
-        if tag in HEADINGS:
-            # The id of a heading is an anchor made from its words, as in `related-work`.
-            given.pop("id", None)
-        hidden = "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
-        element = _Element(
-            tag,
-            parent,
-            _naming_words(given) if given and not self._depths["pre"][-1] else frozenset(),
-            dropped=parent.dropped or hidden or tag in INVISIBLE,
-            in_link=parent.in_link or (tag == "a" and "href" in given),
-        )
-        self.elements.append(element)
-        self._open.append(element)
-        self._depths[tag].append(len(self._open))
-        if tag in BLOCKS:
-            self._open_blocks.append(element)
-            self._break()
-
-    def handle_endtag(self, tag):
-        if not self._depths[tag][-1]:
-            if tag in ("br", "p"):
-                self._break()
-            return
-        while True:
-            closed = self._open.pop()
-            self._depths[closed.tag].pop()
-            if closed.tag in BLOCKS:
-                self._open_blocks.pop()
-                self._break()
-            if closed.tag == tag:
-                return
-
-    def handle_data(self, data):
-        self._open[-1].visible_chars += len(data.strip())
-        self.blocks[-1].pieces.append((self._open[-1], data))
-
-    def _break(self):
-        self.blocks.append(_Block(self._open_blocks[-1]))
-
-
-def _parsable(html: str) -> str:
-    """Without what the standard parser fails on: marked sections, and endless character numbers."""
-    commented = html.replace("<![", "<!?[")
-    return re.sub(r"&#(\d{10,})", lambda number: f"&#0{number[1].lstrip('0')[:8]}", commented)
-
-
-def _naming_words(attributes: dict[str, str]) -> frozenset[str]:
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    dashed = re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()
-    words = re.findall("[a-z0-9]+", QUALIFIERS.sub("", dashed))
-    return frozenset(re.sub(r"(?<=[a-z])\d$", "", word) for word in words)
 
+def score(element: Element) -> float:
+    """An element's points, discounted by its link density."""
+    is_titled_article = element.tag == "article" and element.holds_headline and element.blocks > 1
+    points = element.points + HEADLINE_POINTS * element.weight * is_titled_article
+    if not points:
+        return 0
+    return points * (1 - element.link_density) * (CONTENT_BONUS if element.is_content else 1)
 
-def extract(html: str) -> str:
-    """The main text of one page."""
-    page = _Page(html)
-    _drop_furniture(page)
+
+def award_points(page: Page) -> list[Block]:
+    """Score every element by the text that is not dropped, and return the blocks that have some."""
     blocks = _measure(page)
     _mark_threads(page)
-    _award_points(blocks)
-    _keep_with_siblings(_best_container(page), page)
-    return " ".join(block.text for block in blocks if block.owner.kept)
-
-
-def _drop_furniture(page: _Page) -> None:
-    """Drop furniture, except what merely wraps the article, as a page-wide form does."""
-    visible = [element for element in page.elements if not element.dropped]
-    for element in reversed(visible[1:]):
-        element.parent.visible_chars += element.visible_chars
-        element.parent.holds_headline |= element.holds_headline or element.tag == "h1"
-        titled = element.tag == "h1" and element.parent.is_content
-        if element.holds_article or element.tag == "main":
-            element.parent.holds_article = True
-        elif titled and (element.parent.is_article or not element.parent.is_furniture):
-            element.parent.holds_article = True
-    frames = _page_frames(visible)
-    for element in visible[1:]:
-        unwanted = element.is_furniture and not element.holds_article and element not in frames
-        element.dropped = (element.parent.dropped and not element.is_article_headline) or unwanted
-
-
-def _page_frames(visible: list[_Element]) -> set[_Element]:
-    """Layout boxes that hold most of the text and, outside other furniture, all headlines."""
-    landmarks = Counter()
-    for element in reversed(visible[1:]):
-        landmarks[element] += element.tag in ("article", "h1")
-        if landmarks[element] and (element.may_be_layout or not element.is_furniture):
-            landmarks[element.parent] += landmarks[element]
-    root = visible[0]
-    return {
-        element
-        for element in visible
-        if 0 < landmarks[element] == landmarks[root]
-        and element.may_be_layout
-        and element.visible_chars > root.visible_chars / 2
-    }
-
-
-def _measure(page: _Page) -> list[_Block]:
-    """Total the remaining text under every element, and return the blocks that have some."""
-    for block in page.blocks:
+    _pass_points_up(page, blocks)
+    return blocks
+
+
+def _measure(page: Page) -> list[Block]:
+    for element in page.elements:
+        element.blocks = element.chars = element.link_chars = element.posts = 0
+        element.links = int(element.target is not None and not element.dropped)
+        element.outward_links = element.links and int("//" in element.target[:8])
+        element.opening, element.holds_headline = None, element.tag == "h1" and not element.dropped
+    for block in filter(lambda block: block.pieces, page.blocks):
         shown = [(element, text) for element, text in block.pieces if not element.dropped]
         block.text = " ".join("".join(text for _, text in shown).split())
         linked = " ".join(" ".join(text for element, text in shown if element.in_link).split())
@@ -324,32 +131,45 @@ def _measure(page: _Page) -> list[_Block]:
         block.owner.chars += len(block.text)
         block.owner.link_chars += min(len(linked), len(block.text))
     for element in reversed(page.elements[1:]):
-        element.parent.blocks += element.blocks
-        element.parent.chars += element.chars
-        element.parent.link_chars += element.link_chars
-    return [block for block in page.blocks if block.text]
+        parent = element.parent
+        parent.blocks += element.blocks
+        parent.chars += element.chars
+        parent.link_chars += element.link_chars
+        parent.links += element.links
+        parent.outward_links += element.outward_links
+        parent.holds_headline |= element.holds_headline
+    blocks = [block for block in page.blocks if block.text]
+    for block in blocks:
+        for element in takewhile(lambda above: not above.opening, block.owner.lineage()):
+            element.opening = block
+    return blocks
+
 
+def _is_post(element: Element) -> bool:
+    """Whether a box opens with a few words, such as a name, that are no heading."""
+    if element.blocks < 2 or element.tag not in ("article", "div", "li"):
+        return False
+    return len(element.opening.text) < FULL_PARAGRAPH_CHARS and element.opening_tag not in HEADINGS
 
-def _mark_threads(page: _Page) -> None:
+
+def _mark_threads(page: Page) -> None:
     """Find discussions that the page does not name, by their row of signed posts."""
-    for block in page.blocks:
-        if block.text:
-            for element in takewhile(lambda above: not above.opening, block.owner.lineage()):
-                element.opening = block
     for element in page.elements[1:]:
-        element.parent.posts += element.is_post
+        element.parent.posts += _is_post(element)
     has_headline = page.elements[0].holds_headline
     for element in page.elements[1:]:
         is_thread = element.posts >= THREAD_POSTS and has_headline and not element.holds_headline
         element.in_thread = element.parent.in_thread or (is_thread and not element.is_content)
 
 
-def _award_points(blocks: list[_Block]) -> None:
+def _pass_points_up(page: Page, blocks: list[Block]) -> None:
+    for element in page.elements:
+        element.points = element.own_points = 0
     for block in blocks:
         length, commas = len(block.text), sum(map(block.text.count, ",，、،"))
         points = min(length / FULL_PARAGRAPH_CHARS, 1) + length / 100 + commas
         owner = block.owner
-        points *= THREAD_SHARE if owner.in_thread else 1
+        points *= owner.weight * (THREAD_SHARE if owner.in_thread else 1)
         is_paragraph = owner.tag in PARAGRAPHS or (owner.blocks == 1 and not owner.is_content)
         container = owner.parent if is_paragraph and owner.parent else owner
         container.own_points += points
@@ -357,14 +177,87 @@ def _award_points(blocks: list[_Block]) -> None:
             ancestor.points += share * points
 
 
-def _best_container(page: _Page) -> _Element:
+def _titled_container(page: Page) -> Element | None:
+    """The best of the containers that their tag or headline marks, whatever any name says."""
+    articles = sum(element.tag == "article" for element in page.elements)
+
+    def title_weight(element: Element) -> int:
+        if element.is_article:
+            title = "h1" if element.holds_headline else element.opening_tag
+            return TITLE_WEIGHTS.get(title, element.tag == "main" or articles == 1)
+        return TITLE_WEIGHTS["h1"] * (element.opening_tag == "h1")
+
+    def merit(element: Element) -> float:
+        return element.points * (1 - element.link_density) * title_weight(element)
+
+    return max(filter(title_weight, page.elements), key=merit, default=None)
+
+
+def _weigh(page: Page, anchor: Element | None) -> None:
+    """Lower the weight of all that lies in furniture, except for the frames around the `anchor`."""
+    frames = set(anchor.lineage()) if anchor else set()
+    for frame in frames - {anchor}:
+        frame.names = NAMELESS
+    for element in page.elements[1:]:
+        is_frame = element in frames or element.tag in ("html", "body", "main")
+        counts = element.is_furniture and not is_frame and _is_shaped_as_named(element)
+        element.weight = element.parent.weight * (FURNITURE_WEIGHT if counts else 1)
+
+
+def _is_shaped_as_named(element: Element) -> bool:
+    """Whether an element with the name of furniture could be that, and not part of an article."""
+    if element.tag in FURNITURE_TAGS or element.link_density > MENU_LINK_DENSITY:
+        return True
+    if element.tag in TABLE_PARTS:
+        return element.tag == "td" and element.blocks > 1
+    is_section = element.tag == "section" or element.opening_tag in HEADINGS or element.blocks > 1
+    has_prose = element.chars >= FULL_PARAGRAPH_CHARS * element.blocks and not element.in_thread
+    return element.names.plainly_furniture or not (is_section and has_prose)
+
+
+def _may_win(element: Element, anchor: Element | None) -> bool:
+    """Whether a container is outside furniture, or has more prose than furniture would."""
+    if element.weight == 1 or element.points > ARTICLE_POINTS * element.weight:
+        return True
+    is_plain_box = element.tag in ("div", "section") and element.blocks > 1
+    has_prose = element.chars - element.link_chars >= 2 * LOOSE_PARAGRAPH_CHARS
+    return not anchor and is_plain_box and has_prose
+
+
+def _drop_furniture(page: Page, top: Element) -> None:
+    """Drop the furniture that is no frame around `top` and no word in a running sentence."""
+    frames, in_sentence = set(top.lineage()), set()
+    for block in page.blocks:
+        if block.text and len(block.pieces) > 1:
+            plain = (text for inner, text in block.pieces if inner.weight == block.owner.weight)
+            if any(map(str.isalnum, "".join(plain))):
+                for inner, _ in block.pieces:
+                    outwards = takewhile(lambda above: above not in in_sentence, inner.lineage())
+                    in_sentence.update(takewhile(lambda above: above.tag not in BLOCKS, outwards))
+    for element in page.elements[1:]:
+        is_furniture = element.weight < element.parent.weight
+        element.dropped |= is_furniture and element not in frames and element not in in_sentence
+        element.dropped |= element.parent.dropped and not _is_article_headline(element)
+    for element in page.elements:
+        element.weight = 1
+
+
+def _is_article_headline(element: Element) -> bool:
+    """Whether this is the `h1` in the header of an article, rather than that of the site."""
+    header = element.parent
+    if element.tag != "h1" or "header" not in {header.tag, *header.names.words}:
+        return False
+    return header.parent.tag == "article" and not header.parent.dropped
+
+
+def _best_container(page: Page) -> Element:
     """The top scorer, widened to an article or wrapper around it, or narrowed to one inside."""
-    best = max(page.elements, key=lambda element: element.score)
+    best = max(page.elements, key=score)
     if article := next((above for above in best.lineage() if above.tag == "article"), None):
         return article
-    children = [element for element in page.elements if element.parent is best and element.score]
-    inner = max(children, key=lambda element: element.score, default=best)
-    if inner.is_article and inner.score >= SIBLING_SHARE * best.score:
+    children = [element for element in page.elements if element.parent is best and score(element)]
+    inner = max(children, key=score, default=best)
+    if inner.is_article and score(inner) >= SIBLING_SHARE * score(best):
         return inner
     # A plain box that wins on its children's points also holds whatever lies between them.
     if not best.is_content and best.own_points < SIBLING_SHARE * best.points:
@@ -376,27 +269,27 @@ def _best_container(page: _Page) -> _Element:
     return best
 
 
-def _is_data_row(row: _Element, page: _Page) -> bool:
+def _is_data_row(row: Element, page: Page) -> bool:
     """Whether another row has as many cells, which is rare in a table that lays out a page."""
     rows = (other for other in page.elements if other.parent is row.parent and other is not row)
     return row.blocks > 1 and any(other.blocks == row.blocks for other in rows)
 
 
-def _is_fragment(element: _Element) -> bool:
+def _is_fragment(element: Element) -> bool:
     """Whether an element is mere prose, fills its parent, or is one paragraph under a headline."""
     parent = element.parent
-    titled = parent.holds_headline and parent.opens_with_heading and parent.tag != "body"
+    titled = parent.holds_headline and parent.opening_tag in HEADINGS and parent.tag != "body"
     lone = element.blocks == 1 and titled and parent.parent and not element.is_content
     return element.tag in PROSE or parent.chars == element.chars or bool(lone)
 
 
-def _keep_with_siblings(best: _Element, page: _Page) -> None:
-    def belongs(sibling: _Element, place: int) -> bool:
-        alike = (sibling.tag, sibling.words) == (best.tag, best.words)
+def _keep_with_siblings(best: Element, page: Page) -> None:
+    def belongs(sibling: Element, place: int) -> bool:
+        alike = (sibling.tag, sibling.names.words) == (best.tag, best.names.words)
         share = SIBLING_SHARE if alike or sibling.is_content else STRANGER_SHARE
         strong = sibling.own_points * (1 - sibling.link_density) >= share * top_points
         if best.is_article:
-            is_teaser = best.holds_headline and sibling.opens_with_heading and sibling.link_chars
+            is_teaser = best.holds_headline and sibling.opening_tag in HEADINGS and sibling.links
             return strong and sibling.tag == best.tag and not is_teaser
         if sibling.tag in HEADINGS:
             return place < place_of_best
@@ -404,19 +297,45 @@ def _keep_with_siblings(best: _Element, page: _Page) -> None:
             return True
         if sibling.tag in PROSE and not best.is_content:
             return sibling.chars >= LOOSE_PARAGRAPH_CHARS
-        return strong or (alike and (bool(best.words) or best.tag == "section"))
+        return strong or (alike and (bool(best.names.words) or best.tag == "section"))
+
+    def is_menu(element: Element) -> bool:
+        if element.link_density <= MENU_LINK_DENSITY or element.tag not in _LISTS:
+            return False
+        cites = best.tag == "article" or element.outward_links > element.links / 2
+        return not (cites and element.link_chars >= CITATION_CHARS * element.links)
 
     top_points = max(element.points * (1 - element.link_density) for element in page.elements)
     place_of_best = page.elements.index(best)
     headlines = (
         place
         for place, element in enumerate(page.elements)
-        if element.tag == "h1" and element.parent is best.parent and not best.opens_with_heading
+        if element.tag == "h1" and element.parent is best.parent
     )
-    place_of_headline = next(headlines, place_of_best)
+    has_own_heading = best.opening_tag in HEADINGS
+    place_of_headline = place_of_best if has_own_heading else next(headlines, place_of_best)
     best.kept = best.link_density < 1
     for place, element in enumerate(page.elements[1:], start=1):
-        is_list = element.tag in BLOCKS and element.tag not in PARAGRAPHS
-        if element is not best and not (is_list and element.link_density > MENU_LINK_DENSITY):
+        if element is not best and not is_menu(element):
             beside = element.parent is best.parent and element.link_density <= MENU_LINK_DENSITY
             element.kept = element.parent.kept or (beside and belongs(element, place))
+
+
+def _without_replies(blocks: list[Block]) -> list[Block]:
+    """Cut off the row of signed posts with which a text ends, if it has prose of its own before."""
+
+    def is_reply(block: Block) -> bool:
+        for _, box in zip(ANCESTOR_SHARES, block.owner.lineage()):
+            if box.tag != "li" and _is_post(box) and box.parent.posts >= THREAD_POSTS:
+                return box.chars >= FULL_PARAGRAPH_CHARS * (box.blocks - 1)
+        return False
+
+    cut = len(blocks)
+    for place in reversed(range(len(blocks))):
+        block = blocks[place]
+        is_title = place + 1 == cut < len(blocks) and block.owner.tag in HEADINGS
+        if is_reply(block) or is_title:
+            cut = place
+        elif len(block.text) >= LOOSE_PARAGRAPH_CHARS:
+            return blocks[:cut]
+    return blocks

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhaul.llm.html_text import extract, extract_pages
+from tallyhaul.llm.html_text import award_points, extract, extract_pages, score
+from tallyhaul.llm.html_tree import CONTENT_WORDS, FURNITURE_WORDS, Page
 from tallyhaul.llm.queries import page_texts, read_table
 from tests.llm.corpus import prose, with_clashes
 from tests.support import frame, tuples
@@ -58,14 +59,103 @@ PAGES = {
         <div><h3>8 voices</h3>{POSTS}</div>""",
     "teaser for another article": f"""<article><h1>Title</h1>{STORY}</article>
         <article><h3><a href="/next">Next story</a></h3><p>{prose(6, 70)}</article>""",
+    "frame named after its header": f"""<div class="sticky-header">
+        <article><header><h1>Title</h1></header>{STORY}</article></div>""",
+    "frame with a sidebar to one side": f"""<h1>Site</h1><div class="page sidebar-right">
+        <article><h2>Title</h2>{STORY}</article></div><footer>{TWO}</footer>""",
+    "frame with a closed menu": f"""<div class="site menu-closed">
+        <div><h1>Title</h1>{STORY}</div></div><div>Imprint</div>""",
+    "post that can be shared": f"""<div class="post share-enabled"><h3>Title</h3>{STORY}</div>
+        <div>Imprint</div>""",
+    "menu that is never closed": f"<nav><ul>{LINKS}</ul><article><h1>Title</h1>{STORY}</article>",
+    "sections named after their topics": f"""<article><h1>Title</h1>
+        <section id="social-history"><p>{ONE}</section><section id="market-share"><p>{TWO}</section>
+        <section id="binary-search"><p>{THREE}</section>
+        <section class="share-bar"><p>{TWO}</section><div class="house-ad">{TWO}</div></article>""",
+    "list of comments inside the article": f"""<article><h1>Title</h1>{STORY}
+        <ol class="commentlist"><li><p>{CHATTER}<li><p>{TWO}</ol></article>""",
+    "signed posts inside the article": f"<article><h1>Title</h1>{STORY}<h3>Voices</h3>{POSTS}",
+    "box of posts inside the article": f"<article><h1>Title</h1>{STORY}<div>{POSTS}</div>",
 }
 
+# Articles that a headline or tag identifies, with a hole for the names of each of their ancestors.
+FRAMED = [
+    f"""<body {{}}><div>We use biscuits, {ONE}</div><div {{}}><div class="menu">{LINKS}</div>
+        <div {{}}>{article}<div id="comments"><p>{CHATTER}</div></div></div><div>Imprint</div>"""
+    for article in (
+        f"<article><header><h1>Title</h1></header>{STORY}</article>",
+        f"<article><h2>Title</h2>{STORY}</article>",
+        f"<div><h1>Title</h1>{STORY}</div>",
+    )
+]
+NAMES = st.lists(st.sampled_from([*sorted(FURNITURE_WORDS | CONTENT_WORDS), " ", "-", "open"]))
+
+# Anonymous boxes of paragraphs, which are given by their plain and their linked text.
+TEXTS = st.text("ab,", min_size=1, max_size=300)
+TREES = st.recursive(st.tuples(TEXTS, st.just("") | TEXTS), lambda box: st.lists(box, min_size=2))
+
 
 @pytest.mark.parametrize("layout", PAGES)
 def test_the_article_is_found_in_any_layout(layout):
     assert extract(PAGES[layout]) == f"Title {ONE} {TWO} {THREE}"
 
 
+@settings(deadline=None)
+@given(st.sampled_from(FRAMED), st.tuples(NAMES, NAMES, NAMES))
+def test_no_name_on_an_ancestor_changes_the_article(page, names):
+    named = page.format(*(f'class="{"".join(words)}"' for words in names))
+    assert extract(named) == f"Title {ONE} {TWO} {THREE}"
+
+
+def markup(node) -> str:
+    if isinstance(node, tuple):
+        return "<p>{}<a href=x>{}</a></p>".format(*node)
+    return f"<div>{''.join(map(markup, node))}</div>"
+
+
+def plain_scores(box: list) -> list[float]:
+    """The score of a box and of all boxes in it, each worked out from scratch."""
+
+    def paragraphs(node, depth: int) -> list[tuple]:
+        if isinstance(node, tuple):
+            return [(depth, "".join(node), node[1])]
+        return [found for child in node for found in paragraphs(child, depth + 1)]
+
+    below = paragraphs(box, -1)
+    points = sum(
+        (min(len(text) / 25, 1) + len(text) / 100 + text.count(",")) / [1, 2, 6, 9, 12][depth]
+        for depth, text, _ in below
+        if depth < 5
+    )
+    density = sum(len(link) for *_, link in below) / sum(len(text) for _, text, _ in below)
+    inner = (plain_scores(child) for child in box if isinstance(child, list))
+    return sum(inner, [points * (1 - density)])
+
+
+@settings(deadline=None)
+@given(st.lists(TREES, min_size=2, max_size=4))
+def test_scores_equal_those_of_a_plain_recursion(tree):
+    page = Page(markup(tree))
+    award_points(page)
+    found = [score(element) for element in page.elements if element.tag == "div"]
+    assert found == pytest.approx(plain_scores(tree))
+
+
+def test_parts_of_an_article_stay_although_they_are_named_or_linked_like_furniture():
+    page = f"""<article><h1>Title</h1><p>{ONE} Call <code class="search">find</code> now.
+        <table><tr class="header"><th>Year<th>Site<tr><td>2020<td><a href="/a">here</a></table>
+        <p><a class="share" href="/s">Share</a> | <span class="ad">Advertisement</span>
+        <ul><li><a href="/b">The first source</a><li><a href="/c">The second source</a></ul>
+        <ul><li><a href="/">Home</a><li><a href="#">Top</a></ul></article>"""
+    kept = "Call find now. Year Site 2020 here The first source The second source"
+    assert extract(page).replace(" |", "") == f"Title {ONE} {kept}"
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    furniture = f'<nav>{LINKS}</nav><div class="ad">{ONE}</div><footer>Imprint, terms</footer>'
+    assert extract(furniture) == extract(f"{furniture}<article><h1></h1></article>") == ""
+
+
 def test_short_blocks_links_and_references_stay():
     page = """<article><h1>A&amp;B</h1><p>un<b>broken</b>  &#233;&#x1F642;\n&lt;p&gt; &amp;lt;
         <p><a href="/x">Source</a><ul><li>one<li>two</ul><table><tr><td>3<td>4</table></article>"""
