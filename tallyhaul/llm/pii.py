@@ -9,6 +9,9 @@ identifiers of forms that no rule describes, and those can in turn vouch for fur
 Two guards keep the search from drifting. A pattern needs several different trusted identifiers, so
 copies of one text prove nothing. And it must be specific: of all its occurrences in the corpus, a
 fair share has to be next to an identifier, which rules out common words.
+
+Some identifiers, such as user names, look like any word. The most reliable patterns therefore also
+propose whatever else fills their slot, and a filler is accepted if it seldom occurs anywhere else.
 """
 
 from collections.abc import Callable
@@ -18,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhaul.functions.literals import literal_table
 from tallyhaul.llm.expressions import (
     let,
     running,
@@ -27,7 +31,7 @@ from tallyhaul.llm.expressions import (
     whole_text,
 )
 from tallyhaul.llm.screening import keep_listed
-from tallyhaul.operators.joins import attach
+from tallyhaul.operators.joins import attach, attach_sparse, keep_matching
 from tallyhaul.workspace import measured_table, scratch_table
 
 
@@ -73,7 +77,6 @@ CANDIDATE = (
     rf"(?<![\p{{L}}0-9._%+/@(-])(?=[\p{{L}}._%+/(-]*+[0-9@])[+(]*+{_LETTER}++"
     rf"(?:(?:{_JOINT}|@){_LETTER}++|(?<=[0-9])[ ().-]{{1,3}}+[0-9]++(?![\p{{L}}@]))*+"
 )
-MIN_CANDIDATE_CHARS = 5
 
 # A long mix of letters and digits may be an access key or a harmless checksum. It serves as a seed,
 # but is itself marked only where an accepted pattern introduces it.
@@ -83,9 +86,14 @@ RANDOM_KEY = r"^(?=[A-Za-z0-9_-]{24,}+$)[0-9]*+(?:[^0-9]++[0-9]++){5}"
 TELLING_CHARACTER = "[0-9@]"
 
 CONTEXT_WORD = r"\p{L}++"
-CONTEXT_CHARS = 80
+_FIRST_TWO_WORDS = rf"^(?:\P{{L}}*+{CONTEXT_WORD}){{0,2}}+"
+
+# A candidate, or else a word (group 2) and the whole filler that begins with it, if any (group 1).
+_FILLER = rf"(?<!\p{{L}}[._-])@?{CONTEXT_WORD}(?:[._-]{CONTEXT_WORD})*+"
+TOKEN = rf"{CANDIDATE}|(?=({_FILLER})?)@?({CONTEXT_WORD})"
 
 NO_SPANS = "CAST(array() AS ARRAY<STRUCT<start: LONG, end: LONG, kind: STRING>>)"
+_FILLERS = "digest BINARY, filler STRUCT<token: INT, length: INT>"
 
 
 @dataclass(frozen=True)
@@ -94,12 +102,14 @@ class Bootstrap:
 
     `min_support` counts distinct trusted identifiers. A pattern's confidence is the summed
     confidence of its identifiers over one more than their number. `min_specificity` is the share of
-    the pattern's occurrences in the corpus that are next to a candidate.
+    the pattern's occurrences in the corpus that are next to a candidate. A filler's score is its
+    pattern's confidence and specificity, times the share of its own occurrences that were proposed.
     """
 
     min_support: int = 3
     min_confidence: float = 0.6
     min_specificity: float = 0.1
+    min_filler_score: float = 0.5
     passes: int = 5
 
 
@@ -116,10 +126,10 @@ def find_spans(
 
     They come by kind, in the order of `RULES` and then the learned ones, and within a kind by
     start. Spans of different kinds may overlap. Null and empty texts have none, and repeated rows
-    stay.
+    stay. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
-    texts = docs.select(F.col(id_column).alias("row"), whole_text(text_column).alias("text"))
-    return _with_spans(texts, settings).select(F.col("row").alias(id_column), "spans")
+    rows = docs.select(F.struct(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
+    return _with_spans(rows, "text", settings).select(F.col("row.id").alias(id_column), "spans")
 
 
 def redact(
@@ -130,26 +140,42 @@ def redact(
     Overlapping spans become one placeholder. Texts without a span, null ones included, and all
     other columns are unchanged.
     """
-    texts = docs.select(F.struct("*").alias("row"), whole_text(text_column).alias("text"))
     masked = F.when(F.size("spans") > 0, _masked(F.col("text"), F.sort_array("spans")))
     row = F.col("row").withField(text_column, masked.otherwise(F.col("row")[text_column]))
+    marked = _with_spans(docs.select(F.struct("*")), text_column, settings)
     # A generator, unlike a projection, is not copied into each of the columns that it feeds.
-    return _with_spans(texts, settings).select(F.inline(F.array(row)))
+    return marked.select(F.inline(F.array(row)))
 
 
-def _with_spans(texts: DataFrame, settings: Bootstrap) -> DataFrame:
+def _with_spans(rows: DataFrame, text_field: str, settings: Bootstrap) -> DataFrame:
+    """The one struct column of `rows` as `row`, with its non-null `text` and all its `spans`."""
+    rows, text = rows.toDF("row"), whole_text(f"row.`{text_field}`").alias("text")
+    texts = rows.select(text)
     mentions = find_mentions(texts)
-    patterns = learn_patterns(texts, mentions, settings).select("pattern", "confidence")
+    patterns = learn_patterns(texts, mentions, settings)
     unseen = mentions.where("NOT found").withColumn("pattern", F.explode("patterns"))
-    span = F.struct("start", "end", F.lit(LEARNED_KIND).alias("kind"))
+    shaped = keep_matching(unseen, patterns.select("pattern")).select(
+        "digest", F.struct("start", "end", F.lit(LEARNED_KIND).alias("kind")).alias("span")
+    )
     learned = (
-        attach(unseen, patterns, ["pattern"], "inner")
+        shaped.unionByName(accepted_fillers(texts, patterns, settings), allowMissingColumns=True)
         .groupBy("digest")
-        .agg(F.sort_array(F.collect_set(span)).alias("learned"))
+        .agg(F.collect_set("span").alias("learned"), F.collect_set("filler").alias("fillers"))
     )
-    marked = attach(texts.withColumn("digest", text_digest(F.col("text"))), learned, ["digest"])
-    spans = F.concat(rule_spans(F.col("text")), F.coalesce("learned", F.expr(NO_SPANS)))
-    return marked.select(*texts.columns, spans.alias("spans"))
+    marked = attach_sparse(rows.withColumn("digest", text_digest(text)), learned, ["digest"])
+
+    def located(tokens: Column, filler: Column) -> Column:
+        start = tokens[filler["token"]]["start"]
+        span = {"start": start, "end": start + filler["length"], "kind": F.lit(LEARNED_KIND)}
+        return F.struct(*(value.alias(name) for name, value in span.items()))
+
+    plain = let(
+        _matches(F.col("text"), TOKEN),
+        lambda tokens: F.transform("fillers", lambda filler: located(tokens, filler)),
+    )
+    added = F.when(F.size("fillers") > 0, F.concat("learned", plain)).otherwise(F.col("learned"))
+    spans = F.concat(rule_spans(F.col("text")), F.coalesce(F.sort_array(added), F.expr(NO_SPANS)))
+    return marked.select("*", text).select("row", "text", spans.alias("spans"))
 
 
 def rule_spans(text: Column) -> Column:
@@ -217,11 +243,12 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     telling = texts.where(F.col("text").rlike(TELLING_CHARACTER))
     digested = telling.select(text_digest(F.col("text")).alias("digest"), "text")
     matches = digested.select("digest", F.inline(_matches(F.col("text"), CANDIDATE)))
-    near = matches.where(F.length("value") >= MIN_CANDIDATE_CHARS).withColumns(
+    nearest_before = F.reverse(F.regexp_extract(F.reverse("before"), _FIRST_TWO_WORDS, 0))
+    near = matches.withColumns(
         {
-            "before": F.reverse(_words(F.right("before", F.lit(CONTEXT_CHARS)))),
+            "before": F.reverse(_words(nearest_before)),
             "found": F.size(rule_spans(F.col("value"))) > 0,
-            "after": _words(F.left("after", F.lit(CONTEXT_CHARS))),
+            "after": _words(F.regexp_extract("after", _FIRST_TWO_WORDS, 0)),
         }
     )
     before, after = (F.get("before", 1), F.get("before", 0)), (F.get("after", 0), F.get("after", 1))
@@ -240,12 +267,12 @@ def find_mentions(texts: DataFrame) -> DataFrame:
 def learn_patterns(
     texts: DataFrame, mentions: DataFrame, settings: Bootstrap = DEFAULT_BOOTSTRAP
 ) -> DataFrame:
-    """The accepted patterns of a corpus and its mentions: `pattern`, `confidence` and `support`."""
+    """Each accepted `pattern` of a corpus, with its `confidence`, `support` and `specificity`."""
     graph = _specific_graph(texts, mentions, settings)
     scored = graph.withColumn("trust", F.when(F.col("seed"), 1.0))
     known = 0
     for _ in range(max(settings.passes, 1)):
-        rated = scored.groupBy("pattern").agg(
+        rated = scored.groupBy("pattern", "specificity").agg(
             (F.sum("trust") / (F.count("*") + 1)).alias("confidence"),
             F.count("trust").alias("support"),
         )
@@ -258,7 +285,8 @@ def learn_patterns(
         if seen["all"] == known:
             break
         known = seen["all"]
-        vouched = attach(graph, accepted, ["pattern"], "inner").groupBy("instance")
+        confidences = accepted.select("pattern", "confidence")
+        vouched = attach(graph, confidences, ["pattern"], "inner").groupBy("instance")
         scored = attach(graph, vouched.agg(F.max("confidence").alias("trust")), ["instance"])
         scored = scored.withColumn("trust", F.when(F.col("seed"), 1.0).otherwise(F.col("trust")))
     return accepted
@@ -284,10 +312,56 @@ def _specific_graph(texts: DataFrame, mentions: DataFrame, settings: Bootstrap)
     pair = (F.get("words", F.col("at") - 1), F.col("word"))
     slots = places.select(F.explode(F.array(*map(F.xxhash64, _patterns(pair, pair)))).alias("hash"))
     occurrences = keep_listed(slots, varied.select("hash")).groupBy("hash").count()
-    is_specific = F.col("filled") >= settings.min_specificity * F.col("count")
-    specific = varied.join(occurrences, "hash").where(is_specific).select("pattern", "instances")
+    specific = (
+        varied.join(occurrences, "hash")
+        .selectExpr("pattern", "least(filled / count, 1) AS specificity")
+        .where(F.col("specificity") >= settings.min_specificity)
+    )
     graph = attach(edges, specific, ["pattern"], "inner")
-    return scratch_table(graph.select("pattern", "instance", "seed"), "pattern-graph")
+    return scratch_table(graph.drop("filled"), "pattern-graph")
+
+
+def accepted_fillers(
+    texts: DataFrame, patterns: DataFrame, settings: Bootstrap = DEFAULT_BOOTSTRAP
+) -> DataFrame:
+    """The plain words that accepted `patterns` mark as identifiers.
+
+    Each has its text's `digest`, and as `filler` its place among the `TOKEN`s and its length. The
+    texts are read only if some pattern that is reliable enough has a slot without a candidate.
+    """
+    rated = (
+        patterns.where("specificity < 1")
+        .selectExpr("xxhash64(pattern) AS hash", "confidence * specificity AS rating")
+        .where(F.col("rating") >= settings.min_filler_score)
+    )
+    if rated.isEmpty():
+        return literal_table(texts.sparkSession, [], _FILLERS)
+
+    fillers, words = (F.regexp_extract_all("text", F.lit(TOKEN), group) for group in (1, 2))
+    tokens = texts.select(text_digest(F.col("text")).alias("digest"), words.alias("words"), "text")
+    tokens = tokens.select("digest", "words", F.posexplode_outer(fillers).alias("token", "value"))
+    tokens = tokens.where("value <> ''").withColumn("instance", F.xxhash64(F.lower("value")))
+
+    def word(offset: Column | int) -> Column:
+        return F.lower(F.get("words", F.col("token") + offset))
+
+    parts = F.length("value") - F.length(F.translate("value", "._-", "")) + 1
+    around = _patterns((word(-2), word(-1)), (word(parts), word(parts + 1)))
+    slots = tokens.withColumn("hash", F.explode(F.array(*map(F.xxhash64, around))))
+    filler = F.struct("token", F.length("value").alias("length")).alias("filler")
+    hits = keep_listed(slots, rated.select("hash")).select("hash", "digest", filler, "instance")
+    hits = scratch_table(hits, "proposals")
+
+    # Copies of a text share its digest, so a place is proposed as often as by any one pattern.
+    place = ("digest", "filler", "instance")
+    by_pattern = attach(hits.groupBy(*place, "hash").count(), rated, ["hash"])
+    proposals = by_pattern.groupBy(*place).agg(F.max("count"), F.max("rating"))
+    proposals = scratch_table(proposals.toDF(*place, "copies", "rating"), "proposed-places")
+    proposed = proposals.groupBy("instance").agg(F.sum("copies").alias("proposed"))
+    anywhere = keep_listed(tokens, proposed.select("instance")).groupBy("instance").count()
+    scored = attach(proposals, proposed.join(anywhere, "instance"), ["instance"])
+    is_accepted = F.expr("rating * proposed / count") >= settings.min_filler_score
+    return scored.where(is_accepted).select("digest", "filler")
 
 
 def _masked(text: Column, sorted_spans: Column) -> Column:

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhaul.llm import pii
@@ -94,6 +95,43 @@ def test_patterns_discover_unseen_identifiers_over_two_passes(as_if_large):
     assert learned(pii.Bootstrap()) == [*handles, *handles, "ZX-4410-Q"]
 
 
+def test_a_learned_cue_marks_short_distant_and_wordlike_identifiers(spark):
+    cued = ["4471", "john_smith", "@jsmith", "J.Smith-Jones", "jsmith", "-" * 100 + " mara77"]
+    texts = [f"🙂 Reach me at {value}, not my home." for value in [*cued, "home"]]
+    texts += [f"reach me at user{n}@mail.example" for n in range(40)]
+    docs = documents(spark, [*enumerate(texts), (1, texts[1])])
+    masked = tuples(pii.redact(docs).where("doc_id < 7").distinct(), "doc_id", "text")
+    assert [text.removeprefix("🙂 Reach me at ").strip("- ") for _, text in masked] == [
+        *["<IDENTIFIER>, not my home."] * 6,
+        "home, not my home.",
+    ]
+
+
+def test_the_graph_is_scored_as_plain_iteration_scores_it(spark):
+    pick, settings = random.Random(5), pii.Bootstrap(min_confidence=0.5)
+    values = [f"user{n}@mail.example" for n in range(16)] + [f"id{n}" for n in range(20)]
+    fillers = {cue * 3: pick.sample(values, pick.randrange(2, 12)) for cue in "abcdefghijklmnop"}
+    trust, passes = {value: 1.0 for value in values if "@" in value}, []
+    for _ in range(settings.passes):
+        rated = {
+            cue: sum(trust.get(value, 0) for value in own) / (len(own) + 1)
+            for cue, own in fillers.items()
+            if len(trust.keys() & own) >= settings.min_support
+        }
+        passes.append({cue: rated[cue] for cue in rated if rated[cue] >= settings.min_confidence})
+        if len(passes) > 1 and len(passes[-1]) == len(passes[-2]):
+            break
+        for cue, confidence in passes[-1].items():
+            trust |= {value: max(trust.get(value, 0), confidence) for value in fillers[cue]}
+
+    lines = (f"{cue} {value}" for cue, own in fillers.items() for value in own)
+    texts = frame(spark, "text STRING", zip(lines))
+    found = pii.learn_patterns(texts, pii.find_mentions(texts), settings)
+    expected = {f"{cue} _": confidence for cue, confidence in passes[-1].items()}
+    assert len(passes) > 2
+    assert dict(tuples(found, "pattern", "confidence")) == pytest.approx(expected)
+
+
 def test_random_keys_are_masked_only_in_a_context_that_they_have_taught(spark):
     keys = [hashlib.sha1(bytes([n])).hexdigest() for n in range(9)]
     texts = [f'api secret = "{key}"' for key in [*keys[1:], "hunter-2024"]] + [f"see {keys[0]}"]
