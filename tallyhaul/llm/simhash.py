@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.llm.duplicates import Forest, class_node, with_groups
 from tallyhaul.llm.expressions import whole_text
-from tallyhaul.operators.joins import attach
+from tallyhaul.operators.joins import attach, attach_sparse
 from tallyhaul.workspace import measured_table, scratch_table
 
 SHINGLE_WORDS = 3
@@ -53,6 +53,7 @@ def near_duplicates(
     Fingerprints link at `max_bits` differing bits or fewer, and links are followed transitively.
     Null and blank texts have fingerprint zero and link like any other. Repeated rows stay. A null
     id takes part but names no group, so `component_id` is null only in a group without any id.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     rows = _grouped_rows(docs, shingle_words, max_bits, id_column, text_column)
     return rows.select(
@@ -71,16 +72,37 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicates`: the one with the least id.
 
-    That also holds if rows or ids repeat, or ids are null; such ties go by the text's hash.
+    That also holds if rows or ids repeat, or ids are null; such ties go by the text's hash. All
+    columns pass through unchanged, and rows that neither lose nor repeat are never shuffled.
     """
     rows = _grouped_rows(docs, shingle_words, max_bits, id_column, text_column)
-    leaders = rows.where("content = root.content AND id <=> root.id").groupBy("content", "id")
-    keys = leaders.agg(F.concat_ws(":", F.min("text_hash"), "id").alias("key")).select("key")
-    key = F.concat_ws(":", F.xxhash64(whole_text(text_column)), id_column)
-    # Spark applies a limit of one row per key before the shuffle too, which disarms repeated rows.
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
-    distinct = docs.select(key.alias("key"), F.struct("*").alias("doc")).withColumn("copy", copy)
-    return distinct.where("copy = 1").join(keys, "key").select("doc.*")
+    versions = rows.groupBy("content", "id", "text_hash").agg(
+        F.count("*").alias("copies"),
+        F.expr("bool_or(content = root.content AND id <=> root.id) AS is_root"),
+    )
+    versions = scratch_table(versions, "text-versions")
+    leaders = versions.where("is_root").groupBy("content", "id").agg(F.min("text_hash"))
+    leaders = leaders.toDF("content", "id", "text_hash").select(_key(), F.lit(True).alias("leads"))
+    judged = versions.select(_key(), "copies").join(leaders, "key", "left").fillna(False)
+    contested, seen = measured_table(
+        judged.where("NOT leads OR copies > 1").drop("copies"),
+        "contested",
+        repeats=F.count_if("leads"),
+    )
+
+    text_hash = F.xxhash64(whole_text(text_column))
+    keyed = docs.select(_key(text_hash, id_column), F.struct("*").alias("doc"))
+    marked = attach_sparse(keyed, contested, ["key"])
+    kept = marked.where("leads IS NULL")
+    if seen["repeats"]:
+        # Spark applies a limit of one row per key before the shuffle too, which disarms hot rows.
+        copy = F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0)))
+        kept = kept.union(marked.where("leads").withColumn("n", copy).where("n = 1").drop("n"))
+    return kept.select("doc.*")
+
+
+def _key(text_hash: Column | str = "text_hash", id_column: str = "id") -> Column:
+    return F.concat_ws(":", text_hash, id_column).alias("key")
 
 
 def _grouped_rows(
