@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.functions.literals import literal_table
 from tallyhaul.llm.duplicates import Forest, class_node, with_groups
-from tallyhaul.workspace import scratch_table
+from tallyhaul.workspace import measured_table, scratch_table
 
 THRESHOLD = 0.9
 
@@ -43,6 +43,10 @@ SPARSE_SHARE = 0.005
 # The first axis is cut into this many slabs per greatest distance of two linked unit vectors.
 SLABS_PER_REACH = 16
 
+# Only so many leading coordinates are rotated, which bounds the size of the axes. That is still a
+# rotation of the whole vector, so it changes no result.
+MAX_ROTATED = 2048
+
 # Bounds are taken in single precision. This slack is far more than their rounding error.
 ROUNDING = 1e-4
 
@@ -59,7 +63,9 @@ def near_duplicates(
     Each row gives its id, `n_links` to other rows, the least id reachable as `component_id`, and
     `kept`: whether that is its own. Vectors that are null, empty or zero, or hold a null or
     non-finite component, link with nothing; nor do vectors of different lengths. Repeated rows stay
-    and link with each other. A null id takes part, but names no group and is never kept.
+    and link with each other. A null id takes part, but names no group and is never kept. A
+    vector may have any length. Other columns are ignored whatever their names, and an empty table
+    gives no rows.
 
     `block_rows` overrides the size of the blocks, which does not affect the result.
     """
@@ -76,16 +82,16 @@ def near_duplicates(
         .groupBy("content", "vector")
         .agg(class_node(F.min("id"), F.col("content")).alias("node"), F.count("*").alias("uses"))
     )
-    classes = scratch_table(counted, "distinct-vectors")
-    sizes = dict(classes.groupBy(F.size("vector")).sum("uses").collect())
-    tiles = (_compare(classes, size, threshold, block_rows) for size in sizes)
+    classes, seen = measured_table(counted, "distinct-vectors", uses=F.sum("uses"))
+    shared_sizes = classes.groupBy(F.size("vector")).count().where("count > 1").collect()
+    tiles = (_compare(classes, size, threshold, block_rows) for size, _ in shared_sizes)
     found = scratch_table(reduce(DataFrame.union, tiles, _findings(classes).limit(0)), "tile-links")
 
     partners = found.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
     linked = classes.join(partners, "node", "left").selectExpr(
         "content", "node", "uses", "coalesce(partners, 0) + uses - 1 AS n_links"
     )
-    grouped = with_groups(rows.drop("vector"), linked, found, sum(sizes.values()))
+    grouped = with_groups(rows.drop("vector"), linked, found, seen["uses"] or 0)
     component = F.coalesce("root.id", "id")
     return grouped.select(
         F.col("id").alias(id_column),
@@ -123,9 +129,10 @@ def principal_axes(vectors: DataFrame, size: int) -> np.ndarray:
 
     The vectors are not centred, as that would change their cosines.
     """
+    size = min(size, MAX_ROTATED)
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = (_unit(_scaled(batch["vector"])) for batch in batches if len(batch))
+        units = (_unit(_scaled(batch["vector"]))[:, :size] for batch in batches if len(batch))
         total = sum((unit.T @ unit for unit in units), np.zeros((size, size)))
         yield pa.record_batch({"cell": np.arange(size * size), "moment": total.ravel()})
 
@@ -141,7 +148,8 @@ def _compare(classes: DataFrame, size: int, threshold: float, block_rows: int |
 
     @F.arrow_udf("long")
     def slab_of(vectors: pa.Array) -> pa.Array:
-        return pa.array((_unit(_scaled(vectors)) @ axes.value[:, 0] // width).astype(np.int64))
+        first = _unit(_scaled(vectors))[:, : len(axes.value)] @ axes.value[:, 0]
+        return pa.array((first // width).astype(np.int64))
 
     tiles = _tiles(members.withColumn("slab", slab_of("vector")), size, block_rows)
     return tiles.groupBy("low", "high").applyInArrow(
@@ -198,7 +206,8 @@ def _link_tile(tile: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
     nodes, uses, vectors = blocks.flatten().flatten()
     uses, first_block = uses.to_numpy(), len(blocks[0])
     originals = _scaled(vectors)
-    rotated = RotatedVectors(_unit(originals) @ axes)
+    head, tail = np.hsplit(_unit(originals), [len(axes)])
+    rotated = RotatedVectors(np.hstack([head @ axes, tail]))
 
     forest, partners = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
     first_column = 0 if tile["low"][0] == tile["high"][0] else first_block

@@ -85,3 +85,11 @@ def test_a_cosine_exactly_at_the_threshold_links(spark):
 
 def test_no_vectors(spark):
     assert near_duplicates(embeddings(spark, [])).collect() == []
+
+
+def test_very_long_vectors_are_rotated_only_in_part(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "MAX_ROTATED", 40)
+    first, other, noise = np.random.default_rng(0).normal(size=(3, 50_000))
+    rows = [first, first + 0.4 * noise, first + 0.6 * noise, other, np.ones(70_000)]
+    found = near_duplicates(embeddings(spark, enumerate(row.tolist() for row in rows)))
+    assert [row[1:3] for row in tuples(found)] == [(1, 0), (2, 0), (1, 0), (0, 3), (0, 4)]
