@@ -88,7 +88,8 @@ def features(text: Column) -> Column:
 def describe(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each row's `doc_id` and `features`, stored, so that fitting and scoring share one pass.
 
-    Repeated rows stay. A null or blank text has null features.
+    Repeated rows stay. A null or blank text has null features. Other columns are ignored whatever
+    their names, and an empty table gives no rows.
     """
     described = docs.select(id_column, features(whole_text(text_column))).toDF("doc_id", "features")
     return scratch_table(described, "quality-features")

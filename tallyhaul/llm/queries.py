@@ -27,6 +27,7 @@ from tallyhaul.llm import (
 )
 from tallyhaul.llm.katz.model import train_and_score
 from tallyhaul.llm.neighbours import NeighbourIndex
+from tallyhaul.operators.bloom import BloomFilter
 from tallyhaul.sources.tables import table_path
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -67,6 +68,12 @@ def quality_model(described: DataFrame, data_dir: str) -> quality.QualityModel:
     return quality.fit_to_labels(described, labels.where(~in_fold(0, 5)))
 
 
+def labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All labelled documents and hardly any others, picked without shuffling a text."""
+    ids = read_table(spark, data_dir, "labels").select("doc_id")
+    return BloomFilter(ids, ids.count()).suspects(read_table(spark, data_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, whether it passes, and whether its label was held out."""
     described = quality.describe(read_table(spark, data_dir, "documents"))

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyhaul.operators import joins
 from tallyhaul.sources.tables import table_path
 from tests.llm.corpus import documents, prose
-from tests.support import frame, tuples
+from tests.support import frame, recording, scans_below_shuffles, tuples
 
 CLEAN = [(n, prose(n, 150 + 10 * n)) for n in range(40)]
 JUNK = [(100 + n, prose(100 + n, 80).replace(" ", "### ")) for n in range(20)]
@@ -74,3 +75,22 @@ def test_a_stage_without_documents(spark, tmp_path, name):
     data_dir = data_folder(spark, tmp_path, [])
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     assert dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir).collect() == []
+
+
+def test_only_suspect_documents_are_shuffled_once_nothing_can_be_broadcast(
+    as_if_large, tmp_path, monkeypatch
+):
+    cued = [(600 + n, f"{prose(600 + n, 90)} Login as user{n}@mail.example") for n in range(9)]
+    cued += [(700, f"{prose(700, 90)} Login as mara77"), (701, prose(701, 30_000))]
+    data_dir = data_folder(as_if_large, tmp_path, CLEAN + BLANK + COPIES[:2] + LEAKED + cued)
+    docs, suspects = as_if_large.read.parquet(table_path(data_dir, "documents")), []
+    monkeypatch.setattr(joins, "scratch_table", recording(joins.scratch_table, suspects))
+
+    # An address is masked where it lies, so only the learned identifier makes a suspect.
+    outcomes = [([201, 300, 301], 3), ([400], 1), ([*range(600, 609), 700], 1)]
+    for (_, stage), (changed, suspected) in zip(corpus_pipeline.STAGES[1:], outcomes):
+        result = stage(as_if_large, docs, data_dir)
+        assert tuples(docs.subtract(result), "doc_id") == list(zip(changed))
+        assert suspects.pop().count() == suspected
+        shuffled = " ".join(scans_below_shuffles(result))
+        assert "suspects" in shuffled and "documents.parquet" not in shuffled

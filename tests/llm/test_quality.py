@@ -77,3 +77,27 @@ def test_without_both_labels_every_text_passes(spark):
     assert tuples(model.classify(docs), "doc_id", "predicted") == [(1, 1), (2, 0)]
     empty = quality.describe(documents(spark, []))
     assert quality.fit_to_labels(empty, frame(spark, LABELS, [])).classify(empty).collect() == []
+
+
+def test_fit_scores_and_cut_match_plain_gradient_descent(spark):
+    rows = [*ROWS[:40], (40, prose(40, 60_000)), *((41 + n, text_of(1)) for n in range(40))]
+    pairs = [(good, bad) for good in range(1, 41) for bad in range(0, 40, 4) if good % 4]
+    described = quality.describe(documents(spark, rows))
+    features = np.array([values for _, values in tuples(described)])
+
+    gaps = np.array([features[good] - features[bad] for good, bad in pairs])
+    weights, speed = np.zeros((2, gaps.shape[1]))
+    step = 1 / (np.linalg.norm(gaps, 2) ** 2 / len(gaps) / 4 + quality.RIDGE)
+    for _ in range(20_000):
+        slope = quality.RIDGE * weights - (gaps.T / (1 + np.exp(gaps @ weights))).mean(axis=1)
+        speed = 0.99 * speed - step * slope
+        weights = weights + speed
+    merits = np.vecdot(features, weights)
+
+    # Half of the documents are one text, so the median ties with all of its copies.
+    preferences = frame(spark, "preferred_id LONG, rejected_id LONG", pairs)
+    model = quality.fit_to_preferences(described, preferences, reject_share=0.5)
+    _, scores, predicted = zip(*tuples(model.classify(described)))
+    assert model.weights == pytest.approx(weights, abs=1e-4)
+    assert scores == pytest.approx(0.3 / (0.3 + 0.7 * np.exp(np.median(merits) - merits)), abs=1e-4)
+    assert list(predicted) == list(merits >= merits[1]) and all(predicted[41:])
