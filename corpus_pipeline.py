@@ -5,6 +5,9 @@ Personal data in the rest is masked, and the result is tokenized and packed. Eve
 as Parquet and read again, so the next one starts from a table rather than from a long lineage.
 A run that was stopped goes on after its last finished stage if it is repeated with `--resume`.
 
+Every stage reads whole texts of any length, and gives no rows for none. All but the last pass extra
+columns through unchanged, whatever their names.
+
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data> <output>
 """
 
@@ -15,35 +18,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul import filesystem
-from tallyhaul.llm import decontamination, packing, pii, quality, simhash
-from tallyhaul.llm.queries import PACKING_TOKENIZER, quality_model, read_table, tokenizer_path
+from tallyhaul.llm import decontamination, packing, pii, quality, queries, simhash
+from tallyhaul.llm.queries import PACKING_TOKENIZER, read_table, tokenizer_path
 from tallyhaul.session import build_session
 from tallyhaul.workspace import new_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass a quality model of the folder's labelled documents. Blank ones go."""
-    described = quality.describe(read_table(spark, sf_dir, "documents"))
-    return quality_model(described, sf_dir).keep_passing(docs)
+    """The documents that pass a quality model of the folder's labelled documents.
+
+    Null and blank texts go. Repeated rows share their verdict, and a tie with the cut passes.
+    Without both labels to learn from, every other text stays.
+    """
+    described = quality.describe(queries.labelled_documents(spark, sf_dir))
+    return queries.quality_model(described, sf_dir).keep_passing(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents with linked SimHash fingerprints, the one with the least id."""
+    """Of each group of documents with linked SimHash fingerprints, the one with the least id.
+
+    Null and blank texts form one group. Of repeated rows one stays, and a null id comes last.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no passage of the folder's benchmark."""
+    """The documents that hold no passage of the folder's benchmark.
+
+    Null and blank texts hold none. Repeated rows all stay or all go, whatever their ids.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with placeholders for personal data and `n_chars` counted anew."""
+    """All documents, with placeholders for personal data and `n_chars` counted anew.
+
+    A null text stays null, and so does its length. Repeated rows stay and are masked alike.
+    """
     return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents, with their token ids, checksums and places in the sequences."""
+    """The pieces of all documents, with their token ids, checksums and places in the sequences.
+
+    A null or empty text is the end id alone. Repeated rows are packed once each.
+    """
     pieces = packing.pack(docs, tokenizer_path(PACKING_TOKENIZER))
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
