@@ -92,6 +92,9 @@ _FIRST_TWO_WORDS = rf"^(?:\P{{L}}*+{CONTEXT_WORD}){{0,2}}+"
 _FILLER = rf"(?<!\p{{L}}[._-])@?{CONTEXT_WORD}(?:[._-]{CONTEXT_WORD})*+"
 TOKEN = rf"{CANDIDATE}|(?=({_FILLER})?)@?({CONTEXT_WORD})"
 
+# So few patterns are first searched for directly, which spares most texts being cut into tokens.
+MAX_SEARCHED_PATTERNS = 32
+
 NO_SPANS = "CAST(array() AS ARRAY<STRUCT<start: LONG, end: LONG, kind: STRING>>)"
 _FILLERS = "digest BINARY, filler STRUCT<token: INT, length: INT>"
 
@@ -329,28 +332,30 @@ def accepted_fillers(
     Each has its text's `digest`, and as `filler` its place among the `TOKEN`s and its length. The
     texts are read only if some pattern that is reliable enough has a slot without a candidate.
     """
-    rated = (
+    reliable = (
         patterns.where("specificity < 1")
-        .selectExpr("xxhash64(pattern) AS hash", "confidence * specificity AS rating")
+        .withColumn("rating", F.expr("confidence * specificity"))
         .where(F.col("rating") >= settings.min_filler_score)
     )
-    if rated.isEmpty():
+    some = reliable.select("pattern").limit(MAX_SEARCHED_PATTERNS + 1).collect()
+    if not some:
         return literal_table(texts.sparkSession, [], _FILLERS)
-
-    fillers, words = (F.regexp_extract_all("text", F.lit(TOKEN), group) for group in (1, 2))
-    tokens = texts.select(text_digest(F.col("text")).alias("digest"), words.alias("words"), "text")
-    tokens = tokens.select("digest", "words", F.posexplode_outer(fillers).alias("token", "value"))
-    tokens = tokens.where("value <> ''").withColumn("instance", F.xxhash64(F.lower("value")))
+    rated, cued = reliable.selectExpr("xxhash64(pattern) AS hash", "rating"), texts
+    if len(some) <= MAX_SEARCHED_PATTERNS:
+        cues = (pattern.strip("_ ").replace(" ", r"\P{L}++") for (pattern,) in some)
+        cued = texts.where(F.lower("text").rlike("|".join(cues)))
 
     def word(offset: Column | int) -> Column:
         return F.lower(F.get("words", F.col("token") + offset))
 
     parts = F.length("value") - F.length(F.translate("value", "._-", "")) + 1
     around = _patterns((word(-2), word(-1)), (word(parts), word(parts + 1)))
-    slots = tokens.withColumn("hash", F.explode(F.array(*map(F.xxhash64, around))))
+    slots = _plain_tokens(cued).withColumn("hash", F.explode(F.array(*map(F.xxhash64, around))))
     filler = F.struct("token", F.length("value").alias("length")).alias("filler")
     hits = keep_listed(slots, rated.select("hash")).select("hash", "digest", filler, "instance")
-    hits = scratch_table(hits, "proposals")
+    hits, seen = measured_table(hits, "proposals", all=F.count("*"))
+    if not seen["all"]:
+        return hits.select("digest", "filler")
 
     # Copies of a text share its digest, so a place is proposed as often as by any one pattern.
     place = ("digest", "filler", "instance")
@@ -358,12 +363,20 @@ def accepted_fillers(
     proposals = by_pattern.groupBy(*place).agg(F.max("count"), F.max("rating"))
     proposals = scratch_table(proposals.toDF(*place, "copies", "rating"), "proposed-places")
     proposed = proposals.groupBy("instance").agg(F.sum("copies").alias("proposed"))
-    anywhere = keep_listed(tokens, proposed.select("instance")).groupBy("instance").count()
-    scored = attach(proposals, proposed.join(anywhere, "instance"), ["instance"])
+    anywhere = keep_listed(_plain_tokens(texts), proposed.select("instance")).groupBy("instance")
+    scored = attach(proposals, proposed.join(anywhere.count(), "instance"), ["instance"])
     is_accepted = F.expr("rating * proposed / count") >= settings.min_filler_score
     return scored.where(is_accepted).select("digest", "filler")
 
 
+def _plain_tokens(texts: DataFrame) -> DataFrame:
+    """Every filler of each text as `value`, with its place as `token` among the text's `words`."""
+    fillers, words = (F.regexp_extract_all("text", F.lit(TOKEN), group) for group in (1, 2))
+    tokens = texts.select(text_digest(F.col("text")).alias("digest"), words.alias("words"), "text")
+    tokens = tokens.select("digest", "words", F.posexplode_outer(fillers).alias("token", "value"))
+    return tokens.where("value <> ''").withColumn("instance", F.xxhash64(F.lower("value")))
+
+
 def _masked(text: Column, sorted_spans: Column) -> Column:
     def rebuild(spans: Column, covered: Column) -> Column:
         starts = F.array_append(spans["start"], F.length(text).cast("long"))
