@@ -183,7 +183,10 @@ def render(messages: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> Da
 
 
 def format_log(events: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
-    """The rendered transcripts of an event log; see `fold_events` and `render`."""
+    """The rendered transcripts of an event log; see `fold_events` and `render`.
+
+    Other columns are ignored whatever their names, and an empty log gives no rows.
+    """
     return render(fold_events(events), template)
 
 
