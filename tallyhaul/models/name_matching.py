@@ -41,7 +41,8 @@ _FEATURES = {
     "other_digits": """INT(regexp_replace(core, '[^0-9]', '')
                            <> regexp_replace(match.core, '[^0-9]', ''))""",
     "misspelled_share": "IF(distance > 0, shipment_rows / greatest(match.shipment_rows, 1), 0)",
-    "reordered": "INT(distance > 0 AND array_sort(words) = array_sort(match.words))",
+    "reordered": """INT(distance > 0 AND (array_sort(words) = array_sort(match.words)
+                                           OR all_words = match.all_words))""",
     "abbreviated": f"""INT(distance > 2 AND (forall(zip_with(words, match.words,
         (a, b) -> {_SHORTENS.format(a="a", b="b")} OR {_SHORTENS.format(a="b", b="a")}),
         fits -> fits) IS TRUE))""",
@@ -122,6 +123,7 @@ def _with_core(names: DataFrame, optional_words: DataFrame) -> DataFrame:
         .groupBy(*names.columns)
         .agg(F.expr("array_sort(collect_list(struct(place, word))).word AS words"))
         .withColumn("core", F.expr("nullif(array_join(words, ''), '')"))
+        .withColumn("all_words", F.array_sort(_words(F.col("company"))))
     )
 
 
@@ -157,8 +159,9 @@ def _score_candidates(names: DataFrame, max_edits: int) -> DataFrame:
     both_in_rules = "group_name IS NOT NULL AND match.group_name IS NOT NULL"
     one_in_rules = "coalesce(group_name, match.group_name) IS NOT NULL"
     peers = f"{one_in_rules} AND misspelled_share >= {PEER_SHARE}"
+    placed_elsewhere = f"group_name IS NOT NULL AND distance > {max_edits}"
     # The rules have gaps, so the lack of one between two names of the same wording proves nothing.
-    apart = F.expr(f"distance > 0 AND ({both_in_rules} OR {peers})")
+    apart = F.expr(f"distance > 0 AND ({both_in_rules} OR {peers} OR {placed_elsewhere})")
     linked = F.expr("(group_name = match.group_name) IS TRUE")
     examples = pairs.where(linked | apart).unionByName(_strangers(names))
     probability = fit_probability(examples, list(_FEATURES), linked)

@@ -228,15 +228,14 @@ def test_name_variants_are_learned_from_the_rules_of_other_companies(spark):
     assert learned.between(0.5, 1, inclusive="neither").all()
 
 
-def test_abbreviated_and_reordered_names_are_found_by_their_rare_word(spark):
-    pick = random.Random(11)
+@pytest.mark.parametrize("common_trade", ["Manufacturing", None])
+def test_abbreviated_and_reordered_names_are_found_by_their_rare_word(spark, common_trade):
+    pick, busy, variants = random.Random(11), [], {}
     stems = ["".join(pick.sample("abcdefghijklmnoprstuvw", 9)).title() for _ in range(40)]
-    busy = [f"{stem} {trade}" for stem in stems for trade in ("Manufacturing", "Orchards")]
-    variants = {
-        variant: f"{stem} Manufacturing"
-        for stem in stems
-        for variant in (f"{stem} Mfg", f"Manufacturing, {stem}")
-    }
+    for stem in stems:
+        trade = common_trade or "".join(pick.sample("abcdefghijklmnoprstuvw", 13)).title()
+        busy += [f"{stem} {trade}", f"{stem} Orchards"]
+        variants |= dict.fromkeys([f"{stem} {trade[::4]}", f"{trade}, {stem}"], f"{stem} {trade}")
     taught = [(order, *rule) for order, rule in enumerate(list(variants.items())[:40])]
     matches = match_names(
         frame(spark, "company STRING", zip(busy * 25)),
