@@ -36,7 +36,7 @@ class RollingStore:
 
     Older rows expire into one summary per company, which holds all that the company report takes
     from them, so expiry changes no total, date, status or rank. Undated rows never expire. The
-    folders of expired months take later loads, so the store stops growing once it spans two years.
+    folders of expired months take later loads, so the store stops growing after two years.
     """
 
     def __init__(self, output_dir: str):

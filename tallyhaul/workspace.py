@@ -13,7 +13,7 @@ from tallyhaul.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_SCOPE: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,8 +42,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder inside the shared one that lasts as long as its `scratch_scope`, if any."""
-    return filesystem.make_temporary_folder(spark, _SCOPE.get() or shared_folder(spark), label)
+    """A new folder inside the shared one that lasts until the application, or its scope, ends."""
+    folder = filesystem.make_temporary_folder(spark, shared_folder(spark), label)
+    if (scope := _SCOPE.get()) is not None:
+        scope.append(folder)
+    return folder
 
 
 @contextmanager
@@ -52,12 +55,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     A process that takes in load after load would otherwise keep a copy of each.
     """
-    with filesystem.short_lived_folder(spark, shared_folder(spark), "scope") as folder:
-        outer = _SCOPE.set(folder)
-        try:
-            yield
-        finally:
-            _SCOPE.reset(outer)
+    outer = _SCOPE.set(folders := [])
+    try:
+        yield
+    finally:
+        _SCOPE.reset(outer)
+        for folder in folders:
+            filesystem.remove_temporary_folder(spark, folder)
 
 
 def scratch_table(rows: DataFrame, label: str, **options: str) -> DataFrame:

@@ -89,6 +89,15 @@ def test_expiry_changes_no_report_and_touches_only_the_oldest_months(spark, awkw
         store.standing(spark, RUN_DATE)
 
 
+def test_the_small_segments_of_a_month_are_merged_and_others_left_alone(spark, tmp_path):
+    store, files = RollingStore(str(tmp_path)), []
+    for load, days in enumerate([["2023-08-01", "2023-09-01"], *[["2023-09-02"]] * 3]):
+        store.add(frame(spark, "shipments", [shipment("A", day) for day in days]), load, RUN_DATE)
+        files.append(set(store.read(spark).inputFiles()))
+    assert list(map(len, files)) == [2, 3, 4, 2] and len(files[0] & files[-1]) == 1
+    assert store.look_up(spark, LAST_90_DAYS).count() == 5
+
+
 def test_later_months_take_the_folders_of_expired_ones(spark, tmp_path):
     for year in (2020, 2023, 2026, 2029):
         lines = [HEADERS["shipments"], *(f"A,1,LTL,2,{year}-0{month}-01,1" for month in (1, 2))]

@@ -109,17 +109,18 @@ def test_a_loop_keeps_only_its_last_pass_and_a_scope_nothing(with_own_scratch, t
     links = session.range(40).selectExpr("id AS node", "id + 1 AS target", "id AS label")
     with scratch_scope(session):
         (ways,) = concurrently(session, lambda: graphs.follow_chains(links))
-        assert ways.count() == 40 and len(list(scratch.glob("*/chains-*"))) == 1
+        assert ways.count() == 40 and len(list(scratch.glob("chains-*"))) == 1
     filesystem.remove_temporary_folder(session, str(scratch / "mine"))
     assert [path.name for path in scratch.iterdir()] == ["mine"]
 
 
 def test_a_hub_is_spread_in_every_pass_over_a_graph(as_if_large, monkeypatch):
-    joined = []
+    largest_tasks = []
 
     def note_join(*arguments, **options):
-        joined.append(attach_counted(*arguments, **options))
-        return joined[-1]
+        joined = attach_counted(*arguments, **options)
+        largest_tasks.append(max(partition_sizes(joined)))
+        return joined
 
     monkeypatch.setattr(graphs, "attach_counted", note_join)
     edges = as_if_large.range(1, 8000).selectExpr("id AS a", "IF(id < 4, id - 1, 3) AS b")
@@ -131,7 +132,7 @@ def test_a_hub_is_spread_in_every_pass_over_a_graph(as_if_large, monkeypatch):
         (0, 4, 7996),
     ]
     assert tuples(graphs.connected_groups(edges).groupBy("root").count()) == [(0, 8000)]
-    assert len(joined) > 4 and all(max(partition_sizes(rows)) < 2400 for rows in joined)
+    assert len(largest_tasks) > 4 and max(largest_tasks) < 2400
 
 
 def test_a_key_that_is_hot_on_both_sides_is_matched_in_many_tasks(as_if_large):
