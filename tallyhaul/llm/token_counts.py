@@ -106,8 +106,8 @@ def count_tokens(
     """Each row's id with `n_pre_tokens` and `n_tokens`, by pieces with the given log probabilities.
 
     Null and empty texts count 0. Line breaks and repeated spaces are text like any other, and
-    repeated rows stay. The vocabulary, whose size does not depend on the corpus, goes to every
-    task.
+    repeated rows stay. Other columns are ignored whatever their names, and an empty table gives no
+    rows. The vocabulary, whose size does not depend on the corpus, goes to every task.
     """
     trie = ForwardTrie(vocabulary)
 
