@@ -107,7 +107,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     goes_on = F.expr("is_fork AND position < length(word)")
     while True:
         edges, _ = levels.store(trie_level(frontier.where("edits = 0")), all=F.count("*"))
-        moved = advance(match_rows(frontier, edges, ["node"])).where(is_hit | goes_on)
+        moved = advance(frontier, edges).where(is_hit | goes_on)
         moved, seen = frontiers.store(moved, hits=F.count_if(is_hit), open=F.count_if(goes_on))
         if seen["hits"]:
             pairs = moved.where(is_hit).select(_as_written("word", "a"), _as_written("node", "b"))
@@ -139,18 +139,24 @@ def trie_level(unedited: DataFrame) -> DataFrame:
     )
 
 
-def advance(steps: DataFrame) -> DataFrame:
-    """The states that result when each state tries each edge of its node, as joined in `steps`."""
-    ahead = steps.selectExpr(
+def advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
+    """The states that result when each state of the `frontier` tries each edge of its node."""
+    states = frontier.selectExpr(
         "*",
         "substring(word, position + 1, 1) AS own",
+        "substring(word, position + 2) AS rest",
         "edits = 0 AND 2 * position >= length(word) AS may_edit",
-    ).where("letter = own OR may_edit")
-    tried = ahead.selectExpr(
-        "*",
-        "letter >= own AND startswith(substring(word, position + 2), substring(label, 2)) AS reads",
-        "letter <> own AND startswith(substring(word, position + 2), label) AS skips",
-    ).where("reads OR skips")
+    )
+    tried = (
+        match_rows(states, edges, ["node"])
+        .where("letter = own OR may_edit")
+        .selectExpr(
+            "*",
+            "letter >= own AND startswith(rest, substring(label, 2)) AS reads",
+            "letter <> own AND startswith(rest, label) AS skips",
+        )
+        .where("reads OR skips")
+    )
     # Reading on matches or replaces the word's own letter, and skipping deletes it.
     return (
         tried.selectExpr("*", "explode(sequence(INT(NOT reads), INT(skips))) AS skipped")
