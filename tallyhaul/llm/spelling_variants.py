@@ -12,9 +12,13 @@ Three things keep the frontier to a few states per word and level:
 - A pair is found from one side only: the longer word deletes, and the smaller letter is replaced.
 - An edge spans all letters up to the next fork, so long words do not make the trie deep. Two words
   first differ at a fork, so edits are never needed inside an edge.
+
+Families such as `haha`, `hahaha` and so on fork at every length, and a large corpus has very many
+such lengths. All levels below the first `SINGLE_LEVELS` are therefore taken together, in one pass.
 """
 
 import string
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from tallyhaul.llm.expressions import whole_text
 from tallyhaul.operators.graphs import follow_chains
 from tallyhaul.operators.joins import match_rows
+from tallyhaul.operators.ordering import with_position
 from tallyhaul.workspace import Passes, scratch_folder, scratch_table
 
 MIN_LENGTH = 5
@@ -32,6 +37,12 @@ LETTER = r"[A-Za-zÀ-ÿ]"
 # Each trie hangs below a root of its own, which leads every word that is spelled into it.
 FORWARDS, BACKWARDS = ">", "<"
 
+# Ordinary words end within about twenty levels. The number changes no result.
+SINGLE_LEVELS = 24
+
+# A state that has reached a word is one edit from it, counting a last letter that is left over.
+_IS_HIT = "is_word AND edits + length(word) - position = 1"
+
 
 def letter_runs(
     docs: DataFrame,
@@ -95,7 +106,8 @@ def group_variants(words: DataFrame) -> DataFrame:
 def near_pairs(words: DataFrame) -> DataFrame:
     """Every pair (`a`, `b`) of the distinct non-null `word`s that are exactly one edit apart, once.
 
-    There is one pass for each fork on the longest path through the tries.
+    There is one pass for each fork on the longest path through the tries, but never more than one
+    beyond `SINGLE_LEVELS`.
     """
     spark = words.sparkSession
     spellings = f"stack(2, '{FORWARDS}' || word, '{BACKWARDS}' || reverse(word)) AS word"
@@ -103,18 +115,24 @@ def near_pairs(words: DataFrame) -> DataFrame:
         "word", "1 AS position", "left(word, 1) AS node", "0 AS edits"
     )
     levels, frontiers, found = Passes("trie"), Passes("frontier"), scratch_folder(spark, "near")
-    is_hit = F.expr("is_word AND edits + length(word) - position = 1")
-    goes_on = F.expr("is_fork AND position < length(word)")
-    while True:
+    is_hit, goes_on = F.expr(_IS_HIT), F.expr("is_fork AND position < length(word)")
+
+    def record(hits: DataFrame) -> None:
+        pairs = hits.select(_as_written("word", "a"), _as_written("node", "b"))
+        pairs.write.parquet(found, mode="append")
+
+    for _ in range(SINGLE_LEVELS):
         edges, _ = levels.store(trie_level(frontier.where("edits = 0")), all=F.count("*"))
         moved = advance(frontier, edges).where(is_hit | goes_on)
         moved, seen = frontiers.store(moved, hits=F.count_if(is_hit), open=F.count_if(goes_on))
         if seen["hits"]:
-            pairs = moved.where(is_hit).select(_as_written("word", "a"), _as_written("node", "b"))
-            pairs.write.parquet(found, mode="append")
+            record(moved.where(is_hit))
         if not seen["open"]:
-            return spark.read.schema("a STRING, b STRING").parquet(found).distinct()
+            break
         frontier = moved.where(goes_on).drop("is_word", "is_fork")
+    else:
+        record(_deeper_hits(frontier))
+    return spark.read.schema("a STRING, b STRING").parquet(found).distinct()
 
 
 def trie_level(unedited: DataFrame) -> DataFrame:
@@ -172,6 +190,40 @@ def advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _deeper_hits(frontier: DataFrame) -> DataFrame:
+    """The `word` and `node` of every hit that the `frontier` leads to, however many levels down.
+
+    A word's own path is known beforehand, so it can stand at all of its forks at once. And a state
+    that has spent its edit has no choice left, so it goes straight to the node where it must end.
+    """
+    unedited = frontier.where("edits = 0")
+    at_forks = (
+        match_rows(unedited, scratch_table(_fork_depths(unedited), "fork-depths"), ["node"])
+        .where("depth < length(word)")
+        .selectExpr("word", "depth AS position", "left(word, depth) AS node", "edits")
+    )
+    at_forks = scratch_table(at_forks, "frontier")
+    moved = advance(at_forks, scratch_table(trie_level(at_forks), "trie"))
+    spent = moved.where(f"edits = 1 OR {_IS_HIT}").select(*frontier.columns)
+    ends = spent.union(frontier.where("edits = 1")).selectExpr(
+        "word", "IF(edits = 1, node || substring(word, position + 1), node) AS node"
+    )
+    return ends.join(unedited.selectExpr("word AS node").hint("merge"), "node", "left_semi")
+
+
+def _fork_depths(unedited: DataFrame) -> DataFrame:
+    """For each `node`, its own `depth` and that of every fork below it.
+
+    Each fork is where two words part that are next to each other in sorted order.
+    """
+    store = partial(scratch_table, label="sorted-words")
+    placed = with_position(unedited.select("node", "word"), ["word"], "place", store)
+    following = placed.selectExpr("node", "place - 1 AS place", "word AS next").hint("merge")
+    depth = _shared_length(F.col("word"), F.col("next")).alias("depth")
+    forks = placed.join(following, ["node", "place"]).select("node", depth)
+    return forks.union(unedited.select("node", "position")).distinct()
+
+
 def _shared_length(a: Column, b: Column) -> Column:
     """The length of the common prefix of two different texts, by bisection."""
 

@@ -80,6 +80,21 @@ def test_very_long_words_take_few_passes(spark, monkeypatch):
     assert found == [(1, 0, None), (2, 2, 8), (4, 2, 8), (8, 2, None)] and len(joins) == 2
 
 
+@pytest.mark.parametrize(("session", "levels"), [("spark", 1), ("as_if_large", 3)])
+def test_the_deep_levels_take_one_pass_and_lose_no_pair(request, monkeypatch, session, levels):
+    spark, pick, joins = request.getfixturevalue(session), random.Random(levels), []
+    monkeypatch.setattr(spelling_variants, "SINGLE_LEVELS", levels)
+    monkeypatch.setattr(spelling_variants, "advance", recording(spelling_variants.advance, joins))
+    words = {("ha" * 100)[:length] for length in range(200)} | {"z" * size for size in range(90)}
+    for word in sorted(words)[1::2]:
+        at = pick.randrange(len(word))
+        words.add(word[:at] + pick.choice(["", "é", "é" + word[at]]) + word[at + 1 :])
+    words |= {"".join(pick.choices("ahz", k=pick.randrange(8))) for _ in range(400)}
+    found = near_pairs(counted(spark, dict.fromkeys(words, 1))).collect()
+    expected = [pair for pair in combinations(sorted(words), 2) if is_near(*pair)]
+    assert sorted(tuple(sorted(pair)) for pair in found) == expected and len(joins) == levels + 1
+
+
 def test_runs_keep_accented_capitals_and_count_repeated_rows(spark):
     rows = [*ODD_DOCUMENTS, (1, "ÉCOLE's école-ÉcolE abcd a×b÷c word" + "s" * 30_000 + "Ārrest")]
     runs = letter_runs(documents(spark, rows))
