@@ -5,44 +5,44 @@ name. Two names are compared unless their reports contradict that; where either
 shipments alone must tell. Pairs are ranked by how closely the new name follows the old, and by how
 alike their branch, margin, mode, charges and pace are. The spelling plays no part.
 
-No gap is too long. The search begins with the names that follow at once, and then goes only as far
-as the gap by itself could not yet rule a name out of the best few, so it misses none of those.
+No gap or difference is too great. The search passes over only those runs of similar names of which
+none could be among the best few, so it misses none of those.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import ship_date
-from tallyhaul.operators.joins import match_rows
+from tallyhaul.operators.best_matches import best_matches, nearest_in_box, z_order
 from tallyhaul.operators.periods import Run
-from tallyhaul.workspace import measured_table, scratch_table
+from tallyhaul.workspace import measured_table
 
 CANDIDATES = 3
 
-# The first search covers the names whose gap costs no more than this: one month.
-FIRST_REACH = 0.5
-
 # Stand-ins for an opening month, under which names meet if the new or the old one has no reports.
 _NEW_UNREPORTED, _OLD_UNREPORTED = -(2**31), -(2**31) + 1
 
 # Each is a difference between the two names in units of what is usual within one business. Those
 # of charges, modes and pace count for less when few shipments stand behind them.
-_GAP = "abs(begins - old.handover) / 2"
-_RELIABILITY = "sqrt(1 / old.shipments + 1 / new.shipments)"
+_GAP = "abs({new}.begins - old.handover) / 2"
+_RELIABILITY = "sqrt(1 / old.shipments + 1 / {new}.shipments)"
 _DIFFERENCES = (
-    "3 * INT(old.branch <> new.branch)",
-    "3 * INT(old.opened + new.opened IS NULL)",
+    "3 * INT(old.branch <> {new}.branch)",
+    "3 * INT(old.opened + {new}.opened IS NULL)",
     # A name that should have had a report by now is more often a misspelling than an account.
-    "6 * INT(new.opened IS NULL AND begins <= latest_report)",
-    "2 * ln(1 + abs(old.margin - new.margin) / 0.02)",
-    f"INT(old.mode <> new.mode) / (0.3 + {_RELIABILITY})",
-    f"abs(old.log_charge - new.log_charge) / (0.2 + 1.5 * {_RELIABILITY})",
-    f"abs(ln(old.pace / new.pace)) / (0.7 + {_RELIABILITY})",
-    "ln(1 + datediff(new.first_day, old.last_day) * least(old.pace, new.pace))",
+    "6 * INT({new}.overdue)",
+    "2 * ln(1 + abs(old.margin - {new}.margin) / 0.02)",
+    "INT(old.mode <> {new}.mode) / (0.3 + {reliability})",
+    "abs(old.log_charge - {new}.log_charge) / (0.2 + 1.5 * {reliability})",
+    "abs(ln(old.pace / {new}.pace)) / (0.7 + {reliability})",
+    "ln(1 + datediff({new}.first_day, old.last_day) * least(old.pace, {new}.pace_of_pause))",
 )
 
+# For sorting similar names together: each measure in steps that cost about the same.
+_COORDINATES = ("unix_date(first_day) * 3", "margin * 4000", "log_charge * 50", "ln(pace) * 50")
+
 
 def renamed_companies(shipments: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
     """For each dormant `old_name`, the likeliest few of the names that began shipping after it.
@@ -56,48 +56,57 @@ def renamed_companies(shipments: DataFrame, accounts: DataFrame, as_of: date) ->
         .join(_account_profiles(accounts), "company", "left")
         .selectExpr("*", f"{month('first')} AS begins", f"{month('last')} + 1 AS handover"),
         "profiles",
-        first=F.coalesce(F.min("begins"), F.lit(0)),
-        last=F.coalesce(F.max("begins"), F.lit(0)),
         latest_report=F.coalesce(F.max("last_report"), F.lit(0)),
     )
     active_from = as_of - timedelta(Run.at(as_of).max_idle_days)
     old = profiles.where(F.col("last_day") < active_from).selectExpr(
-        f"explode(array({_NEW_UNREPORTED}, coalesce(opened, {_OLD_UNREPORTED}))) AS tenure",
-        "company AS old_name",
-        "struct(*) AS old",
+        f"explode(array({_NEW_UNREPORTED}, coalesce(opened, {_OLD_UNREPORTED}))) AS block",
+        "company AS seeker",
+        "struct(* EXCEPT (company)) AS old",
     )
-    tenures = f"IF(opened IS NULL, array({_NEW_UNREPORTED}), array(opened, {_OLD_UNREPORTED}))"
-    new = profiles.where("opened IS NULL OR first_report - opened > 1").selectExpr(
-        f"explode({tenures}) AS tenure", "begins", "struct(*) AS new"
+    new = _successors(profiles, seen["latest_report"])
+    alike = ["overdue", "branch", "mode", z_order(*map(F.expr, _COORDINATES))]
+    return best_matches(old, new, _distance, _likeliest_in_box(), alike, CANDIDATES).selectExpr(
+        "seeker AS old_name",
+        "match.name AS new_name",
+        "old.last_day AS old_last_date",
+        "match.first_day AS new_first_date",
+        "-cost AS score",
+        "rank AS candidate_rank",
     )
 
-    def scored(names: DataFrame, within: str) -> DataFrame:
-        months = F.explode(F.sequence(F.lit(seen["first"]), F.lit(seen["last"])))
-        wanted = names.withColumn("begins", months).withColumn("gap", F.expr(_GAP)).where(within)
-        distance = " + ".join(f"least(coalesce({term}, 0), 20)" for term in _DIFFERENCES)
-        return (
-            match_rows(wanted, new, ["tenure", "begins"])
-            .where("new.first_day > old.last_day")
-            .withColumn("latest_report", F.lit(seen["latest_report"]))
-            .selectExpr(
-                "old_name",
-                "new.company AS new_name",
-                "old.last_day AS old_last_date",
-                "new.first_day AS new_first_date",
-                f"round(-(gap + {distance}), 6) AS score",
-            )
-        )
 
-    near = scratch_table(_best(scored(old, f"gap <= {FIRST_REACH}")), "near-successors")
-    bounds = near.where(F.col("candidate_rank") == CANDIDATES).select("old_name", "score")
-    could_rank = f"gap > {FIRST_REACH} AND (score IS NULL OR gap <= -score)"
-    far = scored(scratch_table(old.join(bounds, "old_name", "left"), "bounds"), could_rank)
-    return _best(far.unionByName(near.drop("candidate_rank")))
+def _successors(profiles: DataFrame, latest_report: int) -> DataFrame:
+    """The names that may go on with an older account, once for each `block` that they stand in."""
+    blocks = f"IF(opened IS NULL, array({_NEW_UNREPORTED}), array(opened, {_OLD_UNREPORTED}))"
+    possible = profiles.where("opened IS NULL OR first_report - opened > 1")
+    return possible.selectExpr("*", f"explode({blocks}) AS block").selectExpr(
+        "block",
+        "company AS name",
+        *("begins", "first_day", "opened", "shipments", "mode", "log_charge", "pace"),
+        "pace AS pace_of_pause",
+        f"opened IS NULL AND begins <= {latest_report} AS overdue",
+        # An old name without reports has nothing to compare these with.
+        *(f"IF(block = opened, {name}, NULL) AS {name}" for name in ("branch", "margin")),
+    )
 
 
-def _best(scored: DataFrame) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("old_name").orderBy(F.desc("score"), "new_name"))
-    return scored.withColumn("candidate_rank", rank).where(F.col("candidate_rank") <= CANDIDATES)
+def _distance(new: str) -> Column:
+    """How unlike `old` the profile `new` is, or null if it does not begin after it."""
+    terms = " + ".join(f"least(coalesce({term}, 0), 20)" for term in _DIFFERENCES)
+    total = f"{_GAP} + {terms}".format(new=new, reliability=_RELIABILITY.format(new=new))
+    return F.expr(f"IF({new}.first_day > old.last_day, round({total}, 6), NULL)")
+
+
+def _likeliest_in_box() -> Column:
+    """A profile that is at least as near to `old`, term by term, as any in a box of them."""
+    compared = ("branch", "margin", "mode", "log_charge", "pace")
+    return F.struct(
+        nearest_in_box("begins", "old.handover"),
+        nearest_in_box("first_day", "old.last_day + 1"),
+        *(nearest_in_box(name, f"old.{name}") for name in compared),
+        *(f"low.{name}" for name in ("opened", "overdue", "shipments", "pace_of_pause")),
+    )
 
 
 def with_confirmation(candidates: DataFrame, aliases: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from tallyhaul.models.name_matching import match_names
 from tallyhaul.models.outlook import churn_risk, volume_forecast
 from tallyhaul.models.seasonality import seasonally_adjusted_alert
 from tallyhaul.models.segments import company_segments
+from tallyhaul.operators import best_matches
 from tallyhaul.operators.aliases import name_groups
 from tallyhaul.operators.periods import MONTHLY
 from tallyhaul.operators.volume_checks import check_volumes
@@ -361,5 +362,5 @@ def test_staged_renames_are_traced_after_any_gap(spark, data_root, monkeypatch):
     found = tuples(renames.renamed_companies(shipments, accounts, OCTOBER))
     assert len(staged & {row[:2] for row in found}) >= 0.9 * len(staged) > 100
 
-    monkeypatch.setattr(renames, "FIRST_REACH", 1000)
+    monkeypatch.setattr(best_matches, "FANOUT", 10**9)
     assert tuples(renames.renamed_companies(shipments, accounts, OCTOBER)) == found
