@@ -24,6 +24,9 @@ BATCH_SHARE = 0.2
 # Searches that advance together hold about this many marks and coordinates, which bounds memory.
 BATCH_VALUES = 1 << 22
 
+# Distances are taken for about this many coordinates at a time, which stay in the CPU's cache.
+CACHED_VALUES = 1 << 16
+
 # Squares of differences neither overflow nor vanish in single precision within these magnitudes.
 SINGLE_PRECISION_RANGE = (1e-10, 1e15)
 
@@ -110,8 +113,8 @@ class SmallWorld:
             fresh = np.flatnonzero(unseen.take(marks))
             unseen[marks.take(fresh)] = False
             offers = np.full(reached.shape, _NO_CANDIDATE)
-            seekers = points.take(active.take(fresh // reached.shape[1]), axis=0)
-            offers.put(fresh, self._candidates(seekers, reached.take(fresh)))
+            seekers = active.take(fresh // reached.shape[1])
+            offers.put(fresh, self._candidates(points, seekers, reached.take(fresh)))
             best = np.hstack([best, offers])
             best.sort()
             best = best[:, :beam]
@@ -124,9 +127,12 @@ class SmallWorld:
             reached = layer.take(_nodes(chosen), axis=0)
         return _nodes(results)
 
-    def _candidates(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        offsets = self._points.take(nodes, axis=0) - points
-        squares = np.einsum("...i,...i->...", offsets, offsets).astype(np.float64)
+    def _candidates(self, points: np.ndarray, seekers: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Each of `nodes` as a candidate for the row of `points` that `seekers` names for it."""
+        squares, step = np.empty(len(nodes)), CACHED_VALUES // points.shape[1] + 1
+        for some in (slice(start, start + step) for start in range(0, len(nodes), step)):
+            offsets = self._points.take(nodes[some], axis=0) - points.take(seekers[some], axis=0)
+            squares[some] = np.einsum("ij,ij->i", offsets, offsets)
         return (squares.view(np.int64) >> NODE_BITS + 1 << NODE_BITS | nodes) << 1
 
     def _insert(self, nodes: np.ndarray, level: int, links: int, beam: int) -> None:
@@ -154,8 +160,10 @@ class SmallWorld:
             layer[nodes] = offered[:, :limit]
             crowded = np.flatnonzero(offered[:, limit] != NO_NODE)
             for some in np.array_split(crowded, len(crowded) // self._batch_rows(4 * limit) + 1):
-                ranked = self._candidates(self._points[nodes[some], None], offered[some])
-                ranked[offered[some] == NO_NODE] = _NO_CANDIDATE
+                given = offered[some]
+                filled, ranked = np.nonzero(given != NO_NODE), np.full(given.shape, _NO_CANDIDATE)
+                seekers = nodes[some][filled[0]]
+                ranked[filled] = self._candidates(self._points, seekers, given[filled])
                 layer[nodes[some]] = self._diverse(nodes[some], _nodes(np.sort(ranked)), limit)
 
     def _diverse(self, nodes: np.ndarray, nearest_first: np.ndarray, limit: int) -> np.ndarray:
