@@ -15,7 +15,7 @@ from tallyhaul.functions.dates import Period
 from tallyhaul.jobs.alias_directory import AliasDirectory
 from tallyhaul.jobs.archive import ShipmentArchive
 from tallyhaul.jobs.charge_screen import ChargeScreen
-from tallyhaul.jobs.loading import run_load_job, run_record_job
+from tallyhaul.jobs.loading import run_load_job, run_record_job, write_by_month
 from tallyhaul.jobs.releases import Releases
 from tallyhaul.jobs.rolling_store import RollingStore
 from tallyhaul.jobs.status_feed import StatusFeed
@@ -27,7 +27,7 @@ from tallyhaul.plans.catalog import all_queries
 from tallyhaul.session import build_session
 from tallyhaul.sources import layouts
 from tallyhaul.sources.exports import read_input
-from tallyhaul.sources.tables import write_table
+from tallyhaul.sources.tables import table_path, write_table
 from tallyhaul.streaming.ingest import export_ingest
 
 LOADABLE = {item.name: item for item in (layouts.SHIPMENTS, layouts.ACCOUNTS, layouts.ROSTERS)}
@@ -96,6 +96,11 @@ def _load(spark: SparkSession, arguments: Namespace) -> None:
     run_load_job(spark, arguments.path, arguments.output, layout)
 
 
+def _by_month(spark: SparkSession, arguments: Namespace) -> None:
+    rows, _ = read_input(spark, arguments.shipments, layouts.SHIPMENTS, arguments.output)
+    write_by_month(rows, table_path(arguments.output, "shipments"))
+
+
 def _infer(spark: SparkSession, arguments: Namespace) -> None:
     for loaded in run_inferring_job(spark, arguments.path, arguments.output, arguments.share):
         columns = (f"{column.name} ({column.type})" for column in loaded.columns)
@@ -291,6 +296,9 @@ def _parser() -> ArgumentParser:
     load.add_argument("path", help="a CSV file or a folder of them")
     _add_date_format(load)
 
+    monthly = job("by-month", _by_month, "copy shipments into a table that is read by month")
+    monthly.add_argument("shipments", help=ANY_INPUT)
+
     infer = job("infer", _infer, "stack each folder of CSV files into a table with inferred types")
     infer.add_argument("path", help="a folder of CSV files, or of such folders")
     infer.add_argument(

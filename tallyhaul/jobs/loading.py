@@ -1,11 +1,14 @@
-"""Jobs that turn raw CSV exports into typed tables, and tables into an ordered export."""
+"""Jobs that turn raw CSV exports into typed tables, and arrange tables by date."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhaul.operators.ordering import with_position
+from tallyhaul import filesystem
+from tallyhaul.errors import InputError
+from tallyhaul.functions.dates import MONTH_COLUMN, ship_month
+from tallyhaul.operators.ordering import sort_rows, with_position
 from tallyhaul.sources.exports import store_export, write_quarantine
 from tallyhaul.sources.layouts import RECORDS, Layout
 from tallyhaul.sources.lines import read_lines
@@ -39,6 +42,23 @@ def run_record_job(spark: SparkSession, path: str, output_dir: str) -> DataFrame
     return run_load_job(spark, path, output_dir, RECORDS).accepted.drop("file_name")
 
 
+def write_by_month(shipments: DataFrame, path: str) -> None:
+    """Copy the rows into a new table at `path` that has one folder per `ship_month`.
+
+    Every job and query takes that table in place of the original and gives the same result, but a
+    question about a period opens only its months. Undated rows have a folder of their own. Each
+    month is sorted by company, so a question about one company skips most row groups too, and a
+    month or company of any size is spread over as many tasks as it needs.
+
+    Raises:
+        InputError: If there is something at `path` already.
+    """
+    if filesystem.exists(shipments.sparkSession, path):
+        raise InputError(f"{path} exists already.")
+    dated = shipments.withColumn(MONTH_COLUMN, ship_month())
+    sort_rows(dated, [MONTH_COLUMN, "company"]).write.partitionBy(MONTH_COLUMN).parquet(path)
+
+
 def write_sorted_shipments(shipments: DataFrame, output_dir: str) -> DataFrame:
     """Replace `sorted_shipments` with numbered rows in date order, undated ones last.
 

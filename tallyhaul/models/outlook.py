@@ -14,6 +14,7 @@ from tallyhaul.functions.dates import Period, dated_before
 from tallyhaul.models.fitting import fit_least_squares, fit_probability
 from tallyhaul.operators.activity import daily_activity
 from tallyhaul.operators.companies import company_volume
+from tallyhaul.operators.periods import filter_period
 from tallyhaul.workspace import checkpoint
 
 # Whole weeks, so that the weekday on which a snapshot is taken does not matter.
@@ -106,4 +107,4 @@ def _with_outcome(
 ) -> DataFrame:
     """Add the `shipment_count` of the days being predicted, null if the company has no row then."""
     future = Period(cutoff, cutoff + timedelta(horizon - 1))
-    return companies.join(company_volume(shipments.where(future.holds())), "company", "left")
+    return companies.join(company_volume(filter_period(shipments, future)), "company", "left")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import Period, month_starts, ship_date
+from tallyhaul.operators.periods import filter_period
 from tallyhaul.workspace import checkpoint
 
 MONTHS = range(12)
@@ -25,7 +26,7 @@ def company_segments(
     year = Period(starts[0], starts[-1] - timedelta(1))
     shares = ", ".join(f"count_if(month = {month + 1}) / count(*)" for month in MONTHS)
     profiles = checkpoint(
-        shipments.where(year.holds())
+        filter_period(shipments, year)
         .dropna(subset=["company", "bill_of_lading"])
         .withColumn("month", F.month(ship_date()))
         .groupBy("company")

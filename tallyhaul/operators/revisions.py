@@ -12,7 +12,7 @@ from tallyhaul.operators.activity import daily_activity
 from tallyhaul.operators.aliases import name_groups
 from tallyhaul.operators.companies import distinct_companies
 from tallyhaul.operators.joins import attach
-from tallyhaul.operators.periods import COMPARISONS
+from tallyhaul.operators.periods import COMPARISONS, filter_period
 from tallyhaul.operators.volume_checks import check_volumes
 from tallyhaul.workspace import checkpoint
 
@@ -69,7 +69,7 @@ def backtest(
     """
     following = Period(min(run_dates), max(run_dates) + timedelta(days - 1))
     outcomes = (
-        daily_activity(shipments.where(following.holds()))
+        daily_activity(filter_period(shipments, following))
         .withColumn("run_date", F.explode(F.lit(list(run_dates))))
         .where(F.datediff("ship_date", "run_date").between(0, days - 1))
         .groupBy("company", "run_date")

@@ -12,9 +12,10 @@ from tallyhaul.jobs.rolling_store import RollingStore
 from tallyhaul.operators.activity import weekly_counts
 from tallyhaul.operators.periods import MONTHLY_YOY, THREE_MONTHLY, filter_period, rows_by_period
 from tallyhaul.operators.reports import company_standing
+from tallyhaul.plans.catalog import all_queries
 from tallyhaul.sources import exports
 from tallyhaul.sources.layouts import SHIPMENTS
-from tallyhaul.sources.tables import read_table
+from tallyhaul.sources.tables import read_table, table_path
 from tests.awkward import HEADERS
 from tests.support import (
     assert_same_rows,
@@ -50,6 +51,38 @@ def test_a_loaded_table_is_written_once_and_read_by_month(spark, tmp_path, monke
     assert scanned(rows_by_period(table, RUN_DATE, [MONTHLY_YOY]))["numFiles"] == 2
 
 
+@pytest.fixture(scope="module")
+def monthly_dir(spark, sample_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("monthly")
+    assert run("by-month", table_path(sample_dir, "shipments"), "--output", folder) == 0
+    return str(folder)
+
+
+def test_a_copy_by_month_keeps_every_row_and_replaces_nothing(spark, sample_dir, monthly_dir):
+    assert run("by-month", table_path(sample_dir, "shipments"), "--output", monthly_dir) == 1
+    given, copied = (read_table(spark, folder, "shipments") for folder in (sample_dir, monthly_dir))
+    assert_same_rows(copied.drop("ship_month"), given)
+    assert copied.where("ship_month = 0").count() == given.where("date_generated IS NULL").count()
+
+
+@pytest.mark.parametrize(
+    ("name", "first", "last"),
+    [
+        ("company_drilldown", 202307, 202309),
+        ("charge_bridge", 202304, 202309),
+        ("latest_weeks", 202301, 202312),
+    ],
+)
+def test_queries_read_only_their_months_of_a_copy(
+    spark, sample_dir, monthly_dir, name, first, last
+):
+    query, copied = all_queries()[name], read_table(spark, monthly_dir, "shipments")
+    needed = scanned(copied.where(copied.ship_month.between(first, last)).select("mode"))
+    assert scanned(query(spark, monthly_dir))["numFiles"] == needed["numFiles"]
+    assert needed["numFiles"] < len(copied.inputFiles()) / 3
+    assert_same_rows(query(spark, monthly_dir), query(spark, sample_dir))
+
+
 def test_a_look_up_in_the_store_opens_only_the_months_of_its_period(spark, tmp_path, caplog):
     store = RollingStore(str(tmp_path))
     assert store.look_up(spark, 2023).collect() == []
