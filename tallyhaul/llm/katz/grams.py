@@ -6,6 +6,7 @@ the context.
 """
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -91,10 +92,18 @@ class Sharding(NamedTuple):
     commonest word is spread over all `shards` (Brants and others, 2007). For the few `hot_pairs`,
     sorted rows of two ids and a count, the third word decides as well. Every task knows their
     counts, so nothing needs to lie with them.
+
+    In tables, the first shards go by their rising `labels`, and any others count on from there.
     """
 
     shards: int
     hot_pairs: list[list[int]]
+    labels: Sequence[int] = (0,)
+
+    def label(self, shards: np.ndarray | int) -> np.ndarray:
+        """What stands for each of these shards in a table. Their order is kept."""
+        listed = np.minimum(np.asarray(shards, np.int64), len(self.labels) - 1)
+        return np.take(self.labels, listed) + (shards - listed)
 
     def hot_counts(self, grams: np.ndarray) -> np.ndarray:
         """The count of each n-gram's last two words if they are a hot pair, and otherwise 0."""

@@ -48,6 +48,9 @@ MAX_HOT_PAIRS = 1_000_000
 # Spark's own limit on the buckets of a table. Beyond it, a bucket holds several shards.
 MAX_BUCKETS = 100_000
 
+# So many numbers per bucket all but surely hit each one. One that they miss merely stays empty.
+TRIES_PER_BUCKET = 32
+
 # Scoring takes the chunks in this many turns, which divides the disk space that its shuffles need.
 WAVES = 2
 
@@ -172,6 +175,13 @@ def _ngram_table(spark: SparkSession, path: str, shard_count: int) -> Iterator[s
         spark.sql(f"DROP TABLE {name}")
 
 
+def _bucket_labels(spark: SparkSession, shard_count: int) -> list[int]:
+    """The least number that Spark hashes into each bucket. Plain shard numbers would collide."""
+    buckets = min(shard_count, MAX_BUCKETS)
+    tried = spark.range(buckets * TRIES_PER_BUCKET).groupBy(F.pmod(F.hash("id"), F.lit(buckets)))
+    return sorted(label for _, label in tried.min("id").collect())
+
+
 def _per_chunk(
     chunks: DataFrame, work: Callable[[pa.RecordBatch], pa.Table], schema: StructType | str
 ) -> DataFrame:
@@ -197,13 +207,14 @@ def _train(
     spark = chunks.sparkSession
     tokens = sum(count * size for count, size in counts.types_by_count())
     hot = _hot_pairs(chunks, counts, max(HOT_SHARE * shard_tokens, tokens / MAX_HOT_PAIRS))
-    sharding = Sharding(tokens // shard_tokens + 1, sorted(map(list, hot.collect())))
+    count = tokens // shard_tokens + 1
+    sharding = Sharding(count, sorted(map(list, hot.collect())), _bucket_labels(spark, count))
 
     with _ngram_table(spark, path, sharding.shards) as table:
         seen = _from_chunks(chunks, shards.count_chunk, order, sharding)
         _per_shard(seen, shards.merge_counts, sharding).write.insertInto(table)
         if sharding.hot_pairs:
-            apart = hot.withColumn("shard", F.lit(sharding.shards).cast("long"))
+            apart = hot.withColumn("shard", F.lit(int(sharding.label(count))).cast("long"))
             _per_shard(apart, shards.store_hot_pairs).write.insertInto(table)
 
         spectra = _spectra(spark.table(table), counts, order)

@@ -86,7 +86,7 @@ def _deal(grams: np.ndarray, sharding: Sharding, **columns: np.ndarray) -> pa.Ta
     """Sorted n-grams and their values in `columns`, as one block for each shard that has any."""
     order, receivers, sizes = sharding.route(grams)
     dealt = {name: values.take(order, axis=-1) for name, values in columns.items()}
-    return _blocks(receivers, sizes, grams.take(order, axis=1), **dealt)
+    return _blocks(sharding.label(receivers), sizes, grams.take(order, axis=1), **dealt)
 
 
 def _blocks(shards: np.ndarray, sizes: np.ndarray, grams: np.ndarray, **columns) -> pa.Table:

@@ -102,11 +102,20 @@ def assert_plain(scores, order: int) -> None:
 
 
 def test_trigram_scores_match_the_plain_model(trained):
-    shards, hot_pairs = trained[0].parameters.sharding
+    shards, hot_pairs, _ = trained[0].parameters.sharding
     assert shards > 4 and len(hot_pairs) == 2
     assert_plain(trained[1], order=3)
 
 
+def test_every_shard_has_a_bucket_of_its_own(spark, trained):
+    sharding = trained[0].parameters.sharding
+    stored = spark.read.parquet(f"{trained[0].path}/ngrams")
+    bucket = F.regexp_extract("_metadata.file_name", r"_(\d+)\.", 1).cast("int")
+    placed = stored.where(F.col("shard").isin(sharding.labels)).select(bucket, "shard").distinct()
+    assert [bucket for bucket, _ in tuples(placed)] == list(range(sharding.shards))
+    assert grams.Sharding(4, [], [0, 5]).label(np.arange(5)).tolist() == [0, 5, 6, 7, 8]
+
+
 @pytest.mark.parametrize("order", [2, 4])
 def test_other_orders_match_the_plain_model(spark, order):
     assert_plain(train(spark, CORPUS, order=order)[1], order)
