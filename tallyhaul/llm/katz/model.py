@@ -175,9 +175,8 @@ def _ngram_table(spark: SparkSession, path: str, shard_count: int) -> Iterator[s
         spark.sql(f"DROP TABLE {name}")
 
 
-def _bucket_labels(spark: SparkSession, shard_count: int) -> list[int]:
+def _bucket_labels(spark: SparkSession, buckets: int) -> list[int]:
     """The least number that Spark hashes into each bucket. Plain shard numbers would collide."""
-    buckets = min(shard_count, MAX_BUCKETS)
     tried = spark.range(buckets * TRIES_PER_BUCKET).groupBy(F.pmod(F.hash("id"), F.lit(buckets)))
     return sorted(label for _, label in tried.min("id").collect())
 
@@ -208,10 +207,12 @@ def _train(
     tokens = sum(count * size for count, size in counts.types_by_count())
     hot = _hot_pairs(chunks, counts, max(HOT_SHARE * shard_tokens, tokens / MAX_HOT_PAIRS))
     count = tokens // shard_tokens + 1
-    sharding = Sharding(count, sorted(map(list, hot.collect())), _bucket_labels(spark, count))
+    buckets = min(count, MAX_BUCKETS)
+    sharding = Sharding(count, sorted(map(list, hot.collect())), _bucket_labels(spark, buckets))
 
     with _ngram_table(spark, path, sharding.shards) as table:
         seen = _from_chunks(chunks, shards.count_chunk, order, sharding)
+        seen = seen.repartition(buckets, "shard")
         _per_shard(seen, shards.merge_counts, sharding).write.insertInto(table)
         if sharding.hot_pairs:
             apart = hot.withColumn("shard", F.lit(int(sharding.label(count))).cast("long"))
@@ -220,6 +221,7 @@ def _train(
         spectra = _spectra(spark.table(table), counts, order)
         parameters = Parameters.derive(order, sharding, counts, list(map(count_losses, spectra)))
         masses = _per_shard(spark.table(table), shards.context_masses, parameters)
+        masses = masses.repartition(buckets, "shard")
         _per_shard(masses, shards.backoff_weights, parameters).write.insertInto(table)
     return parameters
 
