@@ -70,23 +70,8 @@ class NeighbourIndex:
         vector_column: str = "embedding",
     ) -> "NeighbourIndex":
         """Index every row, into a new table at `path` or else for the life of the application."""
-        if links < 2:
-            raise ValueError("A node needs at least two links.")
-        spark, vectors = rows.sparkSession, _usable(rows, id_column, vector_column)
-        lengths, seen = measured_table(
-            _groups_per_size(vectors, shard_values), "vector-lengths", shards=F.sum("groups")
-        )
-        partitions = seen["shards"] or 1
-        dealt = attach(vectors.distinct(), lengths, ["size"]).selectExpr(
-            "*", f"INT(pmod(xxhash64(id, vector), groups) + size) % {partitions} AS shard"
-        )
-        schema = f"""size INT, ids ARRAY<LONG>, id_offsets ARRAY<LONG>, layer_sizes ARRAY<LONG>,
-                     neighbours ARRAY<INT>, vectors {dict(vectors.dtypes)["vector"]}"""
-        built = (
-            dealt.repartitionById(partitions, "shard")
-            .groupBy("shard", "size")
-            .applyInArrow(lambda members: _build_shard(members, links, beam), schema)
-        )
+        spark = rows.sparkSession
+        built = build_shards(rows, links, beam, shard_values, id_column, vector_column)
         mode, path = ("error", path) if path else ("append", scratch_folder(spark, "neighbours"))
         built.write.options(**LARGE_ROW_OPTIONS).parquet(path, mode)
         return cls.open(spark, path)
@@ -96,6 +81,14 @@ class NeighbourIndex:
         """The index that was built at `path`."""
         return cls(spark.read.parquet(path))
 
+    def rows(self, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
+        """The indexed rows, exactly as they were given."""
+        nodes = """inline(transform(sequence(0, size(id_offsets) - 2), node -> struct(
+            slice(ids, INT(id_offsets[node]) + 1, INT(id_offsets[node + 1] - id_offsets[node])),
+            slice(vectors, node * size + 1, size)))) AS (ids, vector)"""
+        unpacked = self.shards.selectExpr(nodes).selectExpr("explode(ids)", "vector")
+        return unpacked.toDF(id_column, vector_column)
+
     def search(
         self, queries: DataFrame, k: int = 10, beam: int = SEARCH_BEAM, **options
     ) -> DataFrame:
@@ -134,15 +127,49 @@ class NeighbourIndex:
 
         spark, path = queries.sparkSession, scratch_folder(queries.sparkSession, "answers")
         # Spark applies the limit within every task too, before the answers are shuffled.
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
+        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("score", "id"))
         for block in _query_blocks(_usable(queries, id_column, vector_column), block_values):
             answers = self.shards.join(F.broadcast(block), "size").mapInArrow(answer, ANSWERS)
             best = answers.withColumn("rank", rank).where(F.col("rank") <= k)
-            best.write.parquet(path, mode="append")
+            # Shards that were built apart may each hold a copy of one row.
+            best.distinct().write.parquet(path, mode="append")
         merged = spark.read.schema(f"{ANSWERS}, rank INT").parquet(path)
         return merged.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
+def build_shards(
+    rows: DataFrame,
+    links: int = LINKS,
+    beam: int = BUILD_BEAM,
+    shard_values: int = SHARD_VALUES,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+) -> DataFrame:
+    """The `shards` of an index of `rows`, not yet stored."""
+    if links < 2:
+        raise ValueError("A node needs at least two links.")
+    vectors = _usable(rows, id_column, vector_column)
+    lengths, seen = measured_table(
+        _groups_per_size(vectors, shard_values), "vector-lengths", shards=F.sum("groups")
+    )
+    partitions = seen["shards"] or 1
+    dealt = attach(vectors.distinct(), lengths, ["size"]).selectExpr(
+        "*", f"INT(pmod(xxhash64(id, vector), groups) + size) % {partitions} AS shard"
+    )
+    schema = shard_schema(dict(vectors.dtypes)["vector"])
+    return (
+        dealt.repartitionById(partitions, "shard")
+        .groupBy("shard", "size")
+        .applyInArrow(lambda members: _build_shard(members, links, beam), schema)
+    )
+
+
+def shard_schema(vector_type: str) -> str:
+    """The columns of a shard whose vectors have this SQL type."""
+    return f"""size INT, ids ARRAY<LONG>, id_offsets ARRAY<LONG>, layer_sizes ARRAY<LONG>,
+               neighbours ARRAY<INT>, vectors {vector_type}"""
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vector = F.col(vector_column)
     if rows.select(vector).dtypes[0][1] != "array<float>":

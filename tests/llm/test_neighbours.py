@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 
 from tallyhaul.llm import queries
+from tallyhaul.llm.neighbour_store import NeighbourStore
 from tallyhaul.llm.neighbours import BUILD_BEAM, LINKS, SEARCH_BEAM, SHARD_VALUES, NeighbourIndex
 from tallyhaul.llm.small_world import NO_NODE, SmallWorld
 from tests.llm.corpus import with_clashes
-from tests.support import frame, tuples
+from tests.support import frame, stopped_before_commit, tuples
 
 
 def embeddings(spark, rows, kind="FLOAT"):
@@ -124,3 +125,36 @@ def test_an_empty_index_or_no_queries_give_no_rows(spark):
     none, some = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     for indexed, asking in [(none, some), (some, none), (some, some)]:
         assert NeighbourIndex.build(indexed).search(asking).collect() == []
+
+
+def test_a_store_takes_loads_once_and_merges_only_the_small_ones(spark, tmp_path):
+    vectors = dict(enumerate(crowded_vectors()[:1120].tolist()))
+    rows, asking = embeddings(spark, vectors.items()), range(0, 1120, 20)
+    store = NeighbourStore(str(tmp_path), shard_values=64 * 500)
+    store.add(rows.where("vec_id < 1000"), 0)
+    large = set(store.index(spark).shards.inputFiles())
+    with stopped_before_commit():
+        store.add(rows.where("vec_id >= 1000"), 1)
+    assert store.read(spark).count() == 1000
+
+    shards = []
+    for load in (1, 2, 3, 2, 4):
+        store.add(rows.where(f"vec_id >= 1000 AND vec_id % 4 = {load - 1}"), load)
+        shards.append(store.index(spark).shards.count())
+    index = store.index(spark)
+    assert shards == [3, 4, 5, 5, 3] and large < set(index.shards.inputFiles())
+    assert tuples(store.read(spark)) == list(vectors.items())
+    assert recall_of(tuples(index.search(rows.where("vec_id % 20 = 0"))), vectors, asking) >= 0.95
+
+
+def test_odd_loads_of_a_store(spark, tmp_path):
+    store, asked = NeighbourStore(str(tmp_path), "DOUBLE"), [(0, [0.1, 0.0])]
+    assert store.index(spark).search(embeddings(spark, asked, "DOUBLE")).collect() == []
+    near, far = (1, [0.1, 3.0]), (2, [0.1, 4.0])
+    for load, rows in enumerate([[near, (3, [1.0])], [], [(4, None), (None, [1.0])], [near, far]]):
+        store.add(embeddings(spark, rows, "DOUBLE"), load)
+    for _ in range(2):
+        found = store.index(spark).search(embeddings(spark, asked, "DOUBLE"), k=2)
+        assert tuples(found) == [(0, 1, 1, 3), (0, 2, 2, 4)]
+        store.compact(spark)
+    assert tuples(store.read(spark)) == [near, far, (3, [1.0])]
