@@ -9,6 +9,7 @@ vectors are never shuffled and only the codebooks are ever gathered.
 """
 
 import hashlib
+import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
@@ -16,10 +17,12 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhaul import filesystem
+from tallyhaul.errors import InputError
 from tallyhaul.llm.limbs import Limbs, nearest
 from tallyhaul.llm.vectors import as_matrix, is_finite, row_slices
 from tallyhaul.operators.joins import attach
@@ -203,6 +206,33 @@ def compress(
     )
 
 
+def save(spark: SparkSession, codebooks: Codebooks, path: str) -> None:
+    """Write the codebooks, without which stored codes cannot be decoded, as one JSON file.
+
+    Raises:
+        InputError: If there is something at `path`, on which other codes may depend.
+    """
+    if filesystem.exists(spark, path):
+        raise InputError(f"{path} exists already.")
+    parts = [{"shape": book.shape, "values": list(book.flat)} for book in codebooks.entries]
+    stored = {"scale": codebooks.scale, "sha256": codebooks.sha256, "parts": parts}
+    filesystem.write_text(spark, path, json.dumps(stored))
+
+
+def load(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks that were saved at `path`, exact at any magnitude.
+
+    Raises:
+        InputError: If the entries do not have the digest that was saved with them.
+    """
+    stored = json.loads(filesystem.read_text(spark, path))
+    books = (np.array(part["values"], object).reshape(part["shape"]) for part in stored["parts"])
+    codebooks = Codebooks(tuple(books), stored["scale"])
+    if codebooks.sha256 != stored["sha256"]:
+        raise InputError(f"The codebooks at {path} have been altered.")
+    return codebooks
+
+
 def _is_on_grid(vector: Column, scale: int) -> Column:
     """True for a vector that is finite, and still is so once it has been scaled."""
     greatest = F.greatest(F.array_max(vector), -F.array_min(vector), F.lit(0.0))

@@ -10,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyhaul.errors import InputError
 from tallyhaul.llm import queries, vector_codes
 from tallyhaul.llm.limbs import Limbs, squared_distances
-from tallyhaul.llm.vector_codes import MAX_ERROR, compress, train
+from tallyhaul.llm.vector_codes import MAX_ERROR, Codebooks, compress, train
 from tests.llm.corpus import bag, with_clashes
 from tests.support import frame, plan_of, tuples
 
@@ -128,3 +129,25 @@ def test_new_vectors_are_coded_without_a_shuffle_and_decoded_within_their_error(
     assert coded.columns == [*rows.drop("embedding").columns, "code", "error"]
     for at, error, decoded in tuples(coded.select("vec_id", "error", codebooks.decode(coded.code))):
         assert abs(math.dist(decoded, vectors[at]) * 4096 - math.sqrt(error)) <= math.sqrt(6) / 2
+
+
+@pytest.mark.parametrize(("count", "spread"), [(40, 1), (40, 1e30), (0, 1)])
+def test_saved_codebooks_give_the_same_codes(spark, tmp_path, count, spread):
+    vectors = (spread * np.random.default_rng(5).normal(size=(count, 5))).tolist()
+    rows = embeddings(spark, [(at, vector, 0) for at, vector in enumerate(vectors)], "DOUBLE")
+    trained, path = train(rows, parts=2, entries=3, iterations=1, scale=100), f"{tmp_path}/books"
+    vector_codes.save(spark, trained, path)
+    loaded = vector_codes.load(spark, path)
+    assert (loaded.sha256, loaded.size, loaded.scale) == (trained.sha256, trained.size, 100)
+    assert bag(compress(rows, loaded)) == bag(compress(rows, trained))
+
+
+def test_saved_codebooks_are_neither_replaced_nor_trusted_once_altered(spark, tmp_path):
+    codebooks = Codebooks((np.array([[7, -7]], object),), 10)
+    vector_codes.save(spark, codebooks, f"{tmp_path}/books")
+    with pytest.raises(InputError, match="exists"):
+        vector_codes.save(spark, codebooks, f"{tmp_path}/books")
+    # A copy that is corrupted on purpose, for this test.
+    (tmp_path / "copy").write_text((tmp_path / "books").read_text().replace("-7", "-8"))
+    with pytest.raises(InputError, match="altered"):
+        vector_codes.load(spark, f"{tmp_path}/copy")
