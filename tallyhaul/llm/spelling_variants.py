@@ -73,14 +73,19 @@ def vocabulary(
 
 
 def group_variants(words: DataFrame) -> DataFrame:
-    """Link each of the distinct `word`s, which occurs `n` times, to its commoner spelling.
+    """Link each `word`, which occurs `n` times, to its commoner spelling.
 
     Words are near if they differ by one inserted, deleted or replaced code point, and `n_near`
     counts those. A word's `form` is its most frequent near word, the smallest on a tie, provided
     that its `form_n` is at least twice the word's own; otherwise both are null. `root` is where
-    following the forms ends. Null words are left out, and no words give no rows.
+    following the forms ends.
+
+    The counts of a repeated word are added up, so the vocabularies of several corpora can simply be
+    stacked. Null words and words without a positive count are left out, other columns are ignored
+    whatever their names, and no words give no rows.
     """
-    words = scratch_table(words.select("word", "n").where("word IS NOT NULL"), "vocabulary")
+    totals = words.groupBy("word").agg(F.sum("n").alias("n"))
+    words = scratch_table(totals.where("word IS NOT NULL AND n > 0"), "vocabulary")
     both_ways = near_pairs(words).selectExpr("stack(2, a, b, b, a) AS (word, form)")
     # A word has no more neighbours than edits, so neither side of this join can be hot.
     best = (

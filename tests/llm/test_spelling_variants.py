@@ -71,6 +71,15 @@ def test_forms_need_twice_the_count_and_lead_to_a_root(spark):
     ]
 
 
+def test_stacked_vocabularies_are_added_up_and_words_that_never_occur_left_out(spark):
+    rows = [("color", 3), ("colour", 3), ("color", 3), ("color", None)]
+    rows += [("colon", 0), ("colons", 0), ("dolor", None)]
+    assert tuples(group_variants(frame(spark, "word STRING, n LONG", rows))) == [
+        ("color", None, "color", 6, 1, None),
+        ("colour", "color", "color", 3, 1, 6),
+    ]
+
+
 def test_very_long_words_take_few_passes(spark, monkeypatch):
     joins = []
     monkeypatch.setattr(spelling_variants, "advance", recording(spelling_variants.advance, joins))
