@@ -16,6 +16,7 @@ from tallyhaul.jobs.alias_directory import AliasDirectory
 from tallyhaul.jobs.archive import ShipmentArchive
 from tallyhaul.jobs.charge_screen import ChargeScreen
 from tallyhaul.jobs.loading import run_load_job, run_record_job, write_by_month
+from tallyhaul.jobs.monthly_history import MonthlyHistory
 from tallyhaul.jobs.releases import Releases
 from tallyhaul.jobs.rolling_store import RollingStore
 from tallyhaul.jobs.status_feed import StatusFeed
@@ -23,6 +24,7 @@ from tallyhaul.jobs.tier_changes import run_tier_job
 from tallyhaul.jobs.tier_history import backfill_tier_history
 from tallyhaul.jobs.typed_loading import REQUIRED_SHARE, run_inferring_job
 from tallyhaul.jobs.volume_report import run_alert_job
+from tallyhaul.operators.periods import REPORT_ORDER
 from tallyhaul.plans.catalog import all_queries
 from tallyhaul.session import build_session
 from tallyhaul.sources import layouts
@@ -31,6 +33,7 @@ from tallyhaul.sources.tables import table_path, write_table
 from tallyhaul.streaming.ingest import export_ingest
 
 LOADABLE = {item.name: item for item in (layouts.SHIPMENTS, layouts.ACCOUNTS, layouts.ROSTERS)}
+ALERTS = {alert.column.removesuffix("_alert"): alert for alert in REPORT_ORDER}
 ANY_INPUT = "a CSV file, a folder of CSV files or a Parquet table"
 SHOW_OR_WRITE = "the folder to write into (default: show the first rows)"
 
@@ -132,6 +135,23 @@ def _from_store(spark: SparkSession, arguments: Namespace) -> None:
         _deliver(store.standing(spark, arguments.run_date), "standing", arguments.output)
 
 
+def _history(spark: SparkSession, arguments: Namespace) -> None:
+    MonthlyHistory(arguments.output).add(_delivered(spark, arguments), arguments.load)
+
+
+def _from_history(spark: SparkSession, arguments: Namespace) -> None:
+    history = MonthlyHistory(arguments.folder)
+    if arguments.period or arguments.year:
+        if arguments.alert:
+            raise InputError("An alert takes a --run-date, not a period.")
+        period = Period(*arguments.period) if arguments.period else Period.year(arguments.year)
+        _deliver(history.summary(spark, period), "summary", arguments.output)
+    elif alerts := [alert for name, alert in ALERTS.items() if name in arguments.alert]:
+        _deliver(history.check(spark, arguments.run_date, alerts), "checks", arguments.output)
+    else:
+        _deliver(history.standing(spark, arguments.run_date), "standing", arguments.output)
+
+
 def _feed(spark: SparkSession, arguments: Namespace) -> None:
     feed = StatusFeed(arguments.output)
     feed.add(_delivered(spark, arguments), arguments.load)
@@ -319,6 +339,17 @@ def _parser() -> ArgumentParser:
     stored = reader("from-store", _from_store, "show the report or a period's rows", of="store")
     _add_run_date_or_period(stored).add_argument("--year", type=int)
 
+    loader("history", _history, "add a load of shipments to the monthly history")
+    past = reader("from-history", _from_history, "show the report or a period's totals", "history")
+    _add_run_date_or_period(past).add_argument("--year", type=int)
+    past.add_argument(
+        "--alert",
+        action="append",
+        default=[],
+        choices=ALERTS,
+        help="run just this check instead of the report; may be repeated",
+    )
+
     feed = loader("feed", _feed, "add a load of shipments to the dashboard feed")
     feed.add_argument("--run-date", type=date.fromisoformat, help="then label all rows as of it")
     loader("screen", _screen, "screen a load's charges against the fences of all history")

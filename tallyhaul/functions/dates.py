@@ -1,7 +1,10 @@
 """Calendar ranges and the expressions that select rows by them."""
 
+from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +25,12 @@ def ship_month() -> Column:
     return F.coalesce(month, F.lit(UNDATED)).alias(MONTH_COLUMN)
 
 
+def in_months(*spans: range) -> Column:
+    """True where the stored `ship_month` lies in one of `spans`, in a form that scans prune by."""
+    month, distinct = F.col(MONTH_COLUMN), dict.fromkeys(spans)
+    return reduce(or_, ((month >= span.start) & (month < span.stop) for span in distinct))
+
+
 def dated_before(day: date, column: str = "date_generated") -> Column:
     """True for timestamps before `day` starts. The column is left bare, so scans can prune."""
     return F.expr(f"{column} < TIMESTAMP_NTZ '{day}'")
@@ -49,6 +58,12 @@ class Period:
         """A calendar year."""
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    @classmethod
+    def year_until(cls, year: int, last: date) -> "Period":
+        """A calendar year up to the month and day of `last`, or the end of a shorter February."""
+        day = min(last.day, monthrange(year, last.month)[1])
+        return cls(date(year, 1, 1), date(year, last.month, day))
+
     @property
     def days(self) -> int:
         """The number of days in the period."""
@@ -60,6 +75,12 @@ class Period:
         first, last = (day.year * 100 + day.month for day in (self.start, self.end))
         return range(first, last + 1)
 
+    @property
+    def whole_months(self) -> range:
+        """Those of `months` of which the period has every day."""
+        ends_early = self.end.day < monthrange(self.end.year, self.end.month)[1]
+        return range(self.months.start + (self.start.day > 1), self.months.stop - ends_early)
+
     def holds(self, column: str = "date_generated") -> Column:
         """True for timestamps on one of these days, whatever their time."""
         return dated_from(self.start, column) & dated_before(self.end + timedelta(1), column)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhaul.errors import InputError
 from tallyhaul.functions.dates import Period, dated_before
-from tallyhaul.operators.companies import MERGED_PARTS, summary_parts
+from tallyhaul.operators.companies import MERGED_PARTS, PARTS_SCHEMA, summary_parts
 from tallyhaul.operators.periods import COMPARISONS, Run, all_periods
 from tallyhaul.operators.reports import company_standing
 from tallyhaul.session import concurrently
@@ -18,13 +18,6 @@ from tallyhaul.sources.tables import SCHEMAS, conform
 
 log = logging.getLogger(__name__)
 
-SUMMARIES = """
-    company STRING, row_count LONG, shipment_count LONG, total_charge DECIMAL(38, 2),
-    first_date TIMESTAMP_NTZ, last_date TIMESTAMP_NTZ,
-    earliest STRUCT<no_mode: BOOLEAN, undated: BOOLEAN, first_date: TIMESTAMP_NTZ, mode: STRING>,
-    latest DECIMAL(38, 0)
-"""
-
 
 def first_needed_day(run_date: date) -> date:
     """The earliest day that any comparison of this run looks at, 730 days before it."""
@@ -98,7 +91,7 @@ class RollingStore:
         commit = Commit.latest(spark, self._path)
         if first_needed_day(run_date) < _kept_from(commit):
             raise InputError(f"A run on {run_date} needs rows from before {_kept_from(commit)}.")
-        return company_standing(_rows(commit).read(), run_date, earlier=self._summaries(commit))
+        return company_standing(_rows(commit).read(), run_date, outside=self._summaries(commit))
 
     def _fold(self, commit: Commit, expired: DataFrame) -> int | None:
         """Write the summaries with `expired` added into the idle one of two slots, and name it."""
@@ -107,13 +100,13 @@ class RollingStore:
         slot = int(commit.folders.get("summaries") == 0)
         parts = self._summaries(commit).unionByName(summary_parts(expired).drop("mode"))
         merged = parts.groupBy("company").agg(*map(F.expr, MERGED_PARTS))
-        conform(merged, SUMMARIES).write.parquet(f"{self._path}/summaries-{slot}", "overwrite")
+        conform(merged, PARTS_SCHEMA).write.parquet(f"{self._path}/summaries-{slot}", "overwrite")
         return slot
 
     def _summaries(self, commit: Commit) -> DataFrame:
         slot = commit.folders.get("summaries")
         folders = [] if slot is None else [f"{self._path}/summaries-{slot}"]
-        return commit.spark.read.schema(SUMMARIES).parquet(*folders)
+        return commit.spark.read.schema(PARTS_SCHEMA).parquet(*folders)
 
 
 def _rows(commit: Commit) -> MonthlyRows:

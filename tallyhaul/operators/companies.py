@@ -43,6 +43,14 @@ SUMMARY = (
     f"INT(pmod(latest, {_WEEK_RANGE}) - {_WEEK_OFFSET}) AS last_week_num",
 )
 
+# The columns in which merged parts are stored.
+PARTS_SCHEMA = """
+    company STRING, row_count LONG, shipment_count LONG, total_charge DECIMAL(38, 2),
+    first_date TIMESTAMP_NTZ, last_date TIMESTAMP_NTZ,
+    earliest STRUCT<no_mode: BOOLEAN, undated: BOOLEAN, first_date: TIMESTAMP_NTZ, mode: STRING>,
+    latest DECIMAL(38, 0)
+"""
+
 
 def lifespan_measures() -> list[Column]:
     """Aggregates of shipment rows: the earliest and the latest time."""

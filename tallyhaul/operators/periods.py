@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhaul.functions.dates import MONTH_COLUMN, Period, ship_date
+from tallyhaul.functions.dates import MONTH_COLUMN, Period, in_months, ship_date
 from tallyhaul.functions.literals import literal_rows
 
 # A company is active if it has shipped since this many days before the recent period's last day.
@@ -104,9 +104,7 @@ def filter_period(shipments: DataFrame, *periods: Period) -> DataFrame:
     the periods are also put as a filter on that column, and other months are never opened.
     """
     if MONTH_COLUMN in shipments.columns:
-        month, spans = F.col(MONTH_COLUMN), dict.fromkeys(period.months for period in periods)
-        overlapped = ((month >= months.start) & (month < months.stop) for months in spans)
-        shipments = shipments.where(reduce(or_, overlapped))
+        shipments = shipments.where(in_months(*(period.months for period in periods)))
     return shipments.where(in_any(periods))
 
 

@@ -28,13 +28,13 @@ STANDING_COLUMNS = (
 
 
 def company_standing(
-    shipments: DataFrame, as_of: date, earlier: DataFrame | None = None
+    shipments: DataFrame, as_of: date, outside: DataFrame | None = None
 ) -> DataFrame:
     """One row per company with its summary, five alert statuses and volume rank.
 
-    `earlier` is as for `summary_with_statuses`.
+    `outside` is as for `summary_with_statuses`.
     """
-    ranked = with_volume_rank(summary_with_statuses(shipments, as_of, earlier=earlier))
+    ranked = with_volume_rank(summary_with_statuses(shipments, as_of, outside=outside))
     return ranked.withColumn("date_generated", F.col("last_date")).select(*STANDING_COLUMNS)
 
 

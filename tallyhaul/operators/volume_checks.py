@@ -50,15 +50,17 @@ def check_volumes(
     comparisons: Sequence[Alert] = COMPARISONS,
     keys: Sequence[str] = ("company",),
     alpha: float = SIGNIFICANCE_LEVEL,
+    outside: DataFrame | None = None,
 ) -> DataFrame:
     """Test every company, or other non-null `keys`, for a change in volume.
 
     Returns the keys, `alert`, `first_date`, `last_date`, the `TOTALS` and the `VERDICT`. The
     difference is previous minus recent, so growth has a negative t. Pass a `datetime` as `as_of`
-    for a run whose bounds keep the time of day.
+    for a run whose bounds keep the time of day. Rows that lie in no period may be left out of
+    `shipments` if `outside` has their keys with their `first_date` and `last_date`.
     """
     run = Run.at(as_of)
-    days = _paired_days(shipments, keys, all_periods(run.day, comparisons), comparisons)
+    days = _paired_days(shipments, keys, all_periods(run.day, comparisons), comparisons, outside)
     dated = days.withColumn("run_date", F.lit(run.day))
     return _test(dated, keys, comparisons, run, alpha).drop("run_date")
 
@@ -95,16 +97,16 @@ def summary_with_statuses(
     shipments: DataFrame,
     as_of: date,
     comparisons: Sequence[Alert] = REPORT_ORDER,
-    earlier: DataFrame | None = None,
+    outside: DataFrame | None = None,
 ) -> DataFrame:
     """`company_summary` and `company_statuses` side by side, still in one scan and two shuffles.
 
-    `earlier` has `summary_parts` that stand for further rows, all dated before every period.
+    `outside` has `summary_parts` that stand for further rows, none of them dated in a period.
     """
     run = Run.at(as_of)
     parts = summary_parts(shipments, _compared_day(all_periods(run.day, comparisons)))
-    if earlier is not None:
-        parts = parts.unionByName(earlier, allowMissingColumns=True)
+    if outside is not None:
+        parts = parts.unionByName(outside, allowMissingColumns=True)
     days = parts.repartition("company").groupBy("company", "day_number").agg(
         *map(F.expr, MERGED_PARTS)
     )
@@ -145,12 +147,16 @@ def _paired_days(
     keys: Sequence[str],
     periods: Sequence[Period],
     comparisons: Sequence[Alert],
+    outside: DataFrame | None = None,
 ) -> DataFrame:
     days = (
         shipments.dropna(subset=list(keys))
         .groupBy(*keys, _compared_day(periods))
         .agg(*volume_measures(), *lifespan_measures())
     )
+    if outside is not None:
+        lifespans = outside.groupBy(*keys).agg(*map(F.expr, MERGED_LIFESPAN))
+        days = days.unionByName(lifespans, allowMissingColumns=True)
     return _with_partners(days, keys, comparisons)
 
 

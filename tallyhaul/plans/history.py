@@ -5,12 +5,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhaul.functions.dates import month_starts
+from tallyhaul.functions.dates import Period, month_starts
 from tallyhaul.jobs.alert_history import backfill_history
 from tallyhaul.jobs.archive import ShipmentArchive
 from tallyhaul.jobs.incremental import CurrentBills
+from tallyhaul.jobs.monthly_history import MonthlyHistory
 from tallyhaul.jobs.status_feed import StatusFeed
 from tallyhaul.operators import revisions, volume_checks
+from tallyhaul.operators.periods import MONTHLY, MONTHLY_YOY, THREE_MONTHLY
 from tallyhaul.plans.common import KEY_ACCOUNT, RUN_DATE, output_folder, present, read_shipments
 from tallyhaul.streaming.replay import split_into_loads
 
@@ -18,6 +20,8 @@ from tallyhaul.streaming.replay import split_into_loads
 HISTORY_RUNS = 13
 BACKTEST_DAYS = 90
 
+CHECK_COLUMNS = ("company", "alert", *volume_checks.TOTALS, *volume_checks.VERDICT)
+
 # The days on which the second and the third load begin.
 LOAD_CUTS = tuple(month_starts(RUN_DATE, 2))
 
@@ -103,8 +107,43 @@ def archived_company_check(
     archive = ShipmentArchive(output_folder(spark, output_dir))
     for number, load in _loads(spark, data_dir, load_cuts):
         archive.add(load, number)
-    shown = ("company", "alert", *volume_checks.TOTALS, *volume_checks.VERDICT)
-    return present(archive.check(spark, company, run_date).statuses.select(*shown))
+    return present(archive.check(spark, company, run_date).statuses.select(*CHECK_COLUMNS))
+
+
+def short_term_checks_from_history(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    output_dir: str | None = None,
+    load_cuts: Sequence[date] = LOAD_CUTS,
+) -> DataFrame:
+    """Store the loads by month, and run the three short checks from just their months."""
+    history = _monthly_history(spark, data_dir, output_dir, load_cuts)
+    results = history.check(spark, run_date, [MONTHLY, MONTHLY_YOY, THREE_MONTHLY])
+    return present(results.select(*CHECK_COLUMNS))
+
+
+def year_to_date_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    output_dir: str | None = None,
+    load_cuts: Sequence[date] = LOAD_CUTS,
+) -> DataFrame:
+    """Each company's year so far beside the same days a year before, from monthly summaries."""
+    eve = run_date - timedelta(1)
+    previous, recent = (Period.year_until(year, eve) for year in (eve.year - 1, eve.year))
+    history = _monthly_history(spark, data_dir, output_dir, load_cuts)
+    return present(history.compare(spark, previous, recent))
+
+
+def _monthly_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None, cuts: Sequence[date]
+) -> MonthlyHistory:
+    history = MonthlyHistory(output_folder(spark, output_dir))
+    for number, load in _loads(spark, data_dir, cuts):
+        history.add(load, number)
+    return history
 
 
 def _loads(

@@ -72,3 +72,20 @@ ALERT_BACKTEST = f"""
 BUCKETED_STATUS_FEED = ATTACH_ALERT_STATUS
 
 ARCHIVED_COMPANY_CHECK = f"SELECT * FROM ({VOLUME_ALERT_RESULTS}) WHERE company = '{KEY_ACCOUNT}'"
+
+SHORT_TERM_CHECKS_FROM_HISTORY = f"""
+    SELECT * FROM ({VOLUME_ALERT_RESULTS})
+    WHERE alert IN ('Monthly Alert', 'Monthly YOY Alert', 'Three-Monthly Alert')
+"""
+
+YEAR_TO_DATE_COMPARISON = """
+    SELECT company, count(bill_of_lading) FILTER (ship_year = 2022) AS previous_count,
+           count(bill_of_lading) FILTER (ship_year = 2023) AS recent_count,
+           coalesce(sum(charge) FILTER (ship_year = 2022), 0)::DOUBLE AS previous_charge,
+           coalesce(sum(charge) FILTER (ship_year = 2023), 0)::DOUBLE AS recent_charge,
+           CASE WHEN min(ship_year) = 2023 THEN 'new' WHEN max(ship_year) = 2022 THEN 'lost'
+                ELSE 'kept' END AS presence
+    FROM (SELECT *, year(date_generated) AS ship_year FROM shipments)
+    WHERE company IS NOT NULL AND ship_year IN (2022, 2023) AND month(date_generated) <= 9
+    GROUP BY company
+"""

@@ -6,7 +6,7 @@ latest is found by bisection, so the cost of a load does not grow with the loads
 
 import json
 from bisect import bisect_left
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +53,10 @@ class Commit:
         """Whether `load` has been applied."""
         return any(first <= load <= last for first, last in self.loads)
 
+    def part(self, name: str) -> "Commit":
+        """The state of a second table whose folders are committed with this one's, under `name`."""
+        return replace(self, folders=self.folders.get(name, {}))
+
     def read_by_load(self, path: str, schema: str, column: str) -> DataFrame:
         """A side table with a folder `<column>=<load>` per load, without those of stopped loads."""
         reader = self.spark.read.schema(f"{schema}, {column} INT")

@@ -94,7 +94,11 @@ class SegmentedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows. A new table is empty."""
-        return self._read(spark, live_segments(Commit.latest(spark, self.path)))
+        return self.as_of(Commit.latest(spark, self.path))
+
+    def as_of(self, commit: Commit) -> DataFrame:
+        """The rows of the segments that `commit` names."""
+        return self._read(commit.spark, live_segments(commit))
 
     def folders(self, spark: SparkSession) -> list[str]:
         """The folder of each current segment."""
