@@ -25,6 +25,7 @@ from tallyhaul.jobs.tier_history import backfill_tier_history
 from tallyhaul.jobs.typed_loading import REQUIRED_SHARE, run_inferring_job
 from tallyhaul.jobs.volume_report import run_alert_job
 from tallyhaul.operators.periods import REPORT_ORDER
+from tallyhaul.operators.volume_checks import check_volumes
 from tallyhaul.plans.catalog import all_queries
 from tallyhaul.session import build_session
 from tallyhaul.sources import layouts
@@ -189,6 +190,16 @@ def _look_up(spark: SparkSession, arguments: Namespace) -> None:
         _deliver(rows, name, arguments.output)
 
 
+def _look_up_all(spark: SparkSession, arguments: Namespace) -> None:
+    listed, _ = read_input(spark, arguments.companies, layouts.COMPANY_LIST, arguments.output)
+    period = Period(*arguments.period) if arguments.period else None
+    rows = ShipmentArchive(arguments.folder).look_up_all(listed, period)
+    if period:
+        _deliver(rows, "rows", arguments.output)
+    else:
+        _deliver(check_volumes(rows, arguments.run_date), "statuses", arguments.output)
+
+
 def _find_bill(spark: SparkSession, arguments: Namespace) -> None:
     rows = ShipmentArchive(arguments.folder).find_bill(spark, arguments.bill)
     _deliver(rows, "rows", arguments.output)
@@ -333,6 +344,10 @@ def _parser() -> ArgumentParser:
     look_up = reader("look-up", _look_up, "show one company's statuses and shipments", of="archive")
     look_up.add_argument("company")
     _add_run_date_or_period(look_up)
+    listed = job("look-up-all", _look_up_all, "give the statuses or shipments of listed companies")
+    listed.add_argument("folder", help="the output folder of the archive command")
+    listed.add_argument("companies", help=f"{ANY_INPUT}, with a Company")
+    _add_run_date_or_period(listed)
     reader("find-bill", _find_bill, "show the rows of one bill", of="archive").add_argument("bill")
 
     _add_run_date(loader("store", _store, "add a load of shipments to the two-year store"))

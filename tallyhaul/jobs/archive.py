@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.dates import Period, ship_date
+from tallyhaul.operators.joins import keep_matching
 from tallyhaul.operators.ordering import sort_rows
 from tallyhaul.operators.periods import rows_by_period
+from tallyhaul.operators.ranges import count_in_ranges
 from tallyhaul.operators.volume_checks import check_volumes
 from tallyhaul.sources.segments import SegmentedTable
 from tallyhaul.sources.tables import SCHEMAS
+from tallyhaul.workspace import scratch_table
 
 ROWS_PER_FILE = 4_000_000
 
@@ -49,13 +52,18 @@ class ShipmentArchive(SegmentedTable):
     def look_up(self, spark: SparkSession, company: str, period: Period | None = None) -> DataFrame:
         """The rows of exactly this company that are dated in `period`, or else all of them."""
         covers = F.lit(company).between(F.col("first_company"), F.col("last_company"))
-        wanted = F.col("company") == company
-        if period:
-            covers &= (F.col("first_day") <= period.end) & (F.col("last_day") >= period.start)
-            wanted &= period.holds()
-        ranges = spark.read.schema(RANGES).parquet(*(f"{at}/ranges" for at in self.folders(spark)))
-        files = (self.path + file for (file,) in ranges.where(covers).select("file").collect())
-        return spark.read.schema(self.schema).parquet(*files).where(wanted)
+        covering = self._ranges(spark, period).where(covers)
+        return self._open(covering, period).where(F.col("company") == company)
+
+    def look_up_all(self, companies: DataFrame, period: Period | None = None) -> DataFrame:
+        """`look_up` for every `company` of a list of any length, opening each needed file once.
+
+        The list stays distributed. Null names find nothing, and repeated ones count once.
+        """
+        names = scratch_table(companies.select("company").dropna().distinct(), "listed-companies")
+        ranges = self._ranges(companies.sparkSession, period)
+        counted = count_in_ranges(ranges, ["file"], "first_company", "last_company", names)
+        return keep_matching(self._open(counted.where("holds > 0"), period), names)
 
     def find_bill(self, spark: SparkSession, bill_of_lading: str) -> DataFrame:
         """The rows with this bill, of any company. Of other row groups only the filter is read."""
@@ -68,6 +76,18 @@ class ShipmentArchive(SegmentedTable):
         run_date, rows = run_date or date.today(), self.look_up(spark, company)
         return CompanyCheck(check_volumes(rows, run_date), rows_by_period(rows, run_date))
 
+    def _ranges(self, spark: SparkSession, period: Period | None) -> DataFrame:
+        """The `RANGES` of the files that may have rows dated in `period`."""
+        ranges = spark.read.schema(RANGES).parquet(*(f"{at}/ranges" for at in self.folders(spark)))
+        if not period:
+            return ranges
+        return ranges.where((ranges.first_day <= period.end) & (ranges.last_day >= period.start))
+
+    def _open(self, ranges: DataFrame, period: Period | None) -> DataFrame:
+        files = (self.path + file for (file,) in ranges.select("file").collect())
+        rows = ranges.sparkSession.read.schema(self.schema).parquet(*files)
+        return rows.where(period.holds()) if period else rows
+
     def _write(self, rows: DataFrame, size: int, folder: str) -> None:
         writer = sort_rows(rows, ["company", "date_generated"]).write.mode("overwrite")
         path = f"{folder}/rows/"

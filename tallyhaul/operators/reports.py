@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhaul.functions.labels import LESS, MORE, NO_P_VALUE, NOT_ENOUGH_DATA, UNASSIGNED
 from tallyhaul.operators.companies import with_volume_rank
 from tallyhaul.operators.joins import attach
-from tallyhaul.operators.periods import STATUS_COLUMNS
+from tallyhaul.operators.periods import STATUS_COLUMNS, Alert, filter_period
 from tallyhaul.operators.roster import assign_sales_rep
 from tallyhaul.operators.volume_checks import summary_with_statuses
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
@@ -92,6 +92,27 @@ def call_list(report: DataFrame, calls: int = 10) -> DataFrame:
     )
 
 
+def call_briefing(calls: DataFrame, shipments: DataFrame, alert: Alert, day: date) -> DataFrame:
+    """Each call of a `call_list`, once per mode in which its company shipped in either period.
+
+    The totals of both periods and the mode's `last_date` in them show a rep which business was
+    lost, and when. Rows without a mode count as one mode.
+    """
+    by_mode = (
+        filter_period(shipments, alert.previous(day), alert.recent(day))
+        .withColumn("is_recent", alert.recent(day).holds())
+        .groupBy("company", "mode")
+        .agg(
+            F.expr("count(bill_of_lading) FILTER (WHERE NOT is_recent) AS previous_count"),
+            F.expr("count(bill_of_lading) FILTER (WHERE is_recent) AS recent_count"),
+            F.expr("coalesce(sum(charge) FILTER (WHERE NOT is_recent), 0) AS previous_charge"),
+            F.expr("coalesce(sum(charge) FILTER (WHERE is_recent), 0) AS recent_charge"),
+            F.expr("max(date_generated) AS last_date"),
+        )
+    )
+    return calls.join(by_mode, "company").select("sales_rep", "call_order", *by_mode.columns)
+
+
 def tier_review(changes: DataFrame, report: DataFrame) -> DataFrame:
     """Each tier change with the company's volume rank, yearly volume status and rep."""
     kept = ("company", "report_month", "flagged_tiers", "margin_outliers")

@@ -4,11 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhaul.functions.dates import Period
+from tallyhaul.jobs.archive import ShipmentArchive
 from tallyhaul.operators import companies, reports, roster, tiers, volume_checks
 from tallyhaul.operators.outliers import Fences
+from tallyhaul.operators.periods import YOY
 from tallyhaul.plans.common import RUN_DATE, present, read_reps, read_shipments
 from tallyhaul.session import concurrently
 from tallyhaul.sources.tables import read_table
+from tallyhaul.workspace import scratch_folder, scratch_table
 
 
 def rep_alert_scorecard(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -22,6 +26,19 @@ def rep_call_list(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE)
     return present(reports.call_list(_company_report(spark, data_dir, run_date)))
 
 
+def call_briefing(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Archive the shipments, and look up the last two years of each company to call, by mode."""
+    archive = ShipmentArchive(scratch_folder(spark, "archive"))
+    report, _ = concurrently(
+        spark,
+        lambda: _company_report(spark, data_dir, run_date),
+        lambda: archive.add(read_shipments(spark, data_dir), load=1),
+    )
+    calls = scratch_table(reports.call_list(report), "calls")
+    rows = archive.look_up_all(calls, Period.before(run_date, YOY.days + YOY.lag))
+    return present(reports.call_briefing(calls, rows, YOY, run_date))
+
+
 def dormant_companies(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Companies that have stopped shipping, with their rep and the business of their last year."""
     dormant = companies.dormant_companies(read_shipments(spark, data_dir), run_date)

@@ -27,6 +27,18 @@ REP_CALL_LIST = f"""
     QUALIFY call_order <= 10
 """
 
+CALL_BRIEFING = f"""
+    SELECT sales_rep, call_order, company, mode,
+           count(bill_of_lading) FILTER (age > 365) AS previous_count,
+           count(bill_of_lading) FILTER (age <= 365) AS recent_count,
+           coalesce(sum(charge) FILTER (age > 365), 0)::DOUBLE AS previous_charge,
+           coalesce(sum(charge) FILTER (age <= 365), 0)::DOUBLE AS recent_charge,
+           max(date_generated) AS last_date
+    FROM (SELECT *, DATE '2023-10-01' - date_generated::DATE AS age FROM shipments)
+    JOIN ({REP_CALL_LIST}) USING (company)
+    WHERE age BETWEEN 1 AND 730 GROUP BY sales_rep, call_order, company, mode
+"""
+
 DORMANT_COMPANIES = f"""
     WITH last_days AS (
         SELECT company, max(date_generated)::DATE AS last_date FROM shipments GROUP BY company)

@@ -134,6 +134,8 @@ MANUAL_ASSIGNMENTS = Layout(
     order_column="entry_order",
 )
 
+COMPANY_LIST = Layout("company_list", (Field("Company", "company"),), strict=True)
+
 ALIASES = Layout(
     "company_aliases",
     (Field("Alias", "alias"), Field("Canonical", "canonical")),

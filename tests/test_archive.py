@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tallyhaul.functions.dates import Period
 from tallyhaul.functions.labels import MORE
 from tallyhaul.jobs.archive import ShipmentArchive
+from tallyhaul.operators.ranges import count_in_ranges
 from tallyhaul.sources.commits import Commit
 from tallyhaul.sources.segments import MERGE_FACTOR, exchange, like_sized, live_segments
 from tests.support import daily_shipments, frame, scanned, shipment, stopped_before_commit, tuples
@@ -64,6 +65,46 @@ def test_a_look_up_opens_no_more_files_in_an_archive_ten_times_as_large(spark, t
     assert scanned(archive.look_up(spark, "Large"))["numFiles"] >= 20
 
 
+def test_a_list_opens_the_files_of_its_single_look_ups_and_no_others(spark, tmp_path):
+    archive = ShipmentArchive(str(tmp_path), rows_per_file=200)
+    names = ["Small 7", "Small 7", "Small 70", "Small 555", "Unknown", None]
+    listed = frame(spark, "company STRING, file STRING", [(name, "extra") for name in names])
+    assert archive.look_up_all(listed).collect() == []
+    company = "IF(id % 3 = 0, 'Large', IF(id % 50 = 1, NULL, 'Small ' || id % 700))"
+    for load, ids in enumerate([(0, 1000), (1000, 9000)]):
+        archive.add(numbered_shipments(spark, *ids, company), load)
+
+    found, everything = archive.look_up_all(listed), archive.read(spark)
+    singly = {file for name in names[:-1] for file in archive.look_up(spark, name).inputFiles()}
+    assert scanned(found)["numFiles"] == len(singly) < len(everything.inputFiles()) / 8
+    assert tuples(found) == tuples(everything.where(everything.company.isin(names[:-1])))
+    assert scanned(archive.look_up_all(listed.limit(0)))["numFiles"] == 0
+
+    (tmp_path / "list.csv").write_text("Note,Company\nx,Large\ny,Small 7\n")
+    command = ("look-up-all", tmp_path, tmp_path / "list.csv", "--output", tmp_path)
+    assert run(*command, "--period", "2023-01-07", "2023-01-08") == 0
+    assert pq.read_table(tmp_path / "results/rows").num_rows == 26
+    assert run(*command, "--run-date", "2023-10-01") == 0
+    assert pq.read_table(tmp_path / "results/statuses").num_rows == 10
+
+
+def test_values_in_overlapping_ranges_are_counted_as_by_all_pairs(as_if_large):
+    pick, marks = random.Random(2), [None, "", "a", "a ", "ab", "B", "b", "é", "🙂", "￮", "z"]
+    ranges = [(number, *pick.choices(marks, k=2)) for number in range(300)]
+    values = [*pick.choices(marks[::2], k=200), *["ab"] * 100]
+    counted = count_in_ranges(
+        frame(as_if_large, "number INT, low STRING, high STRING", ranges),
+        ["number"],
+        "low",
+        "high",
+        frame(as_if_large, "name STRING", [(value,) for value in values]),
+    )
+    assert tuples(counted) == [
+        (number, sum(None not in (low, value, high) and low <= value <= high for value in values))
+        for number, low, high in ranges
+    ]
+
+
 def test_bloom_filters_spare_the_row_groups_that_lack_a_name_or_bill(spark, tmp_path):
     archive = ShipmentArchive(str(tmp_path), rows_per_file=2000)
     archive.add(numbered_shipments(spark, 0, 20_000, "md5(STRING(id))"), 1)
