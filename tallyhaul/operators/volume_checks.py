@@ -104,7 +104,8 @@ def summary_with_statuses(
     `outside` has `summary_parts` that stand for further rows, none of them dated in a period.
     """
     run = Run.at(as_of)
-    parts = summary_parts(shipments, _compared_day(all_periods(run.day, comparisons)))
+    halves = _amounts_and_traits(shipments, all_periods(run.day, comparisons))
+    parts = summary_parts(halves, F.col("day_number"))
     if outside is not None:
         parts = parts.unionByName(outside, allowMissingColumns=True)
     days = parts.repartition("company").groupBy("company", "day_number").agg(
@@ -116,6 +117,26 @@ def summary_with_statuses(
     return summaries.agg(*_statuses(comparisons))
 
 
+def _amounts_and_traits(shipments: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """Each row in two halves: its bill and charge on its day, and its mode, time and week on none.
+
+    Only amounts are needed day by day. Apart from the rest, they are shuffled as one narrow row
+    per company and day instead of a whole summary for each mode of that day.
+    """
+    is_amount = F.col("is_amount")
+    amounts = ("day_number", "bill_of_lading", "charge")
+    traits = ("mode", "date_generated", "week_num")
+    return (
+        shipments.withColumn("day_number", _compared_day(periods))
+        .withColumn("is_amount", F.explode(F.lit([True, False])))
+        .select(
+            "company",
+            *(F.when(is_amount, F.col(name)).alias(name) for name in amounts),
+            *(F.when(~is_amount, F.col(name)).alias(name) for name in traits),
+        )
+    )
+
+
 def _statuses(comparisons: Sequence[Alert]) -> list[Column]:
     return [
         F.max(F.when(F.col("alert") == alert.label, F.col("status"))).alias(alert.column)

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhaul import filesystem
-from tallyhaul.operators import graphs, hypothesis_tests, joins
+from tallyhaul.operators import graphs, hypothesis_tests, joins, volume_checks
 from tallyhaul.operators.bloom import FILTER_SETTING, BloomFilter
+from tallyhaul.operators.companies import company_summary, summary_parts
 from tallyhaul.operators.hypothesis_tests import false_discovery_correction
 from tallyhaul.operators.joins import attach, attach_counted, attach_sparse, match_rows
 from tallyhaul.operators.ordering import with_position
@@ -24,7 +25,7 @@ from tallyhaul.workspace import (
     scratch_table,
     shared_folder,
 )
-from tests.support import frame, plan_of, recording, shuffled_columns, tuples
+from tests.support import frame, plan_of, recording, shipment, shuffled_columns, tuples
 
 
 def partition_sizes(rows) -> list[int]:
@@ -63,6 +64,25 @@ def test_summary_and_statuses_share_one_scan(spark, sample_dir):
     assert (plan.count(") Scan parquet"), plan.count(") Exchange")) == (1, 2)
 
 
+def test_a_day_is_shuffled_once_however_many_modes_it_has(spark, monkeypatch):
+    parts = []
+
+    def note_parts(*arguments):
+        parts.append(summary_parts(*arguments))
+        return parts[-1]
+
+    monkeypatch.setattr(volume_checks, "summary_parts", note_parts)
+    rows = [
+        shipment("A", f"2023-09-{day} 08:30", mode=mode, charge=day, week_num=day)
+        for day in range(10, 30)
+        for mode in ("LTL", "Air", None)
+    ]
+    shipments = frame(spark, "shipments", [*rows, shipment("A", None), shipment("B", None, None)])
+    summary = company_summary(shipments)
+    assert tuples(summary_with_statuses(shipments, RUN_DATE), *summary.columns) == tuples(summary)
+    assert parts[0].where("day_number IS NOT NULL").count() == 20
+
+
 def test_call_list_is_cut_before_its_shuffle(spark, awkward_dir):
     assert "row_number(), 10, Partial" in plan_of(sales.rep_call_list(spark, awkward_dir))
 
