@@ -2,12 +2,13 @@
 
 import csv
 import gzip
+from dataclasses import replace
 from datetime import date
 
 from tallyhaul.jobs import volume_report
-from tallyhaul.operators.periods import COMPARISONS
+from tallyhaul.operators.periods import COMPARISONS, MONTHLY
 from tallyhaul.operators.volume_checks import company_statuses
-from tests.support import assert_same_rows, series_frame
+from tests.support import assert_same_rows, series_frame, tuples
 
 RUN_DATE = date(2023, 10, 1)
 
@@ -34,3 +35,24 @@ def test_large_extracts_are_compressed_and_replace_plain_ones(spark, tmp_path):
         assert header[:2] == ["Company", "Bill of Lading"]
         records += len(rows)
     assert records == plain.num_rows == 5 * 120
+
+
+def test_no_row_is_sorted_by_extract_and_no_copy_is_left(with_own_scratch, tmp_path, monkeypatch):
+    write, sorted_rows = volume_report.write_csv_report, []
+
+    def note_and_write(rows, *arguments, **options):
+        if options.get("split_by"):
+            sorted_rows.extend(rows.collect())
+        return write(rows, *arguments, **options)
+
+    monkeypatch.setattr(volume_report, "write_csv_report", note_and_write)
+    assert write_extracts(with_own_scratch, tmp_path).count() == 5 * 120
+    assert not sorted_rows and not list(tmp_path.glob("scratch/**/*.parquet"))
+
+
+def test_a_rerun_with_other_alerts_leaves_only_their_extracts(spark, tmp_path):
+    write_extracts(spark, tmp_path, [MONTHLY])
+    label = "30/30: 100%41 [été]?"
+    written = write_extracts(spark, tmp_path, [replace(MONTHLY, label=label)])
+    assert tuples(written.groupBy("alert", "period").count()) == [(label, "recent", 120)]
+    assert len(list(tmp_path.glob("period_extracts/alert=*/period=*"))) == 2
