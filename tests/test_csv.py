@@ -204,3 +204,12 @@ def test_a_report_is_ordered_standard_csv_and_reads_back_unchanged(as_if_large,
     written = write_csv_report(rows, path, {"company": "Company"}, order_by=["company"])
     assert_same_rows(written, rows)
     assert read_report(tmp_path / "report") == (["Company", "n"], [[n, ""] for n in sorted(names)])
+
+
+def test_a_long_report_is_cut_into_parts_that_keep_its_order(spark, tmp_path):
+    rows = spark.range(600_000, numPartitions=1).selectExpr("id", "'a\\nb' AS note")
+    write_csv_report(rows, str(tmp_path), {})
+    scan = scan_csv(spark, str(tmp_path), "id LONG", multiline=True)
+    by_task = scan.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert tuples(by_task, "count") == [(100_000,), (500_000,)]
+    assert read_report(tmp_path) == (["id", "note"], [[str(n), "a\nb"] for n in range(600_000)])
