@@ -3,7 +3,7 @@
 import hashlib
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul import filesystem
@@ -11,7 +11,7 @@ from tallyhaul.functions.dates import ship_date, ship_month
 from tallyhaul.functions.numbers import nan_to_null
 from tallyhaul.operators.bills import BILL_KEY
 from tallyhaul.operators.bloom import BloomFilter
-from tallyhaul.operators.joins import attach, match_rows
+from tallyhaul.operators.joins import match_sparse
 from tallyhaul.sources.commits import Commit
 from tallyhaul.sources.exports import load_export
 from tallyhaul.sources.layouts import SHIPMENTS
@@ -107,7 +107,8 @@ def bill_matching(shipments: DataFrame, details: DataFrame, output_dir: str) ->
 
     Rows match on company, bill and day, however far apart they arrive. A stream-stream join would
     have to hold both tables in its state store for ever, and cannot split a hot key. So the rows
-    seen are kept in `bill_sides`, and each batch meets only the company days it touches.
+    seen are kept in `bill_sides`, and each batch meets only the months it touches. Bloom filters
+    screen both sides where they lie, so hardly a row without a partner is shuffled.
     """
     spark = shipments.sparkSession
     seen_path, matched_path = f"{output_dir}/bill_sides", f"{output_dir}/matched_bills"
@@ -128,18 +129,17 @@ def bill_matching(shipments: DataFrame, details: DataFrame, output_dir: str) ->
         append_batch(arrived, seen_path, batch, split_by=["is_detail", "month"])
         seen = read_batches(spark, seen_path, sides.schema)
         is_new, is_detail = F.col("batch") == batch, F.col("is_detail") == 1
-        months = [row.month for row in seen.where(is_new).select("month").distinct().collect()]
-        touched = seen.where(is_new).select("company", "ship_date").distinct()
-        old = seen.where(~is_new & F.col("month").isin(months))
-        old = attach(old, touched.withColumn("touched", F.lit(True)), touched.columns, "inner")
-
-        new_bills = seen.where(is_new & ~is_detail).select(*key, *billed)
-        old_bills = old.where(~is_detail).select(*key, *billed)
-        new_details = seen.where(is_new & is_detail).select(*key, *carried)
-        all_details = new_details.union(old.where(is_detail).select(*key, *carried))
-        matches = match_rows(old_bills, new_details, key).unionByName(
-            match_rows(all_details, new_bills, key)
+        touched = seen.where(is_new).select("is_detail", "month").distinct().collect()
+        near_new_bills, near_new_details = (
+            F.col("month").isin([row.month for row in touched if row.is_detail == side])
+            for side in (0, 1)
         )
+
+        def match(bills: Column, details: Column) -> DataFrame:
+            left = seen.where(bills & ~is_detail).select(*key, *billed)
+            return match_sparse(left, seen.where(details & is_detail).select(*key, *carried), key)
+
+        matches = match(near_new_details, is_new).union(match(is_new, ~is_new & near_new_bills))
         append_batch(matches, matched_path, batch)
 
     def result() -> DataFrame:
