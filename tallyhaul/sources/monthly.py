@@ -22,6 +22,10 @@ class MonthlyRows:
     commit: Commit
     schema: str
 
+    def months(self) -> set[int]:
+        """Every `ship_month` that the table has rows of."""
+        return {segment.month for segment in live_segments(self.commit)}
+
     def read(self, months: Container[int] | None = None) -> DataFrame:
         """The rows whose `ship_month` is among `months`, or all. No other folder is even listed."""
         segments = live_segments(self.commit)

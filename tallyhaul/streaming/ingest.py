@@ -12,6 +12,7 @@ from tallyhaul.functions.numbers import nan_to_null
 from tallyhaul.operators.bills import BILL_KEY
 from tallyhaul.operators.bloom import BloomFilter
 from tallyhaul.operators.joins import match_sparse
+from tallyhaul.operators.repeats import merge_repeats
 from tallyhaul.sources.commits import Commit
 from tallyhaul.sources.exports import load_export
 from tallyhaul.sources.layouts import SHIPMENTS
@@ -20,7 +21,7 @@ from tallyhaul.sources.monthly import MonthlyRows
 from tallyhaul.sources.stored import by_month
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS, SHIPMENT_SCHEMA, conform
 from tallyhaul.streaming.runner import StreamJob, append_batch, read_batches, watch_files
-from tallyhaul.workspace import measured_table, scratch_table
+from tallyhaul.workspace import scratch_table
 
 
 def export_ingest(spark: SparkSession, inbox: str, output_dir: str) -> StreamJob:
@@ -77,23 +78,29 @@ def distinct_shipments(shipments: DataFrame, output_dir: str) -> StreamJob:
 
     The stored rows are the only memory, so the stream has no state that could grow. A repeat has
     the date of its original, so a batch reads only the months that it has rows of. A Bloom filter
-    of the batch screens those where they lie, and just the few suspects are shuffled to meet it.
+    of the batch screens those where they lie, and just the few suspects are compared with it.
+    Repeats are found by hash first, so a row that comes once is shuffled only to be filed by month.
     """
     spark, path = shipments.sparkSession, f"{output_dir}/distinct_shipments"
 
+    def merge_copies(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*SHIPMENT_COLUMNS).agg(F.bool_and("is_new").alias("is_new"))
+
     def store(rows: DataFrame, batch: int) -> None:
         stored = MonthlyRows(Commit.latest(rows.sparkSession, path), SHIPMENT_SCHEMA)
         if stored.commit.has(batch):
             return
-        arrived, seen = measured_table(
-            conform(rows, SHIPMENT_SCHEMA).distinct(),
-            "arrived",
-            size=F.count("*"),
-            months=F.collect_set(ship_month()),
-        )
-        suspects = BloomFilter(arrived, seen["size"]).suspects(stored.read(seen["months"]))
-        is_repeat = [arrived[name].eqNullSafe(suspects[name]) for name in SHIPMENT_COLUMNS]
-        unseen = scratch_table(arrived.join(suspects, is_repeat, "left_anti"), "unseen")
+        arrived = conform(rows, SHIPMENT_SCHEMA)
+        # The calendar bounds these rows.
+        sizes = dict(arrived.groupBy(ship_month()).count().collect())
+        copies = arrived.withColumn("is_new", F.lit(True))
+        if months := sizes.keys() & stored.months():
+            overlap = arrived.where(ship_month().isin(*months))
+            screen = BloomFilter(overlap, sum(sizes[month] for month in months))
+            suspects = screen.suspects(stored.read(months))
+            copies = copies.union(suspects.withColumn("is_new", F.lit(False)))
+        merged = merge_repeats(copies, SHIPMENT_COLUMNS, merge_copies, sum(sizes.values()))
+        unseen = scratch_table(merged.where("is_new").drop("is_new"), "unseen", compression="zstd")
         stored.commit.follow_with(stored.stage(unseen), batch)
 
     def result() -> DataFrame:
