@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from tallyhaul.operators.activity import daily_activity
 from tallyhaul.operators.bills import BILL_KEY
+from tallyhaul.operators.bloom import BloomFilter
 from tallyhaul.operators.joins import fits_broadcast
 from tallyhaul.operators.ordering import last_per_key
+from tallyhaul.operators.repeats import merge_repeats
 from tallyhaul.sources.layered import MAX_LAYERS, LayeredTable
 from tallyhaul.sources.stored import StoredTable, by_month
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS, write_table
+from tallyhaul.workspace import scratch_scope
 
 
 class DailyTotals:
@@ -39,6 +42,7 @@ class CurrentBills:
 
     A bill can change its date, so no partitioning would confine a load to part of the table. Each
     load's newest versions are appended instead, and outrank older ones when the table is read.
+    Most bills have a single version, and hardly any of those is shuffled, in or out.
     """
 
     SCHEMA = """company STRING, bill_of_lading STRING, mode STRING, charge DECIMAL(18, 2),
@@ -49,7 +53,7 @@ class CurrentBills:
 
     def __init__(self, output_dir: str, max_layers: int = MAX_LAYERS):
         path = f"{output_dir}/current_bills"
-        self._table = LayeredTable(path, self.SCHEMA, self._newest, max_layers=max_layers)
+        self._table = LayeredTable(path, self.SCHEMA, self._arrange, max_layers=max_layers)
         self._set_aside = f"{output_dir}/unidentified_bills"
 
     def upsert(self, shipments: DataFrame, load: int) -> None:
@@ -57,11 +61,13 @@ class CurrentBills:
         rows = shipments.select(*SHIPMENT_COLUMNS, "loaded_at")
         identified = F.expr("company IS NOT NULL AND bill_of_lading IS NOT NULL")
         write_table(rows.where(~identified), f"{self._set_aside}/load={load}")
-        self._table.append(rows.where(identified), load)
+        with scratch_scope(rows.sparkSession):
+            self._table.append(rows.where(identified), load)
 
     def compact(self, spark: SparkSession) -> None:
         """Drop the superseded versions now, which makes reading cheaper."""
-        self._table.compact(spark)
+        with scratch_scope(spark):
+            self._table.compact(spark)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """One row per bill."""
@@ -70,12 +76,16 @@ class CurrentBills:
             return base
         recent = reduce(DataFrame.union, loads)
         keys = recent.select(*BILL_KEY)
-        if not fits_broadcast(keys):
-            return self._newest(base.union(recent))
-        settled, revised = (
-            base.join(F.broadcast(keys), keys.columns, how) for how in ("left_anti", "left_semi")
-        )
+        if fits_broadcast(keys):
+            settled = base.join(F.broadcast(keys), keys.columns, "left_anti")
+            revised = base.join(F.broadcast(keys), keys.columns, "left_semi")
+        else:
+            screen = BloomFilter(keys, keys.count())
+            settled, revised = screen.strangers(base), screen.suspects(base)
         return settled.union(self._newest(revised.union(recent)))
 
+    def _arrange(self, versions: DataFrame) -> DataFrame:
+        return merge_repeats(versions, BILL_KEY, self._newest, versions.count())
+
     def _newest(self, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, BILL_KEY, self.NEWEST_BY)

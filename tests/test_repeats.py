@@ -1,11 +1,13 @@
 """Rows whose key comes only once take no part in the merging of repeats."""
 
+from tallyhaul.jobs import incremental
+from tallyhaul.operators.ordering import last_per_key
 from tallyhaul.operators.repeats import merge_repeats
 from tallyhaul.sources.tables import SHIPMENT_COLUMNS
 from tallyhaul.streaming import ingest
 from tallyhaul.streaming.replay import replay
 from tallyhaul.streaming.runner import watch_table
-from tests.support import assert_same_rows, frame, shipment
+from tests.support import assert_same_rows, frame, shipment, tuples
 
 
 def test_the_stream_compares_only_rows_that_may_repeat(as_if_large, tmp_path, monkeypatch):
@@ -29,3 +31,22 @@ def test_the_stream_compares_only_rows_that_may_repeat(as_if_large, tmp_path, mo
     expected = loads[0].union(loads[1]).select(*SHIPMENT_COLUMNS).distinct()
     assert_same_rows(replay(job, {inbox: loads}), expected)
     assert compared == [2, 9]
+
+
+def test_only_bills_with_a_rival_or_in_a_later_load_are_ranked(as_if_large, tmp_path, monkeypatch):
+    ranked = []
+
+    def note_and_rank(versions, *arguments):
+        ranked.append(versions.count())
+        return last_per_key(versions, *arguments)
+
+    def versions(day: int, numbers) -> list[dict]:
+        return [shipment("A", f"2023-01-0{day}", str(number), charge=day) for number in numbers]
+
+    monkeypatch.setattr(incremental, "last_per_key", note_and_rank)
+    bills = incremental.CurrentBills(str(tmp_path))
+    bills.upsert(frame(as_if_large, "shipments", versions(2, range(900)) + versions(3, [0, 0])), 1)
+    bills.upsert(frame(as_if_large, "shipments", versions(1, [1, 900]) + versions(4, [2])), 2)
+    current = bills.read(as_if_large)
+    assert tuples(current.groupBy("charge").count()) == [(1, 1), (2, 898), (3, 1), (4, 1)]
+    assert ranked == [3, 0, 5]
