@@ -20,7 +20,8 @@ from tallyhaul.sources.segments import SegmentedTable
 from tallyhaul.sources.tables import write_table
 from tallyhaul.workspace import scratch_table
 
-ROWS_PER_BUCKET = 8_000_000
+# One task writes a bucket, and Spark sorts it in memory first, at some 130 bytes a shipment row.
+ROWS_PER_BUCKET = 1_000_000
 
 # A segment gets a bucket for every core, as long as each still has this many rows.
 MIN_ROWS_PER_BUCKET = 10_000

@@ -58,6 +58,14 @@ def test_the_largest_company_and_rows_without_one_are_spread(as_if_large, feed):
     assert max(rows) < 2000 and max(large) < sum(large) / 4 and max(unnamed) < sum(unnamed) / 3
 
 
+def test_buckets_stay_small_however_few_cores_there_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    rows = spark.range(3_000_000, numPartitions=4).selectExpr(f"{NAMES} AS company")
+    StatusFeed(str(tmp_path)).add(rows, 1)
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("rows/*.parquet")]
+    assert sum(sizes) == 3_000_000 and max(sizes) < 1_400_000
+
+
 def test_the_feed_from_csv_files(spark, tmp_path):
     inbox = write_files(tmp_path / "in", {"a.csv": HEADERS["shipments"] + "\nA,1,,,9/2/2023,"})
     assert run("feed", inbox, "--load", 1, "--run-date", RUN_DATE, "--output", tmp_path) == 0
