Write all ten period extracts in one pass

Symptom: export_period_extracts read 70.5 million rows to publish the extracts of 6.1 million shipments.
Evidence: Each of the ten extracts scanned the whole stored copy of 4.3 million rows, and one more scan of the shipments only counted them to choose the compression.
Fix: The compared rows are counted while they are stored, and one write then labels them and keeps a file open per extract, so nothing is sorted. The setting for that lives in a copy of the session. An empty period still gets a header.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1758 -> 1669 s, shuffle 3.14 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 2.89 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 8039 -> 8001 s, shuffle 19.27 -> 19.27 GB, spill 0.00 -> 0.00 GB, read 45.34 -> 17.31 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1778 -> 1569 s, shuffle 2.91 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 2.81 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +23,11 @@ from tallyhaul.operators.reports import attach_alert_status, company_report, com
 from tallyhaul.operators.roster import roster_entries, winning_reps
 from tallyhaul.session import concurrently
 from tallyhaul.sources import layouts
-from tallyhaul.sources.csv_files import as_text, read_csv_report, subfolder, write_csv_report
+from tallyhaul.sources.csv_files import as_text, write_csv_report, write_split_report
 from tallyhaul.sources.exports import read_input
 from tallyhaul.sources.lines import drop_path
 from tallyhaul.sources.tables import SCHEMAS, SHIPMENT_COLUMNS
-from tallyhaul.workspace import scratch_scope, scratch_table
+from tallyhaul.workspace import observed, scratch_scope, scratch_table
 
 # Extracts are compressed once their periods hold more shipment rows than a spreadsheet could open.
 PLAIN_ROWS_SETTING = "spark.tallyhaul.maxPlainExtractRows"
@@ -169,32 +168,26 @@ def write_period_extracts(
     """
     spark, run_date = shipments.sparkSession, Run.at(as_of).day
     compared = filter_period(shipments, *all_periods(run_date, comparisons))
-    large = compared.count() > int(spark.conf.get(PLAIN_ROWS_SETTING, str(DEFAULT_PLAIN_ROWS)))
-    # Formatting a company's dates here does it once instead of once for each of its rows.
-    labelled = (
-        attach_alert_status(compared, as_text(statuses))
-        .withColumn("overall_trend", F.lit(None).cast("string"))
-        .select(*EXTRACT_COLUMNS)
-    )
-    folder = f"{output_dir}/period_extracts"
-    split_by = ["alert", "period"]
-
-    def write_extract(rows: DataFrame, alert: Alert, period: str) -> None:
-        extract = rows_by_period(rows, as_of, [alert]).where(F.col("period") == period)
-        extract = filter_period(extract, alert.periods(run_date)[period]).drop(*split_by)
-        path = f"{folder}/{subfolder('alert', alert.label)}/{subfolder('period', period)}"
-        write_csv_report(extract, path, HEADERS, compressed=large)
-
-    # A single write would sort all copies of the rows by extract, and spill them. So the rows are
-    # labelled and stored once, and each extract streams its own share from there.
+    compared, seen = observed(compared.select(*SHIPMENT_COLUMNS), size=F.count("*"))
+    extracts = [(alert.label, name) for alert in comparisons for name in alert.periods(run_date)]
+    plain_rows = int(spark.conf.get(PLAIN_ROWS_SETTING, str(DEFAULT_PLAIN_ROWS)))
     with scratch_scope(spark):
-        stored = scratch_table(labelled, "labelled", compression="zstd")
-        no_rows = rows_by_period(stored, as_of, comparisons).limit(0)
-        # This replaces the extracts of an earlier run, also those of alerts no longer compared.
-        write_csv_report(no_rows, folder, HEADERS, split_by=split_by)
-        extracts = [(alert, period) for alert in comparisons for period in alert.periods(run_date)]
-        concurrently(spark, *(partial(write_extract, stored, *extract) for extract in extracts))
-    written = read_csv_report(spark, folder, no_rows.schema, HEADERS, split_by)
+        # Storing the rows also counts them, which settles the compression without another scan.
+        stored = scratch_table(compared, "compared", compression="zstd")
+        # Formatting a company's dates here does it once instead of once for each of its rows.
+        labelled = (
+            attach_alert_status(stored, as_text(statuses))
+            .withColumn("overall_trend", F.lit(None).cast("string"))
+            .select(*EXTRACT_COLUMNS)
+        )
+        written = write_split_report(
+            rows_by_period(labelled, as_of, comparisons),
+            f"{output_dir}/period_extracts",
+            HEADERS,
+            split_by=["alert", "period"],
+            groups=extracts,
+            compressed=seen.get["size"] > plain_rows,
+        )
     return written.withColumns(
         {name: F.col(name).cast("timestamp_ntz") for name in ("first_date", "last_date")}
     )

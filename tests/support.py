@@ -3,6 +3,7 @@
 import csv
 import math
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -138,6 +139,23 @@ def scanned(rows: DataFrame) -> Counter:
     return totals
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, when the block ends, holds the task totals of each stage that ran in it."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    numbers = sorted({number for job in jobs for number in job.stageIds})
+    attempts = map(core.statusStore().lastStageAttempt, numbers)
+    stages += (stage for stage in attempts if stage.numCompleteTasks())
+
+
 def shuffled_columns(rows: DataFrame) -> set[str]:
     """The names of all columns that cross a shuffle in the plan."""
     inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of(rows), re.MULTILINE)

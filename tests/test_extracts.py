@@ -3,15 +3,38 @@
 import csv
 import gzip
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
+
+import pytest
 
 from tallyhaul.jobs import volume_report
 from tallyhaul.operators.periods import COMPARISONS, MONTHLY
 from tallyhaul.operators.volume_checks import company_statuses
-from tests.support import assert_same_rows, series_frame, tuples
+from tallyhaul.plans import volume
+from tallyhaul.plans.common import read_shipments
+from tests.support import (
+    assert_same_rows,
+    daily_shipments,
+    frame,
+    read_report,
+    series_frame,
+    shipment,
+    stages_run,
+    tuples,
+    write_data_folder,
+)
 
 RUN_DATE = date(2023, 10, 1)
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+@pytest.fixture(scope="module")
+def three_years(spark, tmp_path_factory) -> str:
+    """A shipment on each of 1,095 days, of which the last 730 are compared."""
+    rows = daily_shipments("A", "2020-10-01", [1] * 1095)
+    return write_data_folder(tmp_path_factory.mktemp("three_years"), {"shipments": rows})
+
 
 def write_extracts(spark, folder, comparisons=COMPARISONS):
     rows = series_frame(spark, "2023-09-01", {' Acme, "A"\\\r\n': [3] * 30, None: [1] * 30})
@@ -56,3 +79,37 @@ def test_a_rerun_with_other_alerts_leaves_only_their_extracts(spark, tmp_path):
     written = write_extracts(spark, tmp_path, [replace(MONTHLY, label=label)])
     assert tuples(written.groupBy("alert", "period").count()) == [(label, "recent", 120)]
     assert len(list(tmp_path.glob("period_extracts/alert=*/period=*"))) == 2
+
+
+def test_all_extracts_come_from_one_unsorted_pass(spark, three_years, tmp_path):
+    session = spark.newSession()
+    session.conf.set(OPEN_FILES, "0")
+    rows = read_shipments(session, three_years)
+    with stages_run(session) as stages:
+        volume.export_period_extracts(session, three_years, output_dir=str(tmp_path))
+    assert sorted(filter(None, (stage.inputRecords() for stage in stages))) == [730, 1095, 1095]
+
+    # Without statuses there is no join either, so any working memory would be that of a sort.
+    no_statuses = company_statuses(rows, RUN_DATE).limit(0)
+    with stages_run(session) as stages:
+        volume_report.write_period_extracts(rows, no_statuses, str(tmp_path), RUN_DATE)
+    assert stages[-1].outputRecords() == 2 * sum(alert.days for alert in COMPARISONS)
+    assert stages[-1].peakExecutionMemory() == 0 and session.conf.get(OPEN_FILES) == "0"
+
+
+@pytest.mark.parametrize("as_of", [RUN_DATE, datetime(2023, 10, 1, 9, 30)])
+def test_repeated_and_nameless_rows_stay_and_undated_ones_do_not(as_if_large, tmp_path, as_of):
+    twice, nameless = shipment("A", "2023-09-30 23:59"), shipment(None, "2023-09-01", None)
+    rows = frame(as_if_large, "shipments", [twice, twice, nameless, shipment("A", None)])
+    statuses = company_statuses(rows, as_of)
+    written = volume_report.write_period_extracts(rows, statuses, str(tmp_path), as_of, [MONTHLY])
+
+    last = datetime(2023, 9, 30, 23, 59)
+    first_day = [("recent", None, None, None)] if as_of == RUN_DATE else []
+    assert tuples(written, "period", "company", "bill_of_lading", "last_date") == [
+        *first_day,
+        *[("recent", "A", "B", last)] * 2,
+    ]
+    folder = tmp_path / "period_extracts/alert=Monthly Alert"
+    header, _ = read_report(folder / "period=recent")
+    assert read_report(folder / "period=previous") == (header, [])
