@@ -108,9 +108,10 @@ def summary_with_statuses(
     parts = summary_parts(halves, F.col("day_number"))
     if outside is not None:
         parts = parts.unionByName(outside, allowMissingColumns=True)
-    days = parts.repartition("company").groupBy("company", "day_number").agg(
-        *map(F.expr, MERGED_PARTS)
-    )
+    # A compared day has just one part, and no mode to tell. The parts without a day are paired with
+    # none, so they can stay apart until the company is summed up.
+    earliest = F.when(F.isnull("day_number"), F.col("earliest"))
+    days = parts.withColumn("earliest", earliest).repartition("company")
     paired = _with_partners(days, ["company"], comparisons).withColumn("run_date", F.lit(run.day))
     results = _test(paired, ["company"], comparisons, run, SIGNIFICANCE_LEVEL, MERGED_PARTS)
     summaries = results.groupBy("company", *map(F.expr, SUMMARY))
