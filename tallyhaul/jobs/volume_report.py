Write the period extracts without copying their rows first

Symptom: export_period_extracts passed over the shipment rows three times before the extracts were written.
Evidence: On 6.1 million shipments, 4,337,517 rows were written to a scratch table and read again, mainly to learn whether the extracts should be compressed.
Fix: Count those rows in the scan that computes the statuses, store only the statuses, and write the extracts straight from the shipments. The whole alert job does the same and counts its intervals during that write.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1758 -> 1669 s, shuffle 3.14 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 2.89 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 571 -> 571 MB; at 6 GB of input CPU 8039 -> 8001 s, shuffle 19.27 -> 19.27 GB, spill 0.00 -> 0.00 GB, read 45.34 -> 17.31 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1778 -> 1569 s, shuffle 2.91 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 2.81 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhaul.functions.csv_text import NULL_WORDS
@@ -16,6 +16,7 @@ from tallyhaul.operators.periods import (
     Run,
     all_periods,
     filter_period,
+    in_any,
     interval_row_counts,
     period_row_counts,
     rows_by_period,
@@ -28,7 +29,7 @@ from tallyhaul.sources.csv_files import as_text, write_csv_report, write_split_r
 from tallyhaul.sources.exports import read_input
 from tallyhaul.sources.lines import drop_path
 from tallyhaul.sources.tables import SCHEMAS, SHIPMENT_COLUMNS
-from tallyhaul.workspace import observed, scratch_scope, scratch_table
+from tallyhaul.workspace import measured_table, observed, scratch_scope
 
 # Extracts are compressed once their periods hold more shipment rows than a spreadsheet could open.
 PLAIN_ROWS_SETTING = "spark.tallyhaul.maxPlainExtractRows"
@@ -121,23 +122,26 @@ def run_alert_job(
     if lists is None:
         lists = literal_table(spark, [], SCHEMAS["rosters"])
     lists = lists.select("source_order", "sales_rep", "company")
+    counting, counted = (rows, None) if report_only else counting_compared_rows(rows, as_of)
     standing, reps = concurrently(
         spark,
-        lambda: company_standing(rows, as_of),
+        lambda: company_standing(counting, as_of),
         lambda: winning_reps(roster_entries(lists, manual, rules, rep_name_fixes)),
     )
     outputs = [lambda: write_company_report(company_report(standing, reps), output_dir)]
     if not report_only:
-        outputs.append(lambda: _write_extracts_and_intervals(rows, standing, output_dir, as_of))
+        outputs.append(
+            lambda: _write_extracts_and_intervals(rows, standing, output_dir, as_of, counted)
+        )
     return concurrently(spark, *outputs)[0]
 
 
 def _write_extracts_and_intervals(
-    shipments: DataFrame, statuses: DataFrame, output_dir: str, as_of: date
+    shipments: DataFrame, statuses: DataFrame, output_dir: str, as_of: date, counted: Observation
 ) -> None:
     """The intervals count the very rows that the extracts store, so one scan serves both."""
-    compared, seen = observed(_compared_rows(shipments, as_of), **period_row_counts(as_of))
-    write_period_extracts(compared, statuses, output_dir, as_of)
+    seen = Observation()
+    write_period_extracts(shipments, statuses, output_dir, as_of, counted=counted, by_period=seen)
     write_date_intervals(shipments, output_dir, as_of, counted=seen.get)
 
 
@@ -148,6 +152,12 @@ def _compared_rows(
     return filter_period(shipments, *periods).select(*SHIPMENT_COLUMNS)
 
 
+def counting_compared_rows(shipments: DataFrame, as_of: date) -> tuple[DataFrame, Observation]:
+    """`shipments`, and as `size` how many lie in a period, which the first pass will count."""
+    periods = all_periods(Run.at(as_of).day, COMPARISONS)
+    return observed(shipments, size=F.count_if(in_any(periods)))
+
+
 def run_alert_job_on_drop(
     spark: SparkSession, drop: str, output_dir: str, as_of: date, **options
 ) -> DataFrame:
@@ -181,32 +191,40 @@ def write_period_extracts(
     output_dir: str,
     as_of: date,
     comparisons: Sequence[Alert] = COMPARISONS,
+    *,
+    counted: Observation | None = None,
+    by_period: Observation | None = None,
 ) -> DataFrame:
     """Publish the shipment rows behind every alert, one extract per alert and period.
 
     The `Overall Trend` column is left blank. A period without rows gets just a header. If the
     periods hold more shipment rows than `PLAIN_ROWS_SETTING`, all parts are `.csv.gz` files.
+    That takes a scan of the dates, unless the `statuses` come from `counting_compared_rows` and
+    so have `counted` them. `by_period` receives the `period_row_counts` of the written rows.
     """
     spark, run_date = shipments.sparkSession, Run.at(as_of).day
-    compared, seen = observed(_compared_rows(shipments, as_of, comparisons), size=F.count("*"))
+    compared = _compared_rows(shipments, as_of, comparisons)
     extracts = [(alert.label, name) for alert in comparisons for name in alert.periods(run_date)]
     plain_rows = int(spark.conf.get(PLAIN_ROWS_SETTING, str(DEFAULT_PLAIN_ROWS)))
     with scratch_scope(spark):
-        # Storing the rows also counts them, which settles the compression without another scan.
-        stored = scratch_table(compared, "compared", compression="zstd")
         # Formatting a company's dates here does it once instead of once for each of its rows.
+        stored, seen = measured_table(as_text(statuses), "statuses", companies=F.count("*"))
+        # Spark discards what a pass has counted if it ends without any company.
+        size = counted.get["size"] if counted and seen["companies"] else compared.count()
         labelled = (
-            attach_alert_status(stored, as_text(statuses))
+            attach_alert_status(compared, stored)
             .withColumn("overall_trend", F.lit(None).cast("string"))
             .select(*EXTRACT_COLUMNS)
         )
+        if by_period:
+            labelled = labelled.observe(by_period, *period_row_counts(as_of, comparisons).values())
         written = write_split_report(
             rows_by_period(labelled, as_of, comparisons),
             f"{output_dir}/period_extracts",
             HEADERS,
             split_by=["alert", "period"],
             groups=extracts,
-            compressed=seen.get["size"] > plain_rows,
+            compressed=size > plain_rows,
         )
     return written.withColumns(
         {name: F.col(name).cast("timestamp_ntz") for name in ("first_date", "last_date")}

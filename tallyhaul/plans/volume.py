@@ -118,9 +118,10 @@ def export_period_extracts(
 ) -> DataFrame:
     """Publish the shipment rows of both periods of every alert, so a status can be audited."""
     shipments = read_shipments(spark, data_dir)
-    statuses = volume_checks.company_statuses(shipments, run_date)
+    counting, counted = job.counting_compared_rows(shipments, run_date)
+    statuses = volume_checks.company_statuses(counting, run_date)
     folder = output_folder(spark, output_dir)
-    extracts = job.write_period_extracts(shipments, statuses, folder, run_date)
+    extracts = job.write_period_extracts(shipments, statuses, folder, run_date, counted=counted)
     others = extracts.drop(*periods.STATUS_COLUMNS).columns
     return present(extracts.select(*others, *periods.STATUS_COLUMNS))
 

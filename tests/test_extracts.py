@@ -61,6 +61,21 @@ def test_large_extracts_are_compressed_and_replace_plain_ones(spark, tmp_path):
     assert records == plain.num_rows == 5 * 120
 
 
+@pytest.mark.parametrize("company", ["A", None])
+@pytest.mark.parametrize(("plain_rows", "suffix"), [(2, ".gz"), (3, ".csv")])
+def test_repeated_and_nameless_rows_count_towards_compression(
+    spark, tmp_path, company, plain_rows, suffix
+):
+    days = ("2022-01-01", "2022-01-01", "2021-09-30", "2023-10-01", None)
+    rows = [shipment(None, "2021-10-01", None), *(shipment(company, day) for day in days)]
+    data_dir = write_data_folder(tmp_path, {"shipments": rows})
+    session = spark.newSession()
+    session.conf.set(volume_report.PLAIN_ROWS_SETTING, str(plain_rows))
+    written = volume.export_period_extracts(session, data_dir, output_dir=str(tmp_path))
+    assert written.count() == 3
+    assert {part.suffix for part in tmp_path.glob("period_extracts/*/*/part-*")} == {suffix}
+
+
 def test_no_row_is_sorted_by_extract_and_no_copy_is_left(with_own_scratch, tmp_path, monkeypatch):
     write, sorted_rows = volume_report.write_csv_report, []
 
@@ -88,7 +103,7 @@ def test_all_extracts_come_from_one_unsorted_pass(spark, three_years, tmp_path):
     rows = read_shipments(session, three_years)
     with stages_run(session) as stages:
         volume.export_period_extracts(session, three_years, output_dir=str(tmp_path))
-    assert sorted(filter(None, (stage.inputRecords() for stage in stages))) == [730, 1095, 1095]
+    assert sorted(filter(None, (stage.inputRecords() for stage in stages))) == [1, 1095, 1095]
 
     # Without statuses there is no join either, so any working memory would be that of a sort.
     no_statuses = company_statuses(rows, RUN_DATE).limit(0)
@@ -120,7 +135,7 @@ def test_the_job_takes_no_scan_for_its_intervals(spark, three_years, tmp_path):
     with stages_run(spark) as stages:
         volume.company_alert_report(spark, three_years, output_dir=str(tmp_path))
     read = [stage.inputRecords() for stage in stages]
-    assert sorted(rows for rows in read if rows >= 730) == [730, 1095, 1095]
+    assert sorted(rows for rows in read if rows >= 730) == [1095, 1095]
 
 
 @pytest.mark.parametrize("as_of", [RUN_DATE, datetime(2023, 10, 1, 9, 30), date(2000, 1, 1)])
@@ -133,3 +148,12 @@ def test_the_job_counts_its_intervals_as_a_scan_would(as_if_large, tmp_path, as_
     volume.date_intervals_report(as_if_large, data_dir, as_of, f"{tmp_path}/scan")
     written, scanned = (read_report(tmp_path / way / "date_intervals") for way in ("job", "scan"))
     assert written == scanned and len(scanned[1]) == 5
+
+
+@pytest.mark.parametrize("repeats", [0, 2])
+def test_the_job_counts_its_intervals_without_any_company(spark, tmp_path, repeats):
+    data_dir = write_data_folder(tmp_path, {"shipments": [shipment(None, "2023-09-30")] * repeats})
+    shipments = table_path(data_dir, "shipments")
+    assert volume_report.run_alert_job(spark, shipments, None, str(tmp_path), RUN_DATE).isEmpty()
+    _, intervals = read_report(tmp_path / "date_intervals")
+    assert [row[-2:] for row in intervals] == [[str(repeats), "0"]] * 5
