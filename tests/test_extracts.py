@@ -157,3 +157,17 @@ def test_the_job_counts_its_intervals_without_any_company(spark, tmp_path, repea
     assert volume_report.run_alert_job(spark, shipments, None, str(tmp_path), RUN_DATE).isEmpty()
     _, intervals = read_report(tmp_path / "date_intervals")
     assert [row[-2:] for row in intervals] == [[str(repeats), "0"]] * 5
+
+
+def test_the_job_copies_no_rows_even_if_the_statuses_cannot_be_broadcast(as_if_large, tmp_path):
+    hot = [shipment("Hot", "2022-01-01")] * 1200
+    others = [shipment(None, "2022-01-01"), shipment("A", "2022-01-02", None), shipment("A", None)]
+    shipments = table_path(write_data_folder(tmp_path, {"shipments": hot + others}), "shipments")
+    with stages_run(as_if_large) as stages:
+        volume_report.run_alert_job(as_if_large, shipments, None, str(tmp_path), RUN_DATE)
+    assert [stage.outputRecords() for stage in stages if stage.outputRecords() > 1000] == [1202]
+
+    _, extract = read_report(tmp_path / "period_extracts/alert=YOY Alert/period=previous")
+    assert sorted(row[0] for row in extract) == ["", "A", *["Hot"] * 1200]
+    _, intervals = read_report(tmp_path / "date_intervals")
+    assert ["YOY Alert", "0", "1202"] in [row[-3:] for row in intervals]
